@@ -6,21 +6,23 @@ account weighs no more than the smallest.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc_date
-from tarn.operators.lookup import join_lookup
 from tarn.plans.extracts import INVOICES
 
-EARLIEST_PLAUSIBLE_DAY = "2000-01-01"
+EARLIEST_PLAUSIBLE_DAY = date(2000, 1, 1)
 
 
 def counted_invoices(extracts: DataFrame) -> DataFrame:
     """Each invoice as last extracted, with its `month`, unless it is void or its date can't be true."""
-    latest = INVOICES.reduce(extracts.select("invoice_id", "extracted_at", "account_id", "issued_on", "invoice_status", "amount"))
-    plausible = F.col("issued_on").between(F.lit(EARLIEST_PLAUSIBLE_DAY).cast("date"), utc_date("extracted_at"))
-    return latest.where(plausible & F.expr("NOT lower(trim(invoice_status)) <=> 'void'")).withColumn("month", F.trunc("issued_on", "month"))
+    used = extracts.select("invoice_id", "extracted_at", "account_id", "issued_on", "invoice_status", "amount")
+    is_plausible = F.col("issued_on").between(EARLIEST_PLAUSIBLE_DAY, utc_date("extracted_at"))
+    is_void = F.expr("lower(trim(invoice_status)) <=> 'void'")
+    return INVOICES.reduce(used).where(is_plausible & ~is_void).withColumn("month", F.trunc("issued_on", "month"))
 
 
 def active_months(invoices: DataFrame) -> DataFrame:
@@ -30,9 +32,11 @@ def active_months(invoices: DataFrame) -> DataFrame:
 
 def sales_by_month(invoices: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per month and plan: invoices, accounts and sales, and the plan's sales in the month before."""
-    per_account = invoices.groupBy("account_id", "month").agg(F.expr("count(*) AS invoices"), F.expr("sum(amount) AS amount"))
+    per_account = invoices.groupBy("account_id", "month").agg(
+        F.expr("count(*) AS invoices"), F.expr("sum(amount) AS amount")
+    )
     sales = (
-        join_lookup(per_account, accounts.select("account_id", "plan_name"), ["account_id"])
+        per_account.join(accounts.select("account_id", "plan_name"), "account_id", "left")
         .groupBy(F.col("month").alias("sales_month"), "plan_name")
         .agg(
             F.expr("sum(invoices) AS invoice_count"),

@@ -32,7 +32,12 @@ METRICS = {
     "total_submitted": lambda: real_sum("submitted"),
 }
 
-DATASET_COLUMNS = {"rndrng_npi": "string", "hcpcs_cd": "string", "year": "int", **dict.fromkeys(MEASURES.values(), "double")}
+DATASET_COLUMNS = {
+    "rndrng_npi": "string",
+    "hcpcs_cd": "string",
+    "year": "int",
+    **dict.fromkeys(MEASURES.values(), "double"),
+}
 DATASET = TableSpec("dashboard_dataset", key=(), partition_by="year")
 DATASET_MODES = ("stored", "live")
 
@@ -74,7 +79,9 @@ def histogram(providers: DataFrame, measure: str, bins: int = 10) -> DataFrame:
     return counted.selectExpr("inline(bins)").where(F.lit(least is not None))
 
 
-def refresh_dataset(lake: Lake, providers: DataFrame, mode: str = "stored", columns: Mapping[str, str] = DATASET_COLUMNS) -> DataFrame:
+def refresh_dataset(
+    lake: Lake, providers: DataFrame, mode: str = "stored", columns: Mapping[str, str] = DATASET_COLUMNS
+) -> DataFrame:
     """The declared `columns` with their types: read from the table each time, or from a stored copy.
 
     A refresh replaces the stored copy in one step, so dashboards never see half of one.

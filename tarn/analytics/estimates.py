@@ -13,7 +13,9 @@ from tarn.storage.table import TableSpec
 
 
 def _add_up_sketches(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("procedure_code", "year").agg(F.sum("row_count").alias("row_count"), F.hll_union_agg("providers").alias("providers"))
+    return sketches.groupBy("procedure_code", "year").agg(
+        F.sum("row_count").alias("row_count"), F.hll_union_agg("providers").alias("providers")
+    )
 
 
 # Merging a new load's sketches into this table adds them up, without reading earlier rows again.
@@ -47,7 +49,9 @@ def revenue_cutoffs(providers: DataFrame, percentiles: Sequence[int] = (50, 75,
         .where("revenue IS NOT NULL")
     )
     yearly = revenues.groupBy("year").agg(
-        F.count("*").alias("provider_count"), F.percentile_approx("revenue", [each / 100 for each in percentiles], 2000).alias("cutoffs")
+        F.count("*").alias("provider_count"), F.percentile_approx(
+            "revenue", [each / 100 for each in percentiles], 2000
+        ).alias("cutoffs")
     )
     rows = yearly.selectExpr("year", "provider_count", "posexplode(cutoffs) AS (place, cutoff)")
     return rows.select("year", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "provider_count", "cutoff")

@@ -168,7 +168,9 @@ VIEWS = {
         total_services=_SERVICES,
         total_beneficiaries=_BENEFICIARIES,
         services_per_beneficiary=_SERVICES_PER_BENEFICIARY,
-        concentration_level=_tier_of_ratio("services_sum", "beneficiaries_sum", CONCENTRATION_LEVELS, "Low Concentration"),
+        concentration_level=_tier_of_ratio(
+            "services_sum", "beneficiaries_sum", CONCENTRATION_LEVELS, "Low Concentration"
+        ),
         most_recent_year="last_year",
     ),
     "yoy_provider_trends": _grouped(
@@ -251,7 +253,10 @@ def deploy_views(spark: SparkSession, database: str, table: str) -> None:
     """Create or replace all views in `database` over `table`, given by its full SQL name."""
     side_by_side(
         spark,
-        [partial(define_view, spark, f"{quoted(database)}.{name}", sql.format(source=table)) for name, sql in VIEWS.items()],
+        [
+            partial(define_view, spark, f"{quoted(database)}.{name}", sql.format(source=table))
+            for name, sql in VIEWS.items()
+        ],
     )
 
 

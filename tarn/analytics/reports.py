@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import product
 from tarn.operators.lookup import join_lookup
-from tarn.sources.providers import real_sum, with_measures
+from tarn.sources.providers import MEASURES, real_sum, with_measures
 
 
 def summary_by_year(curated: DataFrame, delivered: DataFrame) -> DataFrame:
@@ -20,7 +20,9 @@ def summary_by_year(curated: DataFrame, delivered: DataFrame) -> DataFrame:
         real_sum("submitted_amount").alias("total_submitted"),
         real_sum("paid_amount").alias("total_paid"),
     )
-    raw = with_measures(delivered).groupBy(F.col("year").alias("raw_year")).agg(real_sum("paid_amount").alias("raw_total_paid"))
+    raw = with_measures(delivered).groupBy(F.col("year").alias("raw_year")).agg(
+        real_sum("paid_amount").alias("raw_total_paid")
+    )
     return checked.join(raw, F.expr("year <=> raw_year"), "left").drop("raw_year")
 
 
@@ -33,7 +35,9 @@ def provider_growth(curated: DataFrame) -> DataFrame:
     )
     by_year = Window.partitionBy("provider_id").orderBy("year")
     previous = F.when(F.lag("year").over(by_year).cast("bigint") + 1 == F.col("year"), F.lag("revenue").over(by_year))
-    return yearly.withColumn("previous_revenue", previous).withColumn("growth_factor", F.try_divide("revenue", "previous_revenue"))
+    return yearly.withColumn("previous_revenue", previous).withColumn(
+        "growth_factor", F.try_divide("revenue", "previous_revenue")
+    )
 
 
 def benchmark_by_category(providers: DataFrame, mart: DataFrame) -> DataFrame:
@@ -42,7 +46,7 @@ def benchmark_by_category(providers: DataFrame, mart: DataFrame) -> DataFrame:
     Only rows with services, a payment and a fee are compared, so both totals cover the same rows.
     """
     listed = mart.select("hcpcs_cd", "category", "benchmark_fee")
-    billed = providers.select("hcpcs_cd", "rndrng_npi", "year", *(name for name in providers.columns if name.startswith(("tot_", "avg_"))))
+    billed = providers.select("hcpcs_cd", "rndrng_npi", "year", *MEASURES.values())
     rows = with_measures(join_lookup(billed, listed, ["hcpcs_cd"])).selectExpr(
         "category",
         "year",
@@ -62,9 +66,13 @@ def benchmark_by_category(providers: DataFrame, mart: DataFrame) -> DataFrame:
 
 def account_overview(accounts: DataFrame, invoices: DataFrame, curated: DataFrame) -> DataFrame:
     """Each account with the totals of its invoices and of its provider's curated records."""
-    invoiced = invoices.groupBy("account_id").agg(F.count("*").alias("invoice_count"), F.sum("amount").alias("invoiced_amount"))
+    invoiced = invoices.groupBy("account_id").agg(
+        F.count("*").alias("invoice_count"), F.sum("amount").alias("invoiced_amount")
+    )
     activity = with_measures(curated).groupBy(F.col("rndrng_npi").alias("npi")).agg(
-        F.count("*").alias("service_records"), F.max("year").alias("latest_year"), real_sum("paid_amount").alias("total_paid")
+        F.count("*").alias("service_records"), F.max("year").alias("latest_year"), real_sum("paid_amount").alias(
+            "total_paid"
+        )
     )
     # Many accounts may share a provider id, or lack one; account ids are unique on both sides.
     with_activity = join_lookup(accounts.select("account_id", "npi"), activity, ["npi"])

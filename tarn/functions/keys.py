@@ -28,4 +28,6 @@ def year_in_path(path: str) -> str:
 
 def register_sql_functions(spark: SparkSession) -> None:
     """Make `extract_year(path)` available to SQL in this session."""
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION extract_year(path STRING) RETURNS INT RETURN {year_in_path('path')}")
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION extract_year(path STRING) RETURNS INT RETURN {year_in_path('path')}"
+    )

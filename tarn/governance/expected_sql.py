@@ -68,3 +68,12 @@ MONTHLY_HEALTH_CHECK = f"""
                       count(*) FILTER (records_processed = 0 OR 100 * records_passed < 80 * records_processed) AS under_gate,
                       100 * sum(records_passed) / nullif(sum(records_processed), 0) AS pass_pct
                FROM quality_audit GROUP BY ALL) USING (report_month)"""
+
+JOB_FAILURE_ALARMS = """
+    SELECT run_id, job_name, started_at, run_state, attempt, error_message,
+           row_number() OVER (PARTITION BY job_name, recoveries ORDER BY started_at, run_id) AS failures_in_a_row,
+           CASE WHEN failures_in_a_row >= 2 THEN 'page' ELSE 'notice' END AS severity
+    FROM (SELECT *, run_state IN ('FAILED', 'TIMEOUT') AS failed,
+                 count(*) FILTER (NOT failed) OVER (PARTITION BY job_name ORDER BY started_at, run_id) AS recoveries
+          FROM (SELECT DISTINCT * FROM job_runs WHERE run_state <> 'RUNNING'))
+    WHERE failed"""

@@ -34,7 +34,9 @@ def links(runs: DataFrame) -> DataFrame:
                       array((inputs AS nodes, {step} AS targets, 1 AS length), ({step} AS nodes, outputs AS targets, 0 AS length)),
                       array((inputs AS nodes, outputs AS targets, 1 AS length))))"""
     )
-    edges = legs.selectExpr("explode(nodes) AS node", "targets", "length").selectExpr("node", "explode(targets) AS target", "length")
+    edges = legs.selectExpr("explode(nodes) AS node", "targets", "length").selectExpr(
+        "node", "explode(targets) AS target", "length"
+    )
     return edges.distinct()
 
 
@@ -59,7 +61,9 @@ def stale_datasets(runs: DataFrame) -> DataFrame:
     broken = latest_per_key(finished, ["job_name"], ["started_at", "run_id"]).where("run_state != 'SUCCEEDED'")
     starts = broken.selectExpr("struct(job_name, started_at) AS origin", "explode(array_compact(outputs)) AS dataset")
     return _reached(starts, runs).groupBy("dataset").agg(
-        F.min("hops").alias("hops"), F.count("*").alias("broken_jobs"), F.min("origin.started_at").alias("first_failed_at")
+        F.min("hops").alias("hops"), F.count("*").alias("broken_jobs"), F.min("origin.started_at").alias(
+            "first_failed_at"
+        )
     )
 
 
@@ -68,10 +72,14 @@ def raw_file_usage(parsed: DataFrame) -> DataFrame:
 
     A file that backs no row any more can be archived without losing lineage.
     """
-    records = parsed.selectExpr("source_table", "file_path", "record_no", "record_id", "landed_at AS ingestion_timestamp")
+    records = parsed.selectExpr(
+        "source_table", "file_path", "record_no", "record_id", "landed_at AS ingestion_timestamp"
+    )
     records = materialize(records, "record-keys")
     winners = REPLICATED.reduce(records.where("record_id IS NOT NULL"))
-    tallies = records.selectExpr("source_table", "file_path", "1 AS raw", "int(record_id IS NULL) AS invalid", "0 AS curated").union(
+    tallies = records.selectExpr(
+        "source_table", "file_path", "1 AS raw", "int(record_id IS NULL) AS invalid", "0 AS curated"
+    ).union(
         winners.selectExpr("source_table", "file_path", "0", "0", "1")
     )
     return tallies.groupBy("source_table", "file_path").agg(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import quoted
 from tarn.operators.lookup import join_lookup
+from tarn.plans.extracts import INVOICES
 from tarn.sources.registry import RegisteredColumn
 from tarn.storage.catalog import define_view
 from tarn.storage.lake import Lake
@@ -39,7 +40,9 @@ def publish_role_views(
     stored = lake.spark.table(lake.name(table)).dtypes
     views = {}
     for role, policy in ROLES.items():
-        allowed = {each.column_name for each in columns if all(getattr(each, tag) in values for tag, values in policy.items())}
+        allowed = {
+            each.column_name for each in columns if all(getattr(each, tag) in values for tag, values in policy.items())
+        }
         shown = ", ".join(
             quoted(name) if name in allowed or name in always_shown else f"CAST(NULL AS {data_type}) AS {quoted(name)}"
             for name, data_type in stored
@@ -50,14 +53,16 @@ def publish_role_views(
     return views
 
 
-def regional_invoices(invoices: DataFrame, accounts: DataFrame, regions: Sequence[str]) -> DataFrame:
-    """The invoices of accounts in `regions`, with a token in place of the contact's email.
+def regional_invoices(extracts: DataFrame, accounts: DataFrame, regions: Sequence[str]) -> DataFrame:
+    """The invoices, as last extracted, of accounts in `regions`, with a token for the contact's email.
 
     The token is a plain SHA-256, which lets data sets be matched by contact. It is a pseudonym, not
     anonymous: whoever knows an address can compute it.
     """
-    contacts = accounts.selectExpr("account_id", "lower(trim(region)) AS region", "sha2(lower(trim(email)), 256) AS contact_token")
-    visible = contacts.where(F.col("region").isin(list(regions)))
-    return join_lookup(invoices, visible, ["account_id"], "inner").select(
-        "invoice_id", "account_id", "issued_on", "amount", "region", "contact_token"
+    shown = ("invoice_id", "account_id", "issued_on", "amount")
+    invoices = INVOICES.reduce(extracts.select(*shown, "extracted_at"))
+    contacts = accounts.selectExpr(
+        "account_id", "lower(trim(region)) AS region", "sha2(lower(trim(email)), 256) AS contact_token"
     )
+    visible = contacts.where(F.col("region").isin(list(regions)))
+    return join_lookup(invoices, visible, ["account_id"], "inner", extracts).select(*shown, "region", "contact_token")

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from tarn.functions.times import utc_month
 from tarn.operators.columns import stack
 from tarn.operators.lookup import join_lookup
+from tarn.operators.sequence import with_streak
 from tarn.quality import audit
+from tarn.storage.work import materialize
 
 ANOMALY_FACTOR = 2
 
 # How firmly a job's cost is assumed to be half start-up and half work, against one run's weight of 1.
 PRIOR_WEIGHT = 0.05
 
+_HAS_FAILED = "run_state IN ('FAILED', 'TIMEOUT')"
 _WORKER_SECONDS = "workers * ((unix_micros(ended_at) - unix_micros(started_at)) / 1e6)"
 
 
@@ -31,7 +34,7 @@ def health_by_month(runs: DataFrame, trail: DataFrame) -> DataFrame:
     )
     return events.groupBy("report_month").agg(
         F.expr("count(run_id) AS run_count"),
-        F.expr("count_if(run_state IN ('FAILED', 'TIMEOUT')) AS failed_runs"),
+        F.expr(f"count_if({_HAS_FAILED}) AS failed_runs"),
         F.expr("count_if(attempt > 1) AS retry_runs"),
         F.expr(f"sum(coalesce(IF(ended_at >= started_at, {_WORKER_SECONDS}, NULL), 0)) / 3600 AS worker_hours"),
         F.expr("count(records_processed) AS audit_count"),
@@ -40,6 +43,19 @@ def health_by_month(runs: DataFrame, trail: DataFrame) -> DataFrame:
     )
 
 
+def failure_alarms(runs: DataFrame, page_after: int = 2) -> DataFrame:
+    """Each failed or timed-out run, with its job's `failures_in_a_row` among finished runs.
+
+    A single failure is usually cured by the retry, so `severity` is 'page' only from `page_after` on.
+    """
+    columns = ("run_id", "job_name", "started_at", "run_state", "attempt", "error_message")
+    finished = runs.where("run_state != 'RUNNING'").select(*columns).distinct()
+    failed = with_streak(finished, ["job_name"], ["started_at", "run_id"], _HAS_FAILED).where(_HAS_FAILED)
+    return failed.selectExpr(
+        *columns, "streak AS failures_in_a_row", f"IF(streak >= {page_after}, 'page', 'notice') AS severity"
+    )
+
+
 def costed_runs(runs: DataFrame) -> DataFrame:
     """The distinct successful runs whose cost is known, with `worker_seconds`."""
     usable = runs.where("run_state = 'SUCCEEDED' AND workers > 0 AND rows_read IS NOT NULL AND ended_at > started_at")
@@ -89,10 +105,11 @@ def cost_anomalies(runs: DataFrame, since: datetime) -> DataFrame:
     A job without history is expected to cost what the median job does.
     """
     is_recent = F.col("started_at") >= F.lit(since)
-    models = fit_costs(costed_runs(runs.where(~is_recent)))
-    typical = {name: models.agg(F.percentile_approx(name, 0.5)).scalar() for name in ("per_worker", "per_row")}
-    per_worker, per_row = (F.coalesce(name, median) for name, median in typical.items())
-    predicted = join_lookup(costed_runs(runs.where(is_recent)), models, ["job_name"]).select(
-        "run_id", "job_name", "worker_seconds", (per_worker * F.col("workers") + per_row * F.col("rows_read")).alias("expected_seconds")
+    models = materialize(fit_costs(costed_runs(runs.where(~is_recent))), "cost-models")
+    per_worker, per_row = (
+        F.coalesce(name, models.agg(F.percentile_approx(name, 0.5)).scalar()) for name in ("per_worker", "per_row")
     )
+    expected = per_worker * F.col("workers") + per_row * F.col("rows_read")
+    recent = join_lookup(costed_runs(runs.where(is_recent)), models, ["job_name"], skewed_like=runs)
+    predicted = recent.select("run_id", "job_name", "worker_seconds", expected.alias("expected_seconds"))
     return predicted.withColumn("is_anomaly", F.expr(f"worker_seconds > {ANOMALY_FACTOR} * expected_seconds"))

@@ -11,26 +11,29 @@ from pyspark.sql import functions as F
 from tarn.functions.times import utc
 from tarn.governance import lineage, masking, monitoring
 from tarn.operators.columns import stack
-from tarn.plans.extracts import INVOICES
 from tarn.sources.registry import registered_columns
 from tarn.sources.replica import parse_records
 from tarn.sources.tables import read_table, table_path
+from tarn.storage.files import Files
 from tarn.storage.lake import Lake
 
 
 def accounts_masked_by_role(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts table as each role's view shows it."""
     lake = Lake.scratch(spark)
-    spark.catalog.createTable(lake.name("accounts"), table_path(data_dir, "accounts"), "parquet")
+    location = Files(spark).qualified(table_path(data_dir, "accounts"))
+    spark.catalog.createTable(lake.name("accounts"), location, "parquet")
     tags = registered_columns(read_table(spark, data_dir, "catalog_columns"), "accounts")
     views = masking.publish_role_views(lake, "accounts", tags, always_shown=["account_id"])
     return stack(view.select(F.lit(role).alias("role_name"), "*") for role, view in views.items())
 
 
-def invoices_masked_by_region(spark: SparkSession, data_dir: str, regions: Sequence[str] = ("north", "east")) -> DataFrame:
+def invoices_masked_by_region(
+    spark: SparkSession, data_dir: str, regions: Sequence[str] = ("north", "east")
+) -> DataFrame:
     """The invoices that an analyst for `regions` may see."""
-    extracts = read_table(spark, data_dir, "invoice_extracts").select("invoice_id", "extracted_at", "account_id", "issued_on", "amount")
-    return masking.regional_invoices(INVOICES.reduce(extracts), read_table(spark, data_dir, "accounts"), regions)
+    extracts, accounts = read_table(spark, data_dir, "invoice_extracts"), read_table(spark, data_dir, "accounts")
+    return masking.regional_invoices(extracts, accounts, regions)
 
 
 def lineage_raw_file_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +53,14 @@ def lineage_stale_after_failure(spark: SparkSession, data_dir: str) -> DataFrame
 
 def monthly_health_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job failures, compute cost and data quality by month."""
-    return monitoring.health_by_month(read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "quality_audit"))
+    return monitoring.health_by_month(
+        read_table(spark, data_dir, "job_runs"), read_table(spark, data_dir, "quality_audit")
+    )
+
+
+def job_failure_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alarm for each failed run, with how often its job has now failed in a row."""
+    return monitoring.failure_alarms(read_table(spark, data_dir, "job_runs"))
 
 
 def job_cost_anomalies(spark: SparkSession, data_dir: str, since: datetime = utc("2025-11-01")) -> DataFrame:

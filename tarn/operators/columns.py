@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tarn.functions.sql_text import quoted
+
 
 def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     """Add costly columns that later steps use several times.
@@ -51,4 +53,5 @@ def distinct_names(names: Iterable[str], reserved: Iterable[str] = ()) -> list[s
 def with_missing_columns(rows: DataFrame, names: Iterable[str], data_type: str = "string") -> DataFrame:
     """`rows` with a null column for each of `names` that it lacks."""
     missing = [name for name in names if name not in rows.columns]
-    return rows.selectExpr("*", *(f"CAST(NULL AS {data_type}) AS {name}" for name in missing))
+    nulls = [f"CAST(NULL AS {data_type}) AS {quoted(name)}" for name in missing]
+    return rows.selectExpr("*", *nulls) if nulls else rows

@@ -26,7 +26,9 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
         frontier, known = reader.parquet(steps[-1]), reader.parquet(*steps)
         # A hub has many edges: if they can't be broadcast, they are the side that gets spread.
         sides = (frontier, edges) if fits_broadcast(edges) else (edges, frontier)
-        offered = join_lookup(*sides, ["node"], "inner").selectExpr("origin", "target AS node", "distance + length AS offered")
+        offered = join_lookup(*sides, ["node"], "inner").selectExpr(
+            "origin", "target AS node", "distance + length AS offered"
+        )
         improved = (
             offered.unionByName(known, allowMissingColumns=True)
             .groupBy("origin", "node")

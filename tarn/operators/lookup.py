@@ -7,39 +7,52 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.sql_text import quoted
+
 HOT_SHARE = 0.002
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for `rows` is within the session's broadcast threshold.
 
-    The estimate comes from file sizes, so write a derived lookup out before asking.
+    The estimate comes from file sizes, so write a much reduced lookup out before asking.
     """
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Join `rows` (left or inner) to `lookup`, which has few rows per key.
 
-    A lookup that passes the size check is broadcast. Otherwise the join is salted: one pass finds
-    the keys holding over `HOT_SHARE` of the rows (at most 500, null included), their rows are dealt
-    over all shuffle partitions, and only their lookup rows are copied. Lesser skew is left to
-    adaptive execution, which can split this join because both sides are freshly shuffled.
+    A lookup that passes the size check is broadcast. Otherwise the join is salted: one pass finds the
+    keys holding over `HOT_SHARE` of the rows (at most 500, null included), their rows are dealt over all
+    shuffle partitions, and only their lookup rows are copied. Lesser skew is left to adaptive execution,
+    which can split this join because both sides are freshly shuffled.
+
+    If `rows` is costly to compute twice, `skewed_like` can name a cheaper frame to find hot keys in. The
+    result is the same whichever keys count as hot.
     """
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(on), how)
 
-    key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    is_hot = key_hash.isin(rows.select(key_hash.alias("key")).freqItems(["key"], HOT_SHARE).first()[0])
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The salt comes from a row's content and map task, so a retried task repeats it, and exact
-    # copies of one row still spread out.
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable_columns(rows)), F.lit(ways)).cast("int")
+    # Both sides must agree on which keys are hot, even if one holds them as a wider type.
+    types = dict(rows.dtypes)
+    key_hash = f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {types[name]})' for name in on)})"
+    keys = (rows if skewed_like is None else skewed_like).selectExpr(f"{key_hash} AS key")
+    hot = [f"{key}L" for key in keys.freqItems(["key"], HOT_SHARE).first()[0]]
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot)})" if hot else "FALSE")
+    ways = shuffle_width(rows)
+    # The salt comes from a row's content and map task: a retried task repeats it, yet exact copies of one
+    # row spread out.
+    content = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(ways)).cast("int")
     salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
-
-
-def _hashable_columns(rows: DataFrame) -> list[str]:
-    return [f"`{name}`" for name, data_type in rows.dtypes if "map<" not in data_type]

@@ -1,39 +1,45 @@
-"""Deduplication and keyed upserts."""
+"""Deduplication, keyed upserts and differences between versions."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tarn.functions.sql_text import column, quoted
+from tarn.functions.sql_text import quoted
 
 Combine = Callable[[DataFrame], DataFrame]
 
 
+def place_in_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> str:
+    """SQL that numbers each key's rows from 1, greatest in `order_by` first, with nulls lowest.
+
+    Names that `rows` lacks are passed over. The other columns break remaining ties, so the order doesn't
+    depend on partitioning.
+    """
+    comparable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
+    order = [name for name in dict.fromkeys([*order_by, *comparable]) if name in comparable and name not in key]
+    descending = ", ".join(f"{quoted(name)} DESC" for name in order or key)
+    return f"row_number() OVER (PARTITION BY {', '.join(map(quoted, key))} ORDER BY {descending})"
+
+
 def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Per key, the row that is greatest in `order_by`; nulls are lowest and null keys equal.
+    """Per key, the row that `place_in_key` puts first. Null keys equal each other.
 
-    The other columns break remaining ties, so the winner doesn't depend on partitioning. Spark
-    plans this as a window group limit, which keeps one row per key in every map task before the
+    Spark plans this as a window group limit, which keeps one row per key in every map task before the
     shuffle: a hot key reaches its reducer once per task, not once per row.
     """
-    comparable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    order = [name for name in dict.fromkeys([*order_by, *comparable]) if name not in key]
-    if not order:
-        return rows.dropDuplicates(list(key))
-    newest_first = Window.partitionBy(*map(quoted, key)).orderBy(*(F.desc(quoted(name)) for name in order))
-    return rows.withColumn("_place", F.row_number().over(newest_first)).where("_place = 1").drop("_place")
+    if set(rows.columns) <= set(key):
+        return rows.distinct()
+    return rows.selectExpr("*", f"{place_in_key(rows, key, order_by)} AS _place").where("_place = 1").drop("_place")
 
 
 def _match_keys(rows: DataFrame, keyed: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     keys = keyed.selectExpr(*(f"{quoted(name)} AS _key_{place}" for place, name in enumerate(key)))
-    same = [column(name).eqNullSafe(F.col(f"_key_{place}")) for place, name in enumerate(key)]
-    return rows.join(keys, reduce(and_, same), how)
+    same = " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(key))
+    return rows.join(keys, F.expr(same), how)
 
 
 def sharing_key(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -44,9 +50,22 @@ def sharing_key(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFr
 def upsert(current: DataFrame, changes: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
     """`current`, which has one row per key, with `changes` merged in by `combine`.
 
-    Only rows that a change contests are sorted and combined. While the changed keys fit under
-    Spark's broadcast threshold, the rest of `current` isn't shuffled at all.
+    Only rows that a change contests are sorted and combined. While the changed keys fit under Spark's
+    broadcast threshold, the rest of `current` isn't shuffled at all.
     """
     untouched = _match_keys(current, changes, key, "left_anti")
     contested = sharing_key(current, changes, key)
     return untouched.unionByName(combine(contested.unionByName(changes)))
+
+
+def changed_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
+    """The keys whose `compared` columns differ between two versions, with `old` and `new` as structs.
+
+    `change_type` is 'inserted', 'updated' or 'deleted'.
+    """
+    before = old.select(key, F.struct(*old.drop(key).columns).alias("old"))
+    after = new.select(key, F.struct(*new.drop(key).columns).alias("new"))
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
+    change = f"""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
+                      WHEN NOT ({same}) THEN 'updated' END"""
+    return before.join(after, key, "full").withColumn("change_type", F.expr(change)).where("change_type IS NOT NULL")

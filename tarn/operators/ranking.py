@@ -78,4 +78,6 @@ def exact_quantiles(rows: DataFrame, group: str, value: str, fractions: Mapping[
         .count()
         .withColumn("below", F.col("below") + F.sum("count").over(in_band) - F.col("count"))
     )
-    return candidates.groupBy(group).agg(*(F.expr(f"max(IF({each}, value, NULL)) AS {name}") for name, each in holds.items()))
+    return candidates.groupBy(group).agg(
+        *(F.expr(f"max(IF({each}, value, NULL)) AS {name}") for name, each in holds.items())
+    )

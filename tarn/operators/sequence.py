@@ -28,9 +28,13 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
     blocks = _in_blocks(rows, group, order)
     value = F.struct(*columns)
     last_rows = blocks.groupBy(_BLOCK).agg(F.max_by(value, F.struct(*order)).alias("last"))
-    carried = last_rows.select(*_BLOCK, F.lag("last").over(Window.partitionBy("_group").orderBy("_block")).alias("_carried"))
+    carried = last_rows.select(
+        *_BLOCK, F.lag("last").over(Window.partitionBy("_group").orderBy("_block")).alias("_carried")
+    )
     within = blocks.withColumn("previous", F.lag(value).over(Window.partitionBy(_BLOCK).orderBy(*order)))
-    return within.join(carried, _BLOCK).withColumn("previous", F.coalesce("previous", "_carried")).drop(*_BLOCK, "_carried")
+    return within.join(carried, _BLOCK).withColumn("previous", F.coalesce("previous", "_carried")).drop(
+        *_BLOCK, "_carried"
+    )
 
 
 def with_streak(rows: DataFrame, group: Sequence[str], order: Sequence[str], condition: str) -> DataFrame:

@@ -41,8 +41,10 @@ class CheckResult:
 
 def read_raw(lake: Lake, run: Run) -> DataFrame:
     """The raw files as staged rows: all their columns, the year from the path, a key and a load time."""
-    rows = read_with_headers(lake.spark, lake.raw(API), reserved=("year", "record_id", "ingestion_timestamp", "run_id"))
-    dated = with_missing_columns(rows, (*IDS, *MEASURES.values())).withColumn("year", F.expr(year_in_path("source_path")))
+    added = ("year", "record_id", "ingestion_timestamp", "run_id")
+    rows = read_with_headers(lake.spark, lake.raw(API), added, run.since)
+    rows = with_missing_columns(rows, (*IDS, *MEASURES.values()))
+    dated = rows.withColumn("year", F.expr(year_in_path("source_path")))
     return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))
 
 
@@ -58,7 +60,7 @@ def quarantine_rows(staged: DataFrame) -> DataFrame:
     return PROVIDER_RULES.failing(staged.select(*RECORD_COLUMNS))
 
 
-def check(lake: Lake, run: Run, staged: DataFrame, keep_earlier: bool = False, settle_audit_after: int = 1) -> CheckResult:
+def check(lake: Lake, run: Run, staged: DataFrame, keep_earlier: bool = False) -> CheckResult:
     """Split `staged` into the passed zone and the quarantine, and audit the run.
 
     Both zones are replaced, so no failed row of an earlier run lingers, unless `keep_earlier` asks to
@@ -78,7 +80,7 @@ def check(lake: Lake, run: Run, staged: DataFrame, keep_earlier: bool = False, s
     counts = {"records_processed": result.processed, "records_passed": result.passed}
     counts |= {name: failed[name] for name in audit.VIOLATION_COUNTS}
     entry = literal_rows(lake.spark, [counts], ", ".join(f"{name} bigint" for name in counts))
-    audit.record(lake, entry, QUALITY_JOB, run, settle_audit_after)
+    audit.record(lake, entry, QUALITY_JOB, run)
     log.info("Run %s: %d of %d API records passed.", run.id, result.passed, result.processed)
     return result
 
@@ -124,7 +126,7 @@ def zone_counts_by_year(lake: Lake, **other_rows: DataFrame) -> DataFrame:
         "staged_rows": staged,
         "passed_rows": lake.passed(API).read(),
         "failed_rows": lake.quarantine(API).read(),
-        "curated_rows": table.read() if table.head().number else staged.limit(0),
+        "curated_rows": table.read() if table.exists() else staged.limit(0),
         **other_rows,
     }
     tagged = stack(rows.select("year", F.lit(name).alias("place")) for name, rows in held.items())

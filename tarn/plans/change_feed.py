@@ -6,14 +6,34 @@ with its position. Changes may therefore come late, twice or in any order.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.storage.lake import Lake
+from tarn.session import side_by_side
+from tarn.sources.registry import Layout, RegisteredColumn
+from tarn.sources.replica import with_row_values
+from tarn.storage.lake import Lake, Source
 from tarn.storage.table import TableSpec, VersionedTable
+from tarn.storage.versions import Version
+from tarn.storage.zone import Run
 
 MODES = ("full-load", "cdc", "full-load-and-cdc")
-FEED_COLUMNS = ("change_seq", "op", "committed_at", "landed_at")
+
+PAYMENTS = Layout(
+    "payments",
+    key="payment_id",
+    columns=(
+        RegisteredColumn("payment_id", "bigint"),
+        RegisteredColumn("account_id", "bigint"),
+        RegisteredColumn("paid_at", "timestamp"),
+        RegisteredColumn("amount", "double"),
+        RegisteredColumn("method"),
+        RegisteredColumn("reference"),
+        RegisteredColumn("settled", "boolean"),
+    ),
+)
 
 
 def replica_table(lake: Lake, name: str, *key: str) -> VersionedTable:
@@ -21,15 +41,15 @@ def replica_table(lake: Lake, name: str, *key: str) -> VersionedTable:
     return lake.table(TableSpec(name, key, order_by=("last_change_seq",), visible="NOT is_deleted"))
 
 
-def load_snapshot(replica: VersionedTable, snapshot: DataFrame, change_seq: int | None = None) -> None:
-    """Replace the replica by a full load. Changes before its log position `change_seq` can't undo it."""
-    replica.overwrite(snapshot.withColumns({"last_change_seq": F.lit(change_seq).cast("bigint"), "is_deleted": F.lit(False)}))
+def snapshot_rows(snapshot: DataFrame, change_seq: int | None = None) -> DataFrame:
+    """A full load as replica rows. Changes before its log position `change_seq` can't undo them."""
+    return snapshot.withColumns({"last_change_seq": F.lit(change_seq).cast("bigint"), "is_deleted": F.lit(False)})
 
 
 def change_rows(changes: DataFrame) -> DataFrame:
     """Changes as replica rows: op 'D' deletes its key, and any other sets the whole row."""
     marked = changes.withColumns({"last_change_seq": F.col("change_seq"), "is_deleted": F.col("op").eqNullSafe("D")})
-    return marked.drop(*FEED_COLUMNS)
+    return marked.drop("change_seq", "op", "committed_at")
 
 
 def replicate(
@@ -39,11 +59,46 @@ def replicate(
     if mode not in MODES:
         raise ValueError(f"Unknown replication mode {mode!r}; choose from {MODES}.")
     if mode != "cdc":
-        load_snapshot(replica, snapshot)
+        replica.overwrite(snapshot_rows(snapshot))
     if mode != "full-load":
         replica.upsert(change_rows(changes))
 
 
-def live_rows(replica: VersionedTable) -> DataFrame:
-    """The source table's rows as they stand now, each with `last_change_seq`."""
-    return replica.read().drop("is_deleted")
+def backfill(replica: VersionedTable, snapshot: DataFrame, changes: DataFrame, loaded_at: datetime) -> None:
+    """Commit the full load at `loaded_at` and each delivery of changes when it landed, for reads as of then."""
+    first = snapshot_rows(snapshot).withColumn("landed_at", F.lit(loaded_at))
+    replica.merge_loads(first.unionByName(change_rows(changes)), "landed_at")
+
+
+def live_rows(replica: VersionedTable, version: Version | None = None) -> DataFrame:
+    """The source table's rows in a version, by default the newest, each with `last_change_seq`."""
+    return replica.read(version).drop("is_deleted", "landed_at")
+
+
+def apply_files(lake: Lake, run: Run, staged: DataFrame, source_table: str, layout: Layout) -> VersionedTable:
+    """Upsert one table's staged CSV records into a typed replica by primary key, honouring deletes.
+
+    A key over all fields makes every update a new row; this gives the rows that the source holds now.
+    Change files are named by time, so the path and the record number stand in for the log position, and
+    any change outranks a full load, even one that is sent again later. Records without a usable key are
+    quarantined.
+    """
+    records = with_row_values(staged.where(F.col("source_table") == source_table))
+    rows = records.selectExpr(
+        *(column.value_of(f"get(values, {place})") for place, column in enumerate(layout.columns)),
+        "change_letter <=> 'D' AS is_deleted",
+        "NOT is_full_load AS is_change",
+        "file_path",
+        "record_no",
+    )
+    order = ("is_change", "file_path", "record_no")
+    replica = lake.table(TableSpec(layout.table, (layout.key,), order, visible="NOT is_deleted"))
+    keyed = F.col(layout.key).isNotNull()
+    side_by_side(
+        lake.spark,
+        [
+            lambda: replica.upsert(rows.where(keyed), once=("apply_files", run.id)),
+            lambda: lake.quarantine(Source(f"tables/{layout.table}")).append(rows.where(~keyed), run),
+        ],
+    )
+    return replica

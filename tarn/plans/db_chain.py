@@ -47,7 +47,7 @@ def stage(lake: Lake, run: Run, records: DataFrame | None = None) -> int:
 
     Returns the number of records read.
     """
-    parsed = parse_records(read_records(lake.spark, lake.raw(DATABASE)) if records is None else records)
+    parsed = parse_records(read_records(lake.spark, lake.raw(DATABASE), run.since) if records is None else records)
     valid, invalid = side_by_side(
         lake.spark,
         [
@@ -64,7 +64,7 @@ def null_profile(staged: DataFrame) -> DataFrame:
     return staged.groupBy(F.col("source_table").alias("subject")).agg(
         F.expr("count(*) AS records_processed"),
         F.expr("count(*) AS records_passed"),
-        F.expr("count(*) * max(size(fields)) - sum(size(array_compact(fields))) AS null_count"),
+        F.expr("count(*) * max(field_count) - sum(size(array_compact(fields))) AS null_count"),
     )
 
 
@@ -121,7 +121,7 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
 def _publish_tables(lake: Lake) -> dict[str, int]:
     """Define `rds_<schema>_<table>` over each table's partition, with one column per field."""
     rows = lake.table(REPLICATED).read()
-    sizes = sorted(rows.groupBy("source_table").agg(F.count("*"), F.max(F.size("fields"))).collect())
+    sizes = sorted(rows.groupBy("source_table").agg(F.count("*"), F.max("field_count")).collect())
     names = distinct_names(f"{DATABASE.name}_{catalog_name(source_table)}" for source_table, _, _ in sizes)
     for name, (source_table, _, width) in zip(names, sizes):
         fields = ", ".join(f"get(fields, {place}) AS field_{place + 1}" for place in range(width))

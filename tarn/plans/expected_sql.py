@@ -121,12 +121,39 @@ DB_CHAIN_RUN = f"""
            passed_rows - curated_rows AS duplicates_removed
     FROM {REPLICA_RECORDS} GROUP BY source_table"""
 
-DB_APPLY_CHANGES = """
-    WITH last_changes AS (
-        SELECT * FROM account_changes QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY change_seq DESC) = 1)
-    SELECT *, NULL::BIGINT AS last_change_seq FROM accounts ANTI JOIN last_changes USING (account_id)
-    UNION ALL BY NAME
-    SELECT * EXCLUDE (change_seq, op, committed_at, landed_at), change_seq AS last_change_seq FROM last_changes WHERE op <> 'D'"""
+
+def _accounts_after(delivered: str) -> str:
+    return f"""
+        WITH last_changes AS (
+            SELECT * FROM account_changes WHERE {delivered}
+            QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY change_seq DESC) = 1)
+        SELECT *, NULL::BIGINT AS last_change_seq FROM accounts ANTI JOIN last_changes USING (account_id)
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (change_seq, op, committed_at, landed_at), change_seq AS last_change_seq
+        FROM last_changes WHERE op <> 'D'"""
+
+
+DB_APPLY_CHANGES = _accounts_after("TRUE")
+
+DB_REPLICA_AS_OF = _accounts_after(f"landed_at <= {AS_OF}")
+
+
+def _typed(text: str, data_type: str) -> str:
+    return f"CASE WHEN {has_form(text, repr(data_type))} THEN TRY_CAST({text} AS {data_type}) END"
+
+
+DB_PAYMENTS_BY_PRIMARY_KEY = f"""
+    SELECT * EXCLUDE (is_change, fields) FROM (
+        SELECT {_typed('cells[1]', 'bigint')} AS payment_id, {_typed('cells[2]', 'bigint')} AS account_id,
+               make_timestamptz(epoch_us({_typed('cells[3]', 'timestamp')})) AS paid_at,
+               {_typed('cells[4]', 'double')} AS amount, cells[5] AS method, cells[6] AS reference,
+               {_typed('cells[7]', 'boolean')} AS settled, file_path, record_no, is_change, fields
+        FROM (SELECT *, NOT regexp_matches(file_path, '(^|/)LOAD[^/]*$') AS is_change,
+                     fields[1 + is_change::INT:] AS cells
+              FROM {REPLICA_RECORDS} WHERE source_table = 'billing/payments'))
+    WHERE payment_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY is_change DESC, file_path DESC, record_no DESC) = 1
+        AND (NOT is_change OR fields[1] IS DISTINCT FROM 'D')"""
 
 DB_INCREMENTAL_BY_TIMESTAMP = """
     WITH RECURSIVE runs AS (
@@ -141,6 +168,16 @@ DB_INCREMENTAL_BY_TIMESTAMP = """
     WHERE mark IS NULL OR updated_at > mark
     QUALIFY row_number() OVER (PARTITION BY invoice_id ORDER BY extracted_at DESC) = 1"""
 
+DB_MISSED_UPDATES = f"""
+    SELECT invoice_id, CASE WHEN kept.extracted_at IS NULL THEN 'missing' ELSE 'stale' END AS problem,
+           kept.updated_at AS stored_updated_at, latest.updated_at AS extracted_updated_at,
+           kept.invoice_status AS stored_invoice_status, latest.invoice_status AS extracted_invoice_status,
+           kept.amount AS stored_amount, latest.amount AS extracted_amount
+    FROM {LATEST_INVOICES} latest LEFT JOIN ({DB_INCREMENTAL_BY_TIMESTAMP}) kept USING (invoice_id)
+    WHERE invoice_id IN (SELECT invoice_id FROM (
+        SELECT * EXCLUDE (extracted_at) FROM {LATEST_INVOICES}
+        EXCEPT SELECT * EXCLUDE (extracted_at) FROM ({DB_INCREMENTAL_BY_TIMESTAMP})))"""
+
 DB_UPSERT_BY_EVENT_DATE = f"SELECT *, coalesce(issued_on, {utc_day('extracted_at')}) AS event_date FROM {LATEST_INVOICES}"
 
 DB_ONBOARD_TABLES = " UNION ALL ".join(
@@ -203,7 +240,7 @@ UPLOAD_REGISTRY_CHECK = f"""
 
 def _referral_value(name: str, data_type: str, *former_names: str) -> str:
     texts = ", ".join(f"max(field_value) FILTER (column_name = '{each}')" for each in (name, *former_names))
-    return f"CASE WHEN {has_form(f'coalesce({texts})', repr(data_type))} THEN TRY_CAST(coalesce({texts}) AS {data_type}) END AS {name}"
+    return f"{_typed(f'coalesce({texts})', data_type)} AS {name}"
 
 
 UPLOAD_STAGED_TO_CURATED = f"""

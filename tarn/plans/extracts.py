@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tarn.functions.times import utc_date
 from tarn.operators.columns import literal_rows
 from tarn.operators.lookup import join_lookup
+from tarn.operators.merge import changed_rows
 from tarn.storage.table import TableSpec, VersionedTable
 
 MARK = "updated_at_mark"
@@ -36,7 +37,7 @@ def load_increments(table: VersionedTable, extracts: DataFrame) -> None:
     An extract's newest row is taken whenever any is, so all marks follow from one aggregate and any
     backlog of extracts loads in a single pass.
     """
-    mark = table.head().progress.get(MARK)
+    mark = table.versions.head().progress.get(MARK)
     newest = extracts.groupBy(F.unix_micros("extracted_at")).agg(F.max(F.unix_micros("updated_at")))
     runs, progress = [], {}
     for extracted_at, updated_at in sorted(newest.collect(), key=lambda row: row[0]):
@@ -51,6 +52,19 @@ def load_increments(table: VersionedTable, extracts: DataFrame) -> None:
     table.settle()
 
 
+def missed_updates(table: VersionedTable, extracts: DataFrame) -> DataFrame:
+    """The keys whose stored row is missing or differs from its latest extract, with both rows.
+
+    These are the changes that loading by timestamp skipped: committed late, or without a time.
+    """
+    (key,) = table.spec.key
+    compared = [name for name in extracts.columns if name not in (key, "extracted_at")]
+    differences = changed_rows(table.read(), table.spec.reduce(extracts), key, compared)
+    return differences.where("new IS NOT NULL").selectExpr(
+        key, "IF(old IS NULL, 'missing', 'stale') AS problem", "old AS stored", "new AS extracted"
+    )
+
+
 def with_event_date(extracts: DataFrame) -> DataFrame:
     """Add `event_date`, the day of issue or else of the extract, and its month."""
     dated = extracts.withColumn("event_date", F.coalesce("issued_on", utc_date("extracted_at")))
@@ -59,4 +73,5 @@ def with_event_date(extracts: DataFrame) -> DataFrame:
 
 def read_event_dates(table: VersionedTable, first: date, last: date) -> DataFrame:
     """The rows with an event date in the range, reading only the months that it touches."""
-    return table.read().where(F.col("event_month").between(first.replace(day=1), last) & F.col("event_date").between(first, last))
+    months = table.read().where(F.col("event_month").between(first.replace(day=1), last))
+    return months.where(F.col("event_date").between(first, last))

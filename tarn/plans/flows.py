@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,13 +17,12 @@ from tarn.session import side_by_side
 from tarn.sources.api_pages import land_pages
 from tarn.sources.providers import API, PROVIDERS
 from tarn.sources.replica import DATABASE
-from tarn.storage.lake import Lake
-from tarn.storage.zone import Run, Zone
+from tarn.storage.lake import Lake, Source
+from tarn.storage.table import TableSpec
+from tarn.storage.zone import Run
 
 log = logging.getLogger(__name__)
 
-ZONES = ("raw", "staged", "passed", "failed", "curated")
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -45,28 +45,29 @@ def run_both_chains(lake: Lake, run: Run | None = None, records: DataFrame | Non
     """
     run = lake.begin(run)
 
-    def attempt(source, spec, chain: Callable[[], int]) -> Outcome:
-        try:
-            curated, error = chain(), None
-        except Exception as failure:
-            log.warning("The %s chain of run %s failed: %s", source.name, run.id, failure)
-            table = lake.table(spec)
-            curated, error = table.read().count() if table.head().number else 0, str(failure)
-
-        def written(zone: Zone) -> int:
-            return (zone.counts(run) or {"rows": 0})["rows"]
-
-        staged = written(lake.staged(source))
-        counts = (staged + written(lake.rejected(source)), staged, written(lake.passed(source)), written(lake.quarantine(source)), curated)
-        return Outcome(source.name, error, dict(zip(ZONES, counts)))
-
-    return side_by_side(
-        lake.spark,
-        [
-            lambda: attempt(API, PROVIDERS, lambda: run_api_chain(lake, run)),
-            lambda: attempt(DATABASE, REPLICATED, lambda: sum(run_db_chain(lake, run, records).table_rows.values())),
-        ],
+    def api_chain() -> int:
+        return run_api_chain(lake, run)
+
+    def db_chain() -> int:
+        return sum(run_db_chain(lake, run, records).table_rows.values())
+
+    chains = ((API, PROVIDERS, api_chain), (DATABASE, REPLICATED, db_chain))
+    return side_by_side(lake.spark, [partial(_attempt, lake, run, *chain) for chain in chains])
+
+
+def _attempt(lake: Lake, run: Run, source: Source, spec: TableSpec, chain: Callable[[], int]) -> Outcome:
+    try:
+        curated, error = chain(), None
+    except Exception as failure:
+        log.error("The %s chain of run %s failed: %s", source.name, run.id, failure)
+        table = lake.table(spec)
+        curated, error = table.read().count() if table.exists() else 0, str(failure)
+    rejected, staged, passed, failed = (
+        (zone(source).counts(run) or {"rows": 0})["rows"]
+        for zone in (lake.rejected, lake.staged, lake.passed, lake.quarantine)
     )
+    rows = {"raw": staged + rejected, "staged": staged, "passed": passed, "failed": failed, "curated": curated}
+    return Outcome(source.name, error, rows)
 
 
 def run_daily(lake: Lake, pages: DataFrame, run: Run | None = None, records: DataFrame | None = None) -> list[Outcome]:
@@ -82,7 +83,8 @@ def status_rows(lake: Lake, outcomes: list[Outcome]) -> DataFrame:
         for each in outcomes
     ]
     schema = "source string, status string, staged_rows bigint, passed_rows bigint, curated_rows bigint"
-    return literal_rows(lake.spark, rows, schema).withColumn("all_succeeded", F.lit(all(each.error is None for each in outcomes)))
+    all_succeeded = all(each.error is None for each in outcomes)
+    return literal_rows(lake.spark, rows, schema).withColumn("all_succeeded", F.lit(all_succeeded))
 
 
 def zone_rows(lake: Lake, outcomes: list[Outcome]) -> DataFrame:

@@ -1,17 +1,16 @@
-"""The provider table over time: loads as commits, reads as of a moment, and what changed between."""
+"""The provider table over time: loads as commits, and reads as of a moment."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.operators.lookup import join_lookup
 from tarn.plans.api_chain import QUALITY_JOB, quarantine_rows
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
-from tarn.operators.lookup import join_lookup
 from tarn.session import side_by_side
 from tarn.sources.providers import API, PROVIDERS
 from tarn.storage.lake import Lake
@@ -44,19 +43,8 @@ def provider_as_of(table: VersionedTable, npi: str, instant: datetime) -> DataFr
     provider's has an id starting the same way. That filter reaches the files, which are sorted by id.
     """
     same_start = F.col("rndrng_npi").startswith(npi.split("|")[0])
-    return table.read(table.as_of(instant), lambda rows: rows.where(same_start)).where(F.col("rndrng_npi") == npi)
-
-
-def changed_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
-    """The keys whose `compared` columns differ between two versions, with `old` and `new` as structs.
-
-    `change_type` is 'inserted', 'updated' or 'deleted'.
-    """
-    before = old.select(key, F.struct(*old.drop(key).columns).alias("old"))
-    after = new.select(key, F.struct(*new.drop(key).columns).alias("new"))
-    same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
-    change = f"CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' WHEN NOT ({same}) THEN 'updated' END"
-    return before.join(after, key, "full").withColumn("change_type", F.expr(change)).where("change_type IS NOT NULL")
+    candidates = table.read(table.versions.as_of(instant), lambda rows: rows.where(same_start))
+    return candidates.where(F.col("rndrng_npi") == npi)
 
 
 def commit_log(merged: DataFrame, key: str) -> DataFrame:
@@ -102,7 +90,8 @@ def gate_each_load(lake: Lake, run: Run, staged: DataFrame) -> DataFrame:
     )
     table.settle()
 
-    first_seen = table.loads().groupBy("record_id").agg(F.min("committed_at").alias("committed_at"))
+    merged = table.merged_rows(*table.versions.all())
+    first_seen = merged.groupBy("record_id").agg(F.min("loaded_at").alias("committed_at"))
     growth = first_seen.groupBy("committed_at").count()
     timeline = scores.withColumnRenamed(LOAD_TIME, "committed_at").join(growth, "committed_at", "full")
     return (

@@ -64,7 +64,9 @@ def _onboard(lake: Lake, run: Run, config: TableConfig, read: Callable[[str], Da
         ],
     )
 
-    table = lake.table(TableSpec(catalog_name(config.name), tuple(config.key or rows.columns), ("ingestion_timestamp",)))
+    table = lake.table(
+        TableSpec(catalog_name(config.name), tuple(config.key or rows.columns), ("ingestion_timestamp",))
+    )
     table.upsert(lake.passed(source).read(run), once=(JOB, run.id))
     return {
         "table_name": config.name,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc
+from tarn.operators.merge import changed_rows
 from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, history, upload_chain
 from tarn.plans.full_load import Landing, export_tables
 from tarn.plans.onboarding import TableConfig, onboard_tables
@@ -32,6 +33,7 @@ from tarn.storage.zone import Run
 log = logging.getLogger(__name__)
 
 RUN_TIME = utc("2025-11-20 01:00")
+FULL_LOAD_TIME = utc("2025-11-10 01:00")
 CUTOVER = utc("2025-11-15")
 AS_OF = utc("2025-11-15 10:00")
 
@@ -78,7 +80,9 @@ def api_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the provider rows, and return the audit row that records it."""
     lake, run = Lake.scratch(spark), Run()
-    audit.record(lake, PROVIDER_RULES.score(read_table(spark, data_dir, "provider_services")), api_chain.QUALITY_JOB, run)
+    audit.record(
+        lake, PROVIDER_RULES.score(read_table(spark, data_dir, "provider_services")), api_chain.QUALITY_JOB, run
+    )
     return audit.recorded(lake, api_chain.QUALITY_JOB, run).selectExpr(
         "records_processed",
         "records_passed",
@@ -108,10 +112,12 @@ def api_gate_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
     """Commit every load, then read the provider table as it stood at `instant`."""
     table = history.backfill(Lake.scratch(spark), _staged_providers(spark, data_dir))
-    return table.read(table.as_of(instant)).select(*RECORD_COLUMNS)
+    return table.read(table.versions.as_of(instant)).select(*RECORD_COLUMNS)
 
 
-def curated_provider_lookup(spark: SparkSession, data_dir: str, npi: str = "8000000001", instant: datetime = AS_OF) -> DataFrame:
+def curated_provider_lookup(
+    spark: SparkSession, data_dir: str, npi: str = "8000000001", instant: datetime = AS_OF
+) -> DataFrame:
     """Commit every load, then look up one provider's rows as they stood at `instant`."""
     table = history.backfill(Lake.scratch(spark), _staged_providers(spark, data_dir))
     return history.provider_as_of(table, npi, instant).select(*RECORD_COLUMNS)
@@ -122,7 +128,7 @@ def curated_snapshot_diff(spark: SparkSession, data_dir: str, since: datetime =
     staged = _staged_providers(spark, data_dir)
     old = history.current_records(staged.where(F.col("ingestion_timestamp") <= F.lit(since))).select(*RECORD_COLUMNS)
     new = history.current_records(staged).select(*RECORD_COLUMNS)
-    return history.changed_rows(old, new, "record_id", list(MEASURES.values())).selectExpr(
+    return changed_rows(old, new, "record_id", list(MEASURES.values())).selectExpr(
         "record_id",
         "change_type",
         "old.tot_srvcs AS old_services",
@@ -158,12 +164,16 @@ def staged_replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def db_full_load_export(spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("accounts", "invoice_extracts")) -> DataFrame:
+def db_full_load_export(
+    spark: SparkSession, data_dir: str, names: tuple[str, ...] = ("accounts", "invoice_extracts")
+) -> DataFrame:
     """Copy the source tables in every landing format, and profile each copy."""
     folder = Lake.scratch(spark).raw(DATABASE)
     tables = {name: read_table(spark, data_dir, name) for name in names}
     exports = side_by_side(spark, [partial(export_tables, tables, f"{folder}/{each.name}", each) for each in LANDINGS])
-    return copy_profile({(name, each.name): copy for each, copies in zip(LANDINGS, exports) for name, copy in copies.items()})
+    return copy_profile(
+        {(name, each.name): copy for each, copies in zip(LANDINGS, exports) for name, copy in copies.items()}
+    )
 
 
 def db_raw_to_staged(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +184,8 @@ def db_raw_to_staged(spark: SparkSession, data_dir: str) -> DataFrame:
         "file_path",
         "record_no",
         "source_table",
-        "size(fields) AS field_count",
-        "size(fields) - size(array_compact(fields)) AS null_fields",
+        "field_count",
+        "field_count - size(array_compact(fields)) AS null_fields",
         "record_id",
         "ingestion_timestamp",
     )
@@ -202,11 +212,13 @@ def db_staged_to_curated(spark: SparkSession, data_dir: str, cutover: datetime =
     """Create the curated database tables from the early files, then upsert the later ones."""
     lake = Lake.scratch(spark)
     runs = two_runs(read_table(spark, data_dir, "replica_records"), "landed_at", cutover)
-    side_by_side(spark, [partial(lake.passed(DATABASE).append, valid_records(parse_records(rows)), run) for run, rows in runs])
+    side_by_side(
+        spark, [partial(lake.passed(DATABASE).append, valid_records(parse_records(rows)), run) for run, rows in runs]
+    )
     for run, _ in runs:
         db_chain.curate(lake, run)
     return spark.table(lake.name(db_chain.REPLICATED.name)).selectExpr(
-        "source_table", "record_id", "file_path", "record_no", "size(fields) AS field_count", "ingestion_timestamp"
+        "source_table", "record_id", "file_path", "record_no", "field_count", "ingestion_timestamp"
     )
 
 
@@ -220,10 +232,27 @@ def db_chain_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def db_apply_changes(spark: SparkSession, data_dir: str, mode: str = "full-load-and-cdc") -> DataFrame:
     """The accounts replica after its full load and its change feed."""
     replica = change_feed.replica_table(Lake.scratch(spark), "accounts", "account_id")
-    change_feed.replicate(replica, read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"), mode)
+    change_feed.replicate(
+        replica, read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes"), mode
+    )
     return change_feed.live_rows(replica)
 
 
+def db_replica_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
+    """Commit the accounts' full load and each delivery of changes, then read the replica as of `instant`."""
+    replica = change_feed.replica_table(Lake.scratch(spark), "accounts", "account_id")
+    snapshot, changes = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes")
+    change_feed.backfill(replica, snapshot, changes, FULL_LOAD_TIME)
+    return change_feed.live_rows(replica, replica.versions.as_of(instant))
+
+
+def db_payments_by_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments table as it stands in the source, rebuilt with its types from the replicated files."""
+    staged = valid_records(parse_records(read_table(spark, data_dir, "replica_records")))
+    replica = change_feed.apply_files(Lake.scratch(spark), Run(), staged, "billing/payments", change_feed.PAYMENTS)
+    return replica.read().select(*change_feed.PAYMENTS.names, "file_path", "record_no")
+
+
 def db_incremental_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoice table after loading each extract's rows that are newer than the mark."""
     table = Lake.scratch(spark).table(extracts.INVOICES)
@@ -231,6 +260,18 @@ def db_incremental_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame
     return table.read()
 
 
+def db_missed_updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices that loading by timestamp left missing or stale, with stored and extracted values."""
+    table, extracted = Lake.scratch(spark).table(extracts.INVOICES), read_table(spark, data_dir, "invoice_extracts")
+    extracts.load_increments(table, extracted)
+    values = (
+        f"{side}.{name} AS {side}_{name}"
+        for name in ("updated_at", "invoice_status", "amount")
+        for side in ("stored", "extracted")
+    )
+    return extracts.missed_updates(table, extracted).selectExpr("invoice_id", "problem", *values)
+
+
 def db_upsert_by_event_date(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """The invoice table, stored by event date, after an initial and a second run of extracts."""
     table = Lake.scratch(spark).table(extracts.INVOICES_BY_DATE)
@@ -270,5 +311,5 @@ def upload_staged_to_curated(spark: SparkSession, data_dir: str, cutover: dateti
     runs = two_runs(read_table(spark, data_dir, "upload_files"), "landed_at", cutover)
     side_by_side(spark, [partial(upload_chain.stage, lake, run, files) for run, files in runs])
     for run, _ in runs:
-        upload_chain.curate(lake, run)
-    return upload_chain.read_curated(lake.table(upload_chain.REFERRALS.spec))
+        upload_chain.merge_staged(lake, run).settle()
+    return upload_chain.read_curated(upload_chain.curated_table(lake))

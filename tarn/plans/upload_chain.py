@@ -4,16 +4,15 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.forms import has_form, typed
 from tarn.functions.sql_text import literal, quoted
-from tarn.operators.columns import computed_once
+from tarn.operators.columns import computed_once, with_missing_columns
 from tarn.session import side_by_side
-from tarn.sources.registry import RegisteredColumn
+from tarn.sources.registry import Layout, RegisteredColumn
 from tarn.sources.uploads import FILE, UPLOADS, bad_lines, good_lines, parse_lines, read_uploads
 from tarn.storage.lake import Lake, Source
 from tarn.storage.table import TableSpec, VersionedTable
@@ -25,20 +24,7 @@ log = logging.getLogger(__name__)
 CURATE_JOB = "upload_staged_to_curated"
 REFUSED_FILES = Source("upload-files")
 
-
-@dataclass(frozen=True)
-class Layout:
-    """The curated table for a kind of upload. Edit the columns to add, rename or widen one."""
-
-    table: str
-    key: str
-    columns: Sequence[RegisteredColumn]
-
-    @property
-    def spec(self) -> TableSpec:
-        return TableSpec(self.table, key=(self.key,), order_by=("landed_at", "file_path", "line_no"))
-
-
+# Edit the columns to add, rename or widen one; the next run carries the stored values along.
 REFERRALS = Layout(
     "referrals",
     key="referral_id",
@@ -57,12 +43,17 @@ REFERRALS = Layout(
 )
 
 
+def curated_table(lake: Lake, layout: Layout = REFERRALS) -> VersionedTable:
+    """The layout's table, in which the last line of the latest file wins."""
+    return lake.table(TableSpec(layout.table, key=(layout.key,), order_by=("landed_at", "file_path", "line_no")))
+
+
 def stage(lake: Lake, run: Run, files: DataFrame | None = None) -> int:
     """Stage the good lines of `files`, by default the raw zone's, and set the bad ones aside.
 
     Returns the number of lines staged.
     """
-    lines = parse_lines(read_uploads(lake.spark, lake.raw(UPLOADS)) if files is None else files)
+    lines = parse_lines(read_uploads(lake.spark, lake.raw(UPLOADS), run.since) if files is None else files)
     good, bad = side_by_side(
         lake.spark,
         [
@@ -79,27 +70,32 @@ def file_verdicts(files: DataFrame, columns: Sequence[RegisteredColumn]) -> Data
 
     Bad lines, missing required values and mistyped values reject a file; unknown columns don't.
     """
-    texts = {f"_text_{place}": column.text_in("fields") for place, column in enumerate(columns)}
-    missing = [f"int({text} IS NULL)" for text, column in zip(texts, columns) if column.required]
-    mistyped = [f"int({text} IS NOT NULL AND NOT {has_form(text, column.data_type)})" for text, column in zip(texts, columns)]
-    lines = computed_once(parse_lines(files), **texts, _unknown=f"array_except(map_keys(fields), {_known_names(columns)})")
-    per_line = lines.selectExpr(
+    texts, missing, mistyped = {}, ["0"], ["0"]
+    for place, column in enumerate(columns):
+        text = f"_text_{place}"
+        texts[text] = column.text_in("fields")
+        mistyped.append(f"int({text} IS NOT NULL AND NOT {has_form(text, column.data_type)})")
+        if column.required:
+            missing.append(f"int({text} IS NULL)")
+    unknown = f"array_except(map_keys(fields), {_known_names(columns)})"
+    lines = computed_once(parse_lines(files), **texts, _unknown=unknown).selectExpr(
         "file_path",
         "is_bad",
         "fields IS NOT NULL AS is_good",
-        f"IF(fields IS NULL, 0, {' + '.join(['0', *missing])}) AS missing",
-        f"{' + '.join(['0', *mistyped])} AS mistyped",
-        "_unknown",
+        f"{' + '.join(missing)} AS missing",
+        f"{' + '.join(mistyped)} AS mistyped",
+        "posexplode_outer(_unknown) AS (place, unknown_name)",
     )
-    # A line with several unknown names becomes several rows, of which only the first is counted.
-    named = per_line.selectExpr("*", "posexplode_outer(_unknown) AS (place, name)").withColumn("once", F.expr("nvl(place, 0) = 0"))
-    return named.groupBy("file_path").agg(
-        F.expr("count_if(once AND is_good) AS good_lines"),
+    # A line with several unknown names has become several rows, of which only the first is counted.
+    counted = "is_good AND coalesce(place, 0) = 0"
+    counts = lines.groupBy("file_path").agg(
+        F.expr(f"count_if({counted}) AS good_lines"),
         F.expr("count_if(is_bad) AS bad_lines"),
-        F.expr("sum(IF(once, missing, 0)) AS missing_values"),
-        F.expr("sum(IF(once, mistyped, 0)) AS type_errors"),
-        F.expr("count(DISTINCT name) AS unknown_columns"),
-    ).withColumn("accepted", F.expr("bad_lines + missing_values + type_errors = 0"))
+        F.expr(f"sum(IF({counted}, missing, 0)) AS missing_values"),
+        F.expr(f"sum(IF({counted}, mistyped, 0)) AS type_errors"),
+        F.expr("count(DISTINCT unknown_name) AS unknown_columns"),
+    )
+    return counts.withColumn("accepted", F.expr("bad_lines + missing_values + type_errors = 0"))
 
 
 def stage_accepted(lake: Lake, run: Run, files: DataFrame, columns: Sequence[RegisteredColumn]) -> DataFrame:
@@ -116,56 +112,60 @@ def stage_accepted(lake: Lake, run: Run, files: DataFrame, columns: Sequence[Reg
     return verdicts
 
 
-def curate(lake: Lake, run: Run, layout: Layout = REFERRALS) -> VersionedTable:
+def merge_staged(lake: Lake, run: Run, layout: Layout = REFERRALS) -> VersionedTable:
     """Upsert the run's staged lines into the layout's table, and quarantine those without a usable key.
 
     The table gains a column when a file first brings it, and keeps those that files stop sending.
     Values under names that the layout doesn't know are kept in the map `other_fields`.
     """
-    staged, table = lake.staged(UPLOADS).read(run), lake.table(layout.spec)
+    staged, table = lake.staged(UPLOADS).read(run), curated_table(lake, layout)
     _follow_layout(table, layout)
-    key = next(column for column in layout.columns if column.column_name == layout.key)
-    key_value = F.expr(typed(key.text_in("fields"), key.data_type))
+    key = layout.columns[layout.names.index(layout.key)]
+    has_key = F.expr(f"{typed(key.text_in('fields'), key.data_type)} IS NOT NULL")
 
     def merge() -> None:
-        is_sent = staged.agg(*(F.expr(f"bool_or({column.text_in('fields')} IS NOT NULL)") for column in layout.columns)).first()
-        sent = [column for column, found in zip(layout.columns, is_sent) if found or column is key]
-        rows = staged.where(key_value.isNotNull()).selectExpr(
-            *(f"{typed(column.text_in('fields'), column.data_type)} AS {quoted(column.column_name)}" for column in sent),
-            f"map_filter(fields, (name, text) -> NOT array_contains({_known_names(layout.columns)}, name)) AS other_fields",
+        counts = staged.selectExpr(*(f"count({column.text_in('fields')})" for column in layout.columns)).first()
+        sent = [column for column, count in zip(layout.columns, counts) if count or column is key]
+        is_known = f"array_contains({_known_names(layout.columns)}, name)"
+        rows = staged.where(has_key).selectExpr(
+            *(column.value_of(column.text_in("fields")) for column in sent),
+            f"map_filter(fields, (name, text) -> NOT {is_known}) AS other_fields",
             *FILE,
             "line_no",
         )
-        table.upsert(rows, once=(CURATE_JOB, run.id))
+        table.merge(rows, once=(CURATE_JOB, run.id))
 
-    side_by_side(lake.spark, [merge, lambda: lake.quarantine(UPLOADS).append(staged.where(key_value.isNull()), run)])
+    side_by_side(lake.spark, [merge, lambda: lake.quarantine(UPLOADS).append(staged.where(~has_key), run)])
     return table
 
 
-def run_upload_chain(lake: Lake, run: Run | None = None, files: DataFrame | None = None, layout: Layout = REFERRALS) -> VersionedTable:
+def run_upload_chain(
+    lake: Lake, run: Run | None = None, files: DataFrame | None = None, layout: Layout = REFERRALS
+) -> VersionedTable:
     """Stage and curate one run's files."""
     run = lake.begin(run)
     stage(lake, run, files)
-    return curate(lake, run, layout)
+    table = merge_staged(lake, run, layout)
+    table.settle()
+    return table
 
 
 def read_curated(table: VersionedTable, layout: Layout = REFERRALS) -> DataFrame:
     """The table with all of the layout's columns, null where no file has sent one, and `file_path`."""
     rows = table.read()
-    values = [
-        quoted(column.column_name) if column.column_name in rows.columns else f"CAST(NULL AS {column.data_type}) AS {quoted(column.column_name)}"
-        for column in layout.columns
-    ]
-    return rows.selectExpr(*values, "file_path")
+    for column in layout.columns:
+        rows = with_missing_columns(rows, [column.column_name], column.data_type)
+    return rows.select(*map(quoted, layout.names), "file_path")
 
 
 def _known_names(columns: Sequence[RegisteredColumn]) -> str:
-    return f"CAST(array({', '.join(literal(name) for column in columns for name in column.names)}) AS ARRAY<STRING>)"
+    names = ", ".join(literal(name) for column in columns for name in column.names)
+    return f"CAST(array({names}) AS ARRAY<STRING>)"
 
 
 def _follow_layout(table: VersionedTable, layout: Layout) -> None:
     """Carry the stored values through the renames and widenings made in `layout` since the last run."""
-    if not table.head().number:
+    if not table.exists():
         return
     stored = dict(table.read().dtypes)
     renamed = {

@@ -74,12 +74,12 @@ def trail_rows(entries: DataFrame) -> DataFrame:
     )
 
 
-def record(lake: Lake, counts: DataFrame, job_name: str, run: Run, settle_after: int = 1) -> None:
+def record(lake: Lake, counts: DataFrame, job_name: str, run: Run) -> None:
     """Add `counts` to the trail as the audit of `run`. Recording a run again adds nothing."""
     stamp = {"job_run_id": F.lit(run.id), "audited_at": F.lit(run.at), "job_name": F.lit(job_name)}
     trail = lake.table(AUDIT_TRAIL)
     trail.merge(trail_rows(counts.withColumns(stamp)), once=(job_name, run.id))
-    trail.settle(settle_after)
+    trail.settle_if_due()
 
 
 def recorded(lake: Lake, job_name: str, run: Run) -> DataFrame:

@@ -40,7 +40,9 @@ class Exists:
 
     def flag(self, rows: DataFrame, original: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         known = parents[self.parent].select(F.col(self.key).alias(self.column), F.lit(True).alias(self.name))
-        return join_lookup(rows, known, [self.column]).withColumn(self.name, F.expr(f"{self.column} IS NOT NULL AND {self.name} IS NULL"))
+        return join_lookup(rows, known, [self.column]).withColumn(
+            self.name, F.expr(f"{self.column} IS NOT NULL AND {self.name} IS NULL")
+        )
 
 
 @dataclass(frozen=True)
@@ -51,7 +53,9 @@ class Unique:
     columns: Sequence[str]
 
     def flag(self, rows: DataFrame, original: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-        repeated = original.groupBy(*self.columns).count().where("count > 1").select(*self.columns, F.lit(True).alias(self.name))
+        repeated = original.groupBy(*self.columns).count().where("count > 1").select(
+            *self.columns, F.lit(True).alias(self.name)
+        )
         return join_lookup(rows, materialize(repeated, "repeated-keys"), self.columns).fillna({self.name: False})
 
 
@@ -90,7 +94,12 @@ def run_suite(
         for each in suite
     ]
     job = f"{dataset}_expectations"
-    audit.record(lake, literal_rows(lake.spark, entries, "subject string, records_processed bigint, records_passed bigint"), job, run)
+    audit.record(
+        lake,
+        literal_rows(lake.spark, entries, "subject string, records_processed bigint, records_passed bigint"),
+        job,
+        run,
+    )
     return audit.recorded(lake, job, run).selectExpr(
         "subject AS rule_name", "records_processed AS checked_rows", "records_failed AS failed_rows", "records_failed = 0 AS success"
     )

@@ -46,7 +46,9 @@ def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def record_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider record keys that repeat within a load or stand for several business keys."""
-    return records.key_audit(as_staged(read_table(spark, data_dir, "provider_services")), BUSINESS_KEY, list(MEASURES.values()))
+    return records.key_audit(
+        as_staged(read_table(spark, data_dir, "provider_services")), BUSINESS_KEY, list(MEASURES.values())
+    )
 
 
 def quarantine_open_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +92,10 @@ def audit_lookup(
 ) -> DataFrame:
     """The audit rows of one run id since a time, and those of a range of days."""
     trail = read_table(spark, data_dir, "quality_audit")
-    found = {"by_run_id": audit.by_run_id(trail, job_run_id, since), "by_date": audit.by_date(trail, first_day, last_day)}
+    found = {
+        "by_run_id": audit.by_run_id(trail, job_run_id, since),
+        "by_date": audit.by_date(trail, first_day, last_day),
+    }
     return stack(rows.withColumn("lookup", F.lit(name)) for name, rows in found.items()).select(
         "lookup",
         "job_run_id",

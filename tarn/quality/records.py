@@ -7,6 +7,7 @@ millions of times is still a handful of rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,34 +15,36 @@ from pyspark.sql import functions as F
 
 def key_audit(staged: DataFrame, business_key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The record keys that would blur a merge: repeated within a load, or shared by business keys."""
-    # One scan counts each key's rows along three facets at once: by load, business key and values.
-    facets = {"load": ["ingestion_timestamp"], "key": business_key, "values": values}
-    cells = ", ".join(f"'{name}', to_json(array({', '.join(_text(staged, each) for each in columns)}))" for name, columns in facets.items())
-    counts = staged.selectExpr("record_id", f"stack({len(facets)}, {cells}) AS (facet, variant)").groupBy("record_id", "facet", "variant").count()
+    # One scan counts each key's rows in three ways at once: by load, by business key and by values.
+    facets = {"by_load": ["ingestion_timestamp"], "by_key": business_key, "by_values": values}
+    grouped = staged.groupingSets(
+        [["record_id", *columns] for columns in facets.values()], "record_id", *chain(*facets.values())
+    )
+    counts = grouped.agg(
+        F.count("*").alias("copies"), *((F.grouping(columns[0]) == 0).alias(name) for name, columns in facets.items())
+    )
     return (
         counts.groupBy("record_id")
         .agg(
-            F.expr("sum(IF(facet = 'load', count, 0)) AS row_count"),
-            F.expr("count_if(facet = 'load') AS load_count"),
-            F.expr("max(IF(facet = 'load', count, 0)) AS max_rows_per_load"),
-            F.expr("count_if(facet = 'key') AS business_keys"),
-            F.expr("count_if(facet = 'values') AS value_variants"),
+            F.expr("sum(IF(by_load, copies, 0)) AS row_count"),
+            F.expr("count_if(by_load) AS load_count"),
+            F.expr("max(IF(by_load, copies, 0)) AS max_rows_per_load"),
+            F.expr("count_if(by_key) AS business_keys"),
+            F.expr("count_if(by_values) AS value_variants"),
         )
         .where("max_rows_per_load > 1 OR business_keys > 1")
     )
 
 
-def _text(rows: DataFrame, name: str) -> str:
-    return f"string(unix_micros({name}))" if dict(rows.dtypes)[name] == "timestamp" else f"string({name})"
-
-
 def open_records(flagged: DataFrame) -> DataFrame:
     """The keys with failed rows that no passing row of the same or a later load has repaired."""
     loads = flagged.groupBy("record_id", F.col("ingestion_timestamp").alias("at")).agg(
         F.expr("count_if(quality_pass = 0) AS failed"), F.expr("bool_or(quality_pass = 1) AS passed")
     )
     last_passed_at = F.max(F.expr("IF(passed, at, NULL)")).over(Window.partitionBy("record_id"))
-    unrepaired = loads.withColumn("last_passed_at", last_passed_at).where("last_passed_at IS NULL OR at > last_passed_at")
+    unrepaired = loads.withColumn("last_passed_at", last_passed_at).where(
+        "last_passed_at IS NULL OR at > last_passed_at"
+    )
     return unrepaired.groupBy("record_id").agg(
         F.expr("sum(failed) AS open_rows"),
         F.expr("min(at) AS first_failed_at"),

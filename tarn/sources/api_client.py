@@ -63,7 +63,9 @@ def fetch_pages(
         responses = wanted.repartition(connections, "dataset_id", "year", "page_no").mapInPandas(
             get, "dataset_id bigint, year int, page_no int, http_status int, body string"
         )
-        waves.append(materialize(responses.withColumns({"fetched_at": F.lit(at), "page_size": F.lit(page_size)}), "pages"))
+        waves.append(
+            materialize(responses.withColumns({"fetched_at": F.lit(at), "page_size": F.lit(page_size)}), "pages")
+        )
         full = summarize_pages(waves[-1]).where("outcome = 'full'").groupBy("dataset_id", "year").count()
         unfinished = remaining.join(full.where(F.col("count") == count), ["dataset_id", "year"], "left_semi")
         remaining, left = materialize_counted(unfinished, "open-datasets")

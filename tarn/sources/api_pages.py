@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tarn.functions.json_text import json_array
 from tarn.operators.columns import computed_once, distinct_names, with_missing_columns
-from tarn.operators.lookup import join_lookup
+from tarn.operators.lookup import join_lookup, shuffle_width
 from tarn.sources.csv_files import WRITE_OPTIONS, read_with_headers
 from tarn.sources.providers import API_FIELDS
 from tarn.storage.work import materialize
@@ -20,6 +20,9 @@ from tarn.storage.work import materialize
 FETCH = ("dataset_id", "year", "fetched_at")
 MAX_COLUMNS = 10_000
 
+# A long data set is written as several files, by several tasks.
+PAGES_PER_FILE = 64
+
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
     """One small row per distinct page: its `outcome`, its `record_count` and the `keys` it uses.
@@ -104,7 +107,7 @@ def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> No
     records = (
         kept(pages.select(*FETCH, "page_no", "body"))
         .dropDuplicates([*FETCH, "page_no"])
-        .hint("rebalance", "year", "dataset_id")
+        .repartition(shuffle_width(pages), "year", "dataset_id", F.expr(f"page_no div {PAGES_PER_FILE}"))
         .select(*FETCH, F.col("dataset_id").alias("dataset"), F.inline(F.from_json("body", layout)))
         .toDF(*added, *distinct_names([key.strip() for key in keys], added))
     )

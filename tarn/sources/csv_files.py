@@ -7,6 +7,7 @@ import io
 import re
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 from functools import partial
 from typing import NamedTuple
 
@@ -14,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarn.operators.columns import distinct_names, stack
-from tarn.storage.files import Files
+from tarn.operators.columns import distinct_names, literal_rows, stack
+from tarn.storage.files import Files, listing_options
 
 # RFC 4180. Spark's defaults would trim spaces, treat backslashes as escapes and drop microseconds.
 DIALECT = {
@@ -41,35 +42,33 @@ class Header(NamedTuple):
     line_end: str
 
 
-def read_with_headers(spark: SparkSession, folder: str, reserved: tuple[str, ...] = ()) -> DataFrame:
-    """Every CSV file under `folder` as text, with lower-case column names and its `source_path`.
+def read_with_headers(
+    spark: SparkSession, folder: str, reserved: tuple[str, ...] = (), since: datetime | None = None
+) -> DataFrame:
+    """The CSV files under `folder` as text, with lower-case column names and their `source_path`.
 
-    Spark would apply the first file's header to all files by position, mixing up columns when a
-    later delivery adds or reorders some. So files are grouped by their own header, and each group is
-    one scan. Empty fields are null. A column named like one in `reserved` gets a number appended.
+    Spark would apply the first file's header to all files by position, mixing up columns when a later
+    delivery adds or reorders some. So the start of each file is read along with the listing, files are
+    grouped by their own header, and each group is one scan. Empty fields are null. A column named like
+    one in `reserved` gets a number appended.
     """
     files = Files(spark)
-    paths = _list_files(spark, folder) if files.exists(folder) else []
+    uris = spark.read.options(**listing_options(since)).text(folder).inputFiles() if files.exists(folder) else []
     groups = defaultdict(list)
     with ThreadPoolExecutor(16) as pool:
-        for path, header in zip(paths, pool.map(partial(_read_header, files), paths)):
+        for uri, header in sorted(zip(uris, pool.map(partial(_read_header, files), uris))):
             if header:
-                groups[header].append(path)
+                groups[header].append(files.path_of(uri))
 
-    def scan(header: Header, members: list[str]) -> DataFrame:
+    def scan(header: Header, paths: list[str]) -> DataFrame:
         names = distinct_names(header.names, ("source_path", *reserved))
         reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        options = {**READ_OPTIONS, "header": "true", "recursiveFileLookup": "true", "lineSep": header.line_end}
-        rows = reader.options(**options).csv(folder if members == paths else list(map(files.path_of, members)))
-        return rows.withColumn("source_path", F.col("_metadata.file_path"))
+        options = {**READ_OPTIONS, **listing_options(), "header": "true", "lineSep": header.line_end}
+        return reader.options(**options).csv(paths).withColumn("source_path", F.col("_metadata.file_path"))
 
     if not groups:
-        return spark.range(0).select(F.lit(None).cast("string").alias("source_path"))
-    return stack(scan(header, members) for header, members in groups.items())
-
-
-def _list_files(spark: SparkSession, folder: str) -> list[str]:
-    return sorted(spark.read.option("recursiveFileLookup", "true").text(folder).inputFiles())
+        return literal_rows(spark, [], "source_path string")
+    return stack(scan(header, paths) for header, paths in groups.items())
 
 
 def _read_header(files: Files, uri: str) -> Header | None:

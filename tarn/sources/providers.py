@@ -52,6 +52,7 @@ PROVIDERS = TableSpec(
     key=("record_id",),
     order_by=("ingestion_timestamp", *TEXT_COLUMNS, "year"),
     partition_by="year",
+    key_fixes_partition=True,
     sort_by=("rndrng_npi",),
 )
 

@@ -8,7 +8,8 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.sql_text import literal
+from tarn.functions.forms import typed
+from tarn.functions.sql_text import literal, quoted
 
 MAX_COLUMNS = 10_000
 
@@ -33,6 +34,23 @@ class RegisteredColumn:
         """SQL for this column's text in the map `members`, under its current or its former name."""
         return f"coalesce({', '.join(f'try_element_at({members}, {literal(name)})' for name in self.names)})"
 
+    def value_of(self, text: str) -> str:
+        """A select item that reads the SQL `text` as this column: null unless it has the type's form."""
+        return f"{typed(text, self.data_type)} AS {quoted(self.column_name)}"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """A typed table: its name, its primary key and its columns in order."""
+
+    table: str
+    key: str
+    columns: Sequence[RegisteredColumn]
+
+    @property
+    def names(self) -> list[str]:
+        return [column.column_name for column in self.columns]
+
 
 def registered_columns(catalog: DataFrame, dataset: str) -> Sequence[RegisteredColumn]:
     """The columns that `catalog` lists for one data set, in order."""

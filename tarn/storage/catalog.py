@@ -2,49 +2,45 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import literal, quoted
 
-_publishing = threading.Lock()
-
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
     """Create or redefine a view. Unlike `CREATE OR REPLACE`, this never leaves the name unbound."""
-    spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+    try:
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(name) else 'CREATE'} VIEW {name} AS {query}")
+    except AnalysisException as error:
+        if error.getCondition() != "TABLE_OR_VIEW_ALREADY_EXISTS":
+            raise
+        spark.sql(f"ALTER VIEW {name} AS {query}")
 
 
-def point_name_at(
+def register_folders(
     spark: SparkSession,
-    database: str,
-    name: str,
-    home: str,
-    version: int,
+    table: str,
     schema: StructType,
     partition_by: str | None,
-    locations: Mapping[str | None, str],
-    visible: str,
+    folders: Mapping[str | None, str],
+    fallback: str,
 ) -> None:
-    """Register a version's folders as the table `<name>__v<version>` and make `<name>` show it.
+    """Register existing Parquet `folders`, given by partition value, as an external table.
 
-    A catalog can't move several partitions at once, but it can redefine a view at once, so SQL
-    readers of `<name>` always see one whole version.
+    An unpartitioned table has at most the folder for None. `fallback` is an unused path that serves as
+    the location of a table without a folder of its own.
     """
-    table = f"{quoted(database)}.{quoted(f'{name}__v{version}')}"
     columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
     layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    location = locations[None] if locations and not partition_by else f"{home}/_empty"
-    with _publishing:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
-        if partition_by and locations:
-            partitions = " ".join(
-                f"PARTITION ({quoted(partition_by)} = {literal(value)}) LOCATION {literal(folder)}"
-                for value, folder in locations.items()
-            )
-            spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
-        shown = ", ".join(map(quoted, schema.names))
-        define_view(spark, f"{quoted(database)}.{quoted(name)}", f"SELECT {shown} FROM {table} WHERE {visible}")
+    location = fallback if partition_by else folders.get(None, fallback)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
+    if partition_by and folders:
+        partitions = " ".join(
+            f"PARTITION ({quoted(partition_by)} = {literal(value)}) LOCATION {literal(folder)}"
+            for value, folder in folders.items()
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")

@@ -7,11 +7,17 @@ import re
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from datetime import datetime
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def listing_options(since: datetime | None = None) -> dict[str, str]:
+    """Reader options that take every file under a folder, or only those written after `since`."""
+    return {"recursiveFileLookup": "true", **({"modifiedAfter": since.isoformat()} if since else {})}
+
+
 class Files:
     """Access to any path that Spark itself can read. Table data never passes through here."""
 
@@ -41,6 +47,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def size(self, folder: str) -> int:
+        """The bytes in all files under `folder`."""
+        system, location = self._locate(folder)
+        return system.getContentSummary(location).getLength()
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under `folder` that match `pattern`, relative to it."""
         system, location = self._locate(f"{folder}/{pattern}")

@@ -69,12 +69,13 @@ class Lake:
         return VersionedTable(self.spark, f"{self.root}/curated/{spec.name}", spec, self.database)
 
     def begin(self, run: Run | None = None) -> Run:
-        """Register a run. If it was begun before, return it with its first start time."""
+        """Register a run. If it was begun before, return it as it was then."""
         run = run or Run()
         files, folder = Files(self.spark), f"{self.root}/runs/{run.id}"
-        if not files.exists(folder) and files.publish_json(folder, {"at": run.at.isoformat()}):
+        times = {"at": run.at.isoformat(), "since": run.since and run.since.isoformat()}
+        if not files.exists(folder) and files.publish_json(folder, times):
             return run
-        return Run(run.id, utc(files.published_json(folder)["at"]))
+        return Run(run.id, **{name: text and utc(text) for name, text in files.published_json(folder).items()})
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records its progress."""

@@ -1,7 +1,7 @@
 """Keyed tables with atomic merges and readable history, kept as plain Parquet.
 
-Spark's built-in Parquet tables can't `MERGE` or be read as of a time. Here data folders are never
-changed once written, and each version of a table is a small document that lists its folders:
+Spark's built-in Parquet tables can't `MERGE` or be read as of a time. Here a data folder never changes
+once written, and a version of the table is a list of folders:
 
     <path>/data/write_id=<id>/load_micros=<time>/<partition>=<value>/
     <path>/versions/<number>/
@@ -14,10 +14,11 @@ scan. All work on rows is done by `tarn.operators.merge`.
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from datetime import datetime, timezone
+from dataclasses import dataclass, replace
+from datetime import datetime
+from functools import lru_cache, partial
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,56 +28,50 @@ from pyspark.sql.types import StructType
 from tarn.functions.sql_text import column, quoted
 from tarn.functions.times import to_micros
 from tarn.operators.merge import Combine, latest_per_key, sharing_key, upsert
-from tarn.storage.catalog import point_name_at
+from tarn.storage.catalog import define_view, register_folders
 from tarn.storage.files import Files
+from tarn.storage.versions import Version, Versions
 from tarn.storage.work import write_parquet
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Settling is due when it rewrites at most this many bytes per pending byte, or so few bytes that it
+# doesn't matter, or when so many batches are pending that reads suffer.
+MAX_REWRITE_FACTOR = 10
+CHEAP_REWRITE_BYTES = 256 << 20
+MAX_PENDING_BATCHES = 32
+
 
 @dataclass(frozen=True)
 class TableSpec:
     """How a table is keyed and laid out.
 
-    Of the rows sharing a key, the greatest in `order_by` wins, unless `combine` reduces them in
-    another way. Either way the outcome must not depend on the order of the batches: that is what
-    lets rows come late and merges run side by side. Rows failing `visible`, such as markers of
-    deleted keys, take part in merges but aren't shown. Files are sorted by `sort_by`, so that
-    filters on those columns skip most row groups.
+    Of the rows sharing a key, the greatest in `order_by` wins, unless `combine` reduces them in another
+    way. Either way the outcome must not depend on the order of the batches: that is what lets rows come
+    late and merges run side by side. Rows failing `visible`, such as markers of deleted keys, take part
+    in merges but aren't shown.
+
+    `key_fixes_partition` promises that rows sharing a key have the same partition value, or a null one,
+    so a merge needn't look for its keys elsewhere. Files are sorted by `sort_by`, which lets filters on
+    those columns skip most of each file.
     """
 
     name: str
     key: tuple[str, ...]
     order_by: tuple[str, ...] = ()
-    partition_by: str | None = None
-    sort_by: tuple[str, ...] = ()
     combine: Combine | None = None
     visible: str = "TRUE"
+    partition_by: str | None = None
+    key_fixes_partition: bool = False
+    sort_by: tuple[str, ...] = ()
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
-        if self.combine:
-            return self.combine(rows)
-        return latest_per_key(rows, self.key, [name for name in self.order_by if name in rows.columns])
-
+        return self.combine(rows) if self.combine else latest_per_key(rows, self.key, self.order_by)
 
-@dataclass(frozen=True)
-class Version:
-    """The state after one commit. `committed_at` is in epoch microseconds.
-
-    `added` names the folders that a merge brought, `undone` the merges taken back so far, and
-    `progress` holds what writers saved along with their commits, such as the last batch they merged.
-    """
 
-    number: int = 0
-    operation: str = "create"
-    committed_at: int | None = None
-    schema: dict | None = None
-    settled: list[str] = field(default_factory=list)
-    pending: list[str] = field(default_factory=list)
-    added: list[str] = field(default_factory=list)
-    undone: list[int] = field(default_factory=list)
-    progress: dict = field(default_factory=dict)
+def _unchanged(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 class VersionedTable:
@@ -88,60 +83,40 @@ class VersionedTable:
         self.database = database
         self._files = Files(spark)
         self.path = self._files.qualified(path)
+        self.versions = Versions(self._files, f"{self.path}/versions")
+        self._data = f"{self.path}/data"
+        self._partitioning = (spec.partition_by,) if spec.partition_by else ()
+        self._size = lru_cache(maxsize=10_000)(lambda folder: self._files.size(f"{self._data}/{folder}"))
 
-    def head(self) -> Version:
-        """The newest version; number 0 if the table doesn't exist yet."""
+    def exists(self) -> bool:
+        return self.versions.head().number > 0
 
-        def is_unused(number: int) -> bool:
-            return not self._files.exists(self._version_folder(number))
-
-        # Numbers have no gaps, so a few probes find the last one however long the history is.
-        limit = 1
-        while not is_unused(limit):
-            limit *= 2
-        return self.version(bisect_left(range(limit), True, lo=limit // 2 + 1, hi=limit, key=is_unused) - 1)
-
-    def version(self, number: int) -> Version:
-        return Version(**self._files.published_json(self._version_folder(number))) if number else Version()
-
-    def history(self) -> list[Version]:
-        """All versions, oldest first."""
-        return [self.version(number) for number in range(1, self.head().number + 1)]
-
-    def as_of(self, instant: datetime) -> Version:
-        """The version that was current at `instant`; an empty one before the first commit."""
-        head = self.head()
-        numbers = range(1, head.number + 1)
-        found = bisect_right(numbers, to_micros(instant), key=lambda number: self.version(number).committed_at)
-        return self.version(found) if found else Version(schema=head.schema)
-
-    def read(self, version: Version | None = None, narrow: Transform = lambda rows: rows) -> DataFrame:
+    def read(self, version: Version | None = None, narrow: Transform = _unchanged) -> DataFrame:
         """The rows of a version, by default the newest.
 
-        `narrow` filters the stored rows before pending batches are applied, so it reaches the scan.
-        It must keep every stored row of the keys that the caller wants.
+        `narrow` filters the stored rows before pending batches are applied, so it reaches the scan. It
+        must keep every stored row of the keys that the caller wants.
         """
-        version = version or self.head()
-        return self._resolve(version, version.settled, narrow).where(self.spec.visible)
+        version = version or self.versions.head()
+        return self._current(version, narrow).where(self.spec.visible)
 
-    def loads(self) -> DataFrame:
-        """The rows that each `merge_loads` commit brought, with its time as `committed_at`."""
-        merges = [version for version in self.history() if version.operation == "merge"]
+    def merged_rows(self, *merges: Version) -> DataFrame:
+        """The batches that `merges` brought. For those of `merge_loads`, `loaded_at` is the load's time."""
         folders = [folder for version in merges for folder in version.added]
-        return self._scan(self.head(), folders, "timestamp_micros(CAST(load_micros AS BIGINT)) AS committed_at")
+        return self._scan(merges[-1], folders, "timestamp_micros(bigint(load_micros)) AS loaded_at")
 
-    def merge(self, rows: DataFrame, progress: Mapping | None = None, once: tuple[str, str] | None = None) -> int | None:
+    def merge(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """Upsert `rows` in one commit and return how many keys they hold.
 
         `once` is a writer's name and its id for this batch. If that was the writer's last commit,
         nothing happens and the result is None, which makes a retry safe.
         """
-        if once and self.head().progress.get(once[0]) == once[1]:
+        progress = dict([once] if once else [])
+        if progress and progress.items() <= self.versions.head().progress.items():
             return None
         batch = self.spec.reduce(rows)
         folders, count = self._write(batch)
-        saved = {**(progress or {}), **dict([once] if once else [])}
-        self._commit(lambda head: self._with_batch(head, batch.schema, folders, saved))
+        self.versions.commit(partial(_with_batch, batch.schema, folders, progress))
         return count
 
     def merge_loads(self, rows: DataFrame, load_time: str, progress: Mapping[int, Mapping] | None = None) -> None:
@@ -149,62 +124,61 @@ class VersionedTable:
 
         `progress` maps a load's time in microseconds to what is saved with its commit.
         """
-        by_load = replace(self.spec, key=(*self.spec.key, load_time))
-        batches = by_load.reduce(rows)
-        write = f"write_id={uuid.uuid4().hex}"
-        stamped = batches.withColumn("load_micros", F.unix_micros(load_time))
-        write_parquet(stamped, f"{self._data}/{write}", ("load_micros", *self._partitioning), self.spec.sort_by)
-        loads: dict[int, list[str]] = {}
-        for folder in self._list(write, "load_micros=*"):
-            loads.setdefault(int(folder.split("/")[1].removeprefix("load_micros=")), []).append(folder)
+        batches = replace(self.spec, key=(*self.spec.key, load_time)).reduce(rows)
+        loads = defaultdict(list)
+        for folder in self._write(batches, load_time)[0]:
+            loads[int(folder.split("/")[1].removeprefix("load_micros="))].append(folder)
         for at in sorted(loads):
-            saved = (progress or {}).get(at, {})
-            self._commit(lambda head: self._with_batch(head, batches.schema, loads[at], saved), at)
-        if not loads:
-            self._commit(lambda head: None if head.number else self._with_batch(head, batches.schema, [], {}))
+            self.versions.commit(partial(_with_batch, batches.schema, loads[at], (progress or {}).get(at, {})), at)
+        if not self.exists():
+            self.versions.commit(partial(_with_batch, batches.schema, [], {}))
 
     def upsert(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """`merge`, then `settle`."""
-        count = self.merge(rows, once=once)
+        count = self.merge(rows, once)
         self.settle()
         return count
 
-    def settle(self, min_batches: int = 1) -> None:
-        """Fold the pending batches, if there are `min_batches`, into the partitions they touch."""
-        base = self.head()
-        if len({tuple(folder.split("/")[:2]) for folder in base.pending}) >= min_batches:
+    def settle(self) -> None:
+        """Fold the pending batches into the partitions they touch, and publish the result."""
+        while (base := self.versions.head()).pending:
             touched = self._touched_by_pending(base)
-            folders, _ = self._write(self._resolve(base, touched))
-            if not self._swap(base, "settle", touched, folders, base.schema):
-                return self.settle(min_batches)
+            if self._replace(base, "settle", touched, self._with_pending(base, touched)):
+                break
         self.publish()
 
+    def settle_if_due(self) -> None:
+        """Settle unless that would rewrite much for little. Suits writers of many small batches."""
+        head = self.versions.head()
+        batches = {tuple(folder.split("/")[:2]) for folder in head.pending}
+        affordable = CHEAP_REWRITE_BYTES + MAX_REWRITE_FACTOR * sum(map(self._size, head.pending))
+        if len(batches) >= MAX_PENDING_BATCHES or sum(map(self._size, self._within_reach(head))) <= affordable:
+            self.settle()
+
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
-        folders, _ = self._write(rows)
-        fresh = {"schema": _widened(None, rows.schema), "settled": folders, "pending": [], "added": []}
-        self._commit(lambda head: replace(head, operation="overwrite", **fresh))
+        state = {"schema": _widened(None, rows.schema), "settled": self._write(rows)[0], "pending": [], "added": []}
+        self.versions.commit(lambda head: replace(head, operation="overwrite", **state))
         self.publish()
 
     def delete_where(self, condition: Column) -> None:
         """Remove the matching rows, rewriting only the partitions that hold some."""
-        self.settle()
-        base = self.head()
-        touched = self._folders_holding(self._scan(base, base.settled).where(condition), base.settled)
-        if touched:
-            folders, _ = self._write(self._scan(base, touched).where(~condition.eqNullSafe(True)))
-            if not self._swap(base, "delete", touched, folders, base.schema):
-                return self.delete_where(condition)
-            self.publish()
+        while True:
+            base = self.versions.head()
+            if base.pending:
+                self.settle()
+                continue
+            touched = self._folders_holding(self._scan(base, base.settled).where(condition), base.settled)
+            remaining = self._scan(base, touched).where(~condition.eqNullSafe(True))
+            if not touched or self._replace(base, "delete", touched, remaining):
+                return self.publish()
 
     def migrate(self, transform: Transform) -> None:
         """Rewrite the table through `transform`, to rename columns or change their types."""
-        base = self.head()
-        rows = transform(self._resolve(base, base.settled))
-        folders, _ = self._write(rows)
-        if not self._swap(base, "migrate", base.settled, folders, _widened(None, rows.schema)):
-            return self.migrate(transform)
-        self.publish()
+        while True:
+            base = self.versions.head()
+            if self._replace(base, "migrate", base.settled, transform(self._current(base))):
+                return self.publish()
 
     def undo(self, start: datetime, end: datetime) -> None:
         """Take back the merges committed from `start` up to `end`, keeping all others.
@@ -213,55 +187,56 @@ class VersionedTable:
         """
 
         def without_bad_merges(head: Version) -> Version | None:
-            versions = [self.version(number) for number in range(1, head.number + 1)]
-            merges = [version for version in versions if version.operation == "merge"]
+            history = self.versions.all()[: head.number]
+            merges = [version for version in history if version.operation == "merge"]
             bad = {each.number for each in merges if to_micros(start) <= each.committed_at < to_micros(end)}
             if bad <= set(head.undone):
                 return None
             undone = sorted(bad.union(head.undone))
-            if any(later.operation in ("overwrite", "delete", "migrate") for later in versions[undone[0] :]):
+            if any(later.operation in ("overwrite", "delete", "migrate") for later in history[undone[0] :]):
                 raise ValueError(f"{self.spec.name} was rewritten since; merge corrected rows instead.")
-            base = self.version(undone[0] - 1)
+            base = self.versions.get(undone[0] - 1)
             good = [each for each in merges if each.number > base.number and each.number not in undone]
             pending = base.pending + [folder for each in good for folder in each.added]
             return replace(head, operation="undo", settled=base.settled, pending=pending, added=[], undone=undone)
 
-        self._commit(without_bad_merges)
+        self.versions.commit(without_bad_merges)
         self.settle()
 
-    def publish(self) -> None:
-        """Point the table's catalog name at the newest version, if that is settled."""
-        shown = None
-        while self.database and (head := self.head()).number and not head.pending and head.number != shown:
-            locations = {self._partition_value(folder): f"{self._data}/{folder}" for folder in head.settled}
-            point_name_at(
-                self.spark, self.database, self.spec.name, self._version_folder(head.number), head.number,
-                StructType.fromJson(head.schema), self.spec.partition_by, locations, self.spec.visible,
-            )
-            shown = head.number
-
-    @property
-    def _data(self) -> str:
-        return f"{self.path}/data"
+    def obsolete_folders(self, keep_since: datetime) -> list[str]:
+        """The data folders that only versions replaced before `keep_since` use, for archiving."""
+        first_kept = self.versions.as_of(keep_since).number
+        earlier, kept = set(), set()
+        for version in self.versions.all():
+            (kept if version.number >= first_kept else earlier).update(version.settled, version.pending)
+        return [f"{self._data}/{folder}" for folder in sorted(earlier - kept)]
 
-    @property
-    def _partitioning(self) -> tuple[str, ...]:
-        return (self.spec.partition_by,) if self.spec.partition_by else ()
+    def publish(self) -> None:
+        """If the newest version is settled, register it as `<name>__v<number>` and make `<name>` show it.
 
-    def _version_folder(self, number: int) -> str:
-        return f"{self.path}/versions/{number:010d}"
+        A catalog can't move several partitions at once, but it can redefine a view at once, so SQL readers
+        always see one whole version. A commit that slips in meanwhile is published in turn.
+        """
+        shown = 0
+        while self.database and (head := self.versions.head()).number > shown and not head.pending:
+            view, schema = f"{quoted(self.database)}.{quoted(self.spec.name)}", StructType.fromJson(head.schema)
+            table = f"{quoted(self.database)}.{quoted(f'{self.spec.name}__v{head.number}')}"
+            folders = {self._partition_value(folder): f"{self._data}/{folder}" for folder in head.settled}
+            register_folders(self.spark, table, schema, self.spec.partition_by, folders, f"{self.path}/empty")
+            columns = ", ".join(map(quoted, schema.names))
+            define_view(self.spark, view, f"SELECT {columns} FROM {table} WHERE {self.spec.visible}")
+            shown = head.number
 
     def _partition_value(self, folder: str) -> str | None:
         value = folder.rsplit("=", 1)[1]
         return unquote(value) if self._partitioning and value != "__HIVE_DEFAULT_PARTITION__" else None
 
-    def _list(self, write: str, load: str) -> list[str]:
-        return self._files.glob(self._data, "/".join([write, load, *("*=*" for _ in self._partitioning)]))
-
-    def _write(self, rows: DataFrame) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, load_time: str | None = None) -> tuple[list[str], int]:
         write = f"write_id={uuid.uuid4().hex}"
-        count = write_parquet(rows, f"{self._data}/{write}/load_micros=0", self._partitioning, self.spec.sort_by)["rows"]
-        return (self._list(write, "load_micros=0") if count else []), count
+        layout = ("load_micros", *self._partitioning)
+        loads = rows.withColumn("load_micros", F.unix_micros(load_time) if load_time else F.lit(0))
+        count = write_parquet(loads, f"{self._data}/{write}", layout, self.spec.sort_by)["rows"]
+        return self._files.glob(self._data, write + "/*=*" * len(layout)), count
 
     def _scan(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
         if version.schema is None:
@@ -272,77 +247,86 @@ class VersionedTable:
         rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
         return rows.selectExpr(*map(quoted, schema.names), *extra)
 
-    def _resolve(self, version: Version, settled: Sequence[str], narrow: Transform = lambda rows: rows) -> DataFrame:
+    def _current(self, version: Version, narrow: Transform = _unchanged) -> DataFrame:
         if not version.pending:
-            return narrow(self._scan(version, settled))
+            return narrow(self._scan(version, version.settled))
+        contested = self._within_reach(version)
+        rows = self._with_pending(version, contested, narrow)
+        others = [folder for folder in version.settled if folder not in contested]
+        return rows.unionByName(narrow(self._scan(version, others))) if others else rows
+
+    def _with_pending(self, version: Version, settled: Sequence[str], narrow: Transform = _unchanged) -> DataFrame:
         changes = narrow(self._scan(version, version.pending))
         if not settled:
             return self.spec.reduce(changes)
         return upsert(narrow(self._scan(version, settled)), changes, self.spec.key, self.spec.reduce)
 
+    def _within_reach(self, version: Version) -> list[str]:
+        """The settled folders that may hold a pending key, going by partition values alone."""
+        arriving = set(map(self._partition_value, version.pending))
+        if self.spec.partition_by in self.spec.key or not arriving:
+            reach = arriving
+        elif self.spec.key_fixes_partition and None not in arriving:
+            reach = arriving | {None}
+        else:
+            return version.settled
+        return [folder for folder in version.settled if self._partition_value(folder) in reach]
+
+    def _touched_by_pending(self, version: Version) -> list[str]:
+        """The settled folders that pending rows go to, and those that their keys move away from."""
+        arriving, reach = set(map(self._partition_value, version.pending)), self._within_reach(version)
+        targets = [folder for folder in reach if self._partition_value(folder) in arriving]
+        if others := [folder for folder in reach if folder not in targets]:
+            moving = sharing_key(self._scan(version, others), self._scan(version, version.pending), self.spec.key)
+            return targets + self._folders_holding(moving, others)
+        return targets
+
     def _folders_holding(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
         partition = column(self.spec.partition_by) if self._partitioning else F.lit(None)
         values = {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
         return [folder for folder in folders if self._partition_value(folder) in values]
 
-    def _touched_by_pending(self, version: Version) -> list[str]:
-        """The settled folders that pending rows go to, and those that their keys move away from."""
-        arriving = set(map(self._partition_value, version.pending))
-        touched = [folder for folder in version.settled if self._partition_value(folder) in arriving]
-        others = [folder for folder in version.settled if folder not in touched]
-        if not others or self.spec.partition_by in self.spec.key:
-            return touched
-        moving = sharing_key(self._scan(version, others), self._scan(version, version.pending), self.spec.key)
-        return touched + self._folders_holding(moving, others)
-
-    def _with_batch(self, head: Version, schema: StructType, folders: list[str], progress: Mapping) -> Version:
-        is_first = not head.settled and not head.pending
-        return replace(
-            head,
-            operation="merge",
-            schema=_widened(head.schema, schema),
-            settled=folders if is_first else head.settled,
-            pending=[] if is_first else head.pending + folders,
-            added=folders,
-            progress={**head.progress, **progress},
-        )
-
-    def _swap(self, base: Version, operation: str, old: Sequence[str], new: list[str], schema: dict) -> bool:
-        """Replace `old` and the pending batches of `base` by `new`; False if they changed meanwhile.
-
-        Batches merged since `base` stay pending, so a busy writer can't starve this one.
+    def _replace(self, base: Version, operation: str, old: Sequence[str], rows: DataFrame) -> bool:
+        """Commit `rows` in place of the folders `old` and the batches pending in `base`.
+
+        Batches merged in the meantime stay pending, so a busy writer can't starve this one. Any other
+        commit in the meantime, or any at all under a change of schema, makes this return False.
         """
+        new, schema, folded = self._write(rows)[0], _widened(None, rows.schema), len(base.pending)
 
-        def swapped(head: Version) -> Version | None:
-            if (head.settled, head.schema, head.pending[: len(base.pending)]) != (base.settled, base.schema, base.pending):
+        def replaced(head: Version) -> Version | None:
+            if (head.settled, head.schema, head.pending[:folded]) != (base.settled, base.schema, base.pending):
                 return None
-            if operation == "migrate" and head.pending != base.pending:
+            if operation == "migrate" and head.number != base.number:
                 return None
             settled = [folder for folder in head.settled if folder not in old] + new
-            pending = head.pending[len(base.pending) :]
-            return replace(head, operation=operation, schema=schema, settled=settled, pending=pending, added=[])
+            state = {"settled": settled, "pending": head.pending[folded:], "added": []}
+            return replace(head, operation=operation, schema=schema if operation == "migrate" else head.schema, **state)
 
         # Settling changes no row, so it keeps the time of the commit before it.
-        return self._commit(swapped, base.committed_at if operation == "settle" else None)
+        return self.versions.commit(replaced, base.committed_at if operation == "settle" else None)
+
 
-    def _commit(self, change: Callable[[Version], Version | None], at: int | None = None) -> bool:
-        """Publish `change(head)` as the next version, trying again if another writer takes that number."""
-        while changed := change(head := self.head()):
-            moment = to_micros(datetime.now(timezone.utc)) if at is None else at
-            committed_at = max(moment, head.committed_at) if head.number else moment
-            version = replace(changed, number=head.number + 1, committed_at=committed_at)
-            if self._files.publish_json(self._version_folder(version.number), asdict(version)):
-                return True
-        return False
+def _with_batch(schema: StructType, folders: list[str], progress: Mapping, head: Version) -> Version:
+    is_first = not head.settled and not head.pending
+    return replace(
+        head,
+        operation="merge",
+        schema=_widened(head.schema, schema),
+        settled=folders if is_first else head.settled,
+        pending=[] if is_first else head.pending + folders,
+        added=folders,
+        progress={**head.progress, **progress},
+    )
 
 
 def _widened(current: dict | None, incoming: StructType) -> dict:
     """The table's schema with a batch's new columns added; earlier rows read them as null."""
     fields = {each.name.lower(): each for each in (StructType.fromJson(current) if current else [])}
     for each in incoming:
-        known = fields.setdefault(each.name.lower(), each)
-        if known.dataType.simpleString() != each.dataType.simpleString():
-            raise ValueError(f"Column {each.name} is stored as {known.dataType.simpleString()}; migrate the table first.")
+        stored_type = fields.setdefault(each.name.lower(), each).dataType.simpleString()
+        if stored_type != each.dataType.simpleString():
+            raise ValueError(f"Column {each.name} is stored as {stored_type}; migrate the table first.")
     if reserved := {"write_id", "load_micros"} & set(fields):
         raise ValueError(f"Rename {sorted(reserved)}: data folders use these names.")
     return StructType(list(fields.values())).toNullable().jsonValue()

@@ -1,0 +1,81 @@
+"""The history of a table: one small numbered document per commit."""
+
+from __future__ import annotations
+
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timezone
+
+from tarn.functions.times import to_micros
+from tarn.storage.files import Files
+
+
+@dataclass(frozen=True)
+class Version:
+    """A table after one commit, at `committed_at` in epoch microseconds.
+
+    `settled` folders hold one row per key between them; `pending` ones hold batches merged since.
+    `added` names the folders that this commit brought, `undone` the merges taken back so far, and
+    `progress` holds what writers saved along with their commits, such as the last batch they merged.
+    """
+
+    number: int = 0
+    operation: str = "create"
+    committed_at: int | None = None
+    schema: dict | None = None
+    settled: list[str] = field(default_factory=list)
+    pending: list[str] = field(default_factory=list)
+    added: list[str] = field(default_factory=list)
+    undone: list[int] = field(default_factory=list)
+    progress: dict = field(default_factory=dict)
+
+
+class Versions:
+    """The versions under `path`, numbered from 1 without gaps. Version 0 is the table not existing."""
+
+    def __init__(self, files: Files, path: str):
+        self._files = files
+        self._path = path
+
+    def folder(self, number: int) -> str:
+        return f"{self._path}/{number:010d}"
+
+    def get(self, number: int) -> Version:
+        return Version(**self._files.published_json(self.folder(number))) if number else Version()
+
+    def head(self) -> Version:
+        """The newest version, found in a few probes however long the history is."""
+
+        def is_unused(number: int) -> bool:
+            return not self._files.exists(self.folder(number))
+
+        limit = 1
+        while not is_unused(limit):
+            limit *= 2
+        return self.get(bisect_left(range(limit), True, lo=limit // 2 + 1, hi=limit, key=is_unused) - 1)
+
+    def all(self) -> list[Version]:
+        """Every version, oldest first."""
+        return [self.get(number) for number in range(1, self.head().number + 1)]
+
+    def as_of(self, instant: datetime) -> Version:
+        """The version that was current at `instant`; an empty one before the first commit."""
+        head = self.head()
+        numbers = range(1, head.number + 1)
+        found = bisect_right(numbers, to_micros(instant), key=lambda number: self.get(number).committed_at)
+        return self.get(found) if found else Version(schema=head.schema)
+
+    def commit(self, change: Callable[[Version], Version | None], at: int | None = None) -> bool:
+        """Publish `change(head)` as the next version; return False if `change` gives None instead.
+
+        When another writer takes the number first, `change` is applied to that writer's version.
+        Commit times never run backwards, whatever `at` or the clock says.
+        """
+        while changed := change(head := self.head()):
+            moment = to_micros(datetime.now(timezone.utc)) if at is None else at
+            committed_at = max(moment, head.committed_at) if head.number else moment
+            version = replace(changed, number=head.number + 1, committed_at=committed_at)
+            if self._files.publish_json(self.folder(version.number), asdict(version)):
+                return True
+        return False

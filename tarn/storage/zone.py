@@ -18,10 +18,14 @@ from tarn.storage.work import write_parquet
 
 @dataclass(frozen=True)
 class Run:
-    """One execution of a chain. Starting it again under the same id resumes it."""
+    """One execution of a chain. Starting it again under the same id resumes it.
+
+    With `since`, it reads only the raw files that were written after that time, not the whole raw zone.
+    """
 
     id: str = field(default_factory=lambda: str(uuid.uuid4()))
     at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
+    since: datetime | None = None
 
     def __post_init__(self):
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.id):
@@ -48,7 +52,8 @@ class Zone:
 
     def overwrite(self, rows: DataFrame, run: Run, *metrics: Column) -> dict:
         """Like `append`, but leave nothing of other runs."""
-        return self.counts(run) or self._write(rows.withColumn("run_id", F.lit(run.id)), self.path, ("run_id",), run, metrics)
+        tagged = rows.withColumn("run_id", F.lit(run.id))
+        return self.counts(run) or self._write(tagged, self.path, ("run_id",), run, metrics)
 
     def counts(self, run: Run) -> dict | None:
         """What writing the run returned, or None if it hasn't finished."""

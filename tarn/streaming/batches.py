@@ -18,9 +18,6 @@ from tarn.storage.lake import Lake
 from tarn.storage.table import VersionedTable
 from tarn.storage.zone import Run
 
-# A table is rewritten once per this many batches; in between, a merge writes only its batch.
-SETTLE_AFTER = 32
-
 
 def arriving_files(
     spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet", max_batch_bytes: int = 64 << 30
@@ -47,6 +44,6 @@ def for_each_batch(
 
 
 def merge_batch(table: VersionedTable, rows: DataFrame, job: str, run: Run) -> None:
-    """Merge a batch's rows, unless this is the replay of a batch that was merged."""
+    """Merge a batch's rows, unless this replays a batch that was merged. A large table is rarely rewritten."""
     table.merge(rows, once=(job, run.id))
-    table.settle(SETTLE_AFTER)
+    table.settle_if_due()

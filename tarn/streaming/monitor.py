@@ -18,7 +18,9 @@ _LAST = ("last_audited_at", "last_run_id", "last_score", "last_status")
 
 
 def _add_up_runs(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy("job").agg(*(F.sum(name).alias(name) for name in _COUNTS), F.max(F.struct(*_LAST)).alias("last"))
+    merged = rows.groupBy("job").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), F.max(F.struct(*_LAST)).alias("last")
+    )
     return merged.select("job", *_COUNTS, "last.*")
 
 
@@ -43,7 +45,10 @@ def follow_audit_trail(lake: Lake, trail: DataFrame, every: str | None = None) -
         )
         side_by_side(
             lake.spark,
-            [lambda: merge_batch(table, statuses, job, run), lambda: lake.staged(ALERT_FEED).append(runs.where(IS_ALERT), run)],
+            [
+                lambda: merge_batch(table, statuses, job, run),
+                lambda: lake.staged(ALERT_FEED).append(runs.where(IS_ALERT), run),
+            ],
         )
 
     return for_each_batch(lake, job, scored_runs(trail), follow, every)

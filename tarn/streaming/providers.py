@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.times import utc_date
-from tarn.operators.merge import sharing_key
+from tarn.operators.merge import place_in_key, sharing_key
 from tarn.plans import api_chain
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
 from tarn.sources.providers import API, PROVIDERS, as_staged, with_measures
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
-from tarn.storage.work import materialize
+from tarn.storage.versions import Version
 from tarn.storage.zone import Run
-from tarn.streaming.batches import SETTLE_AFTER, for_each_batch, merge_batch
+from tarn.streaming.batches import for_each_batch, merge_batch
 
 _GROUP = ("procedure_code", "year")
 _SUMS = ("record_count", "providers_offering", "services_count", "services", "paid_count", "paid")
@@ -32,14 +35,18 @@ PROCEDURE_TOTALS = TableSpec("procedure_totals", key=_GROUP, combine=_add_up, vi
 
 def stage_rows(lake: Lake, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each delivered row to the staged zone exactly once."""
-    return for_each_batch(lake, "api-ingest", as_staged(delivered), lambda batch, run: api_chain.stage(lake, run, batch), every)
+
+    def stage(batch: DataFrame, run: Run) -> None:
+        api_chain.stage(lake, run, batch)
+
+    return for_each_batch(lake, "api-ingest", as_staged(delivered), stage, every)
 
 
 def split_by_quality(lake: Lake, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each row to the passed zone or the quarantine, and audit each batch."""
 
     def split(batch: DataFrame, run: Run) -> None:
-        api_chain.check(lake, run, batch, keep_earlier=True, settle_audit_after=SETTLE_AFTER)
+        api_chain.check(lake, run, batch, keep_earlier=True)
 
     return for_each_batch(lake, "api-quality", as_staged(delivered), split, every)
 
@@ -72,16 +79,19 @@ def upsert_providers(lake: Lake, delivered: DataFrame, every: str | None = None)
 def refresh_totals(lake: Lake, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the provider table current, and with it the yearly totals of each procedure.
 
-    The totals move by the difference that a batch makes to the records it concerns, so the table is
-    never aggregated again. That difference is committed first: a replayed batch either finds it done,
-    or finds the provider table as it was. This stream must be the table's only writer, from the start.
+    The totals move by the difference that each merge makes to the records it concerns, so the table is
+    never aggregated again. The difference comes from the stored versions, so a replayed batch finds the
+    same one. This stream must be the table's only writer, from the start.
     """
     job, table, totals = "api-totals", lake.table(PROVIDERS), lake.table(PROCEDURE_TOTALS)
 
     def refresh(batch: DataFrame, run: Run) -> None:
-        arrived = materialize(PROVIDERS.reduce(PROVIDER_RULES.passing(batch)), "arrived")
-        merge_batch(totals, _difference(table, arrived), job, run)
-        merge_batch(table, arrived, job, run)
+        table.merge(PROVIDER_RULES.passing(batch), once=(job, run.id))
+        merge = table.versions.head()
+        while merge.operation != "merge":
+            merge = table.versions.get(merge.number - 1)
+        update_totals = partial(merge_batch, totals, _difference(table, merge), job, run)
+        side_by_side(lake.spark, [update_totals, table.settle_if_due])
 
     return for_each_batch(lake, job, as_staged(delivered), refresh, every)
 
@@ -103,23 +113,29 @@ def _with_pair(rows: DataFrame) -> DataFrame:
     return rows.withColumn("_pair", F.expr("xxhash64(substring_index(concat_ws('|', rndrng_npi, hcpcs_cd), '|', 2))"))
 
 
-def _totals(records: DataFrame, sign: int) -> DataFrame:
-    sums = with_measures(records).groupBy(F.col("hcpcs_cd").alias("procedure_code"), "year").agg(
-        F.count("*").alias("record_count"),
-        F.count_distinct("rndrng_npi").alias("providers_offering"),
-        F.count("services").alias("services_count"),
-        F.sum("services").alias("services"),
-        F.count("paid_amount").alias("paid_count"),
-        F.sum("paid_amount").alias("paid"),
+def _difference(table: VersionedTable, merge: Version) -> DataFrame:
+    """What one merge into the provider table adds to the totals."""
+    arrived = table.merged_rows(merge).drop("loaded_at")
+    rows = arrived.selectExpr("*", "0 AS was_stored")
+    if merge.number > 1:
+        before = replace(table.versions.get(merge.number - 1), schema=merge.schema)
+        concerned = table.read(before, lambda stored: sharing_key(_with_pair(stored), _with_pair(arrived), ["_pair"]))
+        rows = rows.unionByName(concerned.drop("_pair").selectExpr("*", "1 AS was_stored"))
+
+    # A key has at most two rows here: the stored one and the arrived one.
+    is_stored = f"int({place_in_key(rows, PROVIDERS.key, PROVIDERS.order_by)} = 1)"
+    changes = with_measures(rows.selectExpr("*", f"{is_stored} AS is_stored", "is_stored - was_stored AS sign"))
+    per_provider = changes.groupBy(F.col("hcpcs_cd").alias("procedure_code"), "year", "rndrng_npi").agg(
+        F.expr("sum(sign) AS record_count"),
+        F.expr("bigint(max(is_stored) - max(was_stored)) AS providers_offering"),
+        *_signed_sums("services", "services"),
+        *_signed_sums("paid_amount", "paid"),
     )
-    return sums.selectExpr(*_GROUP, *(f"{'-' if sign < 0 else ''}{name} AS {name}" for name in _SUMS))
+    return per_provider.drop("rndrng_npi")
 
 
-def _difference(table: VersionedTable, arrived: DataFrame) -> DataFrame:
-    """What merging `arrived` into `table` will add to the totals."""
-    if not table.head().number:
-        return _totals(arrived, 1)
-    concerned = table.read(narrow=lambda rows: sharing_key(_with_pair(rows), _with_pair(arrived), ["_pair"]).drop("_pair"))
-    before = materialize(concerned, "concerned")
-    after = PROVIDERS.reduce(before.unionByName(arrived, allowMissingColumns=True))
-    return _totals(after, 1).unionByName(_totals(before, -1))
+def _signed_sums(value: str, name: str) -> list[Column]:
+    return [
+        F.expr(f"sum(IF({value} IS NULL, 0, sign)) AS {name}_count"),
+        F.expr(f"sum(CASE sign WHEN 1 THEN {value} WHEN -1 THEN -{value} END) AS {name}"),
+    ]

@@ -15,7 +15,7 @@ from tarn.storage.zone import Run
 from tarn.streaming.batches import for_each_batch, merge_batch
 
 _KEY = ("source_table", "record_id")
-_ORIGIN = ("ingestion_timestamp", "file_path", "record_no", "fields")
+_ORIGIN = ("ingestion_timestamp", "file_path", "record_no", "fields", "field_count")
 
 
 def _add_up_deliveries(rows: DataFrame) -> DataFrame:
@@ -52,4 +52,8 @@ def ingest_records(lake: Lake, records: DataFrame, every: str | None = None) ->
 def apply_changes(lake: Lake, replica: VersionedTable, changes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Merge a change feed into a replica. A late change neither undoes a newer one nor revives a deleted row."""
     job = f"changes-{replica.spec.name}"
-    return for_each_batch(lake, job, change_rows(changes), lambda batch, run: merge_batch(replica, batch, job, run), every)
+
+    def apply(batch: DataFrame, run: Run) -> None:
+        merge_batch(replica, batch, job, run)
+
+    return for_each_batch(lake, job, change_rows(changes), apply, every)

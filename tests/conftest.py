@@ -65,7 +65,11 @@ def results(request, spark, tables) -> Iterator[dict[tuple[Callable, str], Futur
 
     Small queries spend their time in planning, on one core, so several are run at once.
     """
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module and "results" in item.fixturenames]
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "results" in item.fixturenames
+    ]
     pool = ThreadPoolExecutor(6)
 
     def run(query: Callable, dataset: str) -> pa.Table:

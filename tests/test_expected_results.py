@@ -13,7 +13,9 @@ def _cases():
     for package in ("plans", "quality", "analytics", "governance"):
         statements = vars(import_module(f"tarn.{package}.expected_sql"))
         for name, query in vars(import_module(f"tarn.{package}.queries")).items():
-            if callable(query) and name.islower() and name.upper() in statements and query.__module__.endswith("queries"):
+            if callable(query) and name.islower() and name.upper() in statements and query.__module__.endswith(
+                "queries"
+            ):
                 yield pytest.param(query, statements[name.upper()], id=name)
 
 
