@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.quality.profile import SKETCH_PRECISION
+from tarn.quality.profile import QUANTILE_ACCURACY, SKETCH_PRECISION
 from tarn.sources.providers import real_sum, with_measures
 from tarn.storage.table import TableSpec
 
@@ -48,10 +48,7 @@ def revenue_cutoffs(providers: DataFrame, percentiles: Sequence[int] = (50, 75,
         .agg(real_sum("paid_amount").alias("revenue"))
         .where("revenue IS NOT NULL")
     )
-    yearly = revenues.groupBy("year").agg(
-        F.count("*").alias("provider_count"), F.percentile_approx(
-            "revenue", [each / 100 for each in percentiles], 2000
-        ).alias("cutoffs")
-    )
+    cutoffs = F.percentile_approx("revenue", [each / 100 for each in percentiles], QUANTILE_ACCURACY)
+    yearly = revenues.groupBy("year").agg(F.count("*").alias("provider_count"), cutoffs.alias("cutoffs"))
     rows = yearly.selectExpr("year", "provider_count", "posexplode(cutoffs) AS (place, cutoff)")
     return rows.select("year", F.get(F.lit(list(percentiles)), "place").alias("percentile"), "provider_count", "cutoff")

@@ -46,7 +46,8 @@ _TOTALS = {
 def _totals(*by: str, where: str = "TRUE") -> str:
     """All totals per group. Rows without an id belong to no group, but a null year is a year."""
     keep = " AND ".join([where, *(f"{name} IS NOT NULL" for name in by if name != "year")])
-    typed = f"SELECT rndrng_npi AS {PROVIDER}, hcpcs_cd AS {PROCEDURE}, year, {', '.join((*MEASURES.values(), *TYPED_MEASURES))}"
+    measures = ", ".join((*MEASURES.values(), *TYPED_MEASURES))
+    typed = f"SELECT rndrng_npi AS {PROVIDER}, hcpcs_cd AS {PROCEDURE}, year, {measures}"
     weighted = f"SELECT *, {', '.join(WEIGHTED_AMOUNTS)} FROM ({typed} FROM {{source}}) WHERE {keep}"
     totals = ", ".join([*by, *(f"{total} AS {name}" for name, total in _TOTALS.items())])
     return f"SELECT {totals} FROM ({weighted}) {'GROUP BY ' + ', '.join(by) if by else ''}"

@@ -178,12 +178,9 @@ def federated_benchmark_by_category(spark: SparkSession, data_dir: str) -> DataF
 
 def federated_account_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's invoices from the database beside its provider's activity from the API."""
-    extracts = read_table(spark, data_dir, "invoice_extracts").select(
-        "invoice_id", "extracted_at", "account_id", "amount"
-    )
-    return reports.account_overview(
-        read_table(spark, data_dir, "accounts"), INVOICES.reduce(extracts), _curated(spark, data_dir)
-    )
+    extracts, accounts = read_table(spark, data_dir, "invoice_extracts"), read_table(spark, data_dir, "accounts")
+    invoices = INVOICES.reduce(extracts.select("invoice_id", "extracted_at", "account_id", "amount"))
+    return reports.account_overview(accounts, invoices, _curated(spark, data_dir))
 
 
 def board_sales_by_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,9 +70,9 @@ def account_overview(accounts: DataFrame, invoices: DataFrame, curated: DataFram
         F.count("*").alias("invoice_count"), F.sum("amount").alias("invoiced_amount")
     )
     activity = with_measures(curated).groupBy(F.col("rndrng_npi").alias("npi")).agg(
-        F.count("*").alias("service_records"), F.max("year").alias("latest_year"), real_sum("paid_amount").alias(
-            "total_paid"
-        )
+        F.count("*").alias("service_records"),
+        F.max("year").alias("latest_year"),
+        real_sum("paid_amount").alias("total_paid"),
     )
     # Many accounts may share a provider id, or lack one; account ids are unique on both sides.
     with_activity = join_lookup(accounts.select("account_id", "npi"), activity, ["npi"])

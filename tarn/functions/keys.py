@@ -22,8 +22,10 @@ def strict_record_key(*parts: str | Column) -> Column:
 
 
 def year_in_path(path: str) -> str:
-    """SQL for the four digits after the last 'year=' in `path` that has them, else null."""
-    return f"try_cast(regexp_extract({path}, '.*year=([0-9][0-9][0-9][0-9])(?![0-9])', 1) AS INT)"
+    """SQL for the four digits after the last 'year=' in `path`, else null."""
+    after = f"left(substring_index({path}, 'year=', -1), 5)"
+    digits = f"regexp_extract({after}, '^([0-9][0-9][0-9][0-9])(?![0-9])')"
+    return f"IF(contains({path}, 'year='), try_cast({digits} AS INT), NULL)"
 
 
 def register_sql_functions(spark: SparkSession) -> None:

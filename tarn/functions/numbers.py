@@ -10,8 +10,9 @@ return SQL text so that DataFrame code and catalog views share one definition.
 
 from __future__ import annotations
 
-# Exponents end at three digits: no double needs more, and longer ones are costly to expand.
-DECIMAL_NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+0*[0-9][0-9]?[0-9]?)?+ *+\z"
+# The casts check a number's structure, but also take tabs, `NaN`, `1d` and foreign digits; this rules those out.
+# Spelled-out digits match faster than a range. Exponents end at three digits, as longer ones are costly to expand.
+NUMBER_CHARACTERS = r"\A[0123456789. +-]+(?:\z|[eE][+-]?0*[0-9][0-9]?[0-9]? *\z)"
 
 # Twenty whole digits and eight decimals; summing it fills Spark's widest decimal.
 EXACT = "DECIMAL(28, 8)"
@@ -19,7 +20,7 @@ EXACT = "DECIMAL(28, 8)"
 
 def number(text: str, data_type: str = EXACT) -> str:
     """The decimal number in `text`, rounded half away from zero to `data_type`; null if too wide."""
-    return f"CASE WHEN {text} RLIKE r'{DECIMAL_NUMBER}' THEN try_cast({text} AS {data_type}) END"
+    return f"CASE WHEN {text} RLIKE r'{NUMBER_CHARACTERS}' THEN try_cast({text} AS {data_type}) END"
 
 
 def double(text: str) -> str:

@@ -29,15 +29,16 @@ def links(runs: DataFrame) -> DataFrame:
 
     steps = runs.where("run_state = 'SUCCEEDED'").selectExpr(nodes("inputs"), nodes("outputs")).distinct()
     step = f"array('{_STEP}' || sha2(to_json(outputs), 256))"
-    legs = steps.selectExpr(
-        f"""inline(IF(array_size(outputs) > {DIRECT_OUTPUTS},
-                      array((inputs AS nodes, {step} AS targets, 1 AS length), ({step} AS nodes, outputs AS targets, 0 AS length)),
-                      array((inputs AS nodes, outputs AS targets, 1 AS length))))"""
+    direct = "(inputs AS nodes, outputs AS targets, 1 AS length)"
+    to_step = f"(inputs AS nodes, {step} AS targets, 1 AS length)"
+    from_step = f"({step} AS nodes, outputs AS targets, 0 AS length)"
+    legs = f"IF(array_size(outputs) > {DIRECT_OUTPUTS}, array({to_step}, {from_step}), array({direct}))"
+    return (
+        steps.selectExpr(f"inline({legs})")
+        .selectExpr("explode(nodes) AS node", "targets", "length")
+        .selectExpr("node", "explode(targets) AS target", "length")
+        .distinct()
     )
-    edges = legs.selectExpr("explode(nodes) AS node", "targets", "length").selectExpr(
-        "node", "explode(targets) AS target", "length"
-    )
-    return edges.distinct()
 
 
 def _reached(starts: DataFrame, runs: DataFrame) -> DataFrame:
@@ -59,11 +60,15 @@ def stale_datasets(runs: DataFrame) -> DataFrame:
     """The data sets that are out of date because the last finished run of a job upstream failed."""
     finished = runs.where("run_state != 'RUNNING'").select("job_name", "started_at", "run_id", "run_state", "outputs")
     broken = latest_per_key(finished, ["job_name"], ["started_at", "run_id"]).where("run_state != 'SUCCEEDED'")
-    starts = broken.selectExpr("struct(job_name, started_at) AS origin", "explode(array_compact(outputs)) AS dataset")
-    return _reached(starts, runs).groupBy("dataset").agg(
-        F.min("hops").alias("hops"), F.count("*").alias("broken_jobs"), F.min("origin.started_at").alias(
-            "first_failed_at"
-        )
+    # Jobs with the same outputs spoil the same data sets, so they are followed together.
+    alike = broken.groupBy(F.expr("array_sort(array_distinct(array_compact(outputs))) AS outputs")).agg(
+        F.count("*").alias("jobs"), F.min("started_at").alias("failed_at")
+    )
+    starts = alike.selectExpr("struct(sha2(to_json(outputs), 256) AS id, jobs, failed_at) AS origin", "outputs")
+    return _reached(starts.withColumn("dataset", F.explode("outputs")), runs).groupBy("dataset").agg(
+        F.min("hops").alias("hops"),
+        F.sum("origin.jobs").alias("broken_jobs"),
+        F.min("origin.failed_at").alias("first_failed_at"),
     )
 
 
@@ -72,17 +77,13 @@ def raw_file_usage(parsed: DataFrame) -> DataFrame:
 
     A file that backs no row any more can be archived without losing lineage.
     """
-    records = parsed.selectExpr(
-        "source_table", "file_path", "record_no", "record_id", "landed_at AS ingestion_timestamp"
-    )
-    records = materialize(records, "record-keys")
+    file = ("source_table", "file_path")
+    keys = parsed.selectExpr(*file, "record_no", "record_id", "landed_at AS ingestion_timestamp")
+    records = materialize(keys, "record-keys")
+    delivered = records.selectExpr(*file, "1 AS raw", "int(record_id IS NULL) AS invalid", "0 AS curated")
     winners = REPLICATED.reduce(records.where("record_id IS NOT NULL"))
-    tallies = records.selectExpr(
-        "source_table", "file_path", "1 AS raw", "int(record_id IS NULL) AS invalid", "0 AS curated"
-    ).union(
-        winners.selectExpr("source_table", "file_path", "0", "0", "1")
-    )
-    return tallies.groupBy("source_table", "file_path").agg(
+    tallies = delivered.unionByName(winners.selectExpr(*file, "0 AS raw", "0 AS invalid", "1 AS curated"))
+    return tallies.groupBy(*file).agg(
         F.expr("sum(raw) AS raw_records"),
         F.expr("sum(invalid) AS invalid_records"),
         F.expr("sum(curated) AS curated_records"),

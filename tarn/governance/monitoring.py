@@ -60,7 +60,11 @@ def costed_runs(runs: DataFrame) -> DataFrame:
     """The distinct successful runs whose cost is known, with `worker_seconds`."""
     usable = runs.where("run_state = 'SUCCEEDED' AND workers > 0 AND rows_read IS NOT NULL AND ended_at > started_at")
     return usable.selectExpr(
-        "run_id", "job_name", "started_at", "workers", "greatest(rows_read, 0) AS rows_read", f"{_WORKER_SECONDS} AS worker_seconds"
+        "run_id",
+        "job_name",
+        "workers",
+        "greatest(rows_read, 0) AS rows_read",
+        f"{_WORKER_SECONDS} AS worker_seconds",
     ).distinct()
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.lookup import fits_broadcast, join_lookup
+from tarn.operators.lookup import join_lookup
+from tarn.operators.sizes import fits_broadcast
 from tarn.storage.work import materialize, work_folder, write_parquet
 
 

@@ -8,24 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import quoted
+from tarn.operators.sizes import fits_broadcast, shuffle_width
 
 HOT_SHARE = 0.002
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate for `rows` is within the session's broadcast threshold.
-
-    The estimate comes from file sizes, so write a much reduced lookup out before asking.
-    """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
 ) -> DataFrame:

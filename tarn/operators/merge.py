@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
 from tarn.functions.sql_text import quoted
+from tarn.operators.sizes import fits_broadcast
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -36,25 +37,27 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return rows.selectExpr("*", f"{place_in_key(rows, key, order_by)} AS _place").where("_place = 1").drop("_place")
 
 
-def _match_keys(rows: DataFrame, keyed: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = keyed.selectExpr(*(f"{quoted(name)} AS _key_{place}" for place, name in enumerate(key)))
-    same = " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(key))
-    return rows.join(keys, F.expr(same), how)
+def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(keys.columns))
+    return rows.join(keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns)))), F.expr(same), how)
 
 
 def sharing_key(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keyed`; null equals null."""
-    return _match_keys(rows, keyed, key, "left_semi")
+    keys = keyed.select(*map(quoted, key))
+    return _match_keys(rows, F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), "left_semi")
 
 
 def upsert(current: DataFrame, changes: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
     """`current`, which has one row per key, with `changes` merged in by `combine`.
 
-    Only rows that a change contests are sorted and combined. While the changed keys fit under Spark's
-    broadcast threshold, the rest of `current` isn't shuffled at all.
+    If `current` is large and the changed keys pass the broadcast size check, only the rows that they
+    contest are combined, and the rest isn't shuffled at all. Otherwise all rows meet in one shuffle.
     """
-    untouched = _match_keys(current, changes, key, "left_anti")
-    contested = sharing_key(current, changes, key)
+    keys = changes.select(*map(quoted, key))
+    if fits_broadcast(current) or not fits_broadcast(keys):
+        return combine(current.unionByName(changes))
+    untouched, contested = (_match_keys(current, F.broadcast(keys), how) for how in ("left_anti", "left_semi"))
     return untouched.unionByName(combine(contested.unionByName(changes)))
 
 
@@ -65,7 +68,12 @@ def changed_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[st
     """
     before = old.select(key, F.struct(*old.drop(key).columns).alias("old"))
     after = new.select(key, F.struct(*new.drop(key).columns).alias("new"))
-    same = " AND ".join(f"old.{name} <=> new.{name}" for name in compared)
+    return only_changes(before.join(after, key, "full"), compared)
+
+
+def only_changes(pairs: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """The rows whose structs `old` and `new` differ in the `compared` fields, with their `change_type`."""
+    same = " AND ".join(f"old.{quoted(name)} <=> new.{quoted(name)}" for name in compared)
     change = f"""CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted'
                       WHEN NOT ({same}) THEN 'updated' END"""
-    return before.join(after, key, "full").withColumn("change_type", F.expr(change)).where("change_type IS NOT NULL")
+    return pairs.withColumn("change_type", F.expr(change)).where("change_type IS NOT NULL")

@@ -32,9 +32,8 @@ def with_previous(rows: DataFrame, group: Sequence[str], order: Sequence[str], c
         *_BLOCK, F.lag("last").over(Window.partitionBy("_group").orderBy("_block")).alias("_carried")
     )
     within = blocks.withColumn("previous", F.lag(value).over(Window.partitionBy(_BLOCK).orderBy(*order)))
-    return within.join(carried, _BLOCK).withColumn("previous", F.coalesce("previous", "_carried")).drop(
-        *_BLOCK, "_carried"
-    )
+    previous = F.coalesce("previous", "_carried")
+    return within.join(carried, _BLOCK).withColumn("previous", previous).drop(*_BLOCK, "_carried")
 
 
 def with_streak(rows: DataFrame, group: Sequence[str], order: Sequence[str], condition: str) -> DataFrame:

@@ -42,7 +42,7 @@ class CheckResult:
 def read_raw(lake: Lake, run: Run) -> DataFrame:
     """The raw files as staged rows: all their columns, the year from the path, a key and a load time."""
     added = ("year", "record_id", "ingestion_timestamp", "run_id")
-    rows = read_with_headers(lake.spark, lake.raw(API), added, run.since)
+    rows = read_with_headers(lake.spark, [lake.raw(API)], added, run.since)
     rows = with_missing_columns(rows, (*IDS, *MEASURES.values()))
     dated = rows.withColumn("year", F.expr(year_in_path("source_path")))
     return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))

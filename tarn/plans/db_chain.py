@@ -114,7 +114,10 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
     tagged = stack(rows.select("source_table", F.lit(name).alias("place")) for name, rows in held.items())
     counts = tagged.groupBy("source_table").agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in held))
     return counts.selectExpr(
-        "source_table", "invalid_records + staged_rows AS raw_records", *held, "passed_rows - curated_rows AS duplicates_removed"
+        "source_table",
+        "invalid_records + staged_rows AS raw_records",
+        *held,
+        "passed_rows - curated_rows AS duplicates_removed",
     )
 
 

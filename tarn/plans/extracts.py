@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc_date
-from tarn.operators.columns import literal_rows
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import changed_rows
 from tarn.storage.table import TableSpec, VersionedTable
+from tarn.storage.work import materialize_measured
 
 MARK = "updated_at_mark"
 
@@ -37,18 +37,18 @@ def load_increments(table: VersionedTable, extracts: DataFrame) -> None:
     An extract's newest row is taken whenever any is, so all marks follow from one aggregate and any
     backlog of extracts loads in a single pass.
     """
-    mark = table.versions.head().progress.get(MARK)
-    newest = extracts.groupBy(F.unix_micros("extracted_at")).agg(F.max(F.unix_micros("updated_at")))
-    runs, progress = [], {}
-    for extracted_at, updated_at in sorted(newest.collect(), key=lambda row: row[0]):
-        runs.append({"_run": extracted_at, "_mark": mark})
-        mark = max((each for each in (mark, updated_at) if each is not None), default=None)
-        progress[extracted_at] = {MARK: mark}
-
-    marks = literal_rows(table.spark, runs, "_run bigint, _mark bigint")
-    offered = join_lookup(extracts.withColumn("_run", F.unix_micros("extracted_at")), marks, ["_run"], "inner")
+    stored_mark = F.lit(table.versions.head().progress.get(MARK)).cast("bigint")
+    # This window holds one row per extract.
+    earlier = Window.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
+    newest = extracts.groupBy("extracted_at").agg(F.max(F.unix_micros("updated_at")).alias("_newest"))
+    marks, final = materialize_measured(
+        newest.withColumn("_mark", F.greatest(stored_mark, F.max("_newest").over(earlier))),
+        "marks",
+        F.greatest(stored_mark, F.max("_newest")).alias(MARK),
+    )
+    offered = join_lookup(extracts, marks, ["extracted_at"], "inner")
     taken = offered.where("_mark IS NULL OR unix_micros(updated_at) > _mark").select(extracts.columns)
-    table.merge_loads(taken, "extracted_at", progress)
+    table.merge_loads(taken, "extracted_at", {MARK: final[MARK]})
     table.settle()
 
 

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.operators.lookup import join_lookup
+from tarn.operators.merge import only_changes
 from tarn.plans.api_chain import QUALITY_JOB, quarantine_rows
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
-from tarn.sources.providers import API, PROVIDERS
+from tarn.sources.providers import API, MEASURES, PROVIDERS
 from tarn.storage.lake import Lake
 from tarn.storage.table import VersionedTable
 from tarn.storage.work import materialize
@@ -43,8 +44,20 @@ def provider_as_of(table: VersionedTable, npi: str, instant: datetime) -> DataFr
     provider's has an id starting the same way. That filter reaches the files, which are sorted by id.
     """
     same_start = F.col("rndrng_npi").startswith(npi.split("|")[0])
-    candidates = table.read(table.versions.as_of(instant), lambda rows: rows.where(same_start))
-    return candidates.where(F.col("rndrng_npi") == npi)
+    return table.as_of(instant, lambda rows: rows.where(same_start)).where(F.col("rndrng_npi") == npi)
+
+
+def changes_since(merged: DataFrame, since: datetime) -> DataFrame:
+    """The records that the loads after `since` added, or left with other measures, as `old` and `new`.
+
+    A later load always outranks an earlier one, so one aggregate over the `merged` rows finds each key's
+    winner on either side of `since`. Neither version of the table is built, and nothing is joined.
+    """
+    record, is_old = F.struct(*PROVIDERS.order_by), F.col(LOAD_TIME) <= F.lit(since)
+    winners = merged.groupBy("record_id").agg(
+        F.max(F.when(is_old, record)).alias("old"), F.max(F.when(~is_old, record)).alias("new")
+    )
+    return only_changes(winners.where("new IS NOT NULL"), list(MEASURES.values()))
 
 
 def commit_log(merged: DataFrame, key: str) -> DataFrame:

@@ -19,7 +19,7 @@ from tarn.storage.table import TableSpec
 from tarn.storage.zone import Run
 
 JOB = "onboarded_tables"
-REPORT = "table_name string, staged_rows bigint, passed_rows bigint, failed_rows bigint, null_count bigint, curated_rows bigint"
+COUNTS = ("staged_rows", "passed_rows", "failed_rows", "null_count", "curated_rows")
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,7 @@ def onboard_tables(
     """Take each configured table, as `read` gives it, to a curated table; return a row of counts for each."""
     run = lake.begin(run)
     counts = side_by_side(lake.spark, [partial(_onboard, lake, run, config, read) for config in configs])
-    report = literal_rows(lake.spark, counts, REPORT)
+    report = literal_rows(lake.spark, counts, ", ".join(["table_name string", *(f"{name} bigint" for name in COUNTS)]))
     entries = report.selectExpr(
         "table_name AS subject",
         "staged_rows AS records_processed",
@@ -64,9 +64,8 @@ def _onboard(lake: Lake, run: Run, config: TableConfig, read: Callable[[str], Da
         ],
     )
 
-    table = lake.table(
-        TableSpec(catalog_name(config.name), tuple(config.key or rows.columns), ("ingestion_timestamp",))
-    )
+    key = tuple(config.key or rows.columns)
+    table = lake.table(TableSpec(catalog_name(config.name), key, order_by=("ingestion_timestamp",)))
     table.upsert(lake.passed(source).read(run), once=(JOB, run.id))
     return {
         "table_name": config.name,

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc
-from tarn.operators.merge import changed_rows
 from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, history, upload_chain
 from tarn.plans.full_load import Landing, export_tables
 from tarn.plans.onboarding import TableConfig, onboard_tables
@@ -59,7 +58,7 @@ def api_land_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land each API data set's latest fetch as CSV, and read the records back."""
     folder = Lake.scratch(spark).raw(API)
     api_pages.land_pages(read_table(spark, data_dir, "api_pages"), folder)
-    return api_pages.read_landed(spark, folder)
+    return api_pages.read_landed(spark, folder).select(*api_pages.FETCH, *IDS, *MEASURES.values())
 
 
 def api_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,9 +79,8 @@ def api_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the provider rows, and return the audit row that records it."""
     lake, run = Lake.scratch(spark), Run()
-    audit.record(
-        lake, PROVIDER_RULES.score(read_table(spark, data_dir, "provider_services")), api_chain.QUALITY_JOB, run
-    )
+    score = PROVIDER_RULES.score(read_table(spark, data_dir, "provider_services"))
+    audit.record(lake, score, api_chain.QUALITY_JOB, run)
     return audit.recorded(lake, api_chain.QUALITY_JOB, run).selectExpr(
         "records_processed",
         "records_passed",
@@ -112,7 +110,7 @@ def api_gate_each_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def curated_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF) -> DataFrame:
     """Commit every load, then read the provider table as it stood at `instant`."""
     table = history.backfill(Lake.scratch(spark), _staged_providers(spark, data_dir))
-    return table.read(table.versions.as_of(instant)).select(*RECORD_COLUMNS)
+    return table.as_of(instant).select(*RECORD_COLUMNS)
 
 
 def curated_provider_lookup(
@@ -125,10 +123,8 @@ def curated_provider_lookup(
 
 def curated_snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = AS_OF) -> DataFrame:
     """The provider records that were added, or whose measures changed, after `since`."""
-    staged = _staged_providers(spark, data_dir)
-    old = history.current_records(staged.where(F.col("ingestion_timestamp") <= F.lit(since))).select(*RECORD_COLUMNS)
-    new = history.current_records(staged).select(*RECORD_COLUMNS)
-    return changed_rows(old, new, "record_id", list(MEASURES.values())).selectExpr(
+    merged = PROVIDER_RULES.passing(_staged_providers(spark, data_dir))
+    return history.changes_since(merged, since).selectExpr(
         "record_id",
         "change_type",
         "old.tot_srvcs AS old_services",
@@ -153,6 +149,18 @@ def curated_undo_load(spark: SparkSession, data_dir: str, day: date = date(2025,
     return table.read().select(*RECORD_COLUMNS)
 
 
+def curated_concurrent_merges(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+    """Let two jobs upsert the early and the late loads at the same time, and return the table that results.
+
+    The jobs share nothing but the table's folder. Each writes its batch out of sight and then claims the next
+    version; the one that loses the race claims the version after. Readers see either all of a batch or none.
+    """
+    lake = Lake.scratch(spark)
+    runs = two_runs(PROVIDER_RULES.passing(_staged_providers(spark, data_dir)), "ingestion_timestamp", cutover)
+    side_by_side(spark, [partial(lake.table(PROVIDERS).merge, rows) for _, rows in runs])
+    return lake.table(PROVIDERS).read().select(*RECORD_COLUMNS)
+
+
 def staged_replace_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let each load replace the years it brings, and sum up what each year holds in the end."""
     zone = history.replace_years(Lake.scratch(spark), read_table(spark, data_dir, "provider_services"))

@@ -13,7 +13,7 @@ from tarn.functions.sql_text import literal, quoted
 from tarn.operators.columns import computed_once, with_missing_columns
 from tarn.session import side_by_side
 from tarn.sources.registry import Layout, RegisteredColumn
-from tarn.sources.uploads import FILE, UPLOADS, bad_lines, good_lines, parse_lines, read_uploads
+from tarn.sources.uploads import FILE, UPLOADS, bad_lines, good_lines, parse_lines, read_uploads, with_fields
 from tarn.storage.lake import Lake, Source
 from tarn.storage.table import TableSpec, VersionedTable
 from tarn.storage.work import materialize
@@ -78,10 +78,10 @@ def file_verdicts(files: DataFrame, columns: Sequence[RegisteredColumn]) -> Data
         if column.required:
             missing.append(f"int({text} IS NULL)")
     unknown = f"array_except(map_keys(fields), {_known_names(columns)})"
-    lines = computed_once(parse_lines(files), **texts, _unknown=unknown).selectExpr(
+    lines = computed_once(with_fields(parse_lines(files)), **texts, _unknown=unknown).selectExpr(
         "file_path",
         "is_bad",
-        "fields IS NOT NULL AS is_good",
+        "is_good",
         f"{' + '.join(missing)} AS missing",
         f"{' + '.join(mistyped)} AS mistyped",
         "posexplode_outer(_unknown) AS (place, unknown_name)",

@@ -53,9 +53,8 @@ class Unique:
     columns: Sequence[str]
 
     def flag(self, rows: DataFrame, original: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
-        repeated = original.groupBy(*self.columns).count().where("count > 1").select(
-            *self.columns, F.lit(True).alias(self.name)
-        )
+        counts = original.groupBy(*self.columns).count()
+        repeated = counts.where("count > 1").select(*self.columns, F.lit(True).alias(self.name))
         return join_lookup(rows, materialize(repeated, "repeated-keys"), self.columns).fillna({self.name: False})
 
 
@@ -93,15 +92,13 @@ def run_suite(
         {"subject": each.name, "records_processed": checked, "records_passed": checked - failed[f"failed_{each.name}"]}
         for each in suite
     ]
-    job = f"{dataset}_expectations"
-    audit.record(
-        lake,
-        literal_rows(lake.spark, entries, "subject string, records_processed bigint, records_passed bigint"),
-        job,
-        run,
-    )
+    job, layout = f"{dataset}_expectations", "subject string, records_processed bigint, records_passed bigint"
+    audit.record(lake, literal_rows(lake.spark, entries, layout), job, run)
     return audit.recorded(lake, job, run).selectExpr(
-        "subject AS rule_name", "records_processed AS checked_rows", "records_failed AS failed_rows", "records_failed = 0 AS success"
+        "subject AS rule_name",
+        "records_processed AS checked_rows",
+        "records_failed AS failed_rows",
+        "records_failed = 0 AS success",
     )
 
 

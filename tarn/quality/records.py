@@ -42,9 +42,8 @@ def open_records(flagged: DataFrame) -> DataFrame:
         F.expr("count_if(quality_pass = 0) AS failed"), F.expr("bool_or(quality_pass = 1) AS passed")
     )
     last_passed_at = F.max(F.expr("IF(passed, at, NULL)")).over(Window.partitionBy("record_id"))
-    unrepaired = loads.withColumn("last_passed_at", last_passed_at).where(
-        "last_passed_at IS NULL OR at > last_passed_at"
-    )
+    dated = loads.withColumn("last_passed_at", last_passed_at)
+    unrepaired = dated.where("last_passed_at IS NULL OR at > last_passed_at")
     return unrepaired.groupBy("record_id").agg(
         F.expr("sum(failed) AS open_rows"),
         F.expr("min(at) AS first_failed_at"),

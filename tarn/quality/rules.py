@@ -40,9 +40,8 @@ class RuleSet:
         """Add a 0/1 column per rule, and `quality_pass`, which is 1 where all are 0."""
         prepared = computed_once(rows, **self.values) if self.values else rows
         flagged = prepared.selectExpr("*", *(f"IF({rule.broken_when}, 1, 0) AS {rule.name}" for rule in self.rules))
-        return flagged.drop(*self.values).selectExpr(
-            "*", f"IF({' + '.join(['0', *self.flags])} = 0, 1, 0) AS quality_pass"
-        )
+        broken = " + ".join(["0", *self.flags])
+        return flagged.drop(*self.values).selectExpr("*", f"IF({broken} = 0, 1, 0) AS quality_pass")
 
     def passing(self, rows: DataFrame) -> DataFrame:
         """The rows that break no rule, unchanged."""

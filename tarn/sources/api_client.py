@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tarn.operators.columns import stack
 from tarn.sources.api_pages import summarize_pages
-from tarn.storage.work import materialize, materialize_counted
+from tarn.storage.work import materialize, materialize_measured
 
 PAGE_SIZE = 10_000
 TIMEOUT_SECONDS = 60
@@ -68,7 +68,7 @@ def fetch_pages(
         )
         full = summarize_pages(waves[-1]).where("outcome = 'full'").groupBy("dataset_id", "year").count()
         unfinished = remaining.join(full.where(F.col("count") == count), ["dataset_id", "year"], "left_semi")
-        remaining, left = materialize_counted(unfinished, "open-datasets")
-        if not left:
+        remaining, left = materialize_measured(unfinished, "open-datasets")
+        if not left["rows"]:
             return stack(waves)
         first, count = first + count, count * 2

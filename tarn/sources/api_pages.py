@@ -6,22 +6,27 @@ a page that is missing, isn't a 200 response or isn't a JSON array of objects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tarn.functions.json_text import json_array
-from tarn.operators.columns import computed_once, distinct_names, with_missing_columns
-from tarn.operators.lookup import join_lookup, shuffle_width
+from tarn.operators.columns import computed_once, distinct_names, stack, with_missing_columns
+from tarn.operators.lookup import join_lookup
+from tarn.operators.sizes import spread
 from tarn.sources.csv_files import WRITE_OPTIONS, read_with_headers
 from tarn.sources.providers import API_FIELDS
+from tarn.storage.files import Files
 from tarn.storage.work import materialize
 
 FETCH = ("dataset_id", "year", "fetched_at")
-MAX_COLUMNS = 10_000
 
-# A long data set is written as several files, by several tasks.
-PAGES_PER_FILE = 64
+# Data sets with neighbouring ids share a folder. One folder each would bury the lake in tiny files.
+IDS_PER_FOLDER = 4096
+_FOLDER = f"dataset_id div {IDS_PER_FOLDER} AS id_block"
+
+# The most record keys, and the most folders, that one landing handles.
+MAX_LISTED = 100_000
 
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
@@ -29,8 +34,8 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
 
     The outcome is 'full' if the fetch goes on after the page, else the reason why it stops there.
     """
-    parsed = computed_once(pages, records=f"IF(http_status = 200, {json_array('body', 'map<string,string>')}, NULL)")
-    return parsed.selectExpr(
+    records = f"IF(http_status = 200, {json_array('body', 'map<string,string>')}, NULL)"
+    return computed_once(spread(pages), records=records).selectExpr(
         *FETCH,
         "page_no",
         """CASE WHEN NOT http_status <=> 200 THEN 'http_error'
@@ -87,48 +92,59 @@ def fetch_report(pages: DataFrame) -> DataFrame:
 
 
 def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> None:
-    """Write each data set's latest fetch with records to `<folder>/year=<year>/dataset=<id>/`.
+    """Write each data set's latest fetch with records as CSV under `<folder>/year=<year>/`.
 
-    Only those data sets' files are replaced. A fetch that broke off lands the records it got, unless
-    `complete_only` keeps it from replacing a whole file with a truncated one.
+    A fetch replaces the earlier records of its own data set and no others: those that share its folder are
+    carried over, and other folders aren't touched. A fetch that broke off lands the records it got, unless
+    `complete_only` keeps it from replacing a whole data set with a truncated one.
     """
     summary = materialize(summarize_pages(pages), "page-summary")
     landed = fetch_outcomes(summary).where("is_landed")
     if complete_only:
         landed = landed.where("stop_reason = 'complete'")
-    landed = materialize(landed.select(*FETCH, "pages_kept"), "landed-fetches")
+    landed = materialize(landed.selectExpr(*FETCH, "pages_kept", _FOLDER), "landed-fetches")
 
     def kept(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, landed, FETCH, "inner").where("page_no >= 0 AND page_no < pages_kept")
 
-    keys = _record_keys(kept(summary))
+    found = {row[0] for row in _distinct_rows(kept(summary).select(F.explode("keys")), "record keys")}
+    keys = [*API_FIELDS, *sorted(found - set(API_FIELDS))]
     layout = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
-    added = (*FETCH, "dataset")
+    added = (*FETCH, "id_block")
     records = (
         kept(pages.select(*FETCH, "page_no", "body"))
-        .dropDuplicates([*FETCH, "page_no"])
-        .repartition(shuffle_width(pages), "year", "dataset_id", F.expr(f"page_no div {PAGES_PER_FILE}"))
-        .select(*FETCH, F.col("dataset_id").alias("dataset"), F.inline(F.from_json("body", layout)))
-        .toDF(*added, *distinct_names([key.strip() for key in keys], added))
-    )
-    writer = records.write.options(**WRITE_OPTIONS, header="true", partitionOverwriteMode="dynamic")
-    writer.partitionBy("year", "dataset").csv(folder, "overwrite")
-
-
-def read_landed(spark: SparkSession, folder: str) -> DataFrame:
-    """The records that `land_pages` wrote, with their fetch and the API's main fields."""
-    fields = [name.lower() for name in API_FIELDS]
-    rows = with_missing_columns(read_with_headers(spark, folder), ["dataset_id", "fetched_at", *fields])
-    return rows.selectExpr(
-        "bigint(dataset_id) AS dataset_id",
-        "int(regexp_extract(source_path, '/year=(-?[0-9]+)/dataset=[^/]*/[^/]*$')) AS year",
-        "timestamp(fetched_at) AS fetched_at",
-        *fields,
+        .dropDuplicates([*added, "page_no"])
+        .hint("rebalance", "year", "id_block")
+        .select(*added, F.inline(F.from_json("body", layout)))
+        .toDF(*added, *distinct_names([key.strip() for key in keys], (*added, "source_path")))
     )
-
-
-def _record_keys(summary: DataFrame) -> list[str]:
-    found = summary.select(F.explode("keys")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The records use more than {MAX_COLUMNS} different keys, too many for a CSV header.")
-    return [*API_FIELDS, *sorted({row[0] for row in found} - set(API_FIELDS))]
+    rows = stack([records, *_neighbours(landed, folder)])
+    writer = rows.write.options(**WRITE_OPTIONS, header="true", partitionOverwriteMode="dynamic")
+    writer.partitionBy("year", "id_block").csv(folder, "overwrite")
+
+
+def read_landed(spark: SparkSession, *folders: str) -> DataFrame:
+    """The records that `land_pages` wrote: their fetch, and a lower-case text column per key."""
+    rows = read_with_headers(spark, folders)
+    rows = with_missing_columns(rows, ["dataset_id", "fetched_at", *(name.lower() for name in API_FIELDS)])
+    year = F.expr("substring_index(substring_index(source_path, '/year=', -1), '/', 1)")
+    fetch = F.col("dataset_id").cast("bigint"), year.cast("int"), F.col("fetched_at").cast("timestamp")
+    return rows.withColumns(dict(zip(FETCH, fetch))).drop("source_path")
+
+
+def _neighbours(landed: DataFrame, folder: str) -> list[DataFrame]:
+    """The stored records, if any, of other data sets in the folders that the `landed` fetches go to."""
+    spark = landed.sparkSession
+    if not Files(spark).exists(folder):
+        return []
+    targets = _distinct_rows(landed.select("year", "id_block"), "folders")
+    stored = read_landed(spark, *(f"{folder}/year={year}/id_block={block}" for year, block in targets))
+    others = stored.join(landed, ["dataset_id", "year"], "left_anti")
+    return [others.selectExpr("*", _FOLDER)]
+
+
+def _distinct_rows(rows: DataFrame, what: str) -> list[Row]:
+    found = rows.distinct().take(MAX_LISTED + 1)
+    if len(found) > MAX_LISTED:
+        raise ValueError(f"The pages need more than {MAX_LISTED} {what}; land them in several calls.")
+    return found

@@ -6,6 +6,7 @@ import csv
 import io
 import re
 from collections import defaultdict
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
@@ -35,6 +36,7 @@ READ_OPTIONS = {**DIALECT, "multiLine": "true"}
 
 MAX_HEADER_BYTES = 1 << 20
 _FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?(?:\r?\n)*((?:"[^"]*"|[^"\r\n])+)(\r?\n)')
+_SPARK_PART = re.compile(r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$")
 
 
 class Header(NamedTuple):
@@ -43,32 +45,48 @@ class Header(NamedTuple):
 
 
 def read_with_headers(
-    spark: SparkSession, folder: str, reserved: tuple[str, ...] = (), since: datetime | None = None
+    spark: SparkSession, folders: Sequence[str], reserved: Sequence[str] = (), since: datetime | None = None
 ) -> DataFrame:
-    """The CSV files under `folder` as text, with lower-case column names and their `source_path`.
+    """The CSV files under `folders` as text, with lower-case column names and their `source_path`.
 
     Spark would apply the first file's header to all files by position, mixing up columns when a later
-    delivery adds or reorders some. So the start of each file is read along with the listing, files are
-    grouped by their own header, and each group is one scan. Empty fields are null. A column named like
-    one in `reserved` gets a number appended.
+    delivery adds or reorders some. So files are grouped by their own header, and each group is one scan.
+    Empty fields are null. A column named like one in `reserved` gets a number appended.
     """
-    files = Files(spark)
-    uris = spark.read.options(**listing_options(since)).text(folder).inputFiles() if files.exists(folder) else []
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(16) as pool:
-        for uri, header in sorted(zip(uris, pool.map(partial(_read_header, files), uris))):
-            if header:
-                groups[header].append(files.path_of(uri))
+    files, listing = Files(spark), listing_options(since)
+    folders = [folder for folder in folders if files.exists(folder)]
+    uris = sorted(spark.read.options(**listing).text(folders).inputFiles())
+    groups = _by_header(files, uris)
 
-    def scan(header: Header, paths: list[str]) -> DataFrame:
+    def scan(header: Header, paths: Sequence[str]) -> DataFrame:
         names = distinct_names(header.names, ("source_path", *reserved))
         reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        options = {**READ_OPTIONS, **listing_options(), "header": "true", "lineSep": header.line_end}
-        return reader.options(**options).csv(paths).withColumn("source_path", F.col("_metadata.file_path"))
+        options = {**READ_OPTIONS, **listing, "header": "true", "lineSep": header.line_end}
+        return reader.options(**options).csv(list(paths)).withColumn("source_path", F.col("_metadata.file_path"))
 
     if not groups:
         return literal_rows(spark, [], "source_path string")
-    return stack(scan(header, paths) for header, paths in groups.items())
+    # Folders are listed faster than single files, but a file that has just arrived may have another header.
+    if len(groups) == 1:
+        whole = scan(next(iter(groups)), folders)
+        if sorted(whole.inputFiles()) == uris:
+            return whole
+    return stack(scan(header, [files.path_of(uri) for uri in group]) for header, group in groups.items())
+
+
+def _by_header(files: Files, uris: Sequence[str]) -> dict[Header, list[str]]:
+    """The non-empty files by header. All parts of one Spark write share theirs, so one of them is opened."""
+    writes = defaultdict(list)
+    for uri in uris:
+        part = _SPARK_PART.search(uri)
+        writes[part[1] if part else uri].append(uri)
+    groups = defaultdict(list)
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(partial(_read_header, files), [parts[0] for parts in writes.values()])
+        for parts, header in zip(writes.values(), headers):
+            if header:
+                groups[header] += parts
+    return groups
 
 
 def _read_header(files: Files, uri: str) -> Header | None:

@@ -18,6 +18,12 @@ def listing_options(since: datetime | None = None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", **({"modifiedAfter": since.isoformat()} if since else {})}
 
 
+def partition_values(folder: str) -> dict[str, str | None]:
+    """The values that a path such as `year=2020/month=7` gives its partition columns."""
+    pairs = (part.split("=", 1) for part in folder.split("/") if "=" in part)
+    return {unquote(name): None if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for name, value in pairs}
+
+
 class Files:
     """Access to any path that Spark itself can read. Table data never passes through here."""
 

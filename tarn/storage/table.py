@@ -3,23 +3,21 @@
 Spark's built-in Parquet tables can't `MERGE` or be read as of a time. Here a data folder never changes
 once written, and a version of the table is a list of folders:
 
-    <path>/data/write_id=<id>/load_micros=<time>/<partition>=<value>/
+    <path>/data/write_id=<id>/<partition>=<value>/
     <path>/versions/<number>/
 
 A merge writes only its own batch, so its cost doesn't grow with the table, and reads apply pending
 batches on the fly. Settling folds them into the partitions they touch, after which a read is a bare
-scan. All work on rows is done by `tarn.operators.merge`.
+scan. All work on rows is done by Spark, through `tarn.operators.merge`.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
-from functools import lru_cache, partial
-from urllib.parse import unquote
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +27,7 @@ from tarn.functions.sql_text import column, quoted
 from tarn.functions.times import to_micros
 from tarn.operators.merge import Combine, latest_per_key, sharing_key, upsert
 from tarn.storage.catalog import define_view, register_folders
-from tarn.storage.files import Files
+from tarn.storage.files import Files, partition_values
 from tarn.storage.versions import Version, Versions
 from tarn.storage.work import write_parquet
 
@@ -85,7 +83,6 @@ class VersionedTable:
         self.path = self._files.qualified(path)
         self.versions = Versions(self._files, f"{self.path}/versions")
         self._data = f"{self.path}/data"
-        self._partitioning = (spec.partition_by,) if spec.partition_by else ()
         self._size = lru_cache(maxsize=10_000)(lambda folder: self._files.size(f"{self._data}/{folder}"))
 
     def exists(self) -> bool:
@@ -97,13 +94,16 @@ class VersionedTable:
         `narrow` filters the stored rows before pending batches are applied, so it reaches the scan. It
         must keep every stored row of the keys that the caller wants.
         """
-        version = version or self.versions.head()
-        return self._current(version, narrow).where(self.spec.visible)
+        return self._current(version or self.versions.head(), narrow).where(self.spec.visible)
+
+    def as_of(self, instant: datetime, narrow: Transform = _unchanged) -> DataFrame:
+        """The rows as they stood at `instant`."""
+        return self.read(self.versions.as_of(instant), narrow)
 
     def merged_rows(self, *merges: Version) -> DataFrame:
         """The batches that `merges` brought. For those of `merge_loads`, `loaded_at` is the load's time."""
         folders = [folder for version in merges for folder in version.added]
-        return self._scan(merges[-1], folders, "timestamp_micros(bigint(load_micros)) AS loaded_at")
+        return self._scan(merges[-1], folders, "timestamp_micros(load_micros) AS loaded_at")
 
     def merge(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """Upsert `rows` in one commit and return how many keys they hold.
@@ -111,27 +111,36 @@ class VersionedTable:
         `once` is a writer's name and its id for this batch. If that was the writer's last commit,
         nothing happens and the result is None, which makes a retry safe.
         """
-        progress = dict([once] if once else [])
-        if progress and progress.items() <= self.versions.head().progress.items():
+
+        def is_merged(head: Version) -> bool:
+            return once in head.progress.items()
+
+        def with_batch(head: Version) -> dict | None:
+            fields = _with_batch(head, batch.schema, folders, dict([once] if once else []))
+            # A first batch has one row per key and nothing to compete with, so it is settled as it is.
+            first = {} if head.settled or head.pending else {"settled": folders, "pending": []}
+            return None if is_merged(head) else fields | first
+
+        if is_merged(self.versions.head()):
             return None
         batch = self.spec.reduce(rows)
-        folders, count = self._write(batch)
-        self.versions.commit(partial(_with_batch, batch.schema, folders, progress))
-        return count
+        folders, written = self._write(batch)
+        return written["rows"] if self.versions.commit("merge", with_batch) else None
 
-    def merge_loads(self, rows: DataFrame, load_time: str, progress: Mapping[int, Mapping] | None = None) -> None:
-        """Upsert each distinct `load_time` as its own commit at that time, with one Spark job for all.
+    def merge_loads(self, rows: DataFrame, load_time: str, progress: Mapping | None = None) -> None:
+        """Upsert the rows of each distinct `load_time` as a commit at that time, and save `progress`.
 
-        `progress` maps a load's time in microseconds to what is saved with its commit.
+        The rows are appended to the history with their commit time, which `as_of` and `undo` go by. So any
+        number of loads takes one write and no shuffle.
         """
-        batches = replace(self.spec, key=(*self.spec.key, load_time)).reduce(rows)
-        loads = defaultdict(list)
-        for folder in self._write(batches, load_time)[0]:
-            loads[int(folder.split("/")[1].removeprefix("load_micros="))].append(folder)
-        for at in sorted(loads):
-            self.versions.commit(partial(_with_batch, batches.schema, loads[at], (progress or {}).get(at, {})), at)
-        if not self.exists():
-            self.versions.commit(partial(_with_batch, batches.schema, [], {}))
+        dated = rows.withColumn("load_micros", F.unix_micros(load_time))
+        folders, written = self._write(dated, F.min("load_micros").alias("first"), F.max("load_micros").alias("last"))
+        loads = [] if written["first"] is None else [written["first"], written["last"]]
+        self.versions.commit(
+            "merge",
+            lambda head: _with_batch(head, rows.schema, folders, progress or {}) | {"loads": loads},
+            at=written["first"] or 0,
+        )
 
     def upsert(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """`merge`, then `settle`."""
@@ -150,15 +159,15 @@ class VersionedTable:
     def settle_if_due(self) -> None:
         """Settle unless that would rewrite much for little. Suits writers of many small batches."""
         head = self.versions.head()
-        batches = {tuple(folder.split("/")[:2]) for folder in head.pending}
+        is_crowded = len(set(map(_write_id, head.pending))) >= MAX_PENDING_BATCHES
         affordable = CHEAP_REWRITE_BYTES + MAX_REWRITE_FACTOR * sum(map(self._size, head.pending))
-        if len(batches) >= MAX_PENDING_BATCHES or sum(map(self._size, self._within_reach(head))) <= affordable:
+        if is_crowded or sum(map(self._size, self._within_reach(head))) <= affordable:
             self.settle()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
-        state = {"schema": _widened(None, rows.schema), "settled": self._write(rows)[0], "pending": [], "added": []}
-        self.versions.commit(lambda head: replace(head, operation="overwrite", **state))
+        fields = {"schema": _widened(None, rows.schema), "settled": self._write(rows)[0], "pending": []}
+        self.versions.commit("overwrite", lambda head: fields)
         self.publish()
 
     def delete_where(self, condition: Column) -> None:
@@ -181,26 +190,27 @@ class VersionedTable:
                 return self.publish()
 
     def undo(self, start: datetime, end: datetime) -> None:
-        """Take back the merges committed from `start` up to `end`, keeping all others.
+        """Take back what was merged from `start` up to `end`, keeping all else.
 
-        The repair is a new version: the one before the first bad merge, plus the good batches since.
+        The repair is a new version: the one before the first bad merge, plus the good rows merged since.
         """
+        period = {"start": to_micros(start), "end": to_micros(end)}
 
-        def without_bad_merges(head: Version) -> Version | None:
+        def without_period(head: Version) -> dict | None:
             history = self.versions.all()[: head.number]
-            merges = [version for version in history if version.operation == "merge"]
-            bad = {each.number for each in merges if to_micros(start) <= each.committed_at < to_micros(end)}
-            if bad <= set(head.undone):
+            merges = {_write_id(each.added[0]): each for each in history if each.added}
+            bad = [{"write_id": name, **period} for name, each in merges.items() if each.merged_between(**period)]
+            undone = head.undone + [each for each in bad if each not in head.undone]
+            if undone == head.undone:
                 return None
-            undone = sorted(bad.union(head.undone))
-            if any(later.operation in ("overwrite", "delete", "migrate") for later in history[undone[0] :]):
+            base = self.versions.get(min(merges[each["write_id"]].number for each in undone) - 1)
+            since = history[base.number :]
+            if any(each.operation in ("overwrite", "delete", "migrate") for each in since):
                 raise ValueError(f"{self.spec.name} was rewritten since; merge corrected rows instead.")
-            base = self.versions.get(undone[0] - 1)
-            good = [each for each in merges if each.number > base.number and each.number not in undone]
-            pending = base.pending + [folder for each in good for folder in each.added]
-            return replace(head, operation="undo", settled=base.settled, pending=pending, added=[], undone=undone)
+            pending = base.pending + [folder for each in since for folder in each.added]
+            return {"settled": base.settled, "pending": pending, "undone": undone}
 
-        self.versions.commit(without_bad_merges)
+        self.versions.commit("undo", without_period)
         self.settle()
 
     def obsolete_folders(self, keep_since: datetime) -> list[str]:
@@ -228,23 +238,28 @@ class VersionedTable:
             shown = head.number
 
     def _partition_value(self, folder: str) -> str | None:
-        value = folder.rsplit("=", 1)[1]
-        return unquote(value) if self._partitioning and value != "__HIVE_DEFAULT_PARTITION__" else None
+        return partition_values(folder).get(self.spec.partition_by)
 
-    def _write(self, rows: DataFrame, load_time: str | None = None) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, *metrics: Column) -> tuple[list[str], dict]:
+        """Store `rows` under a new write id; return the folders made, and the row count and `metrics`."""
         write = f"write_id={uuid.uuid4().hex}"
-        layout = ("load_micros", *self._partitioning)
-        loads = rows.withColumn("load_micros", F.unix_micros(load_time) if load_time else F.lit(0))
-        count = write_parquet(loads, f"{self._data}/{write}", layout, self.spec.sort_by)["rows"]
-        return self._files.glob(self._data, write + "/*=*" * len(layout)), count
+        layout = (self.spec.partition_by,) if self.spec.partition_by else ()
+        written = write_parquet(rows, f"{self._data}/{write}", layout, self.spec.sort_by, metrics)
+        return self._files.glob(self._data, write + "/*=*" * len(layout)) if written["rows"] else [], written
 
     def _scan(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
+        """The rows in `folders` that belong to `version`."""
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
         schema = StructType.fromJson(version.schema)
-        stored = StructType(list(schema)).add("write_id", "string").add("load_micros", "string")
+        stored = StructType(list(schema)).add("load_micros", "long").add("write_id", "string")
         reader = self.spark.read.schema(stored).option("basePath", self._data)
         rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
+        if version.until is not None:
+            rows = rows.where(f"load_micros IS NULL OR load_micros <= {version.until}")
+        for each in version.undone:
+            is_outside = f"load_micros < {each['start']} OR load_micros >= {each['end']}"
+            rows = rows.where(f"write_id != '{each['write_id']}' OR {is_outside}")
         return rows.selectExpr(*map(quoted, schema.names), *extra)
 
     def _current(self, version: Version, narrow: Transform = _unchanged) -> DataFrame:
@@ -282,7 +297,8 @@ class VersionedTable:
         return targets
 
     def _folders_holding(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
-        partition = column(self.spec.partition_by) if self._partitioning else F.lit(None)
+        """Those of `folders` that `rows` come from. At most one value per folder is collected."""
+        partition = column(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
         values = {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
         return [folder for folder in folders if self._partition_value(folder) in values]
 
@@ -292,32 +308,33 @@ class VersionedTable:
         Batches merged in the meantime stay pending, so a busy writer can't starve this one. Any other
         commit in the meantime, or any at all under a change of schema, makes this return False.
         """
-        new, schema, folded = self._write(rows)[0], _widened(None, rows.schema), len(base.pending)
+        new, folded = self._write(rows)[0], len(base.pending)
+        schema = _widened(None, rows.schema) if operation == "migrate" else base.schema
 
-        def replaced(head: Version) -> Version | None:
-            if (head.settled, head.schema, head.pending[:folded]) != (base.settled, base.schema, base.pending):
-                return None
-            if operation == "migrate" and head.number != base.number:
+        def relied_on(version: Version) -> tuple:
+            return version.settled, version.pending[:folded], version.schema, version.undone
+
+        def replaced(head: Version) -> dict | None:
+            if relied_on(head) != relied_on(base) or (operation == "migrate" and head != base):
                 return None
             settled = [folder for folder in head.settled if folder not in old] + new
-            state = {"settled": settled, "pending": head.pending[folded:], "added": []}
-            return replace(head, operation=operation, schema=schema if operation == "migrate" else head.schema, **state)
+            return {"schema": schema, "settled": settled, "pending": head.pending[folded:]}
+
+        # Settling changes no row, so it takes the earliest time it can.
+        return self.versions.commit(operation, replaced, base.committed_at if operation == "settle" else None)
+
 
-        # Settling changes no row, so it keeps the time of the commit before it.
-        return self.versions.commit(replaced, base.committed_at if operation == "settle" else None)
+def _write_id(folder: str) -> str:
+    return partition_values(folder)["write_id"]
 
 
-def _with_batch(schema: StructType, folders: list[str], progress: Mapping, head: Version) -> Version:
-    is_first = not head.settled and not head.pending
-    return replace(
-        head,
-        operation="merge",
-        schema=_widened(head.schema, schema),
-        settled=folders if is_first else head.settled,
-        pending=[] if is_first else head.pending + folders,
-        added=folders,
-        progress={**head.progress, **progress},
-    )
+def _with_batch(head: Version, schema: StructType, folders: list[str], progress: Mapping) -> dict:
+    return {
+        "schema": _widened(head.schema, schema),
+        "pending": head.pending + folders,
+        "added": folders,
+        "progress": {**head.progress, **progress},
+    }
 
 
 def _widened(current: dict | None, incoming: StructType) -> dict:
@@ -328,5 +345,5 @@ def _widened(current: dict | None, incoming: StructType) -> dict:
         if stored_type != each.dataType.simpleString():
             raise ValueError(f"Column {each.name} is stored as {stored_type}; migrate the table first.")
     if reserved := {"write_id", "load_micros"} & set(fields):
-        raise ValueError(f"Rename {sorted(reserved)}: data folders use these names.")
+        raise ValueError(f"Rename {sorted(reserved)}: the table's history uses these names.")
     return StructType(list(fields.values())).toNullable().jsonValue()

@@ -13,11 +13,16 @@ from tarn.storage.files import Files
 
 @dataclass(frozen=True)
 class Version:
-    """A table after one commit, at `committed_at` in epoch microseconds.
-
-    `settled` folders hold one row per key between them; `pending` ones hold batches merged since.
-    `added` names the folders that this commit brought, `undone` the merges taken back so far, and
-    `progress` holds what writers saved along with their commits, such as the last batch they merged.
+    """A table after one commit. Times are epoch microseconds.
+
+    Attributes:
+        settled: Folders that hold one row per key between them.
+        pending: Folders of the batches merged since.
+        added: The folders that this commit merged.
+        loads: If it merged dated loads, the times of the first and the last.
+        undone: What was taken back so far, each as a `write_id` with the `start` and `end` of a period.
+        progress: What writers saved along with their commits, such as the last batch they merged.
+        until: In a version read as of a time, that time. Later loads don't show.
     """
 
     number: int = 0
@@ -27,8 +32,15 @@ class Version:
     settled: list[str] = field(default_factory=list)
     pending: list[str] = field(default_factory=list)
     added: list[str] = field(default_factory=list)
-    undone: list[int] = field(default_factory=list)
+    loads: list[int] = field(default_factory=list)
+    undone: list[dict] = field(default_factory=list)
     progress: dict = field(default_factory=dict)
+    until: int | None = None
+
+    def merged_between(self, start: int, end: int) -> bool:
+        """Whether this commit may have brought rows from `start` up to `end`."""
+        times = self.loads or [self.committed_at]
+        return bool(self.added) and times[0] < end and start <= times[-1]
 
 
 class Versions:
@@ -38,17 +50,14 @@ class Versions:
         self._files = files
         self._path = path
 
-    def folder(self, number: int) -> str:
-        return f"{self._path}/{number:010d}"
-
     def get(self, number: int) -> Version:
-        return Version(**self._files.published_json(self.folder(number))) if number else Version()
+        return Version(**self._files.published_json(self._folder(number))) if number else Version()
 
     def head(self) -> Version:
         """The newest version, found in a few probes however long the history is."""
 
         def is_unused(number: int) -> bool:
-            return not self._files.exists(self.folder(number))
+            return not self._files.exists(self._folder(number))
 
         limit = 1
         while not is_unused(limit):
@@ -60,22 +69,29 @@ class Versions:
         return [self.get(number) for number in range(1, self.head().number + 1)]
 
     def as_of(self, instant: datetime) -> Version:
-        """The version that was current at `instant`; an empty one before the first commit."""
-        head = self.head()
-        numbers = range(1, head.number + 1)
-        found = bisect_right(numbers, to_micros(instant), key=lambda number: self.get(number).committed_at)
-        return self.get(found) if found else Version(schema=head.schema)
+        """The table as it was at `instant`; empty before the first commit."""
+        head, until = self.head(), to_micros(instant)
+        found = bisect_right(range(1, head.number + 1), until, key=lambda number: self.get(number).committed_at)
+        return replace(self.get(found), until=until) if found else Version(schema=head.schema)
 
-    def commit(self, change: Callable[[Version], Version | None], at: int | None = None) -> bool:
-        """Publish `change(head)` as the next version; return False if `change` gives None instead.
+    def commit(self, operation: str, change: Callable[[Version], dict | None], at: int | None = None) -> bool:
+        """Publish the newest version with the fields that `change` gives for it; False if it gives None.
 
-        When another writer takes the number first, `change` is applied to that writer's version.
-        Commit times never run backwards, whatever `at` or the clock says.
+        When another writer takes the next number first, `change` is asked again about that writer's
+        version. Commit times never run backwards, whatever `at` or the clock says.
         """
-        while changed := change(head := self.head()):
+        while (fields := change(head := self.head())) is not None:
             moment = to_micros(datetime.now(timezone.utc)) if at is None else at
-            committed_at = max(moment, head.committed_at) if head.number else moment
-            version = replace(changed, number=head.number + 1, committed_at=committed_at)
-            if self._files.publish_json(self.folder(version.number), asdict(version)):
+            version = replace(
+                head,
+                number=head.number + 1,
+                operation=operation,
+                committed_at=max(moment, head.committed_at, *head.loads) if head.number else moment,
+                **{"added": [], "loads": [], **fields},
+            )
+            if self._files.publish_json(self._folder(version.number), asdict(version)):
                 return True
         return False
+
+    def _folder(self, number: int) -> str:
+        return f"{self._path}/{number:010d}"

@@ -50,11 +50,11 @@ def write_parquet(
     return observation.get
 
 
-def materialize_counted(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
-    """`materialize`, along with the number of rows."""
+def materialize_measured(rows: DataFrame, purpose: str, *metrics: Column) -> tuple[DataFrame, dict]:
+    """`materialize`, along with the number of rows as 'rows', and the `metrics`."""
     path = work_folder(rows.sparkSession, purpose)
-    count = write_parquet(rows, path)["rows"]
-    return rows.sparkSession.read.schema(rows.schema).parquet(path), count
+    measured = write_parquet(rows, path, metrics=metrics)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -62,4 +62,4 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
-    return materialize_counted(rows, purpose)[0]
+    return materialize_measured(rows, purpose)[0]

@@ -20,7 +20,11 @@ from tarn.storage.zone import Run
 
 
 def arriving_files(
-    spark: SparkSession, folder: str, schema: StructType | str, file_format: str = "parquet", max_batch_bytes: int = 64 << 30
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    file_format: str = "parquet",
+    max_batch_bytes: int = 64 << 30,
 ) -> DataFrame:
     """The files in `folder` that the stream hasn't processed yet, a backlog cut into bounded batches.
 

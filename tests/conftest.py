@@ -19,6 +19,8 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
         "spark.sql.shuffle.partitions": "4",
+        # The tests' queries are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("work").as_uri(),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse").as_uri(),
         # Far from UTC, so that any reliance on the session's time zone shows.

@@ -43,8 +43,8 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     """The same columns and the same rows in any order; doubles may differ in their last digits."""
     actual, wanted = _as_arrow(actual), _as_arrow(wanted)
     assert actual.column_names == wanted.column_names
-    got, want = rows_of(actual), rows_of(wanted)
-    assert len(got) == len(want)
+    assert actual.num_rows == wanted.num_rows
+    got, want = rows_of(_surplus(actual, wanted)), rows_of(_surplus(wanted, actual))
     different = [(left, right) for left, right in zip(got, want) if left != right and not all(map(_close, left, right))]
     assert not different, f"{len(different)} rows differ, such as {different[0]}"
 
@@ -55,6 +55,14 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _surplus(table: pa.Table, other: pa.Table) -> pa.Table:
+    """The rows of `table` that have no exact counterpart in `other`."""
+    with duckdb.connect() as connection:
+        connection.register("these", table)
+        connection.register("those", other)
+        return connection.sql("FROM these EXCEPT ALL FROM those").to_arrow_table()
+
+
 def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
     return table.toArrow() if isinstance(table, DataFrame) else table
 
