@@ -25,7 +25,8 @@ def _percent_of_submitted(amount: str) -> str:
 
 def _tiers(dividend: str, divisor: str, labels: dict[int, str], otherwise: str) -> str:
     reaches = f"({divisor}) <> 0 AND ({dividend}) * sign({divisor}) >= abs({divisor})"
-    return f"CASE {' '.join(f'WHEN {reaches} * {floor} THEN {label!r}' for floor, label in labels.items())} ELSE '{otherwise}' END"
+    cases = " ".join(f"WHEN {reaches} * {floor} THEN {label!r}" for floor, label in labels.items())
+    return f"CASE {cases} ELSE '{otherwise}' END"
 
 
 def _per(keys: str, where: str = "TRUE") -> str:
@@ -57,28 +58,35 @@ KPI_PROVIDER_SERVICE_ANALYSIS = f"""
     {_per('provider_id, procedure_code')}"""
 
 KPI_TOP_PROCEDURES_BY_VOLUME = f"""
-    SELECT procedure_code, count(DISTINCT provider_id) AS provider_count, {_whole('srvcs')} AS total_services_nationwide,
+    SELECT procedure_code, count(DISTINCT provider_id) AS provider_count,
+           {_whole('srvcs')} AS total_services_nationwide,
            {_whole('benes')} AS total_patients_nationwide,
            {_ratio('sum(srvcs)', f'count(DISTINCT provider_id) * {UNIT}')} AS avg_services_per_provider,
-           {_mean('paid')} AS avg_payment_per_service, {_weighted('paid')} AS total_paid_nationwide, max(year) AS most_recent_year
+           {_mean('paid')} AS avg_payment_per_service, {_weighted('paid')} AS total_paid_nationwide,
+           max(year) AS most_recent_year
     {_per('procedure_code')}"""
 
 KPI_PROCEDURE_COST_EFFICIENCY = f"""
     SELECT procedure_code, count(DISTINCT provider_id) AS providers_offering_service,
            {_mean('submitted')} AS avg_submitted_charge_nationwide, {_mean('allowed')} AS avg_allowed_amount_nationwide,
-           {_mean('paid')} AS avg_paid_amount_nationwide, {_percent_of_submitted('paid')} AS payment_to_submitted_ratio_pct,
+           {_mean('paid')} AS avg_paid_amount_nationwide,
+           {_percent_of_submitted('paid')} AS payment_to_submitted_ratio_pct,
            {_percent_of_submitted('allowed')} AS allowed_to_submitted_ratio_pct,
            {_ratio('min(paid)', str(UNIT))} AS min_payment, {_ratio('max(paid)', str(UNIT))} AS max_payment
     {_per('procedure_code', 'submitted > 0')}"""
 
 _RATING = _tiers(
-    "100 * sum(paid) * count(submitted)", "sum(submitted) * count(paid)", {95: "Excellent", 85: "Good", 75: "Fair"}, "Poor"
+    "100 * sum(paid) * count(submitted)",
+    "sum(submitted) * count(paid)",
+    {95: "Excellent", 85: "Good", 75: "Fair"},
+    "Poor",
 )
 
 KPI_PROVIDER_CHARGE_ACCURACY = f"""
     SELECT provider_id, count(*) AS record_count, {_mean('submitted')} AS avg_submitted_per_service,
            {_mean('allowed')} AS avg_allowed_per_service, {_mean('paid')} AS avg_paid_per_service,
-           {_percent_of_submitted('paid')} AS payment_accuracy_ratio_pct, {_RATING} AS accuracy_rating, max(year) AS most_recent_year
+           {_percent_of_submitted('paid')} AS payment_accuracy_ratio_pct, {_RATING} AS accuracy_rating,
+           max(year) AS most_recent_year
     {_per('provider_id')}"""
 
 _CONCENTRATION = _tiers("sum(srvcs)", "sum(benes)", {20: "Very High", 10: "High", 5: "Medium"}, "Low")
@@ -91,17 +99,20 @@ KPI_BENEFICIARY_CONCENTRATION_ANALYSIS = f"""
 
 KPI_YOY_PROVIDER_TRENDS = f"""
     SELECT provider_id, year, count(DISTINCT procedure_code) AS unique_procedures, {_whole('srvcs')} AS annual_services,
-           {_whole('benes')} AS annual_beneficiaries, {_weighted('paid')} AS annual_revenue, {_mean('paid')} AS avg_payment_per_service
+           {_whole('benes')} AS annual_beneficiaries, {_weighted('paid')} AS annual_revenue,
+           {_mean('paid')} AS avg_payment_per_service
     {_per('provider_id, year')}"""
 
 KPI_YOY_PROCEDURE_TRENDS = f"""
-    SELECT procedure_code, year, count(DISTINCT provider_id) AS providers_offering, {_whole('srvcs')} AS annual_services_nationwide,
+    SELECT procedure_code, year, count(DISTINCT provider_id) AS providers_offering,
+           {_whole('srvcs')} AS annual_services_nationwide,
            {_whole('benes')} AS annual_patients_nationwide, {_mean('paid')} AS avg_payment_per_service,
            {_weighted('paid')} AS total_paid_nationwide
     {_per('procedure_code, year')}"""
 
 KPI_EXECUTIVE_KPI_SUMMARY_PUBLIC_API = f"""
-    SELECT max(year) AS data_year, count(DISTINCT provider_id) AS total_providers, count(DISTINCT procedure_code) AS unique_procedures,
+    SELECT max(year) AS data_year, count(DISTINCT provider_id) AS total_providers,
+           count(DISTINCT procedure_code) AS unique_procedures,
            {_whole('srvcs')} AS total_services_rendered, {_whole('benes')} AS total_beneficiaries_served,
            {_weighted('submitted')} AS total_submitted_charges, {_weighted('allowed')} AS total_allowed_charges,
            {_weighted('paid')} AS total_paid,
@@ -113,11 +124,13 @@ _BAND = "CASE WHEN place >= 0.9 THEN 1 WHEN place >= 0.75 THEN 2 WHEN place >= 0
 _PLACED = "*, percent_rank() OVER (ORDER BY amount NULLS LAST) AS place, sum(amount) OVER () AS overall"
 
 KPI_PROVIDER_REVENUE_PERCENTILES = f"""
-    SELECT provider_id, {_ratio('amount', str(UNIT**2))} AS provider_total_paid, {_ratio('100 * amount', 'overall')} AS pct_of_total_paid,
+    SELECT provider_id, {_ratio('amount', str(UNIT**2))} AS provider_total_paid,
+           {_ratio('100 * amount', 'overall')} AS pct_of_total_paid,
            provider_service_count, place AS revenue_percentile,
            ['Top 10%', 'Top 25%', 'Top 50%', 'Bottom 50%'][{_BAND}] AS performance_tier
     FROM (SELECT {_PLACED} FROM (
-        SELECT provider_id, sum(paid * srvcs) AS amount, {_whole('srvcs')} AS provider_service_count {_per('provider_id')}))"""
+        SELECT provider_id, sum(paid * srvcs) AS amount,
+               {_whole('srvcs')} AS provider_service_count {_per('provider_id')}))"""
 
 KPI_PROCEDURE_VOLUME_PERCENTILES = f"""
     SELECT procedure_code, {nearest('amount', str(UNIT))}::BIGINT AS procedure_volume,
@@ -125,10 +138,12 @@ KPI_PROCEDURE_VOLUME_PERCENTILES = f"""
            ['Top 10% (High Volume)', 'Top 25% (Medium-High Volume)', 'Top 50% (Medium Volume)',
             'Bottom 50% (Low Volume)'][{_BAND}] AS volume_tier
     FROM (SELECT {_PLACED} FROM (
-        SELECT procedure_code, sum(srvcs) AS amount, count(DISTINCT provider_id) AS provider_count {_per('procedure_code')}))"""
+        SELECT procedure_code, sum(srvcs) AS amount,
+               count(DISTINCT provider_id) AS provider_count {_per('procedure_code')}))"""
 
 KPI_DATA_QUALITY_OVERVIEW = f"""
-    SELECT year, count(*) AS total_records, count(DISTINCT rndrng_npi) AS unique_providers, count(DISTINCT hcpcs_cd) AS unique_procedures,
+    SELECT year, count(*) AS total_records, count(DISTINCT rndrng_npi) AS unique_providers,
+           count(DISTINCT hcpcs_cd) AS unique_procedures,
            count(rndrng_npi) AS records_with_provider, count(hcpcs_cd) AS records_with_procedure,
            count(tot_srvcs) AS records_with_services, count(tot_benes) AS records_with_beneficiaries,
            count(avg_mdcr_pymt_amt) AS records_with_payment,
@@ -156,17 +171,20 @@ KPI_VIEWS_DEPLOY = " UNION ALL ".join(
 )
 
 DASHBOARD_DATASET_REFRESH = f"""
-    SELECT rndrng_npi, hcpcs_cd, year, {', '.join(f'{real(name)} AS {name}' for name in MEASURES.split(', '))} FROM provider_services"""
+    SELECT rndrng_npi, hcpcs_cd, year, {', '.join(f'{real(name)} AS {name}' for name in MEASURES.split(', '))}
+    FROM provider_services"""
 
 DASHBOARD_KPI_TILES = f"""
     SELECT sum(srvcs) / {UNIT} AS total_services, sum(benes) / {UNIT} AS total_beneficiaries,
            count(DISTINCT provider_id) AS unique_providers, count(DISTINCT procedure_code) AS unique_procedures,
-           avg(paid) / {UNIT} AS avg_payment, sum(paid) / {UNIT} AS total_payments, sum(submitted) / {UNIT} AS total_submitted
+           avg(paid) / {UNIT} AS avg_payment, sum(paid) / {UNIT} AS total_payments,
+           sum(submitted) / {UNIT} AS total_submitted
     FROM {measured()}"""
 
 
 def _top_twenty(key: str, value: str, name: str) -> str:
-    return f"""SELECT (row_number() OVER (ORDER BY {value} DESC NULLS LAST, {key}))::INT AS rank_no, {key}, {value} / {UNIT} AS {name}
+    return f"""SELECT (row_number() OVER (ORDER BY {value} DESC NULLS LAST, {key}))::INT AS rank_no, {key},
+                      {value} / {UNIT} AS {name}
                {_per(key)} QUALIFY rank_no <= 20"""
 
 
@@ -179,9 +197,11 @@ DASHBOARD_TOP_PROVIDERS_BY_PAYMENT_SUM = _top_twenty("provider_id", "sum(paid)",
 def _histogram(measure: str) -> str:
     return f"""
         WITH spread AS (
-            SELECT {measure} AS n, min(n) OVER () AS low, max(n) OVER () - low AS width FROM {measured()} WHERE n IS NOT NULL),
+            SELECT {measure} AS n, min(n) OVER () AS low, max(n) OVER () - low AS width
+            FROM {measured()} WHERE n IS NOT NULL),
         bins AS (SELECT low, width, unnest(range(1, 11))::INT AS bin_no FROM (SELECT DISTINCT low, width FROM spread))
-        SELECT bin_no, (10 * low + (bin_no - 1) * width) / {10 * UNIT} AS bin_low, (10 * low + bin_no * width) / {10 * UNIT} AS bin_high,
+        SELECT bin_no, (10 * low + (bin_no - 1) * width) / {10 * UNIT} AS bin_low,
+               (10 * low + bin_no * width) / {10 * UNIT} AS bin_high,
                (SELECT count(*) FROM spread s
                 WHERE least(coalesce(10 * (n - s.low) // nullif(s.width, 0), 0) + 1, 10) = bin_no) AS row_count
         FROM bins"""
@@ -191,7 +211,8 @@ DASHBOARD_BENEFICIARY_HISTOGRAM = _histogram("benes")
 DASHBOARD_PAYMENT_HISTOGRAM = _histogram("paid")
 
 DASHBOARD_PROVIDER_PROCEDURE_TABLE = f"""
-    SELECT provider_id, procedure_code, sum(srvcs) / {UNIT} AS total_services, sum(benes) / {UNIT} AS total_beneficiaries,
+    SELECT provider_id, procedure_code, sum(srvcs) / {UNIT} AS total_services,
+           sum(benes) / {UNIT} AS total_beneficiaries,
            avg(submitted) / {UNIT} AS avg_submitted, avg(paid) / {UNIT} AS avg_payment
     {_per('provider_id, procedure_code')}"""
 
@@ -201,20 +222,26 @@ DASHBOARD_PROCEDURE_COST_SCATTER = f"""
     {_per('procedure_code')}"""
 
 DASHBOARD_PROVIDER_CONCENTRATION_SCATTER = f"""
-    SELECT provider_id, sum(benes) / {UNIT} AS total_beneficiaries, sum(srvcs) / {UNIT} AS total_services {_per('provider_id')}"""
+    SELECT provider_id, sum(benes) / {UNIT} AS total_beneficiaries,
+           sum(srvcs) / {UNIT} AS total_services {_per('provider_id')}"""
 
 PAID_TOTAL = f"sum(paid * srvcs) / {UNIT**2}"
 
 CURATED_SUMMARY_BY_YEAR = f"""
-    SELECT year, count(*) AS record_count, count(DISTINCT provider_id) AS provider_count, count(DISTINCT procedure_code) AS procedure_count,
-           sum(srvcs) / {UNIT} AS total_services, sum(submitted * srvcs) / {UNIT**2} AS total_submitted, {PAID_TOTAL} AS total_paid,
-           (SELECT {PAID_TOTAL} FROM {measured()} delivered WHERE delivered.year IS NOT DISTINCT FROM kept.year) AS raw_total_paid
+    SELECT year, count(*) AS record_count, count(DISTINCT provider_id) AS provider_count,
+           count(DISTINCT procedure_code) AS procedure_count,
+           sum(srvcs) / {UNIT} AS total_services, sum(submitted * srvcs) / {UNIT**2} AS total_submitted,
+           {PAID_TOTAL} AS total_paid,
+           (SELECT {PAID_TOTAL} FROM {measured()} delivered
+            WHERE delivered.year IS NOT DISTINCT FROM kept.year) AS raw_total_paid
     FROM {measured(curated())} kept GROUP BY year"""
 
 CURATED_PROVIDER_GROWTH = f"""
-    WITH yearly AS (SELECT provider_id, year, {PAID_TOTAL} AS revenue FROM {measured(curated())} WHERE year IS NOT NULL GROUP BY ALL)
+    WITH yearly AS (SELECT provider_id, year, {PAID_TOTAL} AS revenue
+                    FROM {measured(curated())} WHERE year IS NOT NULL GROUP BY ALL)
     SELECT later.*, earlier.revenue AS previous_revenue, later.revenue / nullif(earlier.revenue, 0) AS growth_factor
-    FROM yearly later LEFT JOIN yearly earlier ON earlier.provider_id = later.provider_id AND earlier.year = later.year - 1"""
+    FROM yearly later LEFT JOIN yearly earlier ON earlier.provider_id = later.provider_id
+        AND earlier.year = later.year - 1"""
 
 FEDERATED_BENCHMARK_BY_CATEGORY = f"""
     SELECT category, year, count(*) AS record_count, count(DISTINCT provider_id) AS provider_count,
@@ -226,17 +253,20 @@ FEDERATED_BENCHMARK_BY_CATEGORY = f"""
     GROUP BY category, year"""
 
 FEDERATED_ACCOUNT_OVERVIEW = f"""
-    SELECT account_id, npi, coalesce(invoices, 0) AS invoice_count, coalesce(amount, 0)::DECIMAL(28, 2) AS invoiced_amount,
+    SELECT account_id, npi, coalesce(invoices, 0) AS invoice_count,
+           coalesce(amount, 0)::DECIMAL(28, 2) AS invoiced_amount,
            coalesce(records, 0) AS service_records, latest_year, total_paid
     FROM accounts
-    LEFT JOIN (SELECT account_id, count(*) AS invoices, sum(amount) AS amount FROM {LATEST_INVOICES} GROUP BY ALL) USING (account_id)
+    LEFT JOIN (SELECT account_id, count(*) AS invoices, sum(amount) AS amount FROM {LATEST_INVOICES} GROUP BY ALL)
+        USING (account_id)
     LEFT JOIN (SELECT provider_id AS npi, count(*) AS records, max(year) AS latest_year, {PAID_TOTAL} AS total_paid
                FROM {measured(curated())} GROUP BY ALL) USING (npi)"""
 
 _BOARD = f"""
     counted AS (
         SELECT *, date_trunc('month', issued_on)::DATE AS month FROM {LATEST_INVOICES}
-        WHERE issued_on BETWEEN DATE '2000-01-01' AND {utc_day('extracted_at')} AND lower(trim(invoice_status, ' ')) IS DISTINCT FROM 'void'),
+        WHERE issued_on BETWEEN DATE '2000-01-01' AND {utc_day('extracted_at')}
+            AND lower(trim(invoice_status, ' ')) IS DISTINCT FROM 'void'),
     active AS (SELECT DISTINCT account_id, month FROM counted WHERE account_id IS NOT NULL)"""
 
 BOARD_SALES_BY_MONTH = f"""
@@ -246,7 +276,8 @@ BOARD_SALES_BY_MONTH = f"""
                coalesce(sum(amount), 0)::DECIMAL(28, 2) AS sales_amount
         FROM counted LEFT JOIN accounts USING (account_id) GROUP BY ALL)
     SELECT later.*, earlier.sales_amount AS previous_amount FROM sales later LEFT JOIN sales earlier
-    ON earlier.plan_name IS NOT DISTINCT FROM later.plan_name AND earlier.sales_month = later.sales_month - INTERVAL 1 MONTH"""
+    ON earlier.plan_name IS NOT DISTINCT FROM later.plan_name
+        AND earlier.sales_month = later.sales_month - INTERVAL 1 MONTH"""
 
 BOARD_COHORT_RETENTION = f"""
     WITH {_BOARD}, cohorts AS (SELECT account_id, min(month) AS cohort_month FROM active GROUP BY ALL)
@@ -259,9 +290,11 @@ BOARD_COHORT_RETENTION = f"""
 BOARD_MONTHLY_CHURN = f"""
     WITH {_BOARD}
     SELECT month AS activity_month, count(*) AS active_accounts, count(*) FILTER (churned) AS churned_accounts,
-           count(*) FILTER (churned AND seen_later) AS returned_accounts, churned_accounts / active_accounts AS churn_rate
+           count(*) FILTER (churned AND seen_later) AS returned_accounts,
+           churned_accounts / active_accounts AS churn_rate
     FROM (SELECT month,
-                 NOT EXISTS (SELECT 1 FROM active b WHERE b.account_id = a.account_id AND b.month = a.month + INTERVAL 1 MONTH) AS churned,
+                 NOT EXISTS (SELECT 1 FROM active b WHERE b.account_id = a.account_id
+                                 AND b.month = a.month + INTERVAL 1 MONTH) AS churned,
                  EXISTS (SELECT 1 FROM active b WHERE b.account_id = a.account_id AND b.month > a.month) AS seen_later
           FROM active a WHERE month < (SELECT max(month) FROM active))
     GROUP BY month"""

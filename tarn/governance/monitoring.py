@@ -1,13 +1,13 @@
-"""Watching the jobs themselves: failures, cost and data quality over time."""
+"""Watching the jobs themselves: failures, delays, cost and data quality over time."""
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.times import utc_month
+from tarn.functions.times import utc_date, utc_month
 from tarn.operators.columns import stack
 from tarn.operators.lookup import join_lookup
 from tarn.operators.sequence import with_streak
@@ -56,6 +56,21 @@ def failure_alarms(runs: DataFrame, page_after: int = 2) -> DataFrame:
     )
 
 
+def replication_lag(changes: DataFrame, late_after: timedelta = timedelta(hours=1)) -> DataFrame:
+    """Per UTC day of commit: how long changes took to land, and how many came late or more than once."""
+    lag_micros = F.unix_micros("landed_at") - F.unix_micros("committed_at")
+    per_change = changes.groupBy("change_seq", utc_date("committed_at").alias("commit_date")).agg(
+        F.count("*").alias("deliveries"), (F.min(lag_micros) / 1e6).alias("lag")
+    )
+    return per_change.groupBy("commit_date").agg(
+        F.count("*").alias("change_count"),
+        F.count_if(F.col("deliveries") > 1).alias("repeated_changes"),
+        F.count_if(F.col("lag") > late_after.total_seconds()).alias("late_changes"),
+        F.avg("lag").alias("mean_lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
+
+
 def costed_runs(runs: DataFrame) -> DataFrame:
     """The distinct successful runs whose cost is known, with `worker_seconds`."""
     usable = runs.where("run_state = 'SUCCEEDED' AND workers > 0 AND rows_read IS NOT NULL AND ended_at > started_at")

@@ -63,6 +63,11 @@ def job_failure_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.failure_alarms(read_table(spark, data_dir, "job_runs"))
 
 
+def db_replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the accounts' change feed ran behind its source on each day."""
+    return monitoring.replication_lag(read_table(spark, data_dir, "account_changes"))
+
+
 def job_cost_anomalies(spark: SparkSession, data_dir: str, since: datetime = utc("2025-11-01")) -> DataFrame:
     """Recent runs with the cost that their job's history predicts, flagged if they cost far more."""
     return monitoring.cost_anomalies(read_table(spark, data_dir, "job_runs"), since)

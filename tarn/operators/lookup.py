@@ -12,6 +12,9 @@ from tarn.operators.sizes import fits_broadcast, shuffle_width
 
 HOT_SHARE = 0.002
 
+# Salts are hashed to partitions, so it takes several per partition to fill them evenly.
+SALTS_PER_PARTITION = 8
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", skewed_like: DataFrame | None = None
@@ -35,7 +38,7 @@ def join_lookup(
     keys = (rows if skewed_like is None else skewed_like).selectExpr(f"{key_hash} AS key")
     hot = [f"{key}L" for key in keys.freqItems(["key"], HOT_SHARE).first()[0]]
     is_hot = F.expr(f"{key_hash} IN ({', '.join(hot)})" if hot else "FALSE")
-    ways = shuffle_width(rows)
+    ways = SALTS_PER_PARTITION * shuffle_width(rows)
     # The salt comes from a row's content and map task: a retried task repeats it, yet exact copies of one
     # row spread out.
     content = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]

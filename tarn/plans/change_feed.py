@@ -11,6 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.operators.columns import stack
+from tarn.operators.sequence import with_previous
 from tarn.session import side_by_side
 from tarn.sources.registry import Layout, RegisteredColumn
 from tarn.sources.replica import with_row_values
@@ -75,6 +77,25 @@ def live_rows(replica: VersionedTable, version: Version | None = None) -> DataFr
     return replica.read(version).drop("is_deleted", "landed_at")
 
 
+def row_history(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Every state that each row has had in the source, with its `change_seq`, `valid_from` and `valid_to`.
+
+    A state from the full load has no start, a current one has no end, and a delete only ends the state before
+    it. This answers what the source held at a time, where `backfill` answers what the replica had received.
+    """
+    change = ("change_seq", "committed_at", "op")
+    events = stack([snapshot, changes.select(*snapshot.columns, *change).distinct()])
+    # In this order the full load comes last, and a state's end is the time of the event before it.
+    newest_first = events.selectExpr("*", "change_seq IS NULL AS _is_full_load", "~change_seq AS _countdown")
+    paired = with_previous(newest_first, [key], ["_is_full_load", "_countdown"], ["committed_at"])
+    return paired.where("NOT op <=> 'D'").select(
+        *snapshot.columns,
+        "change_seq",
+        F.col("committed_at").alias("valid_from"),
+        F.col("previous.committed_at").alias("valid_to"),
+    )
+
+
 def apply_files(lake: Lake, run: Run, staged: DataFrame, source_table: str, layout: Layout) -> VersionedTable:
     """Upsert one table's staged CSV records into a typed replica by primary key, honouring deletes.
 

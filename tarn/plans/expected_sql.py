@@ -47,7 +47,8 @@ API_GATE_EACH_LOAD = f"""
                {status('records_passed', 'records_processed')} AS status
         FROM (SELECT landed_at, count(*) AS records_processed, count(*) FILTER (passes) AS records_passed
               FROM checked GROUP BY ALL)),
-    merged AS (SELECT record_id, landed_at FROM checked JOIN loads USING (landed_at) WHERE passes AND status <> 'FAILED')
+    merged AS (SELECT record_id, landed_at FROM checked JOIN loads USING (landed_at) WHERE passes
+                   AND status <> 'FAILED')
     SELECT *, (SELECT count(DISTINCT record_id) FROM merged WHERE merged.landed_at <= loads.landed_at) AS curated_rows
     FROM loads"""
 
@@ -66,7 +67,8 @@ CURATED_SNAPSHOT_DIFF = f"""
        OR {' OR '.join(f'earlier.{name} IS DISTINCT FROM later.{name}' for name in MEASURES.split(', '))}"""
 
 CURATED_COMMIT_LOG = f"""
-    SELECT landed_at AS committed_at, (row_number() OVER (ORDER BY landed_at))::INT AS version_no, count(*) AS source_rows,
+    SELECT landed_at AS committed_at, (row_number() OVER (ORDER BY landed_at))::INT AS version_no,
+           count(*) AS source_rows,
            count(DISTINCT record_id) FILTER (landed_at = first_at) AS inserted_rows,
            count(DISTINCT record_id) FILTER (landed_at > first_at) AS updated_rows,
            (sum(inserted_rows) OVER (ORDER BY landed_at))::BIGINT AS table_rows
@@ -110,11 +112,13 @@ DB_DATA_QUALITY = f"""
     SELECT source_table, count(*) AS total_records, count(*) AS passed_records, 0::BIGINT AS failed_records,
            sum(width - list_count(fields))::BIGINT AS null_count, 100::DECIMAL(5, 2) AS pass_rate,
            '2025-11-20' AS execution_date, epoch(TIMESTAMP '2026-02-18 01:00:00')::BIGINT AS ttl_timestamp
-    FROM (SELECT *, max(len(fields)) OVER (PARTITION BY source_table) AS width FROM {REPLICA_RECORDS} WHERE fields IS NOT NULL)
+    FROM (SELECT *, max(len(fields)) OVER (PARTITION BY source_table) AS width
+          FROM {REPLICA_RECORDS} WHERE fields IS NOT NULL)
     GROUP BY source_table"""
 
 DB_STAGED_TO_CURATED = f"""
-    SELECT source_table, record_id, file_path, record_no, len(fields)::INT AS field_count, landed_at AS ingestion_timestamp
+    SELECT source_table, record_id, file_path, record_no, len(fields)::INT AS field_count,
+           landed_at AS ingestion_timestamp
     FROM {REPLICA_WINNERS}"""
 
 DB_CHAIN_RUN = f"""
@@ -139,6 +143,12 @@ DB_APPLY_CHANGES = _accounts_after("TRUE")
 
 DB_REPLICA_AS_OF = _accounts_after(f"landed_at <= {AS_OF}")
 
+DB_ACCOUNT_HISTORY = """
+    SELECT * EXCLUDE (op, committed_at), committed_at AS valid_from,
+           lead(committed_at) OVER (PARTITION BY account_id ORDER BY change_seq NULLS FIRST) AS valid_to
+    FROM (SELECT * FROM accounts UNION ALL BY NAME SELECT DISTINCT * EXCLUDE (landed_at) FROM account_changes)
+    QUALIFY op IS DISTINCT FROM 'D'"""
+
 
 def _typed(text: str, data_type: str) -> str:
     return f"CASE WHEN {has_form(text, repr(data_type))} THEN TRY_CAST({text} AS {data_type}) END"
@@ -159,12 +169,14 @@ DB_PAYMENTS_BY_PRIMARY_KEY = f"""
 
 DB_INCREMENTAL_BY_TIMESTAMP = """
     WITH RECURSIVE runs AS (
-        SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS run_no FROM invoice_extracts GROUP BY extracted_at),
+        SELECT extracted_at, row_number() OVER (ORDER BY extracted_at) AS run_no
+        FROM invoice_extracts GROUP BY extracted_at),
     marks AS (
         SELECT 1::BIGINT AS run_no, NULL::TIMESTAMPTZ AS mark
         UNION ALL
         SELECT run_no + 1, coalesce((SELECT max(updated_at) FROM invoice_extracts e
-                                     WHERE e.extracted_at = runs.extracted_at AND (mark IS NULL OR updated_at > mark)), mark)
+                                     WHERE e.extracted_at = runs.extracted_at AND (mark IS NULL OR updated_at > mark)),
+                                     mark)
         FROM marks JOIN runs USING (run_no))
     SELECT invoice_extracts.* FROM invoice_extracts JOIN runs USING (extracted_at) JOIN marks USING (run_no)
     WHERE mark IS NULL OR updated_at > mark
@@ -180,12 +192,14 @@ DB_MISSED_UPDATES = f"""
         SELECT * EXCLUDE (extracted_at) FROM {LATEST_INVOICES}
         EXCEPT SELECT * EXCLUDE (extracted_at) FROM ({DB_INCREMENTAL_BY_TIMESTAMP})))"""
 
-DB_UPSERT_BY_EVENT_DATE = f"SELECT *, coalesce(issued_on, {utc_day('extracted_at')}) AS event_date FROM {LATEST_INVOICES}"
+DB_UPSERT_BY_EVENT_DATE = f"""
+    SELECT *, coalesce(issued_on, {utc_day('extracted_at')}) AS event_date FROM {LATEST_INVOICES}"""
 
 DB_ONBOARD_TABLES = " UNION ALL ".join(
     f"""SELECT '{table}' AS table_name, count(*) AS staged_rows, count(*) FILTER ({passes}) AS passed_rows,
                staged_rows - passed_rows AS failed_rows,
-               (SELECT coalesce(list_sum([*COLUMNS(*)]), 0)::BIGINT FROM (SELECT count(*) - count(COLUMNS(*)) FROM {table})) AS null_count,
+               (SELECT coalesce(list_sum([*COLUMNS(*)]), 0)::BIGINT
+                FROM (SELECT count(*) - count(COLUMNS(*)) FROM {table})) AS null_count,
                (SELECT count(*) FROM (SELECT DISTINCT {key} FROM {table} WHERE {passes})) AS curated_rows
         FROM {table}"""
     for table, key, passes in (
@@ -199,7 +213,8 @@ DB_ONBOARD_TABLES = " UNION ALL ".join(
 def chain_outcomes(api_rows: str) -> str:
     """Per source, its status and the rows in each zone."""
     return f"""
-        SELECT 'public-api' AS source, count(*) AS raw, raw AS staged, count(*) FILTER (passes) AS passed, raw - passed AS failed,
+        SELECT 'public-api' AS source, count(*) AS raw, raw AS staged, count(*) FILTER (passes) AS passed,
+               raw - passed AS failed,
                CASE WHEN raw > 0 AND 100 * passed >= 80 * raw THEN 'success' ELSE 'failed' END AS status,
                CASE WHEN status = 'success' THEN count(DISTINCT record_id) FILTER (passes) ELSE 0 END AS curated
         FROM {flagged(api_rows)}
@@ -217,7 +232,8 @@ ETL_DAILY_MASTER_RUN = f"""
     FROM ({chain_outcomes(f'(SELECT * REPLACE ({FOUR_DIGIT_YEAR}) FROM landed_records)')})
     UNPIVOT (row_count FOR zone_name IN (raw, staged, passed, failed, curated))"""
 
-UPLOAD_RAW_TO_STAGED = f"WITH {UPLOADS} SELECT file_path, line_no::INT AS line_no, column_name, field_value FROM upload_values"
+UPLOAD_RAW_TO_STAGED = f"""
+    WITH {UPLOADS} SELECT file_path, line_no::INT AS line_no, column_name, field_value FROM upload_values"""
 
 UPLOAD_REGISTRY_CHECK = f"""
     WITH {UPLOADS},
@@ -228,13 +244,16 @@ UPLOAD_REGISTRY_CHECK = f"""
         LEFT JOIN upload_values named
                ON (named.file_path, named.line_no, named.column_name) = (l.file_path, l.line_no, r.column_name)
         LEFT JOIN upload_values renamed
-               ON renamed.file_path = l.file_path AND renamed.line_no = l.line_no AND renamed.column_name = r.former_name)
+               ON renamed.file_path = l.file_path AND renamed.line_no = l.line_no
+                   AND renamed.column_name = r.former_name)
     SELECT *, bad_lines + missing_values + type_errors = 0 AS accepted FROM (SELECT file_path,
            (SELECT count(*) FROM upload_lines l WHERE l.file_path = f.file_path AND is_good) AS good_lines,
            (SELECT count(*) FROM upload_lines l WHERE l.file_path = f.file_path AND NOT is_good) AS bad_lines,
-           (SELECT count(*) FROM cells c WHERE c.file_path = f.file_path AND required AND text IS NULL) AS missing_values,
+           (SELECT count(*) FROM cells c WHERE c.file_path = f.file_path AND required
+                AND text IS NULL) AS missing_values,
            (SELECT count(*) FROM cells c
-            WHERE c.file_path = f.file_path AND text IS NOT NULL AND NOT {has_form('text', 'data_type')}) AS type_errors,
+            WHERE c.file_path = f.file_path AND text IS NOT NULL
+                AND NOT {has_form('text', 'data_type')}) AS type_errors,
            (SELECT count(DISTINCT column_name) FROM upload_values v WHERE v.file_path = f.file_path AND NOT EXISTS (
                 SELECT 1 FROM registered r WHERE v.column_name IN (r.column_name, r.former_name))) AS unknown_columns
     FROM upload_files f WHERE file_path LIKE '%.csv' OR file_path LIKE '%.json')"""
@@ -252,7 +271,8 @@ UPLOAD_STAGED_TO_CURATED = f"""
                {_referral_value('procedure_code', 'string')}, {_referral_value('referred_on', 'date')},
                {_referral_value('units', 'double')}, {_referral_value('billed_amount', 'double', 'amount')},
                {_referral_value('fax', 'string')}, {_referral_value('channel', 'string')},
-               {_referral_value('remark', 'string')}, {_referral_value('urgent', 'boolean')}, file_path, landed_at, line_no
+               {_referral_value('remark', 'string')}, {_referral_value('urgent', 'boolean')}, file_path, landed_at,
+               line_no
         FROM upload_values GROUP BY file_path, landed_at, line_no)
     SELECT * EXCLUDE (landed_at, line_no) FROM typed WHERE referral_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY referral_id ORDER BY landed_at DESC, file_path DESC, line_no DESC) = 1"""

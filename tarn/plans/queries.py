@@ -254,6 +254,12 @@ def db_replica_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_
     return change_feed.live_rows(replica, replica.versions.as_of(instant))
 
 
+def db_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state that each account has had, with the period in which it held."""
+    snapshot, changes = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes")
+    return change_feed.row_history(snapshot, changes, "account_id")
+
+
 def db_payments_by_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments table as it stands in the source, rebuilt with its types from the replicated files."""
     staged = valid_records(parse_records(read_table(spark, data_dir, "replica_records")))

@@ -18,6 +18,7 @@ PASS_MARK = 95
 GATE_MARK = 80
 RETENTION_SECONDS = 90 * 86_400
 
+RECORD_COUNTS = ("records_processed", "records_passed")
 VIOLATION_COUNTS = ("null_violations", "financial_violations", "beneficiary_violations", "negative_violations")
 
 # `subject` tells apart the rows of one run: a source table, a load or a rule.
@@ -62,8 +63,7 @@ def trail_rows(entries: DataFrame) -> DataFrame:
         "job_name",
         "subject",
         run_date().alias("execution_date"),
-        "records_processed",
-        "records_passed",
+        *RECORD_COUNTS,
         F.expr("records_processed - records_passed AS records_failed"),
         F.expr(f"{ROUNDED_SCORE} AS quality_score"),
         F.expr(f"{STATUS} AS status"),
@@ -98,6 +98,15 @@ def by_date(trail: DataFrame, first_day: str, last_day: str) -> DataFrame:
     return trail.where(run_date().between(first_day, last_day))
 
 
+def daily_trend(trail: DataFrame) -> DataFrame:
+    """Per run date: the runs of each status, the share of records that passed, and the rules they broke."""
+    days = trail.groupBy(run_date().alias("run_date")).agg(
+        *(F.expr(f"count_if({STATUS} = '{name.upper()}') AS {name}_runs") for name in ("passed", "warning", "failed")),
+        *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in (*RECORD_COUNTS, *VIOLATION_COUNTS)),
+    )
+    return days.withColumn("quality_score", F.expr(SCORE))
+
+
 def purge_expired(trail: VersionedTable, now: datetime) -> None:
     """Remove the rows that expired before `now`; months without such rows aren't rewritten."""
     first_second_to_keep = -(-to_micros(now) // 1_000_000)

@@ -107,6 +107,11 @@ def audit_lookup(
     )
 
 
+def audit_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit trail's dashboard: statuses, pass rate and violations day by day."""
+    return audit.daily_trend(read_table(spark, data_dir, "quality_audit"))
+
+
 def audit_expire(spark: SparkSession, data_dir: str, now: datetime = utc("2025-11-20 01:00")) -> DataFrame:
     """Store the audit trail, remove the rows that have expired by `now`, and return the rest."""
     trail = Lake.scratch(spark).table(audit.AUDIT_TRAIL)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
-from tarn.functions.json_text import json_array
+from tarn.functions.json_text import json_objects
 from tarn.operators.columns import computed_once, distinct_names, stack, with_missing_columns
 from tarn.operators.lookup import join_lookup
 from tarn.operators.sizes import spread
@@ -34,7 +34,7 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
 
     The outcome is 'full' if the fetch goes on after the page, else the reason why it stops there.
     """
-    records = f"IF(http_status = 200, {json_array('body', 'map<string,string>')}, NULL)"
+    records = f"IF(http_status = 200, {json_objects('body')}, NULL)"
     return computed_once(spread(pages), records=records).selectExpr(
         *FETCH,
         "page_no",
@@ -47,8 +47,8 @@ def summarize_pages(pages: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def fetch_outcomes(summary: DataFrame) -> DataFrame:
-    """Per fetch: `pages_kept`, `stop_reason`, and whether it is the latest one with records.
+def fetch_outcomes(summary: DataFrame, complete_only: bool = False) -> DataFrame:
+    """Per fetch: `pages_kept`, `stop_reason`, and whether it is the latest (complete) one with records.
 
     Each page vouches for itself and asks for its successor, so the first page that nobody vouches
     for as full is a plain minimum. No task has to put a long fetch in order.
@@ -69,13 +69,14 @@ def fetch_outcomes(summary: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(page_no, outcome, record_count)) AS stop"))
     )
     has_records = F.expr("stop.page_no > 0 OR (stop.outcome = 'complete' AND stop.record_count > 0)")
+    may_land = has_records & (F.col("stop.outcome") == "complete") if complete_only else has_records
     # This window holds one row per time that the data set was fetched.
-    latest_with_records = F.max(F.when(has_records, F.col("fetched_at"))).over(Window.partitionBy("dataset_id", "year"))
+    latest = F.max(F.when(may_land, F.col("fetched_at"))).over(Window.partitionBy("dataset_id", "year"))
     return stops.select(
         *FETCH,
         F.expr("stop.page_no + IF(stop.outcome = 'complete', 1, 0) AS pages_kept"),
         F.col("stop.outcome").alias("stop_reason"),
-        F.col("fetched_at").eqNullSafe(latest_with_records).alias("is_landed"),
+        F.col("fetched_at").eqNullSafe(latest).alias("is_landed"),
     )
 
 
@@ -99,9 +100,7 @@ def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> No
     `complete_only` keeps it from replacing a whole data set with a truncated one.
     """
     summary = materialize(summarize_pages(pages), "page-summary")
-    landed = fetch_outcomes(summary).where("is_landed")
-    if complete_only:
-        landed = landed.where("stop_reason = 'complete'")
+    landed = fetch_outcomes(summary, complete_only).where("is_landed")
     landed = materialize(landed.selectExpr(*FETCH, "pages_kept", _FOLDER), "landed-fetches")
 
     def kept(rows: DataFrame) -> DataFrame:

@@ -93,8 +93,10 @@ def curated(where: str = "TRUE") -> str:
         QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY {order}) = 1)"""
 
 
-VIOLATIONS = """count(*) FILTER (null_flag = 1) AS null_violations, count(*) FILTER (order_flag = 1) AS financial_violations,
-    count(*) FILTER (count_flag = 1) AS beneficiary_violations, count(*) FILTER (sign_flag = 1) AS negative_violations"""
+VIOLATIONS = """count(*) FILTER (null_flag = 1) AS null_violations,
+count(*) FILTER (order_flag = 1) AS financial_violations,
+    count(*) FILTER (count_flag = 1) AS beneficiary_violations,
+    count(*) FILTER (sign_flag = 1) AS negative_violations"""
 
 REPLICA_RECORDS = f"""(SELECT *, CASE WHEN fields IS NOT NULL
         THEN md5(coalesce(array_to_string([f FOR f IN fields IF f IS NOT NULL], '|'), '')) END AS record_id
@@ -166,7 +168,8 @@ UPLOADS = rf"""
     upload_lines AS (SELECT *, coalesce(len(names) = len(texts), FALSE) AS is_good FROM split_lines),
     upload_values AS (
         SELECT * FROM (
-            SELECT file_path, sender, landed_at, line_no, lower(trim(coalesce(name, ''), ' ')) AS column_name, field_value
+            SELECT file_path, sender, landed_at, line_no, lower(trim(coalesce(name, ''), ' ')) AS column_name,
+                   field_value
             FROM (SELECT *, unnest(names) AS name, unnest(texts) AS field_value, generate_subscripts(names, 1) AS place
                   FROM upload_lines WHERE is_good)
             QUALIFY row_number() OVER (PARTITION BY file_path, line_no, column_name ORDER BY place DESC) = 1)

@@ -37,7 +37,7 @@ class Lake:
         return cls(spark, root, catalog_name(root.rsplit("/", 1)[1]))
 
     def __post_init__(self):
-        location = literal(f"{self.root}/catalog")
+        location = literal(Files(self.spark).qualified(f"{self.root}/catalog"))
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
 
     def name(self, relation: str) -> str:

@@ -222,20 +222,20 @@ class VersionedTable:
         return [f"{self._data}/{folder}" for folder in sorted(earlier - kept)]
 
     def publish(self) -> None:
-        """If the newest version is settled, register it as `<name>__v<number>` and make `<name>` show it.
+        """Register the newest settled version as `<name>__v<number>`, and make `<name>` show it.
 
         A catalog can't move several partitions at once, but it can redefine a view at once, so SQL readers
         always see one whole version. A commit that slips in meanwhile is published in turn.
         """
         shown = 0
-        while self.database and (head := self.versions.head()).number > shown and not head.pending:
-            view, schema = f"{quoted(self.database)}.{quoted(self.spec.name)}", StructType.fromJson(head.schema)
-            table = f"{quoted(self.database)}.{quoted(f'{self.spec.name}__v{head.number}')}"
-            folders = {self._partition_value(folder): f"{self._data}/{folder}" for folder in head.settled}
+        while self.database and (version := self.versions.last(lambda each: not each.pending)).number > shown:
+            view, schema = f"{quoted(self.database)}.{quoted(self.spec.name)}", StructType.fromJson(version.schema)
+            table = f"{quoted(self.database)}.{quoted(f'{self.spec.name}__v{version.number}')}"
+            folders = {self._partition_value(folder): f"{self._data}/{folder}" for folder in version.settled}
             register_folders(self.spark, table, schema, self.spec.partition_by, folders, f"{self.path}/empty")
             columns = ", ".join(map(quoted, schema.names))
             define_view(self.spark, view, f"SELECT {columns} FROM {table} WHERE {self.spec.visible}")
-            shown = head.number
+            shown = version.number
 
     def _partition_value(self, folder: str) -> str | None:
         return partition_values(folder).get(self.spec.partition_by)

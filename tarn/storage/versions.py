@@ -64,6 +64,13 @@ class Versions:
             limit *= 2
         return self.get(bisect_left(range(limit), True, lo=limit // 2 + 1, hi=limit, key=is_unused) - 1)
 
+    def last(self, condition: Callable[[Version], bool]) -> Version:
+        """The newest version that meets `condition`; version 0 if none does."""
+        version = self.head()
+        while version.number and not condition(version):
+            version = self.get(version.number - 1)
+        return version
+
     def all(self) -> list[Version]:
         """Every version, oldest first."""
         return [self.get(number) for number in range(1, self.head().number + 1)]

@@ -28,7 +28,7 @@ class Run:
     since: datetime | None = None
 
     def __post_init__(self):
-        if not re.fullmatch(r"[A-Za-z0-9_.-]+", self.id):
+        if not re.fullmatch(r"[A-Za-z0-9][A-Za-z0-9_.-]*", self.id):
             raise ValueError(f"A run id names a folder; use letters, digits, '_', '.' and '-', not {self.id!r}.")
 
 
@@ -68,8 +68,8 @@ class Zone:
     def read(self, run: Run | None = None) -> DataFrame:
         """The rows of one run, or of all, with `run_id` and the columns of every run read."""
         run_ids = [run.id] if run else self.run_ids()
-        if not run_ids:
-            raise FileNotFoundError(f"No run has written to {self.path} yet.")
+        if not run_ids or not self._files.exists(self._receipt(run_ids[0])):
+            raise FileNotFoundError(f"{self.path} holds nothing of {f'run {run.id}' if run else 'any run'}.")
         fields: dict[str, StructField] = {}
         for run_id in run_ids:
             for each in StructType.fromJson(self._files.published_json(self._receipt(run_id))["schema"]):

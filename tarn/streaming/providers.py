@@ -87,9 +87,7 @@ def refresh_totals(lake: Lake, delivered: DataFrame, every: str | None = None) -
 
     def refresh(batch: DataFrame, run: Run) -> None:
         table.merge(PROVIDER_RULES.passing(batch), once=(job, run.id))
-        merge = table.versions.head()
-        while merge.operation != "merge":
-            merge = table.versions.get(merge.number - 1)
+        merge = table.versions.last(lambda version: version.operation == "merge")
         update_totals = partial(merge_batch, totals, _difference(table, merge), job, run)
         side_by_side(lake.spark, [update_totals, table.settle_if_due])
 
