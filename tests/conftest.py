@@ -5,12 +5,14 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tarn.session import local_session
+from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
@@ -18,6 +20,8 @@ from tests.odd_tables import write_empty_tables, write_odd_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
+        # A failed task is tried once more, as it would be on a cluster.
+        "spark.master": "local[8, 2]",
         "spark.sql.shuffle.partitions": "4",
         # The tests' queries are over before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
@@ -46,6 +50,18 @@ def lake(spark) -> Lake:
     return Lake.scratch(spark)
 
 
+@pytest.fixture
+def odd(spark, tables) -> Callable[[str], DataFrame]:
+    """Read one of the awkward tables."""
+    return partial(read_table, spark, tables["odd"])
+
+
+@pytest.fixture
+def no_broadcast(settings) -> None:
+    """Make every table count as too large to broadcast."""
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture
 def settings(spark) -> Iterator[Callable[[dict[str, str]], None]]:
     """Change session settings for one test."""

@@ -16,10 +16,30 @@ from tarn.sources.providers import API_FIELDS
 START = datetime(2025, 11, 10, 1, tzinfo=timezone.utc)
 
 # Deliberately corrupted text and numbers.
-TEXTS = [None, "", " ", "plain", " padded ", 'say "hi"', "a,b", "back\\slash", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr",
-         "#hash", "﻿mark", "é", "é", "\U0001f33f", "～", "NULL", "\\N", '"', '""', "tab\t", "x" * 20_000]
-NOT_NUMBERS = [None, "", " ", "N/A", "NaN", "Infinity", "1,234.50", "$12", "1.2.3", "1e", "0x10", "1d", "1_0", "\t5", "5\n", "１２", "."]
-ODD_NUMBERS = ["0", "-0.004", "-0.005", "+5", " 7 ", ".5", "5.", "2.675", "0.125", "1e2", "25E-1", "007", "9999999999.995", "123456789012"]
+TEXTS = [
+    None, "", " ", "plain", " padded ", 'say "hi"', "a,b", "back\\slash", '\\"', "two\nlines", "cr\r\nlf", "lone\rcr",
+    "#hash", "\ufeffmark", "é", "e\u0301", "\U0001f33f", "～", "NULL", "\\N", '"', '""', "tab\t", "x" * 20_000,
+]
+NOT_NUMBERS = [
+    None, "", " ", "N/A", "NaN", "Infinity", "1,234.50", "$12", "1.2.3", "1e", "0x10", "1d", "1_0", "\t5", "5\n",
+    "１２", ".",
+]
+ODD_NUMBERS = [
+    "0",
+    "-0.004",
+    "-0.005",
+    "+5",
+    " 7 ",
+    ".5",
+    "5.",
+    "2.675",
+    "0.125",
+    "1e2",
+    "25E-1",
+    "007",
+    "9999999999.995",
+    "123456789012",
+]
 
 
 def write_odd_tables(schemas_from: str, folder: Path) -> None:
@@ -55,7 +75,9 @@ def provider_services(chance):
     rows = []
     for _ in range(900):
         day = chance.randrange(10)
-        npi = chance.choice(["8000000001"] * 12 + [f"9{each}" for each in range(20)] + [None, "", " 91", "8000000001|A"])
+        npi = chance.choice(
+            ["8000000001"] * 12 + [f"9{each}" for each in range(20)] + [None, "", " 91", "8000000001|A"]
+        )
         code = chance.choice(["X1001"] * 8 + ["00001", "A", "a", "B", "C", "D", "A|F", "", None])
         year = chance.choice([2013, 2014, 2015, 2017, 2013 + day, None, 999])
         texts = [chance.choice(TEXTS[:-1]) for _ in range(4)]
@@ -67,11 +89,22 @@ def provider_services(chance):
         return (npi, name, None, None, code, None, place, *measures, year, START + timedelta(days=day))
 
     # Different business keys with one hash, also across years and providers.
-    rows += [row("77", "A", "2020", None, 1), row("77", "A", None, 2020, 7), row("78", "A", None, 2021, 1), row("78", "A", "2021", None, 8)]
+    rows += [
+        row("77", "A", "2020", None, 1),
+        row("77", "A", None, 2020, 7),
+        row("78", "A", None, 2021, 1),
+        row("78", "A", "2021", None, 8),
+    ]
     rows += [row("8000000001", "Q|R", "F", 2013, 0), row("8000000001|Q", "R", "F", 2013, 2)]
     # Ties within a load, decided by code point; a provider without any number; totals that cancel.
-    rows += [row("79", "A", "F", 2013, 1, (str(place), "9", "3", "2", "1"), name) for place, name in enumerate(TEXTS[-9:])]
-    rows += [row("80", "Z", "F", 2014, 2, ("x",) * 5), row("81", "Y", "F", 2014, 2, ("0",) * 5), row("81", "Y", "F", 2015, 2)]
+    rows += [
+        row("79", "A", "F", 2013, 1, (str(place), "9", "3", "2", "1"), name) for place, name in enumerate(TEXTS[-9:])
+    ]
+    rows += [
+        row("80", "Z", "F", 2014, 2, ("x",) * 5),
+        row("81", "Y", "F", 2014, 2, ("0",) * 5),
+        row("81", "Y", "F", 2015, 2),
+    ]
     rows += [row("82", "W", "F", 2016, 4, (value, "20", value, value, value)) for value in ODD_NUMBERS + NOT_NUMBERS]
     return _with_copies(chance, rows)
 
@@ -80,14 +113,32 @@ def api_pages(chance):
     def body(count):
         records = []
         for _ in range(count):
-            values = [chance.choice(["91", "92", "93", " 94"]), chance.choice(["A", "00001", *TEXTS[1:12]]), "F", *_measures(chance, 0.02)]
-            members = list(zip(API_FIELDS, values)) + chance.sample([("year", "1"), ("a.b`c", "x"), ("tot_benes", "9"), ("", "y")], 1)
+            values = [
+                chance.choice(["91", "92", "93", " 94"]),
+                chance.choice(["A", "00001", *TEXTS[1:12]]),
+                "F",
+                *_measures(chance, 0.02),
+            ]
+            extra = chance.sample([("year", "1"), ("a.b`c", "x"), ("tot_benes", "9"), ("", "y")], 1)
+            members = list(zip(API_FIELDS, values)) + extra
             chance.shuffle(members)
             records.append(dict(members[: chance.choice([9] * 20 + [8])]))
         return json.dumps(records, ensure_ascii=chance.random() < 0.5)
 
-    broken = [(None, None), (503, body(3)), (200, None), (200, ""), (200, '{"a": "b"}'), (200, body(3)[:-5]), (200, "[1, 2, 3]"),
-              (200, "[null]"), (200, body(3) + "]"), (200, "[[]]"), (200, "null"), (200, "[{'a': 'b'}]")]
+    broken = [
+        (None, None),
+        (503, body(3)),
+        (200, None),
+        (200, ""),
+        (200, '{"a": "b"}'),
+        (200, body(3)[:-5]),
+        (200, "[1, 2, 3]"),
+        (200, "[null]"),
+        (200, body(3) + "]"),
+        (200, "[[]]"),
+        (200, "null"),
+        (200, "[{'a': 'b'}]"),
+    ]
     rows = []
     for dataset in range(30):
         for day in chance.sample(range(5), chance.randint(1, 3)):
@@ -95,16 +146,35 @@ def api_pages(chance):
                 usual = (200, body(chance.choice([3, 3, 3, 3, 4, 2, 0])))
                 status, text = chance.choice(broken) if chance.random() < 0.2 else usual
                 if chance.random() < 0.9:
-                    rows.append((dataset % 25, 2013 + dataset // 5, START + timedelta(days=day, microseconds=day), page_no, 3, status, text))
+                    rows.append(
+                        (
+                            dataset % 25,
+                            2013 + dataset // 5,
+                            START + timedelta(days=day, microseconds=day),
+                            page_no,
+                            3,
+                            status,
+                            text,
+                        ),
+                    )
     return _with_copies(chance, rows)
 
 
 def replica_records(chance):
-    texts = ["", " ", ",", '""', '"",""', "1,,a", "1,a,", "1|a", '"1","a"', '1,"a""b"', '1,"a,b"', '1,"a\r\nb"', "1,a\nb", "1,a\r", '1,"a',
-             '1,a"b', '1,"a"b', '1, "a"', "1,\\", '1,"\\"', "1,\U0001f33f", '1,"' + 'x""' * 9000 + '"', "007,2025-02-30,1.,TRUE",
-             "U,5,2024-02-29,-0.5,true,2025-01-01 23:59:59", "5,2024-02-29,1,false,2025-01-01 24:00:00", "D", "-0,1234567890123456789"]
+    texts = [
+        "", " ", ",", '""', '"",""', "1,,a", "1,a,", "1|a", '"1","a"', '1,"a""b"', '1,"a,b"', '1,"a\r\nb"', "1,a\nb",
+        "1,a\r", '1,"a', '1,a"b', '1,"a"b', '1, "a"', "1,\\", '1,"\\"', "1,\U0001f33f", '1,"' + 'x""' * 9000 + '"',
+        "007,2025-02-30,1.,TRUE", "U,5,2024-02-29,-0.5,true,2025-01-01 23:59:59",
+        "5,2024-02-29,1,false,2025-01-01 24:00:00", "D", "-0,1234567890123456789",
+    ]
     return [
-        (f"raw/{table}/{name}.csv", record_no, table, START + timedelta(days=chance.choice([day, day, 9 - day])), chance.choice(texts))
+        (
+            f"raw/{table}/{name}.csv",
+            record_no,
+            table,
+            START + timedelta(days=chance.choice([day, day, 9 - day])),
+            chance.choice(texts),
+        )
         for table in ("billing/payments", "odd name/a=b%2F'c", "007", "billing_payments")
         for day, name in ((0, "LOAD1"), (3, "LOAD/x"), (6, "2025"), (6, "～"), (6, "\U0001f33f"))
         for record_no in range(1, 25)
@@ -115,9 +185,18 @@ def _account(chance, account_id):
     email = chance.choice([None, "", "a@example.test", " A@Example.TEST ", "É@example.test"])
     region = chance.choice([None, "north", " North ", "EAST", "east\t", "south"])
     fee = chance.choice([None, Decimal("0.10"), Decimal("9999999999.99")])
-    return (account_id, chance.choice([None, "8000000001", "8000000001", "91", "80", "0"]), chance.choice(TEXTS[1:]), email,
-            chance.choice(TEXTS), region, chance.choice([None, "basic", "Basic"]), fee, START - timedelta(microseconds=account_id),
-            chance.choice(TEXTS))
+    return (
+        account_id,
+        chance.choice([None, "8000000001", "8000000001", "91", "80", "0"]),
+        chance.choice(TEXTS[1:]),
+        email,
+        chance.choice(TEXTS),
+        region,
+        chance.choice([None, "basic", "Basic"]),
+        fee,
+        START - timedelta(microseconds=account_id),
+        chance.choice(TEXTS),
+    )
 
 
 def accounts(chance):
@@ -139,29 +218,73 @@ def invoice_extracts(chance):
         for invoice_id in chance.sample(range(300), 60):
             issued = date(2024, 10, 1) + timedelta(days=chance.randrange(420))
             issued = chance.choice([issued] * 9 + [None, date(1970, 1, 1), date(2099, 1, 1)])
-            updated = None if day == 0 or chance.random() < 0.1 else START + timedelta(days=chance.randint(day - 3, day))
-            rows.append((invoice_id, chance.choice([1, None, chance.randint(1, 70), chance.randint(1, 20)]), issued,
-                         chance.choice([None, issued, date(2025, 6, 1)]), chance.choice([None, Decimal("-1.05"), Decimal("9999999999.99")]),
-                         chance.choice([None, "open", "paid", "void", " VOID ", "Paid"]), updated, START + timedelta(days=day)))
+            is_undated = day == 0 or chance.random() < 0.1
+            updated = None if is_undated else START + timedelta(days=chance.randint(day - 3, day))
+            rows.append(
+                (
+                    invoice_id,
+                    chance.choice([1, None, chance.randint(1, 70), chance.randint(1, 20)]),
+                    issued,
+                    chance.choice([None, issued, date(2025, 6, 1)]),
+                    chance.choice([None, Decimal("-1.05"), Decimal("9999999999.99")]),
+                    chance.choice([None, "open", "paid", "void", " VOID ", "Paid"]),
+                    updated,
+                    START + timedelta(days=day),
+                ),
+            )
     return _with_copies(chance, rows)
 
 
 def upload_files(chance):
-    headers = ["referral_id,npi,referred_on,units,amount", " Referral_ID ,NPI,referred_on,Units,billed_amount", "referral_id,npi,units,UNITS,x",
-               'referral_id,"a,b",urgent,amount,billed_amount', 'referral_id,"npi', "referral_id,npi,referred_on,,fax"]
-    values = ["", "1", "2", "3", "007", "1.50", "-0", "2024-02-29", "2025-02-29", "true", "TRUE", " 4", '"5"', '"a,""b"""', '""', 'a"b']
-    objects = ['{"referral_id": 1, "npi": "9", "referred_on": "2025-01-01", "units": 1.50, "urgent": true}', "{}", "[1]", "7", "{'a': 1}", " ",
-               '{"referral_id": "2", "Amount": 1e3, " amount ": 2.10, "remark": "a\\"b\\u00e9\\n"}', '{"referral_id": 3, "npi": "8", "npi": null}',
-               '{"referral_id": 4.0, "fax": "", "units": -0}', '{"referral_id": 5', '{"referral_id": 5} {"referral_id": 6}', '{"a": 1}}']
-    rows = [("drop/empty.csv", "a", START, ""), ("drop/empty.json", "a", START, "\n"), ("drop/mark.csv", "a", START, "﻿"),
-            ("drop/clean.csv", "b", START, "referral_id,npi,referred_on,extra\n9,1,2025-01-01,x")]
+    headers = [
+        "referral_id,npi,referred_on,units,amount",
+        " Referral_ID ,NPI,referred_on,Units,billed_amount",
+        "referral_id,npi,units,UNITS,x",
+        'referral_id,"a,b",urgent,amount,billed_amount',
+        'referral_id,"npi',
+        "referral_id,npi,referred_on,,fax",
+    ]
+    values = [
+        "", "1", "2", "3", "007", "1.50", "-0", "2024-02-29", "2025-02-29", "true", "TRUE", " 4", '"5"', '"a,""b"""',
+        '""', 'a"b',
+    ]
+    objects = [
+        '{"referral_id": 1, "npi": "9", "referred_on": "2025-01-01", "units": 1.50, "urgent": true}',
+        "{}",
+        "[1]",
+        "7",
+        "{'a': 1}",
+        " ",
+        '{"referral_id": "2", "Amount": 1e3, " amount ": 2.10, "remark": "a\\"b\\u00e9\\n"}',
+        '{"referral_id": 3, "npi": "8", "npi": null}',
+        '{"referral_id": 4.0, "fax": "", "units": -0}',
+        '{"referral_id": 5',
+        '{"referral_id": 5} {"referral_id": 6}',
+        '{"a": 1}}',
+    ]
+    rows = [
+        ("drop/empty.csv", "a", START, ""),
+        ("drop/empty.json", "a", START, "\n"),
+        ("drop/mark.csv", "a", START, "\ufeff"),
+        ("drop/clean.csv", "b", START, "referral_id,npi,referred_on,extra\n9,1,2025-01-01,x"),
+    ]
     for number in range(60):
         suffix = chance.choice([".csv", ".csv", ".json", ".json", ".csv.tmp", ".CSV"])
-        records = [",".join(chance.choices(values, k=chance.choice([5, 5, 5, 5, 4]))) for _ in range(chance.randrange(6))]
-        lines = chance.choices(objects, k=chance.randrange(6)) if suffix == ".json" else [chance.choice(headers), *records]
+        records = [
+            ",".join(chance.choices(values, k=chance.choice([5, 5, 5, 5, 4]))) for _ in range(chance.randrange(6))
+        ]
+        is_json = suffix == ".json"
+        lines = chance.choices(objects, k=chance.randrange(6)) if is_json else [chance.choice(headers), *records]
         lines.insert(chance.randint(0, len(lines)), "")
-        content = chance.choice(["", "﻿"]) + chance.choice(["\n", "\r\n"]).join(lines)
-        rows.append((f"drop/{number}{suffix}", chance.choice(["a", "a", "a", "A", "b"]), START + timedelta(days=chance.randrange(9)), content))
+        content = chance.choice(["", "\ufeff"]) + chance.choice(["\n", "\r\n"]).join(lines)
+        rows.append(
+            (
+                f"drop/{number}{suffix}",
+                chance.choice(["a", "a", "a", "A", "b"]),
+                START + timedelta(days=chance.randrange(9)),
+                content,
+            ),
+        )
     return rows
 
 
@@ -169,11 +292,23 @@ def quality_audit(chance):
     rows = {}
     for number in range(300):
         run_id = chance.choice(["public_api_quality", "public_api_quality", "other", f"run-{number}"])
-        at = datetime(2025, 8, 22, 1, tzinfo=timezone.utc) + timedelta(days=chance.randint(-3, 90), microseconds=chance.choice([0, -1, 1]))
-        processed, passed = chance.choice([(0, 0), (100, 95), (100, 80), (100000, 94999), (100000, 79999), (3, 1), (3, 2), (7, 7)])
+        at = datetime(2025, 8, 22, 1, tzinfo=timezone.utc)
+        at += timedelta(days=chance.randint(-3, 90), microseconds=chance.choice([0, -1, 1]))
+        processed, passed = chance.choice(
+            [(0, 0), (100, 95), (100, 80), (100000, 94999), (100000, 79999), (3, 1), (3, 2), (7, 7)]
+        )
         violations = [chance.choice([None, 0, 1, 2]) for _ in range(4)]
-        rows[run_id, at] = (run_id, at, chance.choice([None, None, "2025-11-10", "2025-11-16x", ""]), chance.choice([None, None, "other"]),
-                            processed, passed, *violations, None, chance.choice([None, None, 1763600400, 1763600399]))
+        rows[run_id, at] = (
+            run_id,
+            at,
+            chance.choice([None, None, "2025-11-10", "2025-11-16x", ""]),
+            chance.choice([None, None, "other"]),
+            processed,
+            passed,
+            *violations,
+            None,
+            chance.choice([None, None, 1763600400, 1763600399]),
+        )
     return list(rows.values())
 
 
@@ -181,27 +316,65 @@ def job_runs(chance):
     names = ["raw/a", "raw/b", "raw/c", "RAW/d", "", "s:x", *(f"mart/{number}" for number in range(14))]
 
     def datasets():
-        return chance.choice([None, [], [None], *(chance.choices([*names, None], k=size) for size in (1, 1, 1, 1, 1, 2, 2, 8))])
+        return chance.choice(
+            [None, [], [None], *(chance.choices([*names, None], k=size) for size in (1, 1, 1, 1, 1, 2, 2, 8))]
+        )
 
     rows = []
     for run_id in range(120):
-        started = datetime(2025, 11, 1, tzinfo=timezone.utc) + timedelta(days=chance.randint(-40, 10), microseconds=chance.choice([0, -1]))
-        ended = chance.choice([None, started, started - timedelta(hours=1), *[started + timedelta(seconds=chance.uniform(50, 70))] * 6])
+        started = datetime(2025, 11, 1, tzinfo=timezone.utc)
+        started += timedelta(days=chance.randint(-40, 10), microseconds=chance.choice([0, -1]))
+        ended = chance.choice(
+            [None, started, started - timedelta(hours=1), *[started + timedelta(seconds=chance.uniform(50, 70))] * 6]
+        )
         state = chance.choice(["SUCCEEDED"] * 4 + ["FAILED", "TIMEOUT", "RUNNING", "succeeded"])
-        rows.append((run_id, f"job-{chance.randrange(20)}", chance.choice([1, 2]), state, started, ended, chance.choice([None, 0, 2, 2, 4, 4]),
-                     chance.choice([None, 0, 100, 5000]), datasets(), datasets(), None))
+        rows.append(
+            (
+                run_id,
+                f"job-{chance.randrange(20)}",
+                chance.choice([1, 2]),
+                state,
+                started,
+                ended,
+                chance.choice([None, 0, 2, 2, 4, 4]),
+                chance.choice([None, 0, 100, 5000]),
+                datasets(),
+                datasets(),
+                None,
+            ),
+        )
     return _with_copies(chance, rows)
 
 
 def procedure_mart(chance):
-    return [("X1001", "visit", Decimal("80.05")), ("A", None, Decimal("1.00")), ("B", "lab", None), ("C", "free", Decimal(0)), ("unused", "x", None)]
+    return [
+        ("X1001", "visit", Decimal("80.05")),
+        ("A", None, Decimal("1.00")),
+        ("B", "lab", None),
+        ("C", "free", Decimal(0)),
+        ("unused", "x", None),
+    ]
 
 
 def catalog_columns(chance):
-    tags = [("npi", "public", None), ("contact_name", "pii", "sales"), ("email", "PUBLIC", "sales"), ("region", "public", "Sales"),
-            ("plan_name", "internal", "finance"), ("monthly_fee", None, None), ("account_id", "pii", None), ("gone", "public", "sales")]
-    referrals = [("referral_id", "bigint", True, None), ("npi", "string", True, None), ("referred_on", "date", False, None),
-                 ("billed_amount", "double", False, "amount"), ("urgent", "boolean", False, None), ("it's {odd}", "uuid", False, None)]
+    tags = [
+        ("npi", "public", None),
+        ("contact_name", "pii", "sales"),
+        ("email", "PUBLIC", "sales"),
+        ("region", "public", "Sales"),
+        ("plan_name", "internal", "finance"),
+        ("monthly_fee", None, None),
+        ("account_id", "pii", None),
+        ("gone", "public", "sales"),
+    ]
+    referrals = [
+        ("referral_id", "bigint", True, None),
+        ("npi", "string", True, None),
+        ("referred_on", "date", False, None),
+        ("billed_amount", "double", False, "amount"),
+        ("urgent", "boolean", False, None),
+        ("it's {odd}", "uuid", False, None),
+    ]
     types = ["bigint", "date", "double", "boolean", "timestamp", "uuid", "string"]
     return (
         [("accounts", name, 1, "string", False, None, *tag) for name, *tag in tags]
@@ -212,11 +385,21 @@ def catalog_columns(chance):
 
 
 def customer(chance):
-    return [{"c_custkey": key, "c_name": chance.choice([None, "", "name"]), "c_acctbal": chance.choice([None, 1.5])} for key in range(20)]
+    return [
+        {"c_custkey": key, "c_name": chance.choice([None, "", "name"]), "c_acctbal": chance.choice([None, 1.5])}
+        for key in range(20)
+    ]
 
 
 def orders(chance):
-    return [{"o_orderkey": key, "o_custkey": chance.choice([None, 1]), "o_orderdate": chance.choice([None, datetime(1995, 1, 1)])} for key in range(20)]
+    return [
+        {
+            "o_orderkey": key,
+            "o_custkey": chance.choice([None, 1]),
+            "o_orderdate": chance.choice([None, datetime(1995, 1, 1)]),
+        }
+        for key in range(20)
+    ]
 
 
 def lineitem(chance):

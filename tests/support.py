@@ -5,12 +5,14 @@ from __future__ import annotations
 import math
 from datetime import datetime, timezone
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tarn.operators.columns import literal_rows
+from tarn.sources.providers import IDS, MEASURES, TEXT_COLUMNS
 
 
 def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
@@ -19,6 +21,29 @@ def frame(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return literal_rows(spark, [dict(zip(empty.columns, row, strict=True)) for row in rows], schema)
 
 
+def day(number: int) -> datetime:
+    """The start of a day in November 2025."""
+    return datetime(2025, 11, number, tzinfo=timezone.utc)
+
+
+def providers(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One delivered provider row per entry: a row that passes all rules, with the entry's values put in."""
+    usual = dict(zip((*IDS, *MEASURES.values()), ("1", "A", "F", "1", "2", "30", "20", "10")))
+    schema = ", ".join([*(f"{name} string" for name in TEXT_COLUMNS), "year int", "landed_at timestamp"])
+    return literal_rows(spark, [{**usual, "year": 2020, "landed_at": day(10), **each} for each in changes], schema)
+
+
+def local(uri: str) -> Path:
+    """The path of a `file:` URI."""
+    return Path(unquote(urlparse(uri).path))
+
+
+def put_file(uri: str, content: str | bytes) -> None:
+    """Write a file, making its folders first."""
+    local(uri).parent.mkdir(parents=True, exist_ok=True)
+    local(uri).write_bytes(content.encode() if isinstance(content, str) else content)
+
+
 def tuples(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows in their order, with instants in UTC."""
     columns = [[_plain(value) for value in column.to_pylist()] for column in _as_arrow(table).columns]

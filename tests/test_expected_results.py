@@ -6,17 +6,15 @@ from importlib import import_module
 
 import pytest
 
+from tarn.cli import QUERIES
 from tests.support import assert_same, expected
 
 
 def _cases():
-    for package in ("plans", "quality", "analytics", "governance"):
-        statements = vars(import_module(f"tarn.{package}.expected_sql"))
-        for name, query in vars(import_module(f"tarn.{package}.queries")).items():
-            if callable(query) and name.islower() and name.upper() in statements and query.__module__.endswith(
-                "queries"
-            ):
-                yield pytest.param(query, statements[name.upper()], id=name)
+    for name, query in QUERIES.items():
+        statements = import_module(query.__module__.replace(".queries", ".expected_sql"))
+        if sql := getattr(statements, name.upper(), None):
+            yield pytest.param(query, sql, id=name)
 
 
 @pytest.mark.parametrize("dataset", ["small", "odd", "empty"])
