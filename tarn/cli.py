@@ -17,8 +17,9 @@ from tarn.analytics import dashboard, kpi
 from tarn.analytics import queries as analytics_queries
 from tarn.functions.keys import register_sql_functions
 from tarn.functions.times import utc
+from tarn.governance import masking
 from tarn.governance import queries as governance_queries
-from tarn.plans import api_chain, db_chain, flows, full_load, onboarding, upload_chain
+from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, full_load, onboarding, upload_chain
 from tarn.plans import queries as batch_queries
 from tarn.quality import alerts, audit
 from tarn.quality import queries as quality_queries
@@ -27,10 +28,12 @@ from tarn.sources.api_client import fetch_pages
 from tarn.sources.api_pages import land_pages
 from tarn.sources.jdbc import Database
 from tarn.sources.providers import API, PROVIDERS
+from tarn.sources.registry import registered_columns
 from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
+from tarn.storage.table import TableSpec
 from tarn.storage.zone import Run
-from tarn.streaming import monitor, providers, replication, uploads
+from tarn.streaming import monitor, providers, raw_zone, replication, uploads
 from tarn.streaming.batches import arriving_files
 
 log = logging.getLogger(__name__)
@@ -50,6 +53,11 @@ STREAMS = {
     "uploads": uploads.ingest_files,
     "quality-monitor": monitor.follow_audit_trail,
 }
+FOLLOWERS = {
+    "api": raw_zone.follow_api_files,
+    "db": raw_zone.follow_database_files,
+    "uploads": raw_zone.follow_uploads,
+}
 
 # A job takes the lake and the run. Its further parameters are these options, required unless they have a default.
 OPTIONS = {
@@ -64,6 +72,13 @@ OPTIONS = {
     "output": {"help": "the folder to write to"},
     "start": {"help": "the first instant to take back", "type": utc},
     "end": {"help": "the first instant to keep again", "type": utc},
+    "table": {"help": "the table's name in the lake"},
+    "key": {"help": "the columns of its primary key", "nargs": "+"},
+    "snapshot": {"help": "the full load, as Parquet"},
+    "changes": {"help": "the change feed, as Parquet with change_seq, op and the table's columns"},
+    "extracted": {"help": "the extracts, as Parquet with updated_at and extracted_at"},
+    "registry": {"help": "the registered columns with their tags, as Parquet"},
+    "source": {"choices": FOLLOWERS},
     "feed": {"choices": STREAMS},
     "inbox": {"help": "the folder in which Parquet files arrive; it must hold one already"},
     "every": {"help": "keep running, with a batch this often, such as '5 minutes'"},
@@ -162,6 +177,25 @@ def db_run(lake: Lake, run: Run) -> None:
     db_chain.run_db_chain(lake, run)
 
 
+@job
+def db_replicate(
+    lake: Lake, run: Run, table: str, key: list[str], snapshot: str | None = None, changes: str | None = None
+) -> None:
+    """Write a table's full load, apply its change feed by primary key, or do both."""
+    if not snapshot and not changes:
+        raise ValueError("Give a snapshot, changes or both.")
+    mode = "full-load-and-cdc" if snapshot and changes else "full-load" if snapshot else "cdc"
+    inputs = (lake.spark.read.parquet(path) if path else None for path in (snapshot, changes))
+    change_feed.replicate(change_feed.replica_table(lake, table, *key), *inputs, mode)
+
+
+@job
+def db_increments(lake: Lake, run: Run, table: str, key: list[str], extracted: str) -> None:
+    """Upsert the extracted rows that were updated after the newest one taken so far."""
+    target = lake.table(TableSpec(table, tuple(key), order_by=("extracted_at",)))
+    extracts.load_increments(target, lake.spark.read.parquet(extracted))
+
+
 @job
 def uploads_run(lake: Lake, run: Run) -> None:
     """Stage the dropped CSV and JSON files and upsert them into the referrals table."""
@@ -189,6 +223,12 @@ def refresh_dashboard(lake: Lake, run: Run) -> None:
     dashboard.refresh_dataset(lake, lake.table(PROVIDERS).read())
 
 
+@job
+def deploy_roles(lake: Lake, run: Run, table: str, key: list[str], registry: str) -> None:
+    """Publish a masked view of a catalog table for each role. Its key is always shown."""
+    masking.publish_role_views(lake, table, registered_columns(lake.spark.read.parquet(registry), table), key)
+
+
 @job
 def raise_alerts(lake: Lake, run: Run) -> None:
     """Store an alert for each audited run under the pass mark."""
@@ -207,9 +247,15 @@ def undo(lake: Lake, run: Run, start: datetime, end: datetime) -> None:
     lake.table(PROVIDERS).undo(start, end)
 
 
+@job
+def follow(lake: Lake, run: Run, source: str, every: str | None = None) -> None:
+    """Take the raw files that are new since the last time through their source's chain."""
+    FOLLOWERS[source](lake, every).awaitTermination()
+
+
 @job
 def stream(lake: Lake, run: Run, feed: str, inbox: str, every: str | None = None) -> None:
-    """Process the files that have arrived since the stream last ran."""
+    """Run one streaming step on the Parquet files that have arrived in an inbox since the last time."""
     arriving = arriving_files(lake.spark, inbox, lake.spark.read.parquet(inbox).schema)
     STREAMS[feed](lake, arriving, every).awaitTermination()
 

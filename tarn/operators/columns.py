@@ -7,6 +7,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,13 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def counts_side_by_side(by: str, frames: Mapping[str, DataFrame]) -> DataFrame:
+    """Per value of `by`, null included, each frame's number of rows under its name. One shuffle and no join."""
+    tagged = stack(rows.select(by, F.lit(place).alias("_frame")) for place, rows in enumerate(frames.values()))
+    counts = (F.count_if(F.col("_frame") == place).alias(name) for place, name in enumerate(frames))
+    return tagged.groupBy(by).agg(*counts)
+
+
 def literal_rows(spark: SparkSession, rows: Sequence[Mapping], schema: str | StructType) -> DataFrame:
     """A few rows held by the application, such as counts or statuses, as one partition."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema

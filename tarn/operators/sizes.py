@@ -24,11 +24,13 @@ def shuffle_width(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(documents: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Deal a small input of rows that are costly to parse over the cores. A large one is left as it is.
 
     Thousands of whole files or pages compress into one Parquet row group, which only one task can read.
+    `sized_like` names the stored rows that `rows` were cut from.
     """
-    size, cores = estimated_bytes(documents), documents.sparkSession.sparkContext.defaultParallelism
+    size = estimated_bytes(rows if sized_like is None else sized_like)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // MIN_TASK_BYTES)
-    return documents.repartition(tasks) if tasks > 1 and size < cores * MAX_TASK_BYTES else documents
+    return rows.repartition(tasks) if tasks > 1 and size < cores * MAX_TASK_BYTES else rows

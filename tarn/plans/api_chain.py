@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.keys import year_in_path
-from tarn.operators.columns import literal_rows, stack, with_missing_columns
+from tarn.operators.columns import counts_side_by_side, literal_rows, with_missing_columns
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
@@ -39,10 +40,10 @@ class CheckResult:
             raise QualityGateError(f"{self.passed} of {self.processed} rows passed; {audit.GATE_MARK}% are needed.")
 
 
-def read_raw(lake: Lake, run: Run) -> DataFrame:
-    """The raw files as staged rows: all their columns, the year from the path, a key and a load time."""
+def read_raw(lake: Lake, run: Run, paths: Sequence[str] | None = None) -> DataFrame:
+    """The raw zone, or `paths`, as staged rows: all columns, the year from the path, a key and a load time."""
     added = ("year", "record_id", "ingestion_timestamp", "run_id")
-    rows = read_with_headers(lake.spark, [lake.raw(API)], added, run.since)
+    rows = read_with_headers(lake.spark, lake.raw_paths(API) if paths is None else paths, added, run.since)
     rows = with_missing_columns(rows, (*IDS, *MEASURES.values()))
     dated = rows.withColumn("year", F.expr(year_in_path("source_path")))
     return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))
@@ -120,14 +121,12 @@ def checked_rows(lake: Lake) -> DataFrame:
 
 def zone_counts_by_year(lake: Lake, **other_rows: DataFrame) -> DataFrame:
     """Per year, the rows that each zone and the provider table hold, and those in `other_rows`."""
-    table = lake.table(PROVIDERS)
-    staged = lake.staged(API).read()
-    held = {
-        "staged_rows": staged,
-        "passed_rows": lake.passed(API).read(),
-        "failed_rows": lake.quarantine(API).read(),
-        "curated_rows": table.read() if table.exists() else staged.limit(0),
-        **other_rows,
+    places = {
+        "staged_rows": lake.staged(API),
+        "passed_rows": lake.passed(API),
+        "failed_rows": lake.quarantine(API),
+        "curated_rows": lake.table(PROVIDERS),
     }
-    tagged = stack(rows.select("year", F.lit(name).alias("place")) for name, rows in held.items())
-    return tagged.groupBy("year").agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in held))
+    nothing = literal_rows(lake.spark, [], "year int")
+    held = {name: place.read() if place.exists() else nothing for name, place in places.items()}
+    return counts_side_by_side("year", held | other_rows)

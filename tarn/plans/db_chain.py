@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.keys import record_key
 from tarn.functions.sql_text import catalog_name, literal
-from tarn.operators.columns import distinct_names, stack
+from tarn.operators.columns import counts_side_by_side, distinct_names
 from tarn.quality import audit
 from tarn.session import side_by_side
 from tarn.sources.replica import DATABASE, invalid_records, parse_records, read_records, valid_records
@@ -47,7 +47,9 @@ def stage(lake: Lake, run: Run, records: DataFrame | None = None) -> int:
 
     Returns the number of records read.
     """
-    parsed = parse_records(read_records(lake.spark, lake.raw(DATABASE), run.since) if records is None else records)
+    if records is None:
+        records = read_records(lake.spark, lake.raw_paths(DATABASE), run.since)
+    parsed = parse_records(records)
     valid, invalid = side_by_side(
         lake.spark,
         [
@@ -111,9 +113,7 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
         "passed_rows": lake.passed(DATABASE).read(),
         "curated_rows": lake.table(REPLICATED).read(),
     }
-    tagged = stack(rows.select("source_table", F.lit(name).alias("place")) for name, rows in held.items())
-    counts = tagged.groupBy("source_table").agg(*(F.expr(f"count_if(place = '{name}') AS {name}") for name in held))
-    return counts.selectExpr(
+    return counts_side_by_side("source_table", held).selectExpr(
         "source_table",
         "invalid_records + staged_rows AS raw_records",
         *held,

@@ -53,7 +53,7 @@ def stage(lake: Lake, run: Run, files: DataFrame | None = None) -> int:
 
     Returns the number of lines staged.
     """
-    lines = parse_lines(read_uploads(lake.spark, lake.raw(UPLOADS), run.since) if files is None else files)
+    lines = parse_lines(read_uploads(lake.spark, lake.raw_paths(UPLOADS), run.since) if files is None else files)
     good, bad = side_by_side(
         lake.spark,
         [

@@ -124,7 +124,7 @@ def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> No
 
 def read_landed(spark: SparkSession, *folders: str) -> DataFrame:
     """The records that `land_pages` wrote: their fetch, and a lower-case text column per key."""
-    rows = read_with_headers(spark, folders)
+    rows = read_with_headers(spark, Files(spark).existing(*folders))
     rows = with_missing_columns(rows, ["dataset_id", "fetched_at", *(name.lower() for name in API_FIELDS)])
     year = F.expr("substring_index(substring_index(source_path, '/year=', -1), '/', 1)")
     fetch = F.col("dataset_id").cast("bigint"), year.cast("int"), F.col("fetched_at").cast("timestamp")

@@ -11,13 +11,14 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarn.operators.columns import distinct_names, literal_rows, stack
-from tarn.storage.files import Files, listing_options
+from tarn.storage.files import Files, listing_options, without_wildcards
 
 # RFC 4180. Spark's defaults would trim spaces, treat backslashes as escapes and drop microseconds.
 DIALECT = {
@@ -45,33 +46,32 @@ class Header(NamedTuple):
 
 
 def read_with_headers(
-    spark: SparkSession, folders: Sequence[str], reserved: Sequence[str] = (), since: datetime | None = None
+    spark: SparkSession, paths: Sequence[str], reserved: Sequence[str] = (), since: datetime | None = None
 ) -> DataFrame:
-    """The CSV files under `folders` as text, with lower-case column names and their `source_path`.
+    """The CSV files in or under `paths` as text, with lower-case column names and their `source_path`.
 
     Spark would apply the first file's header to all files by position, mixing up columns when a later
     delivery adds or reorders some. So files are grouped by their own header, and each group is one scan.
     Empty fields are null. A column named like one in `reserved` gets a number appended.
     """
     files, listing = Files(spark), listing_options(since)
-    folders = [folder for folder in folders if files.exists(folder)]
-    uris = sorted(spark.read.options(**listing).text(folders).inputFiles())
+    uris = sorted(spark.read.options(**listing).text(list(paths)).inputFiles())
     groups = _by_header(files, uris)
 
-    def scan(header: Header, paths: Sequence[str]) -> DataFrame:
+    def scan(header: Header, inputs: Sequence[str]) -> DataFrame:
         names = distinct_names(header.names, ("source_path", *reserved))
         reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
         options = {**READ_OPTIONS, **listing, "header": "true", "lineSep": header.line_end}
-        return reader.options(**options).csv(list(paths)).withColumn("source_path", F.col("_metadata.file_path"))
+        return reader.options(**options).csv(list(inputs)).withColumn("source_path", F.col("_metadata.file_path"))
 
     if not groups:
         return literal_rows(spark, [], "source_path string")
     # Folders are listed faster than single files, but a file that has just arrived may have another header.
     if len(groups) == 1:
-        whole = scan(next(iter(groups)), folders)
+        whole = scan(next(iter(groups)), paths)
         if sorted(whole.inputFiles()) == uris:
             return whole
-    return stack(scan(header, [files.path_of(uri) for uri in group]) for header, group in groups.items())
+    return stack(scan(header, [without_wildcards(unquote(uri)) for uri in group]) for header, group in groups.items())
 
 
 def _by_header(files: Files, uris: Sequence[str]) -> dict[Header, list[str]]:

@@ -21,6 +21,14 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
         spark.sql(f"ALTER VIEW {name} AS {query}")
 
 
+def unregister_older(spark: SparkSession, database: str, prefix: str, keep: int) -> None:
+    """Of the external tables named `<prefix><number>`, forget all but the `keep` highest. Their files stay."""
+    listed = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE {literal(prefix + '*')}").collect()
+    suffixes = (row.tableName[len(prefix) :] for row in listed)
+    for number in sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())[:-keep]:
+        spark.sql(f"DROP TABLE IF EXISTS {quoted(database)}.{quoted(f'{prefix}{number}')}")
+
+
 def register_folders(
     spark: SparkSession,
     table: str,

@@ -18,6 +18,11 @@ def listing_options(since: datetime | None = None) -> dict[str, str]:
     return {"recursiveFileLookup": "true", **({"modifiedAfter": since.isoformat()} if since else {})}
 
 
+def without_wildcards(path: str) -> str:
+    """`path` in a form in which Spark's readers take every character literally."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def partition_values(folder: str) -> dict[str, str | None]:
     """The values that a path such as `year=2020/month=7` gives its partition columns."""
     pairs = (part.split("=", 1) for part in folder.split("/") if "=" in part)
@@ -44,15 +49,13 @@ class Files:
         system, location = self._locate(path)
         return system.makeQualified(location).toString()
 
-    @staticmethod
-    def path_of(uri: str) -> str:
-        """A file's URI, as Spark reports it, in the form that Spark's readers take."""
-        return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
-
     def exists(self, path: str) -> bool:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def existing(self, *paths: str) -> list[str]:
+        return list(filter(self.exists, paths))
+
     def size(self, folder: str) -> int:
         """The bytes in all files under `folder`."""
         system, location = self._locate(folder)

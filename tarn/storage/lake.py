@@ -48,6 +48,10 @@ class Lake:
         """The folder in which a source's files land."""
         return f"{self.root}/raw/{source.name}"
 
+    def raw_paths(self, source: Source) -> list[str]:
+        """That folder as a list of paths to read, which is empty until something has landed."""
+        return Files(self.spark).existing(self.raw(source))
+
     def staged(self, source: Source) -> Zone:
         """Parsed rows with their key and load time."""
         return self._zone(f"staged/{source.name}", source)

@@ -26,7 +26,7 @@ from pyspark.sql.types import StructType
 from tarn.functions.sql_text import column, quoted
 from tarn.functions.times import to_micros
 from tarn.operators.merge import Combine, latest_per_key, sharing_key, upsert
-from tarn.storage.catalog import define_view, register_folders
+from tarn.storage.catalog import define_view, register_folders, unregister_older
 from tarn.storage.files import Files, partition_values
 from tarn.storage.versions import Version, Versions
 from tarn.storage.work import write_parquet
@@ -39,6 +39,9 @@ MAX_REWRITE_FACTOR = 10
 CHEAP_REWRITE_BYTES = 256 << 20
 MAX_PENDING_BATCHES = 32
 
+# How many versions keep a name of their own in the catalog. `as_of` reaches all of them.
+NAMED_VERSIONS = 10
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -236,6 +239,8 @@ class VersionedTable:
             columns = ", ".join(map(quoted, schema.names))
             define_view(self.spark, view, f"SELECT {columns} FROM {table} WHERE {self.spec.visible}")
             shown = version.number
+        if shown > NAMED_VERSIONS:
+            unregister_older(self.spark, self.database, f"{self.spec.name}__v", NAMED_VERSIONS)
 
     def _partition_value(self, folder: str) -> str | None:
         return partition_values(folder).get(self.spec.partition_by)

@@ -60,6 +60,9 @@ class Zone:
         receipt = self._receipt(run.id)
         return self._files.published_json(receipt)["counts"] if self._files.exists(receipt) else None
 
+    def exists(self) -> bool:
+        return bool(self.run_ids())
+
     def run_ids(self) -> list[str]:
         """The runs that have finished writing."""
         receipts = self._files.glob(self.path, "run_id=*/_receipt")

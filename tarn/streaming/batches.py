@@ -18,6 +18,9 @@ from tarn.storage.lake import Lake
 from tarn.storage.table import VersionedTable
 from tarn.storage.zone import Run
 
+# By default Spark ignores a file that is a week older than the newest one.
+ANY_AGE = {"maxFileAge": "36500d"}
+
 
 def arriving_files(
     spark: SparkSession,
@@ -26,11 +29,8 @@ def arriving_files(
     file_format: str = "parquet",
     max_batch_bytes: int = 64 << 30,
 ) -> DataFrame:
-    """The files in `folder` that the stream hasn't processed yet, a backlog cut into bounded batches.
-
-    The age limit is lifted: by default Spark ignores a file that is a week older than the newest.
-    """
-    options = {"maxBytesPerTrigger": max_batch_bytes, "maxFileAge": "36500d"}
+    """The files in `folder` that the stream hasn't processed yet, a backlog cut into bounded batches."""
+    options = {"maxBytesPerTrigger": max_batch_bytes, **ANY_AGE}
     return spark.readStream.options(**options).load(folder, file_format, schema)
 
 

@@ -8,10 +8,12 @@ from dataclasses import replace
 import pytest
 
 from tarn import cli
+from tarn.plans.expected_sql import DB_APPLY_CHANGES, DB_INCREMENTAL_BY_TIMESTAMP
 from tarn.sources.providers import API, API_FIELDS, PROVIDERS
 from tarn.sources.replica import DATABASE
+from tarn.sources.tables import table_path
 from tarn.sources.uploads import UPLOADS
-from tests.support import providers, put_file, rows_of
+from tests.support import assert_same, expected, providers, put_file, rows_of
 
 
 @pytest.fixture
@@ -60,6 +62,21 @@ def test_tables_are_onboarded_and_queried_from_a_folder(lake, tarn, tables, tmp_
     assert lake.spark.read.parquet(output).count() == 1
 
 
+def test_replicas_are_loaded_and_masked(lake, tarn, tables):
+    accounts, changes, registry, invoices = (
+        table_path(tables["odd"], name)
+        for name in ("accounts", "account_changes", "catalog_columns", "invoice_extracts")
+    )
+    table = ("--table", "accounts", "--key", "account_id")
+    assert tarn("db-replicate", *table, "--snapshot", accounts, "--changes", changes) == 0
+    assert tarn("deploy-roles", *table, "--registry", registry) == 0
+    assert tarn("db-increments", "--table", "invoices", "--key", "invoice_id", "--extracted", invoices) == 0
+    masked = lake.spark.table(lake.name("accounts_for_analyst")).select("account_id", "npi", "email")
+    wanted = f"SELECT account_id, npi, NULL::VARCHAR AS email FROM ({DB_APPLY_CHANGES})"
+    assert_same(masked, expected(wanted, tables["odd"]))
+    assert_same(lake.spark.table(lake.name("invoices")), expected(DB_INCREMENTAL_BY_TIMESTAMP, tables["odd"]))
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

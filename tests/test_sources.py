@@ -37,7 +37,7 @@ def test_each_csv_file_is_read_by_its_own_header(lake):
     put_file(f"{folder}/deep [1]/b.csv", "\ufeff B ,a,Year\r\n3,4,5\r\n")
     put_file(f"{folder}/c.csv.gz", gzip.compress(b'b,a\n6,""'))
     put_file(f"{folder}/empty.csv", "")
-    rows = read_with_headers(lake.spark, [folder, f"{folder}-absent"], reserved=["year"])
+    rows = read_with_headers(lake.spark, [folder], reserved=["year"])
     wanted = [(None, "6", None), ("1", " two\nlines", None), ("4", "3", "5")]
     assert rows_of(rows.select("a", "b", "year_2")) == wanted
 
@@ -103,7 +103,7 @@ def test_a_request_reports_failures_instead_of_raising(monkeypatch):
 
 def test_replicated_files_are_split_into_numbered_records(lake):
     put_file(f"{lake.root}/raw/billing/payments/LOAD1.csv", '1,"two\nlines"\r\n\n3,a"b\n4,last')
-    records = read_records(lake.spark, f"{lake.root}/raw")
+    records = read_records(lake.spark, [f"{lake.root}/raw"])
     assert rows_of(records.select("record_no", "record_text", "source_table")) == [
         (number, text, "billing/payments") for number, text in enumerate(['1,"two\nlines"', "", '3,a"b', "4,last"], 1)
     ]
@@ -113,7 +113,7 @@ def test_dropped_files_give_good_and_bad_lines(lake):
     put_file(f"{lake.root}/raw/clinic/a.csv", "\ufeff\r\n ID ,x,X\r\n1,first,last\r\n2,first,\r\n3\r\n")
     put_file(f"{lake.root}/raw/lab/b.json", '{"Id": 4, "x": 1.50, "y": null}\n[]')
     put_file(f"{lake.root}/raw/lab/c.tmp", "id\n5")
-    lines = parse_lines(read_uploads(lake.spark, f"{lake.root}/raw"))
+    lines = parse_lines(read_uploads(lake.spark, [f"{lake.root}/raw"]))
     assert rows_of(good_lines(lines).select("sender", "line_no", "fields")) == [
         ("clinic", 3, [("id", "1"), ("x", "last")]),
         ("clinic", 4, [("id", "2")]),

@@ -136,6 +136,17 @@ def test_only_replaced_folders_are_obsolete(lake, things):
     assert not obsolete & {local(uri).parent for uri in table.read().inputFiles()}
 
 
+def test_old_versions_lose_their_catalog_name_but_not_their_rows(lake, things, monkeypatch):
+    monkeypatch.setattr("tarn.storage.table.NAMED_VERSIONS", 2)
+    table = lake.table(SPEC)
+    for number in (1, 2, 3):
+        table.overwrite(things((number, "a", 1)))
+    names = sorted(each.name for each in lake.spark.catalog.listTables(lake.database))
+    assert names == ["things", "things__v2", "things__v3"]
+    assert kinds(lake.spark.table(lake.name("things__v2"))) == [(2, "a")]
+    assert kinds(table.read(table.versions.get(1))) == [(1, "a")]
+
+
 def test_readers_see_only_whole_batches_while_jobs_merge_at_once(lake):
     def write(writer: int) -> None:
         rows = lake.spark.range(100).selectExpr("id", "string(id % 2) AS kind", f"{writer} AS at")

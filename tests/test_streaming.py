@@ -12,10 +12,11 @@ from tarn.plans import api_chain, change_feed, history, upload_chain
 from tarn.plans import expected_sql as batch_sql
 from tarn.quality.alerts import IS_ALERT, scored_runs
 from tarn.quality.audit import AUDIT_TRAIL
-from tarn.sources.providers import API, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
+from tarn.sources.providers import API, API_FIELDS, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
 from tarn.sources.replica import DATABASE, invalid_records, parse_records, valid_records
-from tarn.streaming import batches, monitor, providers, replication, uploads
-from tests.support import assert_same, expected, rows_of
+from tarn.sources.uploads import UPLOADS
+from tarn.streaming import batches, monitor, providers, raw_zone, replication, uploads
+from tests.support import assert_same, expected, put_file, rows_of
 
 
 @pytest.fixture
@@ -93,6 +94,32 @@ def test_the_referrals_table_ends_as_in_batch(lake, odd, tables, deliver):
     assert_same(referrals, expected(batch_sql.UPLOAD_STAGED_TO_CURATED, tables["odd"]))
 
 
+def test_new_api_files_are_curated_once_and_a_bad_batch_blocks_no_other(lake):
+    # Made up for the test: a good file, a bad one, and a good one with its columns reversed.
+    files = {
+        "year=2020/a b [1].csv": (API_FIELDS, "1,A,F,1,2,30,20,10"),
+        "year=2020/bad.csv": (API_FIELDS, "2,A,F,9,2,30,20,10"),
+        "year=2021/50%25.csv": (API_FIELDS[::-1], "10,20,30,2,1,F,A,3"),
+    }
+    for name, (header, record) in files.items():
+        put_file(f"{lake.raw(API)}/{name}", f"{','.join(header)}\n{record}\n")
+        raw_zone.follow_api_files(lake).awaitTermination()
+    raw_zone.follow_api_files(lake).awaitTermination()
+    assert rows_of(api_chain.zone_counts_by_year(lake)) == [(2020, 2, 1, 1, 1), (2021, 1, 1, 0, 1)]
+    assert rows_of(lake.table(PROVIDERS).read().select("rndrng_npi")) == [("1",), ("3",)]
+
+
+def test_new_database_files_and_uploads_are_staged_once(lake):
+    for number in (1, 2):
+        put_file(f"{lake.raw(DATABASE)}/crm/notes/{number}.csv", f"I,{number}\n")
+        put_file(f"{lake.raw(UPLOADS)}/lab/{number}.csv", f"referral_id\n{number}\n")
+        for stream in (raw_zone.follow_database_files(lake), raw_zone.follow_uploads(lake)):
+            stream.awaitTermination()
+    assert lake.staged(DATABASE).read().count() == lake.staged(UPLOADS).read().count() == 2
+    assert rows_of(lake.spark.table(lake.name("rds_crm_notes")).select("field_2")) == [("1",), ("2",)]
+    assert rows_of(lake.spark.table(lake.name("referrals")).select("referral_id")) == [(1,), (2,)]
+
+
 def test_each_audit_row_is_counted_and_alerted_once(lake, odd, deliver):
     deliver(monitor, trail := odd("quality_audit"), partial(monitor.follow_audit_trail, lake))
     runs, status = scored_runs(trail), lake.table(monitor.JOB_STATUS).read()
