@@ -1,7 +1,7 @@
 """Strict RFC 4180 records held in a text column.
 
 Spark's `from_csv` needs the number of fields in advance and repairs broken quoting silently.
-These expressions take any number of fields and give null for a broken record. The patterns are
+These expressions take any number of fields and tell a broken record apart. The patterns are
 possessive, so matching takes linear time and no stack however long a field is.
 """
 
@@ -9,18 +9,21 @@ from __future__ import annotations
 
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
-UNQUOTED_RECORD = r'\A[^"\r\n]++\z'
 
 
-def csv_fields(text: str) -> str:
-    """SQL for the untrimmed fields of `text`, with empty ones as null.
+def is_csv_record(text: str) -> str:
+    """SQL telling that `text` isn't empty, and has no unclosed or stray quote and no unquoted line break."""
+    needs_a_look = " OR ".join(f"contains({text}, '{mark}')" for mark in ('"', r"\n", r"\r"))
+    return f"IF({needs_a_look}, {text} RLIKE r'{RECORD}', ({text} != '') <=> TRUE)"
 
-    The result is null for an empty record, an unclosed or stray quote, or an unquoted line break.
-    """
+
+def split_record(text: str) -> str:
+    """SQL for the untrimmed, unquoted fields of the valid record `text`."""
     unquote = """IF(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
-    return f"""transform(
-        CASE WHEN {text} RLIKE r'{UNQUOTED_RECORD}' THEN split({text}, ',')
-             WHEN {text} != '' AND {text} RLIKE r'{RECORD}'
-             THEN transform(regexp_extract_all(',' || {text}, r',({FIELD})', 1), field -> {unquote})
-        END,
-        field -> IF(field = '', NULL, field))"""
+    with_quotes = f"transform(regexp_extract_all(',' || {text}, r',({FIELD})', 1), field -> {unquote})"
+    return f"""IF(contains({text}, '"'), {with_quotes}, split({text}, ','))"""
+
+
+def empty_as_null(fields: str) -> str:
+    """SQL for the array `fields` with null in place of empty text."""
+    return f"transform({fields}, field -> IF(field = '', NULL, field))"

@@ -21,19 +21,9 @@ def to_micros(instant: datetime) -> int:
     return (instant - EPOCH) // timedelta(microseconds=1)
 
 
-def from_micros(micros: int) -> datetime:
-    """The instant `micros` after the epoch."""
-    return EPOCH + timedelta(microseconds=micros)
-
-
-def epoch_seconds(instant: str) -> Column:
-    """Whole seconds since the epoch, rounded down."""
-    return F.unix_seconds(instant)
-
-
 def utc_date(instant: str) -> Column:
     """The UTC day of a timestamp column."""
-    return F.date_from_unix_date(F.floor(epoch_seconds(instant) / 86400).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
 def utc_month(instant: str) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tarn.operators.graph import shortest_distances
 from tarn.operators.merge import latest_per_key
 from tarn.plans.db_chain import REPLICATED
+from tarn.sources.replica import record_id
 from tarn.storage.work import materialize
 
 # Up to this many outputs, linking each input to each output directly stays linear in size.
@@ -72,14 +73,14 @@ def stale_datasets(runs: DataFrame) -> DataFrame:
     )
 
 
-def raw_file_usage(parsed: DataFrame) -> DataFrame:
-    """Per raw file of parsed replica records: how many are invalid, back a curated row, or are superseded.
+def raw_file_usage(replicated: DataFrame) -> DataFrame:
+    """Per raw file of `replicated` records: how many are invalid, back a curated row, or are superseded.
 
     A file that backs no row any more can be archived without losing lineage.
     """
     file = ("source_table", "file_path")
-    keys = parsed.selectExpr(*file, "record_no", "record_id", "landed_at AS ingestion_timestamp")
-    records = materialize(keys, "record-keys")
+    keys = replicated.select(*file, "record_no", "landed_at", record_id().alias("record_id"))
+    records = materialize(keys.withColumnRenamed("landed_at", "ingestion_timestamp"), "record-keys")
     delivered = records.selectExpr(*file, "1 AS raw", "int(record_id IS NULL) AS invalid", "0 AS curated")
     winners = REPLICATED.reduce(records.where("record_id IS NOT NULL"))
     tallies = delivered.unionByName(winners.selectExpr(*file, "0 AS raw", "0 AS invalid", "1 AS curated"))

@@ -12,7 +12,6 @@ from tarn.functions.times import utc
 from tarn.governance import lineage, masking, monitoring
 from tarn.operators.columns import stack
 from tarn.sources.registry import registered_columns
-from tarn.sources.replica import parse_records
 from tarn.sources.tables import read_table, table_path
 from tarn.storage.files import Files
 from tarn.storage.lake import Lake
@@ -38,7 +37,7 @@ def invoices_masked_by_region(
 
 def lineage_raw_file_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which replicated raw files still back a curated row."""
-    return lineage.raw_file_usage(parse_records(read_table(spark, data_dir, "replica_records")))
+    return lineage.raw_file_usage(read_table(spark, data_dir, "replica_records"))
 
 
 def lineage_downstream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tarn.functions.sql_text import catalog_name, literal
 from tarn.operators.columns import counts_side_by_side, distinct_names
 from tarn.quality import audit
 from tarn.session import side_by_side
-from tarn.sources.replica import DATABASE, invalid_records, parse_records, read_records, valid_records
+from tarn.sources.replica import DATABASE, invalid_records, read_records, valid_records
 from tarn.storage.catalog import define_view
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec
@@ -49,12 +49,11 @@ def stage(lake: Lake, run: Run, records: DataFrame | None = None) -> int:
     """
     if records is None:
         records = read_records(lake.spark, lake.raw_paths(DATABASE), run.since)
-    parsed = parse_records(records)
     valid, invalid = side_by_side(
         lake.spark,
         [
-            lambda: lake.staged(DATABASE).append(valid_records(parsed), run)["rows"],
-            lambda: lake.rejected(DATABASE).append(invalid_records(parsed), run)["rows"],
+            lambda: lake.staged(DATABASE).append(valid_records(records), run)["rows"],
+            lambda: lake.rejected(DATABASE).append(invalid_records(records), run)["rows"],
         ],
     )
     log.info("Run %s read %d replicated records, of which %d were invalid.", run.id, valid + invalid, invalid)
@@ -122,7 +121,10 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
 
 
 def _publish_tables(lake: Lake) -> dict[str, int]:
-    """Define `rds_<schema>_<table>` over each table's partition, with one column per field."""
+    """Define `rds_<schema>_<table>` over each table's partition, with one column per field.
+
+    Returns the tables' sizes. One row per source table is collected, as each needs its own statement.
+    """
     rows = lake.table(REPLICATED).read()
     sizes = sorted(rows.groupBy("source_table").agg(F.count("*"), F.max("field_count")).collect())
     names = distinct_names(f"{DATABASE.name}_{catalog_name(source_table)}" for source_table, _, _ in sizes)

@@ -23,7 +23,7 @@ from tarn.session import side_by_side
 from tarn.sources import api_pages
 from tarn.sources.providers import API, IDS, MEASURES, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
 from tarn.sources.registry import registered_columns
-from tarn.sources.replica import DATABASE, parse_records, valid_records
+from tarn.sources.replica import DATABASE, valid_records
 from tarn.sources.tables import read_table
 from tarn.sources.uploads import UPLOADS, field_values
 from tarn.storage.lake import Lake
@@ -31,6 +31,8 @@ from tarn.storage.zone import Run
 
 log = logging.getLogger(__name__)
 
+# Defaults for the queries' parameters: when the run and the full load took place, which arrivals are left
+# to a second run, and the moment that reads look back to.
 RUN_TIME = utc("2025-11-20 01:00")
 FULL_LOAD_TIME = utc("2025-11-10 01:00")
 CUTOVER = utc("2025-11-15")
@@ -220,9 +222,7 @@ def db_staged_to_curated(spark: SparkSession, data_dir: str, cutover: datetime =
     """Create the curated database tables from the early files, then upsert the later ones."""
     lake = Lake.scratch(spark)
     runs = two_runs(read_table(spark, data_dir, "replica_records"), "landed_at", cutover)
-    side_by_side(
-        spark, [partial(lake.passed(DATABASE).append, valid_records(parse_records(rows)), run) for run, rows in runs]
-    )
+    side_by_side(spark, [partial(lake.passed(DATABASE).append, valid_records(rows), run) for run, rows in runs])
     for run, _ in runs:
         db_chain.curate(lake, run)
     return spark.table(lake.name(db_chain.REPLICATED.name)).selectExpr(
@@ -262,7 +262,7 @@ def db_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_payments_by_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments table as it stands in the source, rebuilt with its types from the replicated files."""
-    staged = valid_records(parse_records(read_table(spark, data_dir, "replica_records")))
+    staged = valid_records(read_table(spark, data_dir, "replica_records"))
     replica = change_feed.apply_files(Lake.scratch(spark), Run(), staged, "billing/payments", change_feed.PAYMENTS)
     return replica.read().select(*change_feed.PAYMENTS.names, "file_path", "record_no")
 

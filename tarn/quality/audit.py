@@ -8,14 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.numbers import rounded_percent, tier
-from tarn.functions.times import epoch_seconds, to_micros, utc_date, utc_month
+from tarn.functions.times import to_micros, utc_date, utc_month
 from tarn.operators.columns import with_missing_columns
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
 from tarn.storage.zone import Run
 
+# The scores, in percent, from which a run has passed and from which it may still be curated.
 PASS_MARK = 95
 GATE_MARK = 80
+
 RETENTION_SECONDS = 90 * 86_400
 
 RECORD_COUNTS = ("records_processed", "records_passed")
@@ -50,7 +52,7 @@ def run_date() -> Column:
 
 def expires_at() -> Column:
     """When an audit row expires, in epoch seconds: as it says, else 90 days after the audit."""
-    return F.coalesce("ttl_timestamp", epoch_seconds("audited_at") + RETENTION_SECONDS)
+    return F.coalesce("ttl_timestamp", F.unix_seconds("audited_at") + RETENTION_SECONDS)
 
 
 def trail_rows(entries: DataFrame) -> DataFrame:

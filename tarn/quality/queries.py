@@ -12,7 +12,7 @@ from tarn.operators.columns import stack
 from tarn.quality import alerts, audit, expectations, profile, records, schemas
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.sources.providers import BUSINESS_KEY, IDS, MEASURES, as_staged, with_measures
-from tarn.sources.replica import parse_records, valid_records
+from tarn.sources.replica import valid_records
 from tarn.sources.tables import read_table
 from tarn.sources.uploads import good_lines, parse_lines
 from tarn.storage.lake import Lake
@@ -64,7 +64,7 @@ def invoice_expectations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_type_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the replicated records' fields have their registered types."""
-    staged = valid_records(parse_records(read_table(spark, data_dir, "replica_records")))
+    staged = valid_records(read_table(spark, data_dir, "replica_records"))
     return schemas.type_consistency(staged, read_table(spark, data_dir, "catalog_columns"))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tarn.plans.change_feed import change_rows
 from tarn.session import side_by_side
-from tarn.sources.replica import DATABASE, invalid_records, parse_records, valid_records
+from tarn.sources.replica import DATABASE, invalid_records, valid_records
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
 from tarn.storage.zone import Run
@@ -36,13 +36,12 @@ def ingest_records(lake: Lake, records: DataFrame, every: str | None = None) ->
     job, table = "db-ingest", lake.table(DELIVERED_RECORDS)
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        parsed = parse_records(batch)
-        deliveries = valid_records(parsed).selectExpr("*", "1L AS deliveries", "ingestion_timestamp AS first_landed_at")
+        deliveries = valid_records(batch).selectExpr("*", "1L AS deliveries", "ingestion_timestamp AS first_landed_at")
         side_by_side(
             lake.spark,
             [
                 lambda: merge_batch(table, deliveries, job, run),
-                lambda: lake.rejected(DATABASE).append(invalid_records(parsed), run),
+                lambda: lake.rejected(DATABASE).append(invalid_records(batch), run),
             ],
         )
 

@@ -16,7 +16,7 @@ from itertools import product
 import pytest
 
 from tarn.functions import numbers
-from tarn.functions.csv_text import csv_fields
+from tarn.functions.csv_text import empty_as_null, is_csv_record, split_record
 from tarn.functions.forms import has_form
 from tarn.functions.json_text import json_object, values_as_written
 from tarn.functions.keys import record_key, register_sql_functions, strict_record_key
@@ -81,12 +81,13 @@ def test_csv_records_come_back_as_written(spark):
         return text.getvalue().removesuffix("\r\n")
 
     wanted = [[field or None for field in record] for record in records]
-    assert evaluate(spark, csv_fields("text"), map(written, records)) == wanted
+    assert all(evaluate(spark, is_csv_record("text"), map(written, records)))
+    assert evaluate(spark, empty_as_null(split_record("text")), map(written, records)) == wanted
 
 
-def test_broken_csv_records_are_null(spark):
+def test_broken_csv_records_are_told_apart(spark):
     broken = [None, "", '"', 'a"b', '"a"b', ' "a"', 'a,"b', "a\nb", "a\r"]
-    assert evaluate(spark, csv_fields("text"), broken) == [None] * len(broken)
+    assert evaluate(spark, is_csv_record("text"), broken) == [False] * len(broken)
 
 
 def test_only_one_whole_json_object_parses(spark):

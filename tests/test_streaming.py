@@ -13,7 +13,7 @@ from tarn.plans import expected_sql as batch_sql
 from tarn.quality.alerts import IS_ALERT, scored_runs
 from tarn.quality.audit import AUDIT_TRAIL
 from tarn.sources.providers import API, API_FIELDS, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
-from tarn.sources.replica import DATABASE, invalid_records, parse_records, valid_records
+from tarn.sources.replica import DATABASE, invalid_records, valid_records
 from tarn.sources.uploads import UPLOADS
 from tarn.streaming import batches, monitor, providers, raw_zone, replication, uploads
 from tests.support import assert_same, expected, put_file, rows_of
@@ -76,9 +76,8 @@ def test_running_totals_equal_totals_from_scratch(lake, odd, deliver):
 def test_each_delivery_of_a_record_counts_once(lake, odd, deliver):
     deliver(replication, records := odd("replica_records"), partial(replication.ingest_records, lake))
     stored = lake.table(replication.DELIVERED_RECORDS).read().select("source_table", "record_id", "deliveries")
-    parsed = parse_records(records)
-    assert rows_of(stored) == rows_of(valid_records(parsed).groupBy("source_table", "record_id").count())
-    assert lake.rejected(DATABASE).read().count() == invalid_records(parsed).count()
+    assert rows_of(stored) == rows_of(valid_records(records).groupBy("source_table", "record_id").count())
+    assert lake.rejected(DATABASE).read().count() == invalid_records(records).count()
 
 
 def test_the_replica_ends_as_in_batch(lake, odd, tables, deliver):
@@ -110,6 +109,7 @@ def test_new_api_files_are_curated_once_and_a_bad_batch_blocks_no_other(lake):
 
 
 def test_new_database_files_and_uploads_are_staged_once(lake):
+    # The files are made up for the test.
     for number in (1, 2):
         put_file(f"{lake.raw(DATABASE)}/crm/notes/{number}.csv", f"I,{number}\n")
         put_file(f"{lake.raw(UPLOADS)}/lab/{number}.csv", f"referral_id\n{number}\n")
