@@ -12,7 +12,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import cents, rounded_percent, rounded_ratio, thousandths, tier, whole
+from tarn.functions.numbers import (
+    cents,
+    percent_of_means,
+    rounded_percent,
+    rounded_ratio,
+    thousandths,
+    tier,
+    two_places,
+    whole,
+)
 from tarn.functions.sql_text import quoted
 from tarn.operators.columns import stack
 from tarn.operators.ranking import percent_rank_sql
@@ -71,22 +80,17 @@ def _mean(measure: str) -> str:
     return rounded_ratio(f"{measure}_sum", f"{measure}_count")
 
 
-def _over_mean_submitted(measure: str) -> tuple[str, str]:
-    """A mean and the mean submitted charge over a common denominator.
+def _percent_of_submitted(measure: str) -> str:
+    return percent_of_means(f"{measure}_sum", f"{measure}_count", "submitted_sum", "submitted_count")
 
-    Both are scaled by 100 first, which leaves the six decimals that Spark keeps in a wide product.
-    """
-    return f"{measure}_sum * 100 * submitted_count", f"submitted_sum * 100 * {measure}_count"
 
-
-def _tier_of_ratio(dividend: str, divisor: str, floors: dict[int, str], otherwise: str) -> str:
-    return tier(thousandths(dividend, divisor), {floor * 1000: label for floor, label in floors.items()}, otherwise)
+def _unrounded_tier(in_thousandths: str, floors: dict[int, str], otherwise: str) -> str:
+    return tier(in_thousandths, {floor * 1000: label for floor, label in floors.items()}, otherwise)
 
 
 _SERVICES = whole("services_sum")
 _BENEFICIARIES = whole("beneficiaries_sum")
 _SERVICES_PER_BENEFICIARY = rounded_ratio("services_sum", "beneficiaries_sum")
-_PAID, _SUBMITTED = _over_mean_submitted("paid")
 
 # View names with their SQL, in which `{source}` stands for the provider table.
 VIEWS = {
@@ -147,8 +151,8 @@ VIEWS = {
         avg_submitted_charge_nationwide=_mean("submitted"),
         avg_allowed_amount_nationwide=_mean("allowed"),
         avg_paid_amount_nationwide=_mean("paid"),
-        payment_to_submitted_ratio_pct=rounded_percent(_PAID, _SUBMITTED),
-        allowed_to_submitted_ratio_pct=rounded_percent(*_over_mean_submitted("allowed")),
+        payment_to_submitted_ratio_pct=two_places(_percent_of_submitted("paid")),
+        allowed_to_submitted_ratio_pct=two_places(_percent_of_submitted("allowed")),
         min_payment=cents("least_paid"),
         max_payment=cents("greatest_paid"),
     ),
@@ -159,8 +163,8 @@ VIEWS = {
         avg_submitted_per_service=_mean("submitted"),
         avg_allowed_per_service=_mean("allowed"),
         avg_paid_per_service=_mean("paid"),
-        payment_accuracy_ratio_pct=rounded_percent(_PAID, _SUBMITTED),
-        accuracy_rating=_tier_of_ratio(f"{_PAID} * 100", _SUBMITTED, ACCURACY_RATINGS, "Poor"),
+        payment_accuracy_ratio_pct=two_places(_percent_of_submitted("paid")),
+        accuracy_rating=_unrounded_tier(_percent_of_submitted("paid"), ACCURACY_RATINGS, "Poor"),
         most_recent_year="last_year",
     ),
     "beneficiary_concentration_analysis": _grouped(
@@ -169,8 +173,8 @@ VIEWS = {
         total_services=_SERVICES,
         total_beneficiaries=_BENEFICIARIES,
         services_per_beneficiary=_SERVICES_PER_BENEFICIARY,
-        concentration_level=_tier_of_ratio(
-            "services_sum", "beneficiaries_sum", CONCENTRATION_LEVELS, "Low Concentration"
+        concentration_level=_unrounded_tier(
+            thousandths("services_sum", "beneficiaries_sum"), CONCENTRATION_LEVELS, "Low Concentration"
         ),
         most_recent_year="last_year",
     ),

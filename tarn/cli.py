@@ -266,8 +266,10 @@ def sql(lake: Lake, run: Run, statement: str, output: str | None = None) -> None
     catalog = lake.spark.catalog
     referrals = upload_chain.curated_table(lake).spec
     for spec in (PROVIDERS, db_chain.REPLICATED, referrals, dashboard.DATASET, audit.AUDIT_TRAIL, alerts.ALERTS):
-        if not catalog.tableExists(lake.name(spec.name)):
+        if lake.table(spec).exists() and not catalog.tableExists(lake.name(spec.name)):
             lake.table(spec).publish()
+            if spec is db_chain.REPLICATED:
+                db_chain.publish_tables(lake)
     table = lake.name(PROVIDERS.name)
     if catalog.tableExists(table) and not all(catalog.tableExists(lake.name(view)) for view in kpi.VIEWS):
         kpi.deploy_views(lake.spark, lake.database, table)

@@ -46,14 +46,31 @@ def thousandths(dividend: str, divisor: str) -> str:
     return f"((({dividend}) * 1000) div nullif({divisor}, 0))"
 
 
+def percent_of_means(part_sum: str, part_count: str, total_sum: str, total_count: str) -> str:
+    """100 * one mean / another, in thousandths like `thousandths`.
+
+    Both sides are scaled by 100, as Spark keeps only six decimals in a wide product. A sum times a count outgrows
+    even that in groups of some 10^11 rows; doubles take over there.
+    """
+    dividend = f"try_multiply({part_sum} * 10000000, {total_count})"
+    divisor = f"try_multiply({total_sum} * 100, {part_count})"
+    approximate = f"try_divide(1e5 * {part_sum} * {total_count}, double({total_sum}) * {part_count})"
+    return f"coalesce({dividend} div nullif({divisor}, 0), try_cast({approximate} AS BIGINT))"
+
+
+def two_places(in_thousandths: str) -> str:
+    """A number of thousandths rounded half away from zero to two places, as a double."""
+    return f"round({in_thousandths}, -1) / 1000"
+
+
 def rounded_ratio(dividend: str, divisor: str) -> str:
-    """The exact quotient rounded half away from zero to two places, as a double."""
-    return f"round({thousandths(dividend, divisor)}, -1) / 1000"
+    """The exact quotient, rounded to two places."""
+    return two_places(thousandths(dividend, divisor))
 
 
 def rounded_percent(part: str, total: str) -> str:
-    """100 * part / total, rounded like `rounded_ratio`."""
-    return f"round((({part}) * 100000) div nullif({total}, 0), -1) / 1000"
+    """Exactly 100 * part / total, rounded to two places."""
+    return two_places(f"(({part}) * 100000) div nullif({total}, 0)")
 
 
 def cents(value: str) -> str:

@@ -91,7 +91,7 @@ def curate(lake: Lake, run: Run) -> CurateResult:
     if "record_id" not in passed.columns:
         passed = passed.withColumn("record_id", record_key("fields"))
     keys = table.upsert(passed, once=(CURATE_JOB, run.id))
-    result = CurateResult(None if keys is None else zone.counts(run)["rows"] - keys, _publish_tables(lake))
+    result = CurateResult(None if keys is None else zone.counts(run)["rows"] - keys, publish_tables(lake))
     log.info("Run %s removed %s duplicates; the tables hold %s.", run.id, result.duplicates_removed, result.table_rows)
     return result
 
@@ -120,7 +120,7 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
     )
 
 
-def _publish_tables(lake: Lake) -> dict[str, int]:
+def publish_tables(lake: Lake) -> dict[str, int]:
     """Define `rds_<schema>_<table>` over each table's partition, with one column per field.
 
     Returns the tables' sizes. One row per source table is collected, as each needs its own statement.

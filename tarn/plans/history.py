@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.functions.times import EPOCH
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import only_changes
 from tarn.plans.api_chain import QUALITY_JOB, quarantine_rows
@@ -104,7 +105,9 @@ def gate_each_load(lake: Lake, run: Run, staged: DataFrame) -> DataFrame:
     table.settle()
 
     merged = table.merged_rows(*table.versions.all())
-    first_seen = merged.groupBy("record_id").agg(F.min("loaded_at").alias("committed_at"))
+    # Rows of plain merges have no load time, and were there before these loads.
+    arrival = F.coalesce("loaded_at", F.lit(EPOCH))
+    first_seen = merged.groupBy("record_id").agg(F.min(arrival).alias("committed_at"))
     growth = first_seen.groupBy("committed_at").count()
     timeline = scores.withColumnRenamed(LOAD_TIME, "committed_at").join(growth, "committed_at", "full")
     return (

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import literal, quoted
+from tarn.storage.files import Files
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -45,6 +46,8 @@ def register_folders(
     columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
     layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     location = fallback if partition_by else folders.get(None, fallback)
+    if location == fallback:
+        Files(spark).make_folder(fallback)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
     if partition_by and folders:
         partitions = " ".join(

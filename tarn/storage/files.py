@@ -56,6 +56,10 @@ class Files:
     def existing(self, *paths: str) -> list[str]:
         return list(filter(self.exists, paths))
 
+    def make_folder(self, folder: str) -> None:
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+
     def size(self, folder: str) -> int:
         """The bytes in all files under `folder`."""
         system, location = self._locate(folder)

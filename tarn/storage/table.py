@@ -195,25 +195,10 @@ class VersionedTable:
     def undo(self, start: datetime, end: datetime) -> None:
         """Take back what was merged from `start` up to `end`, keeping all else.
 
-        The repair is a new version: the one before the first bad merge, plus the good rows merged since.
+        The repair is a new version: the last one without any of those rows, plus the good rows merged since.
         """
         period = {"start": to_micros(start), "end": to_micros(end)}
-
-        def without_period(head: Version) -> dict | None:
-            history = self.versions.all()[: head.number]
-            merges = {_write_id(each.added[0]): each for each in history if each.added}
-            bad = [{"write_id": name, **period} for name, each in merges.items() if each.merged_between(**period)]
-            undone = head.undone + [each for each in bad if each not in head.undone]
-            if undone == head.undone:
-                return None
-            base = self.versions.get(min(merges[each["write_id"]].number for each in undone) - 1)
-            since = history[base.number :]
-            if any(each.operation in ("overwrite", "delete", "migrate") for each in since):
-                raise ValueError(f"{self.spec.name} was rewritten since; merge corrected rows instead.")
-            pending = base.pending + [folder for each in since for folder in each.added]
-            return {"settled": base.settled, "pending": pending, "undone": undone}
-
-        self.versions.commit("undo", without_period)
+        self.versions.commit("undo", lambda head: _without_period(head, self.versions.all()[: head.number], period))
         self.settle()
 
     def obsolete_folders(self, keep_since: datetime) -> list[str]:
@@ -342,6 +327,24 @@ def _with_batch(head: Version, schema: StructType, folders: list[str], progress:
     }
 
 
+def _without_period(head: Version, history: Sequence[Version], period: dict) -> dict | None:
+    merges = {_write_id(each.added[0]): each for each in history if each.added}
+    bad = [{"write_id": name, **period} for name, each in merges.items() if each.merged_between(**period)]
+    undone = head.undone + [each for each in bad if each not in head.undone]
+
+    def is_clean(version: Version) -> bool:
+        return all(each in version.undone or merges[each["write_id"]].number > version.number for each in undone)
+
+    if is_clean(head):
+        return None
+    base = next(filter(is_clean, reversed(history)), Version())
+    since = history[base.number :]
+    if any(each.operation in ("overwrite", "delete", "migrate") for each in since):
+        raise ValueError("The table was rewritten after that period; merge corrected rows instead.")
+    pending = base.pending + [folder for each in since for folder in each.added]
+    return {"settled": base.settled, "pending": pending, "undone": undone}
+
+
 def _widened(current: dict | None, incoming: StructType) -> dict:
     """The table's schema with a batch's new columns added; earlier rows read them as null."""
     fields = {each.name.lower(): each for each in (StructType.fromJson(current) if current else [])}

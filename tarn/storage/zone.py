@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -73,9 +74,11 @@ class Zone:
         run_ids = [run.id] if run else self.run_ids()
         if not run_ids or not self._files.exists(self._receipt(run_ids[0])):
             raise FileNotFoundError(f"{self.path} holds nothing of {f'run {run.id}' if run else 'any run'}.")
+        with ThreadPoolExecutor(16) as pool:
+            receipts = list(pool.map(self._files.published_json, map(self._receipt, run_ids)))
         fields: dict[str, StructField] = {}
-        for run_id in run_ids:
-            for each in StructType.fromJson(self._files.published_json(self._receipt(run_id))["schema"]):
+        for receipt in receipts:
+            for each in StructType.fromJson(receipt["schema"]):
                 fields.setdefault(each.name.lower(), each)
         schema = StructType([*fields.values(), StructField("run_id", StringType())])
         rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, run_ids))

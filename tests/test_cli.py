@@ -40,7 +40,7 @@ def test_a_failed_chain_fails_the_day_and_raises_an_alert(lake, tarn, capsys):
     assert tarn("daily") == 1
     assert tarn("raise-alerts") == 0
     statement = "SELECT job || ' ' || status FROM quality_alerts UNION ALL SELECT field_1 FROM rds_crm_notes"
-    assert tarn("sql", "--statement", statement) == 0
+    assert tarn("sql", "--statement", statement, on=replace(lake, database=f"{lake.database}_new")) == 0
     shown = capsys.readouterr().out
     assert "public_api_quality FAILED" in shown and "kept" in shown
 

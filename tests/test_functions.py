@@ -66,6 +66,13 @@ def test_products_and_ratios_are_exact(spark):
     assert tuples(rows) == wanted
 
 
+def test_means_compare_exactly_and_still_in_a_trillion_rows(spark):
+    groups = [("0.84999999", 1, "3", 3), ("0.85", 1, "3", 3), ("1", 1, "0", 2), ("2e14", 10**12, "6e14", 2 * 10**12)]
+    rows = [(Decimal(a), m, Decimal(b), n) for a, m, b, n in groups]
+    sums = frame(spark, "a decimal(38, 8), m bigint, b decimal(38, 8), n bigint", rows)
+    assert tuples(sums.selectExpr(numbers.percent_of_means(*"ambn"))) == [(84_999,), (85_000,), (None,), (66_666,)]
+
+
 def test_bands_never_fall_as_values_rise(spark):
     texts = ["-1e19", "-5", "-0.00000001", "0", "0.00000001", "1", "1.001", "1e19", None]
     bands = evaluate(spark, numbers.magnitude_band(numbers.number("text")), texts)

@@ -111,6 +111,10 @@ def test_a_plain_merge_is_undone_by_its_commit_time_unless_the_table_was_rewritt
     assert kinds(table.read()) == [(3, "a")]
     with pytest.raises(ValueError, match="rewritten"):
         table.undo(end, now())
+    after_rewrite = now()
+    table.merge(things((4, "bad", 4)))
+    table.undo(after_rewrite, now())
+    assert kinds(table.read()) == [(3, "a")]
 
 
 def test_columns_can_be_added_and_retyped_only_by_migration(lake, things):
