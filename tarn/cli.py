@@ -298,7 +298,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tarn", description=__doc__)
-    parser.add_argument("--root", required=True, help="the lake's storage root")
+    parser.add_argument("--root", help="the lake's storage root; every job but query needs it")
     parser.add_argument("--database", default="lake", help="the catalog database for its tables and views")
     parser.add_argument("--run-id", help="give an earlier run's id to resume it, or to run its next stage")
     parser.add_argument("--since", type=utc, help="stage only the raw files written after this time")
@@ -313,10 +313,14 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run the job that `arguments` name, and return the exit status."""
-    given = _parser().parse_args(arguments)
+    parser = _parser()
+    given = parser.parse_args(arguments)
+    if not given.root and given.job != "query":
+        parser.error(f"{given.job} needs --root")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tarn").setLevel(logging.INFO)
-    lake = Lake(spark or build_session(f"tarn {given.job}"), given.root, given.database)
+    spark = spark or build_session(f"tarn {given.job}")
+    lake = Lake(spark, given.root, given.database) if given.root else Lake.scratch(spark)
     run = lake.begin(Run(given.run_id or Run().id, since=given.since))
     log.info("Starting %s as run %s.", given.job, run.id)
     try:

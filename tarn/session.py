@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -23,6 +24,11 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For throughput on one machine. Without its native library, Hadoop starts a process for each local file it writes.
+LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+if sys.platform == "linux":
+    LOCAL_JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
+
 
 def build_session(name: str = "tarn", settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the cluster that `spark-submit` names; `settings` override the defaults."""
@@ -36,6 +42,7 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
         "spark.driver.host": "127.0.0.1",
         "spark.driver.bindAddress": "127.0.0.1",
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": LOCAL_JVM_OPTIONS,
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

@@ -20,19 +20,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tarn.operators.columns import distinct_names, literal_rows, stack
 from tarn.storage.files import Files, listing_options, without_wildcards
 
-# RFC 4180. Spark's defaults would trim spaces, treat backslashes as escapes and drop microseconds.
+# RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
 DIALECT = {
     "quote": '"',
     "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "timeZone": "UTC",
+}
+WRITE_OPTIONS = {
+    **DIALECT,
+    "quoteAll": "true",
+    # A file with quoted line breaks can't be split between readers, so files are kept moderate.
+    "maxRecordsPerFile": "2000000",
+    # The default formats drop microseconds. Readers need no format for these, and are faster without one.
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
 }
-# A file with quoted line breaks can't be split between readers, so files are kept moderate.
-WRITE_OPTIONS = {**DIALECT, "quoteAll": "true", "maxRecordsPerFile": "2000000"}
 READ_OPTIONS = {**DIALECT, "multiLine": "true"}
 
 MAX_HEADER_BYTES = 1 << 20

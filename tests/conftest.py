@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import sys
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
@@ -12,16 +11,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.session import local_session
+from tarn.session import LOCAL_JVM_OPTIONS, local_session
 from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
-# The tests' queries are over before the optimizing compiler would pay off, and Hadoop starts a process per file.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-if sys.platform == "linux":
-    JVM_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=vfork"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
@@ -30,7 +24,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.master": "local[8, 2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": JVM_OPTIONS,
+        # The tests' queries are over before the optimizing compiler would pay off.
+        "spark.driver.extraJavaOptions": f"{LOCAL_JVM_OPTIONS} -XX:TieredStopAtLevel=1",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("work").as_uri(),
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("warehouse").as_uri(),
         # Far from UTC, so that any reliance on the session's time zone shows.

@@ -58,7 +58,8 @@ def test_tables_are_onboarded_and_queried_from_a_folder(lake, tarn, tables, tmp_
     assert tarn("onboard", "--config", str(config), "--tables", tables["odd"]) == 0
     assert lake.spark.table(lake.name("customer")).count() == 20
     output = f"{lake.root}/tiles"
-    assert tarn("query", "--name", "dashboard_kpi_tiles", "--tables", tables["odd"], "--output", output) == 0
+    words = ["query", "--name", "dashboard_kpi_tiles", "--tables", tables["odd"], "--output", output]
+    assert cli.main(words, lake.spark) == 0
     assert lake.spark.read.parquet(output).count() == 1
 
 
