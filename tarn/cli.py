@@ -31,7 +31,7 @@ from tarn.sources.providers import API, PROVIDERS
 from tarn.sources.registry import registered_columns
 from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
-from tarn.storage.table import TableSpec
+from tarn.storage.table import TableSpec, VersionedTable
 from tarn.storage.zone import Run
 from tarn.streaming import monitor, providers, raw_zone, replication, uploads
 from tarn.streaming.batches import arriving_files
@@ -212,7 +212,7 @@ def onboard(lake: Lake, run: Run, config: Path, tables: str) -> None:
 @job
 def deploy_views(lake: Lake, run: Run) -> None:
     """Publish the KPI views over the provider table, and check that all answer."""
-    lake.table(PROVIDERS).settle()
+    lake.table(PROVIDERS).publish()
     kpi.deploy_views(lake.spark, lake.database, lake.name(PROVIDERS.name))
     kpi.verify_views(lake.spark, lake.database).show(truncate=False)
 
@@ -241,6 +241,13 @@ def expire_audit(lake: Lake, run: Run) -> None:
     audit.purge_expired(lake.table(audit.AUDIT_TRAIL), run.at)
 
 
+@job
+def settle(lake: Lake, run: Run) -> None:
+    """Fold small pending batches into the chains' tables now, so that heavy reporting needs no join."""
+    for table in _standard_tables(lake):
+        table.settle()
+
+
 @job
 def undo(lake: Lake, run: Run, start: datetime, end: datetime) -> None:
     """Take the merges of a period back out of the provider table, keeping later ones."""
@@ -264,12 +271,11 @@ def stream(lake: Lake, run: Run, feed: str, inbox: str, every: str | None = None
 def sql(lake: Lake, run: Run, statement: str, output: str | None = None) -> None:
     """Run SQL in the lake's database. Its tables and KPI views are registered first if the catalog lacks them."""
     catalog = lake.spark.catalog
-    referrals = upload_chain.curated_table(lake).spec
-    for spec in (PROVIDERS, db_chain.REPLICATED, referrals, dashboard.DATASET, audit.AUDIT_TRAIL, alerts.ALERTS):
-        if lake.table(spec).exists() and not catalog.tableExists(lake.name(spec.name)):
-            lake.table(spec).publish()
-            if spec is db_chain.REPLICATED:
-                db_chain.publish_tables(lake)
+    for stored in _standard_tables(lake):
+        if not catalog.tableExists(lake.name(stored.spec.name)):
+            stored.publish()
+            if stored.spec is db_chain.REPLICATED:
+                db_chain.publish_tables(lake, stored.read())
     table = lake.name(PROVIDERS.name)
     if catalog.tableExists(table) and not all(catalog.tableExists(lake.name(view)) for view in kpi.VIEWS):
         kpi.deploy_views(lake.spark, lake.database, table)
@@ -284,6 +290,11 @@ def query(lake: Lake, run: Run, name: str, tables: str, output: str | None = Non
     _deliver(QUERIES[name](lake.spark, tables), output)
 
 
+def _standard_tables(lake: Lake) -> list[VersionedTable]:
+    specs = (PROVIDERS, db_chain.REPLICATED, dashboard.DATASET, audit.AUDIT_TRAIL, alerts.ALERTS)
+    return [table for table in (*map(lake.table, specs), upload_chain.curated_table(lake)) if table.exists()]
+
+
 def _fetch(lake: Lake, run: Run, datasets: str) -> DataFrame:
     return fetch_pages(lake.spark.read.csv(datasets, header=True), run.at)
 

@@ -61,6 +61,16 @@ def upsert(current: DataFrame, changes: DataFrame, key: Sequence[str], combine:
     return untouched.unionByName(combine(contested.unionByName(changes)))
 
 
+def upsert_sql(current: str, changes: str, key: Sequence[str], place: str) -> str:
+    """A latest-wins `upsert` of two queries as SQL, for use in a view. `place` comes from `place_in_key`."""
+    names = [quoted(name) for name in key]
+    same = " AND ".join(f"stored.{name} <=> changed.{name}" for name in names)
+    changed_keys = f"JOIN (SELECT DISTINCT {', '.join(names)} FROM ({changes})) changed ON {same}"
+    contenders = f"SELECT * FROM ({current}) stored SEMI {changed_keys} UNION ALL {changes}"
+    return f"""SELECT * FROM ({current}) stored ANTI {changed_keys} UNION ALL
+               SELECT * EXCEPT (_place) FROM (SELECT *, {place} AS _place FROM ({contenders})) WHERE _place = 1"""
+
+
 def changed_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:
     """The keys whose `compared` columns differ between two versions, with `old` and `new` as structs.
 

@@ -63,7 +63,8 @@ def replicate(
     if mode != "cdc":
         replica.overwrite(snapshot_rows(snapshot))
     if mode != "full-load":
-        replica.upsert(change_rows(changes))
+        replica.merge(change_rows(changes))
+        replica.settle_if_due()
 
 
 def backfill(replica: VersionedTable, snapshot: DataFrame, changes: DataFrame, loaded_at: datetime) -> None:
@@ -118,8 +119,9 @@ def apply_files(lake: Lake, run: Run, staged: DataFrame, source_table: str, layo
     side_by_side(
         lake.spark,
         [
-            lambda: replica.upsert(rows.where(keyed), once=("apply_files", run.id)),
+            lambda: replica.merge(rows.where(keyed), once=("apply_files", run.id)),
             lambda: lake.quarantine(Source(f"tables/{layout.table}")).append(rows.where(~keyed), run),
         ],
     )
+    replica.settle_if_due()
     return replica

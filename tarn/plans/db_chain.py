@@ -7,6 +7,8 @@ stay an array, because replication sends no header and tables gain columns witho
 from __future__ import annotations
 
 import logging
+import re
+import zlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.keys import record_key
 from tarn.functions.sql_text import catalog_name, literal
-from tarn.operators.columns import counts_side_by_side, distinct_names
+from tarn.operators.columns import counts_side_by_side
 from tarn.quality import audit
 from tarn.session import side_by_side
 from tarn.sources.replica import DATABASE, invalid_records, read_records, valid_records
@@ -91,7 +93,8 @@ def curate(lake: Lake, run: Run) -> CurateResult:
     if "record_id" not in passed.columns:
         passed = passed.withColumn("record_id", record_key("fields"))
     keys = table.upsert(passed, once=(CURATE_JOB, run.id))
-    result = CurateResult(None if keys is None else zone.counts(run)["rows"] - keys, publish_tables(lake))
+    duplicates = None if keys is None else zone.counts(run)["rows"] - keys
+    result = CurateResult(duplicates, publish_tables(lake, table.read()))
     log.info("Run %s removed %s duplicates; the tables hold %s.", run.id, result.duplicates_removed, result.table_rows)
     return result
 
@@ -120,19 +123,27 @@ def zone_counts_by_table(lake: Lake) -> DataFrame:
     )
 
 
-def publish_tables(lake: Lake) -> dict[str, int]:
-    """Define `rds_<schema>_<table>` over each table's partition, with one column per field.
+def view_name(source_table: str) -> str:
+    """`rds_<schema>_<table>`, followed by a short hash if another table's name could read the same."""
+    name = f"{DATABASE.name}_{catalog_name(source_table)}"
+    is_plain = re.fullmatch("[a-z0-9]+/[a-z0-9]+(_[a-z0-9]+)*", source_table)
+    return name if is_plain else f"{name}__{zlib.crc32(source_table.encode()):08x}"
 
-    Returns the tables' sizes. One row per source table is collected, as each needs its own statement.
+
+def publish_tables(lake: Lake, rows: DataFrame) -> dict[str, int]:
+    """Give each source table in `rows` a view of its curated partition, with a column per field.
+
+    Returns each table's number of `rows`. One row per table is collected, as each needs its own statement.
     """
-    rows = lake.table(REPLICATED).read()
-    sizes = sorted(rows.groupBy("source_table").agg(F.count("*"), F.max("field_count")).collect())
-    names = distinct_names(f"{DATABASE.name}_{catalog_name(source_table)}" for source_table, _, _ in sizes)
-    for name, (source_table, _, width) in zip(names, sizes):
+    sizes = rows.groupBy("source_table").agg(F.count("*"), F.max("field_count")).collect()
+    for source_table, _, width in sizes:
+        view = lake.name(view_name(source_table))
+        if lake.spark.catalog.tableExists(view) and f"field_{width}" in lake.spark.table(view).columns:
+            continue
         fields = ", ".join(f"get(fields, {place}) AS field_{place + 1}" for place in range(width))
         define_view(
             lake.spark,
-            lake.name(name),
+            view,
             f"""SELECT record_id, {fields}, file_path, record_no, ingestion_timestamp
                 FROM {lake.name(REPLICATED.name)} WHERE source_table = {literal(source_table)}""",
         )

@@ -325,5 +325,5 @@ def upload_staged_to_curated(spark: SparkSession, data_dir: str, cutover: dateti
     runs = two_runs(read_table(spark, data_dir, "upload_files"), "landed_at", cutover)
     side_by_side(spark, [partial(upload_chain.stage, lake, run, files) for run, files in runs])
     for run, _ in runs:
-        upload_chain.merge_staged(lake, run).settle()
+        upload_chain.merge_staged(lake, run).settle_if_due()
     return upload_chain.read_curated(upload_chain.curated_table(lake))

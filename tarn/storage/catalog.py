@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import literal, quoted
-from tarn.storage.files import Files
+from tarn.storage.files import Files, partition_values
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -23,35 +24,39 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def unregister_older(spark: SparkSession, database: str, prefix: str, keep: int) -> None:
-    """Of the external tables named `<prefix><number>`, forget all but the `keep` highest. Their files stay."""
+    """Forget the external tables `<prefix><number>...` but those of the `keep` highest numbers. Their files stay."""
     listed = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE {literal(prefix + '*')}").collect()
-    suffixes = (row.tableName[len(prefix) :] for row in listed)
-    for number in sorted(int(suffix) for suffix in suffixes if suffix.isdecimal())[:-keep]:
-        spark.sql(f"DROP TABLE IF EXISTS {quoted(database)}.{quoted(f'{prefix}{number}')}")
+    found = {row.tableName: re.fullmatch("([0-9]+)(_pending)?", row.tableName[len(prefix) :]) for row in listed}
+    numbers = {name: int(match[1]) for name, match in found.items() if match}
+    kept = sorted(set(numbers.values()))[-keep:]
+    for name, number in numbers.items():
+        if number not in kept:
+            spark.sql(f"DROP TABLE IF EXISTS {quoted(database)}.{quoted(name)}")
 
 
 def register_folders(
     spark: SparkSession,
     table: str,
     schema: StructType,
-    partition_by: str | None,
-    folders: Mapping[str | None, str],
+    partition_by: Sequence[str],
+    folders: Sequence[str],
     fallback: str,
 ) -> None:
-    """Register existing Parquet `folders`, given by partition value, as an external table.
+    """Register existing Parquet `folders`, whose paths name their partition values, as an external table.
 
-    An unpartitioned table has at most the folder for None. `fallback` is an unused path that serves as
-    the location of a table without a folder of its own.
+    An unpartitioned table has at most one folder. `fallback` is an unused path that serves as the location
+    of a table without a folder of its own.
     """
+
+    def partition(folder: str) -> str:
+        values = ", ".join(f"{quoted(name)} = {literal(partition_values(folder)[name])}" for name in partition_by)
+        return f"PARTITION ({values}) LOCATION {literal(folder)}"
+
     columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
-    layout = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    location = fallback if partition_by else folders.get(None, fallback)
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
+    location = folders[0] if folders and not partition_by else fallback
     if location == fallback:
         Files(spark).make_folder(fallback)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
     if partition_by and folders:
-        partitions = " ".join(
-            f"PARTITION ({quoted(partition_by)} = {literal(value)}) LOCATION {literal(folder)}"
-            for value, folder in folders.items()
-        )
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partitions}")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")

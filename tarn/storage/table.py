@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import column, quoted
 from tarn.functions.times import to_micros
-from tarn.operators.merge import Combine, latest_per_key, sharing_key, upsert
+from tarn.operators.merge import Combine, latest_per_key, place_in_key, sharing_key, upsert, upsert_sql
 from tarn.storage.catalog import define_view, register_folders, unregister_older
 from tarn.storage.files import Files, partition_values
 from tarn.storage.versions import Version, Versions
@@ -39,7 +39,7 @@ MAX_REWRITE_FACTOR = 10
 CHEAP_REWRITE_BYTES = 256 << 20
 MAX_PENDING_BATCHES = 32
 
-# How many versions keep a name of their own in the catalog. `as_of` reaches all of them.
+# How many versions stay registered in the catalog, for queries under way. `as_of` reaches all of them.
 NAMED_VERSIONS = 10
 
 
@@ -76,7 +76,7 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table at `path`; with a `database`, its newest settled version is also there by name."""
+    """A table at `path`; with a `database`, SQL finds it there by name."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, database: str | None = None):
         self.spark = spark
@@ -86,6 +86,7 @@ class VersionedTable:
         self.path = self._files.qualified(path)
         self.versions = Versions(self._files, f"{self.path}/versions")
         self._data = f"{self.path}/data"
+        self._layout = (spec.partition_by,) if spec.partition_by else ()
         self._size = lru_cache(maxsize=10_000)(lambda folder: self._files.size(f"{self._data}/{folder}"))
 
     def exists(self) -> bool:
@@ -146,7 +147,7 @@ class VersionedTable:
         )
 
     def upsert(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
-        """`merge`, then `settle`."""
+        """`merge`, then `settle`. Suits large loads, and tables that are read far more often than written."""
         count = self.merge(rows, once)
         self.settle()
         return count
@@ -160,12 +161,14 @@ class VersionedTable:
         self.publish()
 
     def settle_if_due(self) -> None:
-        """Settle unless that would rewrite much for little. Suits writers of many small batches."""
+        """Settle unless that would rewrite much for little, and publish either way. Suits small batches."""
         head = self.versions.head()
         is_crowded = len(set(map(_write_id, head.pending))) >= MAX_PENDING_BATCHES
         affordable = CHEAP_REWRITE_BYTES + MAX_REWRITE_FACTOR * sum(map(self._size, head.pending))
         if is_crowded or sum(map(self._size, self._within_reach(head))) <= affordable:
             self.settle()
+        else:
+            self.publish()
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
@@ -210,47 +213,61 @@ class VersionedTable:
         return [f"{self._data}/{folder}" for folder in sorted(earlier - kept)]
 
     def publish(self) -> None:
-        """Register the newest settled version as `<name>__v<number>`, and make `<name>` show it.
+        """Make the table's name in the catalog show the newest version.
 
         A catalog can't move several partitions at once, but it can redefine a view at once, so SQL readers
-        always see one whole version. A commit that slips in meanwhile is published in turn.
+        always see one whole version. A commit that slips in meanwhile is published in turn. A view can't call
+        a `combine` function, so a table with one shows its newest settled version.
         """
+
+        def can_show(version: Version) -> bool:
+            return not (version.pending and self.spec.combine)
+
         shown = 0
-        while self.database and (version := self.versions.last(lambda each: not each.pending)).number > shown:
-            view, schema = f"{quoted(self.database)}.{quoted(self.spec.name)}", StructType.fromJson(version.schema)
-            table = f"{quoted(self.database)}.{quoted(f'{self.spec.name}__v{version.number}')}"
-            folders = {self._partition_value(folder): f"{self._data}/{folder}" for folder in version.settled}
-            register_folders(self.spark, table, schema, self.spec.partition_by, folders, f"{self.path}/empty")
-            columns = ", ".join(map(quoted, schema.names))
-            define_view(self.spark, view, f"SELECT {columns} FROM {table} WHERE {self.spec.visible}")
+        while self.database and (version := self.versions.last(can_show)).number > shown:
+            query = f"SELECT * FROM ({self._register(version)}) WHERE {self.spec.visible}"
+            define_view(self.spark, self._sql_name(), query)
             shown = version.number
         if shown > NAMED_VERSIONS:
             unregister_older(self.spark, self.database, f"{self.spec.name}__v", NAMED_VERSIONS)
 
+    def _sql_name(self, suffix: str = "") -> str:
+        return f"{quoted(self.database)}.{quoted(self.spec.name + suffix)}"
+
+    def _register(self, version: Version) -> str:
+        """Register a version's folders as external tables `<name>__v<number>`; return the query for its rows."""
+        schema = StructType.fromJson(version.schema)
+
+        def table(suffix: str, stored: StructType, layout: Sequence[str], folders: Sequence[str]) -> str:
+            name, paths = self._sql_name(f"__v{version.number}{suffix}"), [f"{self._data}/{each}" for each in folders]
+            register_folders(self.spark, name, stored, layout, paths, f"{self.path}/empty")
+            return f"SELECT {', '.join(map(quoted, schema.names))} FROM {name}"
+
+        settled = table("", schema, self._layout, version.settled)
+        if not version.pending:
+            return settled
+        pending = table("_pending", _with_history(schema), ("write_id", *self._layout), version.pending)
+        place = place_in_key(self._scan(version, []), self.spec.key, self.spec.order_by)
+        return upsert_sql(settled, f"{pending} WHERE {version.row_filter}", self.spec.key, place)
+
     def _partition_value(self, folder: str) -> str | None:
         return partition_values(folder).get(self.spec.partition_by)
 
     def _write(self, rows: DataFrame, *metrics: Column) -> tuple[list[str], dict]:
         """Store `rows` under a new write id; return the folders made, and the row count and `metrics`."""
         write = f"write_id={uuid.uuid4().hex}"
-        layout = (self.spec.partition_by,) if self.spec.partition_by else ()
-        written = write_parquet(rows, f"{self._data}/{write}", layout, self.spec.sort_by, metrics)
-        return self._files.glob(self._data, write + "/*=*" * len(layout)) if written["rows"] else [], written
+        written = write_parquet(rows, f"{self._data}/{write}", self._layout, self.spec.sort_by, metrics)
+        folders = self._files.glob(self._data, write + "/*=*" * len(self._layout)) if written["rows"] else []
+        return folders, written
 
     def _scan(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
         """The rows in `folders` that belong to `version`."""
         if version.schema is None:
             raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
         schema = StructType.fromJson(version.schema)
-        stored = StructType(list(schema)).add("load_micros", "long").add("write_id", "string")
-        reader = self.spark.read.schema(stored).option("basePath", self._data)
+        reader = self.spark.read.schema(_with_history(schema)).option("basePath", self._data)
         rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
-        if version.until is not None:
-            rows = rows.where(f"load_micros IS NULL OR load_micros <= {version.until}")
-        for each in version.undone:
-            is_outside = f"load_micros < {each['start']} OR load_micros >= {each['end']}"
-            rows = rows.where(f"write_id != '{each['write_id']}' OR {is_outside}")
-        return rows.selectExpr(*map(quoted, schema.names), *extra)
+        return rows.where(version.row_filter).selectExpr(*map(quoted, schema.names), *extra)
 
     def _current(self, version: Version, narrow: Transform = _unchanged) -> DataFrame:
         if not version.pending:
@@ -318,6 +335,10 @@ def _write_id(folder: str) -> str:
     return partition_values(folder)["write_id"]
 
 
+def _with_history(schema: StructType) -> StructType:
+    return StructType(list(schema)).add("load_micros", "long").add("write_id", "string")
+
+
 def _with_batch(head: Version, schema: StructType, folders: list[str], progress: Mapping) -> dict:
     return {
         "schema": _widened(head.schema, schema),

@@ -37,6 +37,17 @@ class Version:
     progress: dict = field(default_factory=dict)
     until: int | None = None
 
+    @property
+    def row_filter(self) -> str:
+        """SQL telling which stored rows of its folders belong to this version."""
+        conditions = [
+            f"write_id != '{each['write_id']}' OR load_micros < {each['start']} OR load_micros >= {each['end']}"
+            for each in self.undone
+        ]
+        if self.until is not None:
+            conditions.append(f"load_micros IS NULL OR load_micros <= {self.until}")
+        return " AND ".join(f"({condition})" for condition in conditions) or "TRUE"
+
     def merged_between(self, start: int, end: int) -> bool:
         """Whether this commit may have brought rows from `start` up to `end`."""
         times = self.loads or [self.committed_at]

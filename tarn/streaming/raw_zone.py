@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.plans import api_chain, db_chain, upload_chain
-from tarn.sources.providers import API
+from tarn.quality.audit import gate_open
+from tarn.sources.providers import API, PROVIDERS
 from tarn.sources.replica import DATABASE, read_records
 from tarn.sources.uploads import UPLOADS, read_uploads
 from tarn.storage.files import without_wildcards
 from tarn.storage.lake import Lake, Source
 from tarn.storage.zone import Run
-from tarn.streaming.batches import ANY_AGE, for_each_batch
+from tarn.streaming.batches import ANY_AGE, for_each_batch, merge_batch
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +32,12 @@ def follow_api_files(lake: Lake, every: str | None = None, gate: bool = True) ->
     """Stage, check and curate new API files. A batch that fails the gate isn't curated, and blocks no other."""
 
     def run_chain(paths: list[str], run: Run) -> None:
-        try:
-            api_chain.run_api_chain(lake, run, api_chain.read_raw(lake, run, paths), gate, keep_earlier=True)
-        except api_chain.QualityGateError as closed:
-            log.error("Batch %s wasn't curated: %s", run.id, closed)
+        api_chain.stage(lake, run, api_chain.read_raw(lake, run, paths))
+        result = api_chain.check(lake, run, lake.staged(API).read(run), keep_earlier=True)
+        if gate and not gate_open(result.processed, result.passed):
+            log.error("Batch %s isn't curated: %d of %d rows passed.", run.id, result.passed, result.processed)
+        else:
+            merge_batch(lake.table(PROVIDERS), lake.passed(API).read(run), "follow-api", run)
 
     return _for_new_files(lake, API, run_chain, every)
 
@@ -43,7 +46,11 @@ def follow_database_files(lake: Lake, every: str | None = None) -> StreamingQuer
     """Stage, audit and curate newly replicated files."""
 
     def run_chain(paths: list[str], run: Run) -> None:
-        db_chain.run_db_chain(lake, run, read_records(lake.spark, paths))
+        db_chain.stage(lake, run, read_records(lake.spark, paths))
+        db_chain.check(lake, run)
+        passed = lake.passed(DATABASE).read(run)
+        merge_batch(lake.table(db_chain.REPLICATED), passed, "follow-database", run)
+        db_chain.publish_tables(lake, passed)
 
     return _for_new_files(lake, DATABASE, run_chain, every)
 

@@ -83,6 +83,12 @@ def test_a_failed_chain_leaves_the_other_to_finish(lake):
     assert db_chain.run_db_chain(lake) == db_chain.CurateResult(1, {"crm/notes": 1, "crm/people": 2})
 
 
+def test_similar_source_tables_get_different_views():
+    tables = ["a/b_c", "a_b/c", "A/b_c", "a/b c", "a_b_c"]
+    names = list(map(db_chain.view_name, tables))
+    assert names[0] == "rds_a_b_c" and len(set(names)) == len(tables)
+
+
 def test_nothing_is_processed_if_landing_fails(lake):
     put_file(f"{lake.raw(DATABASE)}/crm/notes/LOAD1.csv", "x\n")
     with pytest.raises(AnalysisException):

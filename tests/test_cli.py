@@ -25,7 +25,7 @@ def tarn(lake):
 
 def test_stages_run_one_by_one_and_a_new_catalog_finds_the_result(lake, tarn):
     put_file(f"{lake.raw(API)}/year=2020/data.csv", ",".join(API_FIELDS) + "\n7,A,F,1,2,30,20,10\n")
-    for job in ("api-stage", "api-check", "api-curate", "refresh-dashboard", "expire-audit"):
+    for job in ("api-stage", "api-check", "api-curate", "refresh-dashboard", "expire-audit", "settle"):
         assert tarn("--run-id", "nightly", job) == 0
     statement, output = "SELECT provider_id, total_paid FROM provider_revenue_performance", f"{lake.root}/answer"
     elsewhere = replace(lake, database=f"{lake.database}_new")

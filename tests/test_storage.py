@@ -18,7 +18,7 @@ from tarn.storage.lake import Source
 from tarn.storage.table import TableSpec
 from tarn.storage.work import work_folder
 from tarn.storage.zone import Run
-from tests.support import day, final_plan, frame, local, rows_of
+from tests.support import assert_same, day, final_plan, frame, local, rows_of
 
 SPEC = TableSpec("things", key=("id",), order_by=("at",), partition_by="kind")
 
@@ -51,6 +51,26 @@ def test_a_merge_shows_the_same_before_and_after_settling(lake, things):
     assert untouched and set(untouched) <= set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("partition_by", ["kind", None])
+def test_small_batches_rewrite_nothing_yet_show_in_sql(lake, things, monkeypatch, partition_by):
+    monkeypatch.setattr("tarn.storage.table.CHEAP_REWRITE_BYTES", 0)
+    monkeypatch.setattr("tarn.storage.table.MAX_PENDING_BATCHES", 3)
+    table = lake.table(replace(SPEC, partition_by=partition_by, visible="NOT kind <=> 'deleted'"))
+    table.upsert(things(*((number, "a", 2) for number in range(20_000))))
+    large = table.versions.head().settled
+    for batch in (things((0, "late", 1), (1, None, 3), (None, "x/=", 3)), things((2, "deleted", 3), (None, "b", 2))):
+        table.merge(batch)
+        table.settle_if_due()
+    assert table.versions.head().settled == large
+    in_sql = lake.spark.table(lake.name("things"))
+    assert kinds(in_sql.where("id IS NULL OR id < 4")) == [(None, "x/="), (0, "a"), (1, None), (3, "a")]
+    assert_same(in_sql, table.read())
+
+    table.merge(things((3, "a", 3)))
+    table.settle_if_due()
+    assert not table.versions.head().pending
+
+
 def test_a_failed_merge_leaves_no_trace_and_a_repeated_one_counts_once(lake, things):
     table = lake.table(SPEC)
     assert table.merge(things((1, "a", 1)), once=("job", "run")) == 1
