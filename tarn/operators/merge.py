@@ -45,18 +45,19 @@ def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 def sharing_key(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keyed`; null equals null."""
     keys = keyed.select(*map(quoted, key))
-    return _match_keys(rows, F.broadcast(keys) if fits_broadcast(keys) else keys.distinct(), "left_semi")
+    return _match_keys(rows, F.broadcast(keys) if fits_broadcast(keyed) else keys.distinct(), "left_semi")
 
 
 def upsert(current: DataFrame, changes: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
     """`current`, which has one row per key, with `changes` merged in by `combine`.
 
-    If `current` is large and the changed keys pass the broadcast size check, only the rows that they
-    contest are combined, and the rest isn't shuffled at all. Otherwise all rows meet in one shuffle.
+    If `current` is large and `changes` pass the broadcast size check, only the rows that they contest are
+    combined, and the rest isn't shuffled at all. Otherwise all rows meet in one shuffle.
     """
-    keys = changes.select(*map(quoted, key))
-    if fits_broadcast(current) or not fits_broadcast(keys):
+    # All of `changes` is sized, though only its keys are sent: hashes take far more than their share of a file.
+    if fits_broadcast(current) or not fits_broadcast(changes):
         return combine(current.unionByName(changes))
+    keys = changes.select(*map(quoted, key))
     untouched, contested = (_match_keys(current, F.broadcast(keys), how) for how in ("left_anti", "left_semi"))
     return untouched.unionByName(combine(contested.unionByName(changes)))
 

@@ -154,7 +154,7 @@ def read_curated(table: VersionedTable, layout: Layout = REFERRALS) -> DataFrame
     """The table with all of the layout's columns, null where no file has sent one, and `file_path`."""
     rows = table.read()
     for column in layout.columns:
-        rows = with_missing_columns(rows, [column.column_name], column.data_type)
+        rows = with_missing_columns(rows, [column.column_name], column.stored_type)
     return rows.select(*map(quoted, layout.names), "file_path")
 
 
@@ -175,9 +175,9 @@ def _follow_layout(table: VersionedTable, layout: Layout) -> None:
     }
     stored = {renamed.get(name, name): data_type for name, data_type in stored.items()}
     widened = {
-        column.column_name: F.col(quoted(column.column_name)).cast(column.data_type)
+        column.column_name: F.col(quoted(column.column_name)).cast(column.stored_type)
         for column in layout.columns
-        if stored.get(column.column_name, column.data_type) != column.data_type
+        if stored.get(column.column_name, column.stored_type) != column.stored_type
     }
     if renamed or widened:
         table.migrate(lambda rows: rows.withColumnsRenamed(renamed).withColumns(widened))

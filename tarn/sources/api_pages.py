@@ -26,7 +26,8 @@ IDS_PER_FOLDER = 4096
 _FOLDER = f"dataset_id div {IDS_PER_FOLDER} AS id_block"
 
 # The most record keys, and the most folders, that one landing handles.
-MAX_LISTED = 100_000
+MAX_KEYS = 10_000
+MAX_FOLDERS = 100_000
 
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> No
     def kept(rows: DataFrame) -> DataFrame:
         return join_lookup(rows, landed, FETCH, "inner").where("page_no >= 0 AND page_no < pages_kept")
 
-    found = {row[0] for row in _distinct_rows(kept(summary).select(F.explode("keys")), "record keys")}
+    found = {row[0] for row in _distinct_rows(kept(summary).select(F.explode("keys")), MAX_KEYS, "record keys")}
     keys = [*API_FIELDS, *sorted(found - set(API_FIELDS))]
     layout = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
     added = (*FETCH, "id_block")
@@ -136,14 +137,14 @@ def _neighbours(landed: DataFrame, folder: str) -> list[DataFrame]:
     spark = landed.sparkSession
     if not Files(spark).exists(folder):
         return []
-    targets = _distinct_rows(landed.select("year", "id_block"), "folders")
+    targets = _distinct_rows(landed.select("year", "id_block"), MAX_FOLDERS, "folders")
     stored = read_landed(spark, *(f"{folder}/year={year}/id_block={block}" for year, block in targets))
     others = stored.join(landed, ["dataset_id", "year"], "left_anti")
     return [others.selectExpr("*", _FOLDER)]
 
 
-def _distinct_rows(rows: DataFrame, what: str) -> list[Row]:
-    found = rows.distinct().take(MAX_LISTED + 1)
-    if len(found) > MAX_LISTED:
-        raise ValueError(f"The pages need more than {MAX_LISTED} {what}; land them in several calls.")
+def _distinct_rows(rows: DataFrame, most: int, what: str) -> list[Row]:
+    found = rows.distinct().take(most + 1)
+    if len(found) > most:
+        raise ValueError(f"The pages need more than {most} {what}; land them in several calls.")
     return found

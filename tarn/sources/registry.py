@@ -8,7 +8,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.forms import typed
+from tarn.functions.forms import FORMS, typed
 from tarn.functions.sql_text import literal, quoted
 
 MAX_COLUMNS = 10_000
@@ -30,6 +30,11 @@ class RegisteredColumn:
         """The current name, then the former one if there is one."""
         return (self.column_name,) if self.former_name is None else (self.column_name, self.former_name)
 
+    @property
+    def stored_type(self) -> str:
+        """The column's type in a table. A registered type without a written form is kept as text."""
+        return self.data_type if self.data_type in FORMS else "string"
+
     def text_in(self, members: str) -> str:
         """SQL for this column's text in the map `members`, under its current or its former name."""
         return f"coalesce({', '.join(f'try_element_at({members}, {literal(name)})' for name in self.names)})"

@@ -160,7 +160,7 @@ def test_an_onboarded_table_is_upserted_by_later_runs(lake):
 
 
 def test_stored_values_follow_renames_and_widenings(lake):
-    key, fax = RegisteredColumn("id", "bigint"), RegisteredColumn("fax")
+    key, fax = RegisteredColumn("id", "bigint"), RegisteredColumn("fax", "phone_number")
     before = Layout("bills", "id", (key, fax, RegisteredColumn("amount", "bigint")))
     renamed, added = RegisteredColumn("billed", "double", former_name="amount"), RegisteredColumn("urgent", "boolean")
     after = replace(before, columns=(key, fax, renamed, added))
