@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
@@ -57,6 +58,13 @@ def odd(spark, tables) -> Callable[[str], DataFrame]:
     return partial(read_table, spark, tables["odd"])
 
 
+@pytest.fixture
+def embedded_database(spark) -> str:
+    """The JDBC address of a new database inside Spark's own process."""
+    spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+    return f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+
+
 @pytest.fixture
 def no_broadcast(settings) -> None:
     """Make every table count as too large to broadcast."""

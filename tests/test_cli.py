@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import json
 from dataclasses import replace
+from functools import partial
 
 import pytest
 
 from tarn import cli
+from tarn.plans.db_chain import view_name
 from tarn.plans.expected_sql import DB_APPLY_CHANGES, DB_INCREMENTAL_BY_TIMESTAMP
 from tarn.sources.providers import API, API_FIELDS, PROVIDERS
 from tarn.sources.replica import DATABASE
 from tarn.sources.tables import table_path
 from tarn.sources.uploads import UPLOADS
-from tests.support import assert_same, expected, providers, put_file, rows_of
+from tests.support import assert_same, expected, frame, providers, put_file, rows_of
 
 
 @pytest.fixture
@@ -78,6 +80,24 @@ def test_replicas_are_loaded_and_masked(lake, tarn, tables):
     assert_same(lake.spark.table(lake.name("invoices")), expected(DB_INCREMENTAL_BY_TIMESTAMP, tables["odd"]))
 
 
+def test_fetched_pages_are_followed_into_the_views(lake, tarn, monkeypatch):
+    body = json.dumps([dict(zip(API_FIELDS, "7 A F 1 2 30 20 10".split()))])
+    monkeypatch.setattr(cli, "fetch_pages", partial(cli.fetch_pages, request=lambda *_: (200, body), connections=1))
+    put_file(datasets := f"{lake.root}/datasets.csv", "dataset_id,year,url\n1,2020,made-up\n")
+    assert tarn("api-land", "--datasets", datasets, "--complete-only") == 0
+    assert tarn("follow", "--source", "api") == tarn("deploy-views") == 0
+    assert rows_of(lake.spark.table(lake.name("yoy_provider_trends"))) == [("7", 2020, 1, 2, 1, 20.0, 10.0)]
+
+
+def test_an_extracted_database_is_curated_stage_by_stage(lake, tarn, embedded_database):
+    frame(lake.spark, "id int, name string", [(1, "a,\nb"), (2, None)]).write.jdbc(embedded_database, "crm.people")
+    assert tarn("db-extract", "--url", embedded_database, "--output", lake.raw(DATABASE), "--compression", "gzip") == 0
+    for job in ("db-stage", "db-check", "db-curate"):
+        assert tarn("--run-id", "first", job) == 0
+    people = lake.spark.table(lake.name(view_name("CRM/PEOPLE")))
+    assert rows_of(people.select("field_1", "field_2")) == [("1", "a,\nb"), ("2", None)]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

@@ -5,7 +5,6 @@ from __future__ import annotations
 import gzip
 import io
 import json
-import uuid
 from contextlib import closing
 from unittest.mock import Mock
 from urllib.error import HTTPError
@@ -135,9 +134,8 @@ def test_unknown_landings_are_rejected(choice):
         Landing(*choice)
 
 
-def test_a_database_is_extracted_as_of_one_moment(lake):
-    lake.spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
-    database = Database(lake.spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true", connections=3)
+def test_a_database_is_extracted_as_of_one_moment(lake, embedded_database):
+    database = Database(lake.spark, embedded_database, connections=3)
 
     def execute(*statements):
         with closing(database.connect()) as connection:
