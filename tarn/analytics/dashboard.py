@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import double
+from tarn.functions.numbers import Number, double
 from tarn.functions.sql_text import quoted
 from tarn.operators.columns import computed_once
 from tarn.sources.providers import MEASURES, real_mean, real_sum, with_measures
@@ -62,21 +62,26 @@ def histogram(providers: DataFrame, measure: str, bins: int = 10) -> DataFrame:
     A bin holds its lower edge, and the last one its upper edge too. The first scan finds the range and
     the second counts the values below each edge; neither shuffles rows, and edges are exact.
     """
-    values = with_measures(providers).select(F.col(measure).alias("number"))
-    least, greatest = values.agg(F.min("number"), F.max("number")).first()
-    low, high = Fraction(least or 0), Fraction(greatest or 0)
-    edges = [low + (high - low) * place / bins for place in range(bins + 1)]
-
-    # Values have eight decimals, so rounding an edge up to eight keeps every value on its side.
-    cuts = [Decimal(f"{ceil(edge * 10**8)}e-8") for edge in edges[1:-1]]
-    below = ["0L", *(f"count_if(value < {cut:f}BD)" if low < high else "count(value)" for cut in cuts), "count(value)"]
+    exact, rest = Number.named(measure)
+    values = computed_once(with_measures(providers), exact=f"IF({rest} IS NULL, {exact}, NULL)", rest=rest)
+    extremes = values.agg(F.min("exact"), F.max("exact"), F.min("rest"), F.max("rest")).first()
+    found = [Fraction(str(each)) for each in extremes if each is not None]
+    low, high = min(found, default=0), max(found, default=0)
+    edges = [low + Fraction(place, bins) * (high - low) for place in range(bins + 1)]
+
+    def count_below(edge: Fraction) -> str:
+        # Exact values have eight decimals, so rounding an edge up to eight keeps every one on its side.
+        cut = Decimal(f"{ceil(max(-(10**20), min(edge, 10**20)) * 10**8)}e-8")
+        return f"count_if(exact < {cut:f}BD OR rest < {float(edge)!r}D)"
+
+    everything = "(count(exact) + count(rest))"
+    below = ["0L", *(count_below(edge) if low < high else everything for edge in edges[1:-1]), everything]
     rows = ", ".join(
         f"({place + 1} AS bin_no, {float(edges[place])!r}D AS bin_low, {float(edges[place + 1])!r}D AS bin_high, "
         f"{below[place + 1]} - {below[place]} AS row_count)"
         for place in range(bins)
     )
-    counted = computed_once(values, value="number").agg(F.expr(f"array({rows}) AS bins"))
-    return counted.selectExpr("inline(bins)").where(F.lit(least is not None))
+    return values.agg(F.expr(f"array({rows}) AS bins")).selectExpr("inline(bins)").where(F.lit(bool(found)))
 
 
 def refresh_dataset(

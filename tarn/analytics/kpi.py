@@ -12,21 +12,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import (
-    cents,
-    percent_of_means,
-    rounded_percent,
-    rounded_ratio,
-    thousandths,
-    tier,
-    two_places,
-    whole,
-)
+from tarn.functions.numbers import Number, cents, double, quotient, rounded_percent, tier, two_places, whole
 from tarn.functions.sql_text import quoted
-from tarn.operators.columns import stack
+from tarn.operators.columns import sql_over, stack
 from tarn.operators.ranking import percent_rank_sql
 from tarn.session import side_by_side
-from tarn.sources.providers import MEASURES, TYPED_MEASURES, WEIGHTED_AMOUNTS
+from tarn.sources.providers import AMOUNTS, MEASURES, TYPED_MEASURES, WEIGHTED_AMOUNTS
 from tarn.storage.catalog import define_view
 
 PROVIDER = "provider_id"
@@ -43,13 +34,15 @@ _TOTALS = {
     "providers": f"count(DISTINCT {PROVIDER})",
     "procedures": f"count(DISTINCT {PROCEDURE})",
     "last_year": "max(year)",
-    "least_paid": "min(paid)",
-    "greatest_paid": "max(paid)",
-    **{f"{name}_sum": f"sum({name})" for name in MEASURES},
+    "least_paid": "least(double(round(min(IF(paid_rest IS NULL, paid, NULL)), 2)), round(min(paid_rest), 2))",
+    "greatest_paid": "greatest(double(round(max(IF(paid_rest IS NULL, paid, NULL)), 2)), round(max(paid_rest), 2))",
     **{f"{name}_count": f"count({name})" for name in MEASURES},
-    **{f"{name}_total": f"sum({name}_amount)" for name in ("submitted", "allowed", "paid")},
     **{f"{name}_present": f"count({name})" for name in (PROVIDER, PROCEDURE, *MEASURES.values())},
 }
+_SUMMED = (*MEASURES, *(f"{name}_amount" for name in AMOUNTS))
+
+# Stands for the provider table in the SQL of a view.
+_SOURCE = "<source>"
 
 
 def _totals(*by: str, where: str = "TRUE") -> str:
@@ -57,8 +50,9 @@ def _totals(*by: str, where: str = "TRUE") -> str:
     keep = " AND ".join([where, *(f"{name} IS NOT NULL" for name in by if name != "year")])
     measures = ", ".join((*MEASURES.values(), *TYPED_MEASURES))
     typed = f"SELECT rndrng_npi AS {PROVIDER}, hcpcs_cd AS {PROCEDURE}, year, {measures}"
-    weighted = f"SELECT *, {', '.join(WEIGHTED_AMOUNTS)} FROM ({typed} FROM {{source}}) WHERE {keep}"
-    totals = ", ".join([*by, *(f"{total} AS {name}" for name, total in _TOTALS.items())])
+    weighted = f"SELECT *, {', '.join(WEIGHTED_AMOUNTS)} FROM ({typed} FROM {_SOURCE}) WHERE {keep}"
+    sums = (item for name in _SUMMED for item in Number.named(name).sum.select_as(f"{name}_sum"))
+    totals = ", ".join([*by, *sums, *(f"{total} AS {name}" for name, total in _TOTALS.items())])
     return f"SELECT {totals} FROM ({weighted}) {'GROUP BY ' + ', '.join(by) if by else ''}"
 
 
@@ -71,28 +65,28 @@ def _grouped(*by: str, where: str = "TRUE", order: str | None = None, **columns:
     return _view(_totals(*by, where=where), by, order, **columns)
 
 
-def _ranked(by: str, value: str, beside: str, order: str, **columns: str) -> str:
-    totals = f"SELECT {by}, {value}, {beside} FROM ({_totals(by)})"
-    return _view(percent_rank_sql(totals, value, f"{by}, {beside}"), (by,), order, **columns)
+def _ranked(by: str, value: Number, beside: str, order: str, **columns: str) -> str:
+    totals = f"SELECT {by}, {', '.join(value)}, {beside} AS beside FROM ({_totals(by)})"
+    return _view(percent_rank_sql(totals, value, by, "beside"), (by,), order, **columns)
 
 
-def _mean(measure: str) -> str:
-    return rounded_ratio(f"{measure}_sum", f"{measure}_count")
+def _sum(measure: str) -> Number:
+    return Number.named(f"{measure}_sum")
 
 
-def _percent_of_submitted(measure: str) -> str:
-    return percent_of_means(f"{measure}_sum", f"{measure}_count", "submitted_sum", "submitted_count")
+def _mean(measure: str) -> str:
+    return two_places(quotient(_sum(measure), Number(f"{measure}_count")))
 
 
-def _unrounded_tier(in_thousandths: str, floors: dict[int, str], otherwise: str) -> str:
-    return tier(in_thousandths, {floor * 1000: label for floor, label in floors.items()}, otherwise)
+def _percent_of_submitted(measure: str) -> str:
+    return quotient(_sum(measure), _sum("submitted"), 100, (f"{measure}_count", "submitted_count"))
 
 
-_SERVICES = whole("services_sum")
-_BENEFICIARIES = whole("beneficiaries_sum")
-_SERVICES_PER_BENEFICIARY = rounded_ratio("services_sum", "beneficiaries_sum")
+_SERVICES = whole(_sum("services"))
+_BENEFICIARIES = whole(_sum("beneficiaries"))
+_CONCENTRATION = quotient(_sum("services"), _sum("beneficiaries"))
+_SERVICES_PER_BENEFICIARY = two_places(_CONCENTRATION)
 
-# View names with their SQL, in which `{source}` stands for the provider table.
 VIEWS = {
     "provider_service_volume": _grouped(
         PROVIDER,
@@ -113,9 +107,9 @@ VIEWS = {
         unique_procedures="procedures",
         total_services=_SERVICES,
         total_beneficiaries=_BENEFICIARIES,
-        total_submitted_charges=cents("submitted_total"),
-        total_allowed_amount=cents("allowed_total"),
-        total_paid=cents("paid_total"),
+        total_submitted_charges=cents(_sum("submitted_amount")),
+        total_allowed_amount=cents(_sum("allowed_amount")),
+        total_paid=cents(_sum("paid_amount")),
         avg_payment_per_service=_mean("paid"),
         most_recent_year="last_year",
     ),
@@ -138,14 +132,14 @@ VIEWS = {
         provider_count="providers",
         total_services_nationwide=_SERVICES,
         total_patients_nationwide=_BENEFICIARIES,
-        avg_services_per_provider=rounded_ratio("services_sum", "providers"),
+        avg_services_per_provider=two_places(quotient(_sum("services"), Number("providers"))),
         avg_payment_per_service=_mean("paid"),
-        total_paid_nationwide=cents("paid_total"),
+        total_paid_nationwide=cents(_sum("paid_amount")),
         most_recent_year="last_year",
     ),
     "procedure_cost_efficiency": _grouped(
         PROCEDURE,
-        where="submitted > 0",
+        where=f"{double(MEASURES['submitted'])} > 0",
         order=PROCEDURE,
         providers_offering_service="providers",
         avg_submitted_charge_nationwide=_mean("submitted"),
@@ -153,8 +147,8 @@ VIEWS = {
         avg_paid_amount_nationwide=_mean("paid"),
         payment_to_submitted_ratio_pct=two_places(_percent_of_submitted("paid")),
         allowed_to_submitted_ratio_pct=two_places(_percent_of_submitted("allowed")),
-        min_payment=cents("least_paid"),
-        max_payment=cents("greatest_paid"),
+        min_payment="least_paid",
+        max_payment="greatest_paid",
     ),
     "provider_charge_accuracy": _grouped(
         PROVIDER,
@@ -164,7 +158,7 @@ VIEWS = {
         avg_allowed_per_service=_mean("allowed"),
         avg_paid_per_service=_mean("paid"),
         payment_accuracy_ratio_pct=two_places(_percent_of_submitted("paid")),
-        accuracy_rating=_unrounded_tier(_percent_of_submitted("paid"), ACCURACY_RATINGS, "Poor"),
+        accuracy_rating=tier(_percent_of_submitted("paid"), ACCURACY_RATINGS, "Poor"),
         most_recent_year="last_year",
     ),
     "beneficiary_concentration_analysis": _grouped(
@@ -173,9 +167,7 @@ VIEWS = {
         total_services=_SERVICES,
         total_beneficiaries=_BENEFICIARIES,
         services_per_beneficiary=_SERVICES_PER_BENEFICIARY,
-        concentration_level=_unrounded_tier(
-            thousandths("services_sum", "beneficiaries_sum"), CONCENTRATION_LEVELS, "Low Concentration"
-        ),
+        concentration_level=tier(_CONCENTRATION, CONCENTRATION_LEVELS, "Low Concentration"),
         most_recent_year="last_year",
     ),
     "yoy_provider_trends": _grouped(
@@ -185,7 +177,7 @@ VIEWS = {
         unique_procedures="procedures",
         annual_services=_SERVICES,
         annual_beneficiaries=_BENEFICIARIES,
-        annual_revenue=cents("paid_total"),
+        annual_revenue=cents(_sum("paid_amount")),
         avg_payment_per_service=_mean("paid"),
     ),
     "yoy_procedure_trends": _grouped(
@@ -196,7 +188,7 @@ VIEWS = {
         annual_services_nationwide=_SERVICES,
         annual_patients_nationwide=_BENEFICIARIES,
         avg_payment_per_service=_mean("paid"),
-        total_paid_nationwide=cents("paid_total"),
+        total_paid_nationwide=cents(_sum("paid_amount")),
     ),
     "executive_kpi_summary_public_api": _grouped(
         data_year="last_year",
@@ -204,31 +196,31 @@ VIEWS = {
         unique_procedures="procedures",
         total_services_rendered=_SERVICES,
         total_beneficiaries_served=_BENEFICIARIES,
-        total_submitted_charges=cents("submitted_total"),
-        total_allowed_charges=cents("allowed_total"),
-        total_paid=cents("paid_total"),
-        overall_payment_ratio_pct=rounded_percent("paid_total", "submitted_total"),
+        total_submitted_charges=cents(_sum("submitted_amount")),
+        total_allowed_charges=cents(_sum("allowed_amount")),
+        total_paid=cents(_sum("paid_amount")),
+        overall_payment_ratio_pct=rounded_percent(_sum("paid_amount"), _sum("submitted_amount")),
         avg_services_per_beneficiary=_SERVICES_PER_BENEFICIARY,
     ),
     "provider_revenue_percentiles": _ranked(
         PROVIDER,
-        value="paid_total",
-        beside="services_sum",
+        value=_sum("paid_amount"),
+        beside=_SERVICES,
         order="provider_total_paid DESC",
-        provider_total_paid=cents("paid_total"),
-        pct_of_total_paid=rounded_percent("paid_total", "grand_total"),
-        provider_service_count=_SERVICES,
+        provider_total_paid=cents(_sum("paid_amount")),
+        pct_of_total_paid=rounded_percent(_sum("paid_amount"), Number.named("grand_total")),
+        provider_service_count="beside",
         revenue_percentile="percentile",
         performance_tier=tier("percentile", REVENUE_TIERS, "Bottom 50%"),
     ),
     "procedure_volume_percentiles": _ranked(
         PROCEDURE,
-        value="services_sum",
+        value=_sum("services"),
         beside="providers",
         order="procedure_volume DESC",
         procedure_volume=_SERVICES,
-        pct_of_total_volume=rounded_percent("services_sum", "grand_total"),
-        provider_count="providers",
+        pct_of_total_volume=rounded_percent(_sum("services"), Number.named("grand_total")),
+        provider_count="beside",
         volume_percentile="percentile",
         volume_tier=tier("percentile", VOLUME_TIERS, "Bottom 50% (Low Volume)"),
     ),
@@ -243,15 +235,15 @@ VIEWS = {
         records_with_services="tot_srvcs_present",
         records_with_beneficiaries="tot_benes_present",
         records_with_payment="avg_mdcr_pymt_amt_present",
-        provider_completeness_pct=rounded_percent(f"{PROVIDER}_present", "records"),
-        payment_completeness_pct=rounded_percent("avg_mdcr_pymt_amt_present", "records"),
+        provider_completeness_pct=rounded_percent(Number(f"{PROVIDER}_present"), Number("records")),
+        payment_completeness_pct=rounded_percent(Number("avg_mdcr_pymt_amt_present"), Number("records")),
     ),
 }
 
 
 def kpi(name: str, providers: DataFrame) -> DataFrame:
     """The view `name` over any DataFrame with the provider table's columns."""
-    return providers.sparkSession.sql(VIEWS[name], source=providers)
+    return sql_over(providers, partial(VIEWS[name].replace, _SOURCE))
 
 
 def deploy_views(spark: SparkSession, database: str, table: str) -> None:
@@ -259,7 +251,7 @@ def deploy_views(spark: SparkSession, database: str, table: str) -> None:
     side_by_side(
         spark,
         [
-            partial(define_view, spark, f"{quoted(database)}.{name}", sql.format(source=table))
+            partial(define_view, spark, f"{quoted(database)}.{name}", sql.replace(_SOURCE, table))
             for name, sql in VIEWS.items()
         ],
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import product
+from tarn.functions.numbers import Number, select_product
 from tarn.operators.lookup import join_lookup
 from tarn.sources.providers import MEASURES, real_sum, with_measures
 
@@ -47,13 +47,11 @@ def benchmark_by_category(providers: DataFrame, mart: DataFrame) -> DataFrame:
     """
     listed = mart.select("hcpcs_cd", "category", "benchmark_fee")
     billed = providers.select("hcpcs_cd", "rndrng_npi", "year", *MEASURES.values())
-    rows = with_measures(join_lookup(billed, listed, ["hcpcs_cd"])).selectExpr(
-        "category",
-        "year",
-        "rndrng_npi",
-        "IF(benchmark_fee IS NULL, NULL, paid_amount) AS paid_amount",
-        f"IF(paid IS NULL, NULL, {product('benchmark_fee', 'services')}) AS benchmark_amount",
-    )
+    # Without its services, a row adds to neither total.
+    compared = F.when(F.col("benchmark_fee").isNotNull(), F.col(MEASURES["services"]))
+    joined = join_lookup(billed, listed, ["hcpcs_cd"]).withColumn(MEASURES["services"], compared)
+    fee = Number("IF(paid IS NULL, NULL, benchmark_fee)")
+    rows = with_measures(joined).selectExpr("*", *select_product(fee, Number.named("services"), "benchmark_amount"))
     totals = rows.groupBy("category", "year").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("rndrng_npi").alias("provider_count"),

@@ -4,96 +4,141 @@ A decimal number is an optional sign, ASCII digits with an optional point and an
 with optional outer spaces. Any other text (`N/A`, `NaN`, `1,234.50`) reads as null.
 
 Totals are computed in decimals rather than doubles, so they don't depend on the order in which
-partitions are added up, equal totals tie exactly, and rounding sees the true value. The functions
-return SQL text so that DataFrame code and catalog views share one definition.
+partitions are added up, equal totals tie exactly, and rounding sees the true value. A value that is too
+large or too fine for a decimal is carried in a double beside it, so none is lost or rounded early. The
+functions return SQL text so that DataFrame code and catalog views share one definition.
 """
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 # The casts check a number's structure, but also take tabs, `NaN`, `1d` and foreign digits; this rules those out.
-# Spelled-out digits match faster than a range. Exponents end at three digits, as longer ones are costly to expand.
-NUMBER_CHARACTERS = r"\A[0123456789. +-]+(?:\z|[eE][+-]?0*[0-9][0-9]?[0-9]? *\z)"
+# Spelled-out digits match faster than a range.
+NUMBER_CHARACTERS = r"\A[0123456789. +eE-]+\z"
+_PLAIN = r"\A *+[+-]?+[0123456789]{0,20}+(?:\.[0123456789]{0,8}+0*+)?+ *+\z"
 
-# Twenty whole digits and eight decimals; summing it fills Spark's widest decimal.
+# Both leave a sum, in Spark's widest decimal, room for ten billion of their largest values.
 EXACT = "DECIMAL(28, 8)"
+EXACT_PRODUCT = "DECIMAL(28, 16)"
 
 
-def number(text: str, data_type: str = EXACT) -> str:
-    """The decimal number in `text`, rounded half away from zero to `data_type`; null if too wide."""
-    return f"CASE WHEN {text} RLIKE r'{NUMBER_CHARACTERS}' THEN try_cast({text} AS {data_type}) END"
+class Number(NamedTuple):
+    """SQL for a number in two parts: a decimal, which is null if there is no number, and a double or null to add.
 
+    A single value lies wholly in one part, and its decimal is 0 if that part is the `rest`.
+    """
 
-def double(text: str) -> str:
-    """The decimal number in `text` as a finite double."""
-    return f"nullif(nullif({number(text, 'DOUBLE')}, double('Infinity')), double('-Infinity'))"
+    exact: str
+    rest: str = "double(NULL)"
 
+    @staticmethod
+    def named(name: str) -> Number:
+        """The number in the columns `<name>` and `<name>_rest`."""
+        return Number(name, f"{name}_rest")
 
-def product(left: str, right: str) -> str:
-    """The product of two exact numbers, with all sixteen decimals.
+    def select_as(self, name: str) -> tuple[str, ...]:
+        """The select items that `named` refers to."""
+        return tuple(f"{part} AS {alias}" for part, alias in zip(self, Number.named(name)))
 
-    Spark keeps only six decimals when it multiplies wide decimals, so the factors are narrowed
-    first. The wide product serves factors of more than ten whole digits.
-    """
-    narrow = f"try_cast({left} AS DECIMAL(19, 8)) * try_cast({right} AS DECIMAL(18, 8))"
-    return f"coalesce({narrow}, CAST({left} * {right} AS DECIMAL(38, 16)))"
+    @property
+    def real(self) -> str:
+        """The number as one double."""
+        return f"(double({self.exact}) + coalesce({self.rest}, 0))"
 
+    @property
+    def sum(self) -> Number:
+        """The aggregate over many rows."""
+        return Number(f"sum({self.exact})", f"sum({self.rest})")
 
-def thousandths(dividend: str, divisor: str) -> str:
-    """The quotient in whole thousandths, cut toward zero; null for a zero divisor.
 
-    Cutting loses nothing that matters for rounding to cents or comparing with a positive threshold.
-    """
-    return f"((({dividend}) * 1000) div nullif({divisor}, 0))"
+def rounded_number(text: str, data_type: str) -> str:
+    """The decimal number in `text`, rounded half away from zero to the decimal `data_type`; null if too wide."""
+    # A decimal cast would spell out any exponent in full, so one of over three digits goes through a double.
+    short = r"\A[0123456789. +-]+(?:\z|[eE][+-]?0*[0-9][0-9]?[0-9]? *\z)"
+    return f"IF({text} RLIKE r'{short}', try_cast({text} AS {data_type}), try_cast({double(text)} AS {data_type}))"
 
 
-def percent_of_means(part_sum: str, part_count: str, total_sum: str, total_count: str) -> str:
-    """100 * one mean / another, in thousandths like `thousandths`.
+def double(text: str) -> str:
+    """The decimal number in `text` as a finite double."""
+    parsed = f"CASE WHEN {text} RLIKE r'{NUMBER_CHARACTERS}' THEN try_cast({text} AS DOUBLE) END"
+    return f"nullif(nullif({parsed}, double('Infinity')), double('-Infinity'))"
 
-    Both sides are scaled by 100, as Spark keeps only six decimals in a wide product. A sum times a count outgrows
-    even that in groups of some 10^11 rows; doubles take over there.
-    """
-    dividend = f"try_multiply({part_sum} * 10000000, {total_count})"
-    divisor = f"try_multiply({total_sum} * 100, {part_count})"
-    approximate = f"try_divide(1e5 * {part_sum} * {total_count}, double({total_sum}) * {part_count})"
-    return f"coalesce({dividend} div nullif({divisor}, 0), try_cast({approximate} AS BIGINT))"
 
+def select_number(text: str, name: str) -> tuple[str, ...]:
+    """Select items that read the decimal number in `text` as `Number.named(name)`."""
+    real = f"try_cast({text} AS DOUBLE)"
+    narrowed = f"try_cast({real} AS {EXACT})"
+    exact = f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN try_cast({text} AS {EXACT})
+                     WHEN {text} RLIKE r'{NUMBER_CHARACTERS}' AND abs({real}) < double('Infinity')
+                     THEN IF({narrowed} = {real}, {narrowed}, 0) END"""
+    return _with_rest(exact, real, name)
 
-def two_places(in_thousandths: str) -> str:
-    """A number of thousandths rounded half away from zero to two places, as a double."""
-    return f"round({in_thousandths}, -1) / 1000"
 
+def select_product(left: Number, right: Number, name: str) -> tuple[str, ...]:
+    """Select items for the product of two single values, with all sixteen decimals, as `Number.named(name)`."""
+    # Spark keeps only six decimals when it multiplies wide decimals, so the factors are narrowed first.
+    narrow = f"try_cast({left.exact} AS DECIMAL(18, 8)) * try_cast({right.exact} AS DECIMAL(18, 8))"
+    known = f"{left.exact} IS NOT NULL AND {right.exact} IS NOT NULL"
+    exact = f"IF({known}, coalesce(try_cast({narrow} AS {EXACT_PRODUCT}), 0), NULL)"
+    return _with_rest(exact, f"{left.real} * {right.real}", name)
 
-def rounded_ratio(dividend: str, divisor: str) -> str:
-    """The exact quotient, rounded to two places."""
-    return two_places(thousandths(dividend, divisor))
 
+def quotient(dividend: Number, divisor: Number, scale: int = 1, counts: tuple[str, str] | None = None) -> str:
+    """`scale` * `dividend` / `divisor` as a double that is right to round to cents or compare with a whole number.
 
-def rounded_percent(part: str, total: str) -> str:
-    """Exactly 100 * part / total, rounded to two places."""
-    return two_places(f"(({part}) * 100000) div nullif({total}, 0)")
+    With `counts`, the two are sums over so many values, and their means are divided. A zero divisor gives null.
+
+    Decimals are divided exactly and cut after the thousandths, which moves no result across a half or a positive
+    threshold. Doubles serve where a number has a rest, or the quotient has no thousandths left in a double.
+    """
+    above, below = f"try_multiply({dividend.exact}, {100_000 * scale})", f"try_multiply({divisor.exact}, 100)"
+    real = f"try_divide({dividend.real}, {divisor.real}) * {scale}"
+    if counts:
+        # Scaled by 100 or more, the sums need only the six decimals that Spark keeps in these products.
+        above, below = f"try_multiply({above}, {counts[1]})", f"try_multiply({below}, {counts[0]})"
+        real = f"{real} * try_divide({counts[1]}, {counts[0]})"
+    is_exact = f"{dividend.rest} IS NULL AND {divisor.rest} IS NULL AND abs({real}) < 1e12"
+    return f"coalesce(IF({is_exact}, ({above} div nullif({below}, 0)) / 1000, NULL), {real})"
+
+
+def two_places(real: str) -> str:
+    """A double rounded half away from zero to two places."""
+    return f"round({real}, 2)"
 
 
-def cents(value: str) -> str:
-    """An exact number rounded half away from zero to two places, as a double."""
-    return f"CAST(round({value}, 2) AS DOUBLE)"
+def cents(value: Number) -> str:
+    """A number rounded half away from zero to two places, as a double."""
+    return f"IF({value.rest} IS NULL, double(round({value.exact}, 2)), round({value.real}, 2))"
 
 
-def whole(value: str) -> str:
-    """An exact number rounded half away from zero to a bigint."""
-    return f"CAST(round({value}) AS BIGINT)"
+def whole(value: Number) -> str:
+    """A number rounded half away from zero to a bigint; beyond a bigint's range, the nearest end of it."""
+    exact = f"IF({value.rest} IS NULL, try_cast(round({value.exact}) AS BIGINT), NULL)"
+    return f"coalesce({exact}, floor(round({value.real})))"
+
+
+def rounded_percent(part: Number, total: Number) -> str:
+    """100 * part / total, rounded to two places."""
+    return two_places(quotient(part, total, 100))
 
 
 def magnitude_band(value: str) -> str:
     """A band number that never falls as `value` rises; nulls get the highest one.
 
-    Bands are a thousandth of the value wide, so any decimal lands in one of under 180,000. That
-    bound lets ranks and quantiles be found band by band instead of in one sorted partition.
+    Bands are a thousandth of the value wide, so all amounts under 10^20 share 92,000 and all doubles 1.5 million.
+    That bound lets ranks and quantiles be found band by band instead of in one sorted partition.
     """
     real = f"CAST({value} AS DOUBLE)"
-    return f"coalesce(CAST(signum({real}) * log1p(abs({real})) * 1000 AS INT), 1000000)"
+    return f"coalesce(try_cast(signum({real}) * least(log1p(abs({real})), 710) * 1000 AS INT), 1000000)"
 
 
 def tier(value: str, floors: dict[float, str], otherwise: str) -> str:
     """The label of the highest floor that `value` reaches; `otherwise` below them all and for null."""
     cases = " ".join(f"WHEN {value} >= {floor} THEN '{floors[floor]}'" for floor in sorted(floors, reverse=True))
     return f"CASE {cases} ELSE '{otherwise}' END"
+
+
+def _with_rest(exact: str, real: str, name: str) -> tuple[str, ...]:
+    # The double is computed only where the decimal is 0, so ordinary rows pay one comparison for it.
+    return Number(exact, f"IF({name} = 0, nullif({real}, 0), NULL)").select_as(name)

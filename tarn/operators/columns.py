@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -25,6 +25,18 @@ def computed_once(rows: DataFrame, **expressions: str) -> DataFrame:
     return rows.selectExpr("*", f"inline(array(struct({fields})))")
 
 
+def sql_over(rows: DataFrame, query: Callable[[str], str]) -> DataFrame:
+    """Run the SQL that `query` gives for a table name, with `rows` as that table."""
+    marker = "\0"
+    text = query(marker).replace("{", "{{").replace("}", "}}")
+    return rows.sparkSession.sql(text.replace(marker, "{rows}"), rows=rows)
+
+
+def in_session(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """`rows` of another session of the same application, as a DataFrame of `spark`."""
+    return literal_rows(spark, [], rows.schema).union(rows)
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of `frames`, matched by column name; a column that one lacks is null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

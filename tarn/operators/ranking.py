@@ -11,55 +11,61 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import magnitude_band
+from tarn.functions.numbers import Number, magnitude_band
 from tarn.operators.lookup import join_lookup
 from tarn.storage.work import materialize
 
 TIE_SPLITS = 1024
 
 
-def percent_rank_sql(query: str, value: str, other_columns: str) -> str:
-    """SQL that adds `percentile` (nulls rank highest) and `grand_total` of `value` to the rows of `query`.
+def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -> str:
+    """SQL that adds `percentile` (nulls rank highest) and the number `grand_total` to the rows of `query`.
 
     This is `percent_rank() OVER (ORDER BY value)` in a form that scales and can still be a view. The
-    only unpartitioned window reads the band totals, of which there are under 180,000, and the only
-    broadcast is of those. Equal values are counted in up to `TIE_SPLITS` shares, so a value that a
-    third of the rows have doesn't meet in one task. Hashing all `other_columns` for that keeps both
-    uses of `query` identical, which lets Spark compute it once.
+    only unpartitioned window reads the band totals, whose number is bounded, and the only broadcast is
+    of those. Equal values are counted in up to `TIE_SPLITS` shares, so a value that a third of the rows
+    have doesn't meet in one task. Hashing all `other_columns` for that keeps both uses of `query`
+    identical, which lets Spark compute it once.
     """
     up_to_here = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    # A sum of doubles may differ in its last digit between two evaluations, so such a row is matched by its `key`.
+    share = f"IF({value.rest} IS NULL, pmod(xxhash64({', '.join([key, *other_columns])}), {TIE_SPLITS}), xxhash64({key}))"
     return f"""
-        WITH shares AS (SELECT *, pmod(xxhash64({other_columns}), {TIE_SPLITS}) AS share FROM ({query})),
+        WITH shares AS (SELECT *, {share} AS share FROM ({query})),
         ties AS (
-            SELECT {value} AS tied_value, share, {magnitude_band(value)} AS band,
-                   count(*) AS members, sum({value}) AS subtotal
-            FROM shares GROUP BY {value}, share),
+            SELECT {value.exact} AS tied_value, share, max({value.real}) AS size, count(*) AS members,
+                   {magnitude_band(f"max({value.real})")} AS band, {", ".join(value.sum.select_as("subtotal"))}
+            FROM shares GROUP BY {value.exact}, share),
         bands AS (
             SELECT band,
-                   sum(members) OVER (ORDER BY band {up_to_here}) - members AS below_band,
-                   sum(members) OVER () AS population,
-                   sum(subtotal) OVER () AS grand_total
-            FROM (SELECT band, sum(members) AS members, sum(subtotal) AS subtotal FROM ties GROUP BY band)),
+                   sum(sum(members)) OVER (ORDER BY band {up_to_here}) - sum(members) AS below_band,
+                   sum(sum(members)) OVER () AS population,
+                   sum(sum(subtotal)) OVER () AS grand_total,
+                   sum(sum(subtotal_rest)) OVER () AS grand_total_rest
+            FROM ties GROUP BY band),
         places AS (
             SELECT tied_value, share, band,
-                   sum(members) OVER (PARTITION BY band ORDER BY tied_value {up_to_here})
-                   - sum(members) OVER (PARTITION BY band, tied_value) AS below_in_band
+                   sum(members) OVER (PARTITION BY band ORDER BY size, tied_value {up_to_here})
+                   - sum(members) OVER (PARTITION BY band, size, tied_value) AS below_in_band
             FROM ties)
-        SELECT /*+ BROADCAST(bands) */ shares.*, grand_total,
+        SELECT /*+ BROADCAST(bands) */ shares.*, grand_total, grand_total_rest,
                coalesce(try_divide(below_band + below_in_band, population - 1), 0) AS percentile
         FROM shares
-        JOIN places ON shares.{value} <=> places.tied_value AND shares.share = places.share
+        JOIN places ON shares.{value.exact} <=> places.tied_value AND shares.share = places.share
         JOIN bands ON places.band = bands.band"""
 
 
-def exact_quantiles(rows: DataFrame, group: str, value: str, fractions: Mapping[str, float]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: str, value: str, fractions: Mapping[str, float], magnitude: str | None = None
+) -> DataFrame:
     """Per group, one column per fraction p: the value at position p * n, rounded up, of n sorted values.
 
     The first pass finds the band that holds each position, the second counts just those bands'
-    values. Both shuffle counts, not rows. Null groups and values are left out.
+    values. Both shuffle counts, not rows. Null groups and values are left out. A `value` that isn't
+    itself a number needs a `magnitude` that never falls as it rises.
     """
     values = rows.where(f"{group} IS NOT NULL AND {value} IS NOT NULL").selectExpr(
-        group, f"{value} AS value", f"{magnitude_band(value)} AS band"
+        group, f"{value} AS value", f"{magnitude_band(magnitude or value)} AS band"
     )
     bands = (
         values.groupBy(group, "band")

@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import double, number
+from tarn.functions.numbers import double, rounded_number
 from tarn.functions.sql_text import quoted
 from tarn.operators.columns import computed_once
 
@@ -69,9 +69,9 @@ def required(name: str, *columns: str) -> Rule:
 # Amounts are compared in cents, counts without their fractions.
 PROVIDER_RULES = RuleSet(
     values={
-        "_submitted": number("avg_sbmtd_chrg", "DECIMAL(12, 2)"),
-        "_allowed": number("avg_mdcr_alowd_amt", "DECIMAL(12, 2)"),
-        "_paid": number("avg_mdcr_pymt_amt", "DECIMAL(12, 2)"),
+        "_submitted": rounded_number("avg_sbmtd_chrg", "DECIMAL(12, 2)"),
+        "_allowed": rounded_number("avg_mdcr_alowd_amt", "DECIMAL(12, 2)"),
+        "_paid": rounded_number("avg_mdcr_pymt_amt", "DECIMAL(12, 2)"),
         "_beneficiaries": double("tot_benes"),
         "_services": double("tot_srvcs"),
     },

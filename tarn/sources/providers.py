@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.keys import record_key
-from tarn.functions.numbers import number, product
+from tarn.functions.numbers import Number, select_number, select_product
 from tarn.storage.lake import Source
 from tarn.storage.table import TableSpec
 
@@ -52,13 +52,15 @@ PROVIDERS = TableSpec(
     key=("record_id",),
     order_by=("ingestion_timestamp", *TEXT_COLUMNS, "year"),
     partition_by="year",
-    key_fixes_partition=True,
     sort_by=("rndrng_npi",),
 )
 
 # Select lists that type a provider table, then weight its amounts by the number of services.
-TYPED_MEASURES = tuple(f"{number(text)} AS {name}" for name, text in MEASURES.items())
-WEIGHTED_AMOUNTS = tuple(f"{product(name, 'services')} AS {name}_amount" for name in ("submitted", "allowed", "paid"))
+AMOUNTS = ("submitted", "allowed", "paid")
+TYPED_MEASURES = tuple(item for name, text in MEASURES.items() for item in select_number(text, name))
+WEIGHTED_AMOUNTS = tuple(
+    item for name in AMOUNTS for item in select_product(Number.named(name), Number.named("services"), f"{name}_amount")
+)
 
 
 def with_record_id(rows: DataFrame) -> DataFrame:
@@ -72,7 +74,7 @@ def as_staged(delivered: DataFrame) -> DataFrame:
 
 
 def with_measures(rows: DataFrame) -> DataFrame:
-    """Add each measure as an exact number, and `<amount>_amount` for amounts times services.
+    """Add each measure as a `Number` under its name, and `<amount>_amount` for amounts times services.
 
     Catalyst drops whichever of these a query doesn't use, along with the text columns behind them.
     """
@@ -81,9 +83,11 @@ def with_measures(rows: DataFrame) -> DataFrame:
 
 def real_sum(measure: str) -> Column:
     """The exact sum of a measure, as a double."""
-    return F.sum(measure).cast("double")
+    return F.expr(Number.named(measure).sum.real)
 
 
 def real_mean(measure: str) -> Column:
-    """The mean of a measure, from its exact sum, as a double."""
-    return F.expr(f"CAST(try_divide(sum({measure}) * 1e10BD, count({measure})) AS DOUBLE) / 1e10")
+    """The mean of a measure, from its exact sum, as a double. Equal means tie, whatever their counts."""
+    total, count = Number.named(measure).sum, f"count({measure})"
+    exact = f"double(try_divide(try_multiply({total.exact}, 1e10BD), {count})) / 1e10"
+    return F.expr(f"coalesce(IF({total.rest} IS NULL, {exact}, NULL), try_divide({total.real}, {count}))")

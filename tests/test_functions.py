@@ -25,6 +25,8 @@ from tarn.functions.times import EPOCH, utc_date
 from tests.odd_tables import NOT_NUMBERS, ODD_NUMBERS, TEXTS
 from tests.support import day, frame, tuples
 
+A, B = numbers.Number("a"), numbers.Number("b")
+
 
 def evaluate(spark, expression: str, texts) -> list:
     rows = frame(spark, "text string", [(text,) for text in texts])
@@ -37,21 +39,15 @@ def half_away(value: Fraction, places: int) -> float:
 
 def test_exactly_the_decimal_numbers_are_read(spark):
     short = ["".join(each) for size in range(1, 6) for each in product("05.e+- d", repeat=size)]
-    texts = [*short, *NOT_NUMBERS, *ODD_NUMBERS, "1e999", "9" * 400]
+    texts = [*short, *NOT_NUMBERS, *ODD_NUMBERS, "1e999", "9" * 400, "1e21", "1e-9", "0.004999999996", "5e-00300"]
     grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
-    values = [Decimal(text) if text and grammar.fullmatch(text) else None for text in texts]
-
-    def exact(value):
-        fits = value is not None and abs(value) < 10**20
-        return value.quantize(Decimal("1e-8"), ROUND_HALF_UP) if fits else None
-
-    def real(value):
-        return float(value) if value is not None and math.isfinite(value) else None
-
-    for expression, read in ((numbers.number("text"), exact), (numbers.double("text"), real)):
-        results = zip(texts, values, evaluate(spark, expression, texts))
-        # A zero with a huge exponent may count as too wide.
-        assert [text for text, value, got in results if got != read(value) and (value, got) != (0, None)] == []
+    numeric = [text if text and grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
+    rows = frame(spark, "text string", [(text,) for text in texts])
+    read = tuples(rows.selectExpr(*numbers.select_number("text", "x"), numbers.double("text")))
+    assert [exact if rest is None else Decimal(repr(rest)) for exact, rest, _ in read] == [
+        text and Decimal(text) for text in numeric
+    ]
+    assert [real for *_, real in read] == [text and float(text) for text in numeric]
 
 
 def test_products_and_ratios_are_exact(spark):
@@ -59,10 +55,12 @@ def test_products_and_ratios_are_exact(spark):
     pairs = [[Decimal(chance.randint(-(10**14), 10**14)).scaleb(-8) for _ in "ab"] for _ in range(300)]
     pairs += [[Decimal(a), Decimal(b)] for a, b in (("5.35", 2), ("-0.25", 2), ("1.00999999", 2), (1, 3))]
     rows = frame(spark, f"a {numbers.EXACT}, b {numbers.EXACT}", pairs).selectExpr(
-        numbers.product("a", "b"), numbers.rounded_ratio("a", "b"), numbers.rounded_percent("a", "b")
+        *numbers.select_product(A, B, "product"),
+        numbers.two_places(numbers.quotient(A, B)),
+        numbers.rounded_percent(A, B),
     )
     ratios = [Fraction(a) / Fraction(b) for a, b in pairs]
-    wanted = [(a * b, half_away(ratio, 2), half_away(100 * ratio, 2)) for (a, b), ratio in zip(pairs, ratios)]
+    wanted = [(a * b, None, half_away(ratio, 2), half_away(100 * ratio, 2)) for (a, b), ratio in zip(pairs, ratios)]
     assert tuples(rows) == wanted
 
 
@@ -70,12 +68,13 @@ def test_means_compare_exactly_and_still_in_a_trillion_rows(spark):
     groups = [("0.84999999", 1, "3", 3), ("0.85", 1, "3", 3), ("1", 1, "0", 2), ("2e14", 10**12, "6e14", 2 * 10**12)]
     rows = [(Decimal(a), m, Decimal(b), n) for a, m, b, n in groups]
     sums = frame(spark, "a decimal(38, 8), m bigint, b decimal(38, 8), n bigint", rows)
-    assert tuples(sums.selectExpr(numbers.percent_of_means(*"ambn"))) == [(84_999,), (85_000,), (None,), (66_666,)]
+    percents = tuples(sums.selectExpr(numbers.quotient(A, B, 100, ("m", "n"))))
+    assert percents == [(84.999,), (85.0,), (None,), (pytest.approx(200 / 3),)]
 
 
 def test_bands_never_fall_as_values_rise(spark):
-    texts = ["-1e19", "-5", "-0.00000001", "0", "0.00000001", "1", "1.001", "1e19", None]
-    bands = evaluate(spark, numbers.magnitude_band(numbers.number("text")), texts)
+    texts = ["-1e300", "-1e19", "-5", "-0.00000001", "0", "1e-300", "0.00000001", "1", "1.001", "1e19", "1e308", None]
+    bands = evaluate(spark, numbers.magnitude_band(numbers.double("text")), texts)
     assert bands == sorted(bands)
 
 
@@ -108,6 +107,13 @@ def test_json_values_keep_their_spelling(spark):
     assert evaluate(spark, values_as_written("text", json_object("text")), [text]) == [wanted]
 
 
+@pytest.mark.parametrize("depth", [1, 17, 300])
+def test_deep_json_keeps_its_text_and_that_of_later_values(spark, depth):
+    nested = '[ {"k,:": ' * depth + '1.0, "é": "}\\""' + "}]" * depth
+    text = f'{{"a" : {nested} ,"b":1.50, "c": 1e2 }}'
+    assert evaluate(spark, values_as_written("text", json_object("text")), [text]) == [[nested, "1.50", "1e2"]]
+
+
 @pytest.mark.parametrize(
     ("data_type", "good", "bad"),
     [
