@@ -11,15 +11,10 @@ from tarn.quality.profile import QUANTILE_ACCURACY, SKETCH_PRECISION
 from tarn.sources.providers import real_sum, with_measures
 from tarn.storage.table import TableSpec
 
-
-def _add_up_sketches(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("procedure_code", "year").agg(
-        F.sum("row_count").alias("row_count"), F.hll_union_agg("providers").alias("providers")
-    )
-
-
 # Merging a new load's sketches into this table adds them up, without reading earlier rows again.
-PROVIDER_SKETCHES = TableSpec("provider_sketches", key=("procedure_code", "year"), combine=_add_up_sketches)
+PROVIDER_SKETCHES = TableSpec(
+    "provider_sketches", key=("procedure_code", "year"), combine={"row_count": "sum", "providers": "hll_union_agg"}
+)
 
 
 def provider_sketches(providers: DataFrame) -> DataFrame:
@@ -34,7 +29,7 @@ def provider_sketches(providers: DataFrame) -> DataFrame:
 def distinct_providers(sketches: DataFrame) -> DataFrame:
     """Estimated providers per procedure and year, and, under a null year, over all its years."""
     by_year = sketches.select("procedure_code", "year", "row_count", "providers")
-    all_years = _add_up_sketches(by_year.withColumn("year", F.lit(None).cast("int")))
+    all_years = PROVIDER_SKETCHES.reduce(by_year.withColumn("year", F.lit(None).cast("int")))
     return by_year.unionByName(all_years).select(
         "procedure_code", "year", "row_count", F.hll_sketch_estimate("providers").alias("provider_estimate")
     )

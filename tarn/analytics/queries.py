@@ -201,7 +201,7 @@ def board_monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_providers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store yearly provider sketches per procedure, and estimate distinct providers from them."""
     sketches = Lake.scratch(spark).table(estimates.PROVIDER_SKETCHES)
-    sketches.upsert(estimates.provider_sketches(_providers(spark, data_dir)))
+    sketches.merge(estimates.provider_sketches(_providers(spark, data_dir)))
     return estimates.distinct_providers(sketches.read())
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.lookup import join_lookup
+from tarn.operators.merge import sharing_key
 from tarn.operators.sizes import fits_broadcast
 from tarn.storage.work import materialize, work_folder, write_parquet
 
@@ -14,28 +15,30 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every (origin, node, distance) reachable from `starts` (origin, node), at any depth.
 
     `edges` has the columns node, target and length, with lengths of 0 or more. Each step follows the
-    edges only from the distances that the last step improved, so cycles end by themselves. Steps are
-    written to the shared work folder: plans stay short and a lost executor costs one step at most.
+    edges only from the distances that the last step improved, so cycles end by themselves, and carries on
+    only the origins that have such a distance, so a finished origin is never read again. Steps are written
+    to the shared work folder: plans stay short and a lost executor costs one step at most.
     """
     spark = starts.sparkSession
     edges = materialize(edges, "edges")
     folder = work_folder(spark, "distances")
-    improved = starts.select("origin", "node", F.lit(0).alias("distance")).distinct()
-    reader = spark.read.schema(improved.schema)
+    step = starts.selectExpr("origin", "node", "0 AS distance", "TRUE AS improved").distinct()
+    reader = spark.read.schema(step.schema)
     steps = [f"{folder}/0"]
-    while write_parquet(improved, steps[-1])["rows"]:
-        frontier, known = reader.parquet(steps[-1]), reader.parquet(*steps)
+    while write_parquet(step, steps[-1], metrics=[F.count_if("improved").alias("improved")])["improved"]:
+        known = reader.parquet(steps[-1])
+        frontier = known.where("improved")
         # A hub has many edges: if they can't be broadcast, they are the side that gets spread.
         sides = (frontier, edges) if fits_broadcast(edges) else (edges, frontier)
         offered = join_lookup(*sides, ["node"], "inner").selectExpr(
             "origin", "target AS node", "distance + length AS offered"
         )
-        improved = (
-            offered.unionByName(known, allowMissingColumns=True)
+        step = (
+            offered.unionByName(sharing_key(known, frontier, ["origin"]), allowMissingColumns=True)
             .groupBy("origin", "node")
             .agg(F.min("offered").alias("offered"), F.min("distance").alias("best"))
-            .where("offered < best OR best IS NULL")
-            .selectExpr("origin", "node", "offered AS distance")
+            .selectExpr("origin", "node", "least(offered, best) AS distance", "NOT distance <=> best AS improved")
         )
         steps.append(f"{folder}/{len(steps)}")
-    return reader.parquet(*steps).groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+    found = reader.parquet(*steps).where("improved")
+    return found.groupBy("origin", "node").agg(F.min("distance").alias("distance"))

@@ -11,8 +11,6 @@ from pyspark.sql.types import MapType
 from tarn.functions.sql_text import quoted
 from tarn.operators.sizes import fits_broadcast
 
-Combine = Callable[[DataFrame], DataFrame]
-
 
 def place_in_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str]) -> str:
     """SQL that numbers each key's rows from 1, greatest in `order_by` first, with nulls lowest.
@@ -37,39 +35,24 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     return rows.selectExpr("*", f"{place_in_key(rows, key, order_by)} AS _place").where("_place = 1").drop("_place")
 
 
-def _match_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    same = " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(keys.columns))
-    return rows.join(keys.toDF(*(f"_key_{place}" for place in range(len(keys.columns)))), F.expr(same), how)
-
-
 def sharing_key(rows: DataFrame, keyed: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `keyed`; null equals null."""
-    keys = keyed.select(*map(quoted, key))
-    return _match_keys(rows, F.broadcast(keys) if fits_broadcast(keyed) else keys.distinct(), "left_semi")
+    keys = keyed.selectExpr(*(f"{quoted(name)} AS _key_{place}" for place, name in enumerate(key)))
+    same = " AND ".join(f"{quoted(name)} <=> _key_{place}" for place, name in enumerate(key))
+    return rows.join(F.broadcast(keys) if fits_broadcast(keyed) else keys.distinct(), F.expr(same), "left_semi")
 
 
-def upsert(current: DataFrame, changes: DataFrame, key: Sequence[str], combine: Combine) -> DataFrame:
-    """`current`, which has one row per key, with `changes` merged in by `combine`.
+def upsert_sql(current: str, changes: str, key: Sequence[str], reduce: Callable[[str], str]) -> str:
+    """SQL for the query `current`, which has one row per key, with the query `changes` merged in by `reduce`.
 
-    If `current` is large and `changes` pass the broadcast size check, only the rows that they contest are
-    combined, and the rest isn't shuffled at all. Otherwise all rows meet in one shuffle.
+    Only the rows that the changes contest are reduced. While Spark finds the changes small enough to broadcast,
+    the other rows aren't shuffled at all, and filters on them reach the scan.
     """
-    # All of `changes` is sized, though only its keys are sent: hashes take far more than their share of a file.
-    if fits_broadcast(current) or not fits_broadcast(changes):
-        return combine(current.unionByName(changes))
-    keys = changes.select(*map(quoted, key))
-    untouched, contested = (_match_keys(current, F.broadcast(keys), how) for how in ("left_anti", "left_semi"))
-    return untouched.unionByName(combine(contested.unionByName(changes)))
-
-
-def upsert_sql(current: str, changes: str, key: Sequence[str], place: str) -> str:
-    """A latest-wins `upsert` of two queries as SQL, for use in a view. `place` comes from `place_in_key`."""
     names = [quoted(name) for name in key]
     same = " AND ".join(f"stored.{name} <=> changed.{name}" for name in names)
     changed_keys = f"JOIN (SELECT DISTINCT {', '.join(names)} FROM ({changes})) changed ON {same}"
     contenders = f"SELECT * FROM ({current}) stored SEMI {changed_keys} UNION ALL {changes}"
-    return f"""SELECT * FROM ({current}) stored ANTI {changed_keys} UNION ALL
-               SELECT * EXCEPT (_place) FROM (SELECT *, {place} AS _place FROM ({contenders})) WHERE _place = 1"""
+    return f"SELECT * FROM ({current}) stored ANTI {changed_keys} UNION ALL {reduce(contenders)}"
 
 
 def changed_rows(old: DataFrame, new: DataFrame, key: str, compared: Sequence[str]) -> DataFrame:

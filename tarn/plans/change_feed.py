@@ -11,32 +11,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.sql_text import column
 from tarn.operators.columns import stack
 from tarn.operators.sequence import with_previous
-from tarn.session import side_by_side
-from tarn.sources.registry import Layout, RegisteredColumn
-from tarn.sources.replica import with_row_values
-from tarn.storage.lake import Lake, Source
+from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
-from tarn.storage.versions import Version
-from tarn.storage.zone import Run
 
 MODES = ("full-load", "cdc", "full-load-and-cdc")
 
-PAYMENTS = Layout(
-    "payments",
-    key="payment_id",
-    columns=(
-        RegisteredColumn("payment_id", "bigint"),
-        RegisteredColumn("account_id", "bigint"),
-        RegisteredColumn("paid_at", "timestamp"),
-        RegisteredColumn("amount", "double"),
-        RegisteredColumn("method"),
-        RegisteredColumn("reference"),
-        RegisteredColumn("settled", "boolean"),
-    ),
-)
-
 
 def replica_table(lake: Lake, name: str, *key: str) -> VersionedTable:
     """The replica called `name` of a table with the primary key `key`."""
@@ -64,7 +46,6 @@ def replicate(
         replica.overwrite(snapshot_rows(snapshot))
     if mode != "full-load":
         replica.merge(change_rows(changes))
-        replica.settle_if_due()
 
 
 def backfill(replica: VersionedTable, snapshot: DataFrame, changes: DataFrame, loaded_at: datetime) -> None:
@@ -73,55 +54,24 @@ def backfill(replica: VersionedTable, snapshot: DataFrame, changes: DataFrame, l
     replica.merge_loads(first.unionByName(change_rows(changes)), "landed_at")
 
 
-def live_rows(replica: VersionedTable, version: Version | None = None) -> DataFrame:
-    """The source table's rows in a version, by default the newest, each with `last_change_seq`."""
-    return replica.read(version).drop("is_deleted", "landed_at")
+def live_rows(replica: VersionedTable, instant: datetime | None = None) -> DataFrame:
+    """The source table's rows now, or as the replica held them at `instant`, each with `last_change_seq`."""
+    return (replica.as_of(instant) if instant else replica.read()).drop("is_deleted", "landed_at")
 
 
 def row_history(snapshot: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Every state that each row has had in the source, with its `change_seq`, `valid_from` and `valid_to`.
 
     A state from the full load has no start, a current one has no end, and a delete only ends the state before
-    it. This answers what the source held at a time, where `backfill` answers what the replica had received.
+    it. A change that leaves the row as it was starts no new period. This answers what the source held at a time,
+    where `backfill` answers what the replica had received.
     """
-    change = ("change_seq", "committed_at", "op")
-    events = stack([snapshot, changes.select(*snapshot.columns, *change).distinct()])
-    # In this order the full load comes last, and a state's end is the time of the event before it.
-    newest_first = events.selectExpr("*", "change_seq IS NULL AS _is_full_load", "~change_seq AS _countdown")
-    paired = with_previous(newest_first, [key], ["_is_full_load", "_countdown"], ["committed_at"])
-    return paired.where("NOT op <=> 'D'").select(
-        *snapshot.columns,
-        "change_seq",
-        F.col("committed_at").alias("valid_from"),
-        F.col("previous.committed_at").alias("valid_to"),
-    )
-
-
-def apply_files(lake: Lake, run: Run, staged: DataFrame, source_table: str, layout: Layout) -> VersionedTable:
-    """Upsert one table's staged CSV records into a typed replica by primary key, honouring deletes.
-
-    A key over all fields makes every update a new row; this gives the rows that the source holds now.
-    Change files are named by time, so the path and the record number stand in for the log position, and
-    any change outranks a full load, even one that is sent again later. Records without a usable key are
-    quarantined.
-    """
-    records = with_row_values(staged.where(F.col("source_table") == source_table))
-    rows = records.selectExpr(
-        *(column.value_of(f"get(values, {place})") for place, column in enumerate(layout.columns)),
-        "change_letter <=> 'D' AS is_deleted",
-        "NOT is_full_load AS is_change",
-        "file_path",
-        "record_no",
-    )
-    order = ("is_change", "file_path", "record_no")
-    replica = lake.table(TableSpec(layout.table, (layout.key,), order, visible="NOT is_deleted"))
-    keyed = F.col(layout.key).isNotNull()
-    side_by_side(
-        lake.spark,
-        [
-            lambda: replica.merge(rows.where(keyed), once=("apply_files", run.id)),
-            lambda: lake.quarantine(Source(f"tables/{layout.table}")).append(rows.where(~keyed), run),
-        ],
+    state = F.when(~F.col("op").eqNullSafe("D"), F.struct(*map(column, snapshot.columns))).alias("_state")
+    events = stack([snapshot, changes]).select(key, state, "change_seq", "committed_at").distinct()
+    turns = with_previous(events, [key], ["change_seq"], ["_state"]).where("NOT _state <=> previous._state")
+    # In this order the full load comes last, and a state's end is the time of the turn before it.
+    newest_first = turns.drop("previous").selectExpr("*", "change_seq IS NULL AS _is_load", "~change_seq AS _countdown")
+    paired = with_previous(newest_first, [key], ["_is_load", "_countdown"], ["committed_at"])
+    return paired.where("_state IS NOT NULL").selectExpr(
+        "_state.*", "change_seq", "committed_at AS valid_from", "previous.committed_at AS valid_to"
     )
-    replica.settle_if_due()
-    return replica

@@ -11,9 +11,7 @@ from tarn.functions.times import utc_date
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import changed_rows
 from tarn.storage.table import TableSpec, VersionedTable
-from tarn.storage.work import materialize_measured
-
-MARK = "updated_at_mark"
+from tarn.storage.work import materialize
 
 INVOICES = TableSpec("invoices", key=("invoice_id",), order_by=("extracted_at",))
 
@@ -30,26 +28,21 @@ INVOICES_BY_DATE = TableSpec(
 def load_increments(table: VersionedTable, extracts: DataFrame) -> None:
     """Commit each extract in time order, taking only the rows updated after the mark.
 
-    The mark is the newest `updated_at` taken so far. It is saved in the same commit as the rows, so the
-    two can't disagree after a crash. Until there is one, all rows are taken. Rows that the source
-    committed late, with an older time, are missed: tables that suffer from this need the change feed.
+    The mark is the newest `updated_at` taken so far. It is read from the stored rows, so the two can't
+    disagree after a crash. Until there is one, all rows are taken. Rows that the source committed late,
+    with an older time, are missed: tables that suffer from this need the change feed.
 
     An extract's newest row is taken whenever any is, so all marks follow from one aggregate and any
     backlog of extracts loads in a single pass.
     """
-    stored_mark = F.lit(table.versions.head().progress.get(MARK)).cast("bigint")
+    stored_mark = table.history().agg(F.unix_micros(F.max("updated_at"))).first()[0] if table.exists() else None
     # This window holds one row per extract.
     earlier = Window.orderBy("extracted_at").rowsBetween(Window.unboundedPreceding, -1)
     newest = extracts.groupBy("extracted_at").agg(F.max(F.unix_micros("updated_at")).alias("_newest"))
-    marks, final = materialize_measured(
-        newest.withColumn("_mark", F.greatest(stored_mark, F.max("_newest").over(earlier))),
-        "marks",
-        F.greatest(stored_mark, F.max("_newest")).alias(MARK),
-    )
-    offered = join_lookup(extracts, marks, ["extracted_at"], "inner")
+    marks = newest.withColumn("_mark", F.greatest(F.lit(stored_mark).cast("bigint"), F.max("_newest").over(earlier)))
+    offered = join_lookup(extracts, materialize(marks, "marks"), ["extracted_at"], "inner")
     taken = offered.where("_mark IS NULL OR unix_micros(updated_at) > _mark").select(extracts.columns)
-    table.merge_loads(taken, "extracted_at", {MARK: final[MARK]})
-    table.settle_if_due()
+    table.merge_loads(taken, "extracted_at")
 
 
 def missed_updates(table: VersionedTable, extracts: DataFrame) -> DataFrame:
@@ -72,6 +65,6 @@ def with_event_date(extracts: DataFrame) -> DataFrame:
 
 
 def read_event_dates(table: VersionedTable, first: date, last: date) -> DataFrame:
-    """The rows with an event date in the range, reading only the months that it touches."""
+    """The rows with an event date in the range. Of a folded table, only the months that it touches are read."""
     months = table.read().where(F.col("event_month").between(first.replace(day=1), last))
     return months.where(F.col("event_date").between(first, last))

@@ -61,7 +61,7 @@ def _attempt(lake: Lake, run: Run, source: Source, spec: TableSpec, chain: Calla
     except Exception as failure:
         log.error("The %s chain of run %s failed: %s", source.name, run.id, failure)
         table = lake.table(spec)
-        curated, error = table.read().count() if table.exists() else 0, str(failure)
+        curated, error = table.count() if table.exists() else 0, str(failure)
     rejected, staged, passed, failed = (
         (zone(source).counts(run) or {"rows": 0})["rows"]
         for zone in (lake.rejected, lake.staged, lake.passed, lake.quarantine)

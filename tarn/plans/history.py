@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.times import EPOCH
+from tarn.functions.numbers import Number
+from tarn.functions.sql_text import literal
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import only_changes
 from tarn.plans.api_chain import QUALITY_JOB, quarantine_rows
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
-from tarn.sources.providers import API, MEASURES, PROVIDERS
+from tarn.sources.providers import API, MEASURES, PROVIDERS, TYPED_MEASURES, WEIGHTED_AMOUNTS
 from tarn.storage.lake import Lake
-from tarn.storage.table import VersionedTable
+from tarn.storage.table import COMMIT_TIME, VersionedTable
 from tarn.storage.work import materialize
 from tarn.storage.zone import Run
 
@@ -48,22 +50,23 @@ def provider_as_of(table: VersionedTable, npi: str, instant: datetime) -> DataFr
     return table.as_of(instant, lambda rows: rows.where(same_start)).where(F.col("rndrng_npi") == npi)
 
 
-def changes_since(merged: DataFrame, since: datetime) -> DataFrame:
+def changes_since(table: VersionedTable, since: datetime) -> DataFrame:
     """The records that the loads after `since` added, or left with other measures, as `old` and `new`.
 
-    A later load always outranks an earlier one, so one aggregate over the `merged` rows finds each key's
+    A later load always outranks an earlier one, so one aggregate over the history finds each key's
     winner on either side of `since`. Neither version of the table is built, and nothing is joined.
     """
-    record, is_old = F.struct(*PROVIDERS.order_by), F.col(LOAD_TIME) <= F.lit(since)
-    winners = merged.groupBy("record_id").agg(
+    record, is_old = F.struct(*PROVIDERS.order_by), F.col(COMMIT_TIME) <= F.lit(since)
+    winners = table.history().groupBy("record_id").agg(
         F.max(F.when(is_old, record)).alias("old"), F.max(F.when(~is_old, record)).alias("new")
     )
     return only_changes(winners.where("new IS NOT NULL"), list(MEASURES.values()))
 
 
-def commit_log(merged: DataFrame, key: str) -> DataFrame:
-    """Per `committed_at` of the `merged` rows: what that merge inserted and updated, and the size after."""
-    per_key = merged.groupBy(key, "committed_at").count()
+def commit_log(table: VersionedTable) -> DataFrame:
+    """Per commit since the table was last rewritten: what it inserted and updated, and the size after."""
+    key = list(table.spec.key)
+    per_key = table.history().groupBy(*key, F.col(COMMIT_TIME).alias("committed_at")).count()
     # Counting first leaves this window at most one row per commit, however often a key repeats.
     is_new = F.col("committed_at") == F.min("committed_at").over(Window.partitionBy(key))
     per_commit = (
@@ -85,6 +88,20 @@ def commit_log(merged: DataFrame, key: str) -> DataFrame:
     )
 
 
+def yearly_figures_sql(instants: Sequence[datetime]) -> str:
+    """SQL for a lake's SQL session: the provider table's figures per year, as they stood at each of `instants`."""
+
+    def as_of(instant: datetime) -> str:
+        moment = f"TIMESTAMP {literal(instant.isoformat())}"
+        typed = f"SELECT *, {', '.join(TYPED_MEASURES)} FROM {PROVIDERS.name}_as_of({moment})"
+        return f"""SELECT {moment} AS as_of, year, count(*) AS record_count, count(DISTINCT rndrng_npi) AS provider_count,
+                          {Number.named("services").sum.real} AS total_services,
+                          {Number.named("paid_amount").sum.real} AS total_paid
+                   FROM (SELECT *, {", ".join(WEIGHTED_AMOUNTS)} FROM ({typed})) GROUP BY year"""
+
+    return " UNION ALL ".join(map(as_of, instants))
+
+
 def gate_each_load(lake: Lake, run: Run, staged: DataFrame) -> DataFrame:
     """Score each load alone and commit the passing rows of those that clear the gate.
 
@@ -102,12 +119,8 @@ def gate_each_load(lake: Lake, run: Run, staged: DataFrame) -> DataFrame:
             lambda: backfill(lake, join_lookup(staged, cleared, [LOAD_TIME], "inner").select(staged.columns)),
         ],
     )
-    table.settle_if_due()
 
-    merged = table.merged_rows(*table.versions.all())
-    # Rows of plain merges have no load time, and were there before these loads.
-    arrival = F.coalesce("loaded_at", F.lit(EPOCH))
-    first_seen = merged.groupBy("record_id").agg(F.min(arrival).alias("committed_at"))
+    first_seen = table.history().groupBy("record_id").agg(F.min(COMMIT_TIME).alias("committed_at"))
     growth = first_seen.groupBy("committed_at").count()
     timeline = scores.withColumnRenamed(LOAD_TIME, "committed_at").join(growth, "committed_at", "full")
     return (

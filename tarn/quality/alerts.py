@@ -39,5 +39,5 @@ def raise_alerts(lake: Lake, run: Run, trail: DataFrame) -> DataFrame:
     """
     runs = with_streak(scored_runs(trail), ["job", "subject"], ["audited_at", "job_run_id"], IS_ALERT)
     table = lake.table(ALERTS)
-    table.upsert(runs.where(IS_ALERT).withColumn("raised_at", F.lit(run.at)))
+    table.merge(runs.where(IS_ALERT).withColumn("raised_at", F.lit(run.at)))
     return table.read()

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import rounded_percent, tier
-from tarn.functions.times import to_micros, utc_date, utc_month
+from tarn.functions.numbers import Number, rounded_percent, tier
+from tarn.functions.times import to_micros, utc, utc_date, utc_month
 from tarn.operators.columns import with_missing_columns
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
@@ -33,7 +33,8 @@ AUDIT_TRAIL = TableSpec(
 
 # SQL over an audit row. A run without records scores 0, and the status is judged before rounding.
 SCORE = "coalesce(try_divide(100D * records_passed, records_processed), 0D)"
-ROUNDED_SCORE = f"try_cast(coalesce({rounded_percent('records_passed', 'records_processed')}, 0) AS DECIMAL(5, 2))"
+_PASS_RATE = rounded_percent(Number("records_passed"), Number("records_processed"))
+ROUNDED_SCORE = f"try_cast(coalesce({_PASS_RATE}, 0) AS DECIMAL(5, 2))"
 STATUS = tier(
     "(records_passed * 100) div nullif(records_processed, 0)", {PASS_MARK: "PASSED", GATE_MARK: "WARNING"}, "FAILED"
 )
@@ -79,9 +80,7 @@ def trail_rows(entries: DataFrame) -> DataFrame:
 def record(lake: Lake, counts: DataFrame, job_name: str, run: Run) -> None:
     """Add `counts` to the trail as the audit of `run`. Recording a run again adds nothing."""
     stamp = {"job_run_id": F.lit(run.id), "audited_at": F.lit(run.at), "job_name": F.lit(job_name)}
-    trail = lake.table(AUDIT_TRAIL)
-    trail.merge(trail_rows(counts.withColumns(stamp)), once=(job_name, run.id))
-    trail.settle_if_due()
+    lake.table(AUDIT_TRAIL).merge(trail_rows(counts.withColumns(stamp)), once=(job_name, run.id))
 
 
 def recorded(lake: Lake, job_name: str, run: Run) -> DataFrame:
@@ -96,8 +95,13 @@ def by_run_id(trail: DataFrame, job_run_id: str, since: datetime) -> DataFrame:
 
 
 def by_date(trail: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """The audit rows whose run date is in the range, both ends included."""
-    return trail.where(run_date().between(first_day, last_day))
+    """The audit rows whose run date is in the range, both ends included.
+
+    Both conditions are on stored columns, so that Parquet's statistics can skip other days.
+    """
+    start, end = F.lit(utc(first_day)), F.lit(utc(last_day) + timedelta(days=1))
+    audited_then = F.col("execution_date").isNull() & (F.col("audited_at") >= start) & (F.col("audited_at") < end)
+    return trail.where(F.col("execution_date").between(first_day, last_day) | audited_then)
 
 
 def daily_trend(trail: DataFrame) -> DataFrame:
@@ -110,6 +114,6 @@ def daily_trend(trail: DataFrame) -> DataFrame:
 
 
 def purge_expired(trail: VersionedTable, now: datetime) -> None:
-    """Remove the rows that expired before `now`; months without such rows aren't rewritten."""
+    """Remove the rows that expired before `now`."""
     first_second_to_keep = -(-to_micros(now) // 1_000_000)
     trail.delete_where(F.col("ttl_timestamp") < first_second_to_keep)

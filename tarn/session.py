@@ -49,6 +49,14 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     return build_session(settings={**local, **(settings or {})})
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, object] | None = None) -> SparkSession:
+    """A copy of `spark` on the same executors, whose settings and current database can change on their own."""
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in (settings or {}).items():
+        session.conf.set(name, value)
+    return session
+
+
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], width: int = 8) -> list[T]:
     """Run independent Spark actions at the same time and return their results in order.
 

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from tarn.functions.sql_text import literal, quoted
-from tarn.storage.files import Files, partition_values
+from tarn.storage.files import partition_values
+
+SESSION_CATALOG = "spark_catalog"
+
+_PARTITIONS_PER_STEP = "spark.sql.addPartitionInBatch.size"
 
 
 def define_view(spark: SparkSession, name: str, query: str) -> None:
@@ -23,40 +26,33 @@ def define_view(spark: SparkSession, name: str, query: str) -> None:
         spark.sql(f"ALTER VIEW {name} AS {query}")
 
 
-def unregister_older(spark: SparkSession, database: str, prefix: str, keep: int) -> None:
-    """Forget the external tables `<prefix><number>...` but those of the `keep` highest numbers. Their files stay."""
-    listed = spark.sql(f"SHOW TABLES IN {quoted(database)} LIKE {literal(prefix + '*')}").collect()
-    found = {row.tableName: re.fullmatch("([0-9]+)(_pending)?", row.tableName[len(prefix) :]) for row in listed}
-    numbers = {name: int(match[1]) for name, match in found.items() if match}
-    kept = sorted(set(numbers.values()))[-keep:]
-    for name, number in numbers.items():
-        if number not in kept:
-            spark.sql(f"DROP TABLE IF EXISTS {quoted(database)}.{quoted(name)}")
-
+def define_table(spark: SparkSession, name: str, schema: StructType, partition_by: Sequence[str], path: str) -> None:
+    """Make `name` an external, partitioned Parquet table with these columns. No file is touched."""
+    wanted = {each.name: each.dataType.simpleString() for each in schema}
+    if spark.catalog.tableExists(name):
+        present = dict(spark.table(name).dtypes)
+        if present.items() <= wanted.items():
+            if added := [each for each in schema if each.name not in present]:
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_list(added)})")
+            return
+        spark.sql(f"DROP TABLE {name}")
+    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) LOCATION {literal(path)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_list(schema)}) USING parquet {layout}")
 
-def register_folders(
-    spark: SparkSession,
-    table: str,
-    schema: StructType,
-    partition_by: Sequence[str],
-    folders: Sequence[str],
-    fallback: str,
-) -> None:
-    """Register existing Parquet `folders`, whose paths name their partition values, as an external table.
 
-    An unpartitioned table has at most one folder. `fallback` is an unused path that serves as the location
-    of a table without a folder of its own.
-    """
+def add_partitions(spark: SparkSession, name: str, path: str, folders: Sequence[str]) -> None:
+    """Register `folders` under `path`, whose names give their partition values, in one step."""
 
     def partition(folder: str) -> str:
-        values = ", ".join(f"{quoted(name)} = {literal(partition_values(folder)[name])}" for name in partition_by)
-        return f"PARTITION ({values}) LOCATION {literal(folder)}"
-
-    columns = ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in schema)
-    layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    location = folders[0] if folders and not partition_by else fallback
-    if location == fallback:
-        Files(spark).make_folder(fallback)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet {layout} LOCATION {literal(location)}")
-    if partition_by and folders:
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")
+        values = ", ".join(f"{quoted(column)} = {literal(value)}" for column, value in partition_values(folder).items())
+        return f"PARTITION ({values}) LOCATION {literal(f'{path}/{folder}')}"
+
+    if len(folders) > int(spark.conf.get(_PARTITIONS_PER_STEP)):
+        spark.conf.set(_PARTITIONS_PER_STEP, len(folders))
+    if folders:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")
+
+
+def column_list(fields: Iterable[StructField]) -> str:
+    """Names and types as a statement declares them."""
+    return ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in fields)

@@ -5,8 +5,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -33,12 +32,8 @@ class Files:
     """Access to any path that Spark itself can read. Table data never passes through here."""
 
     def __init__(self, spark: SparkSession):
-        self._jvm = spark._jvm
         self._conf = spark._jsc.hadoopConfiguration()
-        self._path = self._java("org.apache.hadoop.fs.Path")
-
-    def _java(self, name: str):
-        return getattr(self._jvm, name)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
 
     def _locate(self, path: str):
         location = self._path(path)
@@ -56,14 +51,13 @@ class Files:
     def existing(self, *paths: str) -> list[str]:
         return list(filter(self.exists, paths))
 
-    def make_folder(self, folder: str) -> None:
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a new folder under `parent`, which is removed when the application ends."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
         system, location = self._locate(folder)
         system.mkdirs(location)
-
-    def size(self, folder: str) -> int:
-        """The bytes in all files under `folder`."""
-        system, location = self._locate(folder)
-        return system.getContentSummary(location).getLength()
+        system.deleteOnExit(location)
+        return folder
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under `folder` that match `pattern`, relative to it."""
@@ -77,31 +71,10 @@ class Files:
         with closing(system.open(location)) as stream:
             return json.loads(stream.readAllBytes())
 
-    def publish_json(self, folder: str, document: dict) -> bool:
-        """Create `folder` holding `document`, unless it exists. Return whether this call made it.
-
-        The folder is prepared under another name and renamed into place, so readers never see half
-        a document, and of several writers exactly one finds its own token there afterwards.
-        """
-        token = uuid.uuid4().hex
-        draft = f"{folder.rsplit('/', 1)[0]}/_draft-{token}"
-        system, location = self._locate(f"{draft}/document.json")
-        with closing(system.create(location)) as stream:
-            stream.write(json.dumps({"token": token, "content": document}).encode())
-        system.rename(self._path(draft), self._path(folder))
-        return self.read_json(f"{folder}/document.json")["token"] == token
-
-    def published_json(self, folder: str) -> dict:
-        """The document that `publish_json` put in `folder`."""
-        return self.read_json(f"{folder}/document.json")["content"]
-
-    @contextmanager
-    def chunks(self, uri: str, size: int = 2048) -> Iterator[Iterator[bytes]]:
-        """The decompressed bytes of a file, piece by piece, for reading only its start."""
-        location = self._path(self._java("java.net.URI")(uri))
-        stream = location.getFileSystem(self._conf).open(location)
-        if not uri.endswith(".csv"):
-            codec = self._java("org.apache.hadoop.io.compress.CompressionCodecFactory")(self._conf).getCodec(location)
-            stream = codec.createInputStream(stream) if codec else stream
-        with closing(stream):
-            yield iter(lambda: bytes(stream.readNBytes(size)), b"")
+    def write_json(self, path: str, document: dict) -> None:
+        """Write a new file. It is prepared under another name, so readers never see half of it."""
+        system, draft = self._locate(f"{path.rsplit('/', 1)[0]}/_draft-{uuid.uuid4().hex}")
+        with closing(system.create(draft)) as stream:
+            stream.write(json.dumps(document).encode())
+        if not system.rename(draft, self._path(path)) and not self.exists(path):
+            raise OSError(f"Couldn't write {path}.")

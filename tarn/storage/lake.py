@@ -6,10 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
+from tarn.functions.keys import register_sql_functions
 from tarn.functions.sql_text import catalog_name, literal, quoted
 from tarn.functions.times import utc
+from tarn.session import side_session
+from tarn.storage.catalog import SESSION_CATALOG
 from tarn.storage.files import Files
-from tarn.storage.table import TableSpec, VersionedTable
+from tarn.storage.table import SPEC_FILE, TableSpec, VersionedTable
 from tarn.storage.work import work_folder
 from tarn.storage.zone import Run, Zone
 
@@ -38,11 +41,19 @@ class Lake:
 
     def __post_init__(self):
         location = literal(Files(self.spark).qualified(f"{self.root}/catalog"))
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {SESSION_CATALOG}.{quoted(self.database)} LOCATION {location}")
 
     def name(self, relation: str) -> str:
         """The full SQL name of a table or view."""
-        return f"{quoted(self.database)}.{quoted(relation)}"
+        return f"{SESSION_CATALOG}.{quoted(self.database)}.{quoted(relation)}"
+
+    def sql_session(self) -> SparkSession:
+        """A session of its own in which the lake's names need no prefix and `extract_year` can be called."""
+        session = side_session(self.spark)
+        session.catalog.setCurrentCatalog(SESSION_CATALOG)
+        session.catalog.setCurrentDatabase(self.database)
+        register_sql_functions(session)
+        return session
 
     def raw(self, source: Source) -> str:
         """The folder in which a source's files land."""
@@ -70,16 +81,22 @@ class Lake:
 
     def table(self, spec: TableSpec) -> VersionedTable:
         """A curated table."""
-        return VersionedTable(self.spark, f"{self.root}/curated/{spec.name}", spec, self.database)
+        return VersionedTable(self.spark, f"{self.root}/curated/{spec.name}", spec, self.name)
+
+    def tables(self) -> list[VersionedTable]:
+        """Every curated table that has had a commit, whichever job made it."""
+        files, folder = Files(self.spark), f"{self.root}/curated"
+        stored = (files.read_json(f"{folder}/{path}") for path in files.glob(folder, f"*/{SPEC_FILE}"))
+        return [table for table in map(self.table, map(TableSpec.from_json, stored)) if table.exists()]
 
     def begin(self, run: Run | None = None) -> Run:
         """Register a run. If it was begun before, return it as it was then."""
         run = run or Run()
-        files, folder = Files(self.spark), f"{self.root}/runs/{run.id}"
-        times = {"at": run.at.isoformat(), "since": run.since and run.since.isoformat()}
-        if not files.exists(folder) and files.publish_json(folder, times):
-            return run
-        return Run(run.id, **{name: text and utc(text) for name, text in files.published_json(folder).items()})
+        files, path = Files(self.spark), f"{self.root}/runs/{run.id}.json"
+        if files.exists(path):
+            return Run(run.id, **{name: text and utc(text) for name, text in files.read_json(path).items()})
+        files.write_json(path, {"at": run.at.isoformat(), "since": run.since and run.since.isoformat()})
+        return run
 
     def checkpoint(self, job: str) -> str:
         """The folder in which a streaming job records its progress."""

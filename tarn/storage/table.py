@@ -1,74 +1,87 @@
-"""Keyed tables with atomic merges and readable history, kept as plain Parquet.
+"""Keyed tables on plain Parquet: an append-only history with commit times, and a view over it.
 
-Spark's built-in Parquet tables can't `MERGE` or be read as of a time. Here a data folder never changes
-once written, and a version of the table is a list of folders:
+Spark's built-in Parquet tables can't `MERGE` or be read as of a time. Here a merge appends its batch to the
+history, so it writes in proportion to the batch, and the table is a query that reduces the history to one row
+per key. Python and SQL readers run the same query. The catalog knows three names:
 
-    <path>/data/write_id=<id>/<partition>=<value>/
-    <path>/versions/<number>/
+    <name>            the current rows
+    <name>_as_of(t)   the rows as they stood at a time
+    <name>_history    all rows ever merged, stored as history_epoch=<time>/history_batch=<id>/<partition>=<value>/
 
-A merge writes only its own batch, so its cost doesn't grow with the table, and reads apply pending
-batches on the fly. Settling folds them into the partitions they touch, after which a read is a bare
-scan. All work on rows is done by Spark, through `tarn.operators.merge`.
+Rewriting a table starts a new epoch of its history, and the view is then swapped to it. Earlier epochs stay for
+reads as of their time. Any number of jobs may merge at once, but none while the table is being rewritten.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from datetime import datetime
-from functools import lru_cache
+from dataclasses import asdict, dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarn.functions.sql_text import column, quoted
+from tarn.functions.sql_text import catalog_name, column, quoted
 from tarn.functions.times import to_micros
-from tarn.operators.merge import Combine, latest_per_key, place_in_key, sharing_key, upsert, upsert_sql
-from tarn.storage.catalog import define_view, register_folders, unregister_older
+from tarn.operators.columns import sql_over
+from tarn.operators.merge import latest_per_key, place_in_key, upsert_sql
+from tarn.storage.catalog import add_partitions, column_list, define_table, define_view
 from tarn.storage.files import Files, partition_values
-from tarn.storage.versions import Version, Versions
-from tarn.storage.work import write_parquet
+from tarn.storage.zone import RECEIPT, Run, Zone
 
 Transform = Callable[[DataFrame], DataFrame]
 
-# Settling is due when it rewrites at most this many bytes per pending byte, or so few bytes that it
-# doesn't matter, or when so many batches are pending that reads suffer.
-MAX_REWRITE_FACTOR = 10
-CHEAP_REWRITE_BYTES = 256 << 20
-MAX_PENDING_BATCHES = 32
+EPOCH, BATCH, COMMIT_TIME = "history_epoch", "history_batch", "history_time"
+SPEC_FILE = "_table.json"
 
-# How many versions stay registered in the catalog, for queries under way. `as_of` reaches all of them.
-NAMED_VERSIONS = 10
+# The batch with which a rewrite starts its epoch. It holds one row per key.
+_SNAPSHOT = "snapshot"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """How a table is keyed and laid out.
 
-    Of the rows sharing a key, the greatest in `order_by` wins, unless `combine` reduces them in another
-    way. Either way the outcome must not depend on the order of the batches: that is what lets rows come
-    late and merges run side by side. Rows failing `visible`, such as markers of deleted keys, take part
-    in merges but aren't shown.
+    Of the rows sharing a key, the greatest in `order_by` wins. A column in `combine` takes that SQL aggregate over
+    all of them instead. Neither may depend on the order of the batches: that is what lets rows come late and merges
+    run side by side. Rows failing `visible`, such as markers of deleted keys, take part but aren't shown.
 
-    `key_fixes_partition` promises that rows sharing a key have the same partition value, or a null one,
-    so a merge needn't look for its keys elsewhere. Files are sorted by `sort_by`, which lets filters on
-    those columns skip most of each file.
+    Files are sorted by `sort_by`, which lets filters on those columns skip most of each file.
     """
 
     name: str
     key: tuple[str, ...]
     order_by: tuple[str, ...] = ()
-    combine: Combine | None = None
+    combine: Mapping[str, str] = field(default_factory=dict)
     visible: str = "TRUE"
     partition_by: str | None = None
-    key_fixes_partition: bool = False
     sort_by: tuple[str, ...] = ()
 
+    @staticmethod
+    def from_json(stored: dict) -> TableSpec:
+        """The spec that a table's folder holds."""
+        return TableSpec(**{name: tuple(value) if isinstance(value, list) else value for name, value in stored.items()})
+
     def reduce(self, rows: DataFrame) -> DataFrame:
         """One row per key."""
-        return self.combine(rows) if self.combine else latest_per_key(rows, self.key, self.order_by)
+        if not self.combine:
+            return latest_per_key(rows, self.key, self.order_by)
+        return sql_over(rows, lambda table: self.reduce_sql(rows, f"SELECT * FROM {table}"))
+
+    def reduce_sql(self, like: DataFrame, query: str) -> str:
+        """SQL for one row per key of `query`, which has the columns of `like`."""
+        if not self.combine:
+            placed = f"SELECT *, {place_in_key(like, self.key, self.order_by)} AS _place FROM ({query})"
+            return f"SELECT * EXCEPT (_place) FROM ({placed}) WHERE _place = 1"
+        ordered = dict.fromkeys([*self.order_by, *like.columns])
+        others = [name for name in ordered if name not in self.key and name not in self.combine]
+        values = {name: f"max(struct({', '.join(map(quoted, others))})).{quoted(name)}" for name in others}
+        values |= {name: f"{aggregate}({quoted(name)})" for name, aggregate in self.combine.items()}
+        # Without the cast, a decimal would widen each time that it is added up.
+        items = (f"CAST({values.get(name, quoted(name))} AS {kind}) AS {quoted(name)}" for name, kind in like.dtypes)
+        return f"SELECT {', '.join(items)} FROM ({query}) GROUP BY {', '.join(map(quoted, self.key))}"
 
 
 def _unchanged(rows: DataFrame) -> DataFrame:
@@ -76,303 +89,175 @@ def _unchanged(rows: DataFrame) -> DataFrame:
 
 
 class VersionedTable:
-    """A table at `path`; with a `database`, SQL finds it there by name."""
+    """A table at `path`. `sql_name` gives the catalog's full name for a table, view or function."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, database: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sql_name: Callable[[str], str]):
         self.spark = spark
         self.spec = spec
-        self.database = database
+        self._sql_name = sql_name
         self._files = Files(spark)
         self.path = self._files.qualified(path)
-        self.versions = Versions(self._files, f"{self.path}/versions")
-        self._data = f"{self.path}/data"
         self._layout = (spec.partition_by,) if spec.partition_by else ()
-        self._size = lru_cache(maxsize=10_000)(lambda folder: self._files.size(f"{self._data}/{folder}"))
 
     def exists(self) -> bool:
-        return self.versions.head().number > 0
+        return bool(self.epochs())
+
+    def epochs(self) -> dict[int, list[str]]:
+        """The committed batches under the start of their epoch, in microseconds; oldest epoch first."""
+        found: dict[int, list[str]] = {}
+        for values in map(partition_values, self._files.glob(self.path, f"{EPOCH}=*/{BATCH}=*/{RECEIPT}*")):
+            found.setdefault(int(values[EPOCH]), []).append(values[BATCH])
+        return dict(sorted(found.items()))
+
+    def history(self) -> DataFrame:
+        """Every row of the current epoch, with its `history_time` and `history_batch`."""
+        return self._zone(max(self.epochs(), default=0)).read()
 
-    def read(self, version: Version | None = None, narrow: Transform = _unchanged) -> DataFrame:
-        """The rows of a version, by default the newest.
+    def read(self, narrow: Transform = _unchanged) -> DataFrame:
+        """The current rows.
 
-        `narrow` filters the stored rows before pending batches are applied, so it reaches the scan. It
-        must keep every stored row of the keys that the caller wants.
+        `narrow` filters the history before it is reduced, so it reaches the scan. It must keep every row of the keys
+        that the caller wants.
         """
-        return self._current(version or self.versions.head(), narrow).where(self.spec.visible)
+        epochs = self.epochs()
+        return self._reduced(epochs, max(epochs, default=0), narrow)
 
     def as_of(self, instant: datetime, narrow: Transform = _unchanged) -> DataFrame:
-        """The rows as they stood at `instant`."""
-        return self.read(self.versions.as_of(instant), narrow)
+        """The rows as they stood at `instant`; none before the first commit."""
+        epochs, known = self.epochs(), F.col(COMMIT_TIME) <= F.lit(instant)
+        epoch = max((start for start in epochs if start <= to_micros(instant)), default=min(epochs, default=0))
+        return self._reduced(epochs, epoch, lambda rows: narrow(rows.where(known)))
 
-    def merged_rows(self, *merges: Version) -> DataFrame:
-        """The batches that `merges` brought. For those of `merge_loads`, `loaded_at` is the load's time."""
-        folders = [folder for version in merges for folder in version.added]
-        return self._scan(merges[-1], folders, "timestamp_micros(load_micros) AS loaded_at")
+    def count(self) -> int:
+        """The number of current rows. Unless some are hidden, only the keys are read."""
+        keys = self.history().select(*map(quoted, self.spec.key)).distinct()
+        return (keys if self.spec.key and self.spec.visible == "TRUE" else self.read()).count()
 
     def merge(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """Upsert `rows` in one commit and return how many keys they hold.
 
-        `once` is a writer's name and its id for this batch. If that was the writer's last commit,
-        nothing happens and the result is None, which makes a retry safe.
+        `once` is a writer's name and its id for this batch. If that batch has been committed, nothing is added
+        and the result is None, which makes a retry safe.
         """
+        batch = f"{catalog_name(once[0])}-{once[1]}" if once else uuid.uuid4().hex
+        return self._append(self.spec.reduce(rows), F.lit(_now()), batch)
 
-        def is_merged(head: Version) -> bool:
-            return once in head.progress.items()
-
-        def with_batch(head: Version) -> dict | None:
-            fields = _with_batch(head, batch.schema, folders, dict([once] if once else []))
-            # A first batch has one row per key and nothing to compete with, so it is settled as it is.
-            first = {} if head.settled or head.pending else {"settled": folders, "pending": []}
-            return None if is_merged(head) else fields | first
-
-        if is_merged(self.versions.head()):
-            return None
-        batch = self.spec.reduce(rows)
-        folders, written = self._write(batch)
-        return written["rows"] if self.versions.commit("merge", with_batch) else None
+    def merge_loads(self, rows: DataFrame, load_time: str) -> None:
+        """Upsert the rows of each distinct `load_time` as a commit at that time, all in one write.
 
-    def merge_loads(self, rows: DataFrame, load_time: str, progress: Mapping | None = None) -> None:
-        """Upsert the rows of each distinct `load_time` as a commit at that time, and save `progress`.
-
-        The rows are appended to the history with their commit time, which `as_of` and `undo` go by. So any
-        number of loads takes one write and no shuffle.
+        That time alone decides what `as_of` and `undo` see, whenever and in whatever order the loads are merged.
         """
-        dated = rows.withColumn("load_micros", F.unix_micros(load_time))
-        folders, written = self._write(dated, F.min("load_micros").alias("first"), F.max("load_micros").alias("last"))
-        loads = [] if written["first"] is None else [written["first"], written["last"]]
-        self.versions.commit(
-            "merge",
-            lambda head: _with_batch(head, rows.schema, folders, progress or {}) | {"loads": loads},
-            at=written["first"] or 0,
-        )
-
-    def upsert(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
-        """`merge`, then `settle`. Suits large loads, and tables that are read far more often than written."""
-        count = self.merge(rows, once)
-        self.settle()
-        return count
-
-    def settle(self) -> None:
-        """Fold the pending batches into the partitions they touch, and publish the result."""
-        while (base := self.versions.head()).pending:
-            touched = self._touched_by_pending(base)
-            if self._replace(base, "settle", touched, self._with_pending(base, touched)):
-                break
-        self.publish()
-
-    def settle_if_due(self) -> None:
-        """Settle unless that would rewrite much for little, and publish either way. Suits small batches."""
-        head = self.versions.head()
-        is_crowded = len(set(map(_write_id, head.pending))) >= MAX_PENDING_BATCHES
-        affordable = CHEAP_REWRITE_BYTES + MAX_REWRITE_FACTOR * sum(map(self._size, head.pending))
-        if is_crowded or sum(map(self._size, self._within_reach(head))) <= affordable:
-            self.settle()
-        else:
-            self.publish()
+        self._append(rows, column(load_time), uuid.uuid4().hex)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
-        fields = {"schema": _widened(None, rows.schema), "settled": self._write(rows)[0], "pending": []}
-        self.versions.commit("overwrite", lambda head: fields)
-        self.publish()
+        self._start_epoch(self.epochs(), rows, _SNAPSHOT)
+
+    def rewrite(self, transform: Transform) -> None:
+        """Replace the table by `transform` of its rows, hidden ones included: to delete, rename or retype."""
+        epochs = self.epochs()
+        self._start_epoch(epochs, transform(self._reduced(epochs, max(epochs), visible="TRUE")), _SNAPSHOT)
+
+    def fold(self) -> None:
+        """Reduce the history once, so that readers have only later batches left to apply."""
+        if list(self.epochs().values())[-1] != [_SNAPSHOT]:
+            self.rewrite(_unchanged)
 
     def delete_where(self, condition: Column) -> None:
-        """Remove the matching rows, rewriting only the partitions that hold some."""
-        while True:
-            base = self.versions.head()
-            if base.pending:
-                self.settle()
-                continue
-            touched = self._folders_holding(self._scan(base, base.settled).where(condition), base.settled)
-            remaining = self._scan(base, touched).where(~condition.eqNullSafe(True))
-            if not touched or self._replace(base, "delete", touched, remaining):
-                return self.publish()
-
-    def migrate(self, transform: Transform) -> None:
-        """Rewrite the table through `transform`, to rename columns or change their types."""
-        while True:
-            base = self.versions.head()
-            if self._replace(base, "migrate", base.settled, transform(self._current(base))):
-                return self.publish()
+        """Remove the matching rows. If there are none, nothing is written."""
+        if not self.read().where(condition).isEmpty():
+            self.rewrite(lambda rows: rows.where(~condition.eqNullSafe(True)))
 
     def undo(self, start: datetime, end: datetime) -> None:
-        """Take back what was merged from `start` up to `end`, keeping all else.
-
-        The repair is a new version: the last one without any of those rows, plus the good rows merged since.
-        """
-        period = {"start": to_micros(start), "end": to_micros(end)}
-        self.versions.commit("undo", lambda head: _without_period(head, self.versions.all()[: head.number], period))
-        self.settle()
-
-    def obsolete_folders(self, keep_since: datetime) -> list[str]:
-        """The data folders that only versions replaced before `keep_since` use, for archiving."""
-        first_kept = self.versions.as_of(keep_since).number
-        earlier, kept = set(), set()
-        for version in self.versions.all():
-            (kept if version.number >= first_kept else earlier).update(version.settled, version.pending)
-        return [f"{self._data}/{folder}" for folder in sorted(earlier - kept)]
+        """Take back what was committed from `start` up to `end`. Reads as of an earlier time still show it."""
+        epochs, history = self.epochs(), self.history()
+        if any(_SNAPSHOT in batches and epoch >= to_micros(start) for epoch, batches in epochs.items()):
+            raise ValueError("The table was rewritten after that period began; merge corrected rows instead.")
+        within = (F.col(COMMIT_TIME) >= F.lit(start)) & (F.col(COMMIT_TIME) < F.lit(end))
+        if not history.where(within).isEmpty():
+            self._start_epoch(epochs, history.where(~within), "repair")
 
     def publish(self) -> None:
-        """Make the table's name in the catalog show the newest version.
-
-        A catalog can't move several partitions at once, but it can redefine a view at once, so SQL readers
-        always see one whole version. A commit that slips in meanwhile is published in turn. A view can't call
-        a `combine` function, so a table with one shows its newest settled version.
-        """
-
-        def can_show(version: Version) -> bool:
-            return not (version.pending and self.spec.combine)
-
-        shown = 0
-        while self.database and (version := self.versions.last(can_show)).number > shown:
-            query = f"SELECT * FROM ({self._register(version)}) WHERE {self.spec.visible}"
-            define_view(self.spark, self._sql_name(), query)
-            shown = version.number
-        if shown > NAMED_VERSIONS:
-            unregister_older(self.spark, self.database, f"{self.spec.name}__v", NAMED_VERSIONS)
-
-    def _sql_name(self, suffix: str = "") -> str:
-        return f"{quoted(self.database)}.{quoted(self.spec.name + suffix)}"
-
-    def _register(self, version: Version) -> str:
-        """Register a version's folders as external tables `<name>__v<number>`; return the query for its rows."""
-        schema = StructType.fromJson(version.schema)
-
-        def table(suffix: str, stored: StructType, layout: Sequence[str], folders: Sequence[str]) -> str:
-            name, paths = self._sql_name(f"__v{version.number}{suffix}"), [f"{self._data}/{each}" for each in folders]
-            register_folders(self.spark, name, stored, layout, paths, f"{self.path}/empty")
-            return f"SELECT {', '.join(map(quoted, schema.names))} FROM {name}"
-
-        settled = table("", schema, self._layout, version.settled)
-        if not version.pending:
-            return settled
-        pending = table("_pending", _with_history(schema), ("write_id", *self._layout), version.pending)
-        place = place_in_key(self._scan(version, []), self.spec.key, self.spec.order_by)
-        return upsert_sql(settled, f"{pending} WHERE {version.row_filter}", self.spec.key, place)
-
-    def _partition_value(self, folder: str) -> str | None:
-        return partition_values(folder).get(self.spec.partition_by)
-
-    def _write(self, rows: DataFrame, *metrics: Column) -> tuple[list[str], dict]:
-        """Store `rows` under a new write id; return the folders made, and the row count and `metrics`."""
-        write = f"write_id={uuid.uuid4().hex}"
-        written = write_parquet(rows, f"{self._data}/{write}", self._layout, self.spec.sort_by, metrics)
-        folders = self._files.glob(self._data, write + "/*=*" * len(self._layout)) if written["rows"] else []
-        return folders, written
-
-    def _scan(self, version: Version, folders: Sequence[str], *extra: str) -> DataFrame:
-        """The rows in `folders` that belong to `version`."""
-        if version.schema is None:
-            raise FileNotFoundError(f"Nothing has been merged into {self.path} yet.")
-        schema = StructType.fromJson(version.schema)
-        reader = self.spark.read.schema(_with_history(schema)).option("basePath", self._data)
-        rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
-        return rows.where(version.row_filter).selectExpr(*map(quoted, schema.names), *extra)
-
-    def _current(self, version: Version, narrow: Transform = _unchanged) -> DataFrame:
-        if not version.pending:
-            return narrow(self._scan(version, version.settled))
-        contested = self._within_reach(version)
-        rows = self._with_pending(version, contested, narrow)
-        others = [folder for folder in version.settled if folder not in contested]
-        return rows.unionByName(narrow(self._scan(version, others))) if others else rows
-
-    def _with_pending(self, version: Version, settled: Sequence[str], narrow: Transform = _unchanged) -> DataFrame:
-        changes = narrow(self._scan(version, version.pending))
-        if not settled:
-            return self.spec.reduce(changes)
-        return upsert(narrow(self._scan(version, settled)), changes, self.spec.key, self.spec.reduce)
-
-    def _within_reach(self, version: Version) -> list[str]:
-        """The settled folders that may hold a pending key, going by partition values alone."""
-        arriving = set(map(self._partition_value, version.pending))
-        if self.spec.partition_by in self.spec.key or not arriving:
-            reach = arriving
-        elif self.spec.key_fixes_partition and None not in arriving:
-            reach = arriving | {None}
-        else:
-            return version.settled
-        return [folder for folder in version.settled if self._partition_value(folder) in reach]
-
-    def _touched_by_pending(self, version: Version) -> list[str]:
-        """The settled folders that pending rows go to, and those that their keys move away from."""
-        arriving, reach = set(map(self._partition_value, version.pending)), self._within_reach(version)
-        targets = [folder for folder in reach if self._partition_value(folder) in arriving]
-        if others := [folder for folder in reach if folder not in targets]:
-            moving = sharing_key(self._scan(version, others), self._scan(version, version.pending), self.spec.key)
-            return targets + self._folders_holding(moving, others)
-        return targets
-
-    def _folders_holding(self, rows: DataFrame, folders: Sequence[str]) -> list[str]:
-        """Those of `folders` that `rows` come from. At most one value per folder is collected."""
-        partition = column(self.spec.partition_by) if self.spec.partition_by else F.lit(None)
-        values = {row[0] for row in rows.select(partition.cast("string")).distinct().collect()}
-        return [folder for folder in folders if self._partition_value(folder) in values]
-
-    def _replace(self, base: Version, operation: str, old: Sequence[str], rows: DataFrame) -> bool:
-        """Commit `rows` in place of the folders `old` and the batches pending in `base`.
-
-        Batches merged in the meantime stay pending, so a busy writer can't starve this one. Any other
-        commit in the meantime, or any at all under a change of schema, makes this return False.
-        """
-        new, folded = self._write(rows)[0], len(base.pending)
-        schema = _widened(None, rows.schema) if operation == "migrate" else base.schema
-
-        def relied_on(version: Version) -> tuple:
-            return version.settled, version.pending[:folded], version.schema, version.undone
-
-        def replaced(head: Version) -> dict | None:
-            if relied_on(head) != relied_on(base) or (operation == "migrate" and head != base):
-                return None
-            settled = [folder for folder in head.settled if folder not in old] + new
-            return {"schema": schema, "settled": settled, "pending": head.pending[folded:]}
-
-        # Settling changes no row, so it takes the earliest time it can.
-        return self.versions.commit(operation, replaced, base.committed_at if operation == "settle" else None)
-
-
-def _write_id(folder: str) -> str:
-    return partition_values(folder)["write_id"]
-
-
-def _with_history(schema: StructType) -> StructType:
-    return StructType(list(schema)).add("load_micros", "long").add("write_id", "string")
-
-
-def _with_batch(head: Version, schema: StructType, folders: list[str], progress: Mapping) -> dict:
-    return {
-        "schema": _widened(head.schema, schema),
-        "pending": head.pending + folders,
-        "added": folders,
-        "progress": {**head.progress, **progress},
-    }
-
-
-def _without_period(head: Version, history: Sequence[Version], period: dict) -> dict | None:
-    merges = {_write_id(each.added[0]): each for each in history if each.added}
-    bad = [{"write_id": name, **period} for name, each in merges.items() if each.merged_between(**period)]
-    undone = head.undone + [each for each in bad if each not in head.undone]
-
-    def is_clean(version: Version) -> bool:
-        return all(each in version.undone or merges[each["write_id"]].number > version.number for each in undone)
-
-    if is_clean(head):
-        return None
-    base = next(filter(is_clean, reversed(history)), Version())
-    since = history[base.number :]
-    if any(each.operation in ("overwrite", "delete", "migrate") for each in since):
-        raise ValueError("The table was rewritten after that period; merge corrected rows instead.")
-    pending = base.pending + [folder for each in since for folder in each.added]
-    return {"settled": base.settled, "pending": pending, "undone": undone}
+        """Bring the catalog's names up to date with the stored batches. A new catalog needs only this."""
+        epochs, name = self.epochs(), self._sql_name(f"{self.spec.name}_history")
+        history = self._zone(newest := max(epochs)).read()
+        define_table(self.spark, name, StructType(list(history.schema)).add(EPOCH, "long"), self._partitions, self.path)
+        registered = {"/".join(row[0].split("/")[:2]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        stored = {f"{EPOCH}={epoch}/{BATCH}={batch}" for epoch, batches in epochs.items() for batch in batches}
+        folders = (self._files.glob(self.path, batch + "/*=*" * len(self._layout)) for batch in stored - registered)
+        add_partitions(self.spark, name, self.path, [folder for each in folders for folder in each])
+
+        like, visible = history.drop(BATCH, COMMIT_TIME), self.spec.visible
+        current = self._query(like, f"(SELECT * FROM {name} WHERE {EPOCH} = {newest})", epochs[newest], visible)
+        define_view(self.spark, self._sql_name(self.spec.name), current)
+        in_force = ", ".join(["0", *(f"IF(unix_micros(_instant) >= {start}, {start}, 0)" for start in epochs)])
+        earlier = f"(SELECT * FROM {name} WHERE {EPOCH} = greatest({in_force}) AND {COMMIT_TIME} <= _instant)"
+        self.spark.sql(
+            f"""CREATE OR REPLACE FUNCTION {self._sql_name(f"{self.spec.name}_as_of")}(_instant TIMESTAMP)
+                RETURNS TABLE ({column_list(like.schema)}) RETURN {self._query(like, earlier, (), visible)}"""
+        )
 
+    @property
+    def _partitions(self) -> tuple[str, ...]:
+        return (EPOCH, BATCH, *self._layout)
+
+    def _zone(self, epoch: int) -> Zone:
+        return Zone(self.spark, f"{self.path}/{EPOCH}={epoch}", self._layout, BATCH)
+
+    def _query(self, like: DataFrame, history: str, batches: Sequence[str], visible: str) -> str:
+        """SQL that reduces the relation `history`, which holds `batches`, to rows with the columns of `like`."""
+        rows = f"SELECT {', '.join(map(quoted, like.columns))} FROM {history}"
+        if self.spec.key and _SNAPSHOT not in batches:
+            rows = self.spec.reduce_sql(like, rows)
+        elif len(batches) > 1:
+            folded, later = f"{rows} WHERE {BATCH} = '{_SNAPSHOT}'", f"{rows} WHERE {BATCH} != '{_SNAPSHOT}'"
+            rows = upsert_sql(folded, later, self.spec.key, lambda query: self.spec.reduce_sql(like, query))
+        return f"SELECT * FROM ({rows}) WHERE {visible}"
+
+    def _reduced(
+        self, epochs: Mapping[int, list[str]], epoch: int, narrow: Transform = _unchanged, visible: str | None = None
+    ) -> DataFrame:
+        history = self._zone(epoch).read()
+        like, visible = history.drop(BATCH, COMMIT_TIME), visible or self.spec.visible
+        # A batch committed since `epochs` was listed is left to the next read.
+        listed = history.where(F.col(BATCH) == _SNAPSHOT) if epochs[epoch] == [_SNAPSHOT] else history
+        return sql_over(narrow(listed), lambda table: self._query(like, table, epochs[epoch], visible))
+
+    def _append(self, rows: DataFrame, commit_time: Column, batch: str) -> int | None:
+        epochs, count = self.epochs(), None
+        if not any(batch in batches for batches in epochs.values()):
+            epoch = max(epochs, default=0)
+            _check_columns(rows, self._zone(epoch).read() if epochs else rows)
+            count = self._write(rows.withColumn(COMMIT_TIME, commit_time), epoch, batch)
+        self.publish()
+        return count
 
-def _widened(current: dict | None, incoming: StructType) -> dict:
-    """The table's schema with a batch's new columns added; earlier rows read them as null."""
-    fields = {each.name.lower(): each for each in (StructType.fromJson(current) if current else [])}
-    for each in incoming:
-        stored_type = fields.setdefault(each.name.lower(), each).dataType.simpleString()
-        if stored_type != each.dataType.simpleString():
-            raise ValueError(f"Column {each.name} is stored as {stored_type}; migrate the table first.")
-    if reserved := {"write_id", "load_micros"} & set(fields):
-        raise ValueError(f"Rename {sorted(reserved)}: the table's history uses these names.")
-    return StructType(list(fields.values())).toNullable().jsonValue()
+    def _start_epoch(self, before: Mapping[int, list[str]], rows: DataFrame, batch: str) -> None:
+        start = _now()
+        dated = rows.withColumn(COMMIT_TIME, F.lit(start)) if batch == _SNAPSHOT else rows
+        self._write(dated, to_micros(start), batch)
+        self.publish()
+        after = self.epochs()
+        if missed := [each for epoch in before for each in after[epoch] if each not in before[epoch]]:
+            raise RuntimeError(f"{missed} were merged while {self.spec.name} was rewritten; merge their rows again.")
+
+    def _write(self, rows: DataFrame, epoch: int, batch: str) -> int:
+        if not self._files.exists(f"{self.path}/{SPEC_FILE}"):
+            self._files.write_json(f"{self.path}/{SPEC_FILE}", asdict(self.spec))
+        # Rebalancing gives each partition a few full files, not a small one from every task.
+        balanced = rows.hint("rebalance", *self._layout) if self._layout else rows
+        return self._zone(epoch).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
+
+
+def _now() -> datetime:
+    return datetime.now(timezone.utc)
+
+
+def _check_columns(rows: DataFrame, history: DataFrame) -> None:
+    """New columns are welcome, and null in earlier rows. A column can't change its type without a rewrite."""
+    stored = {name.lower(): data_type for name, data_type in history.dtypes}
+    for name, data_type in rows.dtypes:
+        if name.lower() in (EPOCH, BATCH, COMMIT_TIME):
+            raise ValueError(f"Rename {name}: the table's history uses that name.")
+        if stored.get(name.lower(), data_type) != data_type:
+            raise ValueError(f"Column {name} is stored as {stored[name.lower()]}; rewrite the table first.")

@@ -10,6 +10,10 @@ from functools import cache
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.storage.files import Files
+
+_application_folders: dict[str, str] = {}
+
 
 @cache
 def _local_folder() -> tempfile.TemporaryDirectory:
@@ -17,17 +21,18 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path under `spark.checkpoint.dir`.
+    """A new path under `spark.checkpoint.dir`, in a folder that this application makes and removes when it ends.
 
-    Only a single-machine session may leave that unset. It then gets a temporary folder that lasts
-    until the process ends.
+    Only a single-machine session may leave that unset. It then gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         root = f"file:{_local_folder().name}"
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    if root not in _application_folders:
+        _application_folders[root] = Files(spark).make_temporary_folder(root, "tarn")
+    return f"{_application_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
 def write_parquet(

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 import uuid
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -16,6 +17,8 @@ from tarn.functions.sql_text import quoted
 from tarn.storage.files import Files
 from tarn.storage.work import write_parquet
 
+RECEIPT = "_receipt"
+
 
 @dataclass(frozen=True)
 class Run:
@@ -34,64 +37,70 @@ class Run:
 
 
 class Zone:
-    """Rows laid out as `<path>/run_id=<run>/<partition>=<value>/`.
+    """Rows laid out as `<path>/<id_column>=<run>/<partition>=<value>/`.
 
-    A run's folder counts once it has a receipt, which is written last and holds the schema and the
-    counts. Writing a run again replaces an unfinished folder and leaves a finished one alone, so
-    restarts and replayed stream batches neither lose nor double rows.
+    A run's folder counts once it has a receipt, a small file that is written last and holds the schema and the
+    counts. Writing a run again replaces an unfinished folder and leaves a finished one alone, so restarts and
+    replayed stream batches neither lose nor double rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, path: str, partition_by: tuple[str, ...] = (), id_column: str = "run_id"):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self.id_column = id_column
         self._files = Files(spark)
 
-    def append(self, rows: DataFrame, run: Run, *metrics: Column) -> dict:
+    def append(self, rows: DataFrame, run: Run, *metrics: Column, sort_by: Sequence[str] = ()) -> dict:
         """Add the run's rows to those of other runs. Return their count as 'rows', and the `metrics`."""
-        return self.counts(run) or self._write(rows.drop("run_id"), self._folder(run.id), (), run, metrics)
+        if (counts := self.counts(run)) is None:
+            rows = rows.drop(self.id_column)
+            counts = write_parquet(rows, self.folder(run.id), self.partition_by, sort_by, metrics)
+            self._sign(run, rows, counts)
+        return counts
 
     def overwrite(self, rows: DataFrame, run: Run, *metrics: Column) -> dict:
         """Like `append`, but leave nothing of other runs."""
-        tagged = rows.withColumn("run_id", F.lit(run.id))
-        return self.counts(run) or self._write(tagged, self.path, ("run_id",), run, metrics)
+        if (counts := self.counts(run)) is None:
+            tagged = rows.withColumn(self.id_column, F.lit(run.id))
+            counts = write_parquet(tagged, self.path, (self.id_column, *self.partition_by), metrics=metrics)
+            self._sign(run, rows.drop(self.id_column), counts)
+        return counts
 
     def counts(self, run: Run) -> dict | None:
         """What writing the run returned, or None if it hasn't finished."""
-        receipt = self._receipt(run.id)
-        return self._files.published_json(receipt)["counts"] if self._files.exists(receipt) else None
+        receipt = self._receipts(run.id).get(run.id)
+        return receipt and self._files.read_json(f"{self.folder(run.id)}/{receipt}")["counts"]
 
     def exists(self) -> bool:
         return bool(self.run_ids())
 
     def run_ids(self) -> list[str]:
         """The runs that have finished writing."""
-        receipts = self._files.glob(self.path, "run_id=*/_receipt")
-        return [receipt.split("/")[0].removeprefix("run_id=") for receipt in receipts]
+        return list(self._receipts("*"))
+
+    def folder(self, run_id: str) -> str:
+        return f"{self.path}/{self.id_column}={run_id}"
 
     def read(self, run: Run | None = None) -> DataFrame:
-        """The rows of one run, or of all, with `run_id` and the columns of every run read."""
-        run_ids = [run.id] if run else self.run_ids()
-        if not run_ids or not self._files.exists(self._receipt(run_ids[0])):
+        """The rows of one run, or of all, with the run's id and the columns of every run read."""
+        receipts = self._receipts(run.id if run else "*")
+        if not receipts:
             raise FileNotFoundError(f"{self.path} holds nothing of {f'run {run.id}' if run else 'any run'}.")
-        with ThreadPoolExecutor(16) as pool:
-            receipts = list(pool.map(self._files.published_json, map(self._receipt, run_ids)))
         fields: dict[str, StructField] = {}
-        for receipt in receipts:
-            for each in StructType.fromJson(receipt["schema"]):
+        for receipt, run_id in sorted({receipt: run_id for run_id, receipt in receipts.items()}.items()):
+            for each in StructType.fromJson(self._files.read_json(f"{self.folder(run_id)}/{receipt}")["schema"]):
                 fields.setdefault(each.name.lower(), each)
-        schema = StructType([*fields.values(), StructField("run_id", StringType())])
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, run_ids))
+        schema = StructType([*fields.values(), StructField(self.id_column, StringType())])
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, receipts))
         return rows.selectExpr(*map(quoted, schema.names))
 
-    def _folder(self, run_id: str) -> str:
-        return f"{self.path}/run_id={run_id}"
-
-    def _receipt(self, run_id: str) -> str:
-        return f"{self._folder(run_id)}/_receipt"
+    def _receipts(self, run_pattern: str) -> dict[str, str]:
+        found = self._files.glob(self.path, f"{self.id_column}={run_pattern}/{RECEIPT}*")
+        return dict(each.removeprefix(f"{self.id_column}=").split("/") for each in found)
 
-    def _write(self, rows: DataFrame, path: str, outer: tuple[str, ...], run: Run, metrics: tuple[Column, ...]) -> dict:
-        counts = write_parquet(rows, path, (*outer, *self.partition_by), metrics=metrics)
-        schema = StructType([each for each in rows.schema if each.name != "run_id"])
-        self._files.publish_json(self._receipt(run.id), {"counts": counts, "schema": schema.jsonValue()})
-        return counts
+    def _sign(self, run: Run, rows: DataFrame, counts: dict) -> None:
+        # A receipt is named after its schema, so a reader opens one per schema however many runs there are.
+        schema = rows.schema.toNullable()
+        name = f"{RECEIPT}-{len(schema):05d}-{hashlib.sha256(schema.json().encode()).hexdigest()[:16]}.json"
+        self._files.write_json(f"{self.folder(run.id)}/{name}", {"counts": counts, "schema": schema.jsonValue()})

@@ -15,7 +15,6 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tarn.storage.lake import Lake
-from tarn.storage.table import VersionedTable
 from tarn.storage.zone import Run
 
 # By default Spark ignores a file that is a week older than the newest one.
@@ -45,9 +44,3 @@ def for_each_batch(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return stream.writeStream.foreachBatch(process).trigger(**trigger).start(checkpointLocation=lake.checkpoint(job))
-
-
-def merge_batch(table: VersionedTable, rows: DataFrame, job: str, run: Run) -> None:
-    """Merge a batch's rows, unless this replays a batch that was merged. A large table is rarely rewritten."""
-    table.merge(rows, once=(job, run.id))
-    table.settle_if_due()

@@ -11,20 +11,14 @@ from tarn.session import side_by_side
 from tarn.storage.lake import Lake, Source
 from tarn.storage.table import TableSpec
 from tarn.storage.zone import Run
-from tarn.streaming.batches import for_each_batch, merge_batch
-
-_COUNTS = ("run_count", "warning_runs", "failed_runs")
-_LAST = ("last_audited_at", "last_run_id", "last_score", "last_status")
-
-
-def _add_up_runs(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy("job").agg(
-        *(F.sum(name).alias(name) for name in _COUNTS), F.max(F.struct(*_LAST)).alias("last")
-    )
-    return merged.select("job", *_COUNTS, "last.*")
-
-
-JOB_STATUS = TableSpec("job_quality_status", key=("job",), combine=_add_up_runs)
+from tarn.streaming.batches import for_each_batch
+
+JOB_STATUS = TableSpec(
+    "job_quality_status",
+    key=("job",),
+    order_by=("last_audited_at", "last_run_id"),
+    combine=dict.fromkeys(("run_count", "warning_runs", "failed_runs"), "sum"),
+)
 ALERT_FEED = Source("alerts")
 
 
@@ -46,7 +40,7 @@ def follow_audit_trail(lake: Lake, trail: DataFrame, every: str | None = None) -
         side_by_side(
             lake.spark,
             [
-                lambda: merge_batch(table, statuses, job, run),
+                lambda: table.merge(statuses, once=(job, run.id)),
                 lambda: lake.staged(ALERT_FEED).append(runs.where(IS_ALERT), run),
             ],
         )

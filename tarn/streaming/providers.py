@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tarn.functions.numbers import Number
 from tarn.functions.times import utc_date
+from tarn.operators.columns import stack
 from tarn.operators.merge import place_in_key, sharing_key
 from tarn.plans import api_chain
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
-from tarn.sources.providers import API, PROVIDERS, as_staged, with_measures
+from tarn.sources.providers import API, IDS, PROVIDERS, as_staged, with_measures
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
-from tarn.storage.versions import Version
 from tarn.storage.zone import Run
-from tarn.streaming.batches import for_each_batch, merge_batch
-
-_GROUP = ("procedure_code", "year")
-_SUMS = ("record_count", "providers_offering", "services_count", "services", "paid_count", "paid")
-
+from tarn.streaming.batches import for_each_batch
 
-def _add_up(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _SUMS))
+# Each total is kept as its exact part and its rest, with the number of values in either.
+_TOTALS = {"services": "services", "paid": "paid_amount"}
+_PARTS = {total + part: measure + part for total, measure in _TOTALS.items() for part in ("", "_rest")}
 
-
-# Every column is an exact sum, so a batch is merged as the difference it makes, without any drift.
-PROCEDURE_TOTALS = TableSpec("procedure_totals", key=_GROUP, combine=_add_up, visible="record_count > 0")
+# Every column is a sum, so a batch is merged as the difference that it makes.
+PROCEDURE_TOTALS = TableSpec(
+    "procedure_totals",
+    key=("procedure_code", "year"),
+    combine=dict.fromkeys(("record_count", "providers_offering", *_PARTS, *(f"{each}_count" for each in _PARTS)), "sum"),
+    visible="record_count > 0",
+)
 
 
 def stage_rows(lake: Lake, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -68,7 +67,7 @@ def upsert_providers(lake: Lake, delivered: DataFrame, every: str | None = None)
         side_by_side(
             lake.spark,
             [
-                lambda: merge_batch(table, PROVIDER_RULES.passing(batch), job, run),
+                lambda: table.merge(PROVIDER_RULES.passing(batch), once=(job, run.id)),
                 lambda: lake.quarantine(API).append(api_chain.quarantine_rows(batch), run),
             ],
         )
@@ -79,59 +78,61 @@ def upsert_providers(lake: Lake, delivered: DataFrame, every: str | None = None)
 def refresh_totals(lake: Lake, delivered: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the provider table current, and with it the yearly totals of each procedure.
 
-    The totals move by the difference that each merge makes to the records it concerns, so the table is
-    never aggregated again. The difference comes from the stored versions, so a replayed batch finds the
-    same one. This stream must be the table's only writer, from the start.
+    The totals move by the difference that each batch makes to the records it concerns, so the table is
+    never aggregated again. They move before the batch is merged, so a replayed batch either finds the same
+    difference or finds it committed. This stream must be the table's only writer, from the start.
     """
     job, table, totals = "api-totals", lake.table(PROVIDERS), lake.table(PROCEDURE_TOTALS)
 
     def refresh(batch: DataFrame, run: Run) -> None:
-        table.merge(PROVIDER_RULES.passing(batch), once=(job, run.id))
-        merge = table.versions.last(lambda version: version.operation == "merge")
-        update_totals = partial(merge_batch, totals, _difference(table, merge), job, run)
-        side_by_side(lake.spark, [update_totals, table.settle_if_due])
+        passed = PROVIDER_RULES.passing(batch)
+        totals.merge(difference_in_totals(table, passed), once=(job, run.id))
+        table.merge(passed, once=(job, run.id))
 
     return for_each_batch(lake, job, as_staged(delivered), refresh, every)
 
 
 def procedure_totals(lake: Lake) -> DataFrame:
     """The stored totals per procedure and year."""
-    return lake.table(PROCEDURE_TOTALS).read().selectExpr(
-        *_GROUP,
-        "record_count",
-        "providers_offering",
-        "IF(services_count > 0, double(services), NULL) AS total_services",
-        "IF(paid_count > 0, double(paid), NULL) AS total_paid",
-    )
-
+    parts = {total: Number(*(f"IF({part}_count > 0, {part}, NULL)" for part in Number.named(total))) for total in _TOTALS}
+    totals = (f"{number.real} AS total_{total}" for total, number in parts.items())
+    stored = lake.table(PROCEDURE_TOTALS).read()
+    return stored.selectExpr(*PROCEDURE_TOTALS.key, "record_count", "providers_offering", *totals)
 
-def _with_pair(rows: DataFrame) -> DataFrame:
-    # The provider and procedure as the hashed key text spells them. Rows with one record_id agree in
-    # this, and so do all rows that decide whether a provider offers a procedure.
-    return rows.withColumn("_pair", F.expr("xxhash64(substring_index(concat_ws('|', rndrng_npi, hcpcs_cd), '|', 2))"))
 
+def difference_in_totals(table: VersionedTable, arriving: DataFrame) -> DataFrame:
+    """What merging `arriving` into the provider table will add to the totals. Other years aren't read."""
+    rows = PROVIDERS.reduce(arriving).selectExpr("*", "0 AS was_stored")
+    if table.exists():
+        rows = stack([rows, _concerned_rows(table, arriving).selectExpr("*", "1 AS was_stored")])
 
-def _difference(table: VersionedTable, merge: Version) -> DataFrame:
-    """What one merge into the provider table adds to the totals."""
-    arrived = table.merged_rows(merge).drop("loaded_at")
-    rows = arrived.selectExpr("*", "0 AS was_stored")
-    if merge.number > 1:
-        before = replace(table.versions.get(merge.number - 1), schema=merge.schema)
-        concerned = table.read(before, lambda stored: sharing_key(_with_pair(stored), _with_pair(arrived), ["_pair"]))
-        rows = rows.unionByName(concerned.drop("_pair").selectExpr("*", "1 AS was_stored"))
-
-    # A key has at most two rows here: the stored one and the arrived one.
+    # A key has at most two rows here: the stored one and the arriving one.
     is_stored = f"int({place_in_key(rows, PROVIDERS.key, PROVIDERS.order_by)} = 1)"
     changes = with_measures(rows.selectExpr("*", f"{is_stored} AS is_stored", "is_stored - was_stored AS sign"))
     per_provider = changes.groupBy(F.col("hcpcs_cd").alias("procedure_code"), "year", "rndrng_npi").agg(
         F.expr("sum(sign) AS record_count"),
         F.expr("bigint(max(is_stored) - max(was_stored)) AS providers_offering"),
-        *_signed_sums("services", "services"),
-        *_signed_sums("paid_amount", "paid"),
+        *(each for name, value in _PARTS.items() for each in _signed_sums(value, name)),
     )
     return per_provider.drop("rndrng_npi")
 
 
+def _concerned_rows(table: VersionedTable, arriving: DataFrame) -> DataFrame:
+    """The stored rows of the providers and procedures in `arriving`, in the years that it can change."""
+
+    def of_same_pairs(stored: DataFrame) -> DataFrame:
+        # The provider and procedure as the hashed key text spells them. Rows with one record_id agree in
+        # this, and so do all rows that decide whether a provider offers a procedure.
+        pair = F.expr("xxhash64(substring_index(concat_ws('|', rndrng_npi, hcpcs_cd), '|', 2))")
+        return sharing_key(stored.withColumn("_pair", pair), arriving.withColumn("_pair", pair), ["_pair"])
+
+    # A row without a year shares its record_id only with the year that its key text ends in.
+    year = f"coalesce(year, try_cast(substring_index(concat_ws('|', {', '.join(IDS)}), '|', -1) AS INT)) AS year"
+    undated = of_same_pairs(table.history().where("year IS NULL"))
+    years = [row[0] for row in arriving.selectExpr(year).union(undated.selectExpr(year)).dropna().distinct().collect()]
+    return table.read(lambda stored: of_same_pairs(stored.where(F.col("year").isNull() | F.col("year").isin(years))))
+
+
 def _signed_sums(value: str, name: str) -> list[Column]:
     return [
         F.expr(f"sum(IF({value} IS NULL, 0, sign)) AS {name}_count"),

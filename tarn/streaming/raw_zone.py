@@ -1,13 +1,14 @@
 """Following the raw zone: each batch of new files goes through its source's whole chain.
 
 The stream carries only the files' names. They are then read as in a batch run, so every CSV file keeps its own
-header. Spark knows a file by its path, so a correction must arrive under a new name.
+header. Spark knows a file by its path, so a correction must arrive under a new name. A batch is all that has
+arrived since the last one and is never cut, so the quality gate judges a load as a whole.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -15,16 +16,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tarn.plans import api_chain, db_chain, upload_chain
 from tarn.quality.audit import gate_open
 from tarn.sources.providers import API, PROVIDERS
+from tarn.sources.registry import RegisteredColumn
 from tarn.sources.replica import DATABASE, read_records
 from tarn.sources.uploads import UPLOADS, read_uploads
 from tarn.storage.files import without_wildcards
 from tarn.storage.lake import Lake, Source
 from tarn.storage.zone import Run
-from tarn.streaming.batches import ANY_AGE, for_each_batch, merge_batch
+from tarn.streaming.batches import ANY_AGE, for_each_batch
 
 log = logging.getLogger(__name__)
 
-MAX_FILES_PER_BATCH = 10_000
 _LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
@@ -32,12 +33,12 @@ def follow_api_files(lake: Lake, every: str | None = None, gate: bool = True) ->
     """Stage, check and curate new API files. A batch that fails the gate isn't curated, and blocks no other."""
 
     def run_chain(paths: list[str], run: Run) -> None:
-        api_chain.stage(lake, run, api_chain.read_raw(lake, run, paths))
+        api_chain.stage(lake, run, paths=paths)
         result = api_chain.check(lake, run, lake.staged(API).read(run), keep_earlier=True)
         if gate and not gate_open(result.processed, result.passed):
             log.error("Batch %s isn't curated: %d of %d rows passed.", run.id, result.passed, result.processed)
         else:
-            merge_batch(lake.table(PROVIDERS), lake.passed(API).read(run), "follow-api", run)
+            lake.table(PROVIDERS).merge(lake.passed(API).read(run), once=("follow-api", run.id))
 
     return _for_new_files(lake, API, run_chain, every)
 
@@ -49,17 +50,19 @@ def follow_database_files(lake: Lake, every: str | None = None) -> StreamingQuer
         db_chain.stage(lake, run, read_records(lake.spark, paths))
         db_chain.check(lake, run)
         passed = lake.passed(DATABASE).read(run)
-        merge_batch(lake.table(db_chain.REPLICATED), passed, "follow-database", run)
+        lake.table(db_chain.REPLICATED).merge(passed, once=("follow-database", run.id))
         db_chain.publish_tables(lake, passed)
 
     return _for_new_files(lake, DATABASE, run_chain, every)
 
 
-def follow_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Stage and curate newly dropped files."""
+def follow_uploads(
+    lake: Lake, every: str | None = None, registered: Sequence[RegisteredColumn] = upload_chain.REFERRALS.columns
+) -> StreamingQuery:
+    """Check newly dropped files against the `registered` columns, and stage and curate the accepted ones."""
 
     def run_chain(paths: list[str], run: Run) -> None:
-        upload_chain.run_upload_chain(lake, run, read_uploads(lake.spark, paths))
+        upload_chain.run_upload_chain(lake, registered, run, read_uploads(lake.spark, paths))
 
     return _for_new_files(lake, UPLOADS, run_chain, every)
 
@@ -67,7 +70,7 @@ def follow_uploads(lake: Lake, every: str | None = None) -> StreamingQuery:
 def _for_new_files(
     lake: Lake, source: Source, handle: Callable[[list[str], Run], None], every: str | None
 ) -> StreamingQuery:
-    options = {"recursiveFileLookup": "true", "maxFilesPerTrigger": MAX_FILES_PER_BATCH, **ANY_AGE}
+    options = {"recursiveFileLookup": "true", **ANY_AGE}
     names = lake.spark.readStream.options(**options).load(lake.raw(source), "binaryFile", _LISTING).select("path")
 
     def process(batch: DataFrame, run: Run) -> None:

@@ -12,23 +12,16 @@ from tarn.sources.replica import DATABASE, invalid_records, valid_records
 from tarn.storage.lake import Lake
 from tarn.storage.table import TableSpec, VersionedTable
 from tarn.storage.zone import Run
-from tarn.streaming.batches import for_each_batch, merge_batch
-
-_KEY = ("source_table", "record_id")
-_ORIGIN = ("ingestion_timestamp", "file_path", "record_no", "fields", "field_count")
-
-
-def _add_up_deliveries(rows: DataFrame) -> DataFrame:
-    merged = rows.groupBy(*_KEY).agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.min("first_landed_at").alias("first_landed_at"),
-        F.max(F.struct(*_ORIGIN)).alias("latest"),
-    )
-    return merged.select(*_KEY, "deliveries", "first_landed_at", "latest.*")
-
+from tarn.streaming.batches import for_each_batch
 
 # Each record as last delivered, with how often it came and when it first did.
-DELIVERED_RECORDS = TableSpec("delivered_records", key=_KEY, partition_by="source_table", combine=_add_up_deliveries)
+DELIVERED_RECORDS = TableSpec(
+    "delivered_records",
+    key=("source_table", "record_id"),
+    order_by=("ingestion_timestamp", "file_path", "record_no"),
+    combine={"deliveries": "sum", "first_landed_at": "min"},
+    partition_by="source_table",
+)
 
 
 def ingest_records(lake: Lake, records: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -40,7 +33,7 @@ def ingest_records(lake: Lake, records: DataFrame, every: str | None = None) ->
         side_by_side(
             lake.spark,
             [
-                lambda: merge_batch(table, deliveries, job, run),
+                lambda: table.merge(deliveries, once=(job, run.id)),
                 lambda: lake.rejected(DATABASE).append(invalid_records(batch), run),
             ],
         )
@@ -53,6 +46,6 @@ def apply_changes(lake: Lake, replica: VersionedTable, changes: DataFrame, every
     job = f"changes-{replica.spec.name}"
 
     def apply(batch: DataFrame, run: Run) -> None:
-        merge_batch(replica, batch, job, run)
+        replica.merge(batch, once=(job, run.id))
 
     return for_each_batch(lake, job, change_rows(changes), apply, every)

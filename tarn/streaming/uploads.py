@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tarn.plans import upload_chain
-from tarn.sources.registry import Layout
+from tarn.sources.registry import Layout, RegisteredColumn
 from tarn.storage.lake import Lake
 from tarn.storage.zone import Run
 from tarn.streaming.batches import for_each_batch
 
 
 def ingest_files(
-    lake: Lake, files: DataFrame, every: str | None = None, layout: Layout = upload_chain.REFERRALS
+    lake: Lake,
+    files: DataFrame,
+    every: str | None = None,
+    registered: Sequence[RegisteredColumn] = upload_chain.REFERRALS.columns,
+    layout: Layout = upload_chain.REFERRALS,
 ) -> StreamingQuery:
-    """Stage and curate each batch of `files`. A file that arrives late doesn't replace a newer one's rows."""
+    """Check, stage and curate each batch of `files`. A file that arrives late doesn't replace a newer one's rows."""
 
     def ingest(batch: DataFrame, run: Run) -> None:
-        upload_chain.stage(lake, run, batch)
-        upload_chain.merge_staged(lake, run, layout).settle_if_due()
+        upload_chain.run_upload_chain(lake, registered, run, batch, layout)
 
     return for_each_batch(lake, f"uploads-{layout.table}", files, ingest, every)

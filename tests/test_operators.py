@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from decimal import Decimal
 from functools import partial
 
@@ -11,13 +12,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from tarn.functions.numbers import Number
 from tarn.operators.columns import distinct_names
 from tarn.operators.graph import shortest_distances
 from tarn.operators.lookup import join_lookup
-from tarn.operators.merge import changed_rows, latest_per_key, upsert
+from tarn.operators.merge import changed_rows, latest_per_key, upsert_sql
 from tarn.operators.ranking import exact_quantiles, percent_rank_sql
 from tarn.operators.sequence import with_previous, with_streak
 from tarn.operators.sizes import spread
+from tarn.storage.table import TableSpec
 from tarn.storage.work import materialize
 from tests.support import assert_same, final_plan, frame, rows_of, tuples
 
@@ -42,16 +45,20 @@ def test_a_hot_key_is_reduced_before_the_shuffle(spark):
 
 @pytest.mark.parametrize(("threshold", "leaves_rest_in_place"), [("-1", False), ("2000", True)])
 def test_upsert_replaces_inserts_and_can_be_repeated(spark, settings, threshold, leaves_rest_in_place):
+    def upsert(old, new):
+        reduce = partial(TableSpec("rows", ("key",), ("at",)).reduce_sql, old)
+        return spark.sql(upsert_sql("SELECT * FROM {old}", "SELECT * FROM {new}", ["key"], reduce), old=old, new=new)
+
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
     stored = {None: 1, **dict.fromkeys(range(2000), 1)}
     current = materialize(frame(spark, "key int, at int", list(stored.items())), "current")
     changes = frame(spark, "key int, at int", [(None, 2), (1, 2), (1, 3), (2, 0), (-1, 0)])
 
-    merged = upsert(current, changes, ["key"], latest)
+    merged = upsert(current, changes)
     assert sorted(tuples(merged), key=str) == sorted({**stored, None: 2, 1: 3, -1: 0}.items(), key=str)
-    assert ("LeftAnti" in final_plan(merged)) == leaves_rest_in_place
-    assert_same(upsert(merged, changes, ["key"], latest), merged)
-    assert_same(upsert(current, changes.limit(0), ["key"], latest), current)
+    assert bool(re.search("BroadcastHashJoin.*LeftAnti", final_plan(merged))) == leaves_rest_in_place
+    assert_same(upsert(merged, changes), merged)
+    assert_same(upsert(current, changes.limit(0)), current)
 
 
 def test_changed_rows_tells_null_from_empty_text(spark):
@@ -83,7 +90,7 @@ def test_banded_percent_rank_equals_the_window_function(spark, count):
     query = f"SELECT id, CAST({value} AS DECIMAL(28, 8)) AS value FROM range({count})"
     plain = "percent_rank() OVER (ORDER BY value NULLS LAST) AS percentile"
     wanted = spark.sql(f"SELECT *, sum(value) OVER () AS grand_total, {plain} FROM ({query})")
-    assert_same(spark.sql(percent_rank_sql(query, "value", "id")).drop("share"), wanted)
+    assert_same(spark.sql(percent_rank_sql(query, Number("value"), "id")).drop("share", "grand_total_rest"), wanted)
 
 
 def test_exact_quantiles_are_positions_in_the_sorted_values(spark):
@@ -127,5 +134,14 @@ def test_shortest_distances_equal_repeated_relaxation(spark, settings, threshold
     assert rows_of(found) == sorted((*pair, distance) for pair, distance in best.items())
 
 
+def test_a_finished_origin_is_not_carried_through_later_steps(spark):
+    wide, deep = [(0, 100 + number, 1) for number in range(50)], [(number, number + 1, 1) for number in range(1, 6)]
+    starts = frame(spark, "origin int, node int", [(0, 0), (1, 1)])
+    found = shortest_distances(starts, frame(spark, "node int, target int, length int", wide + deep))
+    assert found.count() == 51 + 6
+    later_steps = [uri for uri in found.inputFiles() if int(uri.split("/")[-2]) > 2]
+    assert rows_of(spark.read.parquet(*later_steps).select("origin").distinct()) == [(1,)]
+
+
 def test_names_are_made_distinct_whatever_their_case():
     assert distinct_names(["a", "A", "", "Year", "a_2"], ["year"]) == ["a", "A_2", "_2", "Year_2", "a_2_2"]

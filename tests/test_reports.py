@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import re
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
 from tarn.analytics import dashboard, kpi
 from tarn.cli import QUERIES
-from tarn.governance import lineage
+from tarn.governance import lineage, monitoring
 from tarn.plans import history
 from tarn.quality import alerts, audit, expectations
 from tarn.sources.providers import PROVIDERS, as_staged
 from tarn.storage.lake import Source
 from tarn.storage.zone import Run
-from tests.support import assert_same, day, final_plan, frame, providers, rows_of, tuples
+from tarn.streaming.providers import difference_in_totals
+from tests.support import assert_same, day, final_plan, frame, local, providers, rows_of, tuples
 
 VIEW_ORDERS = {
     "provider_service_volume": "-total_services_rendered",
@@ -48,24 +50,46 @@ def test_a_view_reads_only_the_columns_it_needs(odd):
     assert "PushedFilters: [IsNotNull(rndrng_npi)]" in plan
 
 
-def test_deployed_views_follow_the_table_and_skip_other_years(lake):
+def test_deployed_views_follow_the_table_and_skip_other_years(lake, settings):
+    settings({"spark.sql.maxMetadataStringLength": "500"})
     spark, table = lake.spark, lake.table(PROVIDERS)
-    table.upsert(as_staged(providers(spark, {})))
+    table.merge(as_staged(providers(spark, {})))
     with pytest.raises(LookupError):
         kpi.verify_views(spark, lake.database)
     for _ in range(2):
         kpi.deploy_views(spark, lake.database, lake.name(PROVIDERS.name))
-    table.upsert(as_staged(providers(spark, {"year": 2021, "tot_srvcs": "2.5", "avg_mdcr_pymt_amt": "1.07"})))
+    table.merge(as_staged(providers(spark, {"year": 2021, "tot_srvcs": "2.5", "avg_mdcr_pymt_amt": "1.07"})))
     trend = spark.table(lake.name("yoy_provider_trends")).where("year = 2021")
     assert rows_of(trend.select("annual_services", "annual_revenue")) == [(3, 2.68)]
-    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2021", final_plan(trend))
+    table.fold()
+    folded = spark.table(lake.name("yoy_provider_trends")).where("year = 2021")
+    assert re.search(r"PartitionFilters: \[[^]]*year#\d+ = 2021", final_plan(folded))
 
 
 def test_a_provider_lookup_reaches_the_files(lake, odd, settings):
     settings({"spark.sql.maxMetadataStringLength": "500"})
     table = history.backfill(lake, as_staged(odd("provider_services")))
     plan = final_plan(history.provider_as_of(table, "91", day(15)))
-    assert "StringStartsWith(rndrng_npi,91)" in plan and "LessThanOrEqual(load_micros" in plan
+    assert "StringStartsWith(rndrng_npi,91)" in plan and "LessThanOrEqual(history_time" in plan
+
+
+def test_a_lookup_by_date_reaches_the_files(odd, settings):
+    settings({"spark.sql.maxMetadataStringLength": "500"})
+    plan = final_plan(audit.by_date(odd("quality_audit"), "2025-11-10", "2025-11-16"))
+    assert re.search(r"PushedFilters: \[Or\(.*GreaterThanOrEqual\(execution_date.*LessThan\(audited_at", plan)
+
+
+def test_running_totals_read_only_the_years_that_a_batch_can_change(lake):
+    table = lake.table(PROVIDERS)
+    table.merge(as_staged(providers(lake.spark, {"year": 2019}, {}, {"place_of_srvc": None, "year": 2021})))
+    # Deliberately corrupted, so that reading 2019 would fail.
+    for path in local(table.path).rglob("year=2019/*.parquet"):
+        path.write_text("not parquet")
+    # Without a year, the second row has the same key text as the stored one of 2021.
+    restated = [{"tot_srvcs": "5"}, {"place_of_srvc": "2021", "year": None}]
+    arriving = as_staged(providers(lake.spark, *({**row, "landed_at": day(11)} for row in restated)))
+    difference = difference_in_totals(table, arriving).select("year", "record_count", "services")
+    assert rows_of(difference) == [(None, 1, 2), (2020, 0, 3), (2021, -1, -2)]
 
 
 @pytest.mark.parametrize(
@@ -129,9 +153,9 @@ def test_purging_again_changes_nothing(lake, odd):
     trail = lake.table(audit.AUDIT_TRAIL)
     trail.merge(audit.trail_rows(odd("quality_audit")))
     audit.purge_expired(trail, day(25))
-    purged = trail.versions.head()
+    purged = trail.epochs()
     audit.purge_expired(trail, day(25))
-    assert purged.operation == "delete" and trail.versions.head() == purged
+    assert len(purged) == 2 and trail.epochs() == purged
     assert trail.read().agg(F.min("ttl_timestamp")).first()[0] >= day(25).timestamp()
 
 
@@ -139,3 +163,31 @@ def test_a_wide_run_is_linked_without_pairing_inputs_and_outputs(spark):
     names = [[f"{side}/{number}" for number in range(300)] for side in ("raw", "mart")]
     runs = frame(spark, "run_state string, inputs array<string>, outputs array<string>", [("SUCCEEDED", *names)])
     assert lineage.links(runs).count() == 600
+
+
+def test_the_daily_trend_adds_up_runs_by_their_date(spark):
+    counts = ", ".join(f"{name} bigint" for name in (*audit.RECORD_COUNTS, *audit.VIOLATION_COUNTS))
+    runs = [
+        (None, day(10), 100, 95, 5, 0, 0, 1),
+        ("2025-11-10", day(11), 300, 240, None, None, None, None),
+        (None, day(11), 0, 0, None, None, None, None),
+    ]
+    trend = audit.daily_trend(frame(spark, f"execution_date string, audited_at timestamp, {counts}", runs))
+    assert rows_of(trend) == [
+        ("2025-11-10", 1, 1, 0, 400, 335, 5, 0, 0, 1, 83.75),
+        ("2025-11-11", 0, 0, 1, 0, 0, 0, 0, 0, 0, 0.0),
+    ]
+
+
+def test_only_a_second_failure_in_a_row_pages(spark):
+    states = ["FAILED", "SUCCEEDED", "TIMEOUT", "RUNNING", "FAILED"]
+    runs = [(number, "load", day(number), state, 1, None) for number, state in enumerate(states, 1)]
+    layout = "run_id int, job_name string, started_at timestamp, run_state string, attempt int, error_message string"
+    alarms = monitoring.failure_alarms(frame(spark, layout, [*runs, runs[0]]))
+    assert rows_of(alarms.select("run_id", "severity")) == [(1, "notice"), (3, "notice"), (5, "page")]
+
+
+def test_replication_lag_goes_by_each_changes_first_delivery(spark):
+    deliveries = [(seq, day(10), day(10) + timedelta(minutes=lag)) for seq, lag in ((1, 1), (1, 500), (2, 61))]
+    changes = frame(spark, "change_seq int, committed_at timestamp, landed_at timestamp", deliveries)
+    assert rows_of(monitoring.replication_lag(changes)) == [(date(2025, 11, 10), 2, 1, 1, 1860.0, 3660.0)]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime, timedelta, timezone
@@ -13,7 +14,6 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tarn.session import side_by_side
-from tarn.storage.files import Files
 from tarn.storage.lake import Source
 from tarn.storage.table import TableSpec
 from tarn.storage.work import work_folder
@@ -37,68 +37,99 @@ def now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def test_a_merge_shows_the_same_before_and_after_settling(lake, things):
-    table = lake.table(SPEC)
-    table.upsert(things((1, "a", 2), (2, "a", 2), (3, "b", 2), (4, None, 2), (5, "still", 2)))
-    untouched = [uri for uri in table.read().inputFiles() if "still" in uri]
-    table.merge(things((1, "late", 1), (3, "x/y=%", 3), (4, "a", 3), (6, None, 3)))
-    wanted = [(1, "a"), (2, "a"), (3, "x/y=%"), (4, "a"), (5, "still"), (6, None)]
-    assert kinds(table.read()) == wanted
+def both_ways(lake, table) -> list[tuple]:
+    """The table's rows, which Python and SQL must agree on."""
+    assert_same(lake.spark.table(lake.name(table.spec.name)), table.read())
+    return kinds(table.read())
+
 
-    table.settle()
-    assert kinds(table.read()) == kinds(lake.spark.table(lake.name("things"))) == wanted
-    assert "Exchange" not in final_plan(table.read())
-    assert untouched and set(untouched) <= set(table.read().inputFiles())
+def stored_bytes(table) -> int:
+    return sum(path.stat().st_size for path in local(table.path).rglob("*.parquet"))
 
 
 @pytest.mark.parametrize("partition_by", ["kind", None])
-def test_small_batches_rewrite_nothing_yet_show_in_sql(lake, things, monkeypatch, partition_by):
-    monkeypatch.setattr("tarn.storage.table.CHEAP_REWRITE_BYTES", 0)
-    monkeypatch.setattr("tarn.storage.table.MAX_PENDING_BATCHES", 3)
+def test_merges_show_the_same_before_and_after_folding(lake, things, partition_by):
     table = lake.table(replace(SPEC, partition_by=partition_by, visible="NOT kind <=> 'deleted'"))
-    table.upsert(things(*((number, "a", 2) for number in range(20_000))))
-    large = table.versions.head().settled
-    for batch in (things((0, "late", 1), (1, None, 3), (None, "x/=", 3)), things((2, "deleted", 3), (None, "b", 2))):
-        table.merge(batch)
-        table.settle_if_due()
-    assert table.versions.head().settled == large
-    in_sql = lake.spark.table(lake.name("things"))
-    assert kinds(in_sql.where("id IS NULL OR id < 4")) == [(None, "x/="), (0, "a"), (1, None), (3, "a")]
-    assert_same(in_sql, table.read())
+    table.merge(things((1, "a", 2), (2, "a", 2), (3, "b", 2), (4, None, 2), (None, "b", 2)))
+    table.merge(things((1, "late", 1), (2, "deleted", 3), (3, "x/y=%", 3)))
+    wanted = [(None, "b"), (1, "a"), (3, "x/y=%"), (4, None)]
+    assert both_ways(lake, table) == wanted
 
-    table.merge(things((3, "a", 3)))
-    table.settle_if_due()
-    assert not table.versions.head().pending
+    table.fold()
+    assert both_ways(lake, table) == wanted
+    assert "Exchange" not in final_plan(table.read()) + final_plan(lake.spark.table(lake.name("things")))
+    table.merge(things((2, "late", 2), (4, "a", 3), (None, "c", 3), (5, None, 1)))
+    assert both_ways(lake, table) == [(None, "c"), (1, "a"), (3, "x/y=%"), (4, "a"), (5, None)]
+    assert re.search("BroadcastHashJoin.*LeftAnti", final_plan(lake.spark.table(lake.name("things"))))
+    assert table.count() == 5
+
+
+def test_a_small_merge_writes_in_proportion_to_its_batch(lake, things):
+    table = lake.table(SPEC)
+    table.merge(things(*((number, "a", 2) for number in range(50_000))))
+    large = stored_bytes(table)
+    table.merge(things((7, "a", 3)))
+    assert stored_bytes(table) - large < large / 50
+
+
+def test_sql_adds_up_every_batch_as_python_does(lake, things):
+    table = lake.table(replace(SPEC, combine={"runs": "sum"}))
+    for count, (kind, at) in enumerate([("a", 2), ("b", 3), ("late", 1), ("c", 4)], 1):
+        table.merge(things((1, kind, at)).selectExpr("*", "1L AS runs"))
+        assert both_ways(lake, table) == [(1, "b" if kind == "late" else kind)]
+        assert rows_of(lake.spark.table(lake.name("things")).select("runs")) == [(count,)]
+        if count == 2:
+            table.fold()
 
 
 def test_a_failed_merge_leaves_no_trace_and_a_repeated_one_counts_once(lake, things):
     table = lake.table(SPEC)
     assert table.merge(things((1, "a", 1)), once=("job", "run")) == 1
-    before = table.versions.head()
+    table.fold()
+    before = table.epochs()
     with pytest.raises(Exception, match="broken"):
         table.merge(things((1, "b", 2), (2, "b", 2)).where("IF(id = 2, raise_error('broken'), TRUE)"))
     assert table.merge(things((1, "c", 2)), once=("job", "run")) is None
-    assert (table.versions.head(), kinds(table.read())) == (before, [(1, "a")])
+    assert (table.epochs(), both_ways(lake, table)) == (before, [(1, "a")])
 
 
 def test_loads_are_read_as_of_their_own_time_also_after_later_merges(lake, things):
     table = lake.table(SPEC)
     table.merge_loads(things((1, "a", 2), (1, "b", 4), (2, "a", 4), (1, "c", 6)), "at")
-    table.settle()
+    table.fold()
     before_last = now()
-    table.upsert(things((2, "d", 8)))
-    assert kinds(table.as_of(day(1))) == []
-    assert kinds(table.as_of(day(4) - timedelta(microseconds=1))) == [(1, "a")]
-    assert kinds(table.as_of(day(4))) == [(1, "b"), (2, "a")]
-    assert kinds(table.as_of(before_last)) == [(1, "c"), (2, "a")]
-    assert kinds(table.as_of(now())) == [(1, "c"), (2, "d")]
+    table.merge(things((2, "d", 8)))
+    versions = {
+        day(1): [],
+        day(4) - timedelta(microseconds=1): [(1, "a")],
+        day(4): [(1, "b"), (2, "a")],
+        before_last: [(1, "c"), (2, "a")],
+        now(): [(1, "c"), (2, "d")],
+    }
+    session = lake.sql_session()
+    for instant, wanted in versions.items():
+        assert kinds(table.as_of(instant)) == wanted
+        assert kinds(session.sql(f"SELECT * FROM things_as_of(TIMESTAMP '{instant.isoformat()}')")) == wanted
+
+
+def test_a_late_load_counts_from_its_own_time(lake, things):
+    table = lake.table(SPEC)
+    table.merge_loads(things((1, "a", 10), (2, "a", 14)), "at")
+    table.merge_loads(things((3, "late", 12)), "at")
+    assert [table.as_of(day(number)).count() for number in (11, 13, 15)] == [1, 2, 3]
+
+
+def test_a_sql_session_needs_no_prefixes_and_leaves_the_callers_alone(lake):
+    asked = "SELECT current_catalog(), current_database(), extract_year('raw/year=2021/a.csv')"
+    assert rows_of(lake.sql_session().sql(asked)) == [("spark_catalog", lake.database, 2021)]
+    assert lake.spark.catalog.currentDatabase() == "default"
 
 
 def test_thousands_of_loads_take_one_write(lake):
     table = lake.table(SPEC)
     rows = lake.spark.range(5000, numPartitions=2).selectExpr("id", "'a' AS kind", "timestamp_seconds(id) AS at")
     table.merge_loads(rows, "at")
-    assert len(list(local(table.path).rglob("*.parquet"))) == 2
+    assert len(list(local(table.path).rglob("*.parquet"))) == 1
     assert table.as_of(datetime.fromtimestamp(99, timezone.utc)).count() == 100
 
 
@@ -106,14 +137,14 @@ def test_undone_loads_stay_undone_and_can_be_sent_again(lake, things):
     table = lake.table(SPEC)
     table.merge_loads(things((1, "a", 1), (1, "bad", 2), (2, "bad", 2), (3, "worse", 3), (4, "a", 4)), "at")
     table.undo(day(2), day(3))
-    assert kinds(table.read()) == [(1, "a"), (3, "worse"), (4, "a")]
-    repaired = table.versions.head()
+    assert both_ways(lake, table) == [(1, "a"), (3, "worse"), (4, "a")]
+    repaired = table.epochs()
     table.undo(day(2), day(3))
-    assert table.versions.head() == repaired
+    assert table.epochs() == repaired
 
     table.merge_loads(things((2, "fixed", 2)), "at")
     table.undo(day(3), day(4))
-    assert kinds(table.read()) == [(1, "a"), (2, "fixed"), (4, "a")]
+    assert both_ways(lake, table) == [(1, "a"), (2, "fixed"), (4, "a")]
     assert kinds(table.as_of(day(2))) == [(1, "bad"), (2, "bad")]
 
 
@@ -121,7 +152,7 @@ def test_a_plain_merge_is_undone_by_its_commit_time_unless_the_table_was_rewritt
     table = lake.table(SPEC)
     table.merge(things((1, "a", 1)))
     start = now()
-    table.upsert(things((1, "bad", 2), (2, "bad", 2)))
+    table.merge(things((1, "bad", 2), (2, "bad", 2)))
     end = now()
     table.merge(things((3, "a", 3)))
     table.undo(start, end)
@@ -132,49 +163,47 @@ def test_a_plain_merge_is_undone_by_its_commit_time_unless_the_table_was_rewritt
     with pytest.raises(ValueError, match="rewritten"):
         table.undo(end, now())
     after_rewrite = now()
-    table.merge(things((4, "bad", 4)))
+    table.merge(things((3, "bad", 4), (4, "bad", 4)))
     table.undo(after_rewrite, now())
-    assert kinds(table.read()) == [(3, "a")]
+    assert both_ways(lake, table) == [(3, "a")]
 
 
-def test_columns_can_be_added_and_retyped_only_by_migration(lake, things):
+def test_columns_can_be_added_and_retyped_only_by_a_rewrite(lake, things):
     table = lake.table(SPEC)
     table.merge(things((1, "a", 1)))
     table.merge(things((2, "a", 1)).withColumn("size", F.lit(7)))
+    assert len(both_ways(lake, table)) == 2
     wider = things((3, "a", 1)).withColumn("size", F.lit(0.5))
-    with pytest.raises(ValueError, match="migrate"):
+    with pytest.raises(ValueError, match="rewrite"):
         table.merge(wider)
-    table.migrate(lambda rows: rows.withColumn("size", F.col("size").cast("double")))
+    table.rewrite(lambda rows: rows.withColumn("size", F.col("size").cast("double")))
     table.merge(wider)
-    assert rows_of(table.read().select("id", "size")) == [(1, None), (2, 7.0), (3, 0.5)]
+    assert rows_of(lake.spark.table(lake.name("things")).select("id", "size")) == [(1, None), (2, 7.0), (3, 0.5)]
 
 
-def test_only_replaced_folders_are_obsolete(lake, things):
-    table = lake.table(replace(SPEC, key_fixes_partition=True))
-    table.upsert(things((1, "a", 1), (2, "b", 1)))
-    between = now()
-    table.upsert(things((1, "a", 2)))
-    assert table.obsolete_folders(between) == []
-    obsolete = set(map(local, table.obsolete_folders(now())))
-    assert [folder.name for folder in obsolete] == ["kind=a", "kind=a"]
-    assert not obsolete & {local(uri).parent for uri in table.read().inputFiles()}
+def test_a_merge_during_a_rewrite_is_reported(lake, things):
+    def merge_meanwhile(rows):
+        lake.table(SPEC).merge(things((2, "a", 1)), once=("job", "meanwhile"))
+        return rows
 
+    lake.table(SPEC).merge(things((1, "a", 1)))
+    with pytest.raises(RuntimeError, match="job-meanwhile"):
+        lake.table(SPEC).rewrite(merge_meanwhile)
 
-def test_old_versions_lose_their_catalog_name_but_not_their_rows(lake, things, monkeypatch):
-    monkeypatch.setattr("tarn.storage.table.NAMED_VERSIONS", 2)
-    table = lake.table(SPEC)
-    for number in (1, 2, 3):
-        table.overwrite(things((number, "a", 1)))
-    names = sorted(each.name for each in lake.spark.catalog.listTables(lake.database))
-    assert names == ["things", "things__v2", "things__v3"]
-    assert kinds(lake.spark.table(lake.name("things__v2"))) == [(2, "a")]
-    assert kinds(table.read(table.versions.get(1))) == [(1, "a")]
+
+def test_a_new_catalog_finds_every_table(lake, things):
+    spec = replace(SPEC, combine={"at": "max"}, order_by=("kind",))
+    lake.table(spec).merge(things((1, "a", 1), (1, "b", 1)))
+    elsewhere = replace(lake, database=f"{lake.database}_new")
+    (table,) = elsewhere.tables()
+    table.publish()
+    assert (table.spec, both_ways(elsewhere, table)) == (spec, [(1, "b")])
 
 
 def test_readers_see_only_whole_batches_while_jobs_merge_at_once(lake):
     def write(writer: int) -> None:
         rows = lake.spark.range(100).selectExpr("id", "string(id % 2) AS kind", f"{writer} AS at")
-        lake.table(SPEC).upsert(rows.union(rows.withColumn("id", F.col("id") + 100 * writer)))
+        lake.table(SPEC).merge(rows.union(rows.withColumn("id", F.col("id") + 100 * writer)))
 
     def is_whole(rows) -> bool:
         # Each writer has 100 keys of its own, and the greatest so far also holds the 100 shared ones.
@@ -191,13 +220,6 @@ def test_readers_see_only_whole_batches_while_jobs_merge_at_once(lake):
     assert lake.spark.table(lake.name("things")).count() == 500
 
 
-def test_exactly_one_of_many_publishers_wins(lake):
-    files, folder = Files(lake.spark), f"{lake.root}/contested/document"
-    won = side_by_side(lake.spark, [partial(files.publish_json, folder, {"by": each}) for each in range(8)])
-    assert won.count(True) == 1
-    assert files.published_json(folder) == {"by": won.index(True)}
-
-
 def test_a_zone_holds_each_finished_run_once(lake, things):
     zone, first, second = lake.staged(Source("things", ("kind",))), Run(), Run()
     zone.append(things((1, "a", 1)), first)
