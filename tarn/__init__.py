@@ -4,3 +4,10 @@ Data arrives from a paged API, replicated databases and dropped files. It moves
 raw, staged and quality-checked zones into versioned curated tables, which feed KPI views,
 dashboards and governance reports.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the Python code that they need, so executors don't have to have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -24,6 +24,12 @@ def split_record(text: str) -> str:
     return f"""IF(contains({text}, '"'), {with_quotes}, split({text}, ','))"""
 
 
+def quoted_record(fields: str) -> str:
+    """SQL for the array `fields` as one record, with every field quoted and null as empty text."""
+    escaped = f"""transform({fields}, field -> replace(field, '"', '""'))"""
+    return f"""concat('"', array_join({escaped}, '","', ''), '"')"""
+
+
 def empty_as_null(fields: str) -> str:
     """SQL for the array `fields` with null in place of empty text."""
     return f"transform({fields}, field -> IF(field = '', NULL, field))"

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_MICROSECONDS = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+_EXACT_TIMES = {"timeZone": "UTC", "timestampFormat": _MICROSECONDS, "timestampNTZFormat": _MICROSECONDS}
+
 
 def record_key(*parts: str | Column) -> Column:
     """The hex MD5 of the parts joined by '|'; an array counts as its elements.
@@ -17,8 +20,8 @@ def record_key(*parts: str | Column) -> Column:
 
 def strict_record_key(*parts: str | Column) -> Column:
     """A key that tells apart null from empty text, and 'a|b' in one part from 'a' and 'b' in two."""
-    texts = [(F.col(part) if isinstance(part, str) else part).cast("string") for part in parts]
-    return F.md5(F.to_json(F.array(*texts)))
+    columns = ((F.col(part) if isinstance(part, str) else part).alias(str(place)) for place, part in enumerate(parts))
+    return F.md5(F.to_json(F.struct(*columns), _EXACT_TIMES))
 
 
 def year_in_path(path: str) -> str:

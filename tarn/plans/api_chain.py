@@ -40,22 +40,25 @@ class CheckResult:
             raise QualityGateError(f"{self.passed} of {self.processed} rows passed; {audit.GATE_MARK}% are needed.")
 
 
-def read_raw(lake: Lake, run: Run, paths: Sequence[str] | None = None) -> DataFrame:
-    """The raw zone, or `paths`, as staged rows: all columns, the year from the path, a key and a load time."""
-    added = ("year", "record_id", "ingestion_timestamp", "run_id")
-    rows = read_with_headers(lake.spark, lake.raw_paths(API) if paths is None else paths, added, run.since)
-    rows = with_missing_columns(rows, (*IDS, *MEASURES.values()))
-    dated = rows.withColumn("year", F.expr(year_in_path("source_path")))
-    return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))
-
-
-def stage(lake: Lake, run: Run, rows: DataFrame | None = None) -> int:
-    """Append the raw files, or `rows` that are already in the staged layout, and return their number."""
-    count = lake.staged(API).append(read_raw(lake, run) if rows is None else rows, run)["rows"]
+def stage(lake: Lake, run: Run, rows: DataFrame | None = None, paths: Sequence[str] | None = None) -> int:
+    """Append the raw zone, the files in `paths`, or `rows` that are already in the staged layout; return how many."""
+    zone = lake.staged(API)
+    count = (zone.counts(run) or zone.append(_read_raw(lake, run, paths) if rows is None else rows, run))["rows"]
     log.info("Run %s staged %d API records.", run.id, count)
     return count
 
 
+def _read_raw(lake: Lake, run: Run, paths: Sequence[str] | None) -> DataFrame:
+    """All columns of the raw files, the year from the path, a key and a load time. Malformed records are set aside."""
+    added = ("year", "record_id", "ingestion_timestamp", "run_id")
+    rows, malformed = read_with_headers(lake.spark, lake.raw_paths(API) if paths is None else paths, added, run.since)
+    year = F.expr(year_in_path("source_path"))
+    if refused := lake.rejected(API).append(malformed.withColumn("year", year), run)["rows"]:
+        log.warning("Run %s set %d malformed API records aside.", run.id, refused)
+    dated = with_missing_columns(rows, (*IDS, *MEASURES.values())).withColumn("year", year)
+    return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))
+
+
 def quarantine_rows(staged: DataFrame) -> DataFrame:
     """The failing rows' ids, measures and flags."""
     return PROVIDER_RULES.failing(staged.select(*RECORD_COLUMNS))
@@ -89,8 +92,8 @@ def check(lake: Lake, run: Run, staged: DataFrame, keep_earlier: bool = False) -
 def curate(lake: Lake, run: Run) -> int:
     """Upsert the run's passed rows into the provider table, creating it if need be; return its size."""
     table = lake.table(PROVIDERS)
-    table.upsert(with_record_id(lake.passed(API).read(run)), once=(CURATE_JOB, run.id))
-    count = table.read().count()
+    table.merge(with_record_id(lake.passed(API).read(run)), once=(CURATE_JOB, run.id))
+    count = table.count()
     log.info("Run %s left %d rows in %s.", run.id, count, PROVIDERS.name)
     return count
 

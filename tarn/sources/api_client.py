@@ -1,74 +1,176 @@
-"""Requesting the pages of API data sets from the executors."""
+"""Requesting the pages of API data sets from the executors: from the API itself, or from a recording of it."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import json
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
 from datetime import datetime
 from http.client import HTTPException
+from itertools import count, groupby
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tarn.operators.columns import stack
-from tarn.sources.api_pages import summarize_pages
-from tarn.storage.work import materialize, materialize_measured
+from tarn.sources.api_pages import FETCH
+from tarn.storage.work import materialize
 
 PAGE_SIZE = 10_000
 TIMEOUT_SECONDS = 60
+BATCH_CHARACTERS = 8 << 20
 
-# Takes a data set's address, an offset and a size; gives the status and the body.
-Request = Callable[[str, int, int], tuple[int | None, str | None]]
+_REQUESTS = pa.schema(
+    {
+        "dataset_id": pa.int64(),
+        "year": pa.int32(),
+        "fetched_at": pa.timestamp("us", "UTC"),
+        "page_no": pa.int32(),
+        "request_offset": pa.int64(),
+        "page_size": pa.int32(),
+        "http_status": pa.int32(),
+        "body": pa.string(),
+        "outcome": pa.string(),
+        "record_count": pa.int64(),
+    }
+)
 
 
-def http_request(url: str, offset: int, size: int) -> tuple[int | None, str | None]:
-    """GET one page. A timeout or a broken connection gives no status."""
-    query = urlencode({"offset": offset, "size": size})
-    try:
-        with urlopen(f"{url}{'&' if '?' in url else '?'}{query}", timeout=TIMEOUT_SECONDS) as response:
-            return response.status, response.read().decode(errors="replace")
-    except HTTPError as error:
-        return error.code, None
-    except (OSError, HTTPException):
-        return None, None
+class Response(NamedTuple):
+    """A timeout or a broken connection has no status."""
+
+    http_status: int | None
+    body: str | None
+
+
+class Endpoint(Protocol):
+    """Where the pages of one data set come from."""
+
+    def page_size(self) -> int:
+        """The number of records to ask for next."""
+
+    def get(self, offset: int, size: int) -> Response | None:
+        """One page, or None if there is no such page."""
+
+
+@dataclass(frozen=True)
+class HttpEndpoint:
+    """A data set at an address that takes `offset` and `size`."""
+
+    url: str
+    size: int = PAGE_SIZE
+
+    def page_size(self) -> int:
+        return self.size
+
+    def get(self, offset: int, size: int) -> Response:
+        address = f"{self.url}{'&' if '?' in self.url else '?'}{urlencode({'offset': offset, 'size': size})}"
+        try:
+            with urlopen(address, timeout=TIMEOUT_SECONDS) as response:
+                return Response(response.status, response.read().decode(errors="replace"))
+        except HTTPError as error:
+            return Response(error.code, None)
+        except (OSError, HTTPException):
+            return Response(None, None)
+
+
+class RecordedEndpoint:
+    """Answers from the pages of an earlier fetch, which come in order and are read only as far as needed."""
+
+    def __init__(self, pages: Iterator[dict]):
+        self._pages, self._page_no, self._offset = pages, 0, 0
+        self._next = self._seek()
+
+    def page_size(self) -> int:
+        return self._next["page_size"] if self._next else PAGE_SIZE
+
+    def get(self, offset: int, size: int) -> Response | None:
+        page = self._next
+        if not page or (offset, size) != (self._offset, page["page_size"]):
+            return None
+        self._page_no, self._offset = self._page_no + 1, offset + size
+        self._next = self._seek()
+        return Response(page["http_status"], page["body"])
+
+    def _seek(self) -> dict | None:
+        page = next((page for page in self._pages if page["page_no"] >= self._page_no), None)
+        return page if page and page["page_no"] == self._page_no else None
+
+
+def request_pages(endpoint: Endpoint) -> Iterator[dict]:
+    """Ask for page after page for as long as they come back full, and log each request. Nothing is retried."""
+    offset = 0
+    for page_no in count():
+        size = endpoint.page_size()
+        response = endpoint.get(offset, size)
+        outcome, records = _judged(response, size)
+        request = {"page_no": page_no, "request_offset": offset, "page_size": size}
+        yield request | (response._asdict() if response else {}) | {"outcome": outcome, "record_count": records}
+        if outcome != "full_page":
+            return
+        offset += size
 
 
 def fetch_pages(
-    datasets: DataFrame,
-    at: datetime,
-    request: Request = http_request,
-    page_size: int = PAGE_SIZE,
-    connections: int = 32,
+    datasets: DataFrame, at: datetime, endpoint_at: Callable[[str], Endpoint] = HttpEndpoint, connections: int = 32
 ) -> DataFrame:
-    """The responses for `datasets` (dataset_id, year, url), ready for `land_pages`.
+    """One row per request for `datasets` (dataset_id, year, url), over at most `connections` tasks.
 
-    The length of a data set isn't known in advance, so pages are requested in waves of doubling size,
-    over at most `connections` tasks, for as long as all pages of a wave come back full. A long data
-    set is thus shared between tasks, at the price of some requests past its end. Each wave is stored
-    before it is looked at, so no later step asks the API again.
+    The requests are stored before they are returned, so no later step asks the API again.
     """
 
-    def get(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for dataset_id, year, url, page_no in batch.itertuples(index=False):
-                yield pd.DataFrame([(dataset_id, year, page_no, *request(url, page_no * page_size, page_size))])
-
-    remaining = datasets.selectExpr("bigint(dataset_id) AS dataset_id", "int(year) AS year", "url")
-    waves, first, count = [], 0, 2
-    while True:
-        wanted = remaining.withColumn("page_no", F.explode(F.sequence(F.lit(first), F.lit(first + count - 1))))
-        responses = wanted.repartition(connections, "dataset_id", "year", "page_no").mapInPandas(
-            get, "dataset_id bigint, year int, page_no int, http_status int, body string"
-        )
-        waves.append(
-            materialize(responses.withColumns({"fetched_at": F.lit(at), "page_size": F.lit(page_size)}), "pages")
-        )
-        full = summarize_pages(waves[-1]).where("outcome = 'full'").groupBy("dataset_id", "year").count()
-        unfinished = remaining.join(full.where(F.col("count") == count), ["dataset_id", "year"], "left_semi")
-        remaining, left = materialize_measured(unfinished, "open-datasets")
-        if not left["rows"]:
-            return stack(waves)
-        first, count = first + count, count * 2
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _logged((dataset, endpoint_at(dataset["url"])) for dataset in _rows(batches))
+
+    typed = datasets.selectExpr("bigint(dataset_id) AS dataset_id", "int(year) AS year", "url")
+    dealt = typed.withColumn("fetched_at", F.lit(at)).repartition(connections)
+    return materialize(dealt.mapInArrow(fetch, from_arrow_schema(_REQUESTS)), "requests")
+
+
+def replay_pages(recorded: DataFrame) -> DataFrame:
+    """Like `fetch_pages`, with the `recorded` pages of earlier fetches answering in the API's place."""
+
+    def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        fetches = groupby(_rows(batches), itemgetter(*FETCH))
+        return _logged((dict(zip(FETCH, key)), RecordedEndpoint(pages)) for key, pages in fetches)
+
+    in_order = recorded.repartition(*FETCH).sortWithinPartitions(*FETCH, "page_no")
+    return materialize(in_order.mapInArrow(fetch, from_arrow_schema(_REQUESTS)), "requests")
+
+
+def _judged(response: Response | None, size: int) -> tuple[str, int]:
+    """A request's outcome and its number of records."""
+    if response is None:
+        return "missing_page", 0
+    if response.http_status != 200:
+        return "http_error", 0
+    try:
+        # JSON has no NaN or Infinity, and `int` refuses those words.
+        records = json.loads(response.body or "", parse_int=str, parse_constant=int)
+    except (ValueError, RecursionError):
+        return "bad_body", 0
+    if not isinstance(records, list) or not all(isinstance(record, dict) for record in records):
+        return "bad_body", 0
+    return "last_page" if len(records) < max(size, 1) else "full_page", len(records)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
+
+
+def _logged(fetches: Iterable[tuple[dict, Endpoint]]) -> Iterator[pa.RecordBatch]:
+    rows, held = [], 0
+    for fetch, endpoint in fetches:
+        for request in request_pages(endpoint):
+            rows.append(fetch | request)
+            held += 1000 + len(request.get("body") or "")
+            if held > BATCH_CHARACTERS:
+                yield pa.RecordBatch.from_pylist(rows, _REQUESTS)
+                rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _REQUESTS)

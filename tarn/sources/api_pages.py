@@ -6,28 +6,27 @@ a page that is missing, isn't a 200 response or isn't a JSON array of objects.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
+from tarn.functions.csv_text import quoted_record
 from tarn.functions.json_text import json_objects
-from tarn.operators.columns import computed_once, distinct_names, stack, with_missing_columns
+from tarn.functions.sql_text import literal
+from tarn.operators.columns import computed_once
 from tarn.operators.lookup import join_lookup
-from tarn.operators.sizes import spread
-from tarn.sources.csv_files import WRITE_OPTIONS, read_with_headers
+from tarn.operators.sizes import shuffle_width, spread
+from tarn.sources.csv_files import WRITE_OPTIONS, read_columns
+from tarn.sources.csv_records import read_lines
 from tarn.sources.providers import API_FIELDS
 from tarn.storage.files import Files
 from tarn.storage.work import materialize
 
 FETCH = ("dataset_id", "year", "fetched_at")
 
-# Data sets with neighbouring ids share a folder. One folder each would bury the lake in tiny files.
-IDS_PER_FOLDER = 4096
-_FOLDER = f"dataset_id div {IDS_PER_FOLDER} AS id_block"
-
-# The most record keys, and the most folders, that one landing handles.
-MAX_KEYS = 10_000
-MAX_FOLDERS = 100_000
+# A long data set is written by several tasks, which take so many pages in a row.
+PAGES_PER_RUN = 64
 
 
 def summarize_pages(pages: DataFrame) -> DataFrame:
@@ -94,57 +93,49 @@ def fetch_report(pages: DataFrame) -> DataFrame:
 
 
 def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> None:
-    """Write each data set's latest fetch with records as CSV under `<folder>/year=<year>/`.
+    """Write each data set's latest fetch with records as CSV under `<folder>/year=<year>/dataset_id=<id>/`.
 
-    A fetch replaces the earlier records of its own data set and no others: those that share its folder are
-    carried over, and other folders aren't touched. A fetch that broke off lands the records it got, unless
+    A fetch replaces its own folder and touches no other. A fetch that broke off lands the records it got, unless
     `complete_only` keeps it from replacing a whole data set with a truncated one.
+
+    Every file is headed by the keys of its own data set. Spark's CSV writer has one header for all files, so the
+    lines are written as text; no data set's layout, however wide, concerns another.
     """
     summary = materialize(summarize_pages(pages), "page-summary")
-    landed = fetch_outcomes(summary, complete_only).where("is_landed")
-    landed = materialize(landed.selectExpr(*FETCH, "pages_kept", _FOLDER), "landed-fetches")
-
-    def kept(rows: DataFrame) -> DataFrame:
-        return join_lookup(rows, landed, FETCH, "inner").where("page_no >= 0 AND page_no < pages_kept")
-
-    found = {row[0] for row in _distinct_rows(kept(summary).select(F.explode("keys")), MAX_KEYS, "record keys")}
-    keys = [*API_FIELDS, *sorted(found - set(API_FIELDS))]
-    layout = ArrayType(StructType([StructField(key, StringType()) for key in keys]))
-    added = (*FETCH, "id_block")
-    records = (
-        kept(pages.select(*FETCH, "page_no", "body"))
-        .dropDuplicates([*added, "page_no"])
-        .hint("rebalance", "year", "id_block")
-        .select(*added, F.inline(F.from_json("body", layout)))
-        .toDF(*added, *distinct_names([key.strip() for key in keys], (*added, "source_path")))
-    )
-    rows = stack([records, *_neighbours(landed, folder)])
-    writer = rows.write.options(**WRITE_OPTIONS, header="true", partitionOverwriteMode="dynamic")
-    writer.partitionBy("year", "id_block").csv(folder, "overwrite")
 
+    def kept(rows: DataFrame, fetches: DataFrame) -> DataFrame:
+        joined = join_lookup(rows, materialize(fetches, "landed-fetches"), FETCH, "inner")
+        return joined.where("page_no >= 0 AND page_no < pages_kept")
 
-def read_landed(spark: SparkSession, *folders: str) -> DataFrame:
-    """The records that `land_pages` wrote: their fetch, and a lower-case text column per key."""
-    rows = read_with_headers(spark, Files(spark).existing(*folders))
-    rows = with_missing_columns(rows, ["dataset_id", "fetched_at", *(name.lower() for name in API_FIELDS)])
+    usual = f"array({', '.join(map(literal, API_FIELDS))})"
+    layouts = (
+        kept(summary, fetch_outcomes(summary, complete_only).where("is_landed"))
+        .selectExpr(*FETCH, "pages_kept", f"explode_outer(array_except(keys, {usual})) AS key")
+        .groupBy(*FETCH, "pages_kept")
+        .agg(F.expr(f"{usual} || array_sort(collect_set(key)) AS keys"))
+    )
+    tasks = shuffle_width(pages)
+    folders = ("year", "dataset_id")
+    in_files = (
+        kept(pages.select(*FETCH, "page_no", "body"), layouts)
+        .selectExpr("*", f"int(pmod(hash(dataset_id, year) + page_no div {PAGES_PER_RUN}, {tasks})) AS task")
+        .repartitionById(tasks, "task")
+        .withColumn("page_before", F.lag("page_no").over(Window.partitionBy("task", *folders).orderBy("page_no")))
+        .where("NOT page_no <=> page_before")
+        .withColumn("fetch", F.to_csv(F.struct("dataset_id", "fetched_at"), WRITE_OPTIONS))
+    )
+    header = quoted_record("array('dataset_id', 'fetched_at') || keys")
+    record = f"`fetch` || ',' || {quoted_record('transform(keys, key -> record[key])')}"
+    records = f"transform(from_json(body, 'array<map<string, string>>'), record -> {record})"
+    text = rf"concat_ws('\n', IF(page_before IS NULL, {header}, NULL), {records}) AS text"
+    lines = in_files.sortWithinPartitions(*folders, "page_no").selectExpr(*folders, text)
+    lines.write.option("partitionOverwriteMode", "dynamic").partitionBy(*folders).mode("overwrite").text(folder)
+
+
+def read_landed(spark: SparkSession, folder: str, keys: Sequence[str] = API_FIELDS) -> DataFrame:
+    """The records that `land_pages` wrote: their fetch, and a lower-case text column for each of `keys`."""
+    names = ["dataset_id", "fetched_at", *(key.lower() for key in keys)]
+    rows = read_columns(read_lines(spark, Files(spark).existing(folder)), names)
     year = F.expr("substring_index(substring_index(source_path, '/year=', -1), '/', 1)")
     fetch = F.col("dataset_id").cast("bigint"), year.cast("int"), F.col("fetched_at").cast("timestamp")
     return rows.withColumns(dict(zip(FETCH, fetch))).drop("source_path")
-
-
-def _neighbours(landed: DataFrame, folder: str) -> list[DataFrame]:
-    """The stored records, if any, of other data sets in the folders that the `landed` fetches go to."""
-    spark = landed.sparkSession
-    if not Files(spark).exists(folder):
-        return []
-    targets = _distinct_rows(landed.select("year", "id_block"), MAX_FOLDERS, "folders")
-    stored = read_landed(spark, *(f"{folder}/year={year}/id_block={block}" for year, block in targets))
-    others = stored.join(landed, ["dataset_id", "year"], "left_anti")
-    return [others.selectExpr("*", _FOLDER)]
-
-
-def _distinct_rows(rows: DataFrame, most: int, what: str) -> list[Row]:
-    found = rows.distinct().take(most + 1)
-    if len(found) > most:
-        raise ValueError(f"The pages need more than {most} {what}; land them in several calls.")
-    return found

@@ -1,24 +1,26 @@
-"""CSV files that give back exactly the text that was put in."""
+"""CSV files that give back exactly the text that was put in.
+
+Spark would apply the first file's header to all files by position, mixing up columns when a later delivery adds
+or reorders some. Here the task that reads a file reads its header too, so any mix of layouts is one scan.
+"""
 
 from __future__ import annotations
 
 import csv
-import io
-import re
-from collections import defaultdict
-from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
-from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tarn.operators.columns import distinct_names, literal_rows, stack
-from tarn.storage.files import Files, listing_options, without_wildcards
+from tarn.operators.columns import distinct_names
+from tarn.sources.csv_records import CsvFile, files_in, is_well_formed, read_lines
+from tarn.storage.work import materialize_measured
 
 # RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
 DIALECT = {
@@ -40,70 +42,96 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**DIALECT, "multiLine": "true"}
 
-MAX_HEADER_BYTES = 1 << 20
-_FIRST_RECORD = re.compile(rb'(?:\xef\xbb\xbf)?(?:\r?\n)*((?:"[^"]*"|[^"\r\n])+)(\r?\n)')
-_SPARK_PART = re.compile(r"/part-[0-9]+-([0-9a-f-]{36})[^/]*$")
 
+class CsvContents(NamedTuple):
+    """The `rows` of some files, and their `malformed` records as `source_path` and `record_text`."""
+
+    rows: DataFrame
+    malformed: DataFrame
 
-class Header(NamedTuple):
-    names: tuple[str, ...]
-    line_end: str
+
+class _Parsed(NamedTuple):
+    header: list[str]
+    rows: pa.Table
+    malformed: list[str]
 
 
 def read_with_headers(
     spark: SparkSession, paths: Sequence[str], reserved: Sequence[str] = (), since: datetime | None = None
-) -> DataFrame:
-    """The CSV files in or under `paths` as text, with lower-case column names and their `source_path`.
+) -> CsvContents:
+    """The CSV files in or under `paths` as text, with all their columns in lower case and their `source_path`.
 
-    Spark would apply the first file's header to all files by position, mixing up columns when a later
-    delivery adds or reorders some. So files are grouped by their own header, and each group is one scan.
-    Empty fields are null. A column named like one in `reserved` gets a number appended.
+    Empty fields are null, and so are the columns that a file lacks. A column named like an earlier one or one in
+    `reserved` gets a number appended. A record is malformed if its quoting is broken, or if it has more or fewer
+    fields than its header. A first pass finds those, and the distinct column names.
     """
-    files, listing = Files(spark), listing_options(since)
-    uris = sorted(spark.read.options(**listing).text(list(paths)).inputFiles())
-    groups = _by_header(files, uris)
-
-    def scan(header: Header, inputs: Sequence[str]) -> DataFrame:
-        names = distinct_names(header.names, ("source_path", *reserved))
-        reader = spark.read.schema(StructType([StructField(name, StringType()) for name in names]))
-        options = {**READ_OPTIONS, **listing, "header": "true", "lineSep": header.line_end}
-        return reader.options(**options).csv(list(inputs)).withColumn("source_path", F.col("_metadata.file_path"))
-
-    if not groups:
-        return literal_rows(spark, [], "source_path string")
-    # Folders are listed faster than single files, but a file that has just arrived may have another header.
-    if len(groups) == 1:
-        whole = scan(next(iter(groups)), paths)
-        if sorted(whole.inputFiles()) == uris:
-            return whole
-    return stack(scan(header, [without_wildcards(unquote(uri)) for uri in group]) for header, group in groups.items())
-
-
-def _by_header(files: Files, uris: Sequence[str]) -> dict[Header, list[str]]:
-    """The non-empty files by header. All parts of one Spark write share theirs, so one of them is opened."""
-    writes = defaultdict(list)
-    for uri in uris:
-        part = _SPARK_PART.search(uri)
-        writes[part[1] if part else uri].append(uri)
-    groups = defaultdict(list)
-    with ThreadPoolExecutor(16) as pool:
-        headers = pool.map(partial(_read_header, files), [parts[0] for parts in writes.values()])
-        for parts, header in zip(writes.values(), headers):
-            if header:
-                groups[header] += parts
-    return groups
-
-
-def _read_header(files: Files, uri: str) -> Header | None:
-    start = b""
-    with files.chunks(uri) as chunks:
-        for chunk in chunks:
-            start += chunk
-            if _FIRST_RECORD.match(start):
-                break
-            if len(start) > MAX_HEADER_BYTES:
-                raise ValueError(f"{uri} doesn't start with a CSV header.")
-    if not (found := _FIRST_RECORD.match(start + b"\n")):
-        return None
-    names = next(csv.reader(io.StringIO(found[1].decode(errors="replace"), newline="")))
-    return Header(tuple(name.strip().lower() for name in names), found[2].decode())
+
+    def look_over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        layout = pa.schema(dict.fromkeys(("name", "source_path", "record_text"), pa.string()))
+        names: set[str] = set()
+        for file in files_in(batches):
+            for parsed in _parse(file, (), reserved):
+                names.update(parsed.header)
+                found = [{"source_path": file.path, "record_text": text} for text in parsed.malformed]
+                yield pa.RecordBatch.from_pylist(found, layout)
+        yield pa.RecordBatch.from_pylist([{"name": name} for name in names], layout)
+
+    lines = read_lines(spark, paths, since)
+    findings = lines.mapInArrow(look_over, "name string, source_path string, record_text string")
+    findings, measured = materialize_measured(findings, "csv-findings", F.collect_set("name").alias("names"))
+    malformed = findings.where("name IS NULL").drop("name")
+    return CsvContents(read_columns(lines, sorted(measured["names"]), reserved), malformed)
+
+
+def read_columns(lines: DataFrame, names: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
+    """Only the columns `names` of the well-formed records in `read_lines`, and `source_path`. Takes one pass."""
+    schema = StructType([StructField(name, StringType()) for name in (*names, "source_path")])
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in files_in(batches):
+            for _, rows, _ in _parse(file, names, reserved):
+                yield from rows.append_column("source_path", pa.repeat(file.path, rows.num_rows)).to_batches()
+
+    return lines.mapInArrow(read, schema)
+
+
+def _parse(file: CsvFile, wanted: Sequence[str], reserved: Sequence[str]) -> Iterator[_Parsed]:
+    header = None
+    for records in file.records:
+        records = records.filter(pc.not_equal(records, ""))
+        if header is None and len(records):
+            # Under a header that can't be read, every record is malformed.
+            fields = next(csv.reader(records[:1].to_pylist())) if is_well_formed(records[:1]).true_count else []
+            header = distinct_names([name.strip().lower() for name in fields], ("source_path", *reserved))
+            records = records[bool(header) :]
+        if header:
+            yield _split_fields(records, header, wanted)
+        else:
+            yield _Parsed([], pa.schema(dict.fromkeys(wanted, pa.string())).empty_table(), records.to_pylist())
+
+
+def _split_fields(records: pa.Array, header: list[str], wanted: Sequence[str]) -> _Parsed:
+    well_formed = is_well_formed(records)
+    malformed, kept = records.filter(pc.invert(well_formed)).to_pylist(), records.filter(well_formed)
+
+    def set_aside(row: arrow_csv.InvalidRow) -> str:
+        malformed.append(row.text)
+        return "skip"
+
+    # The empty line in front keeps a first field from being taken for a byte-order mark.
+    text = b"\n" + pc.binary_join(pa.ListArray.from_arrays([0, len(kept)], kept), "\n")[0].as_buffer()
+    columns = list(wanted or header[:1])
+    rows = arrow_csv.read_csv(
+        pa.py_buffer(text),
+        arrow_csv.ReadOptions(column_names=header, use_threads=False, block_size=len(text) + 1),
+        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ConvertOptions(
+            column_types=dict.fromkeys(columns, pa.string()),
+            include_columns=columns,
+            include_missing_columns=True,
+            null_values=[""],
+            strings_can_be_null=True,
+            check_utf8=False,
+        ),
+    )
+    return _Parsed(header, rows, malformed)

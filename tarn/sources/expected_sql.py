@@ -2,6 +2,7 @@
 
 The other packages build their expected results from these parts, and the tests compare the queries
 with them. Exact numbers are whole multiples of 1e-8 here, so no decimal arithmetic is shared with Spark.
+That suits the tables, which have no finer or wider numbers; tests with hand-written results cover those.
 """
 
 CUTOVER = "TIMESTAMPTZ '2025-11-15 00:00:00+00'"

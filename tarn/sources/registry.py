@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tarn.functions.forms import FORMS, typed
 from tarn.functions.sql_text import literal, quoted
 
-MAX_COLUMNS = 10_000
-
 
 @dataclass(frozen=True)
 class RegisteredColumn:
@@ -24,6 +22,7 @@ class RegisteredColumn:
     former_name: str | None = None
     sensitivity: str | None = None
     data_domain: str | None = None
+    ordinal: int | None = None
 
     @property
     def names(self) -> tuple[str, ...]:
@@ -60,7 +59,5 @@ class Layout:
 def registered_columns(catalog: DataFrame, dataset: str) -> Sequence[RegisteredColumn]:
     """The columns that `catalog` lists for one data set, in order."""
     listed = catalog.where(F.col("dataset") == dataset).orderBy("ordinal", "column_name")
-    rows = listed.select(*(each.name for each in fields(RegisteredColumn))).take(MAX_COLUMNS + 1)
-    if len(rows) > MAX_COLUMNS:
-        raise ValueError(f"{dataset} has more than {MAX_COLUMNS} registered columns.")
+    rows = listed.select(*(each.name for each in fields(RegisteredColumn))).collect()
     return [RegisteredColumn(*row) for row in rows]

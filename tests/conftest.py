@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from functools import partial
 
+import hypothesis
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,9 @@ from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
 from tests.odd_tables import write_empty_tables, write_odd_tables
 
+hypothesis.settings.register_profile("repeatable", derandomize=True, database=None, deadline=None, max_examples=300)
+hypothesis.settings.load_profile("repeatable")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:

@@ -5,17 +5,25 @@ from __future__ import annotations
 import gzip
 import io
 import json
+import re
+import uuid
 from contextlib import closing
+from itertools import batched
 from unittest.mock import Mock
 from urllib.error import HTTPError
 
+import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
+from tarn.functions.csv_text import FIELD
 from tarn.plans.full_load import Landing, export_tables, extract_database
 from tarn.sources import api_client
-from tarn.sources.api_pages import IDS_PER_FOLDER, fetch_report, land_pages, read_landed
+from tarn.sources.api_pages import PAGES_PER_RUN, fetch_report, land_pages, read_landed
 from tarn.sources.csv_files import read_with_headers
+from tarn.sources.csv_records import split_records
 from tarn.sources.jdbc import Database, SourceTable
 from tarn.sources.replica import read_records
 from tarn.sources.uploads import bad_lines, good_lines, parse_lines, read_uploads
@@ -36,27 +44,66 @@ def test_each_csv_file_is_read_by_its_own_header(lake):
     put_file(f"{folder}/deep [1]/b.csv", "\ufeff B ,a,Year\r\n3,4,5\r\n")
     put_file(f"{folder}/c.csv.gz", gzip.compress(b'b,a\n6,""'))
     put_file(f"{folder}/empty.csv", "")
-    rows = read_with_headers(lake.spark, [folder], reserved=["year"])
+    rows = read_with_headers(lake.spark, [folder], reserved=["year"]).rows
     wanted = [(None, "6", None), ("1", " two\nlines", None), ("4", "3", "5")]
     assert rows_of(rows.select("a", "b", "year_2")) == wanted
 
 
+def test_parts_of_one_write_may_be_empty_or_differ_in_their_columns(lake):
+    for number, content in enumerate(["", "a,b\n1,2\n", "c,b,a\n5,4,3\n", "a,b\n"]):
+        put_file(f"{lake.root}/files/part-0000{number}-{uuid.UUID(int=7)}-c000.csv", content)
+    rows = read_with_headers(lake.spark, [f"{lake.root}/files"]).rows
+    assert rows_of(rows.drop("source_path")) == [("1", "2", None), ("3", "4", "5")]
+
+
+def test_mixed_line_ends_lose_nothing_and_malformed_records_are_kept_apart(lake):
+    put_file(f"{lake.root}/files/a.csv", 'a,b\r\n1,x\n2,"y\r"\r\n3,"\r\n\n"\n\n4,z,surplus\n5\n6,"open\n7,w\r\n8,"v"')
+    put_file(f"{lake.root}/files/b.csv", 'a,"b\n9,x\n')
+    rows, malformed = read_with_headers(lake.spark, [f"{lake.root}/files"])
+    assert rows_of(rows.select("a", "b")) == [("1", "x"), ("2", "y\r"), ("3", "\r\n\n"), ("7", "w"), ("8", "v")]
+    assert rows_of(malformed.select("record_text")) == [("4,z,surplus",), ("5",), ('6,"open',), ("9,x",), ('a,"b',)]
+
+
+def test_a_large_file_is_streamed_through_one_task(lake, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    texts = [f'{number},"{"line\n" * (number % 10)}"' for number in range(1, 300)]
+    put_file(f"{lake.root}/raw/crm/notes/LOAD1.csv", "\n".join(texts))
+    records = read_records(lake.spark, [f"{lake.root}/raw"]).select("record_no", "record_text")
+    assert rows_of(records) == list(enumerate(texts, 1))
+
+
+@given(st.text('a,"\n', max_size=40), st.integers(1, 9))
+def test_records_are_split_alike_however_lines_are_batched(text, batch_size):
+    well_formed_or_line = re.compile(rf"({FIELD}(?:,{FIELD})*+|[^\n]*+)\n")
+    found = split_records(map(pa.array, batched(text.split("\n"), batch_size)))
+    assert [record for records in found for record in records.to_pylist()] == well_formed_or_line.findall(text + "\n")
+
+
 def test_a_fetch_replaces_only_its_own_data_set(lake):
-    spark, folder, far = lake.spark, f"{lake.root}/raw", 5 * IDS_PER_FOLDER
-    first = [page(1, 1, "old", "older"), page(2, 1, ' "kept"\n', Extra="x"), page(3, 1, "kept"), page(far, 1, "far")]
+    spark, folder = lake.spark, f"{lake.root}/raw"
+    first = [page(1, 1, "old", "older"), page(2, 1, ' "kept"\n', Extra="x"), page(3, 1, "kept")]
     land_pages(frame(spark, PAGES, first), folder)
-    far_files = set(local(folder).glob("year=2020/id_block=5/*.csv"))
+    others_files = set(local(folder).glob("year=2020/dataset_id=[23]/part-*"))
 
     second = [page(1, 2, "new", Other="y"), page(2, 2, "lost", status=503), page(3, 2)]
     for _ in range(2):
         land_pages(frame(spark, PAGES, second), folder)
-    assert rows_of(read_landed(spark, folder).select("dataset_id", "fetched_at", "rndrng_npi", "extra", "other")) == [
+    assert rows_of(read_landed(spark, folder, ["Rndrng_NPI", "Extra", "Other"]).drop("year")) == [
         (1, day(2), "new", None, "y"),
         (2, day(1), ' "kept"\n', "x", None),
         (3, day(1), "kept", None, None),
-        (far, day(1), "far", None, None),
     ]
-    assert far_files and far_files == set(local(folder).glob("year=2020/id_block=5/*.csv"))
+    assert len(others_files) == 2 and others_files == set(local(folder).glob("year=2020/dataset_id=[23]/part-*"))
+
+
+def test_a_very_wide_or_long_data_set_stops_no_other(lake):
+    wide = page(1, 1, "wide", **{f"key{number}": str(number) for number in range(10_001)})
+    long = [page(2, 1, f"{number}a", f"{number}b", page_no=number) for number in range(6 * PAGES_PER_RUN)]
+    land_pages(frame(lake.spark, PAGES, [wide, *long, *long[:9]]), folder := f"{lake.root}/raw")
+    landed = read_landed(lake.spark, folder, ["Rndrng_NPI", "key10000"]).select("rndrng_npi", "key10000")
+    assert rows_of(landed) == sorted([("wide", "10000"), *((f"{n}{x}", None) for n in range(len(long)) for x in "ab")])
+    parts = list(local(folder).glob("year=2020/dataset_id=2/part-*"))
+    assert len(parts) > 1 and not any("key1" in part.read_text() for part in parts)
 
 
 @pytest.mark.parametrize(("complete_only", "wanted"), [(False, [("a",), ("b",)]), (True, [("whole",)])])
@@ -66,22 +113,30 @@ def test_a_truncated_fetch_lands_unless_refused(lake, complete_only, wanted):
     assert rows_of(read_landed(lake.spark, f"{lake.root}/raw").select("rndrng_npi")) == wanted
 
 
-def test_data_sets_are_fetched_to_their_end(spark):
-    def request(url, offset, size):
-        if url == "breaks" and offset >= 6:
-            return 503, None
-        total = 100 if url == "breaks" else int(url)
-        return 200, json.dumps([{"Rndrng_NPI": str(each)} for each in range(total)[offset : offset + size]])
+def test_data_sets_are_fetched_to_their_end_and_no_further(spark):
+    class Counting:
+        def __init__(self, url):
+            self.url = url
+
+        def page_size(self):
+            return 2
+
+        def get(self, offset, size):
+            if self.url == "breaks" and offset >= 6:
+                return api_client.Response(503, None)
+            numbers = range(100 if self.url == "breaks" else int(self.url))[offset : offset + size]
+            return api_client.Response(200, json.dumps([{"Rndrng_NPI": str(each)} for each in numbers]))
 
     urls = ["0", "4", "21", "breaks"]
     datasets = frame(spark, "dataset_id int, year int, url string", [(no, 2020, url) for no, url in enumerate(urls)])
-    pages = api_client.fetch_pages(datasets, day(1), request, page_size=2, connections=2)
+    pages = api_client.fetch_pages(datasets, day(1), Counting, connections=2)
     assert rows_of(fetch_report(pages).select("dataset_id", "records_kept", "stop_reason")) == [
         (0, 0, "complete"),
         (1, 4, "complete"),
         (2, 21, "complete"),
         (3, 6, "http_error"),
     ]
+    assert rows_of(pages.groupBy("dataset_id").max("request_offset")) == [(0, 0), (1, 4), (2, 20), (3, 6)]
 
 
 def test_a_request_reports_failures_instead_of_raising(monkeypatch):
@@ -96,7 +151,7 @@ def test_a_request_reports_failures_instead_of_raising(monkeypatch):
         return Response(url.encode())
 
     monkeypatch.setattr(api_client, "urlopen", urlopen)
-    answers = [api_client.http_request(url, 20, 10) for url in ("data?a=b", "busy", "slow")]
+    answers = [api_client.HttpEndpoint(url).get(20, 10) for url in ("data?a=b", "busy", "slow")]
     assert answers == [(200, "data?a=b&offset=20&size=10"), (503, None), (None, None)]
 
 
