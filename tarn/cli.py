@@ -12,14 +12,25 @@ from inspect import getdoc, getmembers, isfunction, signature
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tarn.analytics import dashboard, kpi
 from tarn.analytics import queries as analytics_queries
-from tarn.functions.keys import register_sql_functions
 from tarn.functions.times import utc
 from tarn.governance import masking
 from tarn.governance import queries as governance_queries
-from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, full_load, onboarding, upload_chain
+from tarn.plans import (
+    api_chain,
+    change_feed,
+    db_chain,
+    extracts,
+    flows,
+    full_load,
+    keyed_tables,
+    onboarding,
+    table_files,
+    upload_chain,
+)
 from tarn.plans import queries as batch_queries
 from tarn.quality import alerts, audit
 from tarn.quality import queries as quality_queries
@@ -28,10 +39,11 @@ from tarn.sources.api_client import fetch_pages
 from tarn.sources.api_pages import land_pages
 from tarn.sources.jdbc import Database
 from tarn.sources.providers import API, PROVIDERS
-from tarn.sources.registry import registered_columns
+from tarn.sources.registry import RegisteredColumn, registered_columns
+from tarn.sources.replica import DATABASE
 from tarn.sources.tables import read_table
 from tarn.storage.lake import Lake
-from tarn.storage.table import TableSpec, VersionedTable
+from tarn.storage.table import TableSpec
 from tarn.storage.zone import Run
 from tarn.streaming import monitor, providers, raw_zone, replication, uploads
 from tarn.streaming.batches import arriving_files
@@ -78,6 +90,9 @@ OPTIONS = {
     "changes": {"help": "the change feed, as Parquet with change_seq, op and the table's columns"},
     "extracted": {"help": "the extracts, as Parquet with updated_at and extracted_at"},
     "registry": {"help": "the registered columns with their tags, as Parquet"},
+    "keys": {"help": "a JSON object that gives source tables the columns of their primary key", "type": Path},
+    "folder": {"help": "the folder that the table's files land in"},
+    "columns": {"help": "its columns in the order of the CSV fields, such as 'id bigint, name string'"},
     "source": {"choices": FOLLOWERS},
     "feed": {"choices": STREAMS},
     "inbox": {"help": "the folder in which Parquet files arrive; it must hold one already"},
@@ -155,7 +170,7 @@ def db_extract(
 
 @job
 def db_stage(lake: Lake, run: Run) -> None:
-    """Stage the replicated CSV files, setting invalid records aside."""
+    """Stage the replicated CSV and Parquet files, setting invalid records aside."""
     db_chain.stage(lake, run)
 
 
@@ -173,10 +188,24 @@ def db_curate(lake: Lake, run: Run) -> None:
 
 @job
 def db_run(lake: Lake, run: Run) -> None:
-    """Stage, audit and curate the replicated CSV files."""
+    """Stage, audit and curate the replicated files."""
     db_chain.run_db_chain(lake, run)
 
 
+@job
+def db_apply(lake: Lake, run: Run, registry: str, keys: Path) -> None:
+    """Merge the run's staged database records into a typed table per source table, by primary key."""
+    staged, catalog = lake.staged(DATABASE).read(run), lake.spark.read.parquet(registry)
+    keyed_tables.apply_staged(lake, run, keyed_tables.registered_tables(catalog, staged, json.loads(keys.read_text())))
+
+
+@job
+def db_files(lake: Lake, run: Run, table: str, folder: str, columns: str) -> None:
+    """Take one table's Parquet and CSV files to a deduplicated table with named, typed columns."""
+    files = table_files.TableFiles(folder, StructType.fromDDL(columns))
+    table_files.curate_table_files(lake, {table: files}, run).show()
+
+
 @job
 def db_replicate(
     lake: Lake, run: Run, table: str, key: list[str], snapshot: str | None = None, changes: str | None = None
@@ -197,9 +226,9 @@ def db_increments(lake: Lake, run: Run, table: str, key: list[str], extracted: s
 
 
 @job
-def uploads_run(lake: Lake, run: Run) -> None:
-    """Stage the dropped CSV and JSON files and upsert them into the referrals table."""
-    upload_chain.run_upload_chain(lake, run)
+def uploads_run(lake: Lake, run: Run, registry: str | None = None) -> None:
+    """Check the dropped CSV and JSON files against their schema, and upsert the accepted into the referrals table."""
+    upload_chain.run_upload_chain(lake, _upload_columns(lake, registry), run)
 
 
 @job
@@ -242,10 +271,11 @@ def expire_audit(lake: Lake, run: Run) -> None:
 
 
 @job
-def settle(lake: Lake, run: Run) -> None:
-    """Fold small pending batches into the chains' tables now, so that heavy reporting needs no join."""
-    for table in _standard_tables(lake):
-        table.settle()
+def fold(lake: Lake, run: Run, table: str | None = None) -> None:
+    """Reduce the history of one table, or of all, so that readers don't have to. No job may write to it meanwhile."""
+    for stored in lake.tables():
+        if table in (None, stored.spec.name):
+            stored.fold()
 
 
 @job
@@ -255,33 +285,33 @@ def undo(lake: Lake, run: Run, start: datetime, end: datetime) -> None:
 
 
 @job
-def follow(lake: Lake, run: Run, source: str, every: str | None = None) -> None:
+def follow(lake: Lake, run: Run, source: str, every: str | None = None, registry: str | None = None) -> None:
     """Take the raw files that are new since the last time through their source's chain."""
-    FOLLOWERS[source](lake, every).awaitTermination()
+    schema = [_upload_columns(lake, registry)] if source == "uploads" else []
+    FOLLOWERS[source](lake, every, *schema).awaitTermination()
 
 
 @job
-def stream(lake: Lake, run: Run, feed: str, inbox: str, every: str | None = None) -> None:
+def stream(lake: Lake, run: Run, feed: str, inbox: str, every: str | None = None, registry: str | None = None) -> None:
     """Run one streaming step on the Parquet files that have arrived in an inbox since the last time."""
     arriving = arriving_files(lake.spark, inbox, lake.spark.read.parquet(inbox).schema)
-    STREAMS[feed](lake, arriving, every).awaitTermination()
+    schema = [_upload_columns(lake, registry)] if feed == "uploads" else []
+    STREAMS[feed](lake, arriving, every, *schema).awaitTermination()
 
 
 @job
 def sql(lake: Lake, run: Run, statement: str, output: str | None = None) -> None:
     """Run SQL in the lake's database. Its tables and KPI views are registered first if the catalog lacks them."""
     catalog = lake.spark.catalog
-    for stored in _standard_tables(lake):
+    for stored in lake.tables():
         if not catalog.tableExists(lake.name(stored.spec.name)):
             stored.publish()
-            if stored.spec is db_chain.REPLICATED:
-                db_chain.publish_tables(lake, stored.read())
+            if stored.spec == db_chain.REPLICATED:
+                db_chain.publish_tables(lake, stored.history())
     table = lake.name(PROVIDERS.name)
     if catalog.tableExists(table) and not all(catalog.tableExists(lake.name(view)) for view in kpi.VIEWS):
         kpi.deploy_views(lake.spark, lake.database, table)
-    catalog.setCurrentDatabase(lake.database)
-    register_sql_functions(lake.spark)
-    _deliver(lake.spark.sql(statement), output)
+    _deliver(lake.sql_session().sql(statement), output)
 
 
 @job
@@ -290,9 +320,10 @@ def query(lake: Lake, run: Run, name: str, tables: str, output: str | None = Non
     _deliver(QUERIES[name](lake.spark, tables), output)
 
 
-def _standard_tables(lake: Lake) -> list[VersionedTable]:
-    specs = (PROVIDERS, db_chain.REPLICATED, dashboard.DATASET, audit.AUDIT_TRAIL, alerts.ALERTS)
-    return [table for table in (*map(lake.table, specs), upload_chain.curated_table(lake)) if table.exists()]
+def _upload_columns(lake: Lake, registry: str | None) -> Sequence[RegisteredColumn]:
+    """What dropped files are checked against: the registry's entry, or else the table's own columns."""
+    layout = upload_chain.REFERRALS
+    return registered_columns(lake.spark.read.parquet(registry), layout.table) if registry else layout.columns
 
 
 def _fetch(lake: Lake, run: Run, datasets: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The database chain: replicated CSV records, staged rows, the null audit, and curated tables.
+"""The database chain: replicated records, staged rows, the null audit, and curated tables.
 
 All source tables go through each stage in one Spark job, kept apart by partition. A record's fields
 stay an array, because replication sends no header and tables gain columns without notice.
@@ -92,9 +92,11 @@ def curate(lake: Lake, run: Run) -> CurateResult:
     passed = zone.read(run)
     if "record_id" not in passed.columns:
         passed = passed.withColumn("record_id", record_key("fields"))
-    keys = table.upsert(passed, once=(CURATE_JOB, run.id))
+    keys = table.merge(passed, once=(CURATE_JOB, run.id))
     duplicates = None if keys is None else zone.counts(run)["rows"] - keys
-    result = CurateResult(duplicates, publish_tables(lake, table.read()))
+    sizes = table.history().groupBy("source_table").agg(F.count_distinct("record_id"))
+    counted, _ = side_by_side(lake.spark, [sizes.collect, lambda: publish_tables(lake, passed)])
+    result = CurateResult(duplicates, dict(counted))
     log.info("Run %s removed %s duplicates; the tables hold %s.", run.id, result.duplicates_removed, result.table_rows)
     return result
 
@@ -130,13 +132,12 @@ def view_name(source_table: str) -> str:
     return name if is_plain else f"{name}__{zlib.crc32(source_table.encode()):08x}"
 
 
-def publish_tables(lake: Lake, rows: DataFrame) -> dict[str, int]:
+def publish_tables(lake: Lake, rows: DataFrame) -> None:
     """Give each source table in `rows` a view of its curated partition, with a column per field.
 
-    Returns each table's number of `rows`. One row per table is collected, as each needs its own statement.
+    One row per table is collected, as each needs its own statement.
     """
-    sizes = rows.groupBy("source_table").agg(F.count("*"), F.max("field_count")).collect()
-    for source_table, _, width in sizes:
+    for source_table, width in rows.groupBy("source_table").agg(F.max("field_count")).collect():
         view = lake.name(view_name(source_table))
         if lake.spark.catalog.tableExists(view) and f"field_{width}" in lake.spark.table(view).columns:
             continue
@@ -147,4 +148,3 @@ def publish_tables(lake: Lake, rows: DataFrame) -> dict[str, int]:
             f"""SELECT record_id, {fields}, file_path, record_no, ingestion_timestamp
                 FROM {lake.name(REPLICATED.name)} WHERE source_table = {literal(source_table)}""",
         )
-    return {source_table: count for source_table, count, _ in sizes}

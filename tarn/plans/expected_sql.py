@@ -24,6 +24,22 @@ API_LAND_PAGES = f"WITH {API_FETCHES} SELECT * FROM landed_records"
 
 API_FETCH_REPORT = f"WITH {API_FETCHES} SELECT * FROM fetches"
 
+API_FETCH_REQUESTS = f"""
+    WITH {API_FETCHES},
+    asked AS (
+        SELECT dataset_id, year, fetched_at, page_no, page_size,
+               CASE stops WHEN 'complete' THEN 'last_page' ELSE coalesce(stops, 'full_page') END AS outcome,
+               CASE WHEN outcome LIKE '%_page' THEN json_array_length(json) ELSE 0 END AS records
+        FROM requested
+        UNION ALL
+        SELECT dataset_id, year, fetched_at, pages_kept, 0, stop_reason, 0
+        FROM fetches WHERE stop_reason = 'missing_page')
+    SELECT dataset_id, year, fetched_at, page_no::INT AS page_no,
+           (sum(page_size) OVER (PARTITION BY dataset_id, year, fetched_at ORDER BY page_no) - page_size)::BIGINT
+               AS request_offset,
+           outcome, records::BIGINT AS record_count
+    FROM asked"""
+
 API_DATA_QUALITY = f"""
     SELECT rndrng_npi, hcpcs_cd, place_of_srvc, {MEASURES}, year, null_flag AS critical_null_violation,
            order_flag AS financial_order_violation, count_flag AS beneficiary_logic_violation,
@@ -54,6 +70,14 @@ API_GATE_EACH_LOAD = f"""
 
 CURATED_AS_OF = f"SELECT {RECORD} FROM {curated(f'landed_at <= {AS_OF}')}"
 
+CURATED_SQL_TIME_TRAVEL = " UNION ALL ".join(
+    f"""SELECT TIMESTAMPTZ '{moment}' AS as_of, year, count(*) AS record_count,
+               count(DISTINCT rndrng_npi) AS provider_count, sum(srvcs) / {UNIT} AS total_services,
+               sum(srvcs * paid) / {UNIT**2} AS total_paid
+        FROM {measured(curated(f"landed_at <= TIMESTAMPTZ '{moment}'"))} GROUP BY year"""
+    for moment in map("2025-11-{}:00:00+00".format, ("09 00", "12 01", "15 10", "20 01"))
+)
+
 CURATED_PROVIDER_LOOKUP = f"{CURATED_AS_OF} WHERE rndrng_npi = '8000000001'"
 
 CURATED_UNDO_LOAD = f"""SELECT {RECORD} FROM {curated(utc_day('landed_at') + " <> DATE '2025-11-16'")}"""
@@ -143,29 +167,75 @@ DB_APPLY_CHANGES = _accounts_after("TRUE")
 
 DB_REPLICA_AS_OF = _accounts_after(f"landed_at <= {AS_OF}")
 
-DB_ACCOUNT_HISTORY = """
-    SELECT * EXCLUDE (op, committed_at), committed_at AS valid_from,
+DB_ACCOUNT_HISTORY = f"""
+    WITH events AS (
+        SELECT *, CASE WHEN op = 'D' THEN 'absent'
+                       ELSE to_json(row({", ".join(EXPORTED_COLUMNS["accounts"].replace("*", "").split())}))::VARCHAR
+                  END AS state
+        FROM (SELECT * FROM accounts UNION ALL BY NAME SELECT DISTINCT * EXCLUDE (landed_at) FROM account_changes)),
+    turns AS (
+        SELECT * FROM events
+        QUALIFY state <> lag(state, 1, 'absent') OVER (PARTITION BY account_id ORDER BY change_seq NULLS FIRST))
+    SELECT * EXCLUDE (op, committed_at, state), committed_at AS valid_from,
            lead(committed_at) OVER (PARTITION BY account_id ORDER BY change_seq NULLS FIRST) AS valid_to
-    FROM (SELECT * FROM accounts UNION ALL BY NAME SELECT DISTINCT * EXCLUDE (landed_at) FROM account_changes)
-    QUALIFY op IS DISTINCT FROM 'D'"""
+    FROM turns QUALIFY state <> 'absent'"""
 
 
 def _typed(text: str, data_type: str) -> str:
     return f"CASE WHEN {has_form(text, repr(data_type))} THEN TRY_CAST({text} AS {data_type}) END"
 
 
+_APPLICABLE_RECORDS = f"""(
+    SELECT *, fields[1 + is_change::INT:] AS cells, is_change AND fields[1] = 'D' AS deletes,
+           coalesce(epoch_us(try_strptime(regexp_extract(file_name, '^[0-9]{{8}}-[0-9]{{9}}'), '%Y%m%d-%H%M%S%g')),
+                    epoch_us(landed_at)) AS written_at
+    FROM (SELECT *, string_split(file_path, '/')[-1] AS file_name, file_name NOT LIKE 'LOAD%' AS is_change
+          FROM {REPLICA_RECORDS} WHERE fields IS NOT NULL)
+    WHERE NOT is_change OR fields[1] IN ('I', 'U', 'D'))"""
+_LAST_APPLIED_FIRST = "ORDER BY written_at DESC, is_change DESC, file_path DESC, record_no DESC"
+
+
+def _instant(text: str) -> str:
+    return f"make_timestamptz(epoch_us({_typed(text, 'timestamp')}))"
+
+
 DB_PAYMENTS_BY_PRIMARY_KEY = f"""
-    SELECT * EXCLUDE (is_change, fields) FROM (
-        SELECT {_typed('cells[1]', 'bigint')} AS payment_id, {_typed('cells[2]', 'bigint')} AS account_id,
-               make_timestamptz(epoch_us({_typed('cells[3]', 'timestamp')})) AS paid_at,
-               {_typed('cells[4]', 'double')} AS amount, cells[5] AS method, cells[6] AS reference,
-               {_typed('cells[7]', 'boolean')} AS settled, file_path, record_no, is_change, fields
-        FROM (SELECT *, NOT regexp_matches(file_path, '(^|/)LOAD[^/]*$') AS is_change,
-                     fields[1 + is_change::INT:] AS cells
-              FROM {REPLICA_RECORDS} WHERE source_table = 'billing/payments'))
-    WHERE payment_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY is_change DESC, file_path DESC, record_no DESC) = 1
-        AND (NOT is_change OR fields[1] IS DISTINCT FROM 'D')"""
+    SELECT {_typed('cells[1]', 'bigint')} AS payment_id, {_typed('cells[2]', 'bigint')} AS account_id,
+           {_instant('cells[3]')} AS paid_at,
+           CASE WHEN {has_form('cells[4]', "'double'")} THEN TRY_CAST(cells[4] AS DECIMAL(26, 8)) END AS amount,
+           cells[5] AS method, cells[6] AS reference, {_typed('cells[7]', 'boolean')} AS settled,
+           to_json(cells[8:])::VARCHAR AS extra_fields, file_path, record_no
+    FROM {_APPLICABLE_RECORDS}
+    WHERE source_table = 'billing/payments' AND payment_id IS NOT NULL AND (deletes OR len(cells) >= 7)
+    QUALIFY row_number() OVER (PARTITION BY payment_id {_LAST_APPLIED_FIRST}) = 1 AND NOT deletes"""
+
+DB_TABLES_BY_PRIMARY_KEY = f"""
+    WITH registered AS (
+        SELECT *, count(*) OVER (PARTITION BY dataset) AS width,
+               CASE dataset WHEN 'billing/payments' THEN 'payment_id' WHEN 'support/tickets' THEN 'ticket_id' END AS id
+        FROM catalog_columns),
+    cells AS (
+        SELECT *, CASE WHEN ordinal > 0 THEN cells[ordinal] END AS text,
+               CASE data_type WHEN 'bigint' THEN {_typed('text', 'bigint')} END AS bigint_value,
+               CASE data_type WHEN 'double' THEN {_typed('text', 'double')} END AS double_value,
+               CASE data_type WHEN 'date' THEN {_typed('text', 'date')} END AS date_value,
+               CASE data_type WHEN 'timestamp' THEN {_instant('text')} END AS timestamp_value,
+               CASE data_type WHEN 'boolean' THEN {_typed('text', 'boolean')} END AS boolean_value,
+               IF(data_type IN ('bigint', 'double', 'date', 'timestamp', 'boolean'), NULL, text) AS string_value,
+               nullif(concat(bigint_value, double_value, date_value, epoch_us(timestamp_value), boolean_value,
+                             string_value), '') AS value
+        FROM {_APPLICABLE_RECORDS} JOIN registered ON dataset = source_table
+        WHERE deletes OR len(cells) >= width),
+    keyed AS (
+        SELECT source_table, file_path, record_no, written_at, is_change, deletes, id,
+               list(value ORDER BY column_name) FILTER (id IS NULL OR column_name = id) AS key
+        FROM cells GROUP BY ALL),
+    remaining AS (
+        SELECT * FROM keyed WHERE id IS NULL OR key[1] IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY source_table, key {_LAST_APPLIED_FIRST}) = 1 AND NOT deletes)
+    SELECT source_table, file_path, record_no, column_name, bigint_value, double_value, date_value, timestamp_value,
+           boolean_value, string_value
+    FROM cells SEMI JOIN remaining USING (file_path, record_no)"""
 
 DB_INCREMENTAL_BY_TIMESTAMP = """
     WITH RECURSIVE runs AS (
@@ -264,7 +334,8 @@ def _referral_value(name: str, data_type: str, *former_names: str) -> str:
     return f"{_typed(f'coalesce({texts})', data_type)} AS {name}"
 
 
-UPLOAD_STAGED_TO_CURATED = f"""
+def _referrals(from_files: str) -> str:
+    return f"""
     WITH {UPLOADS},
     typed AS (
         SELECT {_referral_value('referral_id', 'bigint')}, {_referral_value('npi', 'string')},
@@ -273,6 +344,18 @@ UPLOAD_STAGED_TO_CURATED = f"""
                {_referral_value('fax', 'string')}, {_referral_value('channel', 'string')},
                {_referral_value('remark', 'string')}, {_referral_value('urgent', 'boolean')}, file_path, landed_at,
                line_no
-        FROM upload_values GROUP BY file_path, landed_at, line_no)
+        FROM upload_values WHERE {from_files} GROUP BY file_path, landed_at, line_no)
     SELECT * EXCLUDE (landed_at, line_no) FROM typed WHERE referral_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY referral_id ORDER BY landed_at DESC, file_path DESC, line_no DESC) = 1"""
+
+
+UPLOAD_STAGED_TO_CURATED = _referrals("TRUE")
+
+ACCEPTED_REFERRALS = _referrals(f"file_path IN (SELECT file_path FROM ({UPLOAD_REGISTRY_CHECK}) WHERE accepted)")
+
+UPLOAD_CHAIN_RUN = f"""
+    SELECT file_path, sender, accepted, IF(accepted, good_lines, 0) AS staged_rows, count(referral_id) AS curated_rows,
+           sum(billed_amount) AS billed_total
+    FROM ({UPLOAD_REGISTRY_CHECK}) JOIN upload_files USING (file_path)
+    LEFT JOIN ({ACCEPTED_REFERRALS}) USING (file_path)
+    GROUP BY ALL"""

@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.sql_text import catalog_name, quoted
-from tarn.operators.columns import literal_rows
+from tarn.functions.keys import strict_record_key
+from tarn.functions.sql_text import catalog_name, column, quoted
+from tarn.operators.columns import distinct_names, literal_rows
 from tarn.quality import audit
 from tarn.quality.rules import RuleSet, required
 from tarn.session import side_by_side
@@ -24,13 +25,18 @@ COUNTS = ("staged_rows", "passed_rows", "failed_rows", "null_count", "curated_ro
 
 @dataclass(frozen=True)
 class TableConfig:
-    """A source table, its primary key (all columns if it has none) and the columns that can't be null."""
+    """A source table, its primary key (else a `record_id` over all columns) and the columns that can't be null."""
 
     name: str
     key: Sequence[str] = ()
     required: Sequence[str] = ()
 
 
+def table_source(name: str) -> Source:
+    """The zones of one configured table."""
+    return Source(f"tables/{name}")
+
+
 def onboard_tables(
     lake: Lake, configs: Sequence[TableConfig], read: Callable[[str], DataFrame], run: Run | None = None
 ) -> DataFrame:
@@ -50,9 +56,11 @@ def onboard_tables(
 
 
 def _onboard(lake: Lake, run: Run, config: TableConfig, read: Callable[[str], DataFrame]) -> dict:
-    rows, source = read(config.name), Source(f"tables/{config.name}")
+    rows, source = read(config.name), table_source(config.name)
     null_cells = " + ".join(f"count_if({quoted(name)} IS NULL)" for name in rows.columns)
-    stamped = rows.withColumn("ingestion_timestamp", F.lit(run.at))
+    key = tuple(config.key or distinct_names(["record_id"], rows.columns))
+    keyed = rows if config.key else rows.withColumn(*key, strict_record_key(*map(column, rows.columns)))
+    stamped = keyed.withColumn("ingestion_timestamp", F.lit(run.at))
     staged_counts = lake.staged(source).append(stamped, run, F.expr(f"{null_cells} AS null_count"))
 
     rules, staged = RuleSet((required("required_null_violation", *config.required),)), lake.staged(source).read(run)
@@ -64,14 +72,13 @@ def _onboard(lake: Lake, run: Run, config: TableConfig, read: Callable[[str], Da
         ],
     )
 
-    key = tuple(config.key or rows.columns)
     table = lake.table(TableSpec(catalog_name(config.name), key, order_by=("ingestion_timestamp",)))
-    table.upsert(lake.passed(source).read(run), once=(JOB, run.id))
+    table.merge(lake.passed(source).read(run), once=(JOB, run.id))
     return {
         "table_name": config.name,
         "staged_rows": staged_counts["rows"],
         "passed_rows": passed,
         "failed_rows": failed,
         "null_count": staged_counts["null_count"],
-        "curated_rows": table.read().count(),
+        "curated_rows": table.count(),
     }

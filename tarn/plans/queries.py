@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.times import utc
-from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, history, upload_chain
+from tarn.operators.columns import in_session
+from tarn.plans import api_chain, change_feed, db_chain, extracts, flows, history, keyed_tables, upload_chain
 from tarn.plans.full_load import Landing, export_tables
 from tarn.plans.onboarding import TableConfig, onboard_tables
 from tarn.quality import audit
 from tarn.quality.profile import copy_profile
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
-from tarn.sources import api_pages
+from tarn.sources import api_client, api_pages
 from tarn.sources.providers import API, IDS, MEASURES, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
 from tarn.sources.registry import registered_columns
 from tarn.sources.replica import DATABASE, valid_records
@@ -32,17 +33,19 @@ from tarn.storage.zone import Run
 log = logging.getLogger(__name__)
 
 # Defaults for the queries' parameters: when the run and the full load took place, which arrivals are left
-# to a second run, and the moment that reads look back to.
+# to a second run, and the moments that reads look back to.
 RUN_TIME = utc("2025-11-20 01:00")
 FULL_LOAD_TIME = utc("2025-11-10 01:00")
 CUTOVER = utc("2025-11-15")
 AS_OF = utc("2025-11-15 10:00")
+LOOKING_BACK = (utc("2025-11-09"), utc("2025-11-12 01:00"), AS_OF, RUN_TIME)
 
 ONBOARDED = (
     TableConfig("customer", key=["c_custkey"], required=["c_name"]),
     TableConfig("orders", key=["o_orderkey"], required=["o_custkey", "o_orderdate"]),
     TableConfig("lineitem", required=["l_partkey", "l_suppkey"]),
 )
+PRIMARY_KEYS = {"billing/payments": ["payment_id"], "support/tickets": ["ticket_id"]}
 LANDINGS = (Landing("csv"), Landing("csv", "gzip"), Landing("parquet"))
 
 
@@ -68,6 +71,13 @@ def api_fetch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return api_pages.fetch_report(read_table(spark, data_dir, "api_pages"))
 
 
+def api_fetch_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every data set from a replay of the API, land the records, and list the requests that were made."""
+    requests = api_client.replay_pages(read_table(spark, data_dir, "api_pages"))
+    api_pages.land_pages(requests, Lake.scratch(spark).raw(API))
+    return requests.select(*api_pages.FETCH, "page_no", "request_offset", "outcome", "record_count")
+
+
 def api_data_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the provider rows into the passed zone and the quarantine, and return all with their flags."""
     lake = Lake.scratch(spark)
@@ -115,6 +125,15 @@ def curated_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_OF)
     return table.as_of(instant).select(*RECORD_COLUMNS)
 
 
+def curated_sql_time_travel(
+    spark: SparkSession, data_dir: str, instants: tuple[datetime, ...] = LOOKING_BACK
+) -> DataFrame:
+    """Commit every load, then let SQL alone give the yearly figures as they stood at each of `instants`."""
+    lake = Lake.scratch(spark)
+    history.backfill(lake, _staged_providers(spark, data_dir))
+    return in_session(spark, lake.sql_session().sql(history.yearly_figures_sql(instants)))
+
+
 def curated_provider_lookup(
     spark: SparkSession, data_dir: str, npi: str = "8000000001", instant: datetime = AS_OF
 ) -> DataFrame:
@@ -125,8 +144,8 @@ def curated_provider_lookup(
 
 def curated_snapshot_diff(spark: SparkSession, data_dir: str, since: datetime = AS_OF) -> DataFrame:
     """The provider records that were added, or whose measures changed, after `since`."""
-    merged = PROVIDER_RULES.passing(_staged_providers(spark, data_dir))
-    return history.changes_since(merged, since).selectExpr(
+    table = history.backfill(Lake.scratch(spark), _staged_providers(spark, data_dir))
+    return history.changes_since(table, since).selectExpr(
         "record_id",
         "change_type",
         "old.tot_srvcs AS old_services",
@@ -139,8 +158,7 @@ def curated_snapshot_diff(spark: SparkSession, data_dir: str, since: datetime =
 
 def curated_commit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The provider table's versions, one per load, with the rows that each inserted and updated."""
-    merged = PROVIDER_RULES.passing(_staged_providers(spark, data_dir))
-    return history.commit_log(merged.withColumnRenamed("ingestion_timestamp", "committed_at"), "record_id")
+    return history.commit_log(history.backfill(Lake.scratch(spark), _staged_providers(spark, data_dir)))
 
 
 def curated_undo_load(spark: SparkSession, data_dir: str, day: date = date(2025, 11, 16)) -> DataFrame:
@@ -154,8 +172,8 @@ def curated_undo_load(spark: SparkSession, data_dir: str, day: date = date(2025,
 def curated_concurrent_merges(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
     """Let two jobs upsert the early and the late loads at the same time, and return the table that results.
 
-    The jobs share nothing but the table's folder. Each writes its batch out of sight and then claims the next
-    version; the one that loses the race claims the version after. Readers see either all of a batch or none.
+    The jobs share nothing but the table's folder. Each appends a batch of its own, and the winner of a key doesn't
+    depend on their order, so neither waits for the other. Readers see either all of a batch or none.
     """
     lake = Lake.scratch(spark)
     runs = two_runs(PROVIDER_RULES.passing(_staged_providers(spark, data_dir)), "ingestion_timestamp", cutover)
@@ -251,7 +269,7 @@ def db_replica_as_of(spark: SparkSession, data_dir: str, instant: datetime = AS_
     replica = change_feed.replica_table(Lake.scratch(spark), "accounts", "account_id")
     snapshot, changes = read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "account_changes")
     change_feed.backfill(replica, snapshot, changes, FULL_LOAD_TIME)
-    return change_feed.live_rows(replica, replica.versions.as_of(instant))
+    return change_feed.live_rows(replica, instant)
 
 
 def db_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -262,9 +280,23 @@ def db_account_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def db_payments_by_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments table as it stands in the source, rebuilt with its types from the replicated files."""
-    staged = valid_records(read_table(spark, data_dir, "replica_records"))
-    replica = change_feed.apply_files(Lake.scratch(spark), Run(), staged, "billing/payments", change_feed.PAYMENTS)
-    return replica.read().select(*change_feed.PAYMENTS.names, "file_path", "record_no")
+    lake, run, payments = Lake.scratch(spark), Run(), keyed_tables.PAYMENTS
+    db_chain.stage(lake, run, read_table(spark, data_dir, "replica_records"))
+    keyed_tables.apply_staged(lake, run, [payments])
+    return lake.table(payments.spec).read().selectExpr(
+        *payments.names, "to_json(_extra_fields) AS extra_fields", "_position.file_path", "_position.record_no"
+    )
+
+
+def db_tables_by_primary_key(spark: SparkSession, data_dir: str, cutover: datetime = utc("2025-11-14")) -> DataFrame:
+    """Rebuild every registered source table in two runs, with its columns and types, and list all current values."""
+    lake, records = Lake.scratch(spark), read_table(spark, data_dir, "replica_records")
+    tables = keyed_tables.registered_tables(read_table(spark, data_dir, "catalog_columns"), records, PRIMARY_KEYS)
+    runs = two_runs(records, "landed_at", cutover)
+    side_by_side(spark, [partial(db_chain.stage, lake, run, rows) for run, rows in runs])
+    for run, _ in runs:
+        keyed_tables.apply_staged(lake, run, tables)
+    return keyed_tables.current_values(lake, tables)
 
 
 def db_incremental_by_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -290,7 +322,8 @@ def db_upsert_by_event_date(spark: SparkSession, data_dir: str, cutover: datetim
     """The invoice table, stored by event date, after an initial and a second run of extracts."""
     table = Lake.scratch(spark).table(extracts.INVOICES_BY_DATE)
     for _, rows in two_runs(read_table(spark, data_dir, "invoice_extracts"), "extracted_at", cutover):
-        table.upsert(extracts.with_event_date(rows))
+        table.merge(extracts.with_event_date(rows))
+    table.fold()
     return table.read().drop("event_month")
 
 
@@ -316,7 +349,8 @@ def upload_raw_to_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 def upload_registry_check(spark: SparkSession, data_dir: str, dataset: str = "referrals") -> DataFrame:
     """Check each dropped file against the registered schema, and stage the accepted ones."""
     columns = registered_columns(read_table(spark, data_dir, "catalog_columns"), dataset)
-    return upload_chain.stage_accepted(Lake.scratch(spark), Run(), read_table(spark, data_dir, "upload_files"), columns)
+    files = read_table(spark, data_dir, "upload_files")
+    return upload_chain.stage_accepted(Lake.scratch(spark), Run(), files, columns).drop("sender", "landed_at")
 
 
 def upload_staged_to_curated(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
@@ -325,5 +359,14 @@ def upload_staged_to_curated(spark: SparkSession, data_dir: str, cutover: dateti
     runs = two_runs(read_table(spark, data_dir, "upload_files"), "landed_at", cutover)
     side_by_side(spark, [partial(upload_chain.stage, lake, run, files) for run, files in runs])
     for run, _ in runs:
-        upload_chain.merge_staged(lake, run).settle_if_due()
+        upload_chain.merge_staged(lake, run)
     return upload_chain.read_curated(upload_chain.curated_table(lake))
+
+
+def upload_chain_run(spark: SparkSession, data_dir: str, cutover: datetime = CUTOVER) -> DataFrame:
+    """Check, stage and curate the dropped files in two runs, and report what became of each."""
+    lake = Lake.scratch(spark)
+    registered = registered_columns(read_table(spark, data_dir, "catalog_columns"), "referrals")
+    for run, files in two_runs(read_table(spark, data_dir, "upload_files"), "landed_at", cutover):
+        upload_chain.run_upload_chain(lake, registered, run, files)
+    return upload_chain.file_report(lake, "billed_amount").withColumnRenamed("total", "billed_total")

@@ -10,19 +10,18 @@ from pyspark.sql import functions as F
 
 from tarn.functions.forms import has_form, typed
 from tarn.functions.sql_text import literal, quoted
-from tarn.operators.columns import computed_once, with_missing_columns
+from tarn.operators.columns import computed_once, stack, with_missing_columns
 from tarn.session import side_by_side
 from tarn.sources.registry import Layout, RegisteredColumn
 from tarn.sources.uploads import FILE, UPLOADS, bad_lines, good_lines, parse_lines, read_uploads, with_fields
 from tarn.storage.lake import Lake, Source
 from tarn.storage.table import TableSpec, VersionedTable
-from tarn.storage.work import materialize
 from tarn.storage.zone import Run
 
 log = logging.getLogger(__name__)
 
 CURATE_JOB = "upload_staged_to_curated"
-REFUSED_FILES = Source("upload-files")
+CHECKED_FILES = Source("upload-files")
 
 # Edit the columns to add, rename or widen one; the next run carries the stored values along.
 REFERRALS = Layout(
@@ -53,7 +52,7 @@ def stage(lake: Lake, run: Run, files: DataFrame | None = None) -> int:
 
     Returns the number of lines staged.
     """
-    lines = parse_lines(read_uploads(lake.spark, lake.raw_paths(UPLOADS), run.since) if files is None else files)
+    lines = parse_lines(_raw_files(lake, run) if files is None else files)
     good, bad = side_by_side(
         lake.spark,
         [
@@ -79,7 +78,7 @@ def file_verdicts(files: DataFrame, columns: Sequence[RegisteredColumn]) -> Data
             missing.append(f"int({text} IS NULL)")
     unknown = f"array_except(map_keys(fields), {_known_names(columns)})"
     lines = computed_once(with_fields(parse_lines(files)), **texts, _unknown=unknown).selectExpr(
-        "file_path",
+        *FILE,
         "is_bad",
         "is_good",
         f"{' + '.join(missing)} AS missing",
@@ -88,7 +87,7 @@ def file_verdicts(files: DataFrame, columns: Sequence[RegisteredColumn]) -> Data
     )
     # A line with several unknown names has become several rows, of which only the first is counted.
     counted = "is_good AND coalesce(place, 0) = 0"
-    counts = lines.groupBy("file_path").agg(
+    counts = lines.groupBy(*FILE).agg(
         F.expr(f"count_if({counted}) AS good_lines"),
         F.expr("count_if(is_bad) AS bad_lines"),
         F.expr(f"sum(IF({counted}, missing, 0)) AS missing_values"),
@@ -100,13 +99,14 @@ def file_verdicts(files: DataFrame, columns: Sequence[RegisteredColumn]) -> Data
 
 def stage_accepted(lake: Lake, run: Run, files: DataFrame, columns: Sequence[RegisteredColumn]) -> DataFrame:
     """Check `files` first, then stage the accepted ones and record the others. Returns all verdicts."""
-    verdicts = materialize(file_verdicts(files, columns), "file-verdicts")
+    lake.staged(CHECKED_FILES).append(file_verdicts(files, columns), run)
+    verdicts = lake.staged(CHECKED_FILES).read(run).drop("run_id")
     accepted = files.join(verdicts.where("accepted"), "file_path", "left_semi")
     side_by_side(
         lake.spark,
         [
             lambda: lake.staged(UPLOADS).append(good_lines(parse_lines(accepted)), run),
-            lambda: lake.rejected(REFUSED_FILES).append(verdicts.where("NOT accepted"), run),
+            lambda: lake.rejected(CHECKED_FILES).append(verdicts.where("NOT accepted"), run),
         ],
     )
     return verdicts
@@ -140,14 +140,35 @@ def merge_staged(lake: Lake, run: Run, layout: Layout = REFERRALS) -> VersionedT
 
 
 def run_upload_chain(
-    lake: Lake, run: Run | None = None, files: DataFrame | None = None, layout: Layout = REFERRALS
+    lake: Lake,
+    registered: Sequence[RegisteredColumn],
+    run: Run | None = None,
+    files: DataFrame | None = None,
+    layout: Layout = REFERRALS,
 ) -> VersionedTable:
-    """Stage and curate one run's files."""
+    """Check `files`, by default the raw zone's, against the `registered` columns, then stage and curate them.
+
+    A rejected file contributes nothing, not even its good lines, and stops no other.
+    """
     run = lake.begin(run)
-    stage(lake, run, files)
-    table = merge_staged(lake, run, layout)
-    table.settle_if_due()
-    return table
+    stage_accepted(lake, run, _raw_files(lake, run) if files is None else files, registered)
+    return merge_staged(lake, run, layout)
+
+
+def file_report(lake: Lake, total_of: str, layout: Layout = REFERRALS) -> DataFrame:
+    """Per checked file: its verdict, its staged lines, the curated rows that it backs, and their `total` of a column."""
+    parts = [
+        lake.staged(CHECKED_FILES).read().select("file_path", "sender", "accepted", "landed_at"),
+        lake.staged(UPLOADS).read().selectExpr("file_path", "1 AS staged"),
+        read_curated(curated_table(lake, layout), layout).selectExpr("file_path", "1 AS curated", quoted(total_of)),
+    ]
+    return stack(parts).groupBy("file_path").agg(
+        F.max("sender").alias("sender"),
+        F.max_by("accepted", "landed_at").alias("accepted"),
+        F.count("staged").alias("staged_rows"),
+        F.count("curated").alias("curated_rows"),
+        F.sum(quoted(total_of)).alias("total"),
+    )
 
 
 def read_curated(table: VersionedTable, layout: Layout = REFERRALS) -> DataFrame:
@@ -158,6 +179,10 @@ def read_curated(table: VersionedTable, layout: Layout = REFERRALS) -> DataFrame
     return rows.select(*map(quoted, layout.names), "file_path")
 
 
+def _raw_files(lake: Lake, run: Run) -> DataFrame:
+    return read_uploads(lake.spark, lake.raw_paths(UPLOADS), run.since)
+
+
 def _known_names(columns: Sequence[RegisteredColumn]) -> str:
     names = ", ".join(literal(name) for column in columns for name in column.names)
     return f"CAST(array({names}) AS ARRAY<STRING>)"
@@ -180,4 +205,4 @@ def _follow_layout(table: VersionedTable, layout: Layout) -> None:
         if stored.get(column.column_name, column.stored_type) != column.stored_type
     }
     if renamed or widened:
-        table.migrate(lambda rows: rows.withColumnsRenamed(renamed).withColumns(widened))
+        table.rewrite(lambda rows: rows.withColumnsRenamed(renamed).withColumns(widened))

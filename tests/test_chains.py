@@ -42,7 +42,7 @@ def test_a_closed_gate_stops_the_chain_after_all_other_writes(lake):
     assert audits(lake, "status") == [("FAILED",), ("PASSED",)]
 
 
-@pytest.mark.parametrize("step", ["plans.api_chain.check", "quality.audit.record", "storage.table.upsert"])
+@pytest.mark.parametrize("step", ["plans.api_chain.check", "quality.audit.record", "storage.table.latest_per_key"])
 def test_a_run_that_dies_is_finished_by_starting_it_again(lake, monkeypatch, step):
     def run(run_id, *changes):
         rows = as_staged(providers(lake.spark, *changes))
@@ -70,6 +70,12 @@ def test_a_run_can_stage_only_the_new_files(lake):
     assert rows_of(lake.staged(API).read().select("rndrng_npi", "year")) == [("2", None)]
 
 
+def test_malformed_api_records_are_set_aside(lake):
+    put_file(f"{lake.raw(API)}/year=2020/data.csv", f"{HEADER}\r\n1,{GOOD}\n2,{GOOD},surplus\n3,{GOOD}\n")
+    assert api_chain.stage(lake, Run()) == 2
+    assert rows_of(lake.rejected(API).read().select("year", "record_text")) == [(2020, f"2,{GOOD},surplus")]
+
+
 def test_a_failed_chain_leaves_the_other_to_finish(lake):
     put_file(f"{lake.raw(API)}/year=2020/data.csv", f"{HEADER}\n1,{BAD}\n")
     put_file(f"{lake.raw(DATABASE)}/crm/people/LOAD1.csv", '1,ann\n1,ann\n2,\n3,"open\n')
@@ -141,7 +147,8 @@ def test_a_range_of_event_dates_is_read_alone(lake):
     table, schema = lake.table(extracts.INVOICES_BY_DATE), "invoice_id int, issued_on date, extracted_at timestamp"
     first = [(1, date(2025, 1, 5), day(1)), (2, date(2025, 3, 1), day(1)), (3, None, day(1))]
     for rows in (first, [(1, date(2025, 3, 9), day(2))]):
-        table.upsert(extracts.with_event_date(frame(lake.spark, schema, rows)))
+        table.merge(extracts.with_event_date(frame(lake.spark, schema, rows)))
+    table.fold()
     # Deliberately corrupted, so that reading November would fail.
     for path in local(table.path).rglob("event_month=2025-11-01/*.parquet"):
         path.write_text("not parquet")
@@ -169,7 +176,7 @@ def test_stored_values_follow_renames_and_widenings(lake):
         (after, ("b.json", "lab", day(2), '{"id": 2, "billed": 1.5, "urgent": true}\n{"id": 3, "amount": 2}')),
     )
     for layout, file in drops:
-        table = upload_chain.run_upload_chain(lake, files=frame(lake.spark, FILES, [file]), layout=layout)
+        table = upload_chain.run_upload_chain(lake, [], files=frame(lake.spark, FILES, [file]), layout=layout)
     assert rows_of(upload_chain.read_curated(table, after)) == [
         (1, "f", 5.0, None, "a.csv"),
         (2, None, 1.5, True, "b.json"),
@@ -178,9 +185,11 @@ def test_stored_values_follow_renames_and_widenings(lake):
     assert rows_of(lake.quarantine(UPLOADS).read().select("file_path", "line_no")) == [("a.csv", 3)]
 
 
-def test_only_accepted_files_are_staged(lake):
+def test_only_accepted_files_are_staged_and_curated(lake):
     files = frame(lake.spark, FILES, [("a.csv", "lab", day(1), "id,new\n1,x"), ("b.csv", "lab", day(1), "id\n2\nx")])
-    upload_chain.stage_accepted(lake, Run(), files, [RegisteredColumn("id", "bigint", required=True)])
+    columns = [RegisteredColumn("id", "bigint", required=True)]
+    table = upload_chain.run_upload_chain(lake, columns, files=files, layout=Layout("bills", "id", columns))
+    assert rows_of(table.read().select("id")) == [(1,)]
     assert rows_of(lake.staged(UPLOADS).read().select("file_path")) == [("a.csv",)]
-    refused = lake.rejected(upload_chain.REFUSED_FILES).read()
+    refused = lake.rejected(upload_chain.CHECKED_FILES).read()
     assert rows_of(refused.select("file_path", "good_lines", "type_errors")) == [("b.csv", 2, 1)]

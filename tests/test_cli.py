@@ -5,12 +5,14 @@ from __future__ import annotations
 import json
 from dataclasses import replace
 from functools import partial
+from types import SimpleNamespace
 
 import pytest
 
 from tarn import cli
 from tarn.plans.db_chain import view_name
 from tarn.plans.expected_sql import DB_APPLY_CHANGES, DB_INCREMENTAL_BY_TIMESTAMP
+from tarn.sources.api_client import Response
 from tarn.sources.providers import API, API_FIELDS, PROVIDERS
 from tarn.sources.replica import DATABASE
 from tarn.sources.tables import table_path
@@ -21,13 +23,12 @@ from tests.support import assert_same, expected, frame, providers, put_file, row
 @pytest.fixture
 def tarn(lake):
     """Run a command on the lake and return its exit status."""
-    yield lambda *words, on=lake: cli.main(["--root", on.root, "--database", on.database, *words], on.spark)
-    lake.spark.catalog.setCurrentDatabase("default")
+    return lambda *words, on=lake: cli.main(["--root", on.root, "--database", on.database, *words], on.spark)
 
 
 def test_stages_run_one_by_one_and_a_new_catalog_finds_the_result(lake, tarn):
     put_file(f"{lake.raw(API)}/year=2020/data.csv", ",".join(API_FIELDS) + "\n7,A,F,1,2,30,20,10\n")
-    for job in ("api-stage", "api-check", "api-curate", "refresh-dashboard", "expire-audit", "settle"):
+    for job in ("api-stage", "api-check", "api-curate", "refresh-dashboard", "expire-audit", "fold"):
         assert tarn("--run-id", "nightly", job) == 0
     statement, output = "SELECT provider_id, total_paid FROM provider_revenue_performance", f"{lake.root}/answer"
     elsewhere = replace(lake, database=f"{lake.database}_new")
@@ -82,7 +83,8 @@ def test_replicas_are_loaded_and_masked(lake, tarn, tables):
 
 def test_fetched_pages_are_followed_into_the_views(lake, tarn, monkeypatch):
     body = json.dumps([dict(zip(API_FIELDS, "7 A F 1 2 30 20 10".split()))])
-    monkeypatch.setattr(cli, "fetch_pages", partial(cli.fetch_pages, request=lambda *_: (200, body), connections=1))
+    endpoint = SimpleNamespace(page_size=lambda: 2, get=lambda *_: Response(200, body))
+    monkeypatch.setattr(cli, "fetch_pages", partial(cli.fetch_pages, endpoint_at=lambda url: endpoint, connections=1))
     put_file(datasets := f"{lake.root}/datasets.csv", "dataset_id,year,url\n1,2020,made-up\n")
     assert tarn("api-land", "--datasets", datasets, "--complete-only") == 0
     assert tarn("follow", "--source", "api") == tarn("deploy-views") == 0
@@ -98,6 +100,19 @@ def test_an_extracted_database_is_curated_stage_by_stage(lake, tarn, embedded_da
     assert rows_of(people.select("field_1", "field_2")) == [("1", "a,\nb"), ("2", None)]
 
 
+def test_replicated_files_become_typed_tables(lake, tarn, tables, tmp_path):
+    folder = f"{lake.raw(DATABASE)}/support/tickets"
+    put_file(f"{folder}/LOAD1.csv", "1,7,2025-01-02,3,old,text\n1,7,2025-01-02,3,new,text\n")
+    (keys := tmp_path / "keys.json").write_text(json.dumps({"support/tickets": ["ticket_id"]}))
+    by_key = ("db-apply", "--registry", table_path(tables["tiny"], "catalog_columns"), "--keys", str(keys))
+    assert tarn("--run-id", "first", "db-stage") == tarn("--run-id", "first", *by_key) == 0
+    current = lake.spark.table(lake.name("current_rds_support_tickets"))
+    assert rows_of(current.select("ticket_id", "subject")) == [(1, "new")]
+    columns = "id bigint, account bigint, opened date, priority int, subject string, body string"
+    assert tarn("db-files", "--table", "tickets", "--folder", folder, "--columns", columns) == 0
+    assert rows_of(lake.spark.table(lake.name("tickets")).select("id", "subject")) == [(1, "new"), (1, "old")]
+
+
 @pytest.mark.parametrize("job", cli.JOBS)
 def test_every_job_explains_itself(job, capsys):
     with pytest.raises(SystemExit, match="0"):

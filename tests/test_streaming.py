@@ -12,11 +12,13 @@ from tarn.plans import api_chain, change_feed, history, upload_chain
 from tarn.plans import expected_sql as batch_sql
 from tarn.quality.alerts import IS_ALERT, scored_runs
 from tarn.quality.audit import AUDIT_TRAIL
+from tarn.sources.api_pages import land_pages
 from tarn.sources.providers import API, API_FIELDS, PROVIDERS, RECORD_COLUMNS, as_staged, real_sum, with_measures
+from tarn.sources.registry import registered_columns
 from tarn.sources.replica import DATABASE, invalid_records, valid_records
 from tarn.sources.uploads import UPLOADS
 from tarn.streaming import batches, monitor, providers, raw_zone, replication, uploads
-from tests.support import assert_same, expected, put_file, rows_of
+from tests.support import assert_same, day, expected, frame, put_file, rows_of
 
 
 @pytest.fixture
@@ -88,9 +90,10 @@ def test_the_replica_ends_as_in_batch(lake, odd, tables, deliver):
 
 
 def test_the_referrals_table_ends_as_in_batch(lake, odd, tables, deliver):
-    deliver(uploads, odd("upload_files"), partial(uploads.ingest_files, lake))
+    registered = registered_columns(odd("catalog_columns"), "referrals")
+    deliver(uploads, odd("upload_files"), partial(uploads.ingest_files, lake, registered=registered))
     referrals = upload_chain.read_curated(upload_chain.curated_table(lake))
-    assert_same(referrals, expected(batch_sql.UPLOAD_STAGED_TO_CURATED, tables["odd"]))
+    assert_same(referrals, expected(batch_sql.ACCEPTED_REFERRALS, tables["odd"]))
 
 
 def test_new_api_files_are_curated_once_and_a_bad_batch_blocks_no_other(lake):
@@ -108,6 +111,16 @@ def test_new_api_files_are_curated_once_and_a_bad_batch_blocks_no_other(lake):
     assert rows_of(lake.table(PROVIDERS).read().select("rndrng_npi")) == [("1",), ("3",)]
 
 
+def test_landing_one_data_set_does_not_stage_another_again(lake):
+    layout = "dataset_id long, year int, fetched_at timestamp, page_no int, page_size int, http_status int, body string"
+    for number in (1, 2):
+        # A page that is made up for the test.
+        page = (number, 2020, day(number), 0, 2, 200, f'[{{"Rndrng_NPI": "{number}"}}]')
+        land_pages(frame(lake.spark, layout, [page]), lake.raw(API))
+        raw_zone.follow_api_files(lake).awaitTermination()
+    assert rows_of(lake.staged(API).read().select("rndrng_npi")) == [("1",), ("2",)]
+
+
 def test_new_database_files_and_uploads_are_staged_once(lake):
     # The files are made up for the test.
     for number in (1, 2):
