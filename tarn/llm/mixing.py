@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import column
+from tarn.llm.samples import uniform
 from tarn.operators.lookup import join_lookup
 from tarn.storage.work import materialize, materialize_measured
 
@@ -175,7 +176,7 @@ def _targets(classes: DataFrame, weights: DataFrame, mix: Mix) -> DataFrame:
 def _with_odds(rows: DataFrame, classes: DataFrame, sizes: DataFrame, mix: Mix) -> DataFrame:
     # The tilt is centred on the class's mean, so the probabilities add up to its sample size, and stay in range.
     inclusion = F.expr("fraction + fraction * (1 - fraction) * (preference - mean_preference)")
-    draw = (F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), "doc_id"), 12) + 0.5) / 2.0**52
+    draw = uniform(F.xxhash64(F.lit(mix.seed), "doc_id"))
     return join_lookup(rows, classes, _CLASS, skewed_like=sizes).withColumns(
         {
             "lane": F.pmod(F.xxhash64("doc_id", F.lit(mix.seed), F.lit("lane")), F.col("lanes")),

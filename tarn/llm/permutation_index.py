@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import column
 from tarn.llm.batches import ranges, starts_of
+from tarn.llm.samples import uniform
 from tarn.llm.vectors import BLOCK_QUERIES, SHARD_ROWS, Grid, as_matrix, best_per_query, is_finite, widest
 from tarn.storage.work import materialize_measured
 
@@ -45,11 +46,13 @@ def build_index(rows: DataFrame, pivots: int = 2048, prefix: int = 128) -> Permu
 
     The pivots are a sample of at most `pivots` distinct vectors, drawn by their hash.
     """
-    rows = rows.select("vec_id", "vector").distinct()
-    sample = rows.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivots).toArrow()["vector"]
+    drawn = rows.select("vector", uniform(F.xxhash64("vector")).alias("draw"))
+    rate = (2 * pivots + 20) / max(1, drawn.agg(F.approx_count_distinct("draw")).first()[0])
+    sample = drawn.where(F.col("draw") < rate).distinct().orderBy("draw").limit(pivots).toArrow()["vector"]
     matrix = as_matrix(sample, widest(sample)).astype(np.float64)
     prefix = min(prefix, len(matrix))
-    stored, measured = materialize_measured(_with_order(rows, matrix, prefix), "permutations")
+    distinct = rows.select("vec_id", "vector").distinct()
+    stored, measured = materialize_measured(_with_order(distinct, matrix, prefix), "permutations")
     return PermutationIndex(matrix, prefix, stored, measured["rows"])
 
 

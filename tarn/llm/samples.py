@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.operators.lookup import join_lookup
 from tarn.storage.work import materialize
 
 
+def uniform(hashed: Column) -> Column:
+    """A 64-bit hash as a number strictly between 0 and 1, in the same order."""
+    return (F.shiftright(hashed, 12) + 0.5) / 2.0**52 + 0.5
+
+
 def sample_excerpts(documents: DataFrame, per_label: int, chars: int) -> pa.Table:
     """From rows of (`id`, `label`, `text`), at most `per_label` excerpts of at most `chars` characters per label.
 
