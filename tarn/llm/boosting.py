@@ -57,10 +57,8 @@ def fit_trees(
         nodes = np.zeros(len(rows), np.int64)
         for count in (1 << level for level in range(depth)):
             places = (nodes[:, None] * width + cells).ravel()
-            pull, weight = (
-                np.bincount(places, np.repeat(values, len(edges)), count * width).reshape(count, -1, BINS).cumsum(axis=2)
-                for values in slopes
-            )
+            histograms = (np.bincount(places, np.repeat(values, len(edges)), count * width) for values in slopes)
+            pull, weight = (each.reshape(count, -1, BINS).cumsum(axis=2) for each in histograms)
             beyond = (pull[..., -1:] - pull) ** 2 / (weight[..., -1:] - weight + penalty)
             chosen, cut = np.divmod((pull**2 / (weight + penalty) + beyond).reshape(count, -1).argmax(axis=1), BINS)
             features[count : 2 * count] = chosen

@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         edges = _small_star(materialize(_large_star(edges), "edges"))
 
 
-def contracted(edges: Iterable[tuple[np.ndarray, np.ndarray]], at_once: int = EDGES_AT_ONCE) -> Iterator[pa.RecordBatch]:
+def contracted(edges: Iterable[tuple[np.ndarray, ...]], at_once: int = EDGES_AT_ONCE) -> Iterator[pa.RecordBatch]:
     """Replace about `at_once` edges at a time by stars that connect the same nodes with the fewest edges."""
     held, count = [], 0
     for ends in edges:

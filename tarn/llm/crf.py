@@ -34,7 +34,9 @@ def forward_backward(potentials: np.ndarray, items: np.ndarray, lengths: np.ndar
     return Marginals(posterior, ahead)
 
 
-def expected_moves(marginals: Marginals, potentials: np.ndarray, following: np.ndarray, moves: np.ndarray) -> np.ndarray:
+def expected_moves(
+    marginals: Marginals, potentials: np.ndarray, following: np.ndarray, moves: np.ndarray
+) -> np.ndarray:
     """The expected count of each pair of neighbouring labels. `following` lists the items that have a predecessor."""
     before = marginals.predicted[following - 1] * potentials[following - 1]
     return moves * (before.T @ (marginals.posterior[following] / (before @ moves)))

@@ -211,7 +211,9 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     for batch in chunks(batches):
         pages = zip(*(batch[name].to_pylist() for name in ("text", "wording", "holders")))
-        found = [_main_text(reader.tokens(page), set(wording or ()), set(holders or ())) for page, wording, holders in pages]
+        found = [
+            _main_text(reader.tokens(page), set(wording or ()), set(holders or ())) for page, wording, holders in pages
+        ]
         texts = _as_batch(found, pa.schema({"text": pa.string(), "by_template": pa.bool_()}))
         yield pa.record_batch([batch["page_id"], batch["url"], *texts.columns], ["page_id", "url", *texts.schema.names])
 

@@ -56,7 +56,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_TELLING = re.compile("class|id|role|style", re.IGNORECASE)
+_TELLING = re.compile("class|hidden|id|role|style", re.IGNORECASE)
 
 
 class Role(NamedTuple):
@@ -101,7 +101,7 @@ class PageReader:
             self._roles.clear()
         page = _Page()
         parts = _MARKUP.split(markup or "")
-        page.add_text(parts[0].lstrip("﻿"))
+        page.add_text(parts[0].lstrip("\ufeff"))
         for slash, name, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             if name:
                 self._add_tag(page, slash, name.lower(), attributes)
@@ -119,10 +119,10 @@ class PageReader:
         elif name not in _VOID:
             while name not in _INLINE and page.open[-1].block in _ENDS.get(name, ("p",)):
                 page.close()
-            parent = page.open[-1]
-            key = (parent.code, parent.furniture, name, attributes if attributes and _TELLING.search(attributes) else "")
+            parent, telling = page.open[-1], attributes if attributes and _TELLING.search(attributes) else ""
+            key = (parent.code, parent.furniture, name, telling)
             if key not in self._roles:
-                self._roles[key] = _role(parent, name, key[-1])
+                self._roles[key] = _role(parent, name, telling)
             page.start(self._roles[key])
             if name == "hr":
                 page.close()

@@ -132,7 +132,9 @@ def language_runs(text: Column, model: LanguageModel) -> Column:
     return map_texts(partial(_runs, model), text, runs, _chunk_bytes(model))
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text") -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5, text: str = "text"
+) -> DataFrame:
     """The rows of `documents`, unchanged, in which one language holds at least `min_score` of the letters.
 
     Texts without a letter are rejected. A model that was given no labels rejects no others.

@@ -103,7 +103,9 @@ def redact(documents: DataFrame, detector: Detector, text: str = "text") -> Data
 
 def _labelled_candidates(examples: Iterable[Example]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     found = [
-        (span.kind, features_of(text, span), span in truth) for text, truth in examples for span in candidate_spans(text)
+        (span.kind, features_of(text, span), span in truth)
+        for text, truth in examples
+        for span in candidate_spans(text)
     ]
     if not found:
         raise ValueError("The examples hold too few candidates to learn from.")

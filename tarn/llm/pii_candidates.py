@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 CERTAIN_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*CERTAIN_KINDS, "national_id", "iban", "secret")
+KINDS = (*CERTAIN_KINDS, "ssn", "iban", "secret")
 CONTEXT_CHARS = 40
 
 # Words that announce each kind of personal data, and words that announce a harmless number or code.
@@ -21,15 +21,19 @@ CUES = {
     "ip": ("ip", "host", "address", "client", "server"),
     "card": ("card", "visa", "mastercard", "amex", "carte", "karte", "tarjeta"),
     "phone": ("phone", "tel", "call", "mobile", "cell", "fax", "telefon", "téléphone", "teléfono"),
-    "national_id": ("ssn", "social security", "tax id", "national id"),
+    "ssn": ("ssn", "social security", "tax id", "national id"),
     "iban": ("iban", "account", "konto", "compte", "cuenta"),
     "secret": ("password", "passwd", "secret", "token", "key", "bearer"),
-    "harmless": ("order", "invoice", "tracking", "isbn", "version", "serial", "sku", "ticket", "commit", "checksum",
-                 "sha", "total", "price", "timestamp", "date", "page", "ref", "build", "doi"),
+    "harmless": (
+        "order", "invoice", "tracking", "isbn", "version", "serial", "sku", "ticket", "commit", "checksum", "sha",
+        "total", "price", "timestamp", "date", "page", "ref", "build", "doi",
+    ),
 }
 
+_SECRET_CUE = "|".join(CUES["secret"])
+
 # Any text with a match or a candidate matches this. It is run over whole batches, outside Python.
-WORTH_READING = rf"(?i)[0-9@]|[\[({{]at[\])}}]|[ \[({{]dot[ \])}}]| at [^ .]+\.\S|({'|'.join(CUES['secret'])})[\"' ]*[:=]"
+WORTH_READING = rf"(?i)[0-9@]|[\[({{]at[\])}}]|[ \[({{]dot[ \])}}]| at [^ .]+\.\S|({_SECRET_CUE})[\"' ]*[:=]"
 
 _LOCAL_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -46,12 +50,12 @@ _GENERATORS = [
     ("card", r"(?<![0-9])([0-9]{4}(?:[ .-][0-9]{4,6}){2,3})(?![0-9])"),
     ("phone", r"(?<![0-9A-Za-z])([+(]?[0-9][0-9 ()./-]{5,18}[0-9])(?![0-9])"),
     ("phone", r"(?<![0-9])((?:\+[0-9]{1,3}[ .-])?\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4})(?![0-9])"),
-    ("national_id", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])"),
+    ("ssn", r"(?<![0-9])([0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4})(?![0-9])"),
     ("ip", r"(?<![0-9])([0-9]{1,3}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9])"),
     ("ip", r"(?<![0-9A-Za-z:])((?=[A-Fa-f:]{0,39}[0-9])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4})(?![0-9A-Za-z])"),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)\b"),
     ("secret", r"(?<![0-9A-Za-z_+-])((?=[A-Za-z_+-]*+[0-9])[0-9A-Za-z_+-]{20,}+)"),
-    ("secret", rf"(?i:{'|'.join(CUES['secret'])})[\"' ]{{0,3}}[:=][\"' ]{{0,3}}([^\s\"',;]{{6,}}+)"),
+    ("secret", rf"(?i:{_SECRET_CUE})[\"' ]{{0,3}}[:=][\"' ]{{0,3}}([^\s\"',;]{{6,}}+)"),
 ]
 _COMPILED = [(kind, re.compile(pattern)) for kind, pattern in _GENERATORS]
 _CUE_PATTERNS = {kind: re.compile(rf"(?<![^\W_])(?:{'|'.join(words)})(?![^\W\d_])") for kind, words in CUES.items()}

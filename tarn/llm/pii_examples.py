@@ -33,7 +33,7 @@ _SHAPES = {
              "3### ###### #####"),
     "phone": ("(%##) ###-####", "%##-###-####", "%##.###.####", "0%# #### ####", "0% ## ## ## ##", "0%##/#######",
               "+% (###) ###-####", "+%# ## #### ####", "00%# ### ######"),
-    "national_id": ("###-##-####",),
+    "ssn": ("###-##-####",),
     "iban": ("DE00##################", "GB00 &&&& #### #### #### ##", "FR00 #### #### #### #### #### ###",
              "ES00####################"),
     "secret": (f"sk-{'*' * 32}", f"pat_{'*' * 36}", "*" * 40),
@@ -43,7 +43,7 @@ _SHAPES = {
 _SHAPES_NEEDING_CUE = {
     "email": ("W at W.com",),
     "phone": ("%#########", "%##-####", "%## ### ###"),
-    "national_id": ("#########", "### ## ####"),
+    "ssn": ("#########", "### ## ####"),
     "secret": ("~" * 32, "~" * 40, "^" * 40, "~" * 64, "*" * 10, "W##!"),
 }
 
@@ -56,6 +56,9 @@ _HARMLESS_SHAPES = (
     "W_W_W_W_v#", "&&##########", "&&## #### #### ####", "W at W.W", "W at #.##", "W@#.#.#", "key: WW", "token = W_W",
 )
 
+# What stands between a cue and its value, and after that value.
+_AROUND_VALUE = ((" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", ""))
+
 _FILLER = "the report was sent to our office and we have now read most of it with some care".split()
 
 
@@ -79,7 +82,7 @@ def invent_examples(texts: Iterable[str], count: int, seed: int = 0) -> list[Exa
     def announced_value() -> tuple[str | None, str, str, str]:
         kind, shape, cue = _draw(random)
         value = "".join(random.choice(names if sign == "W" else _ALPHABETS.get(sign, sign)) for sign in shape)
-        lead, trail = random.choice([(" ", ""), (": ", ""), (" is ", ""), (' = "', '"'), ("=", "")]) if cue else ("", "")
+        lead, trail = random.choice(_AROUND_VALUE) if cue else ("", "")
         cased = random.choice([str.lower, str.title, str.upper])(cue)
         return kind, cased + lead, _with_check_digits(kind, value, random), trail
 
@@ -109,7 +112,7 @@ def _draw(random: Random) -> tuple[str | None, str, str]:
             return kind, shape, random.choice(CUES[kind])
         return None, shape, random.choice(["", harmless_cue])
     if case < 0.72:
-        return None, random.choice([*_SHAPES["card"][:3], _SHAPES["phone"][1], *_SHAPES["national_id"]]), harmless_cue
+        return None, random.choice([*_SHAPES["card"][:3], _SHAPES["phone"][1], *_SHAPES["ssn"]]), harmless_cue
     return None, random.choice(_HARMLESS_SHAPES), random.choice(["", "", harmless_cue])
 
 

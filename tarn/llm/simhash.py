@@ -133,7 +133,7 @@ def _segments(max_bits: int) -> list[tuple[int, int]]:
 
 def _variants(distinct: DataFrame, max_bits: int) -> DataFrame:
     """64 rows per fingerprint: the position of the `wildcard`, and the other bits of its segment as `pattern`."""
-    masks = [(1 << stop) - (1 << start) - (1 << bit) for start, stop in _segments(max_bits) for bit in range(start, stop)]
+    masks = [2**stop - 2**start - 2**bit for start, stop in _segments(max_bits) for bit in range(start, stop)]
     signed = F.array(*(F.lit(mask).cast("long") for mask in np.array(masks, np.uint64).view(np.int64).tolist()))
     # A stored fingerprint takes a few bytes and becomes 64 rows, so the scan's own splits would be too few.
     spread = distinct.select("fingerprint").repartition(shuffle_width(distinct), "fingerprint")
@@ -163,7 +163,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int, seed: int) -> pa.Array:
     shingles = np.where(counts > 0, counts - spans + 1, 0)
     firsts = ranges(starts_of(counts), shingles)
     lasts = firsts + np.repeat(spans - 1, shingles)
-    pieces = [spaced[start:stop] for start, stop in zip(memoryview((ends - widths)[firsts]), memoryview(ends[lasts] - 1))]
+    bounds = zip(memoryview((ends - widths)[firsts]), memoryview(ends[lasts] - 1))
+    pieces = [spaced[start:stop] for start, stop in bounds]
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, pieces, repeat(seed)), np.uint64, len(pieces))
 
     # Each sum counts two bit positions, one in either half of the word.

@@ -50,7 +50,8 @@ def exact_top_k(
 
     Both inputs have the columns of `quantize`; others are ignored. A query never finds its own id. Ties go to
     the smaller id, a query with fewer candidates gets them all, and an empty input gives no rows. Repeated rows
-    count once, and a shorter vector is filled up with zeros. The other arguments shape the work, not the result.
+    count once, and a shorter vector is filled up with zeros. A score that no long can hold is an error, never
+    wrapped round. The other arguments shape the work, not the result.
     """
     asked, query_count = materialize_measured(queries.selectExpr("vec_id AS query_id", "vector").distinct(), "queries")
     stored, row_count = materialize_measured(_without_surplus_copies(rows, k), "vectors")

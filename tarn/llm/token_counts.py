@@ -76,7 +76,7 @@ def split_pretokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     plain = pc.replace_substring(texts.fill_null(""), _SPACE_MARK, " ")
     sizes = byte_lengths(plain)
     filled = sizes > 0
-    data = np.frombuffer(b" " * int(filled.any()) + joined(plain.filter(filled), " ").as_buffer().to_pybytes(), np.uint8)
+    data = np.frombuffer(b" " * int(filled.any()) + joined(plain.filter(filled), " ").as_buffer(), np.uint8)
     firsts = starts_of(sizes + filled)
     spaces, begins = data == ord(" "), data == ord("\n")
     begins[1:] |= begins[:-1] | (spaces[1:] & ~spaces[:-1])
