@@ -28,8 +28,9 @@ def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -
     identical, which lets Spark compute it once.
     """
     up_to_here = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    hashed = ", ".join([key, *other_columns])
     # A sum of doubles may differ in its last digit between two evaluations, so such a row is matched by its `key`.
-    share = f"IF({value.rest} IS NULL, pmod(xxhash64({', '.join([key, *other_columns])}), {TIE_SPLITS}), xxhash64({key}))"
+    share = f"IF({value.rest} IS NULL, pmod(xxhash64({hashed}), {TIE_SPLITS}), xxhash64({key}))"
     return f"""
         WITH shares AS (SELECT *, {share} AS share FROM ({query})),
         ties AS (

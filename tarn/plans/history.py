@@ -94,7 +94,8 @@ def yearly_figures_sql(instants: Sequence[datetime]) -> str:
     def as_of(instant: datetime) -> str:
         moment = f"TIMESTAMP {literal(instant.isoformat())}"
         typed = f"SELECT *, {', '.join(TYPED_MEASURES)} FROM {PROVIDERS.name}_as_of({moment})"
-        return f"""SELECT {moment} AS as_of, year, count(*) AS record_count, count(DISTINCT rndrng_npi) AS provider_count,
+        return f"""SELECT {moment} AS as_of, year, count(*) AS record_count,
+                          count(DISTINCT rndrng_npi) AS provider_count,
                           {Number.named("services").sum.real} AS total_services,
                           {Number.named("paid_amount").sum.real} AS total_paid
                    FROM (SELECT *, {", ".join(WEIGHTED_AMOUNTS)} FROM ({typed})) GROUP BY year"""

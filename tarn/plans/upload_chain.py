@@ -156,7 +156,7 @@ def run_upload_chain(
 
 
 def file_report(lake: Lake, total_of: str, layout: Layout = REFERRALS) -> DataFrame:
-    """Per checked file: its verdict, its staged lines, the curated rows that it backs, and their `total` of a column."""
+    """Per checked file: its verdict, its staged lines, the curated rows it backs, and their `total` of a column."""
     parts = [
         lake.staged(CHECKED_FILES).read().select("file_path", "sender", "accepted", "landed_at"),
         lake.staged(UPLOADS).read().selectExpr("file_path", "1 AS staged"),

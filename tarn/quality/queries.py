@@ -38,7 +38,8 @@ def approx_measure_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows whose average payment is an outlier for their procedure."""
-    payments = with_measures(read_table(spark, data_dir, "provider_services")).select(*BUSINESS_KEY, "paid", "paid_rest")
+    measured = with_measures(read_table(spark, data_dir, "provider_services"))
+    payments = measured.select(*BUSINESS_KEY, "paid", "paid_rest")
     return profile.outliers(payments, "hcpcs_cd", "paid").select(*BUSINESS_KEY, "paid", "q1", "q3", "side")
 
 

@@ -22,12 +22,13 @@ from tarn.streaming.batches import for_each_batch
 # Each total is kept as its exact part and its rest, with the number of values in either.
 _TOTALS = {"services": "services", "paid": "paid_amount"}
 _PARTS = {total + part: measure + part for total, measure in _TOTALS.items() for part in ("", "_rest")}
+_SUMS = ("record_count", "providers_offering", *_PARTS, *(f"{each}_count" for each in _PARTS))
 
 # Every column is a sum, so a batch is merged as the difference that it makes.
 PROCEDURE_TOTALS = TableSpec(
     "procedure_totals",
     key=("procedure_code", "year"),
-    combine=dict.fromkeys(("record_count", "providers_offering", *_PARTS, *(f"{each}_count" for each in _PARTS)), "sum"),
+    combine=dict.fromkeys(_SUMS, "sum"),
     visible="record_count > 0",
 )
 
@@ -94,8 +95,8 @@ def refresh_totals(lake: Lake, delivered: DataFrame, every: str | None = None) -
 
 def procedure_totals(lake: Lake) -> DataFrame:
     """The stored totals per procedure and year."""
-    parts = {total: Number(*(f"IF({part}_count > 0, {part}, NULL)" for part in Number.named(total))) for total in _TOTALS}
-    totals = (f"{number.real} AS total_{total}" for total, number in parts.items())
+    sums = {name: Number(*(f"IF({part}_count > 0, {part}, NULL)" for part in Number.named(name))) for name in _TOTALS}
+    totals = (f"{number.real} AS total_{name}" for name, number in sums.items())
     stored = lake.table(PROCEDURE_TOTALS).read()
     return stored.selectExpr(*PROCEDURE_TOTALS.key, "record_count", "providers_offering", *totals)
 

@@ -101,7 +101,8 @@ def test_a_change_that_changes_nothing_starts_no_period(spark):
 
 def test_a_replica_is_read_as_of_what_had_landed(lake):
     layout = "change_seq bigint, op string, landed_at timestamp, id int, name string"
-    changes = frame(lake.spark, layout, [(2, "U", day(12), 1, "c"), (1, "U", day(13), 1, "b"), (3, "D", day(15), 1, None)])
+    rows = [(2, "U", day(12), 1, "c"), (1, "U", day(13), 1, "b"), (3, "D", day(15), 1, None)]
+    changes = frame(lake.spark, layout, rows)
     replica = change_feed.replica_table(lake, "people", "id")
     change_feed.backfill(replica, frame(lake.spark, "id int, name string", [(1, "a")]), changes, day(10))
     states = [rows_of(change_feed.live_rows(replica, day(number))) for number in (9, 11, 14, 15)]
