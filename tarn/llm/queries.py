@@ -20,7 +20,7 @@ from tarn.llm.url_filter import filter_urls
 from tarn.llm.urls import Rule
 from tarn.sources.tables import read_table
 
-# Every so-manieth vector, by id, is a query against all the others.
+# The vectors whose id is a multiple of this are the queries.
 QUERY_EVERY = 100
 SOURCE_WEIGHTS = (1, 2, 3)
 CONTEXT_TOKENS = 4096
