@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,9 @@ def join_lookup(
     """Join `rows` (left or inner) to `lookup`, which has few rows per key.
 
     A lookup that passes the size check is broadcast. Otherwise the join is salted: one pass finds the
-    keys holding over `HOT_SHARE` of the rows (at most 500, null included), their rows are dealt over all
-    shuffle partitions, and only their lookup rows are copied. Lesser skew is left to adaptive execution,
-    which can split this join because both sides are freshly shuffled.
+    keys holding over `HOT_SHARE` of the rows (at most 500, null included), each gets salts in proportion to
+    its share, and only their lookup rows are copied. Lesser skew is left to adaptive execution, which can
+    split this join because both sides are freshly shuffled.
 
     If `rows` is costly to compute twice, `skewed_like` can name a cheaper frame to find hot keys in. The
     result is the same whichever keys count as hot.
@@ -36,13 +37,16 @@ def join_lookup(
     types = dict(rows.dtypes)
     key_hash = f"xxhash64({', '.join(f'try_cast({quoted(name)} AS {types[name]})' for name in on)})"
     keys = (rows if skewed_like is None else skewed_like).selectExpr(f"{key_hash} AS key")
-    hot = [f"{key}L" for key in keys.freqItems(["key"], HOT_SHARE).first()[0]]
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(hot)})" if hot else "FALSE")
-    ways = SALTS_PER_PARTITION * shuffle_width(rows)
+    total, commonest = keys.selectExpr("count(*)", f"approx_top_k(key, {round(1 / HOT_SHARE)})").first()
+    salts = SALTS_PER_PARTITION * shuffle_width(rows)
+    hot = [f"{key}L, {ceil(salts * count / total)}" for key, count in commonest if count > max(1, HOT_SHARE * total)]
+    if not hot:
+        return rows.join(lookup, list(on), how)
+    ways = F.expr(f"coalesce(try_element_at(map({', '.join(hot)}), {key_hash}), 1)")
     # The salt comes from a row's content and map task: a retried task repeats it, yet exact copies of one
     # row spread out.
     content = [quoted(name) for name, data_type in rows.dtypes if "map<" not in data_type]
-    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.lit(ways)).cast("int")
-    salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
-    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, ways - 1).otherwise(0))))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), ways).cast("int")
+    salted = rows.withColumn("_salt", F.when(ways > 1, salt).otherwise(0))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")

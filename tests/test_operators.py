@@ -78,6 +78,12 @@ def test_a_salted_lookup_is_whole_and_even(spark, settings, no_broadcast, how):
     assert max(sizes) < 0.1 * sum(sizes)
 
 
+@pytest.mark.parametrize("count", [0, 30_000])
+def test_without_a_hot_key_no_lookup_row_is_copied(spark, no_broadcast, count):
+    joined = join_lookup(spark.range(count), spark.range(10), ["id"], "inner")
+    assert "Generate" not in final_plan(joined) and joined.count() == min(count, 10)
+
+
 def test_only_small_inputs_are_spread(spark):
     tiny, small, large = (spark.range(count, numPartitions=1) for count in (10, 10**5, 10**12))
     assert spread(tiny) is tiny and spread(large) is large
