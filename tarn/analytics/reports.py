@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import Number, select_product
+from tarn.functions.numbers import Number, product
 from tarn.operators.lookup import join_lookup
 from tarn.sources.providers import MEASURES, real_sum, with_measures
 
@@ -51,7 +51,7 @@ def benchmark_by_category(providers: DataFrame, mart: DataFrame) -> DataFrame:
     compared = F.when(F.col("benchmark_fee").isNotNull(), F.col(MEASURES["services"]))
     joined = join_lookup(billed, listed, ["hcpcs_cd"]).withColumn(MEASURES["services"], compared)
     fee = Number("IF(paid IS NULL, NULL, benchmark_fee)")
-    rows = with_measures(joined).selectExpr("*", *select_product(fee, Number.named("services"), "benchmark_amount"))
+    rows = with_measures(joined).selectExpr("*", *product(fee, Number.named("services")).select_as("benchmark_amount"))
     totals = rows.groupBy("category", "year").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("rndrng_npi").alias("provider_count"),

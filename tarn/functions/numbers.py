@@ -65,23 +65,26 @@ def double(text: str) -> str:
     return f"nullif(nullif({parsed}, double('Infinity')), double('-Infinity'))"
 
 
-def select_number(text: str, name: str) -> tuple[str, ...]:
-    """Select items that read the decimal number in `text` as `Number.named(name)`."""
+def number(text: str) -> Number:
+    """The decimal number in `text`, unrounded."""
     real = f"try_cast({text} AS DOUBLE)"
     narrowed = f"try_cast({real} AS {EXACT})"
-    exact = f"""CASE WHEN {text} RLIKE r'{_PLAIN}' THEN try_cast({text} AS {EXACT})
-                     WHEN {text} RLIKE r'{NUMBER_CHARACTERS}' AND abs({real}) < double('Infinity')
-                     THEN IF({narrowed} = {real}, {narrowed}, 0) END"""
-    return _with_rest(exact, real, name)
+    is_plain = f"{text} RLIKE r'{_PLAIN}'"
+    is_number = f"{text} RLIKE r'{NUMBER_CHARACTERS}' AND abs({real}) < double('Infinity')"
+    # Nearly all values are plain, and are never parsed as doubles.
+    exact = f"""CASE WHEN {is_plain} THEN try_cast({text} AS {EXACT})
+                     WHEN {is_number} THEN IF({narrowed} = {real}, {narrowed}, 0) END"""
+    rest = f"CASE WHEN {is_plain} THEN NULL WHEN {is_number} AND NOT {narrowed} <=> {real} THEN {real} END"
+    return Number(exact, rest)
 
 
-def select_product(left: Number, right: Number, name: str) -> tuple[str, ...]:
-    """Select items for the product of two single values, with all sixteen decimals, as `Number.named(name)`."""
+def product(left: Number, right: Number) -> Number:
+    """The product of two single values, with all sixteen decimals."""
     # Spark keeps only six decimals when it multiplies wide decimals, so the factors are narrowed first.
-    narrow = f"try_cast({left.exact} AS DECIMAL(18, 8)) * try_cast({right.exact} AS DECIMAL(18, 8))"
-    known = f"{left.exact} IS NOT NULL AND {right.exact} IS NOT NULL"
-    exact = f"IF({known}, coalesce(try_cast({narrow} AS {EXACT_PRODUCT}), 0), NULL)"
-    return _with_rest(exact, f"{left.real} * {right.real}", name)
+    factors = (f"try_cast({each.exact} AS DECIMAL(18, 8))" for each in (left, right))
+    narrow = f"try_cast({' * '.join(factors)} AS {EXACT_PRODUCT})"
+    exact = f"coalesce({narrow}, IF({left.exact} IS NULL OR {right.exact} IS NULL, NULL, 0))"
+    return Number(exact, f"IF({narrow} != 0, NULL, nullif({left.real} * {right.real}, 0))")
 
 
 def quotient(dividend: Number, divisor: Number, scale: int = 1, counts: tuple[str, str] | None = None) -> str:
@@ -137,8 +140,3 @@ def tier(value: str, floors: dict[float, str], otherwise: str) -> str:
     """The label of the highest floor that `value` reaches; `otherwise` below them all and for null."""
     cases = " ".join(f"WHEN {value} >= {floor} THEN '{floors[floor]}'" for floor in sorted(floors, reverse=True))
     return f"CASE {cases} ELSE '{otherwise}' END"
-
-
-def _with_rest(exact: str, real: str, name: str) -> tuple[str, ...]:
-    # The double is computed only where the decimal is 0, so ordinary rows pay one comparison for it.
-    return Number(exact, f"IF({name} = 0, nullif({real}, 0), NULL)").select_as(name)

@@ -351,7 +351,9 @@ def _referrals(from_files: str) -> str:
 
 UPLOAD_STAGED_TO_CURATED = _referrals("TRUE")
 
-ACCEPTED_REFERRALS = _referrals(f"file_path IN (SELECT file_path FROM ({UPLOAD_REGISTRY_CHECK}) WHERE accepted)")
+ACCEPTED_REFERRALS = f"""
+    WITH verdicts AS MATERIALIZED ({UPLOAD_REGISTRY_CHECK})
+    SELECT * FROM ({_referrals("file_path IN (SELECT file_path FROM verdicts WHERE accepted)")})"""
 
 UPLOAD_CHAIN_RUN = f"""
     SELECT file_path, sender, accepted, IF(accepted, good_lines, 0) AS staged_rows, count(referral_id) AS curated_rows,

@@ -57,7 +57,7 @@ def changes_since(table: VersionedTable, since: datetime) -> DataFrame:
     winner on either side of `since`. Neither version of the table is built, and nothing is joined.
     """
     record, is_old = F.struct(*PROVIDERS.order_by), F.col(COMMIT_TIME) <= F.lit(since)
-    winners = table.history().groupBy("record_id").agg(
+    winners = table.commits(since).groupBy("record_id").agg(
         F.max(F.when(is_old, record)).alias("old"), F.max(F.when(~is_old, record)).alias("new")
     )
     return only_changes(winners.where("new IS NOT NULL"), list(MEASURES.values()))
@@ -66,7 +66,7 @@ def changes_since(table: VersionedTable, since: datetime) -> DataFrame:
 def commit_log(table: VersionedTable) -> DataFrame:
     """Per commit since the table was last rewritten: what it inserted and updated, and the size after."""
     key = list(table.spec.key)
-    per_key = table.history().groupBy(*key, F.col(COMMIT_TIME).alias("committed_at")).count()
+    per_key = table.commits().groupBy(*key, F.col(COMMIT_TIME).alias("committed_at")).count()
     # Counting first leaves this window at most one row per commit, however often a key repeats.
     is_new = F.col("committed_at") == F.min("committed_at").over(Window.partitionBy(key))
     per_commit = (
@@ -121,7 +121,7 @@ def gate_each_load(lake: Lake, run: Run, staged: DataFrame) -> DataFrame:
         ],
     )
 
-    first_seen = table.history().groupBy("record_id").agg(F.min(COMMIT_TIME).alias("committed_at"))
+    first_seen = table.commits().groupBy("record_id").agg(F.min(COMMIT_TIME).alias("committed_at"))
     growth = first_seen.groupBy("committed_at").count()
     timeline = scores.withColumnRenamed(LOAD_TIME, "committed_at").join(growth, "committed_at", "full")
     return (

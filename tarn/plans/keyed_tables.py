@@ -66,7 +66,7 @@ class KeyedTable:
             name, text = column.column_name, f"get(values, {ordinal - 1})"
             exact = f"IF({has_form(text, column.data_type)}, try_cast({text} AS {self.stored_as.get(name)}), NULL)"
             found[name] = exact if name in self.stored_as else typed(text, column.data_type)
-        return found
+        return found | {name: "string(NULL)" for name in self.key if name not in found}
 
 
 PAYMENTS = KeyedTable(
@@ -128,7 +128,7 @@ def current_values(lake: Lake, tables: Sequence[KeyedTable]) -> DataFrame:
 
 
 def _refusal(table: KeyedTable) -> str:
-    lacks_key = " OR ".join(["FALSE", *(f"{table.values().get(name, 'NULL')} IS NULL" for name in table.key)])
+    lacks_key = " OR ".join(["FALSE", *(f"{table.values()[name]} IS NULL" for name in table.key)])
     return f"""CASE WHEN NOT is_full_load AND coalesce(change_letter, '') NOT IN ('I', 'U', 'D') THEN 'no_change_letter'
                     WHEN {lacks_key} THEN 'no_key'
                     WHEN NOT change_letter <=> 'D' AND size(values) < {len(table.columns)} THEN 'cut_off' END"""

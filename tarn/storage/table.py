@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import catalog_name, column, quoted
 from tarn.functions.times import to_micros
-from tarn.operators.columns import sql_over
+from tarn.operators.columns import sql_over, stack
 from tarn.operators.merge import latest_per_key, place_in_key, upsert_sql
 from tarn.storage.catalog import add_partitions, column_list, define_table, define_view
 from tarn.storage.files import Files, partition_values
@@ -36,8 +36,8 @@ Transform = Callable[[DataFrame], DataFrame]
 EPOCH, BATCH, COMMIT_TIME = "history_epoch", "history_batch", "history_time"
 SPEC_FILE = "_table.json"
 
-# The batch with which a rewrite starts its epoch. It holds one row per key.
-_SNAPSHOT = "snapshot"
+# The batches that start an epoch with one row per key: the same rows as before, or others.
+_FOLDED, _REWRITTEN = _SNAPSHOTS = ("folded", "rewritten")
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,18 @@ class VersionedTable:
         """Every row of the current epoch, with its `history_time` and `history_batch`."""
         return self._zone(max(self.epochs(), default=0)).read()
 
+    def commits(self, since: datetime | None = None) -> DataFrame:
+        """Like `history`, with the rows that were merged in place of what folds made of them after `since`.
+
+        This reaches back no further than the last rewrite.
+        """
+        parts = []
+        for start, batches in reversed(self.epochs().items()):
+            if _FOLDED not in batches or (since and start < to_micros(since)):
+                return stack([self._zone(start).read(), *parts])
+            parts.append(self._zone(start).read().where(F.col(BATCH) != _FOLDED))
+        raise FileNotFoundError(f"{self.path} doesn't hold the table's earlier epochs.")
+
     def read(self, narrow: Transform = _unchanged) -> DataFrame:
         """The current rows.
 
@@ -151,17 +163,18 @@ class VersionedTable:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
-        self._start_epoch(self.epochs(), rows, _SNAPSHOT)
+        self._start_epoch(self.epochs(), rows, _REWRITTEN)
 
     def rewrite(self, transform: Transform) -> None:
         """Replace the table by `transform` of its rows, hidden ones included: to delete, rename or retype."""
         epochs = self.epochs()
-        self._start_epoch(epochs, transform(self._reduced(epochs, max(epochs), visible="TRUE")), _SNAPSHOT)
+        self._start_epoch(epochs, transform(self._reduced(epochs, max(epochs), visible="TRUE")), _REWRITTEN)
 
     def fold(self) -> None:
         """Reduce the history once, so that readers have only later batches left to apply."""
-        if list(self.epochs().values())[-1] != [_SNAPSHOT]:
-            self.rewrite(_unchanged)
+        epochs = self.epochs()
+        if not _is_snapshot_only(epochs[max(epochs)]):
+            self._start_epoch(epochs, self._reduced(epochs, max(epochs), visible="TRUE"), _FOLDED)
 
     def delete_where(self, condition: Column) -> None:
         """Remove the matching rows. If there are none, nothing is written."""
@@ -170,8 +183,8 @@ class VersionedTable:
 
     def undo(self, start: datetime, end: datetime) -> None:
         """Take back what was committed from `start` up to `end`. Reads as of an earlier time still show it."""
-        epochs, history = self.epochs(), self.history()
-        if any(_SNAPSHOT in batches and epoch >= to_micros(start) for epoch, batches in epochs.items()):
+        epochs, history = self.epochs(), self.commits()
+        if any(_REWRITTEN in batches and epoch >= to_micros(start) for epoch, batches in epochs.items()):
             raise ValueError("The table was rewritten after that period began; merge corrected rows instead.")
         within = (F.col(COMMIT_TIME) >= F.lit(start)) & (F.col(COMMIT_TIME) < F.lit(end))
         if not history.where(within).isEmpty():
@@ -207,10 +220,10 @@ class VersionedTable:
     def _query(self, like: DataFrame, history: str, batches: Sequence[str], visible: str) -> str:
         """SQL that reduces the relation `history`, which holds `batches`, to rows with the columns of `like`."""
         rows = f"SELECT {', '.join(map(quoted, like.columns))} FROM {history}"
-        if self.spec.key and _SNAPSHOT not in batches:
+        if set(_SNAPSHOTS).isdisjoint(batches):
             rows = self.spec.reduce_sql(like, rows)
         elif len(batches) > 1:
-            folded, later = f"{rows} WHERE {BATCH} = '{_SNAPSHOT}'", f"{rows} WHERE {BATCH} != '{_SNAPSHOT}'"
+            folded, later = f"{rows} WHERE {BATCH} IN {_SNAPSHOTS}", f"{rows} WHERE {BATCH} NOT IN {_SNAPSHOTS}"
             rows = upsert_sql(folded, later, self.spec.key, lambda query: self.spec.reduce_sql(like, query))
         return f"SELECT * FROM ({rows}) WHERE {visible}"
 
@@ -220,7 +233,7 @@ class VersionedTable:
         history = self._zone(epoch).read()
         like, visible = history.drop(BATCH, COMMIT_TIME), visible or self.spec.visible
         # A batch committed since `epochs` was listed is left to the next read.
-        listed = history.where(F.col(BATCH) == _SNAPSHOT) if epochs[epoch] == [_SNAPSHOT] else history
+        listed = history.where(F.col(BATCH).isin(*_SNAPSHOTS)) if _is_snapshot_only(epochs[epoch]) else history
         return sql_over(narrow(listed), lambda table: self._query(like, table, epochs[epoch], visible))
 
     def _append(self, rows: DataFrame, commit_time: Column, batch: str) -> int | None:
@@ -234,7 +247,7 @@ class VersionedTable:
 
     def _start_epoch(self, before: Mapping[int, list[str]], rows: DataFrame, batch: str) -> None:
         start = _now()
-        dated = rows.withColumn(COMMIT_TIME, F.lit(start)) if batch == _SNAPSHOT else rows
+        dated = rows.withColumn(COMMIT_TIME, F.lit(start)) if batch in _SNAPSHOTS else rows
         self._write(dated, to_micros(start), batch)
         self.publish()
         after = self.epochs()
@@ -249,6 +262,10 @@ class VersionedTable:
         return self._zone(epoch).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
 
 
+def _is_snapshot_only(batches: Sequence[str]) -> bool:
+    return set(batches) <= set(_SNAPSHOTS)
+
+
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 

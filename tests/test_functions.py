@@ -43,7 +43,7 @@ def test_exactly_the_decimal_numbers_are_read(spark):
     grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
     numeric = [text if text and grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
     rows = frame(spark, "text string", [(text,) for text in texts])
-    read = tuples(rows.selectExpr(*numbers.select_number("text", "x"), numbers.double("text")))
+    read = tuples(rows.selectExpr(*numbers.number("text").select_as("x"), numbers.double("text")))
     assert [exact if rest is None else Decimal(repr(rest)) for exact, rest, _ in read] == [
         text and Decimal(text) for text in numeric
     ]
@@ -55,7 +55,7 @@ def test_products_and_ratios_are_exact(spark):
     pairs = [[Decimal(chance.randint(-(10**14), 10**14)).scaleb(-8) for _ in "ab"] for _ in range(300)]
     pairs += [[Decimal(a), Decimal(b)] for a, b in (("5.35", 2), ("-0.25", 2), ("1.00999999", 2), (1, 3))]
     rows = frame(spark, f"a {numbers.EXACT}, b {numbers.EXACT}", pairs).selectExpr(
-        *numbers.select_product(A, B, "product"),
+        *numbers.product(A, B).select_as("product"),
         numbers.two_places(numbers.quotient(A, B)),
         numbers.rounded_percent(A, B),
     )

@@ -136,6 +136,7 @@ def test_thousands_of_loads_take_one_write(lake):
 def test_undone_loads_stay_undone_and_can_be_sent_again(lake, things):
     table = lake.table(SPEC)
     table.merge_loads(things((1, "a", 1), (1, "bad", 2), (2, "bad", 2), (3, "worse", 3), (4, "a", 4)), "at")
+    table.fold()
     table.undo(day(2), day(3))
     assert both_ways(lake, table) == [(1, "a"), (3, "worse"), (4, "a")]
     repaired = table.epochs()
