@@ -57,7 +57,7 @@ def changes_since(table: VersionedTable, since: datetime) -> DataFrame:
     winner on either side of `since`. Neither version of the table is built, and nothing is joined.
     """
     record, is_old = F.struct(*PROVIDERS.order_by), F.col(COMMIT_TIME) <= F.lit(since)
-    winners = table.commits(since).groupBy("record_id").agg(
+    winners = table.commits().groupBy("record_id").agg(
         F.max(F.when(is_old, record)).alias("old"), F.max(F.when(~is_old, record)).alias("new")
     )
     return only_changes(winners.where("new IS NOT NULL"), list(MEASURES.values()))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarn.operators.columns import distinct_names
-from tarn.sources.csv_records import CsvFile, files_in, is_well_formed, read_lines
+from tarn.sources.csv_records import TextFile, files_in, is_well_formed, read_lines, split_records
 from tarn.storage.work import materialize_measured
 
 # RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
@@ -95,9 +95,9 @@ def read_columns(lines: DataFrame, names: Sequence[str], reserved: Sequence[str]
     return lines.mapInArrow(read, schema)
 
 
-def _parse(file: CsvFile, wanted: Sequence[str], reserved: Sequence[str]) -> Iterator[_Parsed]:
+def _parse(file: TextFile, wanted: Sequence[str], reserved: Sequence[str]) -> Iterator[_Parsed]:
     header = None
-    for records in file.records:
+    for records in split_records(file.lines):
         records = records.filter(pc.not_equal(records, ""))
         if header is None and len(records):
             # Under a header that can't be read, every record is malformed.

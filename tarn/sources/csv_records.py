@@ -12,6 +12,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from datetime import datetime
 from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +42,12 @@ _LEAVES_QUOTE_OPEN = re.compile(rf'(?:{FIELD},)*+"{_QUOTED_TEXT}')
 _CLOSES_QUOTE = re.compile(rf'{_QUOTED_TEXT}"(?:,{FIELD})*+\r?')
 
 
-class CsvFile(NamedTuple):
-    """A file and its records, without their line ends, in batches that can be read once."""
+class TextFile(NamedTuple):
+    """A file and its lines, without their line feeds, in batches that can be read once."""
 
     path: str
     modified_at: pa.Scalar
-    records: Iterator[pa.Array]
+    lines: Iterator[pa.Array]
 
 
 def read_lines(spark: SparkSession, paths: Sequence[str], since: datetime | None = None, names: str = "*") -> DataFrame:
@@ -58,7 +59,7 @@ def read_lines(spark: SparkSession, paths: Sequence[str], since: datetime | None
     return in_session(spark, lines)
 
 
-def files_in(batches: Iterable[pa.RecordBatch]) -> Iterator[CsvFile]:
+def files_in(batches: Iterable[pa.RecordBatch]) -> Iterator[TextFile]:
     """The files whose lines one task of `read_lines` delivers."""
 
     def parts() -> Iterator[pa.RecordBatch]:
@@ -67,7 +68,7 @@ def files_in(batches: Iterable[pa.RecordBatch]) -> Iterator[CsvFile]:
             yield from (batch[start:end] for start, end in zip([0, *ends], ends))
 
     for (path, modified_at), own in groupby(parts(), lambda part: (part["file_path"][0], part["modified_at"][0])):
-        yield CsvFile(path.as_py(), modified_at, split_records(part["line"] for part in own))
+        yield TextFile(unquote(path.as_py()), modified_at, (part["line"] for part in own))
 
 
 def split_records(batches: Iterable[pa.Array]) -> Iterator[pa.Array]:

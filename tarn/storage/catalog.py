@@ -33,11 +33,16 @@ def define_table(spark: SparkSession, name: str, schema: StructType, partition_b
         present = dict(spark.table(name).dtypes)
         if present.items() <= wanted.items():
             if added := [each for each in schema if each.name not in present]:
-                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({column_list(added)})")
+                spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_declared(added)})")
             return
         spark.sql(f"DROP TABLE {name}")
     layout = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))}) LOCATION {literal(path)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({column_list(schema)}) USING parquet {layout}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_declared(schema)}) USING parquet {layout}")
+
+
+def define_table_function(spark: SparkSession, name: str, parameters: str, schema: StructType, query: str) -> None:
+    """Create or replace a SQL function that gives the rows of `query`."""
+    spark.sql(f"CREATE OR REPLACE FUNCTION {name}({parameters}) RETURNS TABLE ({_declared(schema)}) RETURN {query}")
 
 
 def add_partitions(spark: SparkSession, name: str, path: str, folders: Sequence[str]) -> None:
@@ -53,6 +58,5 @@ def add_partitions(spark: SparkSession, name: str, path: str, folders: Sequence[
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(partition, folders))}")
 
 
-def column_list(fields: Iterable[StructField]) -> str:
-    """Names and types as a statement declares them."""
+def _declared(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(each.name)} {each.dataType.simpleString()}" for each in fields)

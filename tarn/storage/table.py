@@ -15,9 +15,11 @@ reads as of their time. Any number of jobs may merge at once, but none while the
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime, timezone
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,9 +27,9 @@ from pyspark.sql.types import StructType
 
 from tarn.functions.sql_text import catalog_name, column, quoted
 from tarn.functions.times import to_micros
-from tarn.operators.columns import sql_over, stack
+from tarn.operators.columns import literal_rows, sql_over, stack
 from tarn.operators.merge import latest_per_key, place_in_key, upsert_sql
-from tarn.storage.catalog import add_partitions, column_list, define_table, define_view
+from tarn.storage.catalog import add_partitions, define_table, define_table_function, define_view
 from tarn.storage.files import Files, partition_values
 from tarn.storage.zone import RECEIPT, Run, Zone
 
@@ -88,42 +90,56 @@ def _unchanged(rows: DataFrame) -> DataFrame:
     return rows
 
 
+class Epoch(NamedTuple):
+    """A stretch of a table's history: its start in microseconds, and its committed batches."""
+
+    start: int
+    batches: list[str]
+
+    @property
+    def has_snapshot(self) -> bool:
+        return not set(_SNAPSHOTS).isdisjoint(self.batches)
+
+    @property
+    def merges(self) -> int:
+        return len(self.batches) - self.has_snapshot
+
+
 class VersionedTable:
     """A table at `path`. `sql_name` gives the catalog's full name for a table, view or function."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec, sql_name: Callable[[str], str]):
         self.spark = spark
         self.spec = spec
-        self._sql_name = sql_name
         self._files = Files(spark)
         self.path = self._files.qualified(path)
+        self._view, self._table, self._function = (sql_name(spec.name + end) for end in ("", "_history", "_as_of"))
         self._layout = (spec.partition_by,) if spec.partition_by else ()
 
     def exists(self) -> bool:
-        return bool(self.epochs())
+        return bool(self.newest_epoch().batches)
 
-    def epochs(self) -> dict[int, list[str]]:
-        """The committed batches under the start of their epoch, in microseconds; oldest epoch first."""
-        found: dict[int, list[str]] = {}
-        for values in map(partition_values, self._files.glob(self.path, f"{EPOCH}=*/{BATCH}=*/{RECEIPT}*")):
-            found.setdefault(int(values[EPOCH]), []).append(values[BATCH])
-        return dict(sorted(found.items()))
+    def epochs(self) -> Iterator[Epoch]:
+        """The epochs that hold a commit, newest first. Each is listed only when it is asked for."""
+        starts = (int(partition_values(folder)[EPOCH]) for folder in self._files.glob(self.path, f"{EPOCH}=*"))
+        listed = (Epoch(start, self._zone(start).run_ids()) for start in sorted(starts, reverse=True))
+        return (epoch for epoch in listed if epoch.batches)
 
-    def history(self) -> DataFrame:
-        """Every row of the current epoch, with its `history_time` and `history_batch`."""
-        return self._zone(max(self.epochs(), default=0)).read()
+    def newest_epoch(self) -> Epoch:
+        return next(self.epochs(), Epoch(0, []))
 
-    def commits(self, since: datetime | None = None) -> DataFrame:
-        """Like `history`, with the rows that were merged in place of what folds made of them after `since`.
+    def history(self) -> DataFrame:
+        """Every row of the newest epoch, with its `history_time` and `history_batch`."""
+        return self._zone(self.newest_epoch().start).read()
 
-        This reaches back no further than the last rewrite.
-        """
+    def commits(self) -> DataFrame:
+        """Like `history`, but with the merged rows in place of what folds made of them, back to the last rewrite."""
         parts = []
-        for start, batches in reversed(self.epochs().items()):
-            if _FOLDED not in batches or (since and start < to_micros(since)):
-                return stack([self._zone(start).read(), *parts])
+        for start, batches in self.epochs():
             parts.append(self._zone(start).read().where(F.col(BATCH) != _FOLDED))
-        raise FileNotFoundError(f"{self.path} doesn't hold the table's earlier epochs.")
+            if _FOLDED not in batches:
+                return stack(parts)
+        raise FileNotFoundError(f"{self.path} doesn't hold the table's first commits.")
 
     def read(self, narrow: Transform = _unchanged) -> DataFrame:
         """The current rows.
@@ -131,19 +147,21 @@ class VersionedTable:
         `narrow` filters the history before it is reduced, so it reaches the scan. It must keep every row of the keys
         that the caller wants.
         """
-        epochs = self.epochs()
-        return self._reduced(epochs, max(epochs, default=0), narrow)
+        return self._reduced(self.newest_epoch(), narrow).where(self.spec.visible)
 
     def as_of(self, instant: datetime, narrow: Transform = _unchanged) -> DataFrame:
         """The rows as they stood at `instant`; none before the first commit."""
-        epochs, known = self.epochs(), F.col(COMMIT_TIME) <= F.lit(instant)
-        epoch = max((start for start in epochs if start <= to_micros(instant)), default=min(epochs, default=0))
-        return self._reduced(epochs, epoch, lambda rows: narrow(rows.where(known)))
+        epoch = next((epoch for epoch in self.epochs() if epoch.start <= max(0, to_micros(instant))), None)
+        if epoch is None:
+            return self.read().limit(0)
+        known = F.col(COMMIT_TIME) <= F.lit(instant)
+        return self._reduced(epoch, lambda rows: narrow(rows.where(known))).where(self.spec.visible)
 
     def count(self) -> int:
         """The number of current rows. Unless some are hidden, only the keys are read."""
-        keys = self.history().select(*map(quoted, self.spec.key)).distinct()
-        return (keys if self.spec.key and self.spec.visible == "TRUE" else self.read()).count()
+        if self.spec.key and self.spec.visible == "TRUE":
+            return self.history().select(*map(quoted, self.spec.key)).distinct().count()
+        return self.read().count()
 
     def merge(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
         """Upsert `rows` in one commit and return how many keys they hold.
@@ -157,24 +175,23 @@ class VersionedTable:
     def merge_loads(self, rows: DataFrame, load_time: str) -> None:
         """Upsert the rows of each distinct `load_time` as a commit at that time, all in one write.
 
-        That time alone decides what `as_of` and `undo` see, whenever and in whatever order the loads are merged.
+        That time alone decides what `as_of` and `undo` see of an epoch, in whatever order its loads were merged.
         """
         self._append(rows, column(load_time), uuid.uuid4().hex)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make `rows`, which must have one row per key, the whole table."""
-        self._start_epoch(self.epochs(), rows, _REWRITTEN)
+        self._start_epoch(self.newest_epoch(), rows, _REWRITTEN)
 
     def rewrite(self, transform: Transform) -> None:
         """Replace the table by `transform` of its rows, hidden ones included: to delete, rename or retype."""
-        epochs = self.epochs()
-        self._start_epoch(epochs, transform(self._reduced(epochs, max(epochs), visible="TRUE")), _REWRITTEN)
+        epoch = self.newest_epoch()
+        self._start_epoch(epoch, transform(self._reduced(epoch)), _REWRITTEN)
 
     def fold(self) -> None:
         """Reduce the history once, so that readers have only later batches left to apply."""
-        epochs = self.epochs()
-        if not _is_snapshot_only(epochs[max(epochs)]):
-            self._start_epoch(epochs, self._reduced(epochs, max(epochs), visible="TRUE"), _FOLDED)
+        if (epoch := self.newest_epoch()).merges:
+            self._start_epoch(epoch, self._reduced(epoch), _FOLDED)
 
     def delete_where(self, condition: Column) -> None:
         """Remove the matching rows. If there are none, nothing is written."""
@@ -183,98 +200,94 @@ class VersionedTable:
 
     def undo(self, start: datetime, end: datetime) -> None:
         """Take back what was committed from `start` up to `end`. Reads as of an earlier time still show it."""
-        epochs, history = self.epochs(), self.commits()
-        if any(_REWRITTEN in batches and epoch >= to_micros(start) for epoch, batches in epochs.items()):
+        if any(_REWRITTEN in epoch.batches and epoch.start >= to_micros(start) for epoch in self.epochs()):
             raise ValueError("The table was rewritten after that period began; merge corrected rows instead.")
+        epoch, commits = self.newest_epoch(), self.commits()
         within = (F.col(COMMIT_TIME) >= F.lit(start)) & (F.col(COMMIT_TIME) < F.lit(end))
-        if not history.where(within).isEmpty():
-            self._start_epoch(epochs, history.where(~within), "repair")
+        if not commits.where(within).isEmpty():
+            self._start_epoch(epoch, commits.where(~within), "repair")
 
     def publish(self) -> None:
-        """Bring the catalog's names up to date with the stored batches. A new catalog needs only this."""
-        epochs, name = self.epochs(), self._sql_name(f"{self.spec.name}_history")
-        history = self._zone(newest := max(epochs)).read()
-        define_table(self.spark, name, StructType(list(history.schema)).add(EPOCH, "long"), self._partitions, self.path)
-        registered = {"/".join(row[0].split("/")[:2]) for row in self.spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        stored = {f"{EPOCH}={epoch}/{BATCH}={batch}" for epoch, batches in epochs.items() for batch in batches}
-        folders = (self._files.glob(self.path, batch + "/*=*" * len(self._layout)) for batch in stored - registered)
-        add_partitions(self.spark, name, self.path, [folder for each in folders for folder in each])
-
-        like, visible = history.drop(BATCH, COMMIT_TIME), self.spec.visible
-        current = self._query(like, f"(SELECT * FROM {name} WHERE {EPOCH} = {newest})", epochs[newest], visible)
-        define_view(self.spark, self._sql_name(self.spec.name), current)
-        in_force = ", ".join(["0", *(f"IF(unix_micros(_instant) >= {start}, {start}, 0)" for start in epochs)])
-        earlier = f"(SELECT * FROM {name} WHERE {EPOCH} = greatest({in_force}) AND {COMMIT_TIME} <= _instant)"
-        self.spark.sql(
-            f"""CREATE OR REPLACE FUNCTION {self._sql_name(f"{self.spec.name}_as_of")}(_instant TIMESTAMP)
-                RETURNS TABLE ({column_list(like.schema)}) RETURN {self._query(like, earlier, (), visible)}"""
-        )
-
-    @property
-    def _partitions(self) -> tuple[str, ...]:
-        return (EPOCH, BATCH, *self._layout)
-
-    def _zone(self, epoch: int) -> Zone:
-        return Zone(self.spark, f"{self.path}/{EPOCH}={epoch}", self._layout, BATCH)
-
-    def _query(self, like: DataFrame, history: str, batches: Sequence[str], visible: str) -> str:
-        """SQL that reduces the relation `history`, which holds `batches`, to rows with the columns of `like`."""
+        """Bring the catalog's names up to date with all stored batches. A new catalog needs only this."""
+        newest, *_ = epochs = list(self.epochs())
+        schema = self._zone(newest.start).schema().add(EPOCH, "long")
+        like = literal_rows(self.spark, [], schema).drop(EPOCH, BATCH, COMMIT_TIME)
+        define_table(self.spark, self._table, schema, (EPOCH, BATCH, *self._layout), self.path)
+        for epoch in epochs:
+            self._register(epoch)
+
+        def shown(condition: str, epoch: Epoch | None = None) -> str:
+            history = f"(SELECT * FROM {self._table} WHERE {condition})"
+            return f"SELECT * FROM ({self._query(like, history, epoch)}) WHERE {self.spec.visible}"
+
+        in_force = ", ".join(f"IF(unix_micros(_instant) >= {start}, {start}, 0)" for start, _ in epochs)
+        earlier = shown(f"{EPOCH} = greatest(0, {in_force}) AND {COMMIT_TIME} <= _instant")
+        define_table_function(self.spark, self._function, "_instant TIMESTAMP", like.schema, earlier)
+        define_view(self.spark, self._view, shown(f"{EPOCH} = {newest.start}", newest))
+
+    def _zone(self, start: int) -> Zone:
+        return Zone(self.spark, f"{self.path}/{EPOCH}={start}", self._layout, BATCH)
+
+    def _query(self, like: DataFrame, history: str, epoch: Epoch | None) -> str:
+        """SQL that reduces the relation `history` to one row per key, with the columns of `like`."""
         rows = f"SELECT {', '.join(map(quoted, like.columns))} FROM {history}"
-        if set(_SNAPSHOTS).isdisjoint(batches):
-            rows = self.spec.reduce_sql(like, rows)
-        elif len(batches) > 1:
-            folded, later = f"{rows} WHERE {BATCH} IN {_SNAPSHOTS}", f"{rows} WHERE {BATCH} NOT IN {_SNAPSHOTS}"
-            rows = upsert_sql(folded, later, self.spec.key, lambda query: self.spec.reduce_sql(like, query))
-        return f"SELECT * FROM ({rows}) WHERE {visible}"
-
-    def _reduced(
-        self, epochs: Mapping[int, list[str]], epoch: int, narrow: Transform = _unchanged, visible: str | None = None
-    ) -> DataFrame:
-        history = self._zone(epoch).read()
-        like, visible = history.drop(BATCH, COMMIT_TIME), visible or self.spec.visible
-        # A batch committed since `epochs` was listed is left to the next read.
-        listed = history.where(F.col(BATCH).isin(*_SNAPSHOTS)) if _is_snapshot_only(epochs[epoch]) else history
-        return sql_over(narrow(listed), lambda table: self._query(like, table, epochs[epoch], visible))
+        if not (epoch and epoch.has_snapshot):
+            return self.spec.reduce_sql(like, rows)
+        snapshot, later = f"{rows} WHERE {BATCH} IN {_SNAPSHOTS}", f"{rows} WHERE {BATCH} NOT IN {_SNAPSHOTS}"
+        reduce = partial(self.spec.reduce_sql, like)
+        return upsert_sql(snapshot, later, self.spec.key, reduce) if epoch.merges else snapshot
+
+    def _reduced(self, epoch: Epoch, narrow: Transform = _unchanged) -> DataFrame:
+        history = self._zone(epoch.start).read()
+        return sql_over(narrow(history), lambda table: self._query(history.drop(BATCH, COMMIT_TIME), table, epoch))
 
     def _append(self, rows: DataFrame, commit_time: Column, batch: str) -> int | None:
-        epochs, count = self.epochs(), None
-        if not any(batch in batches for batches in epochs.values()):
-            epoch = max(epochs, default=0)
-            _check_columns(rows, self._zone(epoch).read() if epochs else rows)
-            count = self._write(rows.withColumn(COMMIT_TIME, commit_time), epoch, batch)
-        self.publish()
+        if self._files.glob(self.path, f"{EPOCH}=*/{BATCH}={batch}/{RECEIPT}*"):
+            self.publish()
+            return None
+        before = self.newest_epoch()
+        _check_columns(rows.schema, self._zone(before.start).schema() if before.batches else rows.schema)
+        count = self._write(rows.withColumn(COMMIT_TIME, commit_time), before.start, batch)
+        shown = self.spark.table(self._view).columns if self.spark.catalog.tableExists(self._view) else []
+        if before.merges and set(rows.columns) <= set(shown):
+            self._register(self.newest_epoch())
+        else:
+            self.publish()
         return count
 
-    def _start_epoch(self, before: Mapping[int, list[str]], rows: DataFrame, batch: str) -> None:
+    def _start_epoch(self, before: Epoch, rows: DataFrame, batch: str) -> None:
         start = _now()
         dated = rows.withColumn(COMMIT_TIME, F.lit(start)) if batch in _SNAPSHOTS else rows
         self._write(dated, to_micros(start), batch)
         self.publish()
-        after = self.epochs()
-        if missed := [each for epoch in before for each in after[epoch] if each not in before[epoch]]:
+        if missed := set(self._zone(before.start).run_ids()) - set(before.batches):
             raise RuntimeError(f"{missed} were merged while {self.spec.name} was rewritten; merge their rows again.")
 
-    def _write(self, rows: DataFrame, epoch: int, batch: str) -> int:
+    def _write(self, rows: DataFrame, start: int, batch: str) -> int:
         if not self._files.exists(f"{self.path}/{SPEC_FILE}"):
             self._files.write_json(f"{self.path}/{SPEC_FILE}", asdict(self.spec))
         # Rebalancing gives each partition a few full files, not a small one from every task.
         balanced = rows.hint("rebalance", *self._layout) if self._layout else rows
-        return self._zone(epoch).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
-
+        return self._zone(start).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
 
-def _is_snapshot_only(batches: Sequence[str]) -> bool:
-    return set(batches) <= set(_SNAPSHOTS)
+    def _register(self, epoch: Epoch) -> None:
+        """Add the partitions of the epoch's batches that the catalog lacks."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._table} PARTITION ({EPOCH} = {epoch.start})").collect()
+        missing = set(epoch.batches) - {partition_values(row[0])[BATCH] for row in listed}
+        patterns = (f"{EPOCH}={epoch.start}/{BATCH}={batch}{'/*=*' * len(self._layout)}" for batch in missing)
+        folders = [folder for pattern in patterns for folder in self._files.glob(self.path, pattern)]
+        add_partitions(self.spark, self._table, self.path, folders)
 
 
 def _now() -> datetime:
     return datetime.now(timezone.utc)
 
 
-def _check_columns(rows: DataFrame, history: DataFrame) -> None:
+def _check_columns(arriving: StructType, stored: StructType) -> None:
     """New columns are welcome, and null in earlier rows. A column can't change its type without a rewrite."""
-    stored = {name.lower(): data_type for name, data_type in history.dtypes}
-    for name, data_type in rows.dtypes:
-        if name.lower() in (EPOCH, BATCH, COMMIT_TIME):
+    types = {each.name.lower(): each.dataType.simpleString() for each in stored}
+    for name, data_type in ((each.name.lower(), each.dataType.simpleString()) for each in arriving):
+        if name in (EPOCH, BATCH, COMMIT_TIME):
             raise ValueError(f"Rename {name}: the table's history uses that name.")
-        if stored.get(name.lower(), data_type) != data_type:
-            raise ValueError(f"Column {name} is stored as {stored[name.lower()]}; rewrite the table first.")
+        if types.get(name, data_type) != data_type:
+            raise ValueError(f"Column {name} is stored as {types[name]}; rewrite the table first.")

@@ -85,15 +85,22 @@ class Zone:
     def read(self, run: Run | None = None) -> DataFrame:
         """The rows of one run, or of all, with the run's id and the columns of every run read."""
         receipts = self._receipts(run.id if run else "*")
+        schema = self._schema(receipts)
+        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, receipts))
+        return rows.selectExpr(*map(quoted, schema.names))
+
+    def schema(self) -> StructType:
+        """The columns that `read` gives. No data file is listed for this."""
+        return self._schema(self._receipts("*"))
+
+    def _schema(self, receipts: dict[str, str]) -> StructType:
         if not receipts:
-            raise FileNotFoundError(f"{self.path} holds nothing of {f'run {run.id}' if run else 'any run'}.")
+            raise FileNotFoundError(f"{self.path} holds no finished run of those asked for.")
         fields: dict[str, StructField] = {}
         for receipt, run_id in sorted({receipt: run_id for run_id, receipt in receipts.items()}.items()):
             for each in StructType.fromJson(self._files.read_json(f"{self.folder(run_id)}/{receipt}")["schema"]):
                 fields.setdefault(each.name.lower(), each)
-        schema = StructType([*fields.values(), StructField(self.id_column, StringType())])
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, receipts))
-        return rows.selectExpr(*map(quoted, schema.names))
+        return StructType([*fields.values(), StructField(self.id_column, StringType())])
 
     def _receipts(self, run_pattern: str) -> dict[str, str]:
         found = self._files.glob(self.path, f"{self.id_column}={run_pattern}/{RECEIPT}*")

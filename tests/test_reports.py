@@ -153,9 +153,9 @@ def test_purging_again_changes_nothing(lake, odd):
     trail = lake.table(audit.AUDIT_TRAIL)
     trail.merge(audit.trail_rows(odd("quality_audit")))
     audit.purge_expired(trail, day(25))
-    purged = trail.epochs()
+    purged = trail.newest_epoch()
     audit.purge_expired(trail, day(25))
-    assert len(purged) == 2 and trail.epochs() == purged
+    assert purged.has_snapshot and trail.newest_epoch() == purged
     assert trail.read().agg(F.min("ttl_timestamp")).first()[0] >= day(25).timestamp()
 
 

@@ -163,7 +163,9 @@ def test_replicated_files_are_split_into_numbered_records(lake):
     ]
 
 
-def test_dropped_files_give_good_and_bad_lines(lake):
+@pytest.mark.parametrize("lines_at_once", ["1", "3", "10000"])
+def test_dropped_files_give_good_and_bad_lines(lake, settings, lines_at_once):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": lines_at_once})
     put_file(f"{lake.root}/raw/clinic/a.csv", "\ufeff\r\n ID ,x,X\r\n1,first,last\r\n2,first,\r\n3\r\n")
     put_file(f"{lake.root}/raw/lab/b.json", '{"Id": 4, "x": 1.50, "y": null}\n[]')
     put_file(f"{lake.root}/raw/lab/c.tmp", "id\n5")

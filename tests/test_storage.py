@@ -86,11 +86,11 @@ def test_a_failed_merge_leaves_no_trace_and_a_repeated_one_counts_once(lake, thi
     table = lake.table(SPEC)
     assert table.merge(things((1, "a", 1)), once=("job", "run")) == 1
     table.fold()
-    before = table.epochs()
+    before = table.newest_epoch()
     with pytest.raises(Exception, match="broken"):
         table.merge(things((1, "b", 2), (2, "b", 2)).where("IF(id = 2, raise_error('broken'), TRUE)"))
     assert table.merge(things((1, "c", 2)), once=("job", "run")) is None
-    assert (table.epochs(), both_ways(lake, table)) == (before, [(1, "a")])
+    assert (table.newest_epoch(), both_ways(lake, table)) == (before, [(1, "a")])
 
 
 def test_loads_are_read_as_of_their_own_time_also_after_later_merges(lake, things):
@@ -139,9 +139,9 @@ def test_undone_loads_stay_undone_and_can_be_sent_again(lake, things):
     table.fold()
     table.undo(day(2), day(3))
     assert both_ways(lake, table) == [(1, "a"), (3, "worse"), (4, "a")]
-    repaired = table.epochs()
+    repaired = table.newest_epoch()
     table.undo(day(2), day(3))
-    assert table.epochs() == repaired
+    assert table.newest_epoch() == repaired
 
     table.merge_loads(things((2, "fixed", 2)), "at")
     table.undo(day(3), day(4))
