@@ -83,7 +83,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    return packing_layout(read_table(spark, data_dir, "documents"))
+    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,3 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def is_held_out() -> Column:
     """Whether a document is in the third that is kept for judging the language model."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
-def packing_layout(documents: DataFrame) -> DataFrame:
-    """The packed pieces of `documents`. A CRC-32 stands in for each piece's ids, so that these aren't shuffled."""
-    pieces = cut_pieces(documents, tokenizer_path(PACKING_TOKENIZER))
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
