@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 
 from tarn.llm.language_id import keep_identified, train_language_model
 from tarn.llm.mixing import cycled_weights, mix_sources
+from tarn.llm.packing import cut_pieces, pack_pieces
 from tarn.llm.pii import redact, train_detector
-from tarn.llm.queries import SOURCE_WEIGHTS, is_held_out, packing_layout
+from tarn.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, is_held_out
 from tarn.llm.simhash import drop_near_duplicates
+from tarn.llm.tokenizer_files import tokenizer_path
 from tarn.sources.tables import read_table
 from tarn.storage.work import materialize
 
+# A task holds one shard of pieces with their ids, which is at most 32 MiB.
+SHARD_PIECES = 4096
+
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without a letter, null texts included, and those in which no language holds half the letters."""
@@ -41,8 +46,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every copy in a sequence of 2,048 tokens."""
-    return packing_layout(docs)
+    """Place every piece of every copy, with its token `ids` and their checksum, in a sequence of 2,048 tokens."""
+    pieces = cut_pieces(docs, tokenizer_path(PACKING_TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")), shard_pieces=SHARD_PIECES)
 
 
 STAGES = [
@@ -55,7 +61,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the `documents` table of a folder through all stages, and return the packed pieces."""
+    """Take the `documents` table of a folder through all stages, and return the packed pieces.
+
+    `tarn.llm.packing.assemble_sequences` joins them into one row per training sequence.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
