@@ -19,13 +19,13 @@ def sample_excerpts(documents: DataFrame, per_label: int, chars: int) -> pa.Tabl
     """From rows of (`id`, `label`, `text`), at most `per_label` excerpts of at most `chars` characters per label.
 
     Documents are drawn by a hash of their id, and so is the excerpt's place in the text; the sample doesn't
-    depend on partitioning. The draw is settled on ids alone, so only the chosen texts are shuffled.
+    depend on partitioning. A first pass over the ids sets each label's rate, so few texts more than those
+    chosen are shuffled, however many tasks there are.
     """
-    drawn = documents.withColumn("draw", F.xxhash64("id"))
-    by_label = Window.partitionBy("label")
-    first = drawn.select("label", "draw", F.row_number().over(by_label.orderBy("draw")).alias("place"))
-    cutoffs = first.where(F.col("place") <= per_label).groupBy("label").agg(F.max("draw").alias("cutoff"))
-    chosen = join_lookup(drawn, materialize(cutoffs, "sample"), ["label"], "inner").where("draw <= cutoff")
+    rate = (2 * per_label + 20) / F.approx_count_distinct("draw")
+    drawn, by_label = documents.withColumn("draw", F.xxhash64("id")), Window.partitionBy("label")
+    rates = materialize(drawn.groupBy("label").agg(rate.alias("rate")), "sample")
+    chosen = join_lookup(drawn, rates, ["label"], "inner").where(uniform(F.col("draw")) < F.col("rate"))
     start = f"1 + pmod(draw, greatest(1, length(text) - {chars - 1}))"
     return (
         chosen.selectExpr("label", "draw", f"coalesce(substring(text, int({start}), {chars}), '') AS text")
