@@ -18,7 +18,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import column
 from tarn.llm.batches import map_texts, owners_of, places_in, ranges, run_sums, split_words, starts_of
