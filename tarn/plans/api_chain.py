@@ -6,16 +6,16 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarn.functions.keys import year_in_path
-from tarn.operators.columns import counts_side_by_side, literal_rows, with_missing_columns
+from tarn.operators.columns import counts_side_by_side, literal_rows
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
 from tarn.sources.csv_files import read_with_headers
-from tarn.sources.providers import API, IDS, MEASURES, PROVIDERS, RECORD_COLUMNS, with_record_id
+from tarn.sources.providers import API, PROVIDERS, RAW_COLUMNS, RECORD_COLUMNS, with_record_id
 from tarn.storage.lake import Lake
 from tarn.storage.zone import Run
 
@@ -42,21 +42,24 @@ class CheckResult:
 
 def stage(lake: Lake, run: Run, rows: DataFrame | None = None, paths: Sequence[str] | None = None) -> int:
     """Append the raw zone, the files in `paths`, or `rows` that are already in the staged layout; return how many."""
-    zone = lake.staged(API)
-    count = (zone.counts(run) or zone.append(_read_raw(lake, run, paths) if rows is None else rows, run))["rows"]
+    count = (_stage_files(lake, run, paths) if rows is None else lake.staged(API).append(rows, run))["rows"]
     log.info("Run %s staged %d API records.", run.id, count)
     return count
 
 
-def _read_raw(lake: Lake, run: Run, paths: Sequence[str] | None) -> DataFrame:
-    """All columns of the raw files, the year from the path, a key and a load time. Malformed records are set aside."""
-    added = ("year", "record_id", "ingestion_timestamp", "run_id")
-    rows, malformed = read_with_headers(lake.spark, lake.raw_paths(API) if paths is None else paths, added, run.since)
-    year = F.expr(year_in_path("source_path"))
-    if refused := lake.rejected(API).append(malformed.withColumn("year", year), run)["rows"]:
+def _stage_files(lake: Lake, run: Run, paths: Sequence[str] | None) -> dict:
+    """Stage all values of raw files with the year from the path, a key and a load time; set malformed records aside."""
+    records = read_with_headers(lake.spark, lake.raw_paths(API) if paths is None else paths, RAW_COLUMNS, run.since)
+    records = records.withColumn("year", F.expr(year_in_path("source_path")))
+    seen, is_restart = Observation(), lake.staged(API).counts(run) is not None
+    good = records.observe(seen, F.count("malformed").alias("malformed")).where("malformed IS NULL").drop("malformed")
+    counts = lake.staged(API).append(with_record_id(good).withColumn("ingestion_timestamp", F.lit(run.at)), run)
+    # The files are read a second time only if they may hold such records.
+    is_malformed = F.col("malformed").isNotNull() & F.lit(is_restart or seen.get["malformed"] > 0)
+    rejected = records.where(is_malformed).selectExpr("source_path", "malformed AS record_text", "year")
+    if refused := lake.rejected(API).append(rejected, run)["rows"]:
         log.warning("Run %s set %d malformed API records aside.", run.id, refused)
-    dated = with_missing_columns(rows, (*IDS, *MEASURES.values())).withColumn("year", year)
-    return with_record_id(dated).withColumn("ingestion_timestamp", F.lit(run.at))
+    return counts
 
 
 def quarantine_rows(staged: DataFrame) -> DataFrame:

@@ -17,8 +17,7 @@ from tarn.functions.sql_text import literal
 from tarn.operators.columns import computed_once
 from tarn.operators.lookup import join_lookup
 from tarn.operators.sizes import shuffle_width, spread
-from tarn.sources.csv_files import WRITE_OPTIONS, read_columns
-from tarn.sources.csv_records import read_lines
+from tarn.sources.csv_files import WRITE_OPTIONS, read_with_headers
 from tarn.sources.providers import API_FIELDS
 from tarn.storage.files import Files
 from tarn.storage.work import materialize
@@ -133,9 +132,9 @@ def land_pages(pages: DataFrame, folder: str, complete_only: bool = False) -> No
 
 
 def read_landed(spark: SparkSession, folder: str, keys: Sequence[str] = API_FIELDS) -> DataFrame:
-    """The records that `land_pages` wrote: their fetch, and a lower-case text column for each of `keys`."""
+    """The records that `land_pages` wrote: their fetch, a lower-case text column per key, and `other_fields`."""
     names = ["dataset_id", "fetched_at", *(key.lower() for key in keys)]
-    rows = read_columns(read_lines(spark, Files(spark).existing(folder)), names)
+    rows = read_with_headers(spark, Files(spark).existing(folder), names)
     year = F.expr("substring_index(substring_index(source_path, '/year=', -1), '/', 1)")
     fetch = F.col("dataset_id").cast("bigint"), year.cast("int"), F.col("fetched_at").cast("timestamp")
-    return rows.withColumns(dict(zip(FETCH, fetch))).drop("source_path")
+    return rows.withColumns(dict(zip(FETCH, fetch))).drop("source_path", "malformed")

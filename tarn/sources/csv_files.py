@@ -6,21 +6,20 @@ or reorders some. Here the task that reads a file reads its header too, so any m
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Iterable, Iterator, Sequence
+import re
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime
-from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import csv as arrow_csv
+from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from tarn.functions.csv_text import FIELD
 from tarn.operators.columns import distinct_names
 from tarn.sources.csv_records import TextFile, files_in, is_well_formed, read_lines, split_records
-from tarn.storage.work import materialize_measured
 
 # RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
 DIALECT = {
@@ -42,96 +41,81 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {**DIALECT, "multiLine": "true"}
 
-
-class CsvContents(NamedTuple):
-    """The `rows` of some files, and their `malformed` records as `source_path` and `record_text`."""
-
-    rows: DataFrame
-    malformed: DataFrame
-
-
-class _Parsed(NamedTuple):
-    header: list[str]
-    rows: pa.Table
-    malformed: list[str]
+_TEXT_MAP = pa.map_(pa.string(), pa.string())
 
 
 def read_with_headers(
-    spark: SparkSession, paths: Sequence[str], reserved: Sequence[str] = (), since: datetime | None = None
-) -> CsvContents:
-    """The CSV files in or under `paths` as text, with all their columns in lower case and their `source_path`.
-
-    Empty fields are null, and so are the columns that a file lacks. A column named like an earlier one or one in
-    `reserved` gets a number appended. A record is malformed if its quoting is broken, or if it has more or fewer
-    fields than its header. A first pass finds those, and the distinct column names.
-    """
-
-    def look_over(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layout = pa.schema(dict.fromkeys(("name", "source_path", "record_text"), pa.string()))
-        names: set[str] = set()
-        for file in files_in(batches):
-            for parsed in _parse(file, (), reserved):
-                names.update(parsed.header)
-                found = [{"source_path": file.path, "record_text": text} for text in parsed.malformed]
-                yield pa.RecordBatch.from_pylist(found, layout)
-        yield pa.RecordBatch.from_pylist([{"name": name} for name in names], layout)
-
-    lines = read_lines(spark, paths, since)
-    findings = lines.mapInArrow(look_over, "name string, source_path string, record_text string")
-    findings, measured = materialize_measured(findings, "csv-findings", F.collect_set("name").alias("names"))
-    malformed = findings.where("name IS NULL").drop("name")
-    return CsvContents(read_columns(lines, sorted(measured["names"]), reserved), malformed)
+    spark: SparkSession, paths: Sequence[str], names: Sequence[str], since: datetime | None = None
+) -> DataFrame:
+    """One row per record of the CSV files in or under `paths`, with its `source_path`.
 
+    Header names are trimmed and read in lower case, and a repeated one gets a number appended. Those in `names`
+    are text columns, null where a field is empty or a file lacks them. All other values are kept in the map
+    `other_fields`, so that no file, however wide, changes the layout of the others.
 
-def read_columns(lines: DataFrame, names: Sequence[str], reserved: Sequence[str] = ()) -> DataFrame:
-    """Only the columns `names` of the well-formed records in `read_lines`, and `source_path`. Takes one pass."""
-    schema = StructType([StructField(name, StringType()) for name in (*names, "source_path")])
+    A record whose quoting is broken, or that has more or fewer fields than its header, has only its text, as
+    `malformed`.
+    """
+    layout = pa.schema({**dict.fromkeys([*names, "malformed", "source_path"], pa.string()), "other_fields": _TEXT_MAP})
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for file in files_in(batches):
-            for _, rows, _ in _parse(file, names, reserved):
-                yield from rows.append_column("source_path", pa.repeat(file.path, rows.num_rows)).to_batches()
+            for columns in _parse(file, names):
+                size = len(next(iter(columns.values())))
+                columns["source_path"] = pa.repeat(file.path, size)
+                filled = [columns.get(each.name, pa.nulls(size, each.type)) for each in layout]
+                yield pa.record_batch(filled, schema=layout)
 
-    return lines.mapInArrow(read, schema)
+    return read_lines(spark, paths, since).mapInArrow(read, from_arrow_schema(layout))
 
 
-def _parse(file: TextFile, wanted: Sequence[str], reserved: Sequence[str]) -> Iterator[_Parsed]:
+def _parse(file: TextFile, names: Sequence[str]) -> Iterator[dict[str, pa.Array]]:
+    """Batch by batch, the columns of the well-formed records, and the others as `malformed`."""
     header = None
     for records in split_records(file.lines):
         records = records.filter(pc.not_equal(records, ""))
         if header is None and len(records):
-            # Under a header that can't be read, every record is malformed.
-            fields = next(csv.reader(records[:1].to_pylist())) if is_well_formed(records[:1]).true_count else []
-            header = distinct_names([name.strip().lower() for name in fields], ("source_path", *reserved))
+            header = _names_in(records[0].as_py()) if is_well_formed(records[:1]).true_count else []
             records = records[bool(header) :]
-        if header:
-            yield _split_fields(records, header, wanted)
-        else:
-            yield _Parsed([], pa.schema(dict.fromkeys(wanted, pa.string())).empty_table(), records.to_pylist())
+        if not header:
+            yield {"malformed": records}
+            continue
+        well_formed = is_well_formed(records)
+        fields, misfits = _split_fields(records.filter(well_formed), header)
+        yield {"malformed": pa.concat_arrays([records.filter(pc.invert(well_formed)), misfits])}
+        size = len(fields[header[0]])
+        known = {name: fields.pop(name) for name in names if name in fields}
+        yield known | {"other_fields": _as_maps(fields, size)}
+
 
+def _names_in(header: str) -> list[str]:
+    fields = re.findall(f",({FIELD})", f",{header}")
+    names = (field[1:-1].replace('""', '"') if field.startswith('"') else field for field in fields)
+    return distinct_names(name.strip().lower() for name in names)
 
-def _split_fields(records: pa.Array, header: list[str], wanted: Sequence[str]) -> _Parsed:
-    well_formed = is_well_formed(records)
-    malformed, kept = records.filter(pc.invert(well_formed)).to_pylist(), records.filter(well_formed)
 
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        malformed.append(row.text)
+def _split_fields(records: pa.Array, header: list[str]) -> tuple[dict[str, pa.Array], pa.Array]:
+    """The columns of the well-formed `records` that have as many fields as `header`, and the text of the others."""
+    misfits = []
+
+    def set_aside(row: csv.InvalidRow) -> str:
+        misfits.append(row.text)
         return "skip"
 
     # The empty line in front keeps a first field from being taken for a byte-order mark.
-    text = b"\n" + pc.binary_join(pa.ListArray.from_arrays([0, len(kept)], kept), "\n")[0].as_buffer()
-    columns = list(wanted or header[:1])
-    rows = arrow_csv.read_csv(
+    text = b"\n" + pc.binary_join(pa.ListArray.from_arrays([0, len(records)], records), "\n")[0].as_buffer()
+    rows = csv.read_csv(
         pa.py_buffer(text),
-        arrow_csv.ReadOptions(column_names=header, use_threads=False, block_size=len(text) + 1),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
-        arrow_csv.ConvertOptions(
-            column_types=dict.fromkeys(columns, pa.string()),
-            include_columns=columns,
-            include_missing_columns=True,
-            null_values=[""],
-            strings_can_be_null=True,
-            check_utf8=False,
-        ),
+        csv.ReadOptions(column_names=header, use_threads=False, block_size=len(text) + 1),
+        csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        csv.ConvertOptions(column_types=dict.fromkeys(header, pa.string()), null_values=[""], strings_can_be_null=True),
     )
-    return _Parsed(header, rows, malformed)
+    return {name: column.combine_chunks() for name, column in zip(header, rows.columns)}, pa.array(misfits, pa.string())
+
+
+def _as_maps(columns: Mapping[str, pa.Array], size: int) -> pa.Array:
+    """For each of `size` rows, its values that aren't null under their columns' names."""
+    by_column = pa.concat_arrays([pa.array([], pa.string()), *columns.values()])
+    rows, places = np.nonzero(by_column.is_valid().to_numpy(zero_copy_only=False).reshape(len(columns), size).T)
+    names, values = pa.array(list(columns), pa.string()).take(places), by_column.take(places * size + rows)
+    return pa.MapArray.from_arrays(np.searchsorted(rows, np.arange(size + 1)), names, values)

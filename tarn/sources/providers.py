@@ -43,6 +43,10 @@ TEXT_COLUMNS = (
     *MEASURES.values(),
 )
 
+# The columns of raw files that are staged as columns. Any others are kept in the map `other_fields`; name one here
+# to give it a column from the next run on.
+RAW_COLUMNS = (*TEXT_COLUMNS, "dataset_id", "fetched_at")
+
 # What identifies and values a record, without its descriptions.
 RECORD_COLUMNS = ("record_id", *BUSINESS_KEY, *MEASURES.values(), "ingestion_timestamp")
 

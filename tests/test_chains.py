@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from dataclasses import replace
 from datetime import date
@@ -18,7 +19,7 @@ from tarn.sources.replica import DATABASE
 from tarn.sources.uploads import UPLOADS
 from tarn.storage.lake import Source
 from tarn.storage.zone import Run
-from tests.support import day, frame, local, providers, put_file, rows_of
+from tests.support import PAGES, day, frame, local, providers, put_file, rows_of
 
 HEADER = ",".join(API_FIELDS)
 GOOD, BAD = "A,F,1,2,30,20,10", "A,F,9,2,30,20,10"
@@ -95,6 +96,16 @@ def test_similar_source_tables_get_different_views():
     assert names[0] == "rds_a_b_c" and len(set(names)) == len(tables)
 
 
+def test_a_very_wide_data_set_keeps_its_values_and_holds_up_no_other(lake):
+    record = dict(zip(API_FIELDS, f"1,{GOOD}".split(",")))
+    records = {2020: record, 2021: record | {f"Key{number}": str(number) for number in range(10_001)}}
+    pages = [(1, year, day(1), 0, 2, 200, json.dumps([each])) for year, each in records.items()]
+    assert flows.run_daily(lake, frame(lake.spark, PAGES, pages))[0].error is None
+    curated = lake.spark.table(lake.name(PROVIDERS.name))
+    kept = curated.selectExpr("year", "size(other_fields)", "other_fields['key10000']")
+    assert rows_of(kept) == [(2020, 0, None), (2021, 10_001, "10000")]
+
+
 def test_nothing_is_processed_if_landing_fails(lake):
     put_file(f"{lake.raw(DATABASE)}/crm/notes/LOAD1.csv", "x\n")
     with pytest.raises(AnalysisException):

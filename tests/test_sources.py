@@ -17,6 +17,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from tarn.functions.csv_text import FIELD
 from tarn.plans.full_load import Landing, export_tables, extract_database
@@ -28,9 +29,7 @@ from tarn.sources.jdbc import Database, SourceTable
 from tarn.sources.replica import read_records
 from tarn.sources.uploads import bad_lines, good_lines, parse_lines, read_uploads
 from tests.odd_tables import TEXTS
-from tests.support import assert_same, day, frame, local, put_file, rows_of
-
-PAGES = "dataset_id bigint, year int, fetched_at timestamp, page_no int, page_size int, http_status int, body string"
+from tests.support import PAGES, assert_same, day, frame, local, put_file, rows_of
 
 
 def page(dataset_id, fetch_day, *npis, page_no=0, status=200, **other_keys):
@@ -41,27 +40,28 @@ def page(dataset_id, fetch_day, *npis, page_no=0, status=200, **other_keys):
 def test_each_csv_file_is_read_by_its_own_header(lake):
     folder = f"{lake.root}/files"
     put_file(f"{folder}/a.csv", 'A,b\n1," two\nlines"\n')
-    put_file(f"{folder}/deep [1]/b.csv", "\ufeff B ,a,Year\r\n3,4,5\r\n")
+    put_file(f"{folder}/deep [1]/b.csv", "\ufeff B ,a,Year,A\r\n3,4,5,6\r\n7,8,,")
     put_file(f"{folder}/c.csv.gz", gzip.compress(b'b,a\n6,""'))
     put_file(f"{folder}/empty.csv", "")
-    rows = read_with_headers(lake.spark, [folder], reserved=["year"]).rows
-    wanted = [(None, "6", None), ("1", " two\nlines", None), ("4", "3", "5")]
-    assert rows_of(rows.select("a", "b", "year_2")) == wanted
+    rows = read_with_headers(lake.spark, [folder], ["a", "b"])
+    wanted = [(None, "6", []), ("1", " two\nlines", []), ("4", "3", [("year", "5"), ("a_2", "6")]), ("8", "7", [])]
+    assert rows_of(rows.select("a", "b", "other_fields")) == wanted
 
 
 def test_parts_of_one_write_may_be_empty_or_differ_in_their_columns(lake):
     for number, content in enumerate(["", "a,b\n1,2\n", "c,b,a\n5,4,3\n", "a,b\n"]):
         put_file(f"{lake.root}/files/part-0000{number}-{uuid.UUID(int=7)}-c000.csv", content)
-    rows = read_with_headers(lake.spark, [f"{lake.root}/files"]).rows
-    assert rows_of(rows.drop("source_path")) == [("1", "2", None), ("3", "4", "5")]
+    rows = read_with_headers(lake.spark, [f"{lake.root}/files"], ["a", "b", "c"])
+    assert rows_of(rows.select("a", "b", "c")) == [("1", "2", None), ("3", "4", "5")]
 
 
 def test_mixed_line_ends_lose_nothing_and_malformed_records_are_kept_apart(lake):
     put_file(f"{lake.root}/files/a.csv", 'a,b\r\n1,x\n2,"y\r"\r\n3,"\r\n\n"\n\n4,z,surplus\n5\n6,"open\n7,w\r\n8,"v"')
     put_file(f"{lake.root}/files/b.csv", 'a,"b\n9,x\n')
-    rows, malformed = read_with_headers(lake.spark, [f"{lake.root}/files"])
+    records = read_with_headers(lake.spark, [f"{lake.root}/files"], ["a", "b"])
+    rows, malformed = records.where("malformed IS NULL"), records.select("malformed").dropna()
     assert rows_of(rows.select("a", "b")) == [("1", "x"), ("2", "y\r"), ("3", "\r\n\n"), ("7", "w"), ("8", "v")]
-    assert rows_of(malformed.select("record_text")) == [("4,z,surplus",), ("5",), ('6,"open',), ("9,x",), ('a,"b',)]
+    assert rows_of(malformed) == [("4,z,surplus",), ("5",), ('6,"open',), ("9,x",), ('a,"b',)]
 
 
 def test_a_large_file_is_streamed_through_one_task(lake, settings):
@@ -88,7 +88,7 @@ def test_a_fetch_replaces_only_its_own_data_set(lake):
     second = [page(1, 2, "new", Other="y"), page(2, 2, "lost", status=503), page(3, 2)]
     for _ in range(2):
         land_pages(frame(spark, PAGES, second), folder)
-    assert rows_of(read_landed(spark, folder, ["Rndrng_NPI", "Extra", "Other"]).drop("year")) == [
+    assert rows_of(read_landed(spark, folder, ["Rndrng_NPI", "Extra", "Other"]).drop("year", "other_fields")) == [
         (1, day(2), "new", None, "y"),
         (2, day(1), ' "kept"\n', "x", None),
         (3, day(1), "kept", None, None),
@@ -218,9 +218,19 @@ def test_a_database_is_extracted_as_of_one_moment(lake, embedded_database):
     assert sizes == {"CRM/PEOPLE": 3, "CRM/UNUSED": 0, "BILLING/NOTES": 3}
 
 
+def test_readers_share_a_table_evenly_despite_a_hot_column_and_outlying_values(spark, embedded_database):
+    number = "CASE id WHEN 0 THEN NULL WHEN 1 THEN -9e15 WHEN 2 THEN 9e15 ELSE id END"
+    source = spark.range(900, numPartitions=1).selectExpr("int(id = 0) AS hot", f"bigint({number}) AS number")
+    source.write.jdbc(embedded_database, "crm.visits")
+    with Database(spark, embedded_database, connections=4).frozen() as tables:
+        assert_same(tables["CRM/VISITS"], source)
+        sizes = [size for _, size in rows_of(tables["CRM/VISITS"].groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 4 and max(sizes) <= 1.5 * 900 / 4
+
+
 def test_postgresql_readers_share_a_snapshot_instead_of_locking():
     statement = Mock()
     statement.executeQuery.return_value = Mock(next=Mock(side_effect=[True, False]), getString=lambda place: "03-1B-1")
-    options = Database(None, "jdbc:postgresql:source").hold_moment(statement, [SourceTable("a/b", "a.b", None)])
+    options = Database(None, "jdbc:postgresql:source").hold_moment(statement, [SourceTable("a/b", "a.b")])
     assert options["sessionInitStatement"].endswith("SET TRANSACTION SNAPSHOT '03-1B-1'")
     statement.execute.assert_called_once_with("SET TRANSACTION ISOLATION LEVEL REPEATABLE READ")

@@ -18,7 +18,7 @@ from tarn.sources.registry import registered_columns
 from tarn.sources.replica import DATABASE, invalid_records, valid_records
 from tarn.sources.uploads import UPLOADS
 from tarn.streaming import batches, monitor, providers, raw_zone, replication, uploads
-from tests.support import assert_same, day, expected, frame, put_file, rows_of
+from tests.support import PAGES, assert_same, day, expected, frame, put_file, rows_of
 
 
 @pytest.fixture
@@ -112,11 +112,10 @@ def test_new_api_files_are_curated_once_and_a_bad_batch_blocks_no_other(lake):
 
 
 def test_landing_one_data_set_does_not_stage_another_again(lake):
-    layout = "dataset_id long, year int, fetched_at timestamp, page_no int, page_size int, http_status int, body string"
     for number in (1, 2):
         # A page that is made up for the test.
         page = (number, 2020, day(number), 0, 2, 200, f'[{{"Rndrng_NPI": "{number}"}}]')
-        land_pages(frame(lake.spark, layout, [page]), lake.raw(API))
+        land_pages(frame(lake.spark, PAGES, [page]), lake.raw(API))
         raw_zone.follow_api_files(lake).awaitTermination()
     assert rows_of(lake.staged(API).read().select("rndrng_npi")) == [("1",), ("2",)]
 
