@@ -8,6 +8,7 @@ later pieces find one that they fill exactly. Pieces are dealt evenly into shard
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
@@ -31,7 +32,12 @@ SHARD_PIECES = 16384
 CACHED_WORDS = 600_000
 
 # Encoded whole and word by word, this shows whether a tokenizer looks across white space.
-_PROBE = " Two  words,\tit's\n\n3.5 naïve\x0b\x0c\r\nend. "
+_PROBE = " Two  words,\tit's\n\n3.5 naïve ÉTÉ?! Größe; camelCase:\x0b\x0c\r\nend. "
+
+# The letters of Latin-1, and the marks that commonly follow a word.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_MARKS = ".,;:!?"
+_PLAIN_WORD = re.compile(f"([{_LETTERS}]++)([{_MARKS}]*+)")
 
 
 def cut_pieces(
@@ -135,8 +141,10 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = self._each([_PROBE]) == [b"".join(self._each(_PROBE.split()))]
+        self._model = self._tokenizer.model
+        self._spelling = {ord(character): self._prepared(character) for character in _LETTERS + _MARKS}
         self._known: dict[str, bytes] = {}
+        self._by_word = self._each([_PROBE]) == [b"".join(self._cached(_PROBE.split()))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and how many each has."""
@@ -152,9 +160,23 @@ class _Encoder:
     def _cached(self, words: list[str]) -> list[bytes]:
         if len(self._known) > CACHED_WORDS:
             self._known.clear()
-        new = [word for word in words if word not in self._known]
-        self._known.update(zip(new, self._each(new)))
-        return [self._known[word] for word in words]
+        return [self._known.get(word) or self._learn(word) for word in words]
+
+    def _learn(self, word: str) -> bytes:
+        # Normalizing and splitting take two thirds of a tokenizer's time, and are known in advance for a plain word.
+        if plain := _PLAIN_WORD.fullmatch(word):
+            parts = (part.translate(self._spelling) for part in plain.groups() if part)
+            ids = array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
+        else:
+            (ids,) = self._each([word])
+        self._known[word] = ids
+        return ids
+
+    def _prepared(self, text: str) -> str:
+        """`text` as the tokenizer's model gets it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer is not None else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter is not None else text
 
     def _each(self, texts: list[str]) -> list[bytes]:
         return [
