@@ -33,6 +33,8 @@ from tarn.storage.work import materialize
 
 # The share of a page's running text that its main part holds.
 MAIN_SHARE = 2 / 3
+# The share of a host's pages that a text must be on to be the template's own wording.
+WORDING_SHARE = 0.6
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _TOKENIZED = pa.schema({"host": pa.string(), "codes": _LONGS, "prose": _INTS, "token": _LONGS, "count": _INTS})
@@ -139,12 +141,13 @@ def _equivalence_classes(tokenized: DataFrame, options: Deduction) -> DataFrame:
     )
     sizes = materialize(tokenized.groupBy("host").agg(F.count("*").alias("pages")), "hosts")
     frequent = join_lookup(materialize(vectors, "vectors"), sizes, ["host"])
-    # A text is the template's only if it comes and goes with the element around it. A passage that many articles
-    # quote has a vector of its own.
+    # A text is the template's only if most pages have it, and it comes and goes with the element around it. That
+    # spares an article with many copies, and a passage that many articles quote.
+    needed = F.when(F.expr(f"token & {KIND_MASK} = {TEXT}"), WORDING_SHARE).otherwise(options.min_share)
     elements = F.collect_set(F.expr(f"IF(token & {KIND_MASK} = {TEXT}, NULL, token >> {ELEMENT_SHIFT})"))
     anchored = F.expr(f"filter(tokens, token -> array_contains(elements, token >> {ELEMENT_SHIFT}))")
     return (
-        frequent.where(F.col("support") >= options.min_share * F.col("pages"))
+        frequent.where(F.col("support") >= needed * F.col("pages"))
         .groupBy("host", "vector", "support")
         .agg(F.collect_list("token").alias("tokens"), elements.alias("elements"))
         .where("size(elements) > 0")

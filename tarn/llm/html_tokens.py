@@ -63,14 +63,15 @@ class Role(NamedTuple):
     """What all elements with one path have in common.
 
     `block` names the nearest element that isn't inline. `article` is the code of the nearest article or main
-    element, or 0. `furniture`, `link` and `headline` hold for everything inside such an element.
+    element, or 0. `furniture` is the code of the nearest element labelled as a menu, advert or the like, -1 inside
+    one that is so by its tag, and else 0. `link` and `headline` hold for everything inside such an element.
     """
 
     code: int
     name: str
     block: str
     article: int
-    furniture: bool
+    furniture: int
     link: bool
     headline: bool
 
@@ -93,7 +94,7 @@ class PageReader:
     """Tokenizes pages, remembering the roles that it has met."""
 
     def __init__(self):
-        self._roles: dict[tuple[int, bool, str, str], Role] = {}
+        self._roles: dict[tuple[int, int, str, str], Role] = {}
 
     def tokens(self, markup: str | None) -> list[Token]:
         """The tokens of a whole page. Scripts, styles and comments give none, and character references are decoded."""
@@ -109,7 +110,7 @@ class PageReader:
                 page.add_text(text)
         while len(page.open) > 1:
             page.close()
-        return page.tokens
+        return _with_article_freed(page.tokens)
 
     def _add_tag(self, page: _Page, slash: str, name: str, attributes: str) -> None:
         if name == "br":
@@ -133,7 +134,7 @@ class _Page:
 
     def __init__(self):
         self.tokens: list[Token] = []
-        self.open = [Role(0, "", "", 0, False, False, False)]
+        self.open = [Role(0, "", "", 0, 0, False, False)]
         self._open_names: Counter[str] = Counter()
         self._block, self._space = 0, ""
 
@@ -165,6 +166,18 @@ class _Page:
         self._space = ""
 
 
+def _with_article_freed(tokens: list[Token]) -> list[Token]:
+    """Ignore a label such as 'sidebar-left' or 'comments-open' that would hide the only article with a headline."""
+    headed = [token.role for token in tokens if token.role.headline and token.role.article]
+    if not headed or any(role.furniture <= 0 for role in headed):
+        return tokens
+    hidden = (headed[0].article, headed[0].furniture)
+    return [
+        Token(code, role._replace(furniture=0) if (role.article, role.furniture) == hidden else role, *rest)
+        for code, role, *rest in tokens
+    ]
+
+
 def _decoded(text: str) -> str:
     if "&" not in text:
         return text
@@ -182,13 +195,14 @@ def _role(parent: Role, name: str, attributes: str) -> Role:
     phrases = (re.split("[^a-z]+", label) for label in labels if name != "main")
     labelled = any(words[0] not in _DESCRIBING and _FURNITURE_WORDS.intersection(words) for words in phrases)
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    inherited = parent.furniture and name != "main"
+    inherited = 0 if name == "main" else parent.furniture
+    by_tag = inherited < 0 or hidden or name in _FURNITURE or (name == "header" and not parent.article)
     return Role(
         code,
         name,
         block=parent.block if name in _INLINE else name,
         article=code if name in ("article", "main") else parent.article,
-        furniture=inherited or labelled or hidden or name in _FURNITURE or (name == "header" and not parent.article),
+        furniture=-1 if by_tag else code if labelled else inherited,
         link=parent.link or name == "a",
         headline=parent.headline or name == "h1",
     )

@@ -61,6 +61,7 @@ def test_pages_without_a_template_are_judged_alone(spark):
             "Title\n\nThe text of the page."
         ),
         "<div>" * 20_000 + "deep" + "<p>long" * 20_000: "\n\n".join(["deep", *["long"] * 20_000]),
+        "<div class=sidebar-left><article><h1>Head</h1>Body<p class=share>Share</article>Side</div>": "Head\n\nBody",
         "just text": "just text",
         "<p>cut <a href='": "cut",
         f"<body>{furniture}</body>": "",
@@ -78,6 +79,12 @@ def test_a_host_with_only_copies_keeps_their_text(spark):
     assert {text for _, text, _ in found} == {"Same\n\nThe same text."}
 
 
+def test_an_article_with_many_copies_is_not_taken_for_the_template(spark):
+    bodies = ["<p>Copied.</p><blockquote>Quoted.</blockquote>"] * 5 + [f"<p>Text {number}." for number in range(10)]
+    found = extracted(spark, [(0, "https://copies.test/", f"<article>{body}</article>") for body in bodies])
+    assert found[:5] == [(0, "Copied.\n\nQuoted.", True)] * 5
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []) == []
 
