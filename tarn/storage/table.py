@@ -232,7 +232,7 @@ class VersionedTable:
         """SQL that reduces the relation `history` to one row per key, with the columns of `like`."""
         rows = f"SELECT {', '.join(map(quoted, like.columns))} FROM {history}"
         if not (epoch and epoch.has_snapshot):
-            return self.spec.reduce_sql(like, rows)
+            return self.spec.reduce_sql(like, rows) if self.spec.key else rows
         snapshot, later = f"{rows} WHERE {BATCH} IN {_SNAPSHOTS}", f"{rows} WHERE {BATCH} NOT IN {_SNAPSHOTS}"
         reduce = partial(self.spec.reduce_sql, like)
         return upsert_sql(snapshot, later, self.spec.key, reduce) if epoch.merges else snapshot
