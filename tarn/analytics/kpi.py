@@ -1,12 +1,14 @@
 """The thirteen KPI views over a provider table.
 
 Each view is Spark SQL, so the same text serves as a query on a DataFrame and as a catalog view that
-follows its table. All of them pick from one list of exact totals and round last; Catalyst drops the
-totals that a view doesn't use, so it scans and parses only the columns it needs.
+follows its table. All of them pick from one list of exact totals and round last. A view names only the
+totals that it uses, so it scans and parses only the columns it needs.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,20 +42,31 @@ _TOTALS = {
     **{f"{name}_present": f"count({name})" for name in (PROVIDER, PROCEDURE, *MEASURES.values())},
 }
 _SUMMED = (*MEASURES, *(f"{name}_amount" for name in AMOUNTS))
+_SUMS = [item for name in _SUMMED for item in Number.named(name).sum.select_as(f"{name}_sum")]
 
 # Stands for the provider table in the SQL of a view.
 _SOURCE = "<source>"
 
 
-def _totals(*by: str, where: str = "TRUE") -> str:
-    """All totals per group. Rows without an id belong to no group, but a null year is a year."""
+def _needed(items: Sequence[str], sql: str) -> list[str]:
+    """The select items whose names `sql` mentions, and the earlier ones that those rely on."""
+    words, needed = set(re.findall(r"\w+", sql)), []
+    for item in reversed(items):
+        if item.split()[-1] in words:
+            words.update(re.findall(r"\w+", item))
+            needed.insert(0, item)
+    return needed
+
+
+def _totals(*by: str, used_in: str, where: str = "TRUE") -> str:
+    """The totals per group that some SQL needs. Rows without an id belong to no group, but a null year is a year."""
     keep = " AND ".join([where, *(f"{name} IS NOT NULL" for name in by if name != "year")])
-    measures = ", ".join((*MEASURES.values(), *TYPED_MEASURES))
-    typed = f"SELECT rndrng_npi AS {PROVIDER}, hcpcs_cd AS {PROCEDURE}, year, {measures}"
-    weighted = f"SELECT *, {', '.join(WEIGHTED_AMOUNTS)} FROM ({typed} FROM {_SOURCE}) WHERE {keep}"
-    sums = (item for name in _SUMMED for item in Number.named(name).sum.select_as(f"{name}_sum"))
-    totals = ", ".join([*by, *sums, *(f"{total} AS {name}" for name, total in _TOTALS.items())])
-    return f"SELECT {totals} FROM ({weighted}) {'GROUP BY ' + ', '.join(by) if by else ''}"
+    totals = ", ".join([*by, *_needed([*_SUMS, *(f"{total} AS {name}" for name, total in _TOTALS.items())], used_in)])
+    weighted = ", ".join(["*", *_needed(WEIGHTED_AMOUNTS, totals)])
+    measures = ", ".join([*MEASURES.values(), *_needed(TYPED_MEASURES, f"{totals} {weighted}")])
+    typed = f"SELECT rndrng_npi AS {PROVIDER}, hcpcs_cd AS {PROCEDURE}, year, {measures} FROM {_SOURCE}"
+    grouping = f"GROUP BY {', '.join(by)}" if by else ""
+    return f"SELECT {totals} FROM (SELECT {weighted} FROM ({typed}) WHERE {keep}) {grouping}"
 
 
 def _view(rows: str, keys: tuple[str, ...], order: str | None, **columns: str) -> str:
@@ -62,11 +75,12 @@ def _view(rows: str, keys: tuple[str, ...], order: str | None, **columns: str) -
 
 
 def _grouped(*by: str, where: str = "TRUE", order: str | None = None, **columns: str) -> str:
-    return _view(_totals(*by, where=where), by, order, **columns)
+    return _view(_totals(*by, used_in=" ".join(columns.values()), where=where), by, order, **columns)
 
 
 def _ranked(by: str, value: Number, beside: str, order: str, **columns: str) -> str:
-    totals = f"SELECT {by}, {', '.join(value)}, {beside} AS beside FROM ({_totals(by)})"
+    items = f"{by}, {', '.join(value)}, {beside} AS beside"
+    totals = f"SELECT {items} FROM ({_totals(by, used_in=items)})"
     return _view(percent_rank_sql(totals, value, by, "beside"), (by,), order, **columns)
 
 

@@ -65,17 +65,20 @@ def double(text: str) -> str:
     return f"nullif(nullif({parsed}, double('Infinity')), double('-Infinity'))"
 
 
-def number(text: str) -> Number:
-    """The decimal number in `text`, unrounded."""
-    real = f"try_cast({text} AS DOUBLE)"
-    narrowed = f"try_cast({real} AS {EXACT})"
-    is_plain = f"{text} RLIKE r'{_PLAIN}'"
-    is_number = f"{text} RLIKE r'{NUMBER_CHARACTERS}' AND abs({real}) < double('Infinity')"
-    # Nearly all values are plain, and are never parsed as doubles.
-    exact = f"""CASE WHEN {is_plain} THEN try_cast({text} AS {EXACT})
-                     WHEN {is_number} THEN IF({narrowed} = {real}, {narrowed}, 0) END"""
-    rest = f"CASE WHEN {is_plain} THEN NULL WHEN {is_number} AND NOT {narrowed} <=> {real} THEN {real} END"
-    return Number(exact, rest)
+def select_number(text: str, name: str) -> tuple[str, ...]:
+    """Select items that read the decimal number in `text`, unrounded, as `Number.named(name)`.
+
+    Nearly all values are plain, and go straight to a decimal. A helper column holds any other as a double, or NaN if
+    it isn't a number. Naming it keeps the generated code small enough for the JVM to compile.
+    """
+    real = f"_{name}_real"
+    parsed = f"IF({text} RLIKE r'{NUMBER_CHARACTERS}', try_cast({text} AS DOUBLE), NULL)"
+    unusual = f"IF({text} RLIKE r'{_PLAIN}', NULL, coalesce({parsed}, double('NaN')))"
+    is_finite, narrowed = f"abs({real}) < double('Infinity')", f"try_cast({real} AS {EXACT})"
+    exact = f"""CASE WHEN {real} IS NULL THEN try_cast({text} AS {EXACT})
+                     WHEN {is_finite} THEN IF({narrowed} = {real}, {narrowed}, 0) END"""
+    rest = f"IF({is_finite} AND NOT {narrowed} <=> {real}, {real}, NULL)"
+    return f"{unusual} AS {real}", *Number(exact, rest).select_as(name)
 
 
 def product(left: Number, right: Number) -> Number:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.keys import record_key
-from tarn.functions.numbers import Number, number, product
+from tarn.functions.numbers import Number, product, select_number
 from tarn.storage.lake import Source
 from tarn.storage.table import TableSpec
 
@@ -61,7 +61,7 @@ PROVIDERS = TableSpec(
 
 # Select lists that type a provider table, then weight its amounts by the number of services.
 AMOUNTS = ("submitted", "allowed", "paid")
-TYPED_MEASURES = tuple(item for name, text in MEASURES.items() for item in number(text).select_as(name))
+TYPED_MEASURES = tuple(item for name, text in MEASURES.items() for item in select_number(text, name))
 WEIGHTED_AMOUNTS = tuple(
     item
     for name in AMOUNTS

@@ -43,7 +43,7 @@ def test_exactly_the_decimal_numbers_are_read(spark):
     grammar = re.compile(r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *")
     numeric = [text if text and grammar.fullmatch(text) and math.isfinite(float(text)) else None for text in texts]
     rows = frame(spark, "text string", [(text,) for text in texts])
-    read = tuples(rows.selectExpr(*numbers.number("text").select_as("x"), numbers.double("text")))
+    read = tuples(rows.selectExpr(*numbers.select_number("text", "x"), numbers.double("text")).drop("_x_real"))
     assert [exact if rest is None else Decimal(repr(rest)) for exact, rest, _ in read] == [
         text and Decimal(text) for text in numeric
     ]

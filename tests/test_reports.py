@@ -36,12 +36,15 @@ VIEW_ORDERS = {
 
 
 @pytest.mark.parametrize(("view", "order"), VIEW_ORDERS.items())
-def test_a_view_is_ordered_and_scans_its_table_once(odd, view, order):
+def test_a_view_is_ordered_and_scans_its_table_once_in_compiled_code(odd, view, order):
     rows = kpi.kpi(view, odd("provider_services"))
     keys = [(key[1:], "ascending" if key[0] == "+" else "descending") for key in order.split()]
     result = rows.toArrow()
     assert tuples(result) == tuples(result.sort_by(keys))
     assert final_plan(rows).count("FileScan") == 1
+    # The JVM only interprets a method of over 8,000 bytes.
+    generated = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", generated))) < 8000
 
 
 def test_a_view_reads_only_the_columns_it_needs(odd):
