@@ -2,17 +2,31 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+Batches = Iterable[pa.RecordBatch]
 
 CHUNK_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a chunk at a time, unless the session has chosen a size.
+
+    By default a batch takes 64 MiB, which both the executor and its Python worker then hold several times over.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, CHUNK_BYTES)
+
 
 def starts_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some runs begins when they are laid end to end."""
@@ -67,17 +81,26 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return words if filled.all() else words.filter(filled), counts
 
 
-def chunks(batches: Iterable[pa.RecordBatch], budget: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `budget` bytes of `text`. A text is never cut."""
-    for batch in batches:
-        for part in slices(byte_lengths(batch["text"]), budget):
-            yield batch[part]
-
-
 def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column, returns: str, budget: int = CHUNK_BYTES) -> Column:
     """A column of type `returns` that `compute` fills from about `budget` bytes of whole texts at a time."""
 
     def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[part]) for part in slices(byte_lengths(texts), budget)])
+        results = [compute(texts[part]) for part in slices(byte_lengths(texts), budget)]
+        pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(results)
 
+    use_small_batches(SparkSession.active())
     return F.arrow_udf(in_chunks, returns)(text.cast("string"))
+
+
+def map_chunks(rows: DataFrame, compute: Callable[[Batches], Batches], returns: StructType | str) -> DataFrame:
+    """`mapInArrow`, with batches of about `CHUNK_BYTES` of the column `text`. A text is never cut."""
+    use_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: compute(_chunks(batches)), returns)
+
+
+def _chunks(batches: Batches) -> Batches:
+    for batch in batches:
+        for part in slices(byte_lengths(batch["text"]), CHUNK_BYTES):
+            yield batch[part]
+            pa.default_memory_pool().release_unused()

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarn.functions.sql_text import column
-from tarn.llm.batches import chunks
+from tarn.llm.batches import map_chunks
 from tarn.llm.html_tokens import CONTAINER, ELEMENT_SHIFT, KIND_MASK, TEXT, PageReader, Token, closing
 from tarn.llm.urls import host_of
 from tarn.operators.lookup import join_lookup
@@ -64,7 +64,7 @@ def deduce_templates(pages: DataFrame, options: Deduction = Deduction()) -> Data
     nested, or 0. `holds_main` marks the start tags of the elements that usually hold the main text.
     """
     with_host = _named(pages, options).where("host != ''").select("host", "text")
-    tokenized = with_host.mapInArrow(_tokenize, from_arrow_schema(_TOKENIZED))
+    tokenized = map_chunks(with_host, _tokenize, from_arrow_schema(_TOKENIZED))
     tokenized = materialize(tokenized.withColumn("page", F.monotonically_increasing_id()), "tokens")
     classes = materialize(_equivalence_classes(tokenized, options), "classes")
     return (
@@ -93,7 +93,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, options: Deduction
         F.collect_list(F.expr("IF(holds_main, token, NULL)")).alias("holders"),
     )
     with_template = join_lookup(_named(pages, options), materialize(by_host, "templates"), ["host"])
-    return with_template.mapInArrow(_extract, "page_id long, url string, text string, by_template boolean")
+    return map_chunks(with_template, _extract, "page_id long, url string, text string, by_template boolean")
 
 
 def nested_classes(codes: Sequence[int], class_of: Mapping[int, int]) -> Iterator[tuple[int, int, tuple[int, ...]]]:
@@ -164,7 +164,7 @@ def _prose(tokens: Iterable[Token]) -> list[int]:
 
 def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
-    for batch in chunks(batches):
+    for batch in batches:
         rows = []
         for host, markup in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
             tokens = reader.tokens(markup)
@@ -212,7 +212,7 @@ def _count_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
-    for batch in chunks(batches):
+    for batch in batches:
         pages = zip(*(batch[name].to_pylist() for name in ("text", "wording", "holders")))
         found = [
             _main_text(reader.tokens(page), set(wording or ()), set(holders or ())) for page, wording, holders in pages

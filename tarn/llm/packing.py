@@ -16,20 +16,21 @@ from itertools import batched
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from tokenizers import Tokenizer
 
 from tarn.functions.sql_text import column
-from tarn.llm.batches import byte_lengths, chunks, joined, owners_of, places_in, run_sums, split_words
+from tarn.llm.batches import byte_lengths, joined, map_chunks, owners_of, places_in, run_sums, split_words
 from tarn.llm.tokenizer_files import broadcast_file
 from tarn.operators.sizes import shuffle_width
 from tarn.storage.work import materialize_measured
 
 CAPACITY = 2048
 SHARD_PIECES = 16384
-CACHED_WORDS = 600_000
+CACHE_BYTES = 16 << 20
 
 # Encoded whole and word by word, this shows whether a tokenizer looks across white space.
 _PROBE = " Two  words,\tit's\n\n3.5 naïve ÉTÉ?! Größe; camelCase:\x0b\x0c\r\nend. "
@@ -58,12 +59,12 @@ def cut_pieces(
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _Encoder(definition.value)
-        for batch in chunks(batches):
+        for batch in batches:
             ids, counts = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, np.cumsum(counts), separator), counts + 1, capacity)
 
     texts = documents.select(column(id_column).cast("long").alias("doc_id"), column(text).cast("string").alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_chunks(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int = SHARD_PIECES) -> DataFrame:
@@ -143,34 +144,38 @@ class _Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spelling = {ord(character): self._prepared(character) for character in _LETTERS + _MARKS}
-        self._known: dict[str, bytes] = {}
-        self._by_word = self._each([_PROBE]) == [b"".join(self._cached(_PROBE.split()))]
+        self._known_words, self._known_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._by_word = self._each([_PROBE]) == [b"".join(map(self._ids_of, _PROBE.split()))]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `texts` end to end, and how many each has."""
         if self._by_word:
             words, counts = split_words(texts)
             distinct = words.dictionary_encode()
-            encoded = pa.array(self._cached(distinct.dictionary.to_pylist()), pa.binary()).take(distinct.indices)
+            encoded = self._cached(distinct.dictionary.cast(pa.string())).take(distinct.indices)
         else:
             counts = np.ones(len(texts), np.int64)
             encoded = pa.array(self._each(texts.fill_null("").to_pylist()), pa.binary())
         return np.frombuffer(joined(encoded, b"").as_buffer(), np.uint32), run_sums(byte_lengths(encoded), counts) // 4
 
-    def _cached(self, words: list[str]) -> list[bytes]:
-        if len(self._known) > CACHED_WORDS:
-            self._known.clear()
-        return [self._known.get(word) or self._learn(word) for word in words]
-
-    def _learn(self, word: str) -> bytes:
+    def _cached(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The cache is two Arrow arrays, a fifth the size of a dictionary."""
+        places = pc.index_in(self._known_words, words)
+        sources = np.full(len(words), -1)
+        sources[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+        new = words.filter(sources < 0)
+        sources[sources < 0] = len(self._known_words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._known_ids, pa.array(map(self._ids_of, new.to_pylist()), pa.binary())])
+        if self._known_words.nbytes + new.nbytes + ids.nbytes <= CACHE_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([self._known_words, new]), ids
+        return ids.take(sources)
+
+    def _ids_of(self, word: str) -> bytes:
         # Normalizing and splitting take two thirds of a tokenizer's time, and are known in advance for a plain word.
-        if plain := _PLAIN_WORD.fullmatch(word):
-            parts = (part.translate(self._spelling) for part in plain.groups() if part)
-            ids = array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
-        else:
-            (ids,) = self._each([word])
-        self._known[word] = ids
-        return ids
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return self._each([word])[0]
+        parts = (part.translate(self._spelling) for part in plain.groups() if part)
+        return array("I", [token.id for part in parts for token in self._model.tokenize(part)]).tobytes()
 
     def _prepared(self, text: str) -> str:
         """`text` as the tokenizer's model gets it."""

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from tarn.functions.sql_text import column
-from tarn.llm.batches import byte_lengths, chunks, joined, owners_of, slices, starts_of
+from tarn.llm.batches import byte_lengths, joined, map_chunks, owners_of, slices, starts_of
 from tarn.llm.tokenizer_files import broadcast_file
 from tarn.storage.work import materialize
 
@@ -55,7 +55,7 @@ def count_tokens(
     )
     common = _with_pieces(_commonest(texts.select("text"), broadcast_bytes), model).toArrow()
     summed_on_read = partial(_frequencies, common=documents.sparkSession.sparkContext.broadcast(common))
-    frequencies = materialize(texts.mapInArrow(summed_on_read, _FREQUENCIES), "frequencies")
+    frequencies = materialize(map_chunks(texts, summed_on_read, _FREQUENCIES), "frequencies")
 
     rare = frequencies.select("row", F.inline("rare"))
     rare_tokens = (
@@ -117,11 +117,11 @@ def _commonest(texts: DataFrame, budget: int) -> DataFrame:
     """The pre-tokens that recur in the most chunks of texts, as many as fit into `budget` bytes."""
 
     def recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
+        for batch in batches:
             counted = pa.RecordBatch.from_struct_array(split_pretokens(batch["text"])[0].value_counts())
             yield counted.filter(pc.greater(counted["counts"], 1)).rename_columns(["pretoken", "n"])
 
-    counts = texts.mapInArrow(recurring, "pretoken string, n long").groupBy("pretoken")
+    counts = map_chunks(texts, recurring, "pretoken string, n long").groupBy("pretoken")
     banded = materialize(counts.agg(F.floor(8 * F.log2(F.sum("n"))).alias("band")), "vocabulary")
     # Under 512 bands. An entry takes its text, an offset and a count.
     bands = banded.groupBy("band").agg(F.sum(F.octet_length("pretoken") + 12)).collect()
@@ -137,7 +137,7 @@ def _commonest(texts: DataFrame, budget: int) -> DataFrame:
 def _frequencies(batches: Iterable[pa.RecordBatch], common: Broadcast[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Per text, the tokens of its common pre-tokens, and the frequencies of its other pre-tokens."""
     known, known_pieces = (each.combine_chunks() for each in common.value.columns)
-    for batch in chunks(batches):
+    for batch in batches:
         pretokens, counts = split_pretokens(batch["text"])
         distinct = pretokens.dictionary_encode()
         pairs, frequencies = np.unique(owners_of(counts) << 32 | distinct.indices.to_numpy(), return_counts=True)
