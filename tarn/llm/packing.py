@@ -30,6 +30,7 @@ from tarn.storage.work import materialize_measured
 
 CAPACITY = 2048
 SHARD_PIECES = 16384
+SHARDS_PER_TASK = 16
 CACHE_BYTES = 16 << 20
 
 # Encoded whole and word by word, this shows whether a tokenizer looks across white space.
@@ -88,10 +89,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, shard_pieces: int =
         first = shard["shard"][0].as_py() << 32
         return rows.append_column("sequence_id", pa.array(first + sequences)).append_column("offset", pa.array(offsets))
 
-    dealt = stored.select("piece", F.pmod("draw", F.lit(shards)).alias("shard"))
+    dealt = stored.select("piece", F.pmod("draw", F.lit(shards)).cast("int").alias("shard"))
     schema = StructType([*pieces.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    tasks = max(shuffle_width(dealt), shards // 64)
-    return dealt.repartition(tasks, "shard").groupBy("shard").applyInArrow(pack, schema)
+    tasks = min(shards, max(shuffle_width(dealt), shards // SHARDS_PER_TASK))
+    return dealt.repartitionById(tasks, "shard").groupBy("shard").applyInArrow(pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
