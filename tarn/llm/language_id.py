@@ -89,13 +89,14 @@ def train_language_model(
 def fit(texts: pa.Array, labels: list[str], training: Training = Training()) -> LanguageModel:
     """Maximise the conditional likelihood of chains spliced from `texts`."""
     words, counts = split_words(texts)
-    spellings = spell(words)
-    lettered = spellings.letters > 0
+    distinct = words.dictionary_encode()
+    spellings, codes = spell(distinct.dictionary), distinct.indices.to_numpy()
+    lettered = spellings.letters[codes] > 0
     words, counts = words.filter(lettered), run_sums(lettered.astype(np.int64), counts)
     labels, counts = [label for label, count in zip(labels, counts) if count], counts[counts > 0]
     languages = tuple(sorted(set(labels))) or (UNDETERMINED,)
     gold = np.repeat(np.array([languages.index(label) for label in labels], np.int64), counts)
-    lexicon = build_lexicon(spellings.hashes()[lettered], gold, len(languages))
+    lexicon = build_lexicon(spellings.hashes()[codes[lettered]], gold, len(languages))
 
     weights = np.zeros((1 << FEATURE_BITS, len(languages)), np.float32)
     transitions = np.zeros((len(languages), len(languages)), np.float32)
