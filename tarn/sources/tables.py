@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.operators.sizes import spread
+
 
 def table_path(data_dir: str, name: str) -> str:
     """The file or folder that holds table `name`."""
@@ -13,3 +15,13 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Table `name` of the folder `data_dir`."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table`, for rows that cost far more to process than to move.
+
+    A small table whose files would leave most cores idle is dealt over them. Any other is read as it lies.
+    """
+    table = read_table(spark, data_dir, name)
+    dealt = spread(table)
+    return table if dealt is table or 2 * len(table.inputFiles()) > spark.sparkContext.defaultParallelism else dealt

@@ -20,6 +20,7 @@ from tarn.operators.merge import changed_rows, latest_per_key, upsert_sql
 from tarn.operators.ranking import exact_quantiles, percent_rank_sql
 from tarn.operators.sequence import with_previous, with_streak
 from tarn.operators.sizes import spread
+from tarn.sources.tables import read_spread
 from tarn.storage.table import TableSpec
 from tarn.storage.work import materialize
 from tests.support import assert_same, final_plan, frame, rows_of, tuples
@@ -90,6 +91,15 @@ def test_only_small_inputs_are_spread(spark):
     assert spread(small).select(F.spark_partition_id()).distinct().count() == 8
 
 
+@pytest.mark.parametrize(("files", "is_shuffled"), [(1, True), (8, False)])
+def test_a_table_is_spread_only_if_its_files_are_too_few(spark, tmp_path, files, is_shuffled):
+    rows = spark.range(40_000, numPartitions=files).selectExpr("xxhash64(id) AS value")
+    rows.write.parquet(f"{tmp_path}/values.parquet")
+    read = read_spread(spark, str(tmp_path), "values")
+    assert ("Exchange" in final_plan(read)) == is_shuffled
+    assert_same(read, rows)
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3000])
 def test_banded_percent_rank_equals_the_window_function(spark, count):
     value = "CASE id % 6 WHEN 0 THEN 7 WHEN 1 THEN NULL WHEN 2 THEN 7 WHEN 3 THEN 7 + id / 1e7 ELSE hash(id) END"
