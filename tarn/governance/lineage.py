@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.graph import shortest_distances
+from tarn.operators.graph import origins_reaching, shortest_distances
 from tarn.operators.merge import latest_per_key
 from tarn.plans.db_chain import REPLICATED
 from tarn.sources.replica import record_id
@@ -42,35 +42,28 @@ def links(runs: DataFrame) -> DataFrame:
     )
 
 
-def _reached(starts: DataFrame, runs: DataFrame) -> DataFrame:
-    """(origin, dataset, hops) for all that `starts` (origin, dataset) lead to, themselves at 0 hops."""
-    distances = shortest_distances(starts.selectExpr("origin", f"'{_DATASET}' || dataset AS node"), links(runs))
-    return distances.where(F.col("node").startswith(_DATASET)).selectExpr(
-        "origin", f"substr(node, {len(_DATASET) + 1}) AS dataset", "distance AS hops"
-    )
+def _datasets(reached: DataFrame) -> DataFrame:
+    """The rows whose `node` is a data set, with its name as `dataset`."""
+    named = reached.withColumn("dataset", F.substr("node", F.lit(len(_DATASET) + 1)))
+    return named.where(F.col("node").startswith(_DATASET))
 
 
 def downstream(runs: DataFrame, source_prefix: str = "raw/") -> DataFrame:
     """Every data set that each source feeds, with the fewest runs between them as `hops`."""
     read = runs.where("run_state = 'SUCCEEDED'").select(F.explode("inputs").alias("dataset"))
-    sources = read.where(F.col("dataset").startswith(source_prefix)).withColumn("origin", F.col("dataset"))
-    return _reached(sources, runs).where("hops > 0").withColumnRenamed("origin", "source")
+    sources = read.where(F.col("dataset").startswith(source_prefix))
+    starts = sources.selectExpr("dataset AS origin", f"'{_DATASET}' || dataset AS node")
+    reached = _datasets(shortest_distances(starts, links(runs))).where("distance > 0")
+    return reached.selectExpr("origin AS source", "dataset", "distance AS hops")
 
 
 def stale_datasets(runs: DataFrame) -> DataFrame:
     """The data sets that are out of date because the last finished run of a job upstream failed."""
     finished = runs.where("run_state != 'RUNNING'").select("job_name", "started_at", "run_id", "run_state", "outputs")
     broken = latest_per_key(finished, ["job_name"], ["started_at", "run_id"]).where("run_state != 'SUCCEEDED'")
-    # Jobs with the same outputs spoil the same data sets, so they are followed together.
-    alike = broken.groupBy(F.expr("array_sort(array_distinct(array_compact(outputs))) AS outputs")).agg(
-        F.count("*").alias("jobs"), F.min("started_at").alias("failed_at")
-    )
-    starts = alike.selectExpr("struct(sha2(to_json(outputs), 256) AS id, jobs, failed_at) AS origin", "outputs")
-    return _reached(starts.withColumn("dataset", F.explode("outputs")), runs).groupBy("dataset").agg(
-        F.min("hops").alias("hops"),
-        F.sum("origin.jobs").alias("broken_jobs"),
-        F.min("origin.failed_at").alias("first_failed_at"),
-    )
+    nodes = f"transform(array_compact(outputs), name -> '{_DATASET}' || name) AS nodes"
+    reached = _datasets(origins_reaching(broken.selectExpr(nodes, "started_at AS label"), links(runs)))
+    return reached.selectExpr("dataset", "distance AS hops", "origins AS broken_jobs", "label AS first_failed_at")
 
 
 def raw_file_usage(replicated: DataFrame) -> DataFrame:

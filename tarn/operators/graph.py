@@ -1,4 +1,4 @@
-"""Shortest distances in a directed graph, by repeated joins."""
+"""Shortest distances and reach in a directed graph, by repeated joins."""
 
 from __future__ import annotations
 
@@ -42,3 +42,51 @@ def shortest_distances(starts: DataFrame, edges: DataFrame) -> DataFrame:
         steps.append(f"{folder}/{len(steps)}")
     found = reader.parquet(*steps).where("improved")
     return found.groupBy("origin", "node").agg(F.min("distance").alias("distance"))
+
+
+def origins_reaching(starts: DataFrame, edges: DataFrame) -> DataFrame:
+    """Per reachable `node`: how many `origins` reach it, their least `distance`, and the least of their `label`s.
+
+    Each row of `starts` is one origin, with an array of the `nodes` where it starts and a `label` that may be null.
+    Origins travel together as bitmaps of 32,768, so a hub that thousands reach passes one row along each edge, and no
+    pairs of origins and nodes are formed. Edges, cycles and stored steps are as in `shortest_distances`.
+    """
+    edges = materialize(edges, "edges")
+    # Stored, so that a repeated task can't give an origin a second number.
+    numbered = materialize(starts.withColumn("number", F.monotonically_increasing_id() + 1), "origins")
+    step = (
+        numbered.selectExpr("bitmap_bucket_number(number) AS bucket", "number", "label", "explode(nodes) AS node")
+        .groupBy("bucket", "node")
+        .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(number)) AS members"), F.min("label").alias("label"))
+        .selectExpr("*", "0 AS distance", "bitmap_count(members) AS origins", "TRUE AS improved")
+    )
+    folder, reader = work_folder(starts.sparkSession, "reach"), starts.sparkSession.read.schema(step.schema)
+    steps = [f"{folder}/0"]
+    while write_parquet(step, steps[-1], metrics=[F.count_if("improved").alias("improved")])["improved"]:
+        known = reader.parquet(steps[-1])
+        frontier = known.where("improved")
+        # Bitmaps are far larger in memory than stored, so they are never broadcast. Adaptive execution splits a hub.
+        followed = frontier.join(edges.hint("broadcast" if fits_broadcast(edges) else "merge"), "node")
+        offered = followed.selectExpr("bucket", "target AS node", "members", "label", "distance + length AS offered")
+        step = (
+            offered.unionByName(known, allowMissingColumns=True)
+            .groupBy("bucket", "node")
+            .agg(
+                F.expr("bitmap_or_agg(members) AS members"),
+                *(F.min(name).alias(name) for name in ("label", "offered", "distance", "origins")),
+            )
+            .selectExpr(
+                "bucket",
+                "node",
+                "members",
+                "label",
+                "least(offered, distance) AS distance",
+                "bitmap_count(members) AS origins",
+                "NOT (least(offered, distance) <=> distance AND bitmap_count(members) <=> origins) AS improved",
+            )
+        )
+        steps.append(f"{folder}/{len(steps)}")
+    least = [F.min(name).alias(name) for name in ("distance", "label")]
+    found = reader.parquet(*steps).where("improved").groupBy("bucket", "node")
+    per_bucket = found.agg(F.max("origins").alias("origins"), *least)
+    return per_bucket.groupBy("node").agg(F.sum("origins").alias("origins"), *least)

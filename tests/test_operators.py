@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.numbers import Number
 from tarn.operators.columns import distinct_names
-from tarn.operators.graph import shortest_distances
+from tarn.operators.graph import origins_reaching, shortest_distances
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import changed_rows, latest_per_key, upsert_sql
 from tarn.operators.ranking import exact_quantiles, percent_rank_sql
@@ -159,5 +159,23 @@ def test_a_finished_origin_is_not_carried_through_later_steps(spark):
     assert rows_of(spark.read.parquet(*later_steps).select("origin").distinct()) == [(1,)]
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_each_origin_counts_once_however_many_ways_and_cycles_lead_to_a_node(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    edges = [(1, 2, 1), (1, 3, 5), (2, 3, 1), (3, 4, 0), (4, 2, 1), (8, 9, 1)]
+    starts = frame(spark, "nodes array<int>, label int", [([1, 1], 7), ([4, 5], 9), ([6], None), ([], 0), (None, 0)])
+    found = origins_reaching(starts, frame(spark, "node int, target int, length int", edges))
+    assert rows_of(found) == [(1, 1, 0, 7), (2, 2, 1, 7), (3, 2, 2, 7), (4, 2, 0, 7), (5, 1, 0, 9), (6, 1, 0, None)]
+
+
+def test_many_origins_pass_a_hub_without_becoming_pairs(spark):
+    origins, leaves = 40_000, 500
+    starts = spark.range(1, origins + 1, numPartitions=1).selectExpr("array(-1 - id % 50) AS nodes", "id AS label")
+    edges = [(-1 - feeder, 0, 1) for feeder in range(50)] + [(0, 1 + leaf, 1) for leaf in range(leaves)]
+    found = origins_reaching(starts, frame(spark, "node long, target long, length int", edges))
+    assert rows_of(found.where("node > 0")) == [(1 + leaf, origins, 2, 1) for leaf in range(leaves)]
+    assert spark.read.parquet(*found.inputFiles()).count() < 6 * leaves
+
+
 def test_names_are_made_distinct_whatever_their_case():
     assert distinct_names(["a", "A", "", "Year", "a_2"], ["year"]) == ["a", "A_2", "_2", "Year_2", "a_2_2"]
