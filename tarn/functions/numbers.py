@@ -129,14 +129,15 @@ def rounded_percent(part: Number, total: Number) -> str:
     return two_places(quotient(part, total, 100))
 
 
-def magnitude_band(value: str) -> str:
+def magnitude_band(value: str, splits: int = 1) -> str:
     """A band number that never falls as `value` rises; nulls get the highest one.
 
     Bands are a thousandth of the value wide, so all amounts under 10^20 share 92,000 and all doubles 1.5 million.
     That bound lets ranks and quantiles be found band by band instead of in one sorted partition.
+    With `splits`, bands are that many times narrower.
     """
-    real = f"CAST({value} AS DOUBLE)"
-    return f"coalesce(try_cast(signum({real}) * least(log1p(abs({real})), 710) * 1000 AS INT), 1000000)"
+    real, steps = f"CAST({value} AS DOUBLE)", 1000 * splits
+    return f"coalesce(try_cast(signum({real}) * least(log1p(abs({real})), 710) * {steps} AS BIGINT), {1000 * steps})"
 
 
 def tier(value: str, floors: dict[float, str], otherwise: str) -> str:

@@ -16,6 +16,7 @@ from tarn.operators.lookup import join_lookup
 from tarn.storage.work import materialize
 
 TIE_SPLITS = 1024
+SLOTS_PER_BAND = 10_000
 
 
 def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -> str:
@@ -23,9 +24,10 @@ def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -
 
     This is `percent_rank() OVER (ORDER BY value)` in a form that scales and can still be a view. The
     only unpartitioned window reads the band totals, whose number is bounded, and the only broadcast is
-    of those. Equal values are counted in up to `TIE_SPLITS` shares, so a value that a third of the rows
-    have doesn't meet in one task. Hashing all `other_columns` for that keeps both uses of `query`
-    identical, which lets Spark compute it once.
+    of those. A band in turn orders just the totals of its `SLOTS_PER_BAND` slots, and equal values are
+    counted in up to `TIE_SPLITS` shares, so neither a band nor a value that a third of the rows have meets
+    in one task. Hashing all `other_columns` for that keeps all uses of `query` identical, which lets Spark
+    compute it once.
     """
     up_to_here = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     hashed = ", ".join([key, *other_columns])
@@ -35,7 +37,8 @@ def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -
         WITH shares AS (SELECT *, {share} AS share FROM ({query})),
         ties AS (
             SELECT {value.exact} AS tied_value, share, max({value.real}) AS size, count(*) AS members,
-                   {magnitude_band(f"max({value.real})")} AS band, {", ".join(value.sum.select_as("subtotal"))}
+                   {magnitude_band(f"max({value.real})")} AS band, {", ".join(value.sum.select_as("subtotal"))},
+                   {magnitude_band(f"max({value.real})", SLOTS_PER_BAND)} AS slot
             FROM shares GROUP BY {value.exact}, share),
         bands AS (
             SELECT band,
@@ -44,15 +47,20 @@ def percent_rank_sql(query: str, value: Number, key: str, *other_columns: str) -
                    sum(sum(subtotal)) OVER () AS grand_total,
                    sum(sum(subtotal_rest)) OVER () AS grand_total_rest
             FROM ties GROUP BY band),
+        slots AS (
+            SELECT band, slot,
+                   sum(sum(members)) OVER (PARTITION BY band ORDER BY slot {up_to_here}) - sum(members) AS below_slot
+            FROM ties GROUP BY band, slot),
         places AS (
-            SELECT tied_value, share, band,
-                   sum(members) OVER (PARTITION BY band ORDER BY size, tied_value {up_to_here})
-                   - sum(members) OVER (PARTITION BY band, size, tied_value) AS below_in_band
+            SELECT tied_value, share, band, slot,
+                   sum(members) OVER (PARTITION BY band, slot ORDER BY size, tied_value {up_to_here})
+                   - sum(members) OVER (PARTITION BY band, slot, size, tied_value) AS below_in_slot
             FROM ties)
         SELECT /*+ BROADCAST(bands) */ shares.*, grand_total, grand_total_rest,
-               coalesce(try_divide(below_band + below_in_band, population - 1), 0) AS percentile
-        FROM shares
-        JOIN places ON shares.{value.exact} <=> places.tied_value AND shares.share = places.share
+               coalesce(try_divide(below_band + nvl(below_slot, 0) + below_in_slot, population - 1), 0) AS percentile
+        FROM places
+        LEFT JOIN slots ON places.band = slots.band AND places.slot = slots.slot
+        JOIN shares ON shares.{value.exact} <=> places.tied_value AND shares.share = places.share
         JOIN bands ON places.band = bands.band"""
 
 

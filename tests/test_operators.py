@@ -12,12 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tarn.functions.numbers import Number
+from tarn.functions.numbers import Number, magnitude_band
 from tarn.operators.columns import distinct_names
 from tarn.operators.graph import origins_reaching, shortest_distances
 from tarn.operators.lookup import join_lookup
 from tarn.operators.merge import changed_rows, latest_per_key, upsert_sql
-from tarn.operators.ranking import exact_quantiles, percent_rank_sql
+from tarn.operators.ranking import SLOTS_PER_BAND, exact_quantiles, percent_rank_sql
 from tarn.operators.sequence import with_previous, with_streak
 from tarn.operators.sizes import spread
 from tarn.sources.tables import read_spread
@@ -109,6 +109,16 @@ def test_banded_percent_rank_equals_the_window_function(spark, count):
     assert_same(spark.sql(percent_rank_sql(query, Number("value"), "id")).drop("share", "grand_total_rest"), wanted)
 
 
+def test_values_that_crowd_one_band_are_ranked_in_many_slots(spark):
+    query = "SELECT id, CAST(5000 + id / 5000 AS DECIMAL(28, 8)) AS value FROM range(2001)"
+    ranked = spark.sql(percent_rank_sql(query, Number("value"), "id")).select("id", "percentile")
+    assert rows_of(ranked) == [(number, number / 2000) for number in range(2001)]
+    assert not re.search(r"windowspecdefinition\(band#\w+, size", final_plan(ranked))
+    groups = (F.count_distinct(F.expr(magnitude_band("value", splits))) for splits in (1, SLOTS_PER_BAND))
+    bands, slots = spark.sql(query).agg(*groups).first()
+    assert bands == 1 and slots > 500
+
+
 def test_exact_quantiles_are_positions_in_the_sorted_values(spark):
     chance = random.Random(3)
     groups = {
