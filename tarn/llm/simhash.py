@@ -4,6 +4,9 @@ Fingerprints within k bits are cut into k // 2 + 1 segments, so that in one segm
 bit. Each segment is indexed under all its variants with one bit replaced by a wildcard, which makes that an
 equality join. The segments are twice as wide as those of an exact-segment index, and match by chance far less.
 
+Among billions of fingerprints even those variants fill up by chance. Each is then indexed several times, extended
+by one part of the bits outside its segment. There are more parts than bits left to differ, so one part is equal.
+
 Equal fingerprints are indexed once. The fingerprints under a variant are joined in blocks of bounded size and
 verified in the task, which passes on only a spanning forest of the links: a large group of near copies never
 turns into all its pairs, and no link is lost.
@@ -32,20 +35,22 @@ from tarn.storage.work import materialize, materialize_measured
 
 PAIRS_AT_ONCE = 1 << 20
 
-_VARIANT = ["wildcard", "pattern"]
+_VARIANT = ["wildcard", "part", "pattern"]
 
 
 @dataclass(frozen=True)
 class SimHash:
     """Texts are near copies if the fingerprints of their `shingle_words`-word shingles differ in `max_bits` or fewer.
 
-    A variant with more than `block_size` fingerprints is split into blocks; this doesn't change the result.
+    A variant with more than `block_size` fingerprints is split into blocks, and variants are extended if chance alone
+    would give each more than `chance_matches`. Neither changes the result.
     """
 
     shingle_words: int = 4
     max_bits: int = 4
     seed: int = 42
     block_size: int = 512
+    chance_matches: int = 512
     id_column: str = "doc_id"
     text: str = "text"
 
@@ -67,8 +72,10 @@ def near_duplicate_groups(documents: DataFrame, options: SimHash = SimHash()) ->
     """
     hashed = fingerprint(column(options.text), options).alias("fingerprint")
     rows = materialize(documents.select(column(options.id_column).alias("doc_id"), hashed), "fingerprints")
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct")
-    roots = connected_components(link_fingerprints(distinct, options)).selectExpr("node AS fingerprint", "root")
+    firsts = rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
+    distinct, measured = materialize_measured(firsts, "distinct")
+    links = link_fingerprints(distinct, options, measured["rows"])
+    roots = connected_components(links).selectExpr("node AS fingerprint", "root")
     members = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     members = materialize(members, "members")
     smallest = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
@@ -96,9 +103,11 @@ def drop_near_duplicates(documents: DataFrame, options: SimHash = SimHash()) ->
     return kept.select("document.*")
 
 
-def link_fingerprints(distinct: DataFrame, options: SimHash = SimHash()) -> DataFrame:
-    """Edges that connect the distinct values of `fingerprint` just as all pairs within `max_bits` would."""
-    variants = _variants(distinct, options.max_bits)
+def link_fingerprints(distinct: DataFrame, options: SimHash = SimHash(), count: int | None = None) -> DataFrame:
+    """Edges that connect the `count` distinct values of `fingerprint` just as all pairs within `max_bits` would."""
+    patterns = 2 ** (min(stop - start for start, stop in _segments(options.max_bits)) - 1)
+    extended = (distinct.count() if count is None else count) > options.chance_matches * patterns
+    variants = _variants(distinct, variant_masks(options.max_bits, extended))
     sizes = variants.groupBy(_VARIANT).agg(F.ceil(F.count("*") / options.block_size).cast("int").alias("blocks"))
     crowded = materialize(sizes.where("blocks > 1"), "crowded")
     dealt = join_lookup(variants, crowded, _VARIANT).withColumn("blocks", F.coalesce("blocks", F.lit(1)))
@@ -126,19 +135,32 @@ def link_fingerprints(distinct: DataFrame, options: SimHash = SimHash()) -> Data
     return tiles.select("left", "right").mapInArrow(lambda batches: contracted(_verified(batches, max_bits)), EDGES)
 
 
+def variant_masks(max_bits: int, extended: bool = False) -> list[tuple[int, int, int]]:
+    """For each variant, the position of its wildcard, the number of its extension, and the bits that must agree."""
+    masks = []
+    for start, stop in _segments(max_bits):
+        outside = [1 << bit for bit in range(64) if not start <= bit < stop]
+        for wildcard in range(start, stop):
+            # The first wildcard also serves pairs with an equal segment, which may differ in one more bit outside it.
+            parts = max_bits + (wildcard == start)
+            extensions = [sum(outside[part::parts]) for part in range(parts)] if extended and outside else [0]
+            segment = 2**stop - 2**start - 2**wildcard
+            masks += [(wildcard, part, segment | extension) for part, extension in enumerate(extensions)]
+    return masks
+
+
 def _segments(max_bits: int) -> list[tuple[int, int]]:
     count = max_bits // 2 + 1
     return list(pairwise(64 * number // count for number in range(count + 1)))
 
 
-def _variants(distinct: DataFrame, max_bits: int) -> DataFrame:
-    """64 rows per fingerprint: the position of the `wildcard`, and the other bits of its segment as `pattern`."""
-    masks = [2**stop - 2**start - 2**bit for start, stop in _segments(max_bits) for bit in range(start, stop)]
-    signed = F.array(*(F.lit(mask).cast("long") for mask in np.array(masks, np.uint64).view(np.int64).tolist()))
-    # A stored fingerprint takes a few bytes and becomes 64 rows, so the scan's own splits would be too few.
+def _variants(distinct: DataFrame, masks: list[tuple[int, int, int]]) -> DataFrame:
+    """One row per fingerprint and mask: its `wildcard` and `part`, and the bits that it leaves as `pattern`."""
+    rows = (f"({bit} AS wildcard, {part} AS part, {mask - (mask >> 63 << 64)}L AS mask)" for bit, part, mask in masks)
+    # A stored fingerprint takes a few bytes and becomes 64 rows or more, so the scan's own splits would be too few.
     spread = distinct.select("fingerprint").repartition(shuffle_width(distinct), "fingerprint")
-    masked = spread.select("fingerprint", F.posexplode(signed).alias("wildcard", "mask"))
-    return masked.selectExpr("fingerprint", "wildcard", "fingerprint & mask AS pattern")
+    masked = spread.selectExpr("fingerprint", f"inline(array({', '.join(rows)}))")
+    return masked.selectExpr("fingerprint", "wildcard", "part", "fingerprint & mask AS pattern")
 
 
 def _verified(tiles: Iterable[pa.RecordBatch], max_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
 import xxhash
 
 from tarn.llm.components import EDGES, connected_components
-from tarn.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_groups
+from tarn.llm.simhash import SimHash, drop_near_duplicates, link_fingerprints, near_duplicate_groups, variant_masks
 from tests.llm.corpora import documents_of
 from tests.support import frame, rows_of
 
@@ -80,6 +80,32 @@ def test_no_link_is_lost_and_a_crowd_does_not_become_all_its_pairs(spark, max_bi
     assert edges.count() < 8 * len(values)
 
 
+def test_extended_variants_give_the_same_links(spark):
+    chance = random.Random(8)
+    centres = [chance.getrandbits(64) for _ in range(300)]
+    changes = (sum(1 << bit for bit in chance.sample(range(64), number % 6)) for number in range(1200))
+    values = sorted({signed(chance.choice(centres) ^ change) for change in changes} | set(map(signed, centres)))
+    distinct = frame(spark, "fingerprint long", [(value,) for value in values])
+    edges = link_fingerprints(distinct, SimHash(block_size=4, chance_matches=0))
+    wanted = [pair for pair in zip(values, smallest_reachable(values, values, 4)) if pair[0] != pair[1]]
+    assert rows_of(connected_components(edges)) == wanted
+
+
+@pytest.mark.parametrize("extended", [False, True])
+def test_every_difference_of_up_to_four_bits_is_compared_under_some_variant(extended):
+    bits = [1 << bit for bit in range(64)]
+    missed = np.array([sum(some) for count in range(1, 5) for some in combinations(bits, count)], np.uint64)
+    for wildcard, _, mask in variant_masks(4, extended):
+        compared = (missed >> wildcard & 1 == 1) | (wildcard in (0, 21, 42))
+        missed = missed[~(compared & (missed & mask == 0))]
+    assert not len(missed)
+
+
+def test_extended_variants_match_by_chance_hundreds_of_times_less():
+    plain, extended = (sum(0.5 ** mask.bit_count() for *_, mask in variant_masks(4, each)) for each in (False, True))
+    assert plain > 300 * extended
+
+
 def test_a_long_path_and_a_star_become_one_component_each(spark, settings):
     settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "8"})
     nodes = random.Random(5).sample(range(-500, 500), 150)
