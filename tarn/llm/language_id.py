@@ -18,6 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tarn.functions.sql_text import column
 from tarn.llm.batches import map_texts, owners_of, places_in, ranges, run_sums, split_words, starts_of
@@ -139,8 +140,10 @@ def keep_identified(
 
     Texts without a letter are rejected. A model that was given no labels rejects no others.
     """
-    score = language_of(column(text), model)["score"]
-    return documents.where((score > 0) & (score >= min_score))
+    # Behind a generator, the costly filter isn't pushed below a repartitioning that was meant to share out its work.
+    score = F.explode(F.array(language_of(column(text), model)["score"])).alias("score")
+    scored = documents.select(F.struct(*map(column, documents.columns)).alias("document"), score)
+    return scored.where((F.col("score") > 0) & (F.col("score") >= min_score)).select("document.*")
 
 
 def _chunk_bytes(model: LanguageModel) -> int:

@@ -18,7 +18,7 @@ from tarn.llm.token_counts import count_tokens
 from tarn.llm.tokenizer_files import tokenizer_path
 from tarn.llm.url_filter import filter_urls
 from tarn.llm.urls import Rule
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_spread, read_table
 
 # The vectors whose id is a multiple of this are the queries.
 QUERY_EVERY = 100
@@ -55,8 +55,9 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the number and a digest of its well-formed personal data, and all spans found as kind:start:end."""
-    documents = read_table(spark, data_dir, "documents")
-    found = documents.select("doc_id", personal_data_in(F.col("text"), train_detector(documents)).alias("found"))
+    detector = train_detector(read_table(spark, data_dir, "documents"))
+    documents = read_spread(spark, data_dir, "documents")
+    found = documents.select("doc_id", personal_data_in(F.col("text"), detector).alias("found"))
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     return found.withColumn("certain", F.expr("filter(found, span -> span.certain)")).selectExpr(
         "doc_id",
@@ -73,8 +74,8 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that never saw the third of the documents marked `held_out`."""
-    documents = read_table(spark, data_dir, "documents")
-    model = train_language_model(documents.where(~is_held_out()))
+    model = train_language_model(read_table(spark, data_dir, "documents").where(~is_held_out()))
+    documents = read_spread(spark, data_dir, "documents")
     found = language_of(F.col("text"), model).alias("found")
     return documents.select("doc_id", is_held_out().alias("held_out"), found).selectExpr(
         "doc_id", "held_out", "found.lang AS lang_pred", "found.score"
@@ -83,13 +84,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens, with a checksum of its ids."""
-    pieces = cut_pieces(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
+    pieces = cut_pieces(read_spread(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
 def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article as plain text, found with the template of its host."""
-    pages = read_table(spark, data_dir, "pages")
+    pages = read_spread(spark, data_dir, "pages")
     return extract_main_text(pages, deduce_templates(pages)).selectExpr(
         "page_id", "url", "text", "bigint(length(text)) AS n_chars", "by_template"
     )
@@ -97,13 +98,13 @@ def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it exceeds a context of 4,096 tokens."""
-    counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
+    counted = count_tokens(read_spread(spark, data_dir, "documents"), tokenizer_path(COUNTING_TOKENIZER))
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id in its group of near copies."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents")).selectExpr(
+    return near_duplicate_groups(read_spread(spark, data_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
 
