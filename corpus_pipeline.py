@@ -17,7 +17,7 @@ from tarn.llm.pii import redact, train_detector
 from tarn.llm.queries import PACKING_TOKENIZER, SOURCE_WEIGHTS, is_held_out
 from tarn.llm.simhash import drop_near_duplicates
 from tarn.llm.tokenizer_files import tokenizer_path
-from tarn.sources.tables import read_table
+from tarn.sources.tables import read_spread
 from tarn.storage.work import materialize
 
 # A task holds one shard of pieces with their ids, which is at most 32 MiB.
@@ -65,7 +65,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     `tarn.llm.packing.assemble_sequences` joins them into one row per training sequence.
     """
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_spread(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
