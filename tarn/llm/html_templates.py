@@ -2,8 +2,8 @@
 
 Tokens that a template prints together occur equally often on every page, so they share an occurrence vector.
 
-1. Each token's vector over all pages of its host is summed into a fingerprint. Frequent tokens with the same
-   fingerprint form a class.
+1. Each token's vector over the pages of its host is summed into a fingerprint. Frequent tokens with the same
+   fingerprint form a class. Exact and near copies count as one page, as what they share is their article.
 2. A class is valid if its tokens always come in the same order, and nest in one slot of the classes around them.
    The valid classes are the template; whatever stands between their tokens is data.
 3. The main text is the data in the innermost part of the template that usually holds most of it.
@@ -17,8 +17,9 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, batched, groupby, pairwise
+from itertools import accumulate, batched, compress, groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,14 @@ from tarn.storage.work import materialize
 MAIN_SHARE = 2 / 3
 # The share of a host's pages that a text must be on to be the template's own wording.
 WORDING_SHARE = 0.6
+# The share of a page's passages that other pages must have for it to be a copy, and how many passages are compared.
+COPIED_SHARE = 0.5
+SKETCH_SIZE = 64
 
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
-_TOKENIZED = pa.schema({"host": pa.string(), "codes": _LONGS, "prose": _INTS, "token": _LONGS, "count": _INTS})
+_TOKENIZED = pa.schema(
+    {"host": pa.string(), "codes": _LONGS, "prose": _INTS, "token": _LONGS, "count": _INTS, "sketch": _LONGS}
+)
 _LAYOUT_KEY = ["host", "class", "support", "parent", "layout", "place", "token"]
 _LAYOUTS = pa.schema({name: pa.string() if name == "host" else pa.int64() for name in [*_LAYOUT_KEY, "pages", "main"]})
 
@@ -46,7 +52,8 @@ _LAYOUTS = pa.schema({name: pa.string() if name == "host" else pa.int64() for na
 class Deduction:
     """A class needs `min_pages` pages and `min_share` of its host's, and must be laid out alike on `agreement` of them.
 
-    `min_share` also bounds a template: it has at most 1 / `min_share` times the tokens of an average page.
+    Only pages whose articles differ are counted. `min_share` also bounds a template: it has at most 1 / `min_share`
+    times the tokens of an average page.
     """
 
     min_pages: int = 4
@@ -66,6 +73,7 @@ def deduce_templates(pages: DataFrame, options: Deduction = Deduction()) -> Data
     with_host = _named(pages, options).where("host != ''").select("host", "text")
     tokenized = map_chunks(with_host, _tokenize, from_arrow_schema(_TOKENIZED))
     tokenized = materialize(tokenized.withColumn("page", F.monotonically_increasing_id()), "tokens")
+    tokenized = tokenized.join(materialize(_originals(tokenized), "originals"), "page", "semi")
     classes = materialize(_equivalence_classes(tokenized, options), "classes")
     return (
         join_lookup(tokenized.select("host", "page", "codes", "prose"), classes, ["host"], "inner")
@@ -131,6 +139,24 @@ def _named(pages: DataFrame, options: Deduction) -> DataFrame:
     )
 
 
+def _originals(tokenized: DataFrame) -> DataFrame:
+    """One `page` for each article of a host: those whose passages are mostly on no page before them.
+
+    Pages are ordered by a hash of their content, so the choice doesn't depend on how the rows are stored. Each
+    passage goes to the first page that has it, so no pairs of pages are formed, however many copies there are.
+    """
+    pages = tokenized.withColumn("content", F.xxhash64("host", "codes"))
+    distinct = pages.groupBy("content").agg(F.min("page").alias("page"), F.max(F.size("sketch")).alias("passages"))
+    firsts = (
+        pages.select("host", "content", F.explode("sketch").alias("passage"))
+        .groupBy(F.xxhash64("host", "passage"))
+        .agg(F.min("content").alias("content"))
+        .groupBy("content")
+        .agg(F.count("*").alias("own"))
+    )
+    return distinct.join(firsts, "content").where(f"passages - own < {COPIED_SHARE} * passages").select("page")
+
+
 def _equivalence_classes(tokenized: DataFrame, options: Deduction) -> DataFrame:
     """Per host, its `classes`: the tokens of each, and the number of pages that have them."""
     vectors = (
@@ -142,7 +168,7 @@ def _equivalence_classes(tokenized: DataFrame, options: Deduction) -> DataFrame:
     sizes = materialize(tokenized.groupBy("host").agg(F.count("*").alias("pages")), "hosts")
     frequent = join_lookup(materialize(vectors, "vectors"), sizes, ["host"])
     # A text is the template's only if most pages have it, and it comes and goes with the element around it. That
-    # spares an article with many copies, and a passage that many articles quote.
+    # spares a passage that many articles quote.
     needed = F.when(F.expr(f"token & {KIND_MASK} = {TEXT}"), WORDING_SHARE).otherwise(options.min_share)
     elements = F.collect_set(F.expr(f"IF(token & {KIND_MASK} = {TEXT}, NULL, token >> {ELEMENT_SHIFT})"))
     anchored = F.expr(f"filter(tokens, token -> array_contains(elements, token >> {ELEMENT_SHIFT}))")
@@ -162,6 +188,24 @@ def _prose(tokens: Iterable[Token]) -> list[int]:
     return [0 if token.role.furniture or token.role.link else len(token.text) for token in tokens]
 
 
+def _sketch(tokens: Sequence[Token], prose: Sequence[int]) -> list[int]:
+    """The smallest hashes of all 16-byte passages of a page's running text, or of its article if one has a headline."""
+    runs = list(compress(tokens, prose))
+    if any(run.role.headline and run.role.article for run in runs):
+        runs = [run for run in runs if run.role.article]
+    text = b" ".join(" ".join(run.text for run in runs).lower().encode().split()).ljust(16)
+    halves = np.ndarray(len(text) - 7, "<u8", text, strides=1)
+    hashes = np.sort(_scrambled(_scrambled(halves[:-8]) ^ halves[8:]).view(np.int64))
+    return hashes[np.append(True, hashes[1:] != hashes[:-1])][:SKETCH_SIZE].tolist()
+
+
+def _scrambled(values: np.ndarray) -> np.ndarray:
+    """The SplitMix64 finalizer."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
 def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     for batch in batches:
@@ -169,8 +213,8 @@ def _tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for host, markup in zip(batch["host"].to_pylist(), batch["text"].to_pylist()):
             tokens = reader.tokens(markup)
             codes = [token.code for token in tokens]
-            counts = Counter(codes)
-            rows.append((host, codes, _prose(tokens), list(counts), list(counts.values())))
+            counts, prose = Counter(codes), _prose(tokens)
+            rows.append((host, codes, prose, list(counts), list(counts.values()), _sketch(tokens, prose)))
         yield _as_batch(rows, _TOKENIZED)
 
 

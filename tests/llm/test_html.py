@@ -26,6 +26,10 @@ def extracted(spark, rows) -> list[tuple]:
     return rows_of(extract_main_text(pages, deduce_templates(pages)).drop("url"))
 
 
+def words(chance: random.Random, size: int) -> str:
+    return " ".join(f"w{chance.randrange(9999)}" for _ in range(size))
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "-1"])
 def test_a_template_is_deduced_without_any_hint_in_the_markup(spark, settings, threshold):
     settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
@@ -85,6 +89,32 @@ def test_an_article_with_many_copies_is_not_taken_for_the_template(spark):
     assert found[:5] == [(0, "Copied.\n\nQuoted.", True)] * 5
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_exact_and_near_copies_count_as_one_article(spark, settings, threshold):
+    settings({"spark.sql.autoBroadcastJoinThreshold": threshold})
+    layout = "<article><h1>{}</h1><p><b>{}<br><p>{}</p><h2>{}</h2><p>{}</p><blockquote>{}</blockquote><a>{}</a>"
+    chance, rows, wanted = random.Random(2), [], []
+
+    def article() -> list[str]:
+        return [words(chance, size) for size in (4, 20, 60, 3, 60, 10, 2)]
+
+    def edited(blocks: list[str]) -> list[str]:
+        return [f"{block} {words(chance, 3)}" if place in (0, 2, 4) else block for place, block in enumerate(blocks)]
+
+    copied = article()
+    hosts = {
+        "exact": [copied] * 4,
+        "near": [edited(copied) for _ in range(30)],
+        "mixed": [*[copied] * 10, *(edited(copied) for _ in range(10)), *(article() for _ in range(6))],
+    }
+    for host, articles in hosts.items():
+        wording = "<div class=e>Tell your friends.</div>" * (host == "mixed")
+        for blocks in articles:
+            wanted.append((len(rows), "\n\n".join(blocks), host == "mixed"))
+            rows.append((len(rows), f"https://{host}.test/", layout.format(*blocks) + wording))
+    assert extracted(spark, [*rows, rows[0]]) == [wanted[0], *wanted]
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []) == []
 
