@@ -6,7 +6,8 @@ Tokens that a template prints together occur equally often on every page, so the
    fingerprint form a class. Exact and near copies count as one page, as what they share is their article.
 2. A class is valid if its tokens always come in the same order, and nest in one slot of the classes around them.
    The valid classes are the template; whatever stands between their tokens is data.
-3. The main text is the data in the innermost part of the template that usually holds most of it.
+3. The innermost part of the template that usually holds most of the data locates the article. The main text is all
+   data in the nearest container that holds both that part and the headline.
 
 Every step reduces within its tasks first, so no task ever holds a host's pages, and markup isn't shuffled
 unless the templates are too large to broadcast.
@@ -27,12 +28,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tarn.functions.sql_text import column
 from tarn.llm.batches import map_chunks
-from tarn.llm.html_tokens import CONTAINER, ELEMENT_SHIFT, KIND_MASK, TEXT, PageReader, Token, closing
+from tarn.llm.html_tokens import CLOSE, CONTAINER, ELEMENT_SHIFT, KIND_MASK, TEXT, PageReader, Token, closing
 from tarn.llm.urls import host_of
 from tarn.operators.lookup import join_lookup
 from tarn.storage.work import materialize
 
-# The share of a page's running text that its main part holds.
+# The share of a page's running text by which its article is located.
 MAIN_SHARE = 2 / 3
 # The share of a host's pages that a text must be on to be the template's own wording.
 WORDING_SHARE = 0.6
@@ -40,6 +41,7 @@ WORDING_SHARE = 0.6
 COPIED_SHARE = 0.5
 SKETCH_SIZE = 64
 
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _LONGS, _INTS = pa.list_(pa.int64()), pa.list_(pa.int32())
 _TOKENIZED = pa.schema(
     {"host": pa.string(), "codes": _LONGS, "prose": _INTS, "token": _LONGS, "count": _INTS, "sketch": _LONGS}
@@ -90,7 +92,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, options: Deduction
 
     The text's blocks come in page order, joined by two line breaks, each with its white space reduced to single
     spaces. The template's own wording is left out, and so are elements that declare themselves menus, adverts,
-    forms, comments and the like. The headline is kept even if it stands just outside the main part.
+    forms, comments and the like. All other text is kept within the nearest container that holds both the headline
+    and the bulk of the running text; what lies beyond it is taken for a sidebar. If only the page itself holds both,
+    or it has neither a heading nor an article element, it is kept whole but for top-level containers of mere links.
 
     A page that no template fits is judged by its own text alone: one without a host, of a host with too few pages
     or only copies, or of a rare layout. Null or empty markup gives an empty text, pages of any length are read
@@ -99,6 +103,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame, options: Deduction
     by_host = templates.groupBy("host").agg(
         F.collect_list(F.expr(f"IF(token & {KIND_MASK} = {TEXT}, token, NULL)")).alias("wording"),
         F.collect_list(F.expr("IF(holds_main, token, NULL)")).alias("holders"),
+        F.collect_list(F.expr(f"IF(token & {KIND_MASK} = {CONTAINER} AND NOT holds_main, token, NULL)")).alias("sides"),
     )
     with_template = join_lookup(_named(pages, options), materialize(by_host, "templates"), ["host"])
     return map_chunks(with_template, _extract, "page_id long, url string, text string, by_template boolean")
@@ -257,43 +262,124 @@ def _count_layouts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     reader = PageReader()
     for batch in batches:
-        pages = zip(*(batch[name].to_pylist() for name in ("text", "wording", "holders")))
-        found = [
-            _main_text(reader.tokens(page), set(wording or ()), set(holders or ())) for page, wording, holders in pages
-        ]
+        pages = zip(*(batch[name].to_pylist() for name in ("text", "wording", "holders", "sides")))
+        found = [_main_text(reader.tokens(page), *(set(each or ()) for each in template)) for page, *template in pages]
         texts = _as_batch(found, pa.schema({"text": pa.string(), "by_template": pa.bool_()}))
         yield pa.record_batch([batch["page_id"], batch["url"], *texts.columns], ["page_id", "url", *texts.schema.names])
 
 
-def _main_text(tokens: list[Token], wording: set[int], holders: set[int]) -> tuple[str, bool]:
+def _main_text(tokens: list[Token], wording: set[int], holders: set[int], sides: set[int]) -> tuple[str, bool]:
     codes = [token.code for token in tokens]
     by_template = not holders.isdisjoint(codes)
     if not by_template:
         prose = _prose(tokens)
         if all(code in wording for code, chars in zip(codes, prose) if chars):
             wording = set()
-        holders = _main_holders(codes, prose, wording)
-    # Holders enclose one another, so the last to start is the innermost. An article is taken whole.
-    innermost = next((token.role for token in reversed(tokens) if token.code in holders), None)
-    start = innermost and (innermost.article or innermost.code)
-    end = start and closing(start)
-
-    kept, headline, inside = [], [], start is None
-    for token in tokens:
-        role = token.role
-        if not token.text:
-            inside = token.code == start or (inside and token.code != end)
-        elif role.furniture or (token.code in wording and not (role.headline and role.article)):
-            continue
-        elif inside:
-            kept.append(token)
-        elif role.headline and not kept:
-            headline = [*(each for each in headline if each.block == token.block), token]
-    if not any(token.role.headline for token in kept):
-        kept = headline + kept
+        holders, sides = _main_holders(codes, prose, wording), set()
+    tokens = [token for token in tokens if token.code not in wording or (token.role.headline and token.role.article)]
+    kept = [token for token in _main_part(tokens, holders, sides) if token.text and not token.role.furniture]
     blocks = ("".join(token.text for token in runs) for _, runs in groupby(kept, lambda token: token.block))
     return "\n\n".join(" ".join(block.split()) for block in blocks), by_template
 
 
+def _main_part(tokens: list[Token], holders: set[int], sides: set[int]) -> list[Token]:
+    """The tokens of the whole article that `holders` locate. `sides` are the template's other containers."""
+    spans = _container_spans(tokens)
+    held = [span for start, span in spans.items() if tokens[start].code in holders]
+    if not held:
+        return tokens
+    innermost = [span for span, after in zip(held, [*held[1:], None]) if not (after and after.start in span)]
+    bulk = range(innermost[0].start, innermost[-1].stop)
+    around = [span for span in reversed(spans.values()) if bulk[0] in span and bulk[-1] in span]
+    around = [span for span in around if tokens[span.start].role.name != "body"]
+    article = next((span for span in around if tokens[span.start].code == tokens[span.start].role.article), None)
+    headline = _headline(tokens, article)
+
+    # The template says where most pages have their text. This one may also have it in markup that few others use.
+    prose = _prose(tokens)
+    for span in _outermost(span for start, span in spans.items() if tokens[start].code in sides and _apart(span, bulk)):
+        prose[span.start : span.stop] = [0] * len(span)
+    before = [0, *accumulate(prose)]
+
+    def is_whole(span: range) -> bool:
+        if article:
+            return article.start in span and (headline is None or headline in span)
+        has_bulk = before[span.stop] - before[span.start] >= MAIN_SHARE * before[-1]
+        return has_bulk and headline is not None and headline in span
+
+    wide_enough = list(filter(is_whole, around))
+    if not wide_enough:
+        outer = around[-1] if around else bulk
+        return _without_link_lists(tokens, _outermost(span for span in spans.values() if _apart(span, outer)))
+    main = wide_enough[0]
+    if main != article:
+        # A sidebar has a container of its own. Paragraphs that stand loose beside the article continue it.
+        loose = _with_loose_text(tokens, prose)
+        main = next((span for span in reversed(wide_enough) if span.start in loose), main)
+    return tokens[main.start : main.stop]
+
+
+def _container_spans(tokens: Sequence[Token]) -> dict[int, range]:
+    """The places of each container's tokens, by the place of its start tag and in that order."""
+    spans, ends = {}, {}
+    for place in reversed(range(len(tokens))):
+        code = tokens[place].code
+        if code & KIND_MASK == CLOSE:
+            ends[code] = place
+        elif code & KIND_MASK == CONTAINER:
+            spans[place] = range(place, ends[closing(code)] + 1)
+    return dict(reversed(spans.items()))
+
+
+def _headline(tokens: Sequence[Token], article: range | None) -> int | None:
+    """The place of the first heading of the highest rank, within `article` if that has one of this rank.
+
+    On a page without an article element, a headline in a header counts too, as it shows where the article starts.
+    """
+    found, rank = [], None
+    for place, (code, role, _, text) in enumerate(tokens):
+        if not text and role.name in _HEADINGS:
+            rank = None if code & KIND_MASK == CLOSE else role.name
+        elif text and rank and (not role.furniture or (role.headline and not article)):
+            found.append((rank, bool(role.furniture), place not in (article or ()), place))
+    return min(found)[-1] if found else None
+
+
+def _with_loose_text(tokens: Sequence[Token], prose: Sequence[int]) -> set[int]:
+    """The start places of the containers that have running text outside the containers within them."""
+    found, starts = set(), []
+    for place, token in enumerate(tokens):
+        if token.code & KIND_MASK == CONTAINER:
+            starts.append(place)
+        elif starts and prose[place]:
+            found.add(starts[-1])
+        elif starts and token.code == closing(tokens[starts[-1]].code):
+            starts.pop()
+    return found
+
+
+def _without_link_lists(tokens: list[Token], spans: Iterable[range]) -> list[Token]:
+    """`tokens` without those of `spans` that have neither running text nor a heading, which are unlabelled menus."""
+    telling = (chars or token.role.name in _HEADINGS for token, chars in zip(tokens, _prose(tokens)))
+    before, kept = [0, *accumulate(telling)], [True] * len(tokens)
+    for span in spans:
+        if before[span.start] == before[span.stop]:
+            kept[span.start : span.stop] = [False] * len(span)
+    return list(compress(tokens, kept))
+
+
+def _apart(one: range, other: range) -> bool:
+    return one.stop <= other.start or other.stop <= one.start
+
+
+def _outermost(spans: Iterable[range]) -> Iterator[range]:
+    """Of `spans` in page order, those that lie in no other."""
+    stop = 0
+    for span in spans:
+        if span.start >= stop:
+            stop = span.stop
+            yield span
+
+
 def _as_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([[row[place] for row in rows] for place in range(len(schema))], schema=schema)

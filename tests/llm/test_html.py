@@ -115,6 +115,37 @@ def test_exact_and_near_copies_count_as_one_article(spark, settings, threshold):
     assert extracted(spark, [*rows, rows[0]]) == [wanted[0], *wanted]
 
 
+POSTS = [
+    "<div class=post><h1>{}</h1><p>{}</p><div class=body>{}</div><p>{}</p></div>",
+    "<div class=post><div class=top><h2>{}</h2></div><div class=lead>{}</div><div class=body>{}</div><a>{}</a></div>",
+    "<div class=post><div class=body><h1>{}</h1><p>{}</p><p>{}</p></div><p>{}</p></div>",
+    "<div class=post><h1>{}</h1><p>{}</p><article>{}</article><p>{}</p></div>",
+]
+
+
+def test_the_text_around_the_longest_part_of_an_article_is_kept(spark):
+    chance, rows, wanted = random.Random(3), [], []
+    without_headline = "<div class=a>{}</div><div class=b>{}</div><div class=c>{}</div><div class=d>{}</div>"
+    for host, layout in enumerate([*(post + "<div class=x>{}</div>" for post in POSTS), without_headline]):
+        for number in range(9):
+            # The first page has no host. The second, unlike the others, has most of its text in the lead.
+            blocks = [words(chance, size) for size in ((3, 150, 10, 10) if number == 1 else (3, 40, 150, 10))]
+            wanted.append((len(rows), "\n\n".join(blocks), number > 0))
+            rows.append((len(rows), f"https://h{host}.test/" if number else None, layout.format(*blocks, f"w{number}")))
+    assert extracted(spark, rows) == wanted
+
+
+def test_a_page_keeps_text_that_is_not_where_the_template_expects_it(spark):
+    layout = "<div class=post><div class=body><h1>{}</h1><p>{}</p></div>{}</div><div class=x>{}</div>"
+    chance, rows, wanted = random.Random(4), [], []
+    for number in range(9):
+        title, body, more, aside = (words(chance, size) for size in (3, 60, 90, 5))
+        page = layout.format(title, body, "" if number else f"<div class=more>{more}</div>", aside)
+        rows.append((number, "https://news.test/", page))
+        wanted.append((number, "\n\n".join([title, body] if number else [title, body, more]), True))
+    assert extracted(spark, rows) == wanted
+
+
 def test_no_pages_give_no_texts(spark):
     assert extracted(spark, []) == []
 
