@@ -1,7 +1,7 @@
 """CSV files that give back exactly the text that was put in.
 
 Spark would apply the first file's header to all files by position, mixing up columns when a later delivery adds
-or reorders some. Here the task that reads a file reads its header too, so any mix of layouts is one scan.
+or reorders some. Here each file is read by its own header, and any mix of layouts is read together.
 """
 
 from __future__ import annotations
@@ -15,11 +15,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tarn.functions.csv_text import FIELD
-from tarn.operators.columns import distinct_names
-from tarn.sources.csv_records import TextFile, files_in, is_well_formed, read_lines, split_records
+from tarn.functions.csv_text import FIELD, is_csv_record, split_record
+from tarn.functions.sql_text import literal, quoted
+from tarn.operators.columns import computed_once, distinct_names
+from tarn.operators.lookup import join_lookup
+from tarn.sources.csv_records import SPLIT, TextFile, files_in, is_well_formed, scan_csv, split_records
 
 # RFC 4180. Spark's defaults would trim spaces and treat backslashes as escapes.
 DIALECT = {
@@ -66,7 +69,45 @@ def read_with_headers(
                 filled = [columns.get(each.name, pa.nulls(size, each.type)) for each in layout]
                 yield pa.record_batch(filled, schema=layout)
 
-    return read_lines(spark, paths, since).mapInArrow(read, from_arrow_schema(layout))
+    lines, splits, whole_files = scan_csv(spark, paths, since)
+    rows = _parse_lines(lines, splits, names)
+    return rows if whole_files is None else rows.unionByName(whole_files.mapInArrow(read, from_arrow_schema(layout)))
+
+
+def _parse_lines(lines: DataFrame, splits: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The rows of the files whose every line is a record. Only their headers pass through Python."""
+
+    def headers(texts: pa.Array) -> pa.Array:
+        pairs = zip(texts.to_pylist(), is_well_formed(texts).to_pylist())
+        return pa.array([_names_in(text) if is_header else [] for text, is_header in pairs], pa.list_(pa.string()))
+
+    names = list(dict.fromkeys(names))
+    known = f"CAST(array({', '.join(map(literal, names))}) AS ARRAY<STRING>)"
+    columns = "transform(header, (name, number) -> struct(name, number))"
+    layouts = splits.withColumn("header", F.arrow_udf(headers, "array<string>")("first_text")).selectExpr(
+        *SPLIT,
+        "path",
+        "first_text_place",
+        "size(header) AS width",
+        f"transform({known}, name -> int(array_position(header, name)) - 1) AS numbers",
+        f"filter({columns}, other -> NOT array_contains({known}, other.name)) AS others",
+    )
+    records = join_lookup(lines, layouts, SPLIT, "inner").where("text != '' AND NOT place <=> first_text_place")
+    # Most files quote every field and have no quote within one. Such a line is split without any pattern.
+    enclosed = """text != '"' AND startswith(text, '"') AND endswith(text, '"')"""
+    bare = rf"""IF({enclosed}, replace(substr(text, 2, length(text) - 2), '","', '\n'), NULL)"""
+    strict = f"IF({is_csv_record('text')}, {split_record('text')}, NULL)"
+    fields = rf"""IF(NOT contains(bare, '"'), split(bare, '\n'), {strict})"""
+    parsed = computed_once(computed_once(records, bare=bare), fields=fields)
+    fits = "array_size(fields) = width"
+    values = (f"IF({fits}, nullif(get(fields, numbers[{place}]), ''), NULL)" for place in range(len(names)))
+    others = "transform(others, other -> struct(other.name, fields[other.number] AS value))"
+    return parsed.selectExpr(
+        *(f"{value} AS {quoted(name)}" for value, name in zip(values, names)),
+        f"IF({fits}, NULL, text) AS malformed",
+        "path AS source_path",
+        f"IF({fits}, map_from_entries(filter({others}, other -> other.value != '')), NULL) AS other_fields",
+    )
 
 
 def _parse(file: TextFile, names: Sequence[str]) -> Iterator[dict[str, pa.Array]]:

@@ -1,8 +1,11 @@
-"""Splitting CSV files into records inside the task that reads them, a batch of lines at a time.
+"""Splitting CSV files into records.
 
 Spark's CSV reader takes one kind of line end per scan, and repairs broken quoting silently. Here LF and CRLF
 may be mixed, line breaks within quotes stay as they are, and a line that isn't part of a well-formed record
 comes through by itself.
+
+Where no line leaves a quote open, each line is a record, and Spark's text scan shares the file between tasks. Any
+other file is read in order by one task, a batch of lines at a time.
 """
 
 from __future__ import annotations
@@ -18,13 +21,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tarn.functions.csv_text import FIELD, RECORD
 from tarn.operators.columns import in_session
 from tarn.session import side_session
 from tarn.storage.files import listing_options
+from tarn.storage.work import materialize_measured
 
 FILES_PER_TASK = 8
+SPLIT = ("file_path", "file_block_start")
 
 # Only the start of a file shows which line breaks are quoted. If opening a file counts for more than any file's
 # size, Spark never splits one.
@@ -33,6 +39,8 @@ _WHOLE_FILES = {
     "spark.sql.files.openCostInBytes": _OPEN_COST,
     "spark.sql.files.maxPartitionBytes": FILES_PER_TASK * _OPEN_COST,
 }
+_MIN_TASKS = "spark.sql.files.minPartitionNum"
+_PLACE_IN_TASK = (1 << 33) - 1
 
 # Arrow's patterns take linear time without being possessive.
 _RECORD = RECORD.replace("*+", "*")
@@ -50,10 +58,46 @@ class TextFile(NamedTuple):
     lines: Iterator[pa.Array]
 
 
+class CsvScan(NamedTuple):
+    """CSV files, told apart by whether their lines can be read independently.
+
+    `splits` lists the parts of the files where they can. Joined to it on `SPLIT`, `lines` gives those files' records,
+    each a `text` at a `place`. A split has its file's decoded `path`, `modified_at` and `first_text` (the first that
+    isn't empty), the `first_text_place` if it holds that text, and the `shift` from a place to a record's number.
+
+    `whole_files` has the lines of all other files, for `files_in`, and is None if there are none.
+    """
+
+    lines: DataFrame
+    splits: DataFrame
+    whole_files: DataFrame | None
+
+
+def scan_csv(spark: SparkSession, paths: Sequence[str], since: datetime | None = None, names: str = "*") -> CsvScan:
+    """Look through the files in or under `paths` whose names match, counting lines and finding open quotes."""
+    # Every pass must cut the same splits, even if executors come or go in between.
+    session = side_session(spark, {_MIN_TASKS: spark.conf.get(_MIN_TASKS, str(spark.sparkContext.defaultParallelism))})
+    line = "make_valid_utf8(value)"
+    lines = _text_scan(session, paths, since, names).selectExpr(
+        *(f"_metadata.{name}" for name in SPLIT),
+        "_metadata.file_modification_time AS modified_at",
+        f"monotonically_increasing_id() & {_PLACE_IN_TASK} AS place",
+        rf"IF(endswith(value, '\r'), left({line}, length({line}) - 1), {line}) AS text",
+    )
+    lines = in_session(spark, lines)
+    splits, counts = materialize_measured(_splits_of(lines), "csv-splits", F.count_if("is_whole").alias("whole"))
+    whole_files = None
+    if counts["whole"]:
+        # Filtering by name skips the other files unopened, and unlike a join it can't reorder the lines.
+        whole = [row[0] for row in splits.where("is_whole").select("file_path").distinct().collect()]
+        whole_files = read_lines(spark, paths, since, names).where(F.col("file_path").isin(whole))
+    lines = lines if counts["whole"] < counts["rows"] else lines.limit(0)
+    return CsvScan(lines.drop("modified_at"), splits.where("NOT is_whole"), whole_files)
+
+
 def read_lines(spark: SparkSession, paths: Sequence[str], since: datetime | None = None, names: str = "*") -> DataFrame:
     """The lines of the files in or under `paths` whose names match, for `files_in`. A task reads a file in order."""
-    reader = side_session(spark, _WHOLE_FILES).read.options(**listing_options(since))
-    lines = reader.text(list(paths), lineSep="\n", pathGlobFilter=names).selectExpr(
+    lines = _text_scan(side_session(spark, _WHOLE_FILES), paths, since, names).selectExpr(
         "_metadata.file_path", "_metadata.file_modification_time AS modified_at", "make_valid_utf8(value) AS line"
     )
     return in_session(spark, lines)
@@ -97,6 +141,36 @@ def is_well_formed(records: pa.Array) -> pa.Array:
     return pc.match_substring_regex(records, _RECORD)
 
 
+def _text_scan(spark: SparkSession, paths: Sequence[str], since: datetime | None, names: str) -> DataFrame:
+    return spark.read.options(**listing_options(since)).text(list(paths), lineSep="\n", pathGlobFilter=names)
+
+
+def _splits_of(lines: DataFrame) -> DataFrame:
+    """The splits of all files, as in `CsvScan`. `is_whole` marks those of the files that must be read in order."""
+    odd_quotes = """(octet_length(text) - octet_length(replace(text, '"', ''))) % 2 = 1"""
+    leaves_quote_open = rf"{odd_quotes} AND text RLIKE r'\A{_LEAVES_QUOTE_OPEN.pattern}\z'"
+    splits = lines.groupBy(*SPLIT, "modified_at").agg(
+        F.expr("count(*) AS size"),
+        F.expr("min(place) AS start"),
+        F.expr("min(IF(text != '', place, NULL)) AS text_place"),
+        F.expr("min_by(text, IF(text != '', place, NULL)) AS text"),
+        # With a set among the aggregates, Spark hashes the lines instead of sorting them.
+        F.expr(f"array_max(collect_set({leaves_quote_open})) AS is_open"),
+    )
+    # These windows hold one row per split of a file.
+    in_file, so_far = "OVER (PARTITION BY file_path)", "OVER (PARTITION BY file_path ORDER BY file_block_start)"
+    start_if_filled = "IF(text_place IS NULL, NULL, file_block_start)"
+    return splits.selectExpr(
+        *SPLIT,
+        "modified_at",
+        "url_decode(replace(file_path, '+', '%2B')) AS path",
+        f"sum(size) {so_far} - size - start + 1 AS shift",
+        f"min_by(text, {start_if_filled}) {in_file} AS first_text",
+        f"IF(file_block_start = min({start_if_filled}) {in_file}, text_place, NULL) AS first_text_place",
+        f"max(is_open) {in_file} AS is_whole",
+    )
+
+
 def _take_line(open_lines: list[str], line: str) -> list[str]:
     """The records that `line` completes. If it can't continue the open one, that one's lines stand alone."""
     if open_lines and _LEAVES_QUOTE_OPEN.fullmatch(f'"{line}'):

@@ -72,6 +72,38 @@ def test_a_large_file_is_streamed_through_one_task(lake, settings):
     assert rows_of(records) == list(enumerate(texts, 1))
 
 
+@pytest.mark.parametrize("threshold", ["10MB", "-1"])
+def test_a_file_without_quoted_line_breaks_is_shared_between_tasks(lake, settings, threshold):
+    settings({"spark.sql.files.maxPartitionBytes": "500", "spark.sql.autoBroadcastJoinThreshold": threshold})
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [*[""] * 300, "b,a", *(f'{number},"x,""{number}"' for number in range(300))]
+    put_file(f"{lake.root}/raw/crm/notes/LOAD1.csv", "\r\n".join(texts))
+    records = read_records(lake.spark, [f"{lake.root}/raw"]).select("record_no", "record_text", F.spark_partition_id())
+    rows = read_with_headers(lake.spark, [f"{lake.root}/raw"], ["a", "b"]).select("b", "a", F.spark_partition_id())
+    fields = sorted((str(number), f'x,"{number}') for number in range(300))
+    for found, wanted in [(rows_of(records), list(enumerate(texts, 1))), (rows_of(rows), fields)]:
+        assert [row[:2] for row in found] == wanted
+        assert len({row[2] for row in found}) > 1
+
+
+def test_shared_and_whole_files_are_read_alike(lake):
+    text = '\ufeff\r\n B ,"a",É,A\n1,"",3, 4\r\n\n"x""y","\r",,\\\n'
+    text += '1,2\n1,2,3,4,5\na"b,2,3,4\n"a"b,2,3,4\n1,2,3,4\r\r\n,,,\n'
+    text += '"1,","",",x","é\r"\n"1"",""2","3","4"\n"1",",","3","4"\n'
+    folder = f"{lake.root}/raw/a b+[1]%20é"
+    put_file(f"{folder}/shared.csv", text.encode() + b"\xff,2,3,4")
+    put_file(f"{folder}/whole.csv", text.encode() + b'\xff,2,3,4\n"open')
+    rows = read_with_headers(lake.spark, [f"{lake.root}/raw"], ["a", "b", "c"])
+    records = read_records(lake.spark, [f"{lake.root}/raw"])
+    for each, path, size in [(rows, "source_path", 12), (records, "file_path", 15)]:
+        found = {"shared.csv": [], "whole.csv": []}
+        for row in each.toArrow().to_pylist():
+            row[path], name = row[path].rsplit("/", 1)
+            found[name].append(repr(row))
+        assert [len(own) for own in found.values()] == [size, size + 1]
+        assert sorted(found["shared.csv"]) == sorted(row for row in found["whole.csv"] if '"open' not in row)
+
+
 @given(st.text('a,"\n', max_size=40), st.integers(1, 9))
 def test_records_are_split_alike_however_lines_are_batched(text, batch_size):
     well_formed_or_line = re.compile(rf"({FIELD}(?:,{FIELD})*+|[^\n]*+)\n")
