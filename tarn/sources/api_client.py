@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tarn.operators.columns import stack
+from tarn.operators.lookup import join_lookup
+from tarn.operators.sizes import spread
 from tarn.sources.api_pages import FETCH
 from tarn.storage.work import materialize
 
@@ -40,6 +43,7 @@ _REQUESTS = pa.schema(
         "record_count": pa.int64(),
     }
 )
+_REPLAYED = _REQUESTS.append(pa.field("page_key", pa.int64()))
 
 
 class Response(NamedTuple):
@@ -49,13 +53,22 @@ class Response(NamedTuple):
     body: str | None
 
 
+class JudgedResponse(NamedTuple):
+    """A recorded response that has been judged already. Its body stays in storage, under `page_key`."""
+
+    http_status: int | None
+    outcome: str
+    record_count: int
+    page_key: int
+
+
 class Endpoint(Protocol):
     """Where the pages of one data set come from."""
 
     def page_size(self) -> int:
         """The number of records to ask for next."""
 
-    def get(self, offset: int, size: int) -> Response | None:
+    def get(self, offset: int, size: int) -> Response | JudgedResponse | None:
         """One page, or None if there is no such page."""
 
 
@@ -81,7 +94,7 @@ class HttpEndpoint:
 
 
 class RecordedEndpoint:
-    """Answers from the pages of an earlier fetch, which come in order and are read only as far as needed."""
+    """Answers from the judged pages of an earlier fetch, which come in order and are read only as far as needed."""
 
     def __init__(self, pages: Iterator[dict]):
         self._pages, self._page_no, self._offset = pages, 0, 0
@@ -90,13 +103,13 @@ class RecordedEndpoint:
     def page_size(self) -> int:
         return self._next["page_size"] if self._next else PAGE_SIZE
 
-    def get(self, offset: int, size: int) -> Response | None:
+    def get(self, offset: int, size: int) -> JudgedResponse | None:
         page = self._next
         if not page or (offset, size) != (self._offset, page["page_size"]):
             return None
         self._page_no, self._offset = self._page_no + 1, offset + size
         self._next = self._seek()
-        return Response(page["http_status"], page["body"])
+        return JudgedResponse(*(page[name] for name in JudgedResponse._fields))
 
     def _seek(self) -> dict | None:
         page = next((page for page in self._pages if page["page_no"] >= self._page_no), None)
@@ -134,20 +147,40 @@ def fetch_pages(
 
 
 def replay_pages(recorded: DataFrame) -> DataFrame:
-    """Like `fetch_pages`, with the `recorded` pages of earlier fetches answering in the API's place."""
+    """Like `fetch_pages`, with the `recorded` pages of earlier fetches answering in the API's place.
+
+    Pages are judged side by side, whichever fetch they belong to. The request loop then gets one small row per
+    page, and the bodies of those that it asks for are joined back, so no task handles all bodies of a long fetch.
+    """
+
+    def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _in_batches(map(_judged_page, _rows(batches)), _REQUESTS)
 
     def fetch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetches = groupby(_rows(batches), itemgetter(*FETCH))
-        return _logged((dict(zip(FETCH, key)), RecordedEndpoint(pages)) for key, pages in fetches)
+        return _logged(((dict(zip(FETCH, key)), RecordedEndpoint(pages)) for key, pages in fetches), _REPLAYED)
+
+    judged = spread(recorded).mapInArrow(judge, from_arrow_schema(_REQUESTS))
+    judged = materialize(judged.withColumn("page_key", F.monotonically_increasing_id()), "judged-pages")
+    one_copy = F.min(F.struct("page_size", *JudgedResponse._fields))
+    distinct = judged.groupBy(*FETCH, "page_no").agg(one_copy.alias("page"))
+    in_order = distinct.select(*FETCH, "page_no", "page.*").repartition(*FETCH).sortWithinPartitions(*FETCH, "page_no")
+    requests = materialize(in_order.mapInArrow(fetch, from_arrow_schema(_REPLAYED)).drop("body"), "requests")
+    answered = join_lookup(judged.select("page_key", "body"), requests, ["page_key"], "inner")
+    return stack([answered, requests.where("page_key IS NULL")]).select(_REQUESTS.names)
+
 
-    in_order = recorded.repartition(*FETCH).sortWithinPartitions(*FETCH, "page_no")
-    return materialize(in_order.mapInArrow(fetch, from_arrow_schema(_REQUESTS)), "requests")
+def _judged_page(page: dict) -> dict:
+    outcome, records = _judged(Response(page["http_status"], page["body"]), page["page_size"] or 0)
+    return page | {"outcome": outcome, "record_count": records}
 
 
-def _judged(response: Response | None, size: int) -> tuple[str, int]:
+def _judged(response: Response | JudgedResponse | None, size: int) -> tuple[str, int]:
     """A request's outcome and its number of records."""
     if response is None:
         return "missing_page", 0
+    if isinstance(response, JudgedResponse):
+        return response.outcome, response.record_count
     if response.http_status != 200:
         return "http_error", 0
     try:
@@ -164,13 +197,16 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     return (row for batch in batches for row in batch.to_pylist())
 
 
-def _logged(fetches: Iterable[tuple[dict, Endpoint]]) -> Iterator[pa.RecordBatch]:
+def _logged(fetches: Iterable[tuple[dict, Endpoint]], schema: pa.Schema = _REQUESTS) -> Iterator[pa.RecordBatch]:
+    return _in_batches((fetch | request for fetch, endpoint in fetches for request in request_pages(endpoint)), schema)
+
+
+def _in_batches(pages: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for fetch, endpoint in fetches:
-        for request in request_pages(endpoint):
-            rows.append(fetch | request)
-            held += 1000 + len(request.get("body") or "")
-            if held > BATCH_CHARACTERS:
-                yield pa.RecordBatch.from_pylist(rows, _REQUESTS)
-                rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _REQUESTS)
+    for page in pages:
+        rows.append(page)
+        held += 1000 + len(page.get("body") or "")
+        if held > BATCH_CHARACTERS:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)
