@@ -69,9 +69,9 @@ def read_with_headers(
                 filled = [columns.get(each.name, pa.nulls(size, each.type)) for each in layout]
                 yield pa.record_batch(filled, schema=layout)
 
-    lines, splits, whole_files = scan_csv(spark, paths, since)
+    lines, splits, pieces = scan_csv(spark, paths, since, headed=True)
     rows = _parse_lines(lines, splits, names)
-    return rows if whole_files is None else rows.unionByName(whole_files.mapInArrow(read, from_arrow_schema(layout)))
+    return rows if pieces is None else rows.unionByName(pieces.mapInArrow(read, from_arrow_schema(layout)))
 
 
 def _parse_lines(lines: DataFrame, splits: DataFrame, names: Sequence[str]) -> DataFrame:
