@@ -6,10 +6,12 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tarn.plans import api_chain
 from tarn.sources.csv_files import read_with_headers
 from tarn.sources.providers import API
+from tarn.sources.replica import csv_records
 from tarn.storage.zone import Run
 from tests.support import local, put_file, rows_of
 
@@ -45,3 +47,16 @@ def test_files_are_read_alike_wherever_they_are_cut(lake, settings):
     uncut = rows_of(read_with_headers(lake.spark, [folder], ["a"]))
     settings({"spark.sql.files.maxPartitionBytes": "61"})
     assert rows_of(read_with_headers(lake.spark, [folder], ["a"])) == uncut
+
+
+def test_large_files_that_cannot_be_cut_get_a_task_each(lake, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "100"})
+    for number in range(24):
+        put_file(f"{lake.root}/raw/crm/notes/LOAD{number}.csv", '1,"two\nlines"\n' * 10)
+    records = csv_records(lake.spark, [f"{lake.root}/raw"])
+    assert rows_of(records.groupBy(F.spark_partition_id()).count().select("count")) == [(10,)] * 24
+
+
+def test_the_api_chain_shares_a_large_file_between_tasks(lake, large_file):
+    assert api_chain.run_api_chain(lake) == len(DESCRIPTIONS)
+    assert_staged_by_many_tasks(lake)
