@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tarn.plans import api_chain
+from tarn.plans import api_chain, flows
 from tarn.sources.csv_files import read_with_headers
 from tarn.sources.providers import API
-from tarn.sources.replica import csv_records
+from tarn.sources.replica import DATABASE, csv_records
 from tarn.storage.zone import Run
 from tests.support import local, put_file, rows_of
 
@@ -60,3 +60,10 @@ def test_large_files_that_cannot_be_cut_get_a_task_each(lake, settings):
 def test_the_api_chain_shares_a_large_file_between_tasks(lake, large_file):
     assert api_chain.run_api_chain(lake) == len(DESCRIPTIONS)
     assert_staged_by_many_tasks(lake)
+
+
+def test_both_chains_together_share_a_large_file_between_tasks(lake, large_file):
+    put_file(f"{lake.raw(DATABASE)}/crm/notes/LOAD1.csv", '1,"two\nlines"\n')
+    outcomes = flows.run_both_chains(lake)
+    assert [(each.error, each.rows["curated"]) for each in outcomes] == [(None, len(DESCRIPTIONS)), (None, 1)]
+    assert_staged_by_many_tasks(lake)
