@@ -13,6 +13,7 @@ from tarn.sources.csv_files import read_with_headers
 from tarn.sources.providers import API
 from tarn.sources.replica import DATABASE, csv_records
 from tarn.storage.zone import Run
+from tarn.streaming.raw_zone import follow_api_files
 from tests.support import local, put_file, rows_of
 
 DESCRIPTIONS = [f"made\n{'up, ' * (number % 5)}\n{number}" for number in range(600)]
@@ -67,3 +68,8 @@ def test_both_chains_together_share_a_large_file_between_tasks(lake, large_file)
     outcomes = flows.run_both_chains(lake)
     assert [(each.error, each.rows["curated"]) for each in outcomes] == [(None, len(DESCRIPTIONS)), (None, 1)]
     assert_staged_by_many_tasks(lake)
+
+
+def test_following_the_raw_zone_shares_a_large_file_between_tasks(lake, large_file):
+    follow_api_files(lake).awaitTermination()
+    assert_staged_by_many_tasks(lake)
