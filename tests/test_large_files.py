@@ -73,3 +73,11 @@ def test_both_chains_together_share_a_large_file_between_tasks(lake, large_file)
 def test_following_the_raw_zone_shares_a_large_file_between_tasks(lake, large_file):
     follow_api_files(lake).awaitTermination()
     assert_staged_by_many_tasks(lake)
+
+
+def test_many_small_files_are_staged_by_few_tasks(lake):
+    for number, text in enumerate(DESCRIPTIONS):
+        put_file(f"{lake.raw(API)}/year=2020/dataset_id={number}/a.csv", f'rndrng_npi,hcpcs_desc\n{number},"{text}"\n')
+    api_chain.stage(lake, Run())
+    assert rows_of(lake.staged(API).read().select("hcpcs_desc")) == sorted((text,) for text in DESCRIPTIONS)
+    assert len(lake.staged(API).read().inputFiles()) <= 2 * lake.spark.sparkContext.defaultParallelism
