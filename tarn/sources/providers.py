@@ -57,6 +57,7 @@ PROVIDERS = TableSpec(
     order_by=("ingestion_timestamp", *TEXT_COLUMNS, "year"),
     partition_by="year",
     sort_by=("rndrng_npi",),
+    few_partitions=True,
 )
 
 # Select lists that type a provider table, then weight its amounts by the number of services.

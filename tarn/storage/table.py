@@ -50,7 +50,8 @@ class TableSpec:
     all of them instead. Neither may depend on the order of the batches: that is what lets rows come late and merges
     run side by side. Rows failing `visible`, such as markers of deleted keys, take part but aren't shown.
 
-    Files are sorted by `sort_by`, which lets filters on those columns skip most of each file.
+    Files are sorted by `sort_by`, which lets filters on those columns skip most of each file. With
+    `few_partitions`, such as years, each task writes a file to every partition, which saves a shuffle of all rows.
     """
 
     name: str
@@ -60,6 +61,7 @@ class TableSpec:
     visible: str = "TRUE"
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
+    few_partitions: bool = False
 
     @staticmethod
     def from_json(stored: dict) -> TableSpec:
@@ -267,7 +269,7 @@ class VersionedTable:
         if not self._files.exists(f"{self.path}/{SPEC_FILE}"):
             self._files.write_json(f"{self.path}/{SPEC_FILE}", asdict(self.spec))
         # Rebalancing gives each partition a few full files, not a small one from every task.
-        balanced = rows.hint("rebalance", *self._layout) if self._layout else rows
+        balanced = rows.hint("rebalance", *self._layout) if self._layout and not self.spec.few_partitions else rows
         return self._zone(start).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
 
     def _register(self, epoch: Epoch) -> None:

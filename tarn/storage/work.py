@@ -35,12 +35,18 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_application_folders[root]}/{purpose}-{uuid.uuid4().hex}"
 
 
+def compact_codec(spark: SparkSession) -> str:
+    """The session's Parquet compression if it has chosen one, else one that packs text tighter than Spark's default."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+
+
 def write_parquet(
     rows: DataFrame,
     path: str,
     partition_by: Sequence[str] = (),
     sort_by: Sequence[str] = (),
     metrics: Sequence[Column] = (),
+    compression: str | None = None,
 ) -> dict:
     """Replace the contents of `path` with `rows`; return their count as 'rows', and the `metrics`.
 
@@ -51,7 +57,8 @@ def write_parquet(
     observed = rows.observe(observation, F.count("*").alias("rows"), *metrics)
     if sort_by:
         observed = observed.sortWithinPartitions(*partition_by, *sort_by)
-    observed.write.option("partitionOverwriteMode", "static").parquet(path, "overwrite", list(partition_by))
+    writer = observed.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, "overwrite", list(partition_by), compression)
     return observation.get
 
 
