@@ -28,3 +28,17 @@ def test_the_request_loop_gets_no_bodies_and_each_request_gets_its_own_back(spar
         (4, 0, 0, "bad_body", 0, "[1]"),
         (5, 0, 0, "missing_page", 0, None),
     ]
+
+
+def test_a_worker_holds_only_a_few_bodies_at_a_time(spark, monkeypatch):
+    def rows_of_small_batches(batches):
+        for batch in batches:
+            assert batch.nbytes < 2 << 20
+            yield from batch.to_pylist()
+
+    monkeypatch.setattr(api_client, "_rows", rows_of_small_batches)
+    body = f'[{{"text": "{"x" * 100_000}"}}]'
+    pages = frame(spark, PAGES, [(1, 2020, day(1), number, 1, 200, body) for number in range(60)])
+    requests = api_client.replay_pages(pages)
+    assert requests.sparkSession is spark
+    assert rows_of(requests.groupBy("outcome", "body").count()) == [("full_page", body, 60), ("missing_page", None, 1)]
