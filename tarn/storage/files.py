@@ -5,7 +5,8 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from datetime import datetime
 from urllib.parse import unquote
 
@@ -59,6 +60,17 @@ class Files:
         system.deleteOnExit(location)
         return folder
 
+    @contextmanager
+    def short_lived_folder(self, stem: str) -> Iterator[str]:
+        """Make a new folder whose path begins with `stem`, and remove it when the block ends."""
+        folder = f"{stem}-{uuid.uuid4().hex}"
+        system, location = self._locate(folder)
+        system.mkdirs(location)
+        try:
+            yield folder
+        finally:
+            system.delete(location, True)
+
     def glob(self, folder: str, pattern: str) -> list[str]:
         """The sorted paths under `folder` that match `pattern`, relative to it."""
         system, location = self._locate(f"{folder}/{pattern}")

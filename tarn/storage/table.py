@@ -165,14 +165,14 @@ class VersionedTable:
             return self.history().select(*map(quoted, self.spec.key)).distinct().count()
         return self.read().count()
 
-    def merge(self, rows: DataFrame, once: tuple[str, str] | None = None) -> int | None:
+    def merge(self, rows: DataFrame, once: tuple[str, str] | None = None, is_reduced: bool = False) -> int | None:
         """Upsert `rows` in one commit and return how many keys they hold.
 
         `once` is a writer's name and its id for this batch. If that batch has been committed, nothing is added
-        and the result is None, which makes a retry safe.
+        and the result is None, which makes a retry safe. `is_reduced` promises one row per key, and saves a shuffle.
         """
         batch = f"{catalog_name(once[0])}-{once[1]}" if once else uuid.uuid4().hex
-        return self._append(self.spec.reduce(rows), F.lit(_now()), batch)
+        return self._append(rows if is_reduced else self.spec.reduce(rows), F.lit(_now()), batch)
 
     def merge_loads(self, rows: DataFrame, load_time: str) -> None:
         """Upsert the rows of each distinct `load_time` as a commit at that time, all in one write.

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -75,3 +76,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage, survives the loss of executors and tells the planner the true size.
     """
     return materialize_measured(rows, purpose)[0]
+
+
+@contextmanager
+def materialized(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block, so that a long-running stream doesn't pile up its batches."""
+    spark = rows.sparkSession
+    with Files(spark).short_lived_folder(work_folder(spark, purpose)) as path:
+        write_parquet(rows, path, compression=compact_codec(spark))
+        yield spark.read.schema(rows.schema).parquet(path)

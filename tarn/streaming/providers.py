@@ -10,12 +10,14 @@ from tarn.functions.numbers import Number
 from tarn.functions.times import utc_date
 from tarn.operators.columns import stack
 from tarn.operators.merge import place_in_key, sharing_key
+from tarn.operators.sizes import fits_broadcast
 from tarn.plans import api_chain
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
 from tarn.sources.providers import API, IDS, PROVIDERS, as_staged, with_measures
 from tarn.storage.lake import Lake
-from tarn.storage.table import TableSpec, VersionedTable
+from tarn.storage.table import BATCH, COMMIT_TIME, TableSpec, VersionedTable
+from tarn.storage.work import materialized
 from tarn.storage.zone import Run
 from tarn.streaming.batches import for_each_batch
 
@@ -86,9 +88,9 @@ def refresh_totals(lake: Lake, delivered: DataFrame, every: str | None = None) -
     job, table, totals = "api-totals", lake.table(PROVIDERS), lake.table(PROCEDURE_TOTALS)
 
     def refresh(batch: DataFrame, run: Run) -> None:
-        passed = PROVIDER_RULES.passing(batch)
-        totals.merge(difference_in_totals(table, passed), once=(job, run.id))
-        table.merge(passed, once=(job, run.id))
+        with materialized(PROVIDERS.reduce(PROVIDER_RULES.passing(batch)), "latest-rows") as latest:
+            totals.merge(difference_in_totals(table, latest, is_reduced=True), once=(job, run.id))
+            table.merge(latest, once=(job, run.id), is_reduced=True)
 
     return for_each_batch(lake, job, as_staged(delivered), refresh, every)
 
@@ -101,15 +103,21 @@ def procedure_totals(lake: Lake) -> DataFrame:
     return stored.selectExpr(*PROCEDURE_TOTALS.key, "record_count", "providers_offering", *totals)
 
 
-def difference_in_totals(table: VersionedTable, arriving: DataFrame) -> DataFrame:
+def difference_in_totals(table: VersionedTable, arriving: DataFrame, is_reduced: bool = False) -> DataFrame:
     """What merging `arriving` into the provider table will add to the totals. Other years aren't read."""
-    rows = PROVIDERS.reduce(arriving).selectExpr("*", "0 AS was_stored")
+    latest = arriving if is_reduced else PROVIDERS.reduce(arriving)
     if table.exists():
-        rows = stack([rows, _concerned_rows(table, arriving).selectExpr("*", "1 AS was_stored")])
-
-    # A key has at most two rows here: the stored one and the arriving one.
-    is_stored = f"int({place_in_key(rows, PROVIDERS.key, PROVIDERS.order_by)} = 1)"
-    changes = with_measures(rows.selectExpr("*", f"{is_stored} AS is_stored", "is_stored - was_stored AS sign"))
+        earlier = _concerned_rows(table, arriving).selectExpr("*", "1 AS from_table")
+        rows = stack([latest.selectExpr("*", "0 AS from_table"), earlier])
+        # A key has at most one row per merge here, and one shuffle finds its winners with and without the batch.
+        place = place_in_key(rows, PROVIDERS.key, PROVIDERS.order_by)
+        place_before = place_in_key(rows, (*PROVIDERS.key, "from_table"), PROVIDERS.order_by)
+        rows = rows.selectExpr("*", f"int({place} = 1) AS is_stored")
+        rows = rows.selectExpr("*", f"from_table * int({place_before} = 1) AS was_stored")
+    else:
+        rows = latest.selectExpr("*", "1 AS is_stored", "0 AS was_stored")
+
+    changes = with_measures(rows.selectExpr("*", "is_stored - was_stored AS sign"))
     per_provider = changes.groupBy(F.col("hcpcs_cd").alias("procedure_code"), "year", "rndrng_npi").agg(
         F.expr("sum(sign) AS record_count"),
         F.expr("bigint(max(is_stored) - max(was_stored)) AS providers_offering"),
@@ -119,7 +127,7 @@ def difference_in_totals(table: VersionedTable, arriving: DataFrame) -> DataFram
 
 
 def _concerned_rows(table: VersionedTable, arriving: DataFrame) -> DataFrame:
-    """The stored rows of the providers and procedures in `arriving`, in the years that it can change."""
+    """The history of at least the providers and procedures in `arriving`, in the years that it can change."""
 
     def of_same_pairs(stored: DataFrame) -> DataFrame:
         # The provider and procedure as the hashed key text spells them. Rows with one record_id agree in
@@ -131,7 +139,9 @@ def _concerned_rows(table: VersionedTable, arriving: DataFrame) -> DataFrame:
     year = f"coalesce(year, try_cast(substring_index(concat_ws('|', {', '.join(IDS)}), '|', -1) AS INT)) AS year"
     undated = of_same_pairs(table.history().where("year IS NULL"))
     years = [row[0] for row in arriving.selectExpr(year).union(undated.selectExpr(year)).dropna().distinct().collect()]
-    return table.read(lambda stored: of_same_pairs(stored.where(F.col("year").isNull() | F.col("year").isin(years))))
+    stored = table.history().where(F.col("year").isNull() | F.col("year").isin(years)).drop(BATCH, COMMIT_TIME)
+    # Other pairs add nothing to the totals. Without a broadcast, leaving them out would take a shuffle of its own.
+    return of_same_pairs(stored).drop("_pair") if fits_broadcast(arriving) else stored
 
 
 def _signed_sums(value: str, name: str) -> list[Column]:

@@ -7,6 +7,8 @@ import pytest
 
 from tarn.sources.providers import PROVIDERS, as_staged
 from tarn.storage import work, zone
+from tarn.streaming.batches import arriving_files
+from tarn.streaming.providers import procedure_totals, refresh_totals
 from tests.support import day, local, providers, rows_of
 
 
@@ -39,3 +41,11 @@ def test_merged_providers_are_shuffled_once_and_stored_compactly(lake, inbox, wr
     assert [plan.count("Exchange") for plan in written_plans] == [1]
     parts = local(table.path).rglob("part-*.parquet")
     assert {pq.read_metadata(part).row_group(0).column(0).compression for part in parts} == {"ZSTD"}
+
+
+def test_a_batch_is_deduplicated_once_for_the_table_and_its_totals(lake, inbox, written_plans):
+    refresh_totals(lake, arriving_files(lake.spark, inbox, lake.spark.read.parquet(inbox).schema)).awaitTermination()
+    assert rows_of(procedure_totals(lake).select("year", "total_services")) == [(2020, 5), (2021, 2)]
+    assert lake.table(PROVIDERS).history().count() == 2
+    assert sum(plan.count("Exchange hashpartitioning(record_id") for plan in written_plans) == 1
+    assert not list(local(lake.root).parent.glob("latest-rows-*"))
