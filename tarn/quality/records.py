@@ -12,12 +12,17 @@ from itertools import chain
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tarn.operators.merge import sharing_key
+from tarn.storage.work import materialize
+
 
 def key_audit(staged: DataFrame, business_key: Sequence[str], values: Sequence[str]) -> DataFrame:
     """The record keys that would blur a merge: repeated within a load, or shared by business keys."""
+    hashed = staged.withColumn("_hash", F.xxhash64("record_id"))
+    suspects = sharing_key(hashed, materialize(_suspect_hashes(hashed, business_key), "suspect-keys"), ["_hash"])
     # One scan counts each key's rows in three ways at once: by load, by business key and by values.
     facets = {"by_load": ["ingestion_timestamp"], "by_key": business_key, "by_values": values}
-    grouped = staged.groupingSets(
+    grouped = suspects.groupingSets(
         [["record_id", *columns] for columns in facets.values()], "record_id", *chain(*facets.values())
     )
     counts = grouped.agg(
@@ -36,6 +41,13 @@ def key_audit(staged: DataFrame, business_key: Sequence[str], values: Sequence[s
     )
 
 
+def _suspect_hashes(hashed: DataFrame, business_key: Sequence[str]) -> DataFrame:
+    """The hashes of all keys that the audit will report, from narrow rows. Colliding hashes only add suspects."""
+    repeated = hashed.groupBy("_hash", "ingestion_timestamp").count().drop("ingestion_timestamp")
+    shared = hashed.select("_hash", *business_key).distinct().groupBy("_hash").count()
+    return repeated.union(shared).where("count > 1").select("_hash")
+
+
 def open_records(flagged: DataFrame) -> DataFrame:
     """The keys with failed rows that no passing row of the same or a later load has repaired."""
     loads = flagged.groupBy("record_id", F.col("ingestion_timestamp").alias("at")).agg(

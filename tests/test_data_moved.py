@@ -5,7 +5,8 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from tarn.sources.providers import PROVIDERS, as_staged
+from tarn.quality.records import key_audit
+from tarn.sources.providers import BUSINESS_KEY, PROVIDERS, as_staged
 from tarn.storage import work, zone
 from tarn.streaming.batches import arriving_files
 from tarn.streaming.providers import procedure_totals, refresh_totals
@@ -49,3 +50,20 @@ def test_a_batch_is_deduplicated_once_for_the_table_and_its_totals(lake, inbox,
     assert lake.table(PROVIDERS).history().count() == 2
     assert sum(plan.count("Exchange hashpartitioning(record_id") for plan in written_plans) == 1
     assert not list(local(lake.root).parent.glob("latest-rows-*"))
+
+
+def test_only_suspect_keys_are_audited_in_full(spark, monkeypatch):
+    sound = [{"rndrng_npi": f"sound {number}", "landed_at": day(load)} for number in range(50) for load in (10, 11)]
+    repeated = [{}, {}, {"tot_srvcs": "5", "landed_at": day(11)}]
+    shared = [{"hcpcs_cd": None}, {"hcpcs_cd": "F", "place_of_srvc": None, "landed_at": day(11)}]
+    staged = as_staged(providers(spark, *sound, *repeated, *shared))
+    expanded, grouping_sets = [], type(staged).groupingSets
+
+    def counting(rows, *others):
+        expanded.append(rows.count())
+        return grouping_sets(rows, *others)
+
+    monkeypatch.setattr(type(staged), "groupingSets", counting)
+    found = key_audit(staged, BUSINESS_KEY, ["tot_srvcs"])
+    assert rows_of(found.drop("record_id")) == [(2, 2, 1, 2, 1), (3, 2, 2, 1, 2)]
+    assert expanded == [5]
