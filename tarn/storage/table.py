@@ -29,6 +29,7 @@ from tarn.functions.sql_text import catalog_name, column, quoted
 from tarn.functions.times import to_micros
 from tarn.operators.columns import literal_rows, sql_over, stack
 from tarn.operators.merge import latest_per_key, place_in_key, upsert_sql
+from tarn.operators.sizes import with_sized_shuffles
 from tarn.storage.catalog import add_partitions, define_table, define_table_function, define_view
 from tarn.storage.files import Files, partition_values
 from tarn.storage.zone import RECEIPT, Run, Zone
@@ -270,7 +271,7 @@ class VersionedTable:
             self._files.write_json(f"{self.path}/{SPEC_FILE}", asdict(self.spec))
         # Rebalancing gives each partition a few full files, not a small one from every task.
         balanced = rows.hint("rebalance", *self._layout) if self._layout and not self.spec.few_partitions else rows
-        return self._zone(start).append(balanced, Run(batch), sort_by=self.spec.sort_by)["rows"]
+        return self._zone(start).append(with_sized_shuffles(balanced), Run(batch), sort_by=self.spec.sort_by)["rows"]
 
     def _register(self, epoch: Epoch) -> None:
         """Add the partitions of the epoch's batches that the catalog lacks."""

@@ -14,11 +14,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tarn.functions.sql_text import quoted
+from tarn.operators.columns import in_session
+from tarn.operators.sizes import estimated_bytes
+from tarn.session import side_session
 from tarn.storage.files import Files
 from tarn.storage.work import compact_codec, write_parquet
 
 RECEIPT = "_receipt"
 
+# Rows take about ten times their stored room in memory, and the next stage sorts all rows of a task.
+MAX_SPLIT_BYTES = 32 << 20
+
 
 @dataclass(frozen=True)
 class Run:
@@ -87,7 +93,15 @@ class Zone:
         """The rows of one run, or of all, with the run's id and the columns of every run read."""
         receipts = self._receipts(run.id if run else "*")
         schema = self._schema(receipts)
-        rows = self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, receipts))
+
+        def scan(spark: SparkSession) -> DataFrame:
+            return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, receipts))
+
+        rows = scan(self.spark)
+        split_bytes = self.spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+        if min(split_bytes, estimated_bytes(rows)) > MAX_SPLIT_BYTES:
+            splitting = side_session(self.spark, {"spark.sql.files.maxPartitionBytes": MAX_SPLIT_BYTES})
+            rows = in_session(self.spark, scan(splitting))
         return rows.selectExpr(*map(quoted, schema.names))
 
     def schema(self) -> StructType:

@@ -8,13 +8,16 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from tarn.operators.merge import latest_per_key
+from tarn.operators.sizes import with_sized_shuffles
 from tarn.plans import api_chain, flows
+from tarn.session import side_session
 from tarn.sources.csv_files import read_with_headers
-from tarn.sources.providers import API
+from tarn.sources.providers import API, PROVIDERS
 from tarn.sources.replica import DATABASE, csv_records
-from tarn.storage.zone import Run
+from tarn.storage.zone import Run, Zone
 from tarn.streaming.raw_zone import follow_api_files
-from tests.support import local, put_file, rows_of
+from tests.support import final_plan, local, put_file, rows_of
 
 DESCRIPTIONS = [f"made\n{'up, ' * (number % 5)}\n{number}" for number in range(600)]
 
@@ -81,3 +84,39 @@ def test_many_small_files_are_staged_by_few_tasks(lake):
     api_chain.stage(lake, Run())
     assert rows_of(lake.staged(API).read().select("hcpcs_desc")) == sorted((text,) for text in DESCRIPTIONS)
     assert len(lake.staged(API).read().inputFiles()) <= 2 * lake.spark.sparkContext.defaultParallelism
+
+
+def test_a_large_load_is_merged_by_more_tasks_than_the_session_shuffles_into(lake, large_file, settings):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    put_file(f"{lake.raw(DATABASE)}/crm/notes/LOAD1.csv", "1,note\n")
+    outcomes = flows.run_both_chains(lake)
+    assert [(each.error, each.rows["curated"]) for each in outcomes] == [(None, len(DESCRIPTIONS)), (None, 1)]
+    sizes = [pq.read_metadata(part).num_rows for part in local(lake.table(PROVIDERS).path).rglob("part-*.parquet")]
+    assert sum(sizes) == len(DESCRIPTIONS)
+    assert max(sizes) < len(DESCRIPTIONS) / 8
+    assert lake.spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
+def test_sized_shuffles_reduce_a_hot_key_before_moving_it(spark, settings):
+    settings({"spark.sql.files.maxPartitionBytes": "800"})
+    latest = with_sized_shuffles(latest_per_key(spark.range(1000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"]))
+    assert rows_of(latest) == [(0, 998), (1, 999)]
+    shuffle, before = final_plan(latest).split("Exchange")[1].split("\n", 1)
+    assert ", 10)" in shuffle
+    assert "WindowGroupLimit" in before
+
+
+def test_joins_and_inputs_of_unknown_size_do_not_widen_shuffles(spark):
+    joined = spark.range(100_000).join(spark.range(100_000), "id").join(spark.createDataFrame([(1,)], "id long"), "id")
+    assert with_sized_shuffles(joined) is joined
+
+
+def test_no_task_reads_all_of_a_large_zone(lake):
+    spark = side_session(lake.spark, {"spark.sql.files.minPartitionNum": 1})
+    zone = Zone(spark, f"{lake.root}/digests")
+    zone.append(spark.range(0, 800_000, 1, 4).selectExpr("id", "unhex(sha2(string(id), 512)) AS digest"), Run())
+    rows = zone.read()
+    sizes = [size for _, size in rows_of(rows.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 800_000
+    assert max(sizes) <= 400_000
+    assert rows.sparkSession is spark
