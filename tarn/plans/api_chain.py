@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tarn.functions.keys import year_in_path
-from tarn.operators.columns import counts_side_by_side, literal_rows
+from tarn.operators.columns import counts_side_by_side, in_session, literal_rows
+from tarn.operators.sizes import with_sized_shuffles
 from tarn.quality import audit
 from tarn.quality.rules import PROVIDER_RULES
 from tarn.session import side_by_side
 from tarn.sources.csv_files import read_with_headers
 from tarn.sources.providers import API, PROVIDERS, RAW_COLUMNS, RECORD_COLUMNS, with_record_id
 from tarn.storage.lake import Lake
+from tarn.storage.work import materialize
 from tarn.storage.zone import Run
 
 log = logging.getLogger(__name__)
@@ -135,4 +137,7 @@ def zone_counts_by_year(lake: Lake, **other_rows: DataFrame) -> DataFrame:
     }
     nothing = literal_rows(lake.spark, [], "year int")
     held = {name: place.read() if place.exists() else nothing for name, place in places.items()}
-    return counts_side_by_side("year", held | other_rows)
+    counts = counts_side_by_side("year", held | other_rows)
+    # Reading the table shuffles all of its batches, which may take more tasks than the caller's session would use.
+    sized = with_sized_shuffles(counts, sized_like=held["curated_rows"])
+    return counts if sized is counts else in_session(lake.spark, materialize(sized, "zone-counts"))

@@ -120,3 +120,14 @@ def test_no_task_reads_all_of_a_large_zone(lake):
     assert sum(sizes) == 800_000
     assert max(sizes) <= 400_000
     assert rows.sparkSession is spark
+
+
+def test_the_batches_of_a_stream_are_counted_by_more_tasks_than_the_session_shuffles_into(lake, large_file, settings):
+    settings({"spark.sql.shuffle.partitions": "2", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    follow_api_files(lake).awaitTermination()
+    of_one_task = lake.table(PROVIDERS).read().where(F.spark_partition_id() == 0)
+    counts = api_chain.zone_counts_by_year(lake, of_one_task=of_one_task)
+    [(*held, share)] = rows_of(counts)
+    assert held == [2020, len(DESCRIPTIONS), len(DESCRIPTIONS), 0, len(DESCRIPTIONS)]
+    assert share < len(DESCRIPTIONS) / 8
+    assert counts.sparkSession is lake.spark
